@@ -25,3 +25,17 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = concurrently(spark, *(partial(table.read, spark, data_dir) for table in PROFILED))
     profiles = union_tagged({table.name: column_profile(df) for table, df in zip(PROFILED, stored)}, "table_name")
     return rank_by_missing(profiles, "table_name")
+
+
+def _counts_sql(table: str, column: str, sql_type: str) -> str:
+    kind = {"string": "text", "boolean": "boolean", "timestamp_ntz": "timestamp"}.get(sql_type, "numeric")
+    value = f"CASE WHEN NOT isnan({column}) THEN {column} END" if sql_type == "double" else column
+    return f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS kind, count(*) AS n_rows,
+        count(*) - count({value}) AS n_missing, count(DISTINCT {value}) AS n_distinct FROM {table}"""
+
+
+# The same result in DuckDB's SQL, as an independent check.
+TABLE_PROFILE_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY n_missing DESC, column_name)::INTEGER AS missing_rank
+FROM ({" UNION ALL ".join(_counts_sql(table.name, *column) for table in PROFILED for column in table.columns.items())})
+"""
