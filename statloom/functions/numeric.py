@@ -25,6 +25,11 @@ def all_finite(names: Sequence[str]) -> Column:
     return F.expr(" AND ".join(map(_is_finite, names)) or "true")
 
 
+def vector(names: Sequence[str]) -> Column:
+    """The columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
+
+
 def count_not_finite(names: Sequence[str]) -> Column:
     """How many of the columns are null, NaN or infinite in the row."""
     return F.expr(" + ".join(f"if({_is_finite(name)}, 0, 1)" for name in names) or "0")

@@ -79,7 +79,9 @@ class NaiveBayes:
         self.counts = materialize(counts)
         self.probabilities = level_probabilities(self.counts, laplace)
         sizes = self.counts.where(F.col("feature") == features[0]).groupBy("model").sum("positives", "negatives")
-        self.class_sizes = {model: (positives, negatives) for model, positives, negatives in collect_bounded(sizes, "models")}
+        self.class_sizes = {
+            model: (positives, negatives) for model, positives, negatives in collect_bounded(sizes, "models")
+        }
         self._evidence = self.probabilities.selectExpr("model", "feature", "level", "ln(p_positives) - ln(p_negatives)")
         self._inline = collect_if_small(self._evidence, INLINE_ROWS)
 
@@ -115,7 +117,9 @@ class NaiveBayes:
     def priors(self) -> DataFrame:
         """The class sizes and the positive class's ``prior`` of every model."""
         rows = [(model, *sizes, sizes[0] / sum(sizes)) for model, sizes in self.class_sizes.items()]
-        return small_frame(self.counts.sparkSession, rows, "model int, positives double, negatives double, prior double")
+        return small_frame(
+            self.counts.sparkSession, rows, "model int, positives double, negatives double, prior double"
+        )
 
     def with_evidence(self, df: DataFrame, model: Column | None = None) -> DataFrame:
         """Add ``prior`` and the array ``evidence``, which holds each feature's term of the log-odds."""
@@ -171,8 +175,9 @@ class NaiveBayes:
             .groupBy("dropped", "threshold")
             .agg(*class_sums())
         )
-        loss = "sum(positives * log1p(exp(-threshold)) + negatives * log1p(exp(threshold))) / sum(positives + negatives)"
-        also = [F.expr("sum(positives + negatives) AS n_rows"), F.expr(f"{loss} AS log_loss")]
+        n_rows = F.expr("sum(positives + negatives)")
+        loss = F.expr("sum(positives * log1p(exp(-threshold)) + negatives * log1p(exp(threshold)))")
+        also = [n_rows.alias("n_rows"), (loss / n_rows).alias("log_loss")]
         return area_under_roc(counts, ["dropped"], also=also).where("auc IS NOT NULL")
 
 

@@ -64,7 +64,9 @@ def refit_scores(
     sizes = tables[:, :, -1].astype(int).tolist()
     fits = small_frame(spark, [(i, *kinds[i], yes + no, yes) for i, (yes, no) in enumerate(sizes)], FITS)
 
-    counts = _score_counts(patterns.where("positives + negatives > 0"), design, _log_odds(tables, design, laplace), n_patterns)
+    counts = _score_counts(
+        patterns.where("positives + negatives > 0"), design, _log_odds(tables, design, laplace), n_patterns
+    )
     predicted = F.col("threshold") >= math.log(cutoff / (1 - cutoff))
     cells = {"tp": (predicted, "positives"), "fp": (predicted, "negatives")}
     cells |= {"fn": (~predicted, "positives"), "tn": (~predicted, "negatives")}
@@ -142,7 +144,9 @@ def _resampled_tables(
             yield (0,), _bucket_tables(own, patterns, design, draws[:, bucket], labels[:, bucket])
 
     tasks = task_count(training.sparkSession, n_buckets, least_rows=1, most_rows=8)
-    gathered = buckets.agg(F.sort_array(F.collect_list(F.struct(*map(quoted, features), "_yes", "_no"))).alias("patterns"))
+    gathered = buckets.agg(
+        F.sort_array(F.collect_list(F.struct(*map(quoted, features), "_yes", "_no"))).alias("patterns")
+    )
     return collect_arrays(partial_arrays(gathered.repartitionById(tasks, "bucket"), summarize), copies=tasks)[(0,)]
 
 
@@ -154,7 +158,9 @@ def _bucket_tables(
     chunks = math.ceil(len(draws) * counts.size / CHUNK_CELLS)
     tables = [(counts @ indicators)[None]]
     for wanted in np.array_split(draws, chunks):
-        tables.append(generator.multinomial(wanted, counts.ravel() / sizes.sum()).reshape(-1, *counts.shape) @ indicators)
+        tables.append(
+            generator.multinomial(wanted, counts.ravel() / sizes.sum()).reshape(-1, *counts.shape) @ indicators
+        )
     for wanted in np.array_split(labels, chunks):
         yes = draw_without_replacement(generator, sizes, wanted)
         tables.append(np.stack([yes, sizes - yes], axis=1) @ indicators)
@@ -183,5 +189,7 @@ def _score_counts(test: DataFrame, design: Design, log_odds: np.ndarray, n_patte
             yield pa.record_batch({"model": models, "threshold": scores.ravel(), **counts})
 
     tasks = task_count(test.sparkSession, n_patterns * len(log_odds), least_rows=100_000, most_rows=10_000_000)
-    scored = test.repartition(tasks).mapInArrow(score, "model int, threshold double, positives bigint, negatives bigint")
+    scored = test.repartition(tasks).mapInArrow(
+        score, "model int, threshold double, positives bigint, negatives bigint"
+    )
     return scored.repartition(tasks, "model").groupBy("model", "threshold").agg(*class_sums())

@@ -32,11 +32,11 @@ class Components:
     eigenvalues: np.ndarray
     loadings: np.ndarray
 
-    def score(self, component: int) -> Column:
-        """The score on a component, numbered from 1, of any row; null if there is no such component."""
-        if component > len(self.names):
-            return F.lit(None).cast("double")
-        return F.expr(weighted_sum(self.names, self.loadings[:, component - 1] / self.sd, self.mean))
+    def scores(self, leading: int) -> list[Column]:
+        """Any row's scores as the columns pc1, pc2 and so on; null for components that do not exist."""
+        sums = [weighted_sum(self.names, loadings / self.sd, self.mean) for loadings in self.loadings.T[:leading]]
+        sums += ["double(NULL)"] * (leading - len(sums))
+        return [F.expr(score).alias(f"pc{number}") for number, score in enumerate(sums, 1)]
 
     def spectrum(self, spark: SparkSession) -> DataFrame:
         """The scree table. ``retained`` applies Kaiser's rule: keep eigenvalues above 1."""
@@ -69,10 +69,14 @@ def principal_components(moments: Moments, columns: Sequence[str]) -> Components
     design = moments.select(moments.varying(columns))
     eigenvalues, vectors = np.linalg.eigh(design.correlation)
     signs = [np.sign(vector[np.abs(vector) > 1e-12][0]) for vector in vectors.T]
-    return Components(design.names, design.mean, design.sd, np.maximum(eigenvalues[::-1], 0), (vectors * signs)[:, ::-1])
+    return Components(
+        design.names, design.mean, design.sd, np.maximum(eigenvalues[::-1], 0), (vectors * signs)[:, ::-1]
+    )
 
 
-def component_regression(moments: Moments, label: str, columns: Sequence[str], leading: int | None = None) -> LinearModel:
+def component_regression(
+    moments: Moments, label: str, columns: Sequence[str], leading: int | None = None
+) -> LinearModel:
     """Least squares on the ``leading`` components, as a model of the original columns.
 
     With all components this is ordinary least squares, or its shortest solution if columns are collinear.
@@ -118,7 +122,9 @@ def search_components(folds: Sequence[Fold], label: str, columns: Sequence[str])
     return ComponentSearch(np.sqrt(squares / n), np.sqrt(np.maximum(squares - total**2 / n, 0) / (n - 1) / n))
 
 
-def grouped_component_regression(df: DataFrame, group: str, label: str, columns: Sequence[str], leading: int) -> DataFrame:
+def grouped_component_regression(
+    df: DataFrame, group: str, label: str, columns: Sequence[str], leading: int
+) -> DataFrame:
     """A separate :func:`component_regression` for each value of the integer column ``group``.
 
     Only the moments of a group meet in one task, never its rows. The result has one row per group
@@ -134,7 +140,9 @@ def grouped_component_regression(df: DataFrame, group: str, label: str, columns:
             {
                 group: [key[1]],
                 "n_columns": pa.array([len(eigenvalues)], pa.int32()),
-                "first_share": pa.array([eigenvalues[0] / len(eigenvalues) if len(eigenvalues) else None], pa.float64()),
+                "first_share": pa.array(
+                    [eigenvalues[0] / len(eigenvalues) if len(eigenvalues) else None], pa.float64()
+                ),
                 "intercept": [model.intercept],
                 "coefficients": [model.coefficients],
             }

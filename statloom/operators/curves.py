@@ -34,9 +34,15 @@ def class_sums() -> list[Column]:
 def operating_points(counts: DataFrame, by: Sequence[str] = (), largest_group: int | None = None) -> DataFrame:
     """Add ``point_no`` by descending threshold, and the ``tp`` and ``fp`` at or above each."""
     summed = with_running_sums(
-        counts.withColumn("points", F.lit(1)), [F.desc("threshold")], ["positives", "negatives", "points"], by, largest_group
+        counts.withColumn("points", F.lit(1)), [F.desc("threshold")], [
+            "positives",
+            "negatives",
+            "points",
+        ], by, largest_group
+    )
+    return summed.withColumnsRenamed(
+        {"running_positives": "tp", "running_negatives": "fp", "running_points": "point_no"}
     )
-    return summed.withColumnsRenamed({"running_positives": "tp", "running_negatives": "fp", "running_points": "point_no"})
 
 
 def area_under_roc(
@@ -58,7 +64,13 @@ def roc_curve(df: DataFrame, actual: Column, score: str, by: Sequence[str] = ())
     """One point per distinct score, with the group's ``auc`` on each."""
     points = operating_points(score_counts(df, actual, score, by), by)
     return _with_total(points, by, F.expr(_ROC_AREA)).selectExpr(
-        *by, "threshold", "tp", "fp", "try_divide(tp, total_positives) AS tpr", "try_divide(fp, total_negatives) AS fpr", "auc"
+        *by,
+        "threshold",
+        "tp",
+        "fp",
+        "try_divide(tp, total_positives) AS tpr",
+        "try_divide(fp, total_negatives) AS fpr",
+        "auc",
     )
 
 

@@ -30,7 +30,7 @@ def column_statistics(df: DataFrame, columns: Sequence[str], *more: str) -> Data
     aggregates += ("min(value) AS minimum", "max(value) AS maximum", *more)
     # One empty value per column gives every column its row, also when the table has none.
     anchors = small_frame(df.sparkSession, [(name, None) for name in columns], "column_name string, value double")
-    return long_numbers(df, columns).union(anchors.coalesce(1)).groupBy("column_name").agg(*map(F.expr, aggregates))
+    return long_numbers(df, columns).union(anchors).groupBy("column_name").agg(*map(F.expr, aggregates))
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -139,7 +139,9 @@ class LeastSquares:
         df_model, df_error = self.n_coefficients - 1, self.n - self.n_coefficients
         origin = self.model.centers / self.sd
         inflation = self.inverse.diagonal()
-        errors = np.sqrt(np.append(1 + origin @ self.inverse @ origin, inflation / self.sd**2) * self.error_variance / self.n)
+        errors = np.sqrt(
+            np.append(1 + origin @ self.inverse @ origin, inflation / self.sd**2) * self.error_variance / self.n
+        )
         with np.errstate(divide="ignore", invalid="ignore"):
             unexplained = np.divide(self.rss, self.tss)
             f_statistic = np.divide(self.tss - self.rss, df_model * self.error_variance)
@@ -223,7 +225,9 @@ def ranked_coefficients(spark: SparkSession, models: Mapping[str, LinearModel])
     return small_frame(spark, rows, "model string, term string, coefficient double, position int")
 
 
-def predictions(df: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str], name: str = "predicted") -> DataFrame:
+def predictions(
+    df: DataFrame, models: Mapping[str, LinearModel], keep: Sequence[str], name: str = "predicted"
+) -> DataFrame:
     """One row per input row and ``model``, all from a single pass."""
     if not models:
         return df.selectExpr("string(NULL) AS model", *keep, f"double(NULL) AS {name}").where("false")

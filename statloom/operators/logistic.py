@@ -62,7 +62,9 @@ class RidgeLogistic:
         """The fit at every penalty for each of the subsets that holds both classes."""
         groupings = [F.when(F.col("_member")[subset], 0) for subset in subsets]
         found = zip(subsets, grouped_moments(self.rows, [*self.features, LABEL], groupings))
-        scales = {subset: _Scale(parts[0], np.array(penalties)) for subset, parts in found if parts and parts[0].varies[-1]}
+        scales = {
+            subset: _Scale(parts[0], np.array(penalties)) for subset, parts in found if parts and parts[0].varies[-1]
+        }
         if not scales:
             return {}
         shape = (len(scales), len(penalties), len(self.features) + 1)
@@ -112,7 +114,11 @@ def cross_validate_ridge(
     There is no search unless at least two folds leave both classes to train on.
     """
     numbers = range(1, folds + 1)
-    subsets = [F.lit(True), *(F.col("_fold") != number for number in numbers), *(F.col("_fold") == number for number in numbers)]
+    subsets = [
+        F.lit(True),
+        *(F.col("_fold") != number for number in numbers),
+        *(F.col("_fold") == number for number in numbers),
+    ]
     problem = RidgeLogistic(df.withColumn("_fold", fold), label, features, subsets)
     paths = problem.fit([0, *numbers], penalties)
     losses = problem.mean_losses({folds + number: paths[number] for number in numbers if number in paths})
@@ -162,7 +168,9 @@ class _Scale:
 
     def fits(self, points: np.ndarray, losses: np.ndarray) -> list[LogisticFit]:
         return [
-            LogisticFit(LinearModel(self.names, b * self.per_unit, self.centers, level), b, loss - penalty * (b @ b) / 2)
+            LogisticFit(
+                LinearModel(self.names, b * self.per_unit, self.centers, level), b, loss - penalty * (b @ b) / 2
+            )
             for level, b, loss, penalty in zip(*self.standardized(points), losses, self.penalties)
         ]
 

@@ -21,7 +21,9 @@ _RATES = {
     "specificity": "try_divide(tn, tn + fp)",
     "f1": "try_divide(2 * tp, 2 * tp + fp + fn)",
     "balanced_accuracy": "(try_divide(tp, tp + fn) + try_divide(tn, tn + fp)) / 2",
-    "kappa": "try_divide(2 * (double(tp) * tn - double(fp) * fn), double(tp + fp) * (fp + tn) + double(tp + fn) * (fn + tn))",
+    "kappa": (
+        "try_divide(2 * (double(tp) * tn - double(fp) * fn), double(tp + fp) * (fp + tn) + double(tp + fn) * (fn + tn))"
+    ),
 }
 
 
@@ -40,10 +42,14 @@ def regression_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[
     )
 
 
-def errors_by_tile(df: DataFrame, actual: str, models: Sequence[str], tie_break: Sequence[str], tiles: int) -> DataFrame:
+def errors_by_tile(
+    df: DataFrame, actual: str, models: Sequence[str], tie_break: Sequence[str], tiles: int
+) -> DataFrame:
     """:func:`regression_metrics` of each ``model``'s column within near-equal runs (``tile``) of the true value."""
     numbered, n_rows = number_rows(df.select(actual, *tie_break, *models), [actual, *tie_break], "_position")
-    long = numbered.withColumn("tile", tile("_position", n_rows, tiles)).unpivot(["tile", actual], list(models), "model", "_predicted")
+    long = numbered.withColumn("tile", tile("_position", n_rows, tiles)).unpivot(
+        ["tile", actual], list(models), "model", "_predicted"
+    )
     return regression_metrics(long, actual, "_predicted", ["model", "tile"])
 
 
@@ -72,7 +78,7 @@ def threshold_sweep(
     cut-offs are then read off those at most 101 counts per group.
     """
     value = F.col(score) + slack
-    nearest = F.round(value * 100)
+    nearest = F.least(F.greatest(F.round(value * 100), F.lit(0)), F.lit(100))
     reached = F.when(value >= nearest / 100, nearest).otherwise(nearest - 1)
     counts = df.where(value.isNotNull()).groupBy(*by, reached.alias("reached"))
     tallies = (

@@ -6,7 +6,7 @@ cross-validation, and a model's held-out error follows from the held-out fold's
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.literals import quoted
-from statloom.plans.partials import Partials, collect_arrays, matrix, partial_arrays
+from statloom.functions.numeric import vector
+from statloom.plans.partials import Partials, collect_arrays, from_lists, partial_arrays, rows_by_group
 
 
 @dataclass(frozen=True)
@@ -112,26 +112,20 @@ def partial_moments(
     Rows count only if all named columns are finite and their weight is positive. A row takes no
     part in a grouping whose value is null.
     """
+    weighted, n_groupings = weight is not None, len(groupings)
 
     def summarize(batch: pa.RecordBatch) -> Partials:
-        values, weights = matrix(batch, names), batch["_weight"].to_numpy(zero_copy_only=False)
+        values, weights = from_lists(batch["values"], len(names)), batch["weight"].to_numpy(zero_copy_only=False)
         usable = np.isfinite(values).all(axis=1) & (weights > 0)
         for number in range(n_groupings):
-            groups = batch[f"_group{number}"]
+            groups = batch[f"group{number}"]
             rows = np.flatnonzero(usable & groups.is_valid().to_numpy(zero_copy_only=False))
-            for group, members in _grouped(groups.fill_null(0).to_numpy()[rows], rows):
+            for group, members in rows_by_group(groups.fill_null(0).to_numpy()[rows], rows).items():
                 yield (number, group), Moments.of(names, values[members], weights[members] if weighted else None).pack()
 
-    n_groupings, weighted = len(groupings), weight is not None
-    keys = [grouping.cast("bigint").alias(f"_group{number}") for number, grouping in enumerate(groupings)]
-    rows = df.select(*map(quoted, names), *keys, (weight if weighted else F.lit(1.0)).cast("double").alias("_weight"))
-    return partial_arrays(rows, summarize, partial(merge_packed, names))
-
-
-def _grouped(groups: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(groups, kind="stable")
-    found, starts = np.unique(groups[order], return_index=True)
-    return zip(found.tolist(), np.split(rows[order], starts[1:]))
+    columns = [vector(names).alias("values"), (weight if weighted else F.lit(1.0)).cast("double").alias("weight")]
+    columns += [grouping.cast("bigint").alias(f"group{number}") for number, grouping in enumerate(groupings)]
+    return partial_arrays(df.select(columns), summarize, partial(merge_packed, names))
 
 
 def grouped_moments(

@@ -37,7 +37,12 @@ def lasso_penalties(
 
 
 def elastic_net_path(
-    moments: Moments, label: str, terms: Sequence[str], alpha: float, penalties: Sequence[float], standardize: bool = True
+    moments: Moments,
+    label: str,
+    terms: Sequence[str],
+    alpha: float,
+    penalties: Sequence[float],
+    standardize: bool = True,
 ) -> Iterator[LinearModel]:
     """The fit at each penalty in turn, in the terms' own units. Constant terms get 0.
 
@@ -173,7 +178,9 @@ def search_elastic_net(
     def score(batch: pa.RecordBatch) -> Partials:
         for fold_at, alpha_at in (paths[number] for number in batch["id"].to_pylist()):
             fold = folds[fold_at]
-            yield (fold_at, alpha_at), path_errors(fold.training, fold.held_out, label, terms, alphas[alpha_at], penalties)
+            yield (fold_at, alpha_at), path_errors(
+                fold.training, fold.held_out, label, terms, alphas[alpha_at], penalties
+            )
 
     work = spark.range(len(paths), numPartitions=task_count(spark, len(paths), least_rows=1, most_rows=100))
     scored = collect_arrays(partial_arrays(work, score), copies=1)

@@ -47,7 +47,9 @@ def with_next(df: DataFrame, series: Sequence[str], time: str, period: Column, n
     carried = F.struct(F.col(time).alias("_time"), *names)
     rows = df.withColumn("_period", period)
     firsts = rows.groupBy(piece).agg(F.min(carried).alias("first"))
-    handovers = firsts.select(*piece, F.lead("first").over(Window.partitionBy(*series).orderBy("_period")).alias("_next"))
+    handovers = firsts.select(
+        *piece, F.lead("first").over(Window.partitionBy(*series).orderBy("_period")).alias("_next")
+    )
     within = F.lead(carried).over(Window.partitionBy(piece).orderBy(time))
     paired = rows.join(handovers, piece).withColumn("_next", F.coalesce(within, "_next"))
     return paired.select(*df.columns, *(F.col("_next")[old].alias(new) for old, new in names.items()))

@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.literals import quoted
-from statloom.functions.numeric import all_finite, finite
+from statloom.functions.numeric import all_finite, finite, vector
 from statloom.functions.randomness import DEFAULT_SEED, random_bits, random_index
 from statloom.plans.frames import small_frame, task_count
 from statloom.plans.ordering import number_rows, with_group_position
-from statloom.plans.partials import Partials, collect_arrays, matrix, partial_arrays
+from statloom.plans.partials import Partials, collect_arrays, from_lists, partial_arrays
 
 REPLICATES = 1_000
 INTERVAL = (0.025, 0.975)
@@ -45,7 +44,9 @@ def draw_counts(entropy: Sequence[int], n_rows: int, n_draws: int, replicates: i
             lower = generator.binomial(draws, width // 2 / width)
             pending += [(low, low + width // 2, lower), (low + width // 2, high, draws - lower)]
             continue
-        cells = np.repeat(np.arange(replicates) * width, draws) + generator.integers(width, size=draws.sum(), dtype=np.uint16)
+        cells = np.repeat(np.arange(replicates) * width, draws) + generator.integers(
+            width, size=draws.sum(), dtype=np.uint16
+        )
         tally = np.bincount(cells, minlength=replicates * width).reshape(replicates, width)
         counts[:, start - rows.start : stop - rows.start] = tally[:, start - low : stop - low]
     return counts
@@ -79,10 +80,10 @@ def bootstrap_sums(
 ) -> np.ndarray | None:
     """Per bootstrap replicate, the ``sums`` over its n draws with replacement; None without rows."""
     tasks = task_count(df.sparkSession, df.count(), least_rows=200, most_rows=1_000_000)
-    numbered, n_rows = number_rows(df.select(*key, *map(quoted, columns)), key, "_position", tasks)
+    numbered, n_rows = number_rows(df.select(*key, vector(columns).alias("_values")), key, "_position", tasks)
 
     def summarize(batch: pa.RecordBatch) -> Partials:
-        values = matrix(batch, columns)
+        values = from_lists(batch["_values"], len(columns))
         for chunk, rows in _consecutive(batch["_position"].to_numpy()):
             yield (0,), sums(values[chunk], draw_counts([seed], n_rows, n_rows, replicates, rows))
 
@@ -101,16 +102,22 @@ def block_bootstrap_sums(
 ) -> np.ndarray | None:
     """Per replicate, the ``sums`` over all series, each resampled on its own in circular blocks."""
     tasks = task_count(df.sparkSession, df.count(), least_rows=200, most_rows=1_000_000)
-    numbered = with_group_position(df.select(series, time, *map(quoted, columns)), [time], [series], "_position", "_size")
+    numbered = with_group_position(
+        df.select(series, time, vector(columns).alias("_values")), [time], [series], "_position", "_size"
+    )
     pieces = numbered.withColumn("_series", random_bits(seed, "series", series)).repartition(
         tasks, "_series", F.expr(f"_position div {CHUNK_ROWS // 2}")
     )
 
     def summarize(batch: pa.RecordBatch) -> Partials:
-        values, sizes, streams = matrix(batch, columns), batch["_size"].to_numpy(), batch["_series"].to_numpy()
+        values, sizes, streams = from_lists(
+            batch["_values"], len(columns)
+        ), batch["_size"].to_numpy(), batch["_series"].to_numpy()
         for chunk, rows in _consecutive(batch["_position"].to_numpy(), streams):
             entropy = [int(streams[chunk.start]) % 2**64]
-            yield (0,), sums(values[chunk], block_draw_counts(entropy, int(sizes[chunk.start]), length, replicates, rows))
+            yield (0,), sums(
+                values[chunk], block_draw_counts(entropy, int(sizes[chunk.start]), length, replicates, rows)
+            )
 
     partials = partial_arrays(pieces.sortWithinPartitions("_series", "_position"), summarize)
     return collect_arrays(partials, copies=tasks).get((0,))
@@ -154,9 +161,8 @@ def block_resample(df: DataFrame, series: str, time: str, length: int, seed: int
     """One circular block resample of every series: each ``position`` with the row drawn for it."""
     numbered = with_group_position(df, [time], [series])
     start = random_index(F.col("n_rows"), seed, "block start", series, "block_no")
-    slots = numbered.selectExpr(series, "position", "n_rows", f"(position - 1) div {length} + 1 AS block_no").withColumn(
-        "source", (start + (F.col("position") - 1) % length) % F.col("n_rows") + 1
-    )
+    blocks = numbered.selectExpr(series, "position", "n_rows", f"(position - 1) div {length} + 1 AS block_no")
+    slots = blocks.withColumn("source", (start + (F.col("position") - 1) % length) % F.col("n_rows") + 1)
     sources = numbered.drop("n_rows").withColumnRenamed("position", "source")
     return slots.join(sources, [series, "source"]).drop("source", "n_rows")
 

@@ -36,7 +36,7 @@ def long_numbers(
 ) -> DataFrame:
     """One row per input row and column, with the double in ``value``; null where it is not finite."""
     doubles = df.selectExpr(*map(quoted, keep), *(f"double({quoted(c)}) AS {quoted(c)}" for c in columns))
-    return doubles.unpivot(list(keep), list(map(quoted, columns)), name, "value").withColumn("value", finite("value"))
+    return doubles.unpivot(list(keep), None, name, "value").withColumn("value", finite("value"))
 
 
 def long_levels(
@@ -44,4 +44,4 @@ def long_levels(
 ) -> DataFrame:
     """One row per input row and column, with its value as text in ``level``."""
     texts = df.selectExpr(*map(quoted, keep), *(f"string({quoted(c)}) AS {quoted(c)}" for c in columns))
-    return texts.unpivot(list(keep), list(map(quoted, columns)), name, "level")
+    return texts.unpivot(list(keep), None, name, "level")

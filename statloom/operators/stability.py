@@ -53,7 +53,9 @@ def permutation_test(
     )
     if not components.names:
         return small_frame(df.sparkSession, [], schema)
-    null = _descending_eigenvalues(_shuffled_correlations(df, key, components, replicates, min(deals, replicates), seed))
+    null = _descending_eigenvalues(
+        _shuffled_correlations(df, key, components, replicates, min(deals, replicates), seed)
+    )
     observed, mean, (lower, upper) = components.eigenvalues, null.mean(axis=0), np.quantile(null, INTERVAL, axis=0)
     rows = zip(range(1, len(observed) + 1), observed, mean, lower, upper, observed - mean + 1, observed > upper)
     return small_frame(df.sparkSession, rows, schema)

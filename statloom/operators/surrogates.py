@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.literals import quoted
+from statloom.functions.numeric import vector
 from statloom.operators.linear import LinearModel
 from statloom.operators.moments import Moments, grouped_moments, table_moments
 from statloom.operators.penalized import sparse_lasso
 from statloom.plans.frames import task_count
 from statloom.plans.lineage import materialize
-from statloom.plans.partials import Key, Partials, collect_arrays, from_lists, matrix, partial_arrays, to_lists
+from statloom.plans.partials import Key, Partials, collect_arrays, from_lists, partial_arrays, to_lists
 
 
 def matching_surrogate(
@@ -48,24 +49,35 @@ def gower_surrogates(
     """
     overall = table_moments(training, [*features, target])
     products = _Products(overall)
-    cases = materialize(cases.select(key, F.array(*map(quoted, features)).cast("array<double>").alias("values")))
-    distances = _distance_sums(training.select(*map(quoted, overall.names)), cases, key, products)
+    cases = materialize(cases.select(key, vector(features).alias("values")))
+    distances = _distance_sums(training.select(vector(overall.names).alias("values")), cases, key, products)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         p = len(features)
         for batch in batches:
             _, values, sums = batch["parts"].flatten().flatten()
-            values, sums = values.to_numpy().reshape(-1, p), from_lists(sums, products.size).reshape(-1, p, products.size)
+            values, sums = values.to_numpy().reshape(-1, p), from_lists(sums, products.size).reshape(
+                -1, p, products.size
+            )
             fits = np.array([_fit_case(products, *case, most_terms) for case in zip(values, sums)])
             figures = dict(zip(("lambda", "r2", "intercept", "prediction"), fits.T))
-            yield pa.record_batch({key: batch[key], **figures, "values": to_lists(values), "slopes": to_lists(fits[:, 4:])})
+            yield pa.record_batch(
+                {key: batch[key], **figures, "values": to_lists(values), "slopes": to_lists(fits[:, 4:])}
+            )
 
     tasks = task_count(cases.sparkSession, cases.count(), least_rows=10, most_rows=10_000)
     parts = F.sort_array(F.collect_list(F.struct("feature_no", "value", "sums"))).alias("parts")
-    schema = f"{key} {dict(cases.dtypes)[key]}, lambda double, r2 double, intercept double, prediction double, values array<double>, slopes array<double>"
-    fitted = distances.where(F.lit(overall.n > 0)).repartition(tasks, key).groupBy(key).agg(parts).mapInArrow(fit, schema)
+    schema = (
+        f"{key} {dict(cases.dtypes)[key]}, lambda double, r2 double, intercept double, prediction double,"
+        " values array<double>, slopes array<double>"
+    )
+    fitted = distances.where(
+        F.lit(overall.n > 0)
+    ).repartition(tasks, key).groupBy(key).agg(parts).mapInArrow(fit, schema)
     terms = F.arrays_zip(
-        F.lit(list(features)).alias("feature"), F.col("values").alias("feature_value"), F.col("slopes").alias("coefficient")
+        F.lit(list(features)).alias("feature"), F.col("values").alias(
+            "feature_value"
+        ), F.col("slopes").alias("coefficient")
     )
     return fitted.select(key, F.inline(terms), "intercept", "prediction", "lambda", "r2").withColumn(
         "effect", F.col("feature_value") * F.col("coefficient")
@@ -99,14 +111,18 @@ class _Products:
         scale = self.scale * (scatter.diagonal() > 1e-11 * self.overall.n)
         overall = self.overall
         return Moments(
-            overall.names, weight, overall.mean + mean * self.scale, overall.low, overall.high, scatter * np.outer(scale, scale)
+            overall.names, weight, overall.mean + mean * self.scale, overall.low, overall.high, scatter * np.outer(
+                scale, scale
+            )
         )
 
 
 def _fit_case(products: _Products, values: np.ndarray, distance_sums: np.ndarray, most_terms: int) -> list[float]:
     *features, target = products.overall.names
     spans = np.maximum(products.overall.high[:-1], values) - np.minimum(products.overall.low[:-1], values)
-    moments = products.moments(products.total - (distance_sums / np.where(spans > 0, spans, np.inf)[:, None]).mean(axis=0))
+    moments = products.moments(
+        products.total - (distance_sums / np.where(spans > 0, spans, np.inf)[:, None]).mean(axis=0)
+    )
     penalty, model = sparse_lasso(moments, target, features, most_terms)
     r2 = 1 - model.residuals(moments, target).squares / moments.scatter[-1, -1] if moments.varies[-1] else 1.0
     return [penalty, r2, model.intercept, model.intercept + model.coefficients @ values, *model.coefficients]
@@ -118,14 +134,16 @@ def _distance_sums(training: DataFrame, cases: DataFrame, key: str, products: _P
 
     def sum_per_value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = matrix(batch, products.overall.names)
+            values = from_lists(batch["values"], len(centers))
             values = values[np.isfinite(values).all(axis=1)]
             terms = products.of(values)
             for number, column in enumerate(values.T[:-1]):
                 order = column.argsort()
                 distinct, starts = np.unique(column[order], return_index=True)
                 sums = to_lists(np.add.reduceat(terms[order], starts))
-                yield pa.record_batch({"feature_no": np.full(len(starts), number, np.int32), "value": distinct, "sums": sums})
+                yield pa.record_batch(
+                    {"feature_no": np.full(len(starts), number, np.int32), "value": distinct, "sums": sums}
+                )
 
     def runs(batch: pa.RecordBatch) -> Iterator[tuple[Key, pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Each feature's rows of a sorted batch, their centred values, and their sums plain and times the value."""
@@ -161,4 +179,6 @@ def _distance_sums(training: DataFrame, cases: DataFrame, key: str, products: _P
             found = run.select([key, "feature_no", "value"]).filter(is_case)
             yield found.append_column("sums", to_lists(values[is_case] * plain - weighted))
 
-    return merged.mapInArrow(read_off, f"{key} {dict(cases.dtypes)[key]}, feature_no int, value double, sums array<double>")
+    return merged.mapInArrow(
+        read_off, f"{key} {dict(cases.dtypes)[key]}, feature_no int, value double, sums array<double>"
+    )

@@ -9,7 +9,7 @@ and any later job can tell which trees a row is out of bag for.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.literals import quoted
+from statloom.functions.numeric import vector
 from statloom.functions.randomness import DEFAULT_SEED, further_bits, random_bits
 from statloom.operators.encoding import Design
 from statloom.operators.explain import Predict
@@ -27,14 +28,14 @@ from statloom.operators.trees.cuts import GAIN_TOLERANCE
 from statloom.operators.trees.ensemble import NO_SPLIT, Ensemble, Voters
 from statloom.plans.frames import small_frame, spread, task_count
 from statloom.plans.lineage import materialize
-from statloom.plans.partials import Key, Partials, collect_arrays, finish_arrays, from_lists, matrix, partial_arrays
+from statloom.plans.partials import Key, Partials, collect_arrays, collect_decisions, from_lists, matrix, partial_arrays
 
 # The Poisson(1) quantile of every 16-bit number.
-_COPIES = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]).searchsorted((np.arange(1 << 16) + 0.5) / (1 << 16))
+_COPIES = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]).searchsorted(
+    (np.arange(1 << 16) + 0.5) / (1 << 16)
+)
 _COPIES = _COPIES.astype(np.uint8)
 
-_DECISIONS = "tree int, node bigint, column bigint, bin bigint, gain double, n double, yes double, left_n double, left_yes double"
-
 
 def bag_copies(bits: np.ndarray, tree: int) -> np.ndarray:
     """How often each row is in a tree's bootstrap sample."""
@@ -79,9 +80,8 @@ class Forest:
                 break
             grown = (ensemble.voters.column[:, : 1 << depth], last_left_slot[:, : 1 << depth])
             level = _Level(binned.starts, *grown, is_open, tries or math.isqrt(len(features)), groups, seed)
-            partials = partial_arrays(blocks, level.histograms)
-            one_per_open_node = finish_arrays(partials, level.decide, _DECISIONS, tasks=min(n_trees, groups * shards))
-            is_open = _record(one_per_open_node.toArrow(), ensemble, binned, last_left_slot, depth)
+            decisions = collect_decisions(blocks, level.histograms, level.decide, n_trees, shards)
+            is_open = _record(np.hstack(list(decisions.values())), ensemble, binned, last_left_slot, depth)
         return cls(ensemble, key, seed)
 
     @property
@@ -107,7 +107,9 @@ class Forest:
                 votes[1, rows] += voters.output(tree, values[rows], has_missing=False) > 0
             return pa.StructArray.from_arrays(list(votes), ["n_votes", "positive_votes"])
 
-        votes = count_votes(self._vector(), _bag_bits(self.seed, self.key), F.lit(False) if trained is None else trained)
+        votes = count_votes(
+            vector(self.ensemble.names), _bag_bits(self.seed, self.key), F.lit(False) if trained is None else trained
+        )
         counted = spread(df, df.count()).withColumn("_votes", votes).select(*map(quoted, df.columns), "_votes.*")
         return counted.withColumn("vote_share", F.try_divide("positive_votes", "n_votes"))
 
@@ -147,16 +149,17 @@ class Forest:
                 tally[:] = len(rows), *(votes.reshape(variants.shape[:2]) == labels[rows]).sum(axis=1)
             yield (0,), counts
 
-        donors = permute_columns(training, self.key, names, self.seed).groupBy(self.key).pivot("column_name", names).max("value")
+        donors = permute_columns(
+            training, self.key, names, self.seed
+        ).groupBy(self.key).pivot("column_name", names).max("value")
         rows = training.select(
-            self.key, self._vector().alias("_own"), actual.cast("int").alias("_label"), _bag_bits(self.seed, self.key).alias("_bits")
+            self.key, vector(
+                self.ensemble.names
+            ).alias("_own"), actual.cast("int").alias("_label"), _bag_bits(self.seed, self.key).alias("_bits")
         )
         totals = collect_arrays(partial_arrays(spread(rows.join(donors, self.key), training.count()), summarize))
         return totals.get((0,), np.zeros((0, len(names) + 2)))
 
-    def _vector(self) -> Column:
-        return F.array(*map(quoted, self.ensemble.names)).cast("array<double>")
-
 
 def _bag_bits(seed: int, key: str) -> Column:
     return random_bits(seed, "forest", key)
@@ -200,11 +203,13 @@ class _Level:
         first_cell, labels, weights = rows * block.slots.shape[1], block.labels[rows], copies[rows].astype(float)
         histogram = np.zeros(2 * edges[-1])
         for column, shift in zip(tried.T, shifts.T):
-            np.add.at(histogram, 2 * (shift.take(node) + block.slots.take(first_cell + column.take(node))) + labels, weights)
+            np.add.at(
+                histogram, 2 * (shift.take(node) + block.slots.take(first_cell + column.take(node))) + labels, weights
+            )
         return histogram
 
-    def decide(self, key: Key, histogram: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The best cut of each open node of one tree."""
+    def decide(self, key: Key, histogram: np.ndarray) -> Partials:
+        """Per open node of one tree: tree, node, column and bin of its best cut, the gain, and the counts."""
         tried, edges = self._layout(key[0])
         segment = np.repeat(np.arange(tried.size), np.diff(edges))
         passed = np.pad([(histogram[::2] + histogram[1::2]).cumsum(), histogram[1::2].cumsum()], ((0, 0), (1, 0)))
@@ -214,24 +219,22 @@ class _Level:
         node = segment // tried.shape[1]
         tops = np.flatnonzero(gain == np.maximum.reduceat(gain, edges[: -1 : tried.shape[1]])[node])
         at = tops[np.unique(node[tops], return_index=True)[1]]
-        decisions = {
-            "tree": np.full(len(at), key[0], np.int32),
-            "node": np.flatnonzero(self.is_open[key[0]]) + self.is_open.shape[1],
-            "column": np.where(gain[at] > GAIN_TOLERANCE, tried.ravel()[segment[at]], NO_SPLIT),
-            "bin": at - edges[segment[at]],
-        }
-        figures = {"gain": gain, "n": n, "yes": yes, "left_n": left_n, "left_yes": left_yes}
-        yield pa.record_batch(decisions | {name: figure[at] for name, figure in figures.items()})
+        nodes = np.flatnonzero(self.is_open[key[0]]) + self.is_open.shape[1]
+        column = np.where(gain[at] > GAIN_TOLERANCE, tried.ravel()[segment[at]], NO_SPLIT)
+        cut = [np.full(len(at), key[0]), nodes, column, at - edges[segment[at]]]
+        yield key, np.array([*cut, gain[at], n[at], yes[at], left_n[at], left_yes[at]])
 
 
-def _record(decisions: pa.Table, ensemble: Ensemble, bins: Bins, last_left_slot: np.ndarray, depth: int) -> np.ndarray:
+def _record(
+    decisions: np.ndarray, ensemble: Ensemble, bins: Bins, last_left_slot: np.ndarray, depth: int
+) -> np.ndarray:
     """Enter one level's decisions, and return which nodes of the next level hold both classes."""
-    tree, node, column, _, _, n, yes, _, _ = (values.to_numpy() for values in decisions.columns)
+    (tree, node, column), (n, yes) = decisions[:3].astype(int), decisions[5:7]
     ensemble.cover[tree, node] = n
     ensemble.set_leaves(tree, node, 2 * yes > n)
 
-    made = decisions.filter(column != NO_SPLIT)
-    tree, node, column, last_bin, gain, n, yes, left_n, left_yes = (values.to_numpy() for values in made.columns)
+    made = decisions[:, column != NO_SPLIT]
+    (tree, node, column, last_bin), (gain, n, yes, left_n, left_yes) = made[:4].astype(int), made[4:]
     upper_edges = np.concatenate([np.append(edges, [np.inf, np.inf]) for edges in bins.edges])
     last_left_slot[tree, node] = bins.starts[column] + last_bin
     ensemble.voters.column[tree, node], ensemble.gain[tree, node] = column, gain

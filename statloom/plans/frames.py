@@ -44,7 +44,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     fields = to_arrow_schema(struct)
     columns = list(zip(*rows)) or [()] * len(fields)
     arrays = [pa.array(values, field.type, from_pandas=True) for values, field in zip(columns, fields, strict=True)]
-    return spark.createDataFrame(pa.table(arrays, names=fields.names))
+    return spark.createDataFrame(pa.table(arrays, names=fields.names)).coalesce(1)
 
 
 def union_tagged(frames: Mapping[Any, DataFrame], tag: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,27 @@ ROWS_PER_SALT = 1_000_000
 MAX_HOT_KEYS = 10_000
 
 
+@dataclass(frozen=True)
 class Lookup:
     """A table prepared for joining: broadcast if it measures small, otherwise joined with salt."""
 
-    def __init__(self, table: DataFrame, on: Sequence[str]):
-        self.table = materialize(table)
-        self.on = list(on)
-        sizes = self.table.select(F.octet_length(F.to_json(F.struct("*"))).alias("size"))
-        n_rows, n_bytes = sizes.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("size")).first()
-        self.is_small = n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES
+    table: DataFrame
+    on: list[str]
+    is_small: bool
+    is_empty: bool
+
+    @classmethod
+    def of(cls, table: DataFrame, on: Sequence[str]) -> Lookup:
+        """Compute the table once, and measure its rows and bytes."""
+        table = materialize(table)
+        # The measuring task stops at the first row beyond the limit, however large the table is.
+        measured = table.coalesce(1).limit(BROADCAST_ROWS + 1)
+        n_rows, n_bytes = measured.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
+        return cls(table, list(on), n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES, n_rows == 0)
+
+    def select(self, *expressions: str) -> Lookup:
+        """The same lookup with only the key and the given SQL expressions."""
+        return replace(self, table=self.table.selectExpr(*self.on, *expressions))
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` with the columns of their key; ``how`` is 'inner' or one of the left joins."""
@@ -34,7 +47,7 @@ class Lookup:
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` through a :class:`Lookup` that is needed only once."""
-    return Lookup(table, on).join(rows, how)
+    return Lookup.of(table, on).join(rows, how)
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,9 +6,10 @@ folds its Arrow batches into one array per key, and only those arrays are shuffl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -22,7 +23,10 @@ Summarize = Callable[[pa.RecordBatch], Partials]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 PARTIALS = "key array<bigint>, shape array<bigint>, cells binary"
-FAN_IN = 16
+FAN_IN = 256
+COLLECTED_COPIES = 16
+# How many tasks per core a scan is taken to have when planning the merge stages. It only affects speed.
+TASKS_PER_CORE = 32
 BUFFER_BYTES = 128 << 20
 
 
@@ -46,11 +50,18 @@ def to_lists(values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, values.ravel())
 
 
+def rows_by_group(groups: np.ndarray, rows: np.ndarray | None = None) -> dict[int, np.ndarray]:
+    """The indexes of each group's rows, or the matching entries of ``rows``."""
+    order = np.argsort(groups, kind="stable")
+    found, starts = np.unique(groups[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(order if rows is None else rows[order], starts[1:])))
+
+
 def partial_arrays(df: DataFrame, summarize: Summarize, merge: Merge = np.add) -> DataFrame:
     """The map side of an aggregate: what ``summarize`` yields for each batch, merged per task and key."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode(_merged((partial for batch in batches for partial in summarize(batch)), merge))
+        return _encode(_merged(chain.from_iterable(map(summarize, batches)), merge, BUFFER_BYTES))
 
     return df.mapInArrow(fold, PARTIALS)
 
@@ -58,14 +69,13 @@ def partial_arrays(df: DataFrame, summarize: Summarize, merge: Merge = np.add) -
 def collect_arrays(partials: DataFrame, merge: Merge = np.add, copies: int | None = None) -> dict[Key, np.ndarray]:
     """The total of each key. The keys must be fixed by the model (folds, trees), not by the data.
 
-    At most ``FAN_IN`` arrays per key are collected; executors merge the rest first. A caller that
-    knows from how many tasks a key can come may say so in ``copies`` to save that stage.
+    At most ``COLLECTED_COPIES`` arrays per key are collected; executors merge the rest first. A caller
+    that knows from how many tasks a key can come may say so in ``copies``, which can save that stage.
     """
-    if copies is None or copies > FAN_IN:
-        lanes = partials.withColumn("lane", F.spark_partition_id() % FAN_IN).repartition("key", "lane")
-        partials = partial_arrays(lanes, decode, merge)
+    if copies is None:
+        copies = max(partials.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE, COLLECTED_COPIES + 1)
     totals: dict[Key, np.ndarray] = {}
-    for key, values in decode(partials.toArrow()):
+    for key, values in _decode(_thin(partials, merge, copies, COLLECTED_COPIES).toArrow()):
         totals[key] = merge(totals[key], values) if key in totals else values
     return totals
 
@@ -76,25 +86,61 @@ def finish_arrays(
     schema: str,
     merge: Merge = np.add,
     tasks: int | None = None,
+    copies: int = 1,
 ) -> DataFrame:
     """Total each key on an executor and turn the total into rows there. Keys may grow with the data."""
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays = (partial for batch in batches for partial in decode(batch))
-        for key, run in groupby(arrays, itemgetter(0)):
+        for key, run in groupby(chain.from_iterable(map(_decode, batches)), itemgetter(0)):
             yield from finish(key, reduce(merge, map(itemgetter(1), run)))
 
+    partials = _thin(partials, merge, copies, FAN_IN)
     shuffled = partials.repartition(tasks, "key") if tasks else partials.repartition("key")
     return shuffled.sortWithinPartitions("key").mapInArrow(total, schema)
 
 
-def decode(batch: pa.RecordBatch | pa.Table) -> Partials:
-    """The keyed arrays in rows of the ``PARTIALS`` schema."""
+def collect_decisions(
+    df: DataFrame, summarize: Summarize, decide: Callable[[Key, np.ndarray], Partials], n_keys: int, copies: int
+) -> dict[Key, np.ndarray]:
+    """Sum large arrays per key, such as histograms, and collect only what ``decide`` makes of each sum.
+
+    Iterative fits call this once per pass, so it takes the shortest way: a few arrays are fetched as they
+    are, a key that lies in one partition (``copies`` is 1) is decided there, and all others are shuffled.
+    """
+
+    def decide_all(totals: dict[Key, np.ndarray]) -> dict[Key, np.ndarray]:
+        return dict(decision for total in totals.items() for decision in decide(*total))
+
+    def decide_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode(map(decide_all, _merged(chain.from_iterable(map(summarize, batches)), np.add, math.inf)))
+
+    def decide_shuffled(key: Key, total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        return _encode([decide_all({key: total})])
+
+    if n_keys * copies <= COLLECTED_COPIES:
+        return decide_all(collect_arrays(partial_arrays(df, summarize), copies=copies))
+    if copies == 1:
+        return collect_arrays(df.mapInArrow(decide_in_place, PARTIALS), copies=1)
+    tasks = min(n_keys, df.sparkSession.sparkContext.defaultParallelism)
+    decisions = finish_arrays(partial_arrays(df, summarize), decide_shuffled, PARTIALS, np.add, tasks, copies)
+    return collect_arrays(decisions, copies=1)
+
+
+def _thin(partials: DataFrame, merge: Merge, copies: int, wanted: int) -> DataFrame:
+    """Merge in a tree of stages, ``FAN_IN`` arrays at a time, until at most ``wanted`` per key are left."""
+    while copies > wanted:
+        copies = math.ceil(copies / FAN_IN)
+        lanes = partials.withColumn("lane", F.spark_partition_id() % copies).repartition("key", "lane")
+        partials = partial_arrays(lanes, _decode, merge)
+    return partials
+
+
+def _decode(batch: pa.RecordBatch | pa.Table) -> Partials:
     for key, shape, cells in zip(batch["key"].to_pylist(), batch["shape"].to_pylist(), batch["cells"]):
         yield tuple(key), np.frombuffer(cells.as_buffer()).reshape(shape)
 
 
-def _merged(partials: Partials, merge: Merge) -> Iterator[dict[Key, np.ndarray]]:
+def _merged(partials: Partials, merge: Merge, buffer_bytes: float) -> Iterator[dict[Key, np.ndarray]]:
     """Merge by key, handing over what has been gathered whenever it outgrows the buffer."""
     held: dict[Key, np.ndarray] = {}
     size = 0
@@ -104,7 +150,7 @@ def _merged(partials: Partials, merge: Merge) -> Iterator[dict[Key, np.ndarray]]
             continue
         held[key] = values
         size += values.nbytes
-        if size > BUFFER_BYTES:
+        if size > buffer_bytes:
             yield held
             held, size = {}, 0
     if held:

@@ -39,17 +39,18 @@ class Table:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The declared columns, matched by name, in their declared order and types."""
-        return self._conform(self._stored(spark, data_dir))
+        return self._conform(self.stored(spark, data_dir))
 
     def read_stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream that also picks up files added to the table's folder later."""
-        reader = spark.readStream.schema(self._stored(spark, data_dir).schema)
+        reader = spark.readStream.schema(self.stored(spark, data_dir).schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream accepts a single file only when its path is given as a pattern.
         return self._conform(reader.parquet(f"{data_dir}/{{{self.name}.parquet}}"))
 
-    def _stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """The table as it is, unchecked."""
         return spark.read.parquet(f"{data_dir}/{self.name}.parquet")
 
     def _conform(self, df: DataFrame) -> DataFrame:

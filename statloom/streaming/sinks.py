@@ -8,50 +8,72 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from statloom.operators.ranking import first_per_group
 from statloom.plans.frames import small_frame
 from statloom.sources.output import Output
 
 BATCH = "batch_no"
+BATCHES_PER_SNAPSHOT = 50
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A keyed Parquet table that is merged on reading.
 
-    An upsert appends only the rows that changed, so its cost does not depend on the size of the table.
-    A reader takes each key's row with the highest ``version``. A batch that is replayed after a
-    failure appends the same versions again, which changes nothing that a reader sees.
+    An upsert writes only the rows that changed, so its cost does not depend on the size of the table.
+    A reader takes each key's row with the highest ``version`` from the last snapshot and the changes
+    since. A batch replayed after a failure writes the same versions again, which readers cannot tell.
     """
 
-    path: str
+    out: Output
+    name: str
+    schema: StructType
     key: Sequence[str]
     version: str = BATCH
 
     def upsert(self, changes: DataFrame, batch_no: int) -> None:
-        """Insert the rows, replacing those with the same key and a lower version."""
-        numbered = changes.withColumn(BATCH, F.lit(batch_no).cast("bigint"))
-        (numbered if self.version == BATCH else self._latest(numbered)).write.mode("append").parquet(self.path)
-
-    def read(self, spark: SparkSession) -> DataFrame:
+        """Insert the rows, replacing those with the same key and a lower version. Batches count from 0."""
+        numbered = changes.withColumn(BATCH, F.lit(batch_no))
+        numbered.write.mode("append").partitionBy(BATCH).parquet(self.out.path(self._changes))
+        snapshot_no, remainder = divmod(batch_no + 1, BATCHES_PER_SNAPSHOT)
+        if not remainder and not self.out.has(self._snapshot(snapshot_no)):
+            self._merged().write.mode("append").parquet(self.out.path(self._snapshot(snapshot_no)))
+
+    def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._latest(spark.read.parquet(self.path)).drop(BATCH)
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
+        return self._merged().drop(BATCH)
+
+    def _merged(self) -> DataFrame:
+        stored = StructType(list(self.schema.toNullable())).add(BATCH, "long")
+        if not self.out.has(self._changes):
+            return small_frame(self.out.spark, [], stored)
+        reader = self.out.spark.read.schema(stored)
+        latest = next(number for number in count() if not self.out.has(self._snapshot(number + 1)))
+        rows = reader.parquet(self.out.path(self._changes)).where(F.col(BATCH) >= latest * BATCHES_PER_SNAPSHOT)
+        if latest:
+            rows = rows.unionByName(reader.parquet(self.out.path(self._snapshot(latest))))
         return first_per_group(rows, self.key, [F.desc(self.version)])
 
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}/changes"
+
+    def _snapshot(self, number: int) -> str:
+        return f"{self.name}/snapshot-{number}"
+
 
 def upsert_stream(stream: DataFrame, out: Output, name: str, key: Sequence[str], version: str = BATCH) -> DataFrame:
     """Merge the stream's new and changed rows into the table ``name``, and return its current rows."""
-    table = UpsertTable(out.path(name), key, version)
-    table.upsert(small_frame(out.spark, [], stream.schema), -1)
+    table = UpsertTable(out, name, stream.schema, key, version)
     _work_off(stream.writeStream.outputMode("update").foreachBatch(table.upsert), out, name)
-    return table.read(out.spark)
+    return table.read()
 
 
 def append_stream(stream: DataFrame, out: Output, name: str) -> DataFrame:

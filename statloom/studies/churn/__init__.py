@@ -9,11 +9,13 @@ from statloom.studies.churn.bayes import (
     churn_shapley,
     churn_threshold_sweep,
 )
-from statloom.studies.churn.bayes_study import churn_bayes_study, churn_bayes_uncertainty
+from statloom.studies.churn.bayes_study import churn_bayes_study, churn_bayes_uncertainty, churn_split_stability
 from statloom.studies.churn.preparation import (
     churn_association_screen,
     churn_features,
+    churn_histograms,
     churn_level_frequencies,
+    churn_numeric_correlations,
     churn_smoothed_oversample,
     churn_upsample,
 )
@@ -34,11 +36,14 @@ __all__ = [
     "churn_bayes_uncertainty",
     "churn_feature_ablation",
     "churn_features",
+    "churn_histograms",
     "churn_level_frequencies",
     "churn_local_surrogate",
+    "churn_numeric_correlations",
     "churn_oof_threshold",
     "churn_shapley",
     "churn_smoothed_oversample",
+    "churn_split_stability",
     "churn_threshold_sweep",
     "churn_tree_grow",
     "churn_tree_importance",

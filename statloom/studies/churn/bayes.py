@@ -50,9 +50,13 @@ def churn_bayes_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     customers, model = _fit_on_all(spark, data_dir)
     Output(spark, "churn_bayes_scores", out_dir).write_all(
-        priors=model.priors().drop("model"), level_probabilities=by_class(model.probabilities, LABEL, YES, NO).drop("model")
+        priors=model.priors().drop("model"), level_probabilities=by_class(
+            model.probabilities, LABEL, YES, NO
+        ).drop("model")
+    )
+    return model.transform(customers, "p_yes").select(
+        KEY, LABEL, "p_yes", flag(F.col("p_yes") >= 0.5).alias("predicted")
     )
-    return model.transform(customers, "p_yes").select(KEY, LABEL, "p_yes", flag(F.col("p_yes") >= 0.5).alias("predicted"))
 
 
 def churn_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,9 @@ def churn_oof_threshold(
     """
     customers = materialize(labelled(churn_features(spark, data_dir)))
     dealt = customers.withColumn("fold", random_folds(customers, [KEY], FOLDS, seed, LABEL)[0])
-    held_out = NaiveBayes.fit_out_of_fold(dealt, BAYES_FEATURES, churned(), FOLDS).transform(dealt, "p_yes", F.col("fold"))
+    held_out = NaiveBayes.fit_out_of_fold(dealt, BAYES_FEATURES, churned(), FOLDS).transform(
+        dealt, "p_yes", F.col("fold")
+    )
     sweep = threshold_sweep(held_out, churned(), "p_yes", ALL_CUT_PERCENTS)
     threshold, kappa = best_cutoff(Output(spark, "churn_oof_threshold", out_dir).write("kappa_curve", sweep)).first()
     chosen = {"threshold": F.lit(threshold), "kappa": F.lit(kappa), "predicted": flag(F.col("p_yes") >= threshold)}
@@ -82,7 +88,9 @@ def churn_oof_threshold(
 def churn_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """AUC and log loss of the churn model with all features, and without each one in turn."""
     customers, model = _fit_on_all(spark, data_dir)
-    return model.ablation(labelled(customers), churned()).selectExpr("dropped", "n_rows AS n_customers", "auc", "log_loss")
+    return model.ablation(labelled(customers), churned()).selectExpr(
+        "dropped", "n_rows AS n_customers", "auc", "log_loss"
+    )
 
 
 def churn_shapley(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -93,7 +101,9 @@ def churn_shapley(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     unlabelled = F.col(LABEL).isNull()
     predict = partial(evidence_probability, model.prior_log_odds())
     values = sampled_shapley(evidence.where(unlabelled), labelled(evidence), KEY, BAYES_FEATURES, predict, seed=seed)
-    levels = long_levels(model.transform(customers.where(unlabelled), "p_yes"), BAYES_FEATURES, [KEY, "p_yes"], "feature")
+    levels = long_levels(
+        model.transform(customers.where(unlabelled), "p_yes"), BAYES_FEATURES, [KEY, "p_yes"], "feature"
+    )
     return levels.join(values, [KEY, "feature"], "left").select(KEY, "feature", "level", "p_yes", "shapley", "baseline")
 
 
@@ -118,7 +128,9 @@ def churn_bayes_stream_update(
     """
     out = Output(spark, "churn_bayes_stream_update", out_dir)
     if not out.has("charge_edges"):
-        out.write("charge_edges", small_frame(spark, [[charge_edges(CUSTOMERS.read(spark, data_dir))]], "edges array<double>"))
+        out.write(
+            "charge_edges", small_frame(spark, [[charge_edges(CUSTOMERS.read(spark, data_dir))]], "edges array<double>")
+        )
     (edges,) = spark.read.parquet(out.path("charge_edges")).first()
     arrivals = labelled(bayes_features(CUSTOMERS.read_stream(spark, data_dir, files_per_batch), edges))
     changes = level_counts(first_arrivals(arrivals, [KEY]), BAYES_FEATURES, churned())

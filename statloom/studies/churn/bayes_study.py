@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.categories import flag
 from statloom.functions.randomness import DEFAULT_SEED
-from statloom.operators.association import correlations
 from statloom.operators.bayes import NaiveBayes
 from statloom.operators.bayes_refits import refit_scores, refit_summary
 from statloom.operators.curves import roc_curve
@@ -17,28 +17,29 @@ from statloom.operators.metrics import best_cutoff, classifier_comparison, thres
 from statloom.operators.profile import class_balance, missing_counts
 from statloom.operators.rebalancing import ClassDraws
 from statloom.operators.resampling import REPLICATES
-from statloom.operators.splits import TRAIN, held_out_rows, leave_each_fold_out, random_folds, random_split, training_rows
+from statloom.operators.splits import (
+    TRAIN,
+    held_out_rows,
+    leave_each_fold_out,
+    random_folds,
+    random_split,
+    training_rows,
+)
+from statloom.plans.frames import concurrently, small_frame
 from statloom.plans.lineage import materialize
 from statloom.sources.output import Output
 from statloom.studies.churn.bayes import ALL_CUT_PERCENTS, FOLDS
-from statloom.studies.churn.data import (
-    BAYES_FEATURES,
-    KEY,
-    LABEL,
-    NUMERIC,
-    YES,
-    churned,
-    labelled,
-    read_customers,
-    with_unbilled_as_zero,
-)
-from statloom.studies.churn.preparation import churn_association_screen, churn_features
+from statloom.studies.churn.data import BAYES_FEATURES, KEY, LABEL, YES, churned, labelled, read_customers
+from statloom.studies.churn.preparation import churn_association_screen, churn_features, churn_numeric_correlations
 
 TRAIN_SHARE = Fraction(4, 5)
+COMPARED_SHARES = (Fraction(7, 10), TRAIN_SHARE)
 VARIANTS = ("baseline", "upsample", "downsample", "smoothed")
 
 
-def churn_bayes_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def churn_bayes_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Compare four ways of balancing the churn classes for naive Bayes, each at its own tuned cut-off.
 
     Cut-offs come from out-of-fold probabilities of the training rows, and each fold's fitting rows are
@@ -58,24 +59,30 @@ def churn_bayes_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     curves = out.write("kappa_curves", threshold_sweep(out_of_fold, churned(), "p_yes", ALL_CUT_PERCENTS, ["variant"]))
     scored = models.transform(_per_variant(customers), "p_yes", _model_number(F.lit(0)))
     decided = scored.join(F.broadcast(best_cutoff(curves, ["variant"])), "variant").select(
-        "variant", KEY, LABEL, "split", "p_yes", "threshold", flag(F.col("p_yes") >= F.col("threshold")).alias("predicted")
+        "variant", KEY, LABEL, "split", "p_yes", "threshold", flag(
+            F.col("p_yes") >= F.col("threshold")
+        ).alias("predicted")
     )
     predictions = out.write("predictions", decided)
 
-    test, stored = held_out_rows(predictions), read_customers(spark, data_dir)
+    test = held_out_rows(predictions)
     out.write_all(
         test_metrics=lambda: classifier_comparison(test, churned(), F.col("predicted") == YES, "p_yes", ["variant"]),
         test_roc_curves=lambda: roc_curve(test, churned(), "p_yes", ["variant"]),
         association_screen=lambda: churn_association_screen(spark, data_dir),
-        numeric_correlations=lambda: correlations(with_unbilled_as_zero(stored), NUMERIC),
-        missing_values=missing_counts(stored),
+        numeric_correlations=lambda: churn_numeric_correlations(spark, data_dir),
+        missing_values=missing_counts(read_customers(spark, data_dir)),
         class_balance=class_balance(customers, LABEL, ["split"]),
     )
     return predictions
 
 
 def churn_bayes_uncertainty(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED, replicates: int = REPLICATES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    replicates: int = REPLICATES,
 ) -> DataFrame:
     """The churn model's test AUC and kappa when refitted on bootstrap samples and on shuffled labels.
 
@@ -89,6 +96,19 @@ def churn_bayes_uncertainty(
     return scores
 
 
+def churn_split_stability(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, repeats: int = 5) -> DataFrame:
+    """The churn model's test metrics under several random splits at 70% and at 80%, to show how much luck is in one."""
+    customers = materialize(labelled(churn_features(spark, data_dir)))
+    plans = [(share, repeat) for share in COMPARED_SHARES for repeat in range(repeats)]
+    draws = (partial(random_split, customers, [KEY], share, seed + repeat, LABEL) for share, repeat in plans)
+    dealt = customers.select("*", F.posexplode(F.array(*concurrently(spark, *draws))).alias("plan", "split"))
+    models = NaiveBayes.fit(training_rows(dealt), BAYES_FEATURES, churned(), model=F.col("plan"))
+    scored = materialize(models.transform(held_out_rows(dealt), "p_yes", F.col("plan")).select("plan", LABEL, "p_yes"))
+    metrics = classifier_comparison(scored, churned(), F.col("p_yes") >= 0.5, "p_yes", ["plan"])
+    names = [(plan, float(share), seed + repeat) for plan, (share, repeat) in enumerate(plans)]
+    return small_frame(spark, names, "plan int, train_share double, seed bigint").join(metrics, "plan").drop("plan")
+
+
 def _split_customers(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
     customers = materialize(labelled(churn_features(spark, data_dir)))
     return customers.withColumn("split", random_split(customers, [KEY], TRAIN_SHARE, seed, LABEL))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.randomness import DEFAULT_SEED
-from statloom.operators.association import independence_tests
+from statloom.operators.association import correlations, independence_tests
+from statloom.operators.describe import histograms
 from statloom.operators.profile import level_frequencies
 from statloom.operators.rebalancing import ClassDraws, repeat_rows
 from statloom.plans.lineage import materialize
@@ -24,6 +25,7 @@ from statloom.studies.churn.data import (
     read_customers,
     tree_customers,
     with_bands,
+    with_unbilled_as_zero,
 )
 
 
@@ -38,6 +40,16 @@ def churn_level_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_frequencies(read_customers(spark, data_dir), CATEGORICAL).withColumnRenamed("n_rows", "n_customers")
 
 
+def churn_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+    """The distributions of tenure and charges, which show why the Bayes model bins them: none is normal."""
+    return histograms(with_unbilled_as_zero(read_customers(spark, data_dir)), NUMERIC, bins)
+
+
+def churn_numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations among tenure and charges, to find those that repeat another's information."""
+    return correlations(with_unbilled_as_zero(read_customers(spark, data_dir)), NUMERIC)
+
+
 def churn_association_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test all pairs of categorical columns for dependence, which a naive Bayes model would count twice."""
     stored = CUSTOMERS.read(spark, data_dir)
@@ -45,7 +57,9 @@ def churn_association_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     return independence_tests(banded, [*CATEGORICAL, "tenure_bin", "charge_bin"])
 
 
-def churn_upsample(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def churn_upsample(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Redraw the smaller churn class up to the size of the larger, and say how often each customer occurs.
 
     Writes the repeated rows as ``balanced``.
@@ -65,5 +79,7 @@ def churn_smoothed_oversample(
     customers = materialize(tree_customers(spark, data_dir))
     class_sizes = customers.agg(F.count_if(churned()), F.count_if(~churned())).first()
     drawn = ClassDraws(customers.where(F.lit(min(class_sizes) >= 2)), [KEY], LABEL, seed=seed).smoothed(NUMERIC)
-    stored = Output(spark, "churn_smoothed_oversample", out_dir).write("synthetic", drawn.withColumnRenamed(KEY, "source_id"))
+    stored = Output(spark, "churn_smoothed_oversample", out_dir).write(
+        "synthetic", drawn.withColumnRenamed(KEY, "source_id")
+    )
     return stored.select("draw_no", LABEL, "source_id", *NUMERIC)

@@ -70,7 +70,9 @@ def commute_forest_votes(
     return votes
 
 
-def commute_forest_importance(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_trees: int = N_TREES) -> DataFrame:
+def commute_forest_importance(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_trees: int = N_TREES
+) -> DataFrame:
     """Rank the trip features by the impurity they remove and by the accuracy lost when they are shuffled."""
     training = complete_trips(spark, data_dir).where(has_mode())
     return fit_forest(training, n_trees, seed).importance(training, by_car())
@@ -97,7 +99,9 @@ def commute_shapley(
     )
 
 
-def commute_local_surrogate(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_trees: int = N_TREES) -> DataFrame:
+def commute_local_surrogate(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_trees: int = N_TREES
+) -> DataFrame:
     """Explain the car vote for every trip of unknown mode by a five-feature lasso fitted around it.
 
     One row per trip and feature. ``effect`` is coefficient times value, ``local_p_car`` is what the

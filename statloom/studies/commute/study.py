@@ -53,7 +53,9 @@ def commute_forest_study(
         lambda: sampled_shapley(picked, training, KEY, FEATURES, forest.predict, seed=seed).drop("prediction"),
         lambda: local_surrogates(training, picked, forest),
     )
-    explanations = out.write("explanations", picked.select(KEY, "picked").join(shapley, KEY).join(surrogates, [KEY, "feature"]))
+    explanations = out.write(
+        "explanations", picked.select(KEY, "picked").join(shapley, KEY).join(surrogates, [KEY, "feature"])
+    )
 
     cleaned = clean_trips(TRIPS.read(spark, data_dir))
     out.write_all(

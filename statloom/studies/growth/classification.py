@@ -19,7 +19,17 @@ from statloom.operators.splits import held_out_rows, random_folds, training_rows
 from statloom.plans.frames import concurrently, small_frame, union_tagged
 from statloom.plans.lineage import materialize
 from statloom.sources.output import Output
-from statloom.studies.growth.data import ECONOMIES, FOLDS, INDICATORS, KEY, SEED, TARGET, TRAIN_SHARES, is_complete, sample_split
+from statloom.studies.growth.data import (
+    ECONOMIES,
+    FOLDS,
+    INDICATORS,
+    KEY,
+    SEED,
+    TARGET,
+    TRAIN_SHARES,
+    is_complete,
+    sample_split,
+)
 
 LABEL = "growing"
 # Growth above this many percent a year counts as fast.
@@ -35,7 +45,9 @@ def _labelled(stored: DataFrame) -> DataFrame:
 
 def growth_logistic_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised coefficients for fast growth on all 72 collinear indicators, at three penalties."""
-    paths = RidgeLogistic(_labelled(ECONOMIES.read(spark, data_dir)), LABEL, INDICATORS, [F.lit(True)]).fit([0], FIXED_PENALTIES)
+    paths = RidgeLogistic(
+        _labelled(ECONOMIES.read(spark, data_dir)), LABEL, INDICATORS, [F.lit(True)]
+    ).fit([0], FIXED_PENALTIES)
     rows = [
         (number, term, penalty, coefficient, fit.log_loss)
         for number, (penalty, fit) in enumerate(zip(FIXED_PENALTIES, paths.get(0, [])), 1)
@@ -56,7 +68,9 @@ def growth_class_study(spark: SparkSession, data_dir: str, out_dir: str | None =
     result = out.write("predictions", predicted)
     out.write_all(
         deviance=deviances,
-        test_metrics=confusion_metrics(held_out_rows(result), F.col(LABEL) == 1, F.col("predicted") == 1, ["split_no", "rule"]),
+        test_metrics=confusion_metrics(
+            held_out_rows(result), F.col(LABEL) == 1, F.col("predicted") == 1, ["split_no", "rule"]
+        ),
         class_counts=class_balance(economies, LABEL),
         rows_left_out=row_usage(stored, is_complete()),
     )
@@ -72,10 +86,18 @@ def _classify(economies: DataFrame, split_no: int, seed: int) -> tuple[DataFrame
     path, search = cross_validate_ridge(training, LABEL, INDICATORS, fold, FOLDS, SEARCHED_PENALTIES)
     chosen = {rule: search.choose(rule)[1] for rule in ("min", "1se")} if search else {}
 
-    log_odds = predictions(economies, {rule: path[at].model for rule, at in chosen.items()}, [KEY, LABEL, "split"], "log_odds")
-    penalty = recode(F.col("model"), {rule: float(SEARCHED_PENALTIES[at]) for rule, at in chosen.items()}).cast("double")
+    log_odds = predictions(
+        economies, {rule: path[at].model for rule, at in chosen.items()}, [KEY, LABEL, "split"], "log_odds"
+    )
+    penalty = recode(
+        F.col("model"), {rule: float(SEARCHED_PENALTIES[at]) for rule, at in chosen.items()}
+    ).cast("double")
     predicted = log_odds.select(
-        F.col("model").alias("rule"), KEY, LABEL, "split", penalty.alias("lambda"), logistic(F.col("log_odds")).alias("probability")
+        F.col("model").alias("rule"), KEY, LABEL, "split", penalty.alias("lambda"), logistic(
+            F.col("log_odds")
+        ).alias("probability")
     ).withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
     deviances = search.table(spark) if search else small_frame(spark, [], SEARCH_RESULTS)
-    return predicted, deviances.selectExpr("lambda", "error_mean AS deviance", "error_se AS deviance_se", "is_min", "is_1se")
+    return predicted, deviances.selectExpr(
+        "lambda", "error_mean AS deviance", "error_se AS deviance_se", "is_min", "is_1se"
+    )

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators.association import correlations
-from statloom.operators.describe import normal_qq, shape_summary
+from statloom.operators.association import correlations, target_trends
+from statloom.operators.describe import box_outliers, box_statistics, normal_qq, shape_summary
+from statloom.plans.lineage import materialize
 from statloom.studies.growth.data import ECONOMIES, KEY, NUMERIC, SEED, TARGET, TRAIN_SHARES, sample_split
+from statloom.studies.growth.regression import MODELS
 
 
 def growth_moments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,17 @@ def growth_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations(ECONOMIES.read(spark, data_dir), NUMERIC)
 
 
+def growth_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries outside the box-plot fences of growth or of a regression term, which may distort a fit."""
+    economies, columns = ECONOMIES.read(spark, data_dir), [TARGET, *MODELS["trade"]]
+    return box_outliers(economies, columns, [KEY, "country"], materialize(box_statistics(economies, columns)))
+
+
+def growth_feature_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend line of growth on each regression term alone, ranked by correlation."""
+    return target_trends(ECONOMIES.read(spark, data_dir), MODELS["trade"], TARGET)
+
+
 def growth_sample_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Two independent training samples of exactly 11/15 and 2/3 of the rows, with the rest held out."""
     economies = ECONOMIES.read(spark, data_dir)

@@ -20,7 +20,14 @@ from statloom.operators.linear import (
     with_products,
 )
 from statloom.operators.moments import fold_moments, table_moments
-from statloom.operators.penalized import SEARCH_RESULTS, elastic_net, elastic_net_path, lasso_penalties, path_errors, search_elastic_net
+from statloom.operators.penalized import (
+    SEARCH_RESULTS,
+    elastic_net,
+    elastic_net_path,
+    lasso_penalties,
+    path_errors,
+    search_elastic_net,
+)
 from statloom.operators.splits import random_folds
 from statloom.plans.frames import concurrently, small_frame, union_tagged
 from statloom.sources.output import Output
@@ -73,7 +80,9 @@ class Baselines(NamedTuple):
             schema = f"model string, {KEY} bigint, " + ", ".join(f"{name} double" for name in INFLUENCE)
             return small_frame(self.economies.sparkSession, [], schema)
         rows = {name: self.economies.where(all_finite([*MODELS[name], TARGET])) for name in self.fits}
-        return union_tagged({name: fit.with_influence(rows[name]).select(KEY, *INFLUENCE) for name, fit in self.fits.items()}, "model")
+        return union_tagged(
+            {name: fit.with_influence(rows[name]).select(KEY, *INFLUENCE) for name, fit in self.fits.items()}, "model"
+        )
 
 
 def _with_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +134,9 @@ def growth_lasso_cv(spark: SparkSession, data_dir: str, out_dir: str | None = No
         penalties = lasso_penalties(moments, TARGET, LASSO_TERMS)
         search = search_elastic_net(spark, folds, TARGET, LASSO_TERMS, [1.0], penalties)
         results = search.table(spark, path_errors(moments, moments, TARGET, LASSO_TERMS, 1.0, penalties)[None])
-        chosen = {f"lasso_{rule}": elastic_net(moments, TARGET, LASSO_TERMS, *search.setting(rule)) for rule in ("min", "1se")}
+        chosen = {
+            f"lasso_{rule}": elastic_net(moments, TARGET, LASSO_TERMS, *search.setting(rule)) for rule in ("min", "1se")
+        }
     Output(spark, "growth_lasso_cv", out_dir).write("lasso_coefficients", ranked_coefficients(spark, chosen))
     errors = ("train_error AS train_mse", "error_mean AS cv_mse", "error_se AS cv_se")
     return results.selectExpr("lambda_no AS step", "lambda", *errors, "is_min", "is_1se")

@@ -25,7 +25,9 @@ NET_ALPHAS = np.linspace(0.0001, 1, 10)
 RELATIVE_PENALTIES = np.geomspace(100, 1e-4, 100)
 
 
-def growth_regression_study(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+def growth_regression_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
     """Predict growth from all indicators by ridge and by elastic net, each at its best and its cautious penalty.
 
     Returns every complete row's prediction by 'ridge_min', 'ridge_1se', 'net_min' and 'net_1se'. The
@@ -41,12 +43,16 @@ def growth_regression_study(spark: SparkSession, data_dir: str, out_dir: str | N
     searches = _search(spark, moments, folds) if folds else {}
     settings = {f"{name}_{rule}": search.setting(rule) for name, search in searches.items() for rule in ("min", "1se")}
     models = {name: elastic_net(moments, TARGET, INDICATORS, *setting) for name, setting in settings.items()}
-    chosen = small_frame(spark, [(name, *setting) for name, setting in settings.items()], "model string, alpha double, lambda double")
+    chosen = small_frame(
+        spark, [(name, *setting) for name, setting in settings.items()], "model string, alpha double, lambda double"
+    )
     predicted = predictions(economies, models, [KEY, TARGET, "split"]).join(F.broadcast(chosen), "model")
     result = out.write("predictions", predicted.select("model", KEY, TARGET, "split", "alpha", "lambda", "predicted"))
 
     baselines = Baselines.fit(spark, data_dir)
-    tables = {name: search.table(spark) for name, search in searches.items()} or {"": small_frame(spark, [], SEARCH_RESULTS)}
+    tables = {name: search.table(spark) for name, search in searches.items()} or {
+        "": small_frame(spark, [], SEARCH_RESULTS)
+    }
     out.write_all(
         lasso_cross_validation=lambda: growth_lasso_cv(spark, data_dir, out.folder, seed),
         lasso_path=lambda: growth_lasso_path(spark, data_dir),

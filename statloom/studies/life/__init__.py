@@ -8,6 +8,7 @@ from statloom.studies.life.exploration import (
     life_collinear_features,
     life_pca_bootstrap,
     life_pca_permutation_test,
+    life_pca_scores,
     life_top_loadings,
 )
 from statloom.studies.life.preparation import health_csv_ingest, life_label_join, life_preprocess, life_quantile_split
@@ -37,6 +38,7 @@ __all__ = [
     "life_ols_cross_validation",
     "life_pca_bootstrap",
     "life_pca_permutation_test",
+    "life_pca_scores",
     "life_preprocess",
     "life_quantile_split",
     "life_residual_profile",

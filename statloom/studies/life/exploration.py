@@ -42,11 +42,17 @@ def health_permute_columns(spark: SparkSession, data_dir: str, seed: int = DEFAU
 def life_collinear_features(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """The correlations among those variables that are strongly correlated with another."""
     pairs = correlations(matched_pairs(spark, data_dir), [*INDICATORS, TARGET])
-    return collinear_submatrix(pairs, threshold).withColumnsRenamed({"column_a": "variable_a", "column_b": "variable_b"})
+    return collinear_submatrix(pairs, threshold).withColumnsRenamed(
+        {"column_a": "variable_a", "column_b": "variable_b"}
+    )
 
 
 def life_bootstrap_means(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED, replicates: int = REPLICATES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    replicates: int = REPLICATES,
 ) -> DataFrame:
     """Mean life expectancy in each of 1,000 bootstrap samples. Writes their 95% range as ``interval``."""
     means = bootstrap_means(LABELS.read(spark, data_dir), ["row_id"], TARGET, replicates, seed)
@@ -57,7 +63,9 @@ def life_bootstrap_means(
 def top_loadings(spark: SparkSession, components: Components) -> DataFrame:
     """The indicators that weigh most in each leading component, ties included."""
     heaviest = components.loading_table(spark, LEADING_COMPONENTS).where(F.col("place") <= TOP_LOADINGS)
-    return heaviest.select("component", "column_name", "loading", "place", "eigenvalue").withColumnsRenamed(_INDICATOR_NAME)
+    return heaviest.select(
+        "component", "column_name", "loading", "place", "eigenvalue"
+    ).withColumnsRenamed(_INDICATOR_NAME)
 
 
 def life_top_loadings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,6 +75,12 @@ def life_top_loadings(spark: SparkSession, data_dir: str, out_dir: str | None =
     return top_loadings(spark, components)
 
 
+def life_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled country on the five leading components beside its life expectancy: the points of a biplot."""
+    training = Training.read(spark, data_dir)
+    return training.rows.select(*PAIR, TARGET, *training.components.scores(LEADING_COMPONENTS))
+
+
 def life_pca_permutation_test(
     spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, replicates: int = REPLICATES
 ) -> DataFrame:
@@ -75,7 +89,9 @@ def life_pca_permutation_test(
     return permutation_test(training.rows, PAIR, training.components, replicates, seed=seed)
 
 
-def life_pca_bootstrap(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, replicates: int = REPLICATES) -> DataFrame:
+def life_pca_bootstrap(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, replicates: int = REPLICATES
+) -> DataFrame:
     """Bootstrap intervals for the eigenvalues and cumulative variance shares, to see which components are stable."""
     training = Training.read(spark, data_dir)
     return bootstrap_limits(training.rows, PAIR, training.components, replicates, seed)

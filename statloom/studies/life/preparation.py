@@ -27,7 +27,9 @@ from statloom.studies.life.data import (
 )
 
 
-def health_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None) -> DataFrame:
+def health_csv_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
     """Read delivered CSV files, each with its own order of long headers, into one typed table.
 
     The lines come from the stored table, or from the files in ``csv_dir``, whose paths then serve as
@@ -79,5 +81,7 @@ def life_preprocess(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     training = Training.read(spark, data_dir)
     Output(spark, "life_preprocess", out_dir).write("preparation", training.preparation.table(spark))
-    unseen = UNSEEN.read(spark, data_dir).selectExpr("row_id", "-1L AS label_row_id", f"double(NULL) AS {TARGET}", *INDICATORS)
+    unseen = UNSEEN.read(spark, data_dir).selectExpr(
+        "row_id", "-1L AS label_row_id", f"double(NULL) AS {TARGET}", *INDICATORS
+    )
     return union_tagged({"train": training.rows, "unseen": training.preparation.transform(unseen)}, "source")

@@ -75,7 +75,9 @@ def net_fit(training: Training, alpha: float = CHOSEN_ALPHA, penalty: float = CH
     return {"elastic_net": elastic_net(training.moments, TARGET, training.terms, alpha, penalty).over(INDICATORS)}
 
 
-def compared_models(training: Training, alpha: float = CHOSEN_ALPHA, penalty: float = CHOSEN_PENALTY) -> dict[str, LinearModel]:
+def compared_models(
+    training: Training, alpha: float = CHOSEN_ALPHA, penalty: float = CHOSEN_PENALTY
+) -> dict[str, LinearModel]:
     """The three ways of coping with collinear indicators: selecting, compressing and shrinking them."""
     if not training.moments.n:
         return {}
@@ -138,7 +140,9 @@ def life_ols_cross_validation(
     return held_out.join(F.broadcast(errors), "fold").select(*held_out.columns, *FOLD_METRICS)
 
 
-def life_elastic_net(spark: SparkSession, data_dir: str, alpha: float = CHOSEN_ALPHA, penalty: float = CHOSEN_PENALTY) -> DataFrame:
+def life_elastic_net(
+    spark: SparkSession, data_dir: str, alpha: float = CHOSEN_ALPHA, penalty: float = CHOSEN_PENALTY
+) -> DataFrame:
     """The coefficients of the elastic net, with the selected indicators ranked by size."""
     return ranked_coefficients(spark, net_fit(Training.read(spark, data_dir), alpha, penalty)).drop("model")
 
@@ -165,5 +169,7 @@ def life_residual_profile(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Residual diagnostics of the three models for every country. Writes their ``residual_histograms``."""
     training = Training.read(spark, data_dir)
     profile = residual_diagnostics(training.rows, compared_models(training))
-    Output(spark, "life_residual_profile", out_dir).write("residual_histograms", bin_counts(profile, "model", HISTOGRAM_BINS))
+    Output(spark, "life_residual_profile", out_dir).write(
+        "residual_histograms", bin_counts(profile, "model", HISTOGRAM_BINS)
+    )
     return profile.select("model", *PAIR, TARGET, "fitted", "residual", "position", "normal_quantile", "bin")

@@ -16,7 +16,16 @@ from statloom.operators.splits import held_out_rows, training_rows
 from statloom.operators.stability import bootstrap_limits, permutation_test
 from statloom.plans.lineage import materialize
 from statloom.sources.output import Output
-from statloom.studies.life.data import HEALTH, INDICATORS, PAIR, TARGET, UNSEEN, Training, labelled_pairs, with_quartile_split
+from statloom.studies.life.data import (
+    HEALTH,
+    INDICATORS,
+    PAIR,
+    TARGET,
+    UNSEEN,
+    Training,
+    labelled_pairs,
+    with_quartile_split,
+)
 from statloom.studies.life.exploration import health_histograms, health_outliers, life_collinear_features, top_loadings
 from statloom.studies.life.preparation import country_counts, unmatched
 from statloom.studies.life.regression import (
@@ -32,7 +41,11 @@ from statloom.studies.life.regression import (
 
 
 def life_expectancy_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED, replicates: int = REPLICATES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    replicates: int = REPLICATES,
 ) -> DataFrame:
     """Compare stepwise, component and tuned elastic-net regression on held-out countries.
 
@@ -52,8 +65,12 @@ def life_expectancy_study(
     result = out.write("predictions", predicted.select("model", *PAIR, TARGET, "split", *setting, "predicted"))
 
     out.write_all(
-        eigenvalue_permutation_limits=lambda: permutation_test(training.rows, PAIR, training.components, replicates, seed=seed),
-        eigenvalue_bootstrap_limits=lambda: bootstrap_limits(training.rows, PAIR, training.components, replicates, seed),
+        eigenvalue_permutation_limits=lambda: permutation_test(
+            training.rows, PAIR, training.components, replicates, seed=seed
+        ),
+        eigenvalue_bootstrap_limits=lambda: bootstrap_limits(
+            training.rows, PAIR, training.components, replicates, seed
+        ),
         stepwise_fold_errors=lambda: stepwise_held_out(training, seed)[1],
         residual_diagnostics=lambda: residual_diagnostics(training.rows, models),
         outliers=lambda: health_outliers(spark, data_dir, out.folder),
@@ -71,7 +88,11 @@ def life_expectancy_study(
 
 
 def life_expectancy_scoring(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, alpha: float = CHOSEN_ALPHA, penalty: float = CHOSEN_PENALTY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    alpha: float = CHOSEN_ALPHA,
+    penalty: float = CHOSEN_PENALTY,
 ) -> DataFrame:
     """Fit the elastic net on all labelled countries and predict life expectancy for the unseen ones.
 

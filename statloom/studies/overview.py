@@ -22,7 +22,7 @@ PROFILED = (SESSIONS, CUSTOMERS, TRIPS, REPORTS, ECONOMIES, HEALTH, LABELS)
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind, missing values and number of distinct values of every column of every study table, as stored."""
-    stored = concurrently(spark, *(partial(table.read, spark, data_dir) for table in PROFILED))
+    stored = concurrently(spark, *(partial(table.stored, spark, data_dir) for table in PROFILED))
     profiles = union_tagged({table.name: column_profile(df) for table, df in zip(PROFILED, stored)}, "table_name")
     return rank_by_missing(profiles, "table_name")
 

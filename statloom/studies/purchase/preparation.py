@@ -13,7 +13,18 @@ from statloom.operators.rebalancing import downsample
 from statloom.operators.splits import held_out_rows, random_folds, random_split, training_rows
 from statloom.sources.categorical import CategoricalTable
 from statloom.sources.output import Output
-from statloom.studies.purchase.data import CATEGORIES, FOLDS, KEY, LABEL, MEASURES, REPEATS, SESSIONS, TRAIN_SHARE, labelled, purchased
+from statloom.studies.purchase.data import (
+    CATEGORIES,
+    FOLDS,
+    KEY,
+    LABEL,
+    MEASURES,
+    REPEATS,
+    SESSIONS,
+    TRAIN_SHARE,
+    labelled,
+    purchased,
+)
 
 
 def session_category_levels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -63,7 +74,9 @@ def session_repeated_folds(spark: SparkSession, data_dir: str, seed: int = DEFAU
     return sessions.select(KEY, LABEL, folds.alias("at", "fold")).selectExpr("at + 1 AS repeat_no", KEY, LABEL, "fold")
 
 
-def session_downsample(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+def session_downsample(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Mark equally many buyers and non-buyers to keep. Writes the kept sessions as ``balanced``."""
     sessions = labelled(SESSIONS.read(spark, data_dir))
     kept = downsample(sessions, [KEY], LABEL, seed)

@@ -18,7 +18,12 @@ from statloom.studies.purchase.data import KEY, LEAKING, MEASURES, SESSIONS, SHO
 
 def _class_counts() -> list[Column]:
     known, bought = F.count(purchased()), F.count_if(purchased())
-    return [F.count("*").alias("n_sessions"), known.alias("n_labelled"), bought.alias("n_purchases"), ratio(bought, known).alias("purchase_rate")]
+    return [
+        F.count("*").alias("n_sessions"),
+        known.alias("n_labelled"),
+        bought.alias("n_purchases"),
+        ratio(bought, known).alias("purchase_rate"),
+    ]
 
 
 def shop_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from statloom.studies.weather.exploration import (
     weather_block_resample,
     weather_feature_trends,
     weather_pairs,
+    weather_parallel_analysis,
     weather_pca_block_bootstrap,
     weather_pca_loadings,
     weather_pca_scores,
@@ -25,6 +26,7 @@ __all__ = [
     "weather_feature_trends",
     "weather_forecast_study",
     "weather_pairs",
+    "weather_parallel_analysis",
     "weather_pca_block_bootstrap",
     "weather_pca_loadings",
     "weather_pca_scores",

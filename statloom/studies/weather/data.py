@@ -31,7 +31,9 @@ MEASURES = (
     "shortwave_radiation", "dominant_wind_direction", "reference_evapotranspiration", "daylight_duration",
     "sunshine_duration", "precipitation_sum", "snowfall_sum", "precipitation_hours", "rain_sum",
 )
-REPORTS = Table("weather_days", {"row_id": "bigint", STATION: "bigint", DATE: "string", **dict.fromkeys(MEASURES, "double")})
+REPORTS = Table(
+    "weather_days", {"row_id": "bigint", STATION: "bigint", DATE: "string", **dict.fromkeys(MEASURES, "double")}
+)
 
 
 def paired_days(reports: DataFrame) -> DataFrame:
@@ -54,7 +56,9 @@ def split_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_left_out(reports: DataFrame) -> DataFrame:
     """How many reports end as a usable pair, and how many are left out for each reason."""
     per_day = reports.groupBy(STATION, parse_date(F.col(DATE)).alias(DATE)).count()
-    dropped = per_day.selectExpr(f"if({DATE} IS NULL, 'bad date', 'replaced by a later report')", f"count - int({DATE} IS NOT NULL)")
+    dropped = per_day.selectExpr(
+        f"if({DATE} IS NULL, 'bad date', 'replaced by a later report')", f"count - int({DATE} IS NOT NULL)"
+    )
     outcome = (
         F.when(F.col("target_date").isNull(), "last day of its station")
         .when(all_finite([*MEASURES, TARGET]), "used")

@@ -10,7 +10,7 @@ from statloom.operators.association import target_trends
 from statloom.operators.describe import numeric_summary
 from statloom.operators.resampling import REPLICATES, block_resample
 from statloom.operators.splits import training_rows
-from statloom.operators.stability import first_share_limits
+from statloom.operators.stability import first_share_limits, permutation_test
 from statloom.sources.output import Output
 from statloom.studies.weather.data import (
     BLOCK_DAYS,
@@ -71,8 +71,15 @@ def weather_pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station day on the four components of the training period."""
     history = History.read(spark, data_dir)
-    scores = (history.components.score(number).alias(f"pc{number}") for number in range(1, LEADING_COMPONENTS + 1))
-    return history.pairs.select(*DAY, "split", *scores)
+    return history.pairs.select(*DAY, "split", *history.components.scores(LEADING_COMPONENTS))
+
+
+def weather_parallel_analysis(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, replicates: int = REPLICATES
+) -> DataFrame:
+    """Which weather components carry more variance than they would if the measures were unrelated."""
+    history = History.read(spark, data_dir)
+    return permutation_test(training_rows(history.pairs), ["row_id"], history.components, replicates, seed=seed)
 
 
 def weather_pca_block_bootstrap(
@@ -80,5 +87,7 @@ def weather_pca_block_bootstrap(
 ) -> DataFrame:
     """A 95% interval for the first component's variance share, from resampling each station in blocks."""
     history = History.read(spark, data_dir)
-    limits = first_share_limits(training_rows(history.pairs), STATION, DATE, history.components, BLOCK_DAYS, replicates, seed)
+    limits = first_share_limits(
+        training_rows(history.pairs), STATION, DATE, history.components, BLOCK_DAYS, replicates, seed
+    )
     return limits.withColumnsRenamed(_NAMES)

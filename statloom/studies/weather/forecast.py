@@ -9,7 +9,12 @@ from statloom.functions.numeric import all_finite
 from statloom.functions.randomness import DEFAULT_SEED
 from statloom.functions.text import parse_date
 from statloom.operators.association import target_trends
-from statloom.operators.components import ComponentSearch, grouped_component_regression, grouped_prediction, search_components
+from statloom.operators.components import (
+    ComponentSearch,
+    grouped_component_regression,
+    grouped_prediction,
+    search_components,
+)
 from statloom.operators.describe import numeric_summary
 from statloom.operators.linear import LinearModel
 from statloom.operators.metrics import errors_by_tile, regression_metrics
@@ -57,7 +62,11 @@ def _errors_by_decile(forecasts: DataFrame) -> DataFrame:
 
 
 def weather_forecast_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED, replicates: int = REPLICATES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    replicates: int = REPLICATES,
 ) -> DataFrame:
     """Compare regressions on a few weather components with least squares on all measures, on a later period.
 
@@ -66,15 +75,27 @@ def weather_forecast_study(
     """
     out, history = Output(spark, "weather_forecast_study", out_dir), History.read(spark, data_dir)
     training, components, search = training_rows(history.pairs), history.components, _search(history)
-    models = {name: count and min(count, len(components.names)) for name, count in {**MODELS, "pcr_cv": search.selected}.items()}
+    models = {
+        name: count and min(count, len(components.names))
+        for name, count in {**MODELS, "pcr_cv": search.selected}.items()
+    }
     forecasts = out.write("test_forecasts", _test_forecasts(history, models))
 
-    errors = regression_metrics(forecasts.unpivot(TARGET, list(models), "model", "forecast"), TARGET, "forecast", ["model"])
-    sizes = small_frame(spark, [(*model, int(history.moments.n)) for model in models.items()], "model string, n_components int, n_train bigint")
-    compared = errors.join(F.broadcast(sizes), "model").selectExpr(*sizes.columns, "n_rows AS n_test", "rmse", "mae", "r2")
+    errors = regression_metrics(
+        forecasts.unpivot(TARGET, list(models), "model", "forecast"), TARGET, "forecast", ["model"]
+    )
+    sizes = small_frame(
+        spark,
+        [(*model, int(history.moments.n)) for model in models.items()],
+        "model string, n_components int, n_train bigint",
+    )
+    figures = ("coalesce(n_rows, 0) AS n_test", "rmse", "mae", "r2")
+    compared = sizes.join(F.broadcast(errors), "model", "left").selectExpr(*sizes.columns, *figures)
     out.write_all(
         parallel_analysis=lambda: permutation_test(training, ["row_id"], components, replicates, seed=seed),
-        first_share_interval=lambda: first_share_limits(training, STATION, DATE, components, BLOCK_DAYS, replicates, seed),
+        first_share_interval=lambda: first_share_limits(
+            training, STATION, DATE, components, BLOCK_DAYS, replicates, seed
+        ),
         rows_left_out=lambda: rows_left_out(REPORTS.read(spark, data_dir)),
         summary_statistics=lambda: numeric_summary(history.pairs, [*MEASURES, TARGET]),
         target_correlations=lambda: target_trends(history.pairs, MEASURES, TARGET),
@@ -93,7 +114,9 @@ def weather_component_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_error_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test errors per decile of the true temperature, to see whether forecasts fail on extreme days."""
-    return _errors_by_decile(_test_forecasts(History.read(spark, data_dir), {name: MODELS[name] for name in COMPARED_BY_DECILE}))
+    return _errors_by_decile(
+        _test_forecasts(History.read(spark, data_dir), {name: MODELS[name] for name in COMPARED_BY_DECILE})
+    )
 
 
 def weather_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +124,16 @@ def weather_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = with_group_position(usable_pairs(spark, data_dir).select(*DAY, *MEASURES, TARGET), [DATE], [STATION])
     n_train = F.expr(f"n_rows * {TRAIN_SHARE.numerator} div {TRAIN_SHARE.denominator}")
     pairs = numbered.withColumn("n_train", n_train).where(F.col("n_train") >= LEAST_STATION_TRAINING)
-    models = grouped_component_regression(pairs.where("position <= n_train"), STATION, TARGET, MEASURES, LEADING_COMPONENTS)
-    forecasts = attach(pairs.where("position > n_train"), models, [STATION]).withColumn("forecast", grouped_prediction(MEASURES))
+    models = grouped_component_regression(
+        pairs.where("position <= n_train"), STATION, TARGET, MEASURES, LEADING_COMPONENTS
+    )
+    forecasts = attach(pairs.where("position > n_train"), models, [STATION]).withColumn(
+        "forecast", grouped_prediction(MEASURES)
+    )
     errors = regression_metrics(forecasts, TARGET, "forecast", [STATION, "n_train", "n_columns", "first_share"])
-    return errors.selectExpr(STATION, "n_train", "n_rows AS n_test", "n_columns AS n_measures", "first_share", "rmse", "mae", "r2")
+    return errors.selectExpr(
+        STATION, "n_train", "n_rows AS n_test", "n_columns AS n_measures", "first_share", "rmse", "mae", "r2"
+    )
 
 
 def weather_stream_forecast(

@@ -18,12 +18,20 @@ from tests.support.tables import assert_same, to_pandas, to_spark
 
 def test_rates_of_known_counts(spark):
     rates = with_rates(to_spark(spark, {"tp": [20], "fp": [3], "fn": [6], "tn": [11]})).first()
-    expected = {"accuracy": 0.775, "precision": 0.869565, "recall": 0.769231, "specificity": 0.785714, "kappa": 0.528796}
+    expected = {
+        "accuracy": 0.775,
+        "precision": 0.869565,
+        "recall": 0.769231,
+        "specificity": 0.785714,
+        "kappa": 0.528796,
+    }
     assert {name: rates[name] for name in expected} == pytest.approx(expected, abs=1e-6)
 
 
 def test_rates_do_not_overflow_on_trillions_of_rows(spark):
-    assert with_rates(to_spark(spark, {"tp": [3 * 10**12], "fp": [10**12], "fn": [10**12], "tn": [3 * 10**12]})).first().kappa == 0.5
+    assert with_rates(
+        to_spark(spark, {"tp": [3 * 10**12], "fp": [10**12], "fn": [10**12], "tn": [3 * 10**12]})
+    ).first().kappa == 0.5
 
 
 def test_areas_count_ties_half_and_never_flip(spark, as_if_large):
@@ -50,10 +58,14 @@ def categories():
 
 def test_bayes_scores_are_the_same_inlined_and_joined(spark, categories, monkeypatch):
     rows = to_spark(spark, categories)
-    expected = categories.assign(probability=plain.bayes_probability(categories[:600], categories, "pqr", "yes", True, False))
+    expected = categories.assign(
+        probability=plain.bayes_probability(categories[:600], categories, "pqr", "yes", True, False)
+    )
     for limit in (bayes.INLINE_ROWS, 0):
         monkeypatch.setattr(bayes, "INLINE_ROWS", limit)
-        assert_same(to_pandas(bayes.NaiveBayes.fit(rows.where("id < 600"), "pqr", F.col("yes")).transform(rows)), expected, "id")
+        assert_same(
+            to_pandas(bayes.NaiveBayes.fit(rows.where("id < 600"), "pqr", F.col("yes")).transform(rows)), expected, "id"
+        )
 
 
 def test_refits_on_patterns_are_distributed_like_refits_on_rows(spark, categories, monkeypatch):
@@ -64,7 +76,9 @@ def test_refits_on_patterns_are_distributed_like_refits_on_rows(spark, categorie
         p = plain.bayes_probability(rows, test, "pqr", "yes", True, False)
         return plain.auc(test.yes, p), plain.kappa(test.yes, p >= 0.5)
 
-    found = bayes_refits.refit_scores(to_spark(spark, categories), "pqr", F.col("yes"), F.col("id") < 600, replicates=400)
+    found = bayes_refits.refit_scores(
+        to_spark(spark, categories), "pqr", F.col("yes"), F.col("id") < 600, replicates=400
+    )
     found = to_pandas(found).set_index("kind")[["auc", "kappa"]]
     assert tuple(found.loc["observed"]) == pytest.approx(scores(training))
     resamples = {
@@ -91,7 +105,9 @@ def test_neighbors_are_exact_with_many_cells_pieces_copies_and_ties(spark, monke
 
     points = (rows[[*"xyz"]] / rows[[*"xyz"]].std()).to_numpy()
     expected = pd.concat(
-        plain.neighbor_votes(points[~held], rows.yes[~held].to_numpy(), points[held], k).assign(k=k, id=rows.index[held])
+        plain.neighbor_votes(
+            points[~held], rows.yes[~held].to_numpy(), points[held], k
+        ).assign(k=k, id=rows.index[held])
         for held in (rows.part == part for part in (1, 2, 3))
         for k in (1, 12)
     )
@@ -99,7 +115,9 @@ def test_neighbors_are_exact_with_many_cells_pieces_copies_and_ties(spark, monke
 
 
 def test_a_pool_smaller_than_k_votes_whole(spark):
-    pool = NearestNeighbors(to_spark(spark, {"id": [1, 2, 3], "x": [0.0, 1.0, 2.0], "yes": [True, False, False]}), "id", ["x"], F.col("yes"))
+    pool = NearestNeighbors(
+        to_spark(spark, {"id": [1, 2, 3], "x": [0.0, 1.0, 2.0], "yes": [True, False, False]}), "id", ["x"], F.col("yes")
+    )
     vote = pool.score(to_spark(spark, {"id": [9], "x": [-1.0]}), 25).first()
     assert (vote.kth_distance, vote.n_neighbors, vote.score) == (3.0, 3, 1 / 3)
 
@@ -111,6 +129,8 @@ def test_any_function_can_be_explained(spark):
     background = to_spark(spark, {"id": range(3), "a": [0] * 3, "b": [0] * 3, "c": [1, 1, 1], "unused": [1, 2, 9]})
     case = to_spark(spark, {"id": [7], "a": [2], "b": [3], "c": [5], "unused": [4]})
     values = sampled_shapley(case, background, "id", [*"abc", "unused"], predict, draws=2_000)
-    assert {row.feature: row.shapley for row in values.collect()} == pytest.approx({"a": 3, "b": 3, "c": 8, "unused": 0}, abs=0.25)
+    assert {row.feature: row.shapley for row in values.collect()} == pytest.approx(
+        {"a": 3, "b": 3, "c": 8, "unused": 0}, abs=0.25
+    )
     curve = partial_dependence(background.union(case), Design(("a", "b", "c")), ["c"], sweep_with(predict))
     assert [(row.grid_value, row.mean_score) for row in curve.collect()] == [(1, 3.5), (5, 11.5)]

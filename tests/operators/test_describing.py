@@ -41,7 +41,9 @@ def test_exact_quantiles_of_awkward_distributions(spark, monkeypatch):
     shares = [0, 0.013, 0.25, 0.5, 0.9, 1]
     found = quantiles.column_quantiles(to_spark(spark, columns), list(columns), shares)
     for name, values in columns.items():
-        np.testing.assert_allclose(found[name], np.quantile(values, shares), rtol=1e-15 if name == "narrow" else 1e-11, atol=1e-323)
+        np.testing.assert_allclose(
+            found[name], np.quantile(values, shares), rtol=1e-15 if name == "narrow" else 1e-11, atol=1e-323
+        )
 
 
 def test_grouped_quantiles_across_ranges(spark, as_if_large):
@@ -69,7 +71,9 @@ def test_pairwise_correlations_ignore_what_only_other_rows_hold(spark):
 
 def test_two_by_two_tables_get_the_continuity_correction(spark):
     counts = {("a", "x"): 10, ("a", "y"): 20, ("b", "x"): 30, ("b", "y"): 15, (None, "z"): 4}
-    rows = pd.DataFrame([(*cell, "same") for cell, n in counts.items() for _ in range(n)], columns=["p", "q", "one_level"])
+    rows = pd.DataFrame(
+        [(*cell, "same") for cell, n in counts.items() for _ in range(n)], columns=["p", "q", "one_level"]
+    )
     (test,) = independence_tests(to_spark(spark, rows), list(rows)).collect()
     assert (test.n_rows, test.chi_square, test.cramers_v) == pytest.approx((75, 6.752232, 0.327327), abs=1e-6)
 

@@ -25,7 +25,9 @@ def rows():
     x = generator.normal(size=(1_200, 4)) * [1, 50, 0.01, 1] + [0, 1_000, 0, 0]
     frame = pd.DataFrame(x, columns=TERMS).eval("d = d + 2 * a")
     frame["y"] = 3 + 2 * frame.a + 0.02 * frame.b + generator.normal(size=len(frame))
-    return frame.assign(id=frame.index, fold=frame.index % 3 + 1, total=frame.a + frame.d, flat=0.3, high=(frame.y > 24) * 1)
+    return frame.assign(
+        id=frame.index, fold=frame.index % 3 + 1, total=frame.a + frame.d, flat=0.3, high=(frame.y > 24) * 1
+    )
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +52,9 @@ def test_least_squares_agrees_with_spark_ml(spark, df):
 def test_elastic_net_agrees_with_spark_ml(df, alpha):
     expected = LinearRegression(labelCol="y", regParam=0.4, elasticNetParam=alpha, tol=1e-12, maxIter=500).fit(df)
     found = elastic_net(table_moments(df, [*TERMS, "y"]), "y", TERMS, alpha, 0.4)
-    np.testing.assert_allclose([found.intercept, *found.coefficients], [expected.intercept, *expected.coefficients], atol=1e-4)
+    np.testing.assert_allclose(
+        [found.intercept, *found.coefficients], [expected.intercept, *expected.coefficients], atol=1e-4
+    )
 
 
 def test_exactly_collinear_and_constant_terms(rows):
@@ -63,7 +67,9 @@ def test_exactly_collinear_and_constant_terms(rows):
     lasso = elastic_net(moments, "y", terms, 1.0, 1e-4)
     assert plain.net_violation(x[:, :5], y, lasso.intercept, lasso.coefficients[:5], 1.0, 1e-4) < 1e-8
     shortest = np.linalg.lstsq((x[:, :5] - x[:, :5].mean(axis=0)) / x[:, :5].std(axis=0), y)[0]
-    np.testing.assert_allclose(component_regression(moments, "y", terms).coefficients * x.std(axis=0), [*shortest, 0], atol=1e-9)
+    np.testing.assert_allclose(
+        component_regression(moments, "y", terms).coefficients * x.std(axis=0), [*shortest, 0], atol=1e-9
+    )
 
 
 def test_search_errors_equal_those_of_scoring_the_held_out_rows(spark, df, rows):
@@ -78,7 +84,9 @@ def test_search_errors_equal_those_of_scoring_the_held_out_rows(spark, df, rows)
 
 def test_cautious_rules_take_larger_penalties_at_the_best_alpha():
     means = np.array([[5.1, 5.1, 5.1, 5.1], [9.0, 6.0, 5.5, 5.0]])
-    search = PenaltySearch(np.array([0.0, 1.0]), np.array([8.0, 4.0, 2.0, 1.0]), means + np.reshape([-1, 1, -1, 1], (4, 1, 1)))
+    search = PenaltySearch(
+        np.array([0.0, 1.0]), np.array([8.0, 4.0, 2.0, 1.0]), means + np.reshape([-1, 1, -1, 1], (4, 1, 1))
+    )
     assert [search.setting(rule) for rule in ("min", "1se", "1sd")] == [(1, 1), (1, 2), (1, 4)]
 
 
@@ -88,13 +96,17 @@ def test_ridge_logistic_agrees_with_spark_ml_and_with_refitting_each_fold(df, ro
     np.testing.assert_allclose(path[1].model.coefficients, [*expected.coefficients, 0], atol=1e-3)
     for (fold, _, at), deviance in np.ndenumerate(search.errors):
         fitted, held = rows[rows.fold != fold + 1], rows[rows.fold == fold + 1]
-        p = plain.ridge_logistic(fitted[TERMS].to_numpy(), fitted.high.to_numpy(), search.penalties[at])[1](held[TERMS].to_numpy())
+        p = plain.ridge_logistic(
+            fitted[TERMS].to_numpy(), fitted.high.to_numpy(), search.penalties[at]
+        )[1](held[TERMS].to_numpy())
         assert deviance == pytest.approx(-2 * np.log(np.where(held.high, p, 1 - p)).mean(), abs=1e-6)
 
 
 def test_shuffling_in_several_hands_gives_the_whole_table_null(df, rows):
     generator = np.random.default_rng(0)
-    null = np.array([np.linalg.eigvalsh(np.corrcoef(generator.permuted(rows[TERMS], axis=0).T))[::-1] for _ in range(3_000)])
+    null = np.array(
+        [np.linalg.eigvalsh(np.corrcoef(generator.permuted(rows[TERMS], axis=0).T))[::-1] for _ in range(3_000)]
+    )
     result = to_pandas(permutation_test(df, ["id"], principal_components(table_moments(df, TERMS), TERMS)))
     assert list(result.significant) == [True, False, False, False]
     assert (np.abs(result.null_mean - null.mean(axis=0)) < 0.2 * null.std(axis=0)).all()

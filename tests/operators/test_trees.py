@@ -9,8 +9,9 @@ from statloom.functions.randomness import DEFAULT_SEED, random_bits
 from statloom.operators.encoding import Design
 from statloom.operators.trees import cart, pruning
 from statloom.operators.trees.boosted import BoostedModel, cross_validate
-from statloom.operators.trees.boosting import BoostSettings, Sampling, boost
+from statloom.operators.trees.boosting import boost
 from statloom.operators.trees.forest import Forest, bag_copies
+from statloom.operators.trees.gradients import BoostSettings, Sampling
 from statloom.operators.trees.shap import TreeShapley
 from statloom.operators.trees.tree import Features, at_root
 from tests.support import plain_models as plain
@@ -39,7 +40,9 @@ def gappy(rows):
 
 
 def dense(rows, design):
-    return pd.DataFrame({name: rows[name] if name in rows else rows.color == name[6:] for name in design.names}).astype(float)
+    return pd.DataFrame(
+        {name: rows[name] if name in rows else rows.color == name[6:] for name in design.names}
+    ).astype(float)
 
 
 def members_of(tree, design):
@@ -76,7 +79,9 @@ def test_pruning_carries_links_across_bands(spark, rows, monkeypatch):
 def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows):
     df = to_spark(spark, rows)
     forest = Forest.fit(df, "id", MEASURES, F.col("yes"), n_trees=5, max_depth=4, tries=3)
-    bits = to_pandas(df.select("id", random_bits(DEFAULT_SEED, "forest", "id").alias("bits"))).sort_values("id").bits.to_numpy()
+    bits = to_pandas(
+        df.select("id", random_bits(DEFAULT_SEED, "forest", "id").alias("bits"))
+    ).sort_values("id").bits.to_numpy()
     out_of_bag = np.zeros((2, len(rows)))
     for number, tree in enumerate(stored_trees(to_pandas(forest.ensemble.table(spark)))):
         copies = bag_copies(bits, number).astype(float)
@@ -93,7 +98,9 @@ def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows):
                 assert node.value == (2 * copies[members & rows.yes].sum() > node.cover)
                 continue
             sides = ((rows[name] <= value).to_numpy() for name in MEASURES for value in rows[name].unique())
-            assert node.gain == pytest.approx(impurity(members) - min(impurity(members & s) + impurity(members & ~s) for s in sides))
+            assert node.gain == pytest.approx(
+                impurity(members) - min(impurity(members & s) + impurity(members & ~s) for s in sides)
+            )
     votes = to_pandas(forest.with_votes(df, F.lit(True))).sort_values("id")
     np.testing.assert_array_equal(votes[["n_votes", "positive_votes"]].T, out_of_bag)
     drops = to_pandas(forest.importance(df, F.col("yes"))).set_index("feature").mean_decrease_accuracy
@@ -102,7 +109,9 @@ def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows):
 
 @pytest.mark.parametrize("staggered", [False, True])
 def test_boosted_leaves_and_splits_follow_from_current_derivatives(spark, gappy, staggered):
-    df, settings = to_spark(spark, gappy), BoostSettings(n_trees=7, max_depth=3, rate=0.5, min_gain=6, min_child_weight=12)
+    df, settings = to_spark(spark, gappy), BoostSettings(
+        n_trees=7, max_depth=3, rate=0.5, min_gain=6, min_child_weight=12
+    )
     design = Design.fit(df, MEASURES, ["color"])
     model = BoostedModel.fit(df, "id", design, F.col("yes"), settings, replace(EVERYTHING, staggered=staggered))
     x, yes, margin = dense(gappy, design), gappy.yes.to_numpy(), np.zeros(len(gappy))
@@ -144,15 +153,23 @@ def test_models_fitted_together_equal_those_fitted_alone_in_any_partitioning(spa
         np.testing.assert_array_equal(together[number].voters.leaves, expected.voters.leaves)
         np.testing.assert_array_equal(together[number].cover, expected.cover)
 
-    areas = to_pandas(cross_validate(df, "id", design, F.col("yes"), [grid[5], replace(grid[5], n_trees=2)], [F.col("fold").cast("int")], 2))
+    areas = to_pandas(
+        cross_validate(
+            df, "id", design, F.col("yes"), [grid[5], replace(grid[5], n_trees=2)], [F.col("fold").cast("int")], 2
+        )
+    )
     held = gappy[gappy.fold == 1]
     margins = (together[5].voters.between(0, n_trees).total(dense(held, design).to_numpy()) for n_trees in (6, 2))
-    assert list(areas[areas.fold == 1].sort_values("setting_no").auc) == pytest.approx([plain.auc(held.yes, m) for m in margins])
+    assert list(areas[areas.fold == 1].sort_values("setting_no").auc) == pytest.approx(
+        [plain.auc(held.yes, m) for m in margins]
+    )
 
 
 def test_saved_model_scores_alike_and_has_exact_shapley_values(spark, gappy, tmp_path):
     df = to_spark(spark, gappy)
-    fitted = BoostedModel.fit(df, "id", Design.fit(df, MEASURES, ["color"]), F.col("yes"), BoostSettings(n_trees=3, max_depth=4))
+    fitted = BoostedModel.fit(
+        df, "id", Design.fit(df, MEASURES, ["color"]), F.col("yes"), BoostSettings(n_trees=3, max_depth=4)
+    )
     fitted.save(spark, str(tmp_path))
     model = BoostedModel.load(spark, str(tmp_path))
     assert model.design == fitted.design and df.where(model.margin() != fitted.margin()).isEmpty()

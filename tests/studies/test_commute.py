@@ -51,7 +51,9 @@ def test_importance_puts_the_times_first(larger_tables):
 def test_shapley_values_add_up_to_the_forests_vote(tables, tmp_path):
     cases = complete_trips(tables).query("travel_mode.isna()").sort_index()
     result = tables.run(commute.commute_shapley, out_dir=tmp_path, n_trees=FEW_TREES)
-    np.testing.assert_array_equal(result.pivot(index="trip_id", columns="feature", values="feature_value")[COLUMNS], cases[COLUMNS])
+    np.testing.assert_array_equal(
+        result.pivot(index="trip_id", columns="feature", values="feature_value")[COLUMNS], cases[COLUMNS]
+    )
     totals = result.groupby("trip_id").agg({"shapley": "sum", "p_car": "max", "baseline": "max"})
     np.testing.assert_allclose(totals.p_car, car_share(tmp_path, cases))
     np.testing.assert_allclose(totals.shapley, totals.p_car - totals.baseline, atol=1e-9)

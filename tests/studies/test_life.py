@@ -81,7 +81,9 @@ def test_stepwise_selection(tables, training, selection):
     kept, aic = selection
     estimates, errors, _, _ = plain.least_squares(training[kept], training.life_exp)
     inflation = [np.nan, *np.linalg.inv(training[kept].corr()).diagonal()]
-    expected = pd.DataFrame({"term": ["intercept", *kept], "estimate": estimates, "std_error": errors, "vif": inflation})
+    expected = pd.DataFrame(
+        {"term": ["intercept", *kept], "estimate": estimates, "std_error": errors, "vif": inflation}
+    )
     assert_same(tables.run(life.life_stepwise_aic), expected.assign(aic=aic, n_rows=len(training)), "term", 1e-8)
 
 
@@ -103,7 +105,9 @@ def test_cross_validation_predicts_each_fold_from_the_others(tables, training, s
         np.testing.assert_allclose(held.predicted, predicted)
         np.testing.assert_allclose(held.fold_mae, np.abs(held.life_exp - predicted).mean())
         np.testing.assert_allclose(held.fold_r2, np.corrcoef(held.life_exp, predicted)[0, 1] ** 2)
-    assert written(tmp_path, "fold_summary").fold_rmse_sd[0] == pytest.approx(result.groupby("fold").fold_rmse.max().std())
+    assert written(tmp_path, "fold_summary").fold_rmse_sd[0] == pytest.approx(
+        result.groupby("fold").fold_rmse.max().std()
+    )
 
 
 def test_elastic_net_is_optimal_and_ranked(training, net):
@@ -146,7 +150,9 @@ def test_scoring_refuses_data_without_a_training_column(tables, tmp_path):
 def test_top_loadings(tables, training, tmp_path):
     variances, loadings = plain.components(training[TERMS].to_numpy())
     expected = pd.concat(
-        pd.DataFrame({"component": k + 1, "indicator_name": TERMS, "loading": loadings[:, k], "eigenvalue": variances[k]})
+        pd.DataFrame(
+            {"component": k + 1, "indicator_name": TERMS, "loading": loadings[:, k], "eigenvalue": variances[k]}
+        )
         .assign(place=lambda rows: rows.loading.abs().rank(ascending=False, method="min"))
         .query("place <= 10")
         for k in range(5)
@@ -187,7 +193,9 @@ def test_residual_profile(tables, training, selection, net, tmp_path):
         assert_same(rows, training[PAIR].assign(fitted=values, residual=y - values), PAIR, 1e-8)
         assert list(rows.position) == list(range(1, len(y) + 1))
         np.testing.assert_allclose([NormalDist().cdf(z) for z in rows.normal_quantile], (rows.position - 0.5) / len(y))
-        assert list(counts[counts.model == model].sort_values("bin").n_values) == list(np.histogram(rows.residual, 25)[0])
+        assert list(counts[counts.model == model].sort_values("bin").n_values) == list(
+            np.histogram(rows.residual, 25)[0]
+        )
 
 
 def test_study_prepares_and_fits_on_training_rows_only(tables, tmp_path):
@@ -201,7 +209,9 @@ def test_study_prepares_and_fits_on_training_rows_only(tables, tmp_path):
     x = ((x - x[trains].mean()) / x[trains].std()).fillna(0)
 
     kept, _ = plain.stepwise(x[trains].assign(life_exp=y[trains]), TERMS, "life_exp")
-    np.testing.assert_allclose(wide.stepwise, plain.with_ones(x[kept]) @ plain.least_squares(x[trains][kept], y[trains])[0])
+    np.testing.assert_allclose(
+        wide.stepwise, plain.with_ones(x[kept]) @ plain.least_squares(x[trains][kept], y[trains])[0]
+    )
     np.testing.assert_allclose(wide.pcr, plain.component_forecast(x[trains].to_numpy(), y[trains], x.to_numpy(), 5))
     b = written(tmp_path, "net_coefficients").set_index("term").coefficient.reindex(TERMS, fill_value=0.0)
     np.testing.assert_allclose(wide.elastic_net, y[trains].mean() + x @ b)

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from statloom.operators.trees.boosting import BoostSettings
+from statloom.operators.trees.gradients import BoostSettings
 from statloom.streaming.sinks import UpsertTable
 from statloom.studies import churn, purchase, weather
 from statloom.studies.churn.sql import CHURN_BAYES_STREAM_UPDATE

@@ -23,12 +23,18 @@ def training(pairs):
 
 
 def forecast(fitted, rows, n_components):
-    return plain.component_forecast(fitted[COLUMNS].to_numpy(), fitted.next_tmax, rows[COLUMNS].to_numpy(), n_components)
+    return plain.component_forecast(
+        fitted[COLUMNS].to_numpy(), fitted.next_tmax, rows[COLUMNS].to_numpy(), n_components
+    )
 
 
 def errors(rows, predicted):
     residuals = rows.next_tmax - predicted
-    return {"rmse": np.sqrt(np.mean(residuals**2)), "mae": residuals.abs().mean(), "r2": plain.r_squared(rows.next_tmax, residuals)}
+    return {
+        "rmse": np.sqrt(np.mean(residuals**2)),
+        "mae": residuals.abs().mean(),
+        "r2": plain.r_squared(rows.next_tmax, residuals),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +42,9 @@ def validation(training):
     rows = []
     for count in range(1, len(COLUMNS) + 1):
         blocks = training.groupby("block")
-        residuals = pd.concat(held.next_tmax - forecast(training[training.block != block], held, count) for block, held in blocks)
+        residuals = pd.concat(
+            held.next_tmax - forecast(training[training.block != block], held, count) for block, held in blocks
+        )
         rows.append({"n_components": count, "rmsep": np.sqrt(np.mean(residuals**2)), "std_error": residuals.sem()})
     table = pd.DataFrame(rows)
     selected = (table.rmsep - table.std_error <= table.rmsep.min()).idxmax()
@@ -53,7 +61,9 @@ def test_summary_files_read_back_as_returned(tables, tmp_path):
 def test_components_of_the_training_period(tables, pairs, training):
     x = training[COLUMNS].to_numpy()
     variances, loadings = plain.components(x)
-    spectrum = pd.DataFrame({"component": range(1, 18), "eigenvalue": variances, "cumulative_share": variances.cumsum() / 17})
+    spectrum = pd.DataFrame(
+        {"component": range(1, 18), "eigenvalue": variances, "cumulative_share": variances.cumsum() / 17}
+    )
     assert_same(tables.run(weather.weather_pca_spectrum), spectrum.assign(retained=variances > 1), "component")
 
     scores = (pairs[COLUMNS].to_numpy() - x.mean(axis=0)) / x.std(axis=0) @ loadings[:, :4]
@@ -62,7 +72,9 @@ def test_components_of_the_training_period(tables, pairs, training):
 
     correlations = np.corrcoef(x.T, scores[training.index].T)[:17, 17:]
     described = pd.concat(
-        pd.DataFrame({"component": k + 1, "measure": COLUMNS, "loading": loadings[:, k], "correlation": correlations[:, k]})
+        pd.DataFrame(
+            {"component": k + 1, "measure": COLUMNS, "loading": loadings[:, k], "correlation": correlations[:, k]}
+        )
         .assign(position=lambda rows: rows.loading.abs().rank(ascending=False, method="first"))
         for k in range(4)
     )
@@ -75,9 +87,19 @@ def test_component_cross_validation(tables, validation):
 
 def test_study(tables, pairs, training, validation, tmp_path):
     test = pairs[pairs.split == "test"]
-    models = {"ols": None, "pcr_3": 3, "pcr_4": 4, "pcr_5": 5, "pcr_cv": validation.n_components[validation.is_selected].item()}
+    models = {
+        "ols": None,
+        "pcr_3": 3,
+        "pcr_4": 4,
+        "pcr_5": 5,
+        "pcr_cv": validation.n_components[validation.is_selected].item(),
+    }
     expected = pd.DataFrame(
-        {"model": model, "n_components": count, **errors(test, forecast(training, test, count))} for model, count in models.items()
+        {
+            "model": model,
+            "n_components": count,
+            **errors(test, forecast(training, test, count)),
+        } for model, count in models.items()
     )
     result = tables.run(weather.weather_forecast_study, out_dir=tmp_path, replicates=20)
     assert_same(result, expected.assign(n_train=len(training), n_test=len(test)), "model", 1e-8)
@@ -104,7 +126,9 @@ def test_station_models(tables, pairs):
             varying = fitted[COLUMNS].loc[:, fitted[COLUMNS].nunique() > 1].to_numpy()
             sizes = {"n_train": len(fitted), "n_test": len(test), "n_measures": varying.shape[1]}
             share = plain.components(varying)[0][0] / varying.shape[1]
-            expected.append({"station_id": station, "first_share": share, **sizes, **errors(test, forecast(fitted, test, 4))})
+            expected.append(
+                {"station_id": station, "first_share": share, **sizes, **errors(test, forecast(fitted, test, 4))}
+            )
     assert_same(tables.run(weather.weather_station_models), pd.DataFrame(expected), "station_id", 1e-8)
 
 
@@ -115,7 +139,9 @@ def test_block_resample_takes_consecutive_pairs_of_one_station(tables, pairs):
         drawn = result[result.station_id == station].sort_values("position")
         sources = pd.Index(series.obs_date).get_indexer(drawn.source_date)
         assert list(drawn.position) == list(range(1, len(series) + 1)) and sources.min() >= 0
-        assert list(drawn.block_no) == list(np.ceil(drawn.position / 14)) and list(drawn.tmax) == list(series.tmax.iloc[sources])
+        assert list(drawn.block_no) == list(
+            np.ceil(drawn.position / 14)
+        ) and list(drawn.tmax) == list(series.tmax.iloc[sources])
         assert (np.diff(sources)[np.diff(drawn.block_no) == 0] % len(series) == 1).all()
     assert result[result.position % 14 == 1].source_date.nunique() > len(result) / 14 * 0.6
 

@@ -12,7 +12,23 @@ from tests.support.tables import Tables, with_values
 
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, -0.0]
 ODD_LEVELS = [None, "", " ", "a|b", "it's", "ＹＥＳ", "é", "é", "\U0001f600"]
-ODD_TIMES = ["", "NA", "Inf", "15d", "1.204,5", "１２", " 2.41 ", "2,41E+00", "\t3", "3\n", "1e999", "+,5", "7,", "0x1A", "-"]
+ODD_TIMES = [
+    "",
+    "NA",
+    "Inf",
+    "15d",
+    "1.204,5",
+    "１２",
+    " 2.41 ",
+    "2,41E+00",
+    "\t3",
+    "3\n",
+    "1e999",
+    "+,5",
+    "7,",
+    "0x1A",
+    "-",
+]
 ODD_DATES = [None, "", "2021-02-30", "2020-1-05", " 2020-01-05", "2020-01-05\n", "20200105", "0000-01-01"]
 
 
@@ -58,7 +74,9 @@ def copy_with_odd_rows(source, target):
         return lambda table: with_copies(sprinkle(table, names, ODD_NUMBERS), [0, 0, 1, 2, 3, 4, 5], "row_id")
 
     def lines(table):
-        record = max((text for text in table["line_text"].to_pylist() if text[:1].isdigit()), key=lambda t: t.count(","))
+        record = max(
+            (text for text in table["line_text"].to_pylist() if text[:1].isdigit()), key=lambda t: t.count(",")
+        )
         broken = ["", record + ",", 'x"' + record, '"' + record, '"1"x' + record[1:], '"' + 'a""' * 9_000 + '"']
         added = with_values(table.slice(0, len(broken)), "line_text", broken)
         added = with_values(added, "line_no", [10_000 + number for number in range(len(broken))])

@@ -64,7 +64,9 @@ def net_violation(x, y, intercept, coefficients, alpha, penalty, standardize=Tru
     weight = sd if standardize else np.ones_like(sd)
     pull = (x - x.mean(axis=0)).T @ residuals / len(y) - penalty * (1 - alpha) * weight**2 * coefficients / y.std()
     limit = penalty * alpha * weight
-    gaps = np.where(coefficients == 0, np.maximum(np.abs(pull) - limit, 0), np.abs(pull - limit * np.sign(coefficients)))
+    gaps = np.where(
+        coefficients == 0, np.maximum(np.abs(pull) - limit, 0), np.abs(pull - limit * np.sign(coefficients))
+    )
     return max((gaps[sd > 0] / sd[sd > 0]).max(), abs(residuals.mean()))
 
 
@@ -78,7 +80,9 @@ def component_forecast(x, y, new, count):
     varying = x.min(axis=0) < x.max(axis=0)
     x, new = x[:, varying], new[:, varying]
     eigenvalues, loadings = components(x)
-    fitted, projected = ((rows - x.mean(axis=0)) / x.std(axis=0) @ loadings[:, eigenvalues > 1e-10][:, :count] for rows in (x, new))
+    fitted, projected = (
+        (rows - x.mean(axis=0)) / x.std(axis=0) @ loadings[:, eigenvalues > 1e-10][:, :count] for rows in (x, new)
+    )
     return with_ones(projected) @ np.linalg.lstsq(with_ones(fitted), y)[0]
 
 
@@ -89,7 +93,9 @@ def ridge_logistic(x, y, penalty):
     b = np.zeros(design.shape[1])
     for _ in range(40):
         p = 1 / (1 + np.exp(-design @ b))
-        b -= np.linalg.solve((design.T * (p * (1 - p))) @ design / len(y) + ridge, design.T @ (p - y) / len(y) + ridge @ b)
+        b -= np.linalg.solve(
+            (design.T * (p * (1 - p))) @ design / len(y) + ridge, design.T @ (p - y) / len(y) + ridge @ b
+        )
     return b, lambda rows: 1 / (1 + np.exp(-with_ones((rows - mean) / sd) @ b))
 
 

@@ -44,7 +44,10 @@ class Node:
             {
                 "node_id": node.node_id,
                 "depth": node.node_id.bit_length() - 1,
-                **{name: getattr(node, name) for name in ("n_rows", "n_yes", "feature", "gain", "statistic", "threshold")},
+                **{
+                    name: getattr(node, name)
+                    for name in ("n_rows", "n_yes", "feature", "gain", "statistic", "threshold")
+                },
                 "left_levels": "|".join(sorted(node.lower)) if node.children and node.threshold is None else None,
             }
             for node in self.walk()
@@ -57,7 +60,9 @@ class Node:
         larger = left if left.n_rows >= right.n_rows else right
         if self.threshold is None:
             return (left if value in self.lower else right if value in self.upper else larger).leaf(row)
-        return (larger if not np.isfinite(value) else left if value <= self.threshold - self.margin else right).leaf(row)
+        return (
+            larger if not np.isfinite(value) else left if value <= self.threshold - self.margin else right
+        ).leaf(row)
 
     def pruned(self, price):
         """The smallest subtree with the least errors + price * leaves, and that cost."""
@@ -79,7 +84,9 @@ class Node:
             if not tree.children:
                 return
             inner = [node for node in tree.walk() if node.children]
-            price = min(Fraction(node.errors - sum(below[node.node_id]), len(below[node.node_id]) - 1) for node in inner)
+            price = min(
+                Fraction(node.errors - sum(below[node.node_id]), len(below[node.node_id]) - 1) for node in inner
+            )
             tree = tree.pruned(price)[0]
 
 

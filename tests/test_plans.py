@@ -30,27 +30,34 @@ def test_rows_are_numbered_across_ranges(spark, skewed, as_if_large):
 def test_running_sums_split_a_hot_group(spark, skewed, as_if_large):
     summed = with_running_sums(to_spark(spark, skewed), ["id"], ["value"], ["group"], keep_range=True)
     groups = skewed.groupby("group", dropna=False).value
-    assert_same(to_pandas(summed), skewed.assign(running_value=groups.cumsum(), total_value=groups.transform("sum")), "id")
+    assert_same(
+        to_pandas(summed), skewed.assign(running_value=groups.cumsum(), total_value=groups.transform("sum")), "id"
+    )
     assert max(row["count"] for row in summed.groupBy(RANGE).count().collect()) < 400
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
-    rows, table = to_spark(spark, skewed), to_spark(spark, {"group": ["hot", "hot", "a", "unused"], "fact": [1, 2, 3, 4]})
-    lookup = joins.Lookup(table, ["group"])
+    rows, table = to_spark(spark, skewed), to_spark(
+        spark, {"group": ["hot", "hot", "a", "unused"], "fact": [1, 2, 3, 4]}
+    )
+    lookup = joins.Lookup.of(table, ["group"])
     assert not lookup.is_small
-    assert sorted(lookup.join(rows, how).collect(), key=str) == sorted(rows.join(table, "group", how).collect(), key=str)
+    assert sorted(lookup.join(rows, how).collect(), key=str) == sorted(
+        rows.join(table, "group", how).collect(), key=str
+    )
 
 
 def test_few_but_long_rows_are_not_broadcast(spark, monkeypatch):
     table = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 10_000))
-    assert joins.Lookup(table, ["id"]).is_small
+    assert joins.Lookup.of(table, ["id"]).is_small
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
-    assert not joins.Lookup(table, ["id"]).is_small
+    assert not joins.Lookup.of(table, ["id"]).is_small
 
 
 def test_partial_arrays_total_the_same_through_full_buffers_and_many_tasks(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(partials, "BUFFER_BYTES", 20)
+    monkeypatch.setattr(partials, "FAN_IN", 8)
 
     def summarize(batch):
         return (((number % 5,), np.array([1.0, number])) for number in batch["id"].to_pylist())
@@ -59,6 +66,16 @@ def test_partial_arrays_total_the_same_through_full_buffers_and_many_tasks(spark
     assert {key: list(total) for key, total in totals.items()} == {(k,): [100, sum(range(k, 500, 5))] for k in range(5)}
 
 
+@pytest.mark.parametrize(("n_keys", "copies"), [(2, 3), (20, 1), (6, 4)])
+def test_decisions_see_whole_totals_on_every_route(spark, n_keys, copies):
+    def summarize(batch):
+        return (((number // (10 * copies),), np.ones(3)) for number in batch["id"].to_pylist())
+
+    rows = spark.range(10 * n_keys * copies, numPartitions=n_keys * copies)
+    found = partials.collect_decisions(rows, summarize, lambda key, total: [(key, total[:1] ** 2)], n_keys, copies)
+    assert {key: list(value) for key, value in found.items()} == {(k,): [(10 * copies) ** 2] for k in range(n_keys)}
+
+
 def test_a_table_too_large_to_collect_is_refused(spark):
     assert len(collect_bounded(spark.range(5), "things", limit=5)) == 5
     with pytest.raises(TooLargeError, match="more than 5 things"):

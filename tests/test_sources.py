@@ -30,7 +30,10 @@ def test_deliveries_are_checked_against_their_own_headers(spark, tmp_path, as_if
     for name, lines in FILES.items():
         (tmp_path / name).write_text("\r\n".join(lines))
     delivery = ingest_lines(read_lines(spark, str(tmp_path)), HEADERS, ["country"], ["income"])
-    assert sorted(map(tuple, delivery.records.drop("file_id").collect())) == [(2, 'Atlantis, "Old"', 12.5), (3, None, None)]
+    assert sorted(map(tuple, delivery.records.drop("file_id").collect())) == [
+        (2, 'Atlantis, "Old"', 12.5),
+        (3, None, None),
+    ]
     assert {(row.file_id.split("/")[-1], row.line_no): row.reason for row in delivery.rejected.collect()} == {
         ("good.csv", 4): "empty line",
         ("good.csv", 5): "stray or unclosed quote",
