@@ -99,6 +99,25 @@ class Fold(NamedTuple):
     held_out: Moments
 
 
+def pair_products(standardized: np.ndarray) -> np.ndarray:
+    """Per row, the products of every two of 1 and the columns.
+
+    Any weighted sum of these rows holds the moments under those weights, so one matrix product or
+    running sum gives the moments under many weightings.
+    """
+    terms = np.column_stack([np.ones(len(standardized)), standardized])
+    first, second = np.triu_indices(terms.shape[1])
+    return terms[:, first] * terms[:, second]
+
+
+def product_moments(sums: np.ndarray, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the covariance matrix for each weighted sum of :func:`pair_products`."""
+    first, second = np.triu_indices(n_columns + 1)
+    square = np.empty((*sums.shape[:-1], n_columns + 1, n_columns + 1))
+    square[..., first, second] = square[..., second, first] = sums / sums[..., :1]
+    return square[..., 0, 1:], square[..., 1:, 1:] - square[..., 1:, :1] * square[..., :1, 1:]
+
+
 def merge_packed(names: Sequence[str], a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Add two packed :class:`Moments`."""
     return (Moments.unpack(names, a) + Moments.unpack(names, b)).pack()

@@ -177,10 +177,8 @@ def search_elastic_net(
 
     def score(batch: pa.RecordBatch) -> Partials:
         for fold_at, alpha_at in (paths[number] for number in batch["id"].to_pylist()):
-            fold = folds[fold_at]
-            yield (fold_at, alpha_at), path_errors(
-                fold.training, fold.held_out, label, terms, alphas[alpha_at], penalties
-            )
+            fold, alpha = folds[fold_at], alphas[alpha_at]
+            yield (fold_at, alpha_at), path_errors(fold.training, fold.held_out, label, terms, alpha, penalties)
 
     work = spark.range(len(paths), numPartitions=task_count(spark, len(paths), least_rows=1, most_rows=100))
     scored = collect_arrays(partial_arrays(work, score), copies=1)

@@ -44,9 +44,8 @@ def draw_counts(entropy: Sequence[int], n_rows: int, n_draws: int, replicates: i
             lower = generator.binomial(draws, width // 2 / width)
             pending += [(low, low + width // 2, lower), (low + width // 2, high, draws - lower)]
             continue
-        cells = np.repeat(np.arange(replicates) * width, draws) + generator.integers(
-            width, size=draws.sum(), dtype=np.uint16
-        )
+        drawn = generator.integers(width, size=draws.sum(), dtype=np.uint16)
+        cells = np.repeat(np.arange(replicates) * width, draws) + drawn
         tally = np.bincount(cells, minlength=replicates * width).reshape(replicates, width)
         counts[:, start - rows.start : stop - rows.start] = tally[:, start - low : stop - low]
     return counts
@@ -110,14 +109,12 @@ def block_bootstrap_sums(
     )
 
     def summarize(batch: pa.RecordBatch) -> Partials:
-        values, sizes, streams = from_lists(
-            batch["_values"], len(columns)
-        ), batch["_size"].to_numpy(), batch["_series"].to_numpy()
+        values = from_lists(batch["_values"], len(columns))
+        sizes, streams = batch["_size"].to_numpy(), batch["_series"].to_numpy()
         for chunk, rows in _consecutive(batch["_position"].to_numpy(), streams):
             entropy = [int(streams[chunk.start]) % 2**64]
-            yield (0,), sums(
-                values[chunk], block_draw_counts(entropy, int(sizes[chunk.start]), length, replicates, rows)
-            )
+            counts = block_draw_counts(entropy, int(sizes[chunk.start]), length, replicates, rows)
+            yield (0,), sums(values[chunk], counts)
 
     partials = partial_arrays(pieces.sortWithinPartitions("_series", "_position"), summarize)
     return collect_arrays(partials, copies=tasks).get((0,))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.randomness import DEFAULT_SEED
 from statloom.operators.components import Components
+from statloom.operators.moments import pair_products, product_moments
 from statloom.operators.resampling import (
     INTERVAL,
     REPLICATES,
@@ -26,7 +27,7 @@ from statloom.operators.resampling import (
 from statloom.plans.frames import small_frame, task_count
 from statloom.plans.partials import Partials, collect_arrays, partial_arrays
 
-# A standardised column with less variance than this in a resample is constant there.
+# A column whose variance in a resample is below this share of its mean square is constant there.
 CONSTANT_VARIANCE = 1e-13
 LEAST_HAND_ROWS, MOST_HAND_ROWS = 400, 4_000
 
@@ -128,24 +129,14 @@ def first_share_limits(
 
 
 def _product_sums(components: Components) -> WeightedSums:
-    """Sums of the products of every two of 1 and the standardised columns."""
-    first, second = np.triu_indices(len(components.names) + 1)
+    return lambda values, counts: counts @ pair_products((values - components.mean) / components.sd)
 
-    def sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        terms = np.column_stack([np.ones(len(values)), (values - components.mean) / components.sd])
-        return counts @ (terms[:, first] * terms[:, second])
 
-    return sums
-
-
-def _resampled_eigenvalues(sums: np.ndarray, p: int) -> np.ndarray:
+def _resampled_eigenvalues(sums: np.ndarray, n_columns: int) -> np.ndarray:
     """The eigenvalues of the replicates in which no column is constant."""
-    first, second = np.triu_indices(p + 1)
-    means = np.empty((len(sums), p + 1, p + 1))
-    means[:, first, second] = means[:, second, first] = sums / sums[:, :1]
-    covariances = means[:, 1:, 1:] - means[:, 1:, :1] * means[:, :1, 1:]
+    means, covariances = product_moments(sums, n_columns)
     variances = np.diagonal(covariances, axis1=1, axis2=2)
-    usable = (variances > CONSTANT_VARIANCE * np.diagonal(means[:, 1:, 1:], axis1=1, axis2=2)).all(axis=1)
+    usable = (variances > CONSTANT_VARIANCE * (variances + means**2)).all(axis=1)
     sd = np.sqrt(variances[usable])
     return _descending_eigenvalues(covariances[usable] / (sd[:, :, None] * sd[:, None, :]))
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
-from typing import Any
+from dataclasses import replace
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +15,14 @@ from pyspark.sql import functions as F
 from statloom.functions.literals import quoted
 from statloom.functions.numeric import vector
 from statloom.operators.linear import LinearModel
-from statloom.operators.moments import Moments, grouped_moments, table_moments
+from statloom.operators.moments import Moments, grouped_moments, pair_products, product_moments, table_moments
 from statloom.operators.penalized import sparse_lasso
 from statloom.plans.frames import task_count
 from statloom.plans.lineage import materialize
-from statloom.plans.partials import Key, Partials, collect_arrays, from_lists, partial_arrays, to_lists
+from statloom.plans.partials import Partials, collect_arrays, from_lists, partial_arrays, rows_by_group, to_lists
+
+# A weight or standardised variance below this is rounding error left over from a difference of sums.
+NOISE = 1e-11
 
 
 def matching_surrogate(
@@ -48,137 +53,135 @@ def gower_surrogates(
     with the surrogate's ``intercept``, its own ``prediction``, ``lambda`` and weighted ``r2``.
     """
     overall = table_moments(training, [*features, target])
-    products = _Products(overall)
-    cases = materialize(cases.select(key, vector(features).alias("values")))
-    distances = _distance_sums(training.select(vector(overall.names).alias("values")), cases, key, products)
+    cases = materialize(cases.where(F.lit(overall.n > 0)).select(key, vector(features).alias("values")))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        p = len(features)
         for batch in batches:
-            _, values, sums = batch["parts"].flatten().flatten()
-            values, sums = values.to_numpy().reshape(-1, p), from_lists(sums, products.size).reshape(
-                -1, p, products.size
-            )
-            fits = np.array([_fit_case(products, *case, most_terms) for case in zip(values, sums)])
-            figures = dict(zip(("lambda", "r2", "intercept", "prediction"), fits.T))
-            yield pa.record_batch(
-                {key: batch[key], **figures, "values": to_lists(values), "slopes": to_lists(fits[:, 4:])}
+            fits = pa.RecordBatch.from_pylist(
+                [_fit_case(parts.values, overall, most_terms) for parts in batch["parts"]]
             )
+            yield fits.add_column(0, key, batch[key])
 
     tasks = task_count(cases.sparkSession, cases.count(), least_rows=10, most_rows=10_000)
-    parts = F.sort_array(F.collect_list(F.struct("feature_no", "value", "sums"))).alias("parts")
     schema = (
-        f"{key} {dict(cases.dtypes)[key]}, lambda double, r2 double, intercept double, prediction double,"
-        " values array<double>, slopes array<double>"
+        f"{key} {dict(cases.dtypes)[key]}, intercept double, prediction double, lambda double, r2 double,"
+        " feature_value array<double>, coefficient array<double>"
     )
-    fitted = distances.where(
-        F.lit(overall.n > 0)
-    ).repartition(tasks, key).groupBy(key).agg(parts).mapInArrow(fit, schema)
-    terms = F.arrays_zip(
-        F.lit(list(features)).alias("feature"), F.col("values").alias(
-            "feature_value"
-        ), F.col("slopes").alias("coefficient")
+    terms = F.inline(F.arrays_zip(F.lit(list(features)).alias("feature"), "feature_value", "coefficient"))
+    return (
+        _distance_sums(training, cases, key, overall)
+        .repartition(tasks, key)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct("feature_no", "value", "sums"))).alias("parts"))
+        .mapInArrow(fit, schema)
+        .select(key, terms, "intercept", "prediction", "lambda", "r2")
+        .withColumn("effect", F.col("feature_value") * F.col("coefficient"))
     )
-    return fitted.select(key, F.inline(terms), "intercept", "prediction", "lambda", "r2").withColumn(
-        "effect", F.col("feature_value") * F.col("coefficient")
+
+
+def _fit_case(per_feature: pa.StructArray, overall: Moments, most_terms: int) -> dict[str, Any]:
+    *features, target = overall.names
+    values = per_feature.field("value").to_numpy()
+    distance_sums = np.stack(per_feature.field("sums").to_numpy(zero_copy_only=False))
+    spans = np.maximum(overall.high[:-1], values) - np.minimum(overall.low[:-1], values)
+    moments = _less_distance(overall, (distance_sums / np.where(spans > 0, spans, np.inf)[:, None]).mean(axis=0))
+    penalty, model = sparse_lasso(moments, target, features, most_terms)
+    unexplained = model.residuals(moments, target).squares / moments.scatter[-1, -1] if moments.varies[-1] else 0.0
+    return {
+        "intercept": model.intercept,
+        "prediction": model.intercept + model.coefficients @ values,
+        "lambda": penalty,
+        "r2": 1 - unexplained,
+        "feature_value": values,
+        "coefficient": model.coefficients,
+    }
+
+
+def _less_distance(overall: Moments, distance_sums: np.ndarray) -> Moments:
+    """The moments under the weights 1 - distance, given the rows' products summed by distance."""
+    unit = _unit(overall)
+    unweighted = np.pad(overall.scatter / np.outer(unit, unit), (1, 0))
+    unweighted[0, 0] = overall.n
+    sums = unweighted[np.triu_indices_from(unweighted)] - distance_sums
+    if sums[0] < NOISE * overall.n:
+        return Moments.empty(overall.names)
+    mean, covariance = product_moments(sums, len(unit))
+    spread = unit * (covariance.diagonal() > NOISE)
+    scatter = sums[0] * covariance * np.outer(spread, spread)
+    return replace(overall, n=sums[0], mean=overall.mean + mean * unit, scatter=scatter)
+
+
+def _unit(overall: Moments) -> np.ndarray:
+    return np.where(overall.varies, overall.sd, 1.0)
+
+
+def _distance_sums(training: DataFrame, cases: DataFrame, key: str, overall: Moments) -> DataFrame:
+    """Per case and feature, the training rows' products summed with weight |row's value - case's value|."""
+    order = ["feature_no", "value", key]
+    marks = cases.select(key, F.posexplode("values").alias("feature_no", "value"))
+    merged = materialize(
+        _products_per_value(training, overall)
+        .unionByName(marks, allowMissingColumns=True)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("range", F.spark_partition_id())
     )
 
+    def total_pieces(batch: pa.RecordBatch) -> Partials:
+        return ((run.piece, run.sums.sum(axis=1, keepdims=True)) for run in _runs(batch, overall))
 
-class _Products:
-    """The products of every two of 1 and the standardised columns, whose weighted sums make up moments."""
-
-    def __init__(self, overall: Moments):
-        self.overall = overall
-        self.scale = np.where(overall.varies, overall.sd, 1.0)
-        self.first, self.second = np.triu_indices(len(overall.names) + 1)
-        self.size = len(self.first)
-        square = np.pad(overall.scatter / np.outer(self.scale, self.scale), (1, 0))
-        square[0, 0] = overall.n
-        self.total = square[self.first, self.second]
-
-    def of(self, values: np.ndarray) -> np.ndarray:
-        terms = np.column_stack([np.ones(len(values)), (values - self.overall.mean) / self.scale])
-        return terms[:, self.first] * terms[:, self.second]
-
-    def moments(self, sums: np.ndarray) -> Moments:
-        square = np.empty((len(self.scale) + 1,) * 2)
-        square[self.first, self.second] = square[self.second, self.first] = sums
-        weight = square[0, 0]
-        if weight < 1e-9:
-            return Moments.empty(self.overall.names)
-        mean = square[0, 1:] / weight
-        scatter = square[1:, 1:] - weight * np.outer(mean, mean)
-        scale = self.scale * (scatter.diagonal() > 1e-11 * self.overall.n)
-        overall = self.overall
-        return Moments(
-            overall.names, weight, overall.mean + mean * self.scale, overall.low, overall.high, scatter * np.outer(
-                scale, scale
-            )
-        )
+    # One total per partition, plus one for each feature that starts within a partition.
+    before, totals = {}, {}
+    for (feature_no, number), sums in sorted(collect_arrays(partial_arrays(merged, total_pieces), copies=1).items()):
+        before[feature_no, number] = totals.get(feature_no, 0.0)
+        totals[feature_no] = before[feature_no, number] + sums
 
+    def read_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict(before)
+        for run in (run for batch in batches for run in _runs(batch, overall)):
+            below = carried[run.piece] + run.sums.cumsum(axis=1)
+            carried[run.piece] = below[:, -1:]
+            plain, by_value = 2 * below[:, run.is_case] - totals[run.piece[0]]
+            found = run.rows.select([key, "feature_no", "value"]).filter(run.is_case)
+            yield found.append_column("sums", to_lists(run.values[run.is_case] * plain - by_value))
 
-def _fit_case(products: _Products, values: np.ndarray, distance_sums: np.ndarray, most_terms: int) -> list[float]:
-    *features, target = products.overall.names
-    spans = np.maximum(products.overall.high[:-1], values) - np.minimum(products.overall.low[:-1], values)
-    moments = products.moments(
-        products.total - (distance_sums / np.where(spans > 0, spans, np.inf)[:, None]).mean(axis=0)
-    )
-    penalty, model = sparse_lasso(moments, target, features, most_terms)
-    r2 = 1 - model.residuals(moments, target).squares / moments.scatter[-1, -1] if moments.varies[-1] else 1.0
-    return [penalty, r2, model.intercept, model.intercept + model.coefficients @ values, *model.coefficients]
+    schema = f"{key} {dict(cases.dtypes)[key]}, feature_no int, value double, sums array<double>"
+    return merged.mapInArrow(read_off, schema)
 
 
-def _distance_sums(training: DataFrame, cases: DataFrame, key: str, products: _Products) -> DataFrame:
-    """Per case and feature, the training rows' products summed with weight |row's value - case's value|."""
-    size, centers = products.size, products.overall.mean
+def _products_per_value(training: DataFrame, overall: Moments) -> DataFrame:
+    """The rows' products summed within each batch per feature and distinct value."""
 
-    def sum_per_value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = from_lists(batch["values"], len(centers))
+            values = from_lists(batch["values"], len(overall.names))
             values = values[np.isfinite(values).all(axis=1)]
-            terms = products.of(values)
-            for number, column in enumerate(values.T[:-1]):
+            products = pair_products((values - overall.mean) / _unit(overall))
+            for feature_no, column in enumerate(values.T[:-1]):
                 order = column.argsort()
                 distinct, starts = np.unique(column[order], return_index=True)
-                sums = to_lists(np.add.reduceat(terms[order], starts))
-                yield pa.record_batch(
-                    {"feature_no": np.full(len(starts), number, np.int32), "value": distinct, "sums": sums}
-                )
-
-    def runs(batch: pa.RecordBatch) -> Iterator[tuple[Key, pa.RecordBatch, np.ndarray, np.ndarray]]:
-        """Each feature's rows of a sorted batch, their centred values, and their sums plain and times the value."""
-        numbers, starts, lengths = np.unique(batch["feature_no"].to_numpy(), return_index=True, return_counts=True)
-        for number, start, length in zip(numbers.tolist(), starts, lengths):
-            run = batch.slice(start, length)
-            values, sums = run["value"].to_numpy()[:, None] - centers[number], np.zeros((length, size))
-            sums[run["sums"].is_valid().to_numpy(zero_copy_only=False)] = from_lists(run["sums"].drop_null(), size)
-            yield (number, run["range"][0].as_py()), run, values, np.stack([sums, sums * values])
-
-    rows = training.mapInArrow(sum_per_value, "feature_no int, value double, sums array<double>")
-    marks = cases.select(key, F.posexplode("values").alias("feature_no", "value"))
-    order = ["feature_no", "value", key]
-    merged = materialize(rows).unionByName(marks, allowMissingColumns=True).repartitionByRange(*order)
-    merged = materialize(merged.sortWithinPartitions(*order).withColumn("range", F.spark_partition_id()))
+                numbers, sums = np.full(len(starts), feature_no, np.int32), np.add.reduceat(products[order], starts)
+                yield pa.record_batch({"feature_no": numbers, "value": distinct, "sums": to_lists(sums)})
 
-    def total_ranges(batch: pa.RecordBatch) -> Partials:
-        return ((piece, sums.sum(axis=1, keepdims=True)) for piece, _, _, sums in runs(batch))
+    rows = training.select(vector(overall.names).alias("values"))
+    return materialize(rows.mapInArrow(add_up, "feature_no int, value double, sums array<double>"))
 
-    # One total per partition, plus one for each feature that starts within a partition.
-    before, totals = {}, {}
-    for piece, sums in sorted(collect_arrays(partial_arrays(merged, total_ranges), copies=1).items()):
-        before[piece] = totals.get(piece[0], 0.0)
-        totals[piece[0]] = before[piece] + sums
 
-    def read_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carried = dict(before)
-        for piece, run, values, sums in (found for batch in batches for found in runs(batch)):
-            below = carried[piece] + sums.cumsum(axis=1)
-            carried[piece] = below[:, -1:]
-            is_case = run["sums"].is_null().to_numpy(zero_copy_only=False)
-            plain, weighted = 2 * below[:, is_case] - totals[piece[0]]
-            found = run.select([key, "feature_no", "value"]).filter(is_case)
-            yield found.append_column("sums", to_lists(values[is_case] * plain - weighted))
-
-    return merged.mapInArrow(
-        read_off, f"{key} {dict(cases.dtypes)[key]}, feature_no int, value double, sums array<double>"
-    )
+class _Run(NamedTuple):
+    """Sorted rows of one feature and range: their centred values, and their sums both plain and times the value."""
+
+    piece: tuple[int, int]
+    rows: pa.RecordBatch
+    is_case: np.ndarray
+    values: np.ndarray
+    sums: np.ndarray
+
+
+def _runs(batch: pa.RecordBatch, overall: Moments) -> Iterator[_Run]:
+    n_products = math.comb(len(overall.names) + 2, 2)
+    for feature_no, members in rows_by_group(batch["feature_no"].to_numpy()).items():
+        rows = batch.slice(members[0], len(members))
+        is_case = rows["sums"].is_null().to_numpy(zero_copy_only=False)
+        values, sums = rows["value"].to_numpy()[:, None] - overall.mean[feature_no], np.zeros((len(rows), n_products))
+        sums[~is_case] = from_lists(rows["sums"].drop_null(), n_products)
+        yield _Run((feature_no, rows["range"][0].as_py()), rows, is_case, values, np.stack([sums, sums * values]))

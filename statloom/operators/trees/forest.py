@@ -1,10 +1,4 @@
-"""Random forests with out-of-bag votes (Breiman 2001), which Spark's own forest does not offer.
-
-All trees grow together, one level per pass: tasks histogram their rows for every open node, the
-histograms are totalled per tree on the executors, and only the chosen splits come back. A tree's
-bootstrap sample is a Poisson weight per row, hashed from the row's key, so samples are never stored
-and any later job can tell which trees a row is out of bag for.
-"""
+"""Random forests with out-of-bag votes and importances (Breiman 2001), which Spark's own forest lacks."""
 
 from __future__ import annotations
 
@@ -19,27 +13,13 @@ from pyspark.sql import functions as F
 
 from statloom.functions.literals import quoted
 from statloom.functions.numeric import vector
-from statloom.functions.randomness import DEFAULT_SEED, further_bits, random_bits
-from statloom.operators.encoding import Design
+from statloom.functions.randomness import DEFAULT_SEED, random_bits
 from statloom.operators.explain import Predict
 from statloom.operators.resampling import permute_columns
-from statloom.operators.trees.blocks import Bins, Block, pack_blocks, unpack
-from statloom.operators.trees.cuts import GAIN_TOLERANCE
-from statloom.operators.trees.ensemble import NO_SPLIT, Ensemble, Voters
-from statloom.plans.frames import small_frame, spread, task_count
-from statloom.plans.lineage import materialize
-from statloom.plans.partials import Key, Partials, collect_arrays, collect_decisions, from_lists, matrix, partial_arrays
-
-# The Poisson(1) quantile of every 16-bit number.
-_COPIES = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)]).searchsorted(
-    (np.arange(1 << 16) + 0.5) / (1 << 16)
-)
-_COPIES = _COPIES.astype(np.uint8)
-
-
-def bag_copies(bits: np.ndarray, tree: int) -> np.ndarray:
-    """How often each row is in a tree's bootstrap sample."""
-    return _COPIES.take((further_bits(bits, tree) >> np.uint64(48)).view(np.int64))
+from statloom.operators.trees.bagging import ForestSettings, bag_copies, grow_bagged_trees
+from statloom.operators.trees.ensemble import Ensemble
+from statloom.plans.frames import small_frame, spread
+from statloom.plans.partials import Partials, collect_arrays, from_lists, matrix, partial_arrays
 
 
 @dataclass(frozen=True)
@@ -64,24 +44,8 @@ class Forest:
         seed: int = DEFAULT_SEED,
     ) -> Forest:
         """Fit on rows with complete numeric features, trying ``tries`` of them per split (default: the square root)."""
-        spark, n_rows = df.sparkSession, df.count()
-        ensemble = Ensemble.blank(features, n_trees if n_rows else 0, max_depth)
-        binned = Bins.fit(df, Design(tuple(features)), n_rows, bins)
-        # With few rows the histograms outweigh them, so tasks then divide the trees as well as the rows.
-        shards = max(2, task_count(spark, n_rows, least_rows=50_000, most_rows=2_000_000))
-        groups = math.ceil(spark.sparkContext.defaultParallelism / shards)
-        every_group = F.sequence(F.lit(0), F.lit(groups - 1))
-        blocks = materialize(pack_blocks(df, binned, actual, _bag_bits(seed, key), every_group, (groups, shards)))
-
-        last_left_slot = np.full(ensemble.gain.shape, np.iinfo(np.uint16).max, np.uint16)
-        is_open = np.ones((len(last_left_slot), 1), bool)
-        for depth in range(max_depth):
-            if not is_open.any():
-                break
-            grown = (ensemble.voters.column[:, : 1 << depth], last_left_slot[:, : 1 << depth])
-            level = _Level(binned.starts, *grown, is_open, tries or math.isqrt(len(features)), groups, seed)
-            decisions = collect_decisions(blocks, level.histograms, level.decide, n_trees, shards)
-            is_open = _record(np.hstack(list(decisions.values())), ensemble, binned, last_left_slot, depth)
+        settings = ForestSettings(n_trees, max_depth, tries or math.isqrt(len(features)), bins, seed)
+        ensemble = grow_bagged_trees(df, features, actual, _bag_bits(seed, key), settings)
         return cls(ensemble, key, seed)
 
     @property
@@ -149,13 +113,13 @@ class Forest:
                 tally[:] = len(rows), *(votes.reshape(variants.shape[:2]) == labels[rows]).sum(axis=1)
             yield (0,), counts
 
-        donors = permute_columns(
-            training, self.key, names, self.seed
-        ).groupBy(self.key).pivot("column_name", names).max("value")
+        shuffled = permute_columns(training, self.key, names, self.seed)
+        donors = shuffled.groupBy(self.key).pivot("column_name", names).max("value")
         rows = training.select(
-            self.key, vector(
-                self.ensemble.names
-            ).alias("_own"), actual.cast("int").alias("_label"), _bag_bits(self.seed, self.key).alias("_bits")
+            self.key,
+            vector(names).alias("_own"),
+            actual.cast("int").alias("_label"),
+            _bag_bits(self.seed, self.key).alias("_bits"),
         )
         totals = collect_arrays(partial_arrays(spread(rows.join(donors, self.key), training.count()), summarize))
         return totals.get((0,), np.zeros((0, len(names) + 2)))
@@ -163,85 +127,3 @@ class Forest:
 
 def _bag_bits(seed: int, key: str) -> Column:
     return random_bits(seed, "forest", key)
-
-
-@dataclass(frozen=True)
-class _Level:
-    """What tasks need to split one level: the splits above it and which of its nodes are open, per tree."""
-
-    starts: np.ndarray
-    column: np.ndarray
-    last_left_slot: np.ndarray
-    is_open: np.ndarray
-    tries: int
-    groups: int
-    seed: int
-
-    def _layout(self, tree: int) -> tuple[np.ndarray, np.ndarray]:
-        """The columns that each open node tries, and where their bins start in the tree's histogram."""
-        generator = np.random.default_rng([self.seed, tree, self.is_open.shape[1]])
-        tried = generator.random((self.is_open[tree].sum(), len(self.starts) - 1)).argsort(axis=1)[:, : self.tries]
-        return tried, np.append(0, (np.diff(self.starts) - 1)[tried].cumsum())
-
-    def histograms(self, batch: pa.RecordBatch) -> Partials:
-        """Per tree, the bagged rows of each class in every bin that an open node tries."""
-        open_number = np.where(self.is_open, self.is_open.cumsum(axis=1) - 1, -1)
-        router = Voters(self.column, self.last_left_slot, None, open_number)
-        for block in unpack(batch):
-            by_row = block._replace(slots=np.ascontiguousarray(block.slots.T))
-            for tree in range(block.group, len(self.is_open), self.groups):
-                if self.is_open[tree].any():
-                    yield (tree,), self._histogram(by_row, tree, router)
-
-    def _histogram(self, block: Block, tree: int, router: Voters) -> np.ndarray:
-        copies = bag_copies(block.bits, tree)
-        rows = np.flatnonzero(copies)
-        node = router.output(tree, block.slots.take(rows, axis=0), has_missing=False)
-        rows, node = rows[node >= 0], node[node >= 0]
-        tried, edges = self._layout(tree)
-        shifts = edges[:-1].reshape(tried.shape) - self.starts[tried]
-        first_cell, labels, weights = rows * block.slots.shape[1], block.labels[rows], copies[rows].astype(float)
-        histogram = np.zeros(2 * edges[-1])
-        for column, shift in zip(tried.T, shifts.T):
-            np.add.at(
-                histogram, 2 * (shift.take(node) + block.slots.take(first_cell + column.take(node))) + labels, weights
-            )
-        return histogram
-
-    def decide(self, key: Key, histogram: np.ndarray) -> Partials:
-        """Per open node of one tree: tree, node, column and bin of its best cut, the gain, and the counts."""
-        tried, edges = self._layout(key[0])
-        segment = np.repeat(np.arange(tried.size), np.diff(edges))
-        passed = np.pad([(histogram[::2] + histogram[1::2]).cumsum(), histogram[1::2].cumsum()], ((0, 0), (1, 0)))
-        before = passed[:, edges[segment]]
-        (left_n, left_yes), (n, yes) = passed[:, 1:] - before, passed[:, edges[segment + 1]] - before
-        gain = 2 * (left_yes * n - yes * left_n) ** 2 / np.maximum(left_n * (n - left_n) * n, 1)
-        node = segment // tried.shape[1]
-        tops = np.flatnonzero(gain == np.maximum.reduceat(gain, edges[: -1 : tried.shape[1]])[node])
-        at = tops[np.unique(node[tops], return_index=True)[1]]
-        nodes = np.flatnonzero(self.is_open[key[0]]) + self.is_open.shape[1]
-        column = np.where(gain[at] > GAIN_TOLERANCE, tried.ravel()[segment[at]], NO_SPLIT)
-        cut = [np.full(len(at), key[0]), nodes, column, at - edges[segment[at]]]
-        yield key, np.array([*cut, gain[at], n[at], yes[at], left_n[at], left_yes[at]])
-
-
-def _record(
-    decisions: np.ndarray, ensemble: Ensemble, bins: Bins, last_left_slot: np.ndarray, depth: int
-) -> np.ndarray:
-    """Enter one level's decisions, and return which nodes of the next level hold both classes."""
-    (tree, node, column), (n, yes) = decisions[:3].astype(int), decisions[5:7]
-    ensemble.cover[tree, node] = n
-    ensemble.set_leaves(tree, node, 2 * yes > n)
-
-    made = decisions[:, column != NO_SPLIT]
-    (tree, node, column, last_bin), (gain, n, yes, left_n, left_yes) = made[:4].astype(int), made[4:]
-    upper_edges = np.concatenate([np.append(edges, [np.inf, np.inf]) for edges in bins.edges])
-    last_left_slot[tree, node] = bins.starts[column] + last_bin
-    ensemble.voters.column[tree, node], ensemble.gain[tree, node] = column, gain
-    ensemble.voters.threshold[tree, node] = upper_edges[last_left_slot[tree, node]]
-    is_open = np.zeros((len(last_left_slot), 2 << depth), bool)
-    for child, child_n, child_yes in ((2 * node, left_n, left_yes), (2 * node + 1, n - left_n, yes - left_yes)):
-        ensemble.cover[tree, child] = child_n
-        ensemble.set_leaves(tree, child, 2 * child_yes > child_n)
-        is_open[tree, child - (2 << depth)] = (child_yes > 0) & (child_yes < child_n)
-    return is_open

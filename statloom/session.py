@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Iterative fits checkpoint often; Spark removes a checkpoint once no frame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Many small jobs repeat the same generated code, which is compiled only once with these three.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression slows down the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

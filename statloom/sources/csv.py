@@ -67,6 +67,7 @@ def ingest_lines(
 
     accepted = F.col("reason").isNull()
     picked = F.when(accepted, F.transform("positions", lambda position: _unquote(F.get("fields", position - 1))))
+    numbers = F.slice("picked", len(text_columns) + 1, len(number_columns))
     parsed = materialize(
         judged.withColumn("picked", picked).select(
             "file_id",
@@ -74,9 +75,7 @@ def ingest_lines(
             "reason",
             F.when(~accepted, F.col("line_text")).alias("line_text"),
             F.slice("picked", 1, len(text_columns)).alias("texts"),
-            F.transform(
-                F.slice("picked", len(text_columns) + 1, len(number_columns)), lambda text: parse_number(text)
-            ).alias("numbers"),
+            F.transform(numbers, lambda text: parse_number(text)).alias("numbers"),
         )
     )
     records = parsed.where(accepted & (F.col("line_no") != 1)).select(

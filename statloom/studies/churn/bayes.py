@@ -50,9 +50,8 @@ def churn_bayes_scores(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     customers, model = _fit_on_all(spark, data_dir)
     Output(spark, "churn_bayes_scores", out_dir).write_all(
-        priors=model.priors().drop("model"), level_probabilities=by_class(
-            model.probabilities, LABEL, YES, NO
-        ).drop("model")
+        priors=model.priors().drop("model"),
+        level_probabilities=by_class(model.probabilities, LABEL, YES, NO).drop("model"),
     )
     return model.transform(customers, "p_yes").select(
         KEY, LABEL, "p_yes", flag(F.col("p_yes") >= 0.5).alias("predicted")

@@ -58,11 +58,9 @@ def churn_bayes_study(
     out_of_fold = models.transform(_per_variant(training), "p_yes", _model_number(F.col("fold")))
     curves = out.write("kappa_curves", threshold_sweep(out_of_fold, churned(), "p_yes", ALL_CUT_PERCENTS, ["variant"]))
     scored = models.transform(_per_variant(customers), "p_yes", _model_number(F.lit(0)))
-    decided = scored.join(F.broadcast(best_cutoff(curves, ["variant"])), "variant").select(
-        "variant", KEY, LABEL, "split", "p_yes", "threshold", flag(
-            F.col("p_yes") >= F.col("threshold")
-        ).alias("predicted")
-    )
+    predicted = flag(F.col("p_yes") >= F.col("threshold")).alias("predicted")
+    cutoffs = F.broadcast(best_cutoff(curves, ["variant"]))
+    decided = scored.join(cutoffs, "variant").select("variant", KEY, LABEL, "split", "p_yes", "threshold", predicted)
     predictions = out.write("predictions", decided)
 
     test = held_out_rows(predictions)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from statloom.functions.categories import any_flag, bin_by_edges, equal_width_edges, keep_levels, recode
 from statloom.functions.numeric import finite
 from statloom.operators.trees.tree import Features
+from statloom.plans.lineage import materialize
 from statloom.sources.tables import Table
 
 KEY, LABEL = "customer_id", "churn"
@@ -101,5 +102,6 @@ def with_unbilled_as_zero(customers: DataFrame) -> DataFrame:
 
 
 def tree_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labelled customers that have all the features of the tree."""
-    return with_unbilled_as_zero(labelled(read_customers(spark, data_dir))).where(TREE_FEATURES.complete())
+    """The labelled customers that have all the features of the tree, deduplicated once for all later passes."""
+    customers = with_unbilled_as_zero(labelled(read_customers(spark, data_dir)))
+    return materialize(customers.where(TREE_FEATURES.complete()))

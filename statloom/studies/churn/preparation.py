@@ -76,7 +76,7 @@ def churn_smoothed_oversample(
 
     The noise needs two customers of each class. Writes the draws with all features as ``synthetic``.
     """
-    customers = materialize(tree_customers(spark, data_dir))
+    customers = tree_customers(spark, data_dir)
     class_sizes = customers.agg(F.count_if(churned()), F.count_if(~churned())).first()
     drawn = ClassDraws(customers.where(F.lit(min(class_sizes) >= 2)), [KEY], LABEL, seed=seed).smoothed(NUMERIC)
     stored = Output(spark, "churn_smoothed_oversample", out_dir).write(

@@ -26,9 +26,8 @@ TRIPS = Table(
 def clean_trips(answers: DataFrame) -> DataFrame:
     """Times as numbers, unknown modes as null, and no answer on a long walk as 'no'. No row is dropped."""
     times = {name: parse_number(F.col(name), decimal_comma=True) for name in TIMES}
-    return answers.withColumns(
-        {LABEL: keep_levels(F.col(LABEL), (PUBLIC_TRANSPORT, CAR)), **times}
-    ).fillna(0, "walk_500")
+    mode = keep_levels(F.col(LABEL), (PUBLIC_TRANSPORT, CAR))
+    return answers.withColumns({LABEL: mode, **times}).fillna(0, "walk_500")
 
 
 def unreadable_times(answers: DataFrame) -> DataFrame:

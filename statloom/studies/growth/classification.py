@@ -45,9 +45,8 @@ def _labelled(stored: DataFrame) -> DataFrame:
 
 def growth_logistic_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised coefficients for fast growth on all 72 collinear indicators, at three penalties."""
-    paths = RidgeLogistic(
-        _labelled(ECONOMIES.read(spark, data_dir)), LABEL, INDICATORS, [F.lit(True)]
-    ).fit([0], FIXED_PENALTIES)
+    economies = _labelled(ECONOMIES.read(spark, data_dir))
+    paths = RidgeLogistic(economies, LABEL, INDICATORS, [F.lit(True)]).fit([0], FIXED_PENALTIES)
     rows = [
         (number, term, penalty, coefficient, fit.log_loss)
         for number, (penalty, fit) in enumerate(zip(FIXED_PENALTIES, paths.get(0, [])), 1)
@@ -86,18 +85,18 @@ def _classify(economies: DataFrame, split_no: int, seed: int) -> tuple[DataFrame
     path, search = cross_validate_ridge(training, LABEL, INDICATORS, fold, FOLDS, SEARCHED_PENALTIES)
     chosen = {rule: search.choose(rule)[1] for rule in ("min", "1se")} if search else {}
 
-    log_odds = predictions(
-        economies, {rule: path[at].model for rule, at in chosen.items()}, [KEY, LABEL, "split"], "log_odds"
+    models = {rule: path[at].model for rule, at in chosen.items()}
+    penalties = {rule: float(SEARCHED_PENALTIES[at]) for rule, at in chosen.items()}
+    probability = logistic(F.col("log_odds"))
+    predicted = predictions(economies, models, [KEY, LABEL, "split"], "log_odds").select(
+        F.col("model").alias("rule"),
+        KEY,
+        LABEL,
+        "split",
+        recode(F.col("model"), penalties).cast("double").alias("lambda"),
+        probability.alias("probability"),
+        (probability > 0.5).cast("int").alias("predicted"),
     )
-    penalty = recode(
-        F.col("model"), {rule: float(SEARCHED_PENALTIES[at]) for rule, at in chosen.items()}
-    ).cast("double")
-    predicted = log_odds.select(
-        F.col("model").alias("rule"), KEY, LABEL, "split", penalty.alias("lambda"), logistic(
-            F.col("log_odds")
-        ).alias("probability")
-    ).withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
     deviances = search.table(spark) if search else small_frame(spark, [], SEARCH_RESULTS)
-    return predicted, deviances.selectExpr(
-        "lambda", "error_mean AS deviance", "error_se AS deviance_se", "is_min", "is_1se"
-    )
+    figures = ("error_mean AS deviance", "error_se AS deviance_se")
+    return predicted, deviances.selectExpr("lambda", *figures, "is_min", "is_1se")

@@ -50,9 +50,8 @@ def growth_regression_study(
     result = out.write("predictions", predicted.select("model", KEY, TARGET, "split", "alpha", "lambda", "predicted"))
 
     baselines = Baselines.fit(spark, data_dir)
-    tables = {name: search.table(spark) for name, search in searches.items()} or {
-        "": small_frame(spark, [], SEARCH_RESULTS)
-    }
+    unsearched = small_frame(spark, [], SEARCH_RESULTS)
+    tables = {name: searches[name].table(spark) if searches else unsearched for name in ("ridge", "net")}
     out.write_all(
         lasso_cross_validation=lambda: growth_lasso_cv(spark, data_dir, out.folder, seed),
         lasso_path=lambda: growth_lasso_path(spark, data_dir),

@@ -63,9 +63,7 @@ def life_bootstrap_means(
 def top_loadings(spark: SparkSession, components: Components) -> DataFrame:
     """The indicators that weigh most in each leading component, ties included."""
     heaviest = components.loading_table(spark, LEADING_COMPONENTS).where(F.col("place") <= TOP_LOADINGS)
-    return heaviest.select(
-        "component", "column_name", "loading", "place", "eigenvalue"
-    ).withColumnsRenamed(_INDICATOR_NAME)
+    return heaviest.selectExpr("component", "column_name AS indicator_name", "loading", "place", "eigenvalue")
 
 
 def life_top_loadings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,7 +19,11 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
+        "spark.driver.memory": "3g",
+        # Thousands of tiny jobs gain nothing from an optimising compiler, and lose by waiting on TCP.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("statloom-tests", "local[*]", settings)

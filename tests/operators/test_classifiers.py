@@ -29,9 +29,8 @@ def test_rates_of_known_counts(spark):
 
 
 def test_rates_do_not_overflow_on_trillions_of_rows(spark):
-    assert with_rates(
-        to_spark(spark, {"tp": [3 * 10**12], "fp": [10**12], "fn": [10**12], "tn": [3 * 10**12]})
-    ).first().kappa == 0.5
+    counts = to_spark(spark, {"tp": [3 * 10**12], "fp": [10**12], "fn": [10**12], "tn": [3 * 10**12]})
+    assert with_rates(counts).first().kappa == 0.5
 
 
 def test_areas_count_ties_half_and_never_flip(spark, as_if_large):
@@ -104,14 +103,12 @@ def test_neighbors_are_exact_with_many_cells_pieces_copies_and_ties(spark, monke
     found = to_pandas(pool.cross_validate(F.col("part").cast("int"), [1, 12]))
 
     points = (rows[[*"xyz"]] / rows[[*"xyz"]].std()).to_numpy()
-    expected = pd.concat(
-        plain.neighbor_votes(
-            points[~held], rows.yes[~held].to_numpy(), points[held], k
-        ).assign(k=k, id=rows.index[held])
-        for held in (rows.part == part for part in (1, 2, 3))
-        for k in (1, 12)
-    )
-    assert_same(found, expected, ["k", "id"])
+    expected = []
+    for held in (rows.part == part for part in (1, 2, 3)):
+        for k in (1, 12):
+            votes = plain.neighbor_votes(points[~held], rows.yes[~held].to_numpy(), points[held], k)
+            expected.append(votes.assign(k=k, id=rows.index[held]))
+    assert_same(found, pd.concat(expected), ["k", "id"])
 
 
 def test_a_pool_smaller_than_k_votes_whole(spark):
@@ -129,8 +126,7 @@ def test_any_function_can_be_explained(spark):
     background = to_spark(spark, {"id": range(3), "a": [0] * 3, "b": [0] * 3, "c": [1, 1, 1], "unused": [1, 2, 9]})
     case = to_spark(spark, {"id": [7], "a": [2], "b": [3], "c": [5], "unused": [4]})
     values = sampled_shapley(case, background, "id", [*"abc", "unused"], predict, draws=2_000)
-    assert {row.feature: row.shapley for row in values.collect()} == pytest.approx(
-        {"a": 3, "b": 3, "c": 8, "unused": 0}, abs=0.25
-    )
+    exact = {"a": 3, "b": 3, "c": 8, "unused": 0}
+    assert {row.feature: row.shapley for row in values.collect()} == pytest.approx(exact, abs=0.25)
     curve = partial_dependence(background.union(case), Design(("a", "b", "c")), ["c"], sweep_with(predict))
     assert [(row.grid_value, row.mean_score) for row in curve.collect()] == [(1, 3.5), (5, 11.5)]

@@ -96,9 +96,8 @@ def test_ridge_logistic_agrees_with_spark_ml_and_with_refitting_each_fold(df, ro
     np.testing.assert_allclose(path[1].model.coefficients, [*expected.coefficients, 0], atol=1e-3)
     for (fold, _, at), deviance in np.ndenumerate(search.errors):
         fitted, held = rows[rows.fold != fold + 1], rows[rows.fold == fold + 1]
-        p = plain.ridge_logistic(
-            fitted[TERMS].to_numpy(), fitted.high.to_numpy(), search.penalties[at]
-        )[1](held[TERMS].to_numpy())
+        _, predict = plain.ridge_logistic(fitted[TERMS].to_numpy(), fitted.high.to_numpy(), search.penalties[at])
+        p = predict(held[TERMS].to_numpy())
         assert deviance == pytest.approx(-2 * np.log(np.where(held.high, p, 1 - p)).mean(), abs=1e-6)
 
 

@@ -12,9 +12,8 @@ from statloom.operators.rebalancing import ClassDraws, repeat_rows
 from statloom.operators.splits import exact_sample, random_folds, random_split
 from tests.support.tables import assert_same, to_pandas, to_spark
 
-ROWS = pd.DataFrame(
-    {"id": range(2_003), "label": ["yes"] * 536 + ["no"] * 1_464 + ["rare"] * 3}
-).eval("x = id % 17 * 1.0")
+LABELS = ["yes"] * 536 + ["no"] * 1_464 + ["rare"] * 3
+ROWS = pd.DataFrame({"id": range(len(LABELS)), "label": LABELS}).eval("x = id % 17 * 1.0")
 
 
 def test_splits_have_exact_sizes_in_every_class(spark):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.randomness import DEFAULT_SEED, random_bits
 from statloom.operators.encoding import Design
-from statloom.operators.trees import cart, pruning
+from statloom.operators.trees import cart, pruning, tuning
 from statloom.operators.trees.boosted import BoostedModel, cross_validate
 from statloom.operators.trees.boosting import boost
 from statloom.operators.trees.forest import Forest, bag_copies
@@ -40,9 +40,8 @@ def gappy(rows):
 
 
 def dense(rows, design):
-    return pd.DataFrame(
-        {name: rows[name] if name in rows else rows.color == name[6:] for name in design.names}
-    ).astype(float)
+    columns = {name: rows[name] if name in rows else rows.color == name.split("=")[1] for name in design.names}
+    return pd.DataFrame(columns).astype(float)
 
 
 def members_of(tree, design):
@@ -55,7 +54,7 @@ def members_of(tree, design):
 
 
 def test_large_nodes_are_split_exactly_like_small_ones(spark, rows, monkeypatch, request):
-    dealt = pruning.with_fold_trees(to_spark(spark, rows), [F.col("fold")], 2)
+    dealt = tuning.with_fold_trees(to_spark(spark, rows), [F.col("fold")], 2)
     start = at_root(dealt, FEATURES, F.col("yes"), F.col("tree"), F.col("held"))
     within_tasks = to_pandas(cart.grow_trees(start, FEATURES).nodes().drop("right_levels"))
     monkeypatch.setattr(cart, "MOST_TASK_ROWS", 500)
@@ -79,9 +78,8 @@ def test_pruning_carries_links_across_bands(spark, rows, monkeypatch):
 def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows):
     df = to_spark(spark, rows)
     forest = Forest.fit(df, "id", MEASURES, F.col("yes"), n_trees=5, max_depth=4, tries=3)
-    bits = to_pandas(
-        df.select("id", random_bits(DEFAULT_SEED, "forest", "id").alias("bits"))
-    ).sort_values("id").bits.to_numpy()
+    hashed = df.orderBy("id").select(random_bits(DEFAULT_SEED, "forest", "id").alias("bits"))
+    bits = to_pandas(hashed).bits.to_numpy()
     out_of_bag = np.zeros((2, len(rows)))
     for number, tree in enumerate(stored_trees(to_pandas(forest.ensemble.table(spark)))):
         copies = bag_copies(bits, number).astype(float)
@@ -98,9 +96,8 @@ def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows):
                 assert node.value == (2 * copies[members & rows.yes].sum() > node.cover)
                 continue
             sides = ((rows[name] <= value).to_numpy() for name in MEASURES for value in rows[name].unique())
-            assert node.gain == pytest.approx(
-                impurity(members) - min(impurity(members & s) + impurity(members & ~s) for s in sides)
-            )
+            least = min(impurity(members & left) + impurity(members & ~left) for left in sides)
+            assert node.gain == pytest.approx(impurity(members) - least)
     votes = to_pandas(forest.with_votes(df, F.lit(True))).sort_values("id")
     np.testing.assert_array_equal(votes[["n_votes", "positive_votes"]].T, out_of_bag)
     drops = to_pandas(forest.importance(df, F.col("yes"))).set_index("feature").mean_decrease_accuracy
@@ -159,10 +156,9 @@ def test_models_fitted_together_equal_those_fitted_alone_in_any_partitioning(spa
         )
     )
     held = gappy[gappy.fold == 1]
-    margins = (together[5].voters.between(0, n_trees).total(dense(held, design).to_numpy()) for n_trees in (6, 2))
-    assert list(areas[areas.fold == 1].sort_values("setting_no").auc) == pytest.approx(
-        [plain.auc(held.yes, m) for m in margins]
-    )
+    margins = together[5].voters.staged_totals(dense(held, design).to_numpy(), [2, 6])[::-1]
+    expected = [plain.auc(held.yes, margin) for margin in margins]
+    assert list(areas[areas.fold == 1].sort_values("setting_no").auc) == pytest.approx(expected)
 
 
 def test_saved_model_scores_alike_and_has_exact_shapley_values(spark, gappy, tmp_path):

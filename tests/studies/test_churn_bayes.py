@@ -1,16 +1,18 @@
 import math
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from statloom.operators.splits import random_split
 from statloom.studies import churn
 from statloom.studies.churn import sql
 from statloom.studies.churn.data import BAYES_FEATURES, CATEGORICAL, NUMERIC
 from tests.support import plain_models as plain
 from tests.support.plain_trees import exact_shapley, log_chi_square_tail
-from tests.support.tables import assert_same, written
+from tests.support.tables import assert_same, finite, to_pandas, to_spark, written
 
 FEATURES = list(BAYES_FEATURES)
 
@@ -153,3 +155,21 @@ def test_smoothed_oversample_adds_noise_of_the_class_bandwidth(larger_tables, tm
         assert abs(noise.mean()) < 5 / math.sqrt(n) and abs(noise.std() - 1) < 4 / math.sqrt(n)
     synthetic = written(tmp_path, "synthetic")
     assert (customers.contract_type[synthetic.source_id].to_numpy() == synthetic.contract_type).all()
+
+
+def test_numeric_columns_are_described_with_unbilled_totals_as_zero(tables):
+    billed = "SELECT DISTINCT * REPLACE (coalesce(total_charges, 0) AS total_charges) FROM telecom_customers"
+    values = finite(tables.sql(billed)[list(NUMERIC)])
+    expected = values.corr().stack().rename_axis(["column_a", "column_b"]).reset_index(name="correlation")
+    assert_same(tables.run(churn.churn_numeric_correlations), expected, ["column_a", "column_b"])
+    counts = tables.run(churn.churn_histograms).query("column_name == 'total_charges'").sort_values("bin")
+    assert list(counts.n_values) == list(np.histogram(values.total_charges.dropna(), 30)[0])
+
+
+def test_split_stability_scores_each_split_by_its_own_fit(tables, features):
+    result = tables.run(churn.churn_split_stability, repeats=2).set_index(["train_share", "seed"])
+    assert len(result) == result.auc.nunique() == 4
+    customers = to_spark(tables.spark, features.dropna(subset="churn"))
+    split = random_split(customers, ["customer_id"], Fraction(7, 10), 124, "churn")
+    test, training = (rows for _, rows in to_pandas(customers.withColumn("split", split)).groupby("split"))
+    assert result.auc[0.7, 124] == pytest.approx(plain.auc(test.churn == "Yes", probability(training, test)))

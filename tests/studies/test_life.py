@@ -105,9 +105,8 @@ def test_cross_validation_predicts_each_fold_from_the_others(tables, training, s
         np.testing.assert_allclose(held.predicted, predicted)
         np.testing.assert_allclose(held.fold_mae, np.abs(held.life_exp - predicted).mean())
         np.testing.assert_allclose(held.fold_r2, np.corrcoef(held.life_exp, predicted)[0, 1] ** 2)
-    assert written(tmp_path, "fold_summary").fold_rmse_sd[0] == pytest.approx(
-        result.groupby("fold").fold_rmse.max().std()
-    )
+    per_fold = result.groupby("fold").fold_rmse.max()
+    assert written(tmp_path, "fold_summary").fold_rmse_sd[0] == pytest.approx(per_fold.std())
 
 
 def test_elastic_net_is_optimal_and_ranked(training, net):
@@ -161,6 +160,13 @@ def test_top_loadings(tables, training, tmp_path):
     assert sum(len(pd.read_csv(part)) for part in (tmp_path / "loadings").glob("*.csv")) == 29 * 29
 
 
+def test_component_scores(tables, training):
+    x = training[TERMS].to_numpy()
+    scores = (x - x.mean(axis=0)) / x.std(axis=0) @ plain.components(x)[1]
+    expected = training[PAIR].assign(**{f"pc{k + 1}": scores[:, k] for k in range(5)})
+    assert_same(tables.run(life.life_pca_scores), expected, PAIR)
+
+
 def test_permutation_limits_match_whole_table_shuffles(tables, training):
     x, generator = training[TERMS].to_numpy(), np.random.default_rng(0)
     null = np.array([eigenvalues(generator.permuted(x, axis=0)) for _ in range(3_000)])
@@ -193,9 +199,8 @@ def test_residual_profile(tables, training, selection, net, tmp_path):
         assert_same(rows, training[PAIR].assign(fitted=values, residual=y - values), PAIR, 1e-8)
         assert list(rows.position) == list(range(1, len(y) + 1))
         np.testing.assert_allclose([NormalDist().cdf(z) for z in rows.normal_quantile], (rows.position - 0.5) / len(y))
-        assert list(counts[counts.model == model].sort_values("bin").n_values) == list(
-            np.histogram(rows.residual, 25)[0]
-        )
+        histogram, _ = np.histogram(rows.residual, 25)
+        assert list(counts[counts.model == model].sort_values("bin").n_values) == list(histogram)
 
 
 def test_study_prepares_and_fits_on_training_rows_only(tables, tmp_path):

@@ -81,6 +81,13 @@ def test_components_of_the_training_period(tables, pairs, training):
     assert_same(tables.run(weather.weather_pca_loadings), described, ["component", "measure"])
 
 
+def test_parallel_analysis_keeps_only_the_leading_components(tables, training):
+    result = tables.run(weather.weather_parallel_analysis, replicates=100).sort_values("component")
+    np.testing.assert_allclose(result.observed, plain.components(training[COLUMNS].to_numpy())[0], atol=1e-9)
+    assert result.null_mean.sum() == pytest.approx(17)
+    assert result.significant[:2].all() and not result.significant[6:].any()
+
+
 def test_component_cross_validation(tables, validation):
     assert_same(tables.run(weather.weather_component_cv), validation, "n_components", 1e-8)
 
@@ -139,9 +146,8 @@ def test_block_resample_takes_consecutive_pairs_of_one_station(tables, pairs):
         drawn = result[result.station_id == station].sort_values("position")
         sources = pd.Index(series.obs_date).get_indexer(drawn.source_date)
         assert list(drawn.position) == list(range(1, len(series) + 1)) and sources.min() >= 0
-        assert list(drawn.block_no) == list(
-            np.ceil(drawn.position / 14)
-        ) and list(drawn.tmax) == list(series.tmax.iloc[sources])
+        assert list(drawn.block_no) == list(np.ceil(drawn.position / 14))
+        assert list(drawn.tmax) == list(series.tmax.iloc[sources])
         assert (np.diff(sources)[np.diff(drawn.block_no) == 0] % len(series) == 1).all()
     assert result[result.position % 14 == 1].source_date.nunique() > len(result) / 14 * 0.6
 

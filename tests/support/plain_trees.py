@@ -60,9 +60,9 @@ class Node:
         larger = left if left.n_rows >= right.n_rows else right
         if self.threshold is None:
             return (left if value in self.lower else right if value in self.upper else larger).leaf(row)
-        return (
-            larger if not np.isfinite(value) else left if value <= self.threshold - self.margin else right
-        ).leaf(row)
+        if not np.isfinite(value):
+            return larger.leaf(row)
+        return (left if value <= self.threshold - self.margin else right).leaf(row)
 
     def pruned(self, price):
         """The smallest subtree with the least errors + price * leaves, and that cost."""

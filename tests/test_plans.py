@@ -43,9 +43,8 @@ def test_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     )
     lookup = joins.Lookup.of(table, ["group"])
     assert not lookup.is_small
-    assert sorted(lookup.join(rows, how).collect(), key=str) == sorted(
-        rows.join(table, "group", how).collect(), key=str
-    )
+    salted, plain = lookup.join(rows, how), rows.join(table, "group", how)
+    assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
 
 
 def test_few_but_long_rows_are_not_broadcast(spark, monkeypatch):
