@@ -6,6 +6,7 @@ operators costs several calls per node.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 
@@ -30,6 +31,11 @@ def number_array(values: Iterable[float | None]) -> Column:
     return F.expr(f"cast(array({', '.join(map(number, values))}) AS array<double>)")
 
 
+def nested(value: list | dict, sql_type: str) -> Column:
+    """A constant array, map or struct, which may hold any text. Spark parses it once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type, {"mode": "FAILFAST"})
+
+
 def weighted_sum(names: Sequence[str], weights: Iterable[float], centers: Iterable[float]) -> str:
     """The sum of weight * (column - center) over the columns with a non-zero weight."""
     terms = [

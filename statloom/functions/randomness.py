@@ -13,6 +13,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statloom.functions.literals import quoted
+
 DEFAULT_SEED = 123
 
 # Increment and multipliers of the SplitMix64 generator (Steele, Lea and Flood 2014).
@@ -20,22 +22,28 @@ _INCREMENT = 0x9E3779B97F4A7C15
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 
-def random_bits(seed: int, purpose: str, *key: Column | str) -> Column:
+def random_bits_sql(seed: int, purpose: str, *key: str) -> str:
+    """:func:`random_bits` as a SQL fragment."""
+    stream = f"{seed}:{purpose}".encode().hex()
+    return f"xxhash64(X'{stream}', {', '.join(map(quoted, key))})"
+
+
+def random_bits(seed: int, purpose: str, *key: str) -> Column:
     """A uniform 64-bit integer."""
-    return F.xxhash64(F.lit(f"{seed}:{purpose}"), *key)
+    return F.expr(random_bits_sql(seed, purpose, *key))
 
 
-def random_index(size: Column | int, seed: int, purpose: str, *key: Column | str) -> Column:
+def random_index(size: Column | int, seed: int, purpose: str, *key: str) -> Column:
     """A uniform integer from 0 to ``size`` - 1."""
     return F.pmod(random_bits(seed, purpose, *key), F.lit(size))
 
 
-def random_uniform(seed: int, purpose: str, *key: Column | str) -> Column:
+def random_uniform(seed: int, purpose: str, *key: str) -> Column:
     """A uniform number strictly between 0 and 1."""
     return (F.shiftrightunsigned(random_bits(seed, purpose, *key), 12) + 0.5) / 2.0**52
 
 
-def random_normal(seed: int, purpose: str, *key: Column | str) -> Column:
+def random_normal(seed: int, purpose: str, *key: str) -> Column:
     """A standard normal number, by the Box-Muller transform."""
     radius = F.sqrt(-2 * F.log(random_uniform(seed, f"{purpose}:radius", *key)))
     return radius * F.cos(2 * math.pi * random_uniform(seed, f"{purpose}:angle", *key))

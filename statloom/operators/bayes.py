@@ -14,8 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.categories import recode
-from statloom.functions.literals import number_array, quoted
+from statloom.functions.literals import nested, number_array, quoted
 from statloom.functions.numeric import logistic
 from statloom.operators.curves import area_under_roc, class_sums
 from statloom.operators.reshape import long_levels
@@ -78,7 +77,7 @@ class NaiveBayes:
         self.features = list(features)
         self.counts = materialize(counts)
         self.probabilities = level_probabilities(self.counts, laplace)
-        sizes = self.counts.where(F.col("feature") == features[0]).groupBy("model").sum("positives", "negatives")
+        sizes = self.counts.where(F.col("feature") == features[0]).groupBy("model").agg(*class_sums())
         self.class_sizes = {
             model: (positives, negatives) for model, positives, negatives in collect_bounded(sizes, "models")
         }
@@ -146,9 +145,7 @@ class NaiveBayes:
         for model, name, found, evidence in self._inline:
             if name == feature:
                 per_level[found][model] = evidence
-        if not per_level:
-            return F.lit(0.0)
-        return F.get(recode(level, {found: number_array(values) for found, values in per_level.items()}), "_model")
+        return F.get(F.try_element_at(nested(per_level, "map<string, array<double>>"), level), "_model")
 
     def log_odds(self, without: str | None = None) -> Column:
         """The log-odds of rows from :meth:`with_evidence`, optionally leaving one feature out."""

@@ -100,9 +100,11 @@ def refit_summary(scores: DataFrame) -> DataFrame:
 def draw_without_replacement(generator: np.random.Generator, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Per entry of ``wanted``, how many rows of each cell fall in a uniform subset of exactly that size.
 
-    NumPy's hypergeometric draws stop at a billion rows. Here rows are taken, or given back, by coin
-    flips until the total is right; no step favours any row, so the subset is uniform.
+    NumPy's hypergeometric draws stop at a billion rows. Beyond that, rows are taken, or given back, by
+    coin flips until the total is right; no step favours any row, so the subset is uniform.
     """
+    if sizes.sum() < 10**9:
+        return np.array([generator.multivariate_hypergeometric(sizes, size) for size in wanted])
     taken = np.zeros((len(wanted), len(sizes)), np.int64)
     unfinished = np.arange(len(wanted))
     while (unfinished := unfinished[taken[unfinished].sum(axis=1) != wanted[unfinished]]).size:
@@ -155,7 +157,7 @@ def _bucket_tables(
 ) -> np.ndarray:
     counts, indicators = matrix(patterns, ["_yes", "_no"]).T.astype(np.int64), _indicators(design, patterns)
     sizes = counts.sum(axis=0)
-    chunks = math.ceil(len(draws) * counts.size / CHUNK_CELLS)
+    chunks = min(math.ceil(len(draws) * counts.size / CHUNK_CELLS), len(draws))
     tables = [(counts @ indicators)[None]]
     for wanted in np.array_split(draws, chunks):
         tables.append(

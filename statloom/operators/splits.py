@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.categories import flag
 from statloom.functions.numeric import tile
-from statloom.functions.randomness import DEFAULT_SEED, random_bits
+from statloom.functions.randomness import DEFAULT_SEED, random_bits_sql
 from statloom.operators.quantiles import column_quantiles, order_statistics
 from statloom.plans.frames import TooLargeError
 from statloom.plans.ordering import number_rows
@@ -36,8 +36,8 @@ def random_runs(
     after which a new run starts.
     """
     stratum = F.concat_ws("=", F.lit("stratum"), *([F.col(strata).cast("string")] if strata else []))
-    bits = [random_bits(seed, purpose, *key) for purpose in purposes]
-    hashed = df.select(stratum.alias("stratum"), F.posexplode(F.array(*bits)).alias("draw", "value"))
+    bits = [random_bits_sql(seed, purpose, *key) for purpose in purposes]
+    hashed = df.select(stratum.alias("stratum"), F.posexplode(F.array(*map(F.expr, bits))).alias("draw", "value"))
 
     def ranks(sizes: dict[str, int]) -> dict[str, list[int]]:
         if len(sizes) > MAX_STRATA * len(purposes):
@@ -49,11 +49,12 @@ def random_runs(
     for group, n in found.sizes.items():
         draw, name = group.split(":", 1)
         wanted = sorted(cuts(n, list(found.sizes.values())))
-        run = F.when(F.lit(False), 0)
-        for number, cut in enumerate(wanted):
-            if cut:
-                run = run.when(bits[int(draw)] <= found.values[group, cut], number)
-        runs[int(draw)] = runs[int(draw)].when(stratum == name, run.otherwise(len(wanted)))
+        own = bits[int(draw)]
+        below = "".join(
+            f" WHEN {own} <= {found.values[group, cut]}L THEN {run}" for run, cut in enumerate(wanted) if cut
+        )
+        run = F.expr(f"CASE WHEN false THEN 0{below} ELSE {len(wanted)} END")
+        runs[int(draw)] = runs[int(draw)].when(stratum == name, run)
     return runs
 
 

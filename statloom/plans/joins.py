@@ -7,7 +7,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from statloom.functions.literals import quoted
 from statloom.plans.lineage import materialize
 
 BROADCAST_ROWS = 500_000
@@ -31,7 +33,7 @@ class Lookup:
         table = materialize(table)
         # The measuring task stops at the first row beyond the limit, however large the table is.
         measured = table.coalesce(1).limit(BROADCAST_ROWS + 1)
-        n_rows, n_bytes = measured.selectExpr("count(*)", "sum(octet_length(to_json(struct(*))))").first()
+        n_rows, n_bytes = measured.selectExpr("count(*)", f"sum({_bytes('', table.schema)})").first()
         return cls(table, list(on), n_rows <= BROADCAST_ROWS and (n_bytes or 0) <= BROADCAST_BYTES, n_rows == 0)
 
     def select(self, *expressions: str) -> Lookup:
@@ -62,3 +64,14 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
     dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
     replicated = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(replicated.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _bytes(value: str, kind: T.DataType) -> str:
+    """SQL for about the memory that a value takes in a row. The empty name stands for the row itself."""
+    if isinstance(kind, T.StructType):
+        return " + ".join(_bytes(f"{value}.{quoted(field.name)}".lstrip("."), field.dataType) for field in kind)
+    if isinstance(kind, T.ArrayType):
+        return f"coalesce(aggregate({value}, 16L, (_sum, _item) -> _sum + {_bytes('_item', kind.elementType)}), 8)"
+    if isinstance(kind, T.StringType | T.BinaryType | T.MapType):
+        return f"8 + coalesce(octet_length(string({value})), 0)"
+    return "8"

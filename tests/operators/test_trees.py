@@ -65,6 +65,16 @@ def test_large_nodes_are_split_exactly_like_small_ones(spark, rows, monkeypatch,
     assert_same(distributed[distributed.tree == 0], expected, "node_id")
 
 
+def test_routing_is_the_same_inlined_and_joined(spark, rows, monkeypatch):
+    fitted = cart.grow_trees(at_root(to_spark(spark, rows[:200]), FEATURES, F.col("yes")), FEATURES)
+    new = rows.assign(a=rows.a.mask(rows.id % 7 == 0), color=rows.color.mask(rows.id % 5 == 0, "unseen"))
+    leaves = list(map(gini_tree(columns_of(rows[:200], FEATURES.names, rows.yes[:200])).leaf, new.to_dict("records")))
+    expected = new.assign(leaf_id=[leaf.node_id for leaf in leaves], leaf_yes=[leaf.n_yes for leaf in leaves])
+    for limit in (5_000, 0):
+        monkeypatch.setattr("statloom.operators.trees.tree.INLINE_SPLITS", limit)
+        assert_same(to_pandas(fitted.route(to_spark(spark, new))), expected, "id")
+
+
 def test_pruning_carries_links_across_bands(spark, rows, monkeypatch):
     monkeypatch.setattr(pruning, "BAND_LEVELS", 4)
     trees = pruning.with_complexity(cart.grow_trees(at_root(to_spark(spark, rows), FEATURES, F.col("yes")), FEATURES))
