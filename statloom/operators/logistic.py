@@ -31,7 +31,7 @@ from statloom.plans.partials import Partials, collect_arrays, from_lists, matrix
 LABEL = "_label"
 GRADIENT_TOLERANCE = 1e-7
 MAX_PASSES = 500
-CURVATURE_MEMORY = 12
+CURVATURE_MEMORY = 25
 CHUNK_ROWS = 512
 
 

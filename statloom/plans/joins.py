@@ -40,10 +40,15 @@ class Lookup:
         """The same lookup with only the key and the given SQL expressions."""
         return replace(self, table=self.table.selectExpr(*self.on, *expressions))
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with the columns of their key; ``how`` is 'inner' or one of the left joins."""
+    def join(self, rows: DataFrame, how: str = "inner", balanced: bool = False) -> DataFrame:
+        """``rows`` with the columns of their key; ``how`` is 'inner' or one of the left joins.
+
+        Keys that are ``balanced`` by construction need no search for hot ones.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
+        if balanced:
+            return rows.join(self.table.hint("merge"), self.on, how)
         return salted_join(materialize(rows), self.table, self.on, how)
 
 

@@ -1,17 +1,20 @@
 """Row numbers and running sums that never put a whole ordering into one task.
 
-A plain window sends each group to a single task. Here the rows are cut into balanced ranges of
-the sort order, each range is totalled, and the totals of earlier ranges are added back. The
-ranges are materialized first, because Spark picks their edges anew on every evaluation.
+A plain window sends each group to a single task. Here one shuffle cuts the rows into balanced ranges
+of the sort order, each range counts on its own, and the totals of earlier ranges are added back. The
+ranges are materialized, because Spark picks their edges anew on every evaluation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.functions.literals import nested
+from statloom.plans.joins import Lookup
 from statloom.plans.lineage import materialize
 
 WINDOW_ROWS = 250_000
@@ -25,20 +28,24 @@ def number_rows(
 
     Every partition of the result holds consecutive positions in ascending order.
     """
-    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
-    ranged = materialize(
-        ranged.sortWithinPartitions(*order).selectExpr(
-            "*", f"spark_partition_id() AS {RANGE}", "monotonically_increasing_id() AS _serial"
-        )
-    )
-    one_per_partition = sorted(ranged.groupBy(RANGE).agg(F.min("_serial"), F.count("*")).collect())
+    ranged = materialize(_sorted_ranges(df, order, partitions))
+    one_per_partition = sorted(ranged.groupBy("_partition").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (one_per_partition[-1][0] + 1 if one_per_partition else 1)
     n_rows = 0
     for partition, first_serial, size in one_per_partition:
         shifts[partition] = n_rows + 1 - first_serial
         n_rows += size
-    position = F.expr(f"_serial + array({', '.join(f'{shift}L' for shift in shifts)})[{RANGE}]")
-    return ranged.withColumn(name, position).drop(RANGE, "_serial"), n_rows
+    position = F.col("_serial") + nested(shifts, "array<bigint>")[F.col("_partition")]
+    return ranged.withColumn(name, position).drop("_partition", "_serial"), n_rows
+
+
+def with_group_position(
+    df: DataFrame, order: Sequence[Column | str], by: Sequence[str], name: str = "position", size: str = "n_rows"
+) -> DataFrame:
+    """Number the rows of each group from 1 in ``order``, and add the group's size."""
+    counted = _sorted_ranges(df, [*by, *order]).selectExpr("*", "1 AS _one", "_serial AS running__one")
+    numbered = _carry_across_ranges(counted, ["_one"], by)
+    return numbered.withColumnsRenamed({"running__one": name, "total__one": size}).drop("_one", RANGE)
 
 
 def with_running_sums(
@@ -49,40 +56,61 @@ def with_running_sums(
     largest_group: int | None = None,
     keep_range: bool = False,
 ) -> DataFrame:
-    """Add ``running_x`` (up to and including the row) and ``total_x`` per group for each x in ``sums``.
+    """For each integer column x in ``sums``, add its group's ``running_x`` (including the row) and ``total_x``.
 
-    A caller that has counted its rows can give ``largest_group``; groups that fit a task then take
-    a plain window. ``keep_range`` leaves the ``RANGE`` column in place, so that a further window
-    over the same balanced pieces needs no shuffle.
+    A caller that has counted its rows can give ``largest_group``; groups that fit a task then take a plain
+    window. ``keep_range`` leaves the ``RANGE`` column in place, which cuts groups into pieces that fit a task.
     """
-    groups_fit = by and largest_group is not None and largest_group <= WINDOW_ROWS
-    piece = Window.partitionBy(*by) if groups_fit and not keep_range else Window.partitionBy(RANGE)
-    so_far = piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    if groups_fit:
+    if by and largest_group is not None and largest_group <= WINDOW_ROWS:
+        group = Window.partitionBy(RANGE) if keep_range else Window.partitionBy(*by)
+        so_far = group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         summed = df.withColumn(RANGE, F.struct(*by)).select(
             "*",
-            *(F.sum(x).over(piece).alias(f"total_{x}") for x in sums),
+            *(F.sum(x).over(group).alias(f"total_{x}") for x in sums),
             *(F.sum(x).over(so_far).alias(f"running_{x}") for x in sums),
         )
     else:
-        ranged = df.repartitionByRange(*by, *order)
-        ranged = materialize(ranged.withColumn(RANGE, F.struct(*by, F.spark_partition_id().alias("_no"))))
-        ranges = ranged.groupBy(RANGE).agg(*(F.sum(x).alias(x) for x in sums))
-        group = Window.partitionBy(F.col(RANGE).withField("_no", F.lit(0)))
-        offsets = ranges.select(
-            RANGE,
-            *(F.sum(x).over(group).alias(f"total_{x}") for x in sums),
-            *((F.sum(x).over(group.orderBy(f"{RANGE}._no")) - F.col(x)).alias(f"running_{x}") for x in sums),
-        )
-        summed = ranged.join(offsets, RANGE).withColumns(
-            {f"running_{x}": F.col(f"running_{x}") + F.sum(x).over(so_far) for x in sums}
-        )
+        summed = _carry_across_ranges(_sum_within_ranges(_sorted_ranges(df, [*by, *order]), sums), sums, by)
     return summed if keep_range else summed.drop(RANGE)
 
 
-def with_group_position(
-    df: DataFrame, order: Sequence[Column | str], by: Sequence[str], name: str = "position", size: str = "n_rows"
-) -> DataFrame:
-    """Number the rows of each group from 1 in ``order``, and add the group's size."""
-    counted = with_running_sums(df.withColumn("_one", F.lit(1)), order, ["_one"], by)
-    return counted.withColumnsRenamed({"running__one": name, "total__one": size}).drop("_one")
+def _sorted_ranges(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    places = ("spark_partition_id() AS _partition", "monotonically_increasing_id() AS _serial")
+    return ranged.sortWithinPartitions(*order).selectExpr("*", *places)
+
+
+def _sum_within_ranges(ranged: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Running sums through each partition as it lies. A window could do this only after a second shuffle."""
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carried = dict.fromkeys(sums, 0)
+        for batch in batches:
+            for x in sums:
+                running = carried[x] + batch[x].to_numpy().cumsum(dtype="int64")
+                carried[x] = running[-1]
+                batch = batch.append_column(f"running_{x}", pa.array(running))
+            yield batch
+
+    added = (f"bigint(NULL) AS running_{x}" for x in sums)
+    return ranged.mapInArrow(accumulate, ranged.selectExpr("*", *added).schema)
+
+
+def _carry_across_ranges(summed: DataFrame, sums: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Turn sums that run through each partition into sums that run through each group."""
+    summed = materialize(summed).withColumn(RANGE, F.struct(*by, "_partition"))
+    pieces = summed.groupBy(RANGE).agg(
+        *(F.sum(x).alias(x) for x in sums),
+        *(F.expr(f"max_by(running_{x}, _serial) AS last_{x}") for x in sums),
+    )
+    # A group has at most one piece per partition, so this window stays small however large the group is.
+    group = Window.partitionBy(F.col(RANGE).withField("_partition", F.lit(0)))
+    so_far = group.orderBy(f"{RANGE}._partition")
+    offsets = pieces.select(
+        RANGE,
+        *(F.sum(x).over(group).alias(f"total_{x}") for x in sums),
+        *((F.sum(x).over(so_far) - F.col(f"last_{x}")).alias(f"shift_{x}") for x in sums),
+    )
+    shifted = {f"running_{x}": F.col(f"running_{x}") + F.col(f"shift_{x}") for x in sums}
+    joined = Lookup.of(offsets, [RANGE]).join(summed, balanced=True)
+    return joined.withColumns(shifted).drop("_partition", "_serial", *(f"shift_{x}" for x in sums))

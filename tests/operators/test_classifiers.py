@@ -119,6 +119,12 @@ def test_a_pool_smaller_than_k_votes_whole(spark):
     assert (vote.kth_distance, vote.n_neighbors, vote.score) == (3.0, 3, 1 / 3)
 
 
+def test_a_pool_without_any_spread_ties_everywhere(spark):
+    rows = to_spark(spark, {"id": range(40), "x": [5.0] * 40, "yes": [True] * 10 + [False] * 30})
+    vote = NearestNeighbors(rows, "id", ["x"], F.col("yes")).score(to_spark(spark, {"id": [9], "x": [1.0]}), 3).first()
+    assert (vote.kth_distance, vote.n_neighbors, vote.score) == (0.0, 40, 0.25)
+
+
 def test_any_function_can_be_explained(spark):
     def predict(values):
         return values[:, 0] * values[:, 1] + 2 * values[:, 2]
