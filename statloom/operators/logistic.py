@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.literals import quoted
+from statloom.functions.numeric import all_finite
 from statloom.operators.linear import LinearModel
 from statloom.operators.moments import Moments, grouped_moments
 from statloom.operators.penalized import PenaltySearch
@@ -45,7 +46,7 @@ class LogisticFit:
 
 
 class RidgeLogistic:
-    """Complete rows with a 0/1 label, laid out for repeated passes, and named subsets of them.
+    """The complete rows with a 0/1 label, laid out for repeated passes, and named subsets of them.
 
     ``subsets`` are boolean columns. Fits and losses refer to a subset by its index.
     """
@@ -54,6 +55,7 @@ class RidgeLogistic:
         self.features = list(features)
         self.n_subsets = len(subsets)
         member = F.array(*(F.coalesce(subset, F.lit(False)) for subset in subsets))
+        df = df.where(all_finite([*features, label]))
         rows = df.select(*map(quoted, features), F.col(label).cast("double").alias(LABEL), member.alias("_member"))
         self.tasks = task_count(df.sparkSession, rows.count(), least_rows=250, most_rows=200_000)
         self.rows = materialize(rows.repartition(self.tasks))

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.literals import quoted
-from statloom.functions.numeric import vector
+from statloom.functions.numeric import all_finite, vector
 from statloom.functions.randomness import DEFAULT_SEED, random_bits
 from statloom.operators.explain import Predict
 from statloom.operators.resampling import permute_columns
 from statloom.operators.trees.bagging import ForestSettings, bag_copies, grow_bagged_trees
-from statloom.operators.trees.ensemble import Ensemble
+from statloom.operators.trees.ensemble import Ensemble, Voters
 from statloom.plans.frames import small_frame, spread
 from statloom.plans.partials import Partials, collect_arrays, from_lists, matrix, partial_arrays
 
@@ -43,9 +43,9 @@ class Forest:
         bins: int = 32,
         seed: int = DEFAULT_SEED,
     ) -> Forest:
-        """Fit on rows with complete numeric features, trying ``tries`` of them per split (default: the square root)."""
+        """Fit on the labelled rows with finite features, trying ``tries`` per split (default: the square root)."""
         settings = ForestSettings(n_trees, max_depth, tries or math.isqrt(len(features)), bins, seed)
-        ensemble = grow_bagged_trees(df, features, actual, _bag_bits(seed, key), settings)
+        ensemble = grow_bagged_trees(_usable(df, features, actual), features, actual, _bag_bits(seed, key), settings)
         return cls(ensemble, key, seed)
 
     @property
@@ -57,7 +57,7 @@ class Forest:
     def with_votes(self, df: DataFrame, trained: Column | None = None) -> DataFrame:
         """Add ``n_votes``, ``positive_votes`` and ``vote_share``.
 
-        For rows marked as ``trained``, only the trees whose sample lacks the row vote.
+        For rows marked as ``trained``, only the trees whose sample lacks the row vote. Missing values go left.
         """
         voters, p = self.ensemble.voters, len(self.ensemble.names)
 
@@ -83,7 +83,7 @@ class Forest:
         The second compares each tree's accuracy before and after the feature is shuffled over all rows.
         """
         names = self.ensemble.names
-        out_of_bag, correct, *shuffled = self._accuracy_counts(training, actual).T
+        out_of_bag, correct, *shuffled = self._accuracy_counts(_usable(training, names, actual), actual).T
         judged = out_of_bag > 0
         rows = []
         if judged.any():
@@ -104,13 +104,10 @@ class Forest:
         def summarize(batch: pa.RecordBatch) -> Partials:
             own, donated = from_lists(batch["_own"], len(names)), matrix(batch, names)
             labels, bits = batch["_label"].to_numpy(), batch["_bits"].to_numpy()
-            swapped = np.eye(len(names) + 1, len(names), -1, bool)[:, None]
             counts = np.zeros((len(voters.leaves), len(names) + 2))
             for tree, tally in enumerate(counts):
                 rows = np.flatnonzero(bag_copies(bits, tree) == 0)
-                variants = np.where(swapped, donated[rows], own[rows])
-                votes = voters.output(tree, variants.reshape(-1, len(names)), has_missing=False)
-                tally[:] = len(rows), *(votes.reshape(variants.shape[:2]) == labels[rows]).sum(axis=1)
+                tally[:] = len(rows), *_correct_votes(voters, tree, own[rows], donated[rows], labels[rows])
             yield (0,), counts
 
         shuffled = permute_columns(training, self.key, names, self.seed)
@@ -125,5 +122,19 @@ class Forest:
         return totals.get((0,), np.zeros((0, len(names) + 2)))
 
 
+def _usable(df: DataFrame, features: Sequence[str], actual: Column) -> DataFrame:
+    return df.where(actual.isNotNull() & all_finite(features))
+
+
+def _correct_votes(voters: Voters, tree: int, own: np.ndarray, donated: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """How many rows a tree gets right as they are, and with each feature in turn taken from ``donated``."""
+    correct = voters.output(tree, own, has_missing=False) == labels
+    row, feature = np.nonzero(own != donated)
+    changed = own.take(row, axis=0)
+    changed[np.arange(len(row)), feature] = donated[row, feature]
+    gained = (voters.output(tree, changed, has_missing=False) == labels[row]).astype(int) - correct[row]
+    return correct.sum() + np.append(0, np.bincount(feature, gained, own.shape[1]))
+
+
 def _bag_bits(seed: int, key: str) -> Column:
     return random_bits(seed, "forest", key)

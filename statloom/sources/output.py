@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,9 +37,9 @@ class Output:
         marker = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS")
         return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps need not compute it again."""
-        df.write.partitionBy(*partition_by).parquet(self.path(name))
+        df.write.parquet(self.path(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_csv(self, name: str, df: DataFrame) -> None:

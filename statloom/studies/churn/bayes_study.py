@@ -52,8 +52,10 @@ def churn_bayes_study(
     training = training.withColumn("fold", random_folds(training, [KEY], FOLDS, seed, LABEL)[0])
 
     copies = ClassDraws(leave_each_fold_out(training, FOLDS), [KEY], LABEL, ["fit"], seed).copies()
-    weight = F.array(F.lit(1), *VARIANTS[1:])[F.col("variant_no")]
-    models = NaiveBayes.fit(_per_variant(copies), BAYES_FEATURES, churned(), weight, _model_number(F.col("fit")))
+    weights = (F.count("*"), *map(F.sum, VARIANTS[1:]))
+    patterns = copies.groupBy("fit", LABEL, *BAYES_FEATURES).agg(F.array(*weights).alias("weights"))
+    weight = F.col("weights")[F.col("variant_no")]
+    models = NaiveBayes.fit(_per_variant(patterns), BAYES_FEATURES, churned(), weight, _model_number(F.col("fit")))
 
     out_of_fold = models.transform(_per_variant(training), "p_yes", _model_number(F.col("fold")))
     curves = out.write("kappa_curves", threshold_sweep(out_of_fold, churned(), "p_yes", ALL_CUT_PERCENTS, ["variant"]))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from statloom.operators import profile, quantiles
 from statloom.operators.association import correlations, independence_tests
 from statloom.operators.describe import histograms, numeric_summary, shape_summary
+from statloom.operators.encoding import Design, design_columns
 from statloom.operators.preparation import Preparation
 from statloom.operators.ranking import top_with_ties, with_next
 from statloom.operators.reshape import columns_of_kind
@@ -116,6 +117,20 @@ def test_preparation_shifts_new_rows_by_the_raw_training_minimum(spark):
         preparation.transform(new.drop("flat"))
 
 
+def test_a_models_design_has_the_columns_of_the_design_table(spark):
+    columns = {
+        "x": [0.5] * 4,
+        "code": [10, 2, 2, None],
+        "flag": [True, False] * 2,
+        "same": ["a"] * 4,
+        "text": [*"bBaa"],
+    }
+    rows, categories = to_spark(spark, columns), ["code", "flag", "same", "text"]
+    design = Design.fit(rows, ["x"], categories)
+    assert design.names == ["x", "code=2", "code=10", "flag=false", "text=a", "text=b"]
+    assert design == Design.from_table(design_columns(rows, ["x"], categories))
+
+
 def test_columns_are_chosen_by_kind(spark):
     rows = to_spark(spark, {"id": [1], "x": [0.5], "name": ["a"], "flag": [True]})
     assert columns_of_kind(rows, "numeric", exclude=["id"]) == ["x"] and columns_of_kind(rows, "text") == ["name"]

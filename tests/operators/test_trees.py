@@ -171,6 +171,22 @@ def test_models_fitted_together_equal_those_fitted_alone_in_any_partitioning(spa
     assert list(areas[areas.fold == 1].sort_values("setting_no").auc) == pytest.approx(expected)
 
 
+def test_rows_without_a_label_or_a_needed_feature_are_ignored(spark, rows):
+    df = to_spark(spark, rows[:300])
+    unlabelled = df.withColumns({"id": F.col("id") + 300, "yes": F.lit(None)})
+    incomplete = df.withColumns({"id": F.col("id") + 600, "a": F.lit(float("nan"))})
+
+    def boosted(frame):
+        return BoostedModel.fit(frame, "id", Design(("a", "b")), F.col("yes"), BoostSettings(2, 1)).ensemble.cover
+
+    def forest(frame):
+        return Forest.fit(frame, "id", MEASURES, F.col("yes"), n_trees=2, max_depth=1).ensemble.cover
+
+    np.testing.assert_array_equal(boosted(df.union(unlabelled)), boosted(df))
+    np.testing.assert_array_equal(forest(df.union(unlabelled).union(incomplete)), forest(df))
+    assert at_root(df.union(unlabelled).union(incomplete), FEATURES, F.col("yes")).count() == 300
+
+
 def test_saved_model_scores_alike_and_has_exact_shapley_values(spark, gappy, tmp_path):
     df = to_spark(spark, gappy)
     fitted = BoostedModel.fit(
