@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +16,8 @@ from statloom.plans.lineage import materialize
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 1_000_000
-MAX_HOT_KEYS = 10_000
+PAIRS_PER_TILE = 65_536
+MAX_SHARES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -58,19 +60,78 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that deals the rows of each hot key over several tasks.
+    """A shuffle join that deals the rows of each hot key over several tasks. ``rows`` is read twice.
 
     Only the hot keys' entries of ``table`` are replicated. All other keys join as usual.
     """
     on = list(on)
-    counts = rows.groupBy(on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot = F.broadcast(materialize(counts.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
-    replicated = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    counts = rows.groupBy(_key_hash(on)).agg(F.count("*").alias("_load"))
+    hot, share = _hot_keys(counts, ROWS_PER_SALT)
+    if hot is None:
+        return rows.join(table, on, how)
+    hot = hot.select("_key", F.ceil(F.col("_load") / share).alias("_salts"))
+    # Equal keys must hash alike on both sides.
+    table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
+    dealt = _beside(rows, hot, on).withColumn("_salt", _one_of("_salts"))
+    replicated = _beside(table, hot, on).withColumn("_salt", _each_of("_salts"))
     return dealt.drop("_salts").join(replicated.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join whose keys, of the same types, may repeat on both sides. Both are read twice.
+
+    The pairs of a key that makes many are cut into tiles, which go to different tasks. Spark cannot do
+    this by itself, because it sees how much a task reads and not how much it will produce.
+    """
+    on = list(on)
+    keys = left.select(_key_hash(on), F.lit(True).alias("_left")).union(right.select(_key_hash(on), F.lit(False)))
+    counts = keys.groupBy("_key").agg(F.count_if("_left").alias("_n"), F.count_if(~F.col("_left")).alias("_m"))
+    hot, share = _hot_keys(counts.withColumn("_load", F.expr("double(_n) * _m")), PAIRS_PER_TILE)
+    if hot is None:
+        return left.join(right, on)
+    hot = hot.selectExpr(
+        "_key",
+        f"ceil(_n / greatest(sqrt({share}), {share} / _m)) AS _rows",
+        f"ceil(_m / greatest(sqrt({share}), {share} / _n)) AS _columns",
+    )
+    tile, tasks = [*on, "_row", "_column"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = _beside(left, hot, on).withColumn("_row", _one_of("_rows")).withColumn("_column", _each_of("_columns"))
+    right = _beside(right, hot, on).withColumn("_column", _one_of("_columns")).withColumn("_row", _each_of("_rows"))
+    # A stated number of tasks keeps Spark from merging tiles again because their input is small.
+    left, right = (side.drop("_rows", "_columns").repartition(tasks, *tile) for side in (left, right))
+    return left.join(right.hint("merge"), tile).drop("_row", "_column")
+
+
+def _key_hash(on: Sequence[str]) -> Column:
+    return F.xxhash64(*on).alias("_key")
+
+
+def _hot_keys(loads: DataFrame, share: int) -> tuple[DataFrame | None, int]:
+    """All keys whose ``_load`` exceeds a task's share, or None if there are none, and that share.
+
+    The share is never below a ``MAX_SHARES``-th of their total load, which bounds the number of these keys.
+    """
+    hot = materialize(loads.where(F.col("_load") > share))
+    total = hot.agg(F.sum("_load")).first()[0]
+    if total is None:
+        return None, share
+    share = max(share, math.ceil(total / MAX_SHARES))
+    return hot.where(F.col("_load") > share), share
+
+
+def _beside(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
+    return rows.select("*", _key_hash(on)).join(F.broadcast(hot), "_key", "left").drop("_key")
+
+
+def _one_of(parts: str) -> Column:
+    """One of a key's parts for each row. Equal rows are told apart by the partition that they come from."""
+    return F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.coalesce(parts, F.lit(1)))
+
+
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
+
+
 def _bytes(value: str, kind: T.DataType) -> str:
     """SQL for about the memory that a value takes in a row. The empty name stands for the row itself."""
     if isinstance(kind, T.StructType):

@@ -14,6 +14,7 @@ from statloom.operators.components import Components, principal_components
 from statloom.operators.moments import Moments, table_moments
 from statloom.operators.preparation import Preparation
 from statloom.operators.splits import quantile_strata, random_split
+from statloom.plans.joins import tiled_join
 from statloom.plans.lineage import materialize
 from statloom.sources.tables import Table
 
@@ -49,11 +50,8 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every indicator row with every label row of exactly the same country.
-
-    Nothing downstream relies on the join's partitioning, so Spark is free to split a hot country.
-    """
-    return HEALTH.read(spark, data_dir).join(read_labels(spark, data_dir), "country")
+    """Every indicator row with every label row of exactly the same country. A hot country is split into tiles."""
+    return tiled_join(HEALTH.read(spark, data_dir), read_labels(spark, data_dir), ["country"])
 
 
 def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

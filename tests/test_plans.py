@@ -47,6 +47,26 @@ def test_salted_join_equals_a_plain_one(spark, skewed, as_if_large, how):
     assert sorted(salted.collect(), key=str) == sorted(plain.collect(), key=str)
 
 
+def task_sizes(df):
+    return [row["count"] for row in df.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+
+
+def test_equal_rows_of_a_hot_key_are_spread_too(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SHARES", 50)
+    rows = spark.range(4_000, numPartitions=40).selectExpr("int(id div 4000) AS key")
+    sizes = task_sizes(joins.salted_join(rows, spark.range(3).selectExpr("id AS key", "'x' AS fact"), ["key"]))
+    assert sum(sizes) == 4_000 and max(sizes) < 1_500
+
+
+@pytest.mark.parametrize(("n_left", "n_right"), [(2_000, 2_000), (10, 400_000)])
+def test_pairs_of_a_hot_key_are_spread_over_tasks(spark, n_left, n_right):
+    left = spark.range(-50, n_left).selectExpr("nullif(least(id, 0), -7) AS key", "id AS a")
+    right = spark.range(-80, n_right).selectExpr("nullif(least(id, 0), -7) AS key", "id AS b")
+    tiled, digest = joins.tiled_join(left, right, ["key"]), ("count(*)", "bit_xor(xxhash64(key, a, b))")
+    assert tiled.selectExpr(*digest).first() == left.join(right, "key").selectExpr(*digest).first()
+    assert max(task_sizes(tiled)) <= n_left * n_right / 4
+
+
 def test_few_but_long_rows_are_not_broadcast(spark, monkeypatch):
     table = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 10_000))
     assert joins.Lookup.of(table, ["id"]).is_small
@@ -81,8 +101,9 @@ def test_a_table_too_large_to_collect_is_refused(spark):
         collect_bounded(spark.range(6), "things", limit=5)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
