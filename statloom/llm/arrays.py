@@ -56,6 +56,11 @@ def hash_columns(columns: Iterable[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` consecutive values."""
+    return hash_columns(words[place : max(len(words) - width + 1, 0) + place] for place in range(width))
+
+
 def hamming_ball(bits: Iterable[int], radius: int) -> np.ndarray:
     """Every mask that sets at most ``radius`` of the given bit positions."""
     singles = [1 << bit for bit in bits]

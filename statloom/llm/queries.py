@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.llm.batches import utf8
 from statloom.llm.decontamination import find_contamination
 from statloom.llm.language_id import LanguageModel
+from statloom.llm.language_model import NgramModel
+from statloom.llm.line_dedup import LineIndex
 from statloom.llm.packing import pack_documents
+from statloom.llm.passage_dedup import find_passages, remove_passages
+from statloom.llm.simhash import SimHash
 from statloom.llm.tables import documents, in_fold, read_table
 from statloom.llm.token_counts import count_tokens
 from statloom.llm.tokenizing import load_tokenizer
+from statloom.llm.toxicity import ToxicityModel
+from statloom.llm.vector_search import VectorIndex
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -42,11 +49,65 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def perplexity_scores(spark: SparkSession, data_dir: str, order: int = 3, model_dir: str | None = None) -> DataFrame:
+    """The probability of every document under a Kneser-Ney model of six sevenths of them."""
+    docs, held_out = documents(spark, data_dir), in_fold(2, 7)
+    model = NgramModel.fit(docs.where(~held_out), order, model_dir)
+    train_tokens = F.lit(model.n_tokens).cast("bigint").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` largest inner products of every twentieth embedding with all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k)
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the smallest id among its near duplicates."""
+    components = SimHash().components(documents(spark, data_dir))
+    return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in cost-balanced sequences of 4,096 tokens."""
     return training_pieces(documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a grammar tuned on four fifths of the labels."""
+    scored = toxicity_model(spark, data_dir).score(documents(spark, data_dir))
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted", "n_clauses")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its passages of 50 words or more that an earlier one has, and a digest of the rest."""
+    docs = documents(spark, data_dir)
+    return remove_passages(docs, find_passages(docs)).select(
+        "doc_id",
+        (F.col("n_removed") > 0).alias("has_repeat"),
+        "n_removed",
+        F.sort_array(F.array_distinct("passages.source_id")).alias("source_doc_ids"),
+        "passages",
+        F.sha2(utf8("kept_text"), 256).alias("kept_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """How many lines of every document an earlier one has, and a digest of the others."""
+    docs = documents(spark, data_dir)
+    report = LineIndex.build(docs, folder=index_dir).report(docs)
+    return report.select("doc_id", "n_lines", "n_dropped", F.sha2(utf8("kept_text"), 256).alias("kept_sha256"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of the labelled documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(0, 5))
+    return ToxicityModel.fit(documents(spark, data_dir), labels)
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` packed with the production tokenizer, with a checksum of each piece's ids."""
     pieces = pack_documents(docs, load_tokenizer(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)

@@ -1,0 +1,41 @@
+"""Intermediate tables of one run, in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
+
+from statloom.plans.lineage import shared_folder
+from statloom.sources.output import Output
+
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each job when it ends, not whenever its plan is garbage collected."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores a frame as Parquet, which for many narrow rows is far cheaper than a checkpoint.
+
+    The tables lie in a new folder that is removed on leaving, so materialize what has to outlive them.
+    """
+    out, numbers = Output(spark, "scratch", f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"), count()
+    try:
+        with releasing_shuffles(spark):
+            yield lambda df: out.write(f"step-{next(numbers)}", df)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(out.folder)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
