@@ -13,6 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streams that remember every key would outgrow the default state store, which lives on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterative fits checkpoint often; Spark removes a checkpoint once no frame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Many small jobs repeat the same generated code, which is compiled only once with these three.

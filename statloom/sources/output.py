@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +35,25 @@ class Output:
 
     def has(self, name: str) -> bool:
         """Whether an earlier run finished writing the table ``name``."""
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS")
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+        return self._exists(f"{name}/_SUCCESS")
+
+    def finished(self, folder: str) -> list[str]:
+        """The names of the finished tables directly below ``folder``, which must exist."""
+        names = (status.getPath().getName() for status in self._files.listStatus(self._hadoop_path(folder)))
+        return [name for name in names if self.has(f"{folder}/{name}")]
+
+    def once(self, name: str, write: Callable[[str], object]) -> str:
+        """The folder that ``write`` has filled, in this run or an earlier one.
+
+        An attempt counts only once a marker has followed all its parts. One that was cut short is left as it
+        is, and the next gets a folder of its own: ``name``, then ``name-2`` and so on.
+        """
+        attempts = (f"{name}-{number}" if number > 1 else name for number in count(1))
+        attempt = next(own for own in attempts if not self._exists(own) or self._exists(f"{own}/_COMPLETE"))
+        if not self._exists(attempt):
+            write(self.path(attempt))
+            self._files.createNewFile(self._hadoop_path(f"{attempt}/_COMPLETE"))
+        return self.path(attempt)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps need not compute it again."""
@@ -53,3 +71,13 @@ class Output:
             (table if isinstance(table, DataFrame) else table()).write.parquet(self.path(name))
 
         concurrently(self.spark, *(partial(build_and_write, name, table) for name, table in tables.items()))
+
+    @property
+    def _files(self):
+        return self._hadoop_path("").getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _hadoop_path(self, name: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+
+    def _exists(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(name))

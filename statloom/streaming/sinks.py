@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ class UpsertTable:
     An upsert writes only the rows that changed, so its cost does not depend on the size of the table.
     A reader takes each key's row with the highest ``version`` from the last snapshot and the changes
     since. A batch replayed after a failure writes the same versions again, which readers cannot tell.
+    Earlier snapshots and their changes are never read again, so a retention policy may remove them.
     """
 
     out: Output
@@ -55,7 +55,7 @@ class UpsertTable:
         if not self.out.has(self._changes):
             return small_frame(self.out.spark, [], stored)
         reader = self.out.spark.read.schema(stored)
-        latest = next(number for number in count() if not self.out.has(self._snapshot(number + 1)))
+        latest = max(int(table.partition("snapshot-")[2] or 0) for table in self.out.finished(self.name))
         rows = reader.parquet(self.out.path(self._changes)).where(F.col(BATCH) >= latest * BATCHES_PER_SNAPSHOT)
         if latest:
             rows = rows.unionByName(reader.parquet(self.out.path(self._snapshot(latest))))

@@ -126,11 +126,12 @@ def churn_bayes_stream_update(
     to bring ``level_counts`` up to date with the files added since.
     """
     out = Output(spark, "churn_bayes_stream_update", out_dir)
-    if not out.has("charge_edges"):
-        out.write(
-            "charge_edges", small_frame(spark, [[charge_edges(CUSTOMERS.read(spark, data_dir))]], "edges array<double>")
-        )
-    (edges,) = spark.read.parquet(out.path("charge_edges")).first()
+
+    def save_edges(folder: str) -> None:
+        edges = charge_edges(CUSTOMERS.read(spark, data_dir))
+        small_frame(spark, [[edges]], "edges array<double>").write.parquet(folder)
+
+    (edges,) = spark.read.parquet(out.once("charge_edges", save_edges)).first()
     arrivals = labelled(bayes_features(CUSTOMERS.read_stream(spark, data_dir, files_per_batch), edges))
     changes = level_counts(first_arrivals(arrivals, [KEY]), BAYES_FEATURES, churned())
     counts = upsert_stream(changes, out, "level_counts", ["model", "feature", "level"])

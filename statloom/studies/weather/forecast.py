@@ -146,9 +146,11 @@ def weather_stream_forecast(
     holds no state and no report is too late. Reports with bad dates go to ``quarantine``.
     """
     out = Output(spark, "weather_stream_forecast", out_dir)
-    if not out.has("model"):
-        out.write("model", History.read(spark, data_dir).forecast(LEADING_COMPONENTS).table(spark))
-    model = LinearModel.from_table(spark.read.parquet(out.path("model")))
+
+    def save_model(folder: str) -> None:
+        History.read(spark, data_dir).forecast(LEADING_COMPONENTS).table(spark).write.parquet(folder)
+
+    model = LinearModel.from_table(spark.read.parquet(out.once("model", save_model)))
 
     reports, day = REPORTS.read_stream(spark, data_dir, files_per_batch), parse_date(F.col(DATE))
     forecasts = reports.where(day.isNotNull()).select(

@@ -17,3 +17,12 @@ def test_upserts_survive_replays_and_snapshots(spark, tmp_path, monkeypatch):
     assert out.has("by_arrival/snapshot-1")
     assert sorted(by_arrival.read().collect()) == [(1, 4), (2, 9), (3, 1)]
     assert sorted(by_revision.read().collect()) == [(1, 5), (2, 9), (3, 1)]
+
+
+def test_the_latest_snapshot_is_found_without_the_earlier_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
+    out, rows = Output(spark, "test", tmp_path), to_spark(spark, {"key": [1, 2], sinks.BATCH: [0, 5]}, 1)
+    out.write("table/snapshot-3", rows)
+    table = sinks.UpsertTable(out, "table", rows.select("key").schema, ["key"])
+    table.upsert(to_spark(spark, {"key": [3]}, 1), 6)
+    assert sorted(table.read().collect()) == [(1,), (2,), (3,)]
