@@ -3,13 +3,16 @@
 Rows with the same features are interchangeable for this model, so they are first counted per pattern.
 Drawing rows with replacement is then a multinomial draw over the patterns, and shuffling labels a
 hypergeometric one. Both are exact, and after the one pass that counts patterns their cost does not
-depend on the number of rows.
+depend on the number of rows. Tasks work on a bucket of patterns and a batch of fits at a time, and the
+fitted tables stay on the executors, so neither many patterns nor many levels fill any one place.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +22,24 @@ from pyspark.sql import functions as F
 from statloom.functions.literals import quoted
 from statloom.functions.randomness import DEFAULT_SEED
 from statloom.operators.curves import area_under_roc, class_sums
-from statloom.operators.encoding import MAX_DENSE_COLUMNS, Design
+from statloom.operators.encoding import Design
 from statloom.operators.metrics import with_rates
-from statloom.operators.resampling import REPLICATES, percentile_interval
+from statloom.operators.resampling import (
+    REPLICATES,
+    draw_with_replacement,
+    draw_without_replacement,
+    percentile_interval,
+)
 from statloom.operators.reshape import long_levels
-from statloom.plans.frames import collect_bounded, small_frame, task_count
+from statloom.plans.frames import small_frame, task_count
 from statloom.plans.lineage import materialize
-from statloom.plans.partials import Partials, collect_arrays, matrix, partial_arrays
+from statloom.plans.partials import Key, Partials, finish_arrays, partial_arrays
 
-PATTERNS_PER_BUCKET = 500
-MAX_BUCKETS = 4_096
-CHUNK_CELLS = 1_000_000
+PATTERNS_PER_BUCKET, BUCKETS_PER_TASK = 20_000, 16
+CELLS_PER_BATCH = 1_000_000
 
-FITS = "model int, kind string, replicate int, n_train bigint, n_positive bigint"
+_CLASS_COUNTS = ("_yes", "_no", "positives", "negatives")
+_SCORES = "kind string, replicate int, n_train bigint, n_test bigint, n_positive bigint, auc double, kappa double"
 
 
 def refit_scores(
@@ -57,23 +65,37 @@ def refit_scores(
             F.count_if(~trains & ~actual).alias("negatives"),
         )
     )
-    training, n_patterns = patterns.where("_yes + _no > 0"), patterns.count()
-    design = _all_levels(training, features)
-    tables = _resampled_tables(training, features, design, n_patterns, replicates, seed)
-    kinds = [("observed", 0)] + [(kind, r) for kind in ("bootstrap", "permutation") for r in range(1, replicates + 1)]
-    sizes = tables[:, :, -1].astype(int).tolist()
-    fits = small_frame(spark, [(i, *kinds[i], yes + no, yes) for i, (yes, no) in enumerate(sizes)], FITS)
-
-    counts = _score_counts(
-        patterns.where("positives + negatives > 0"), design, _log_odds(tables, design, laplace), n_patterns
-    )
+    n_patterns = patterns.count()
+    sizes = np.zeros((n_patterns // PATTERNS_PER_BUCKET + 1, 2), np.int64)
+    buckets = patterns.withColumn("_bucket", F.pmod(F.hash(*map(quoted, features)), F.lit(len(sizes)))).groupBy("_bucket")
+    for bucket, yes, no in buckets.sum("_yes", "_no").collect():
+        sizes[bucket] = yes, no
+    if not sizes.any():
+        return small_frame(spark, [], _SCORES)
+    design = _all_levels(patterns.where("_yes + _no > 0"), features)
+    starts, n_fits = np.cumsum([0, *(len(levels) + 1 for _, levels in design.dummies)]), 2 * replicates + 1
+    n_batches = task_count(spark, n_fits, least_rows=20, most_rows=max(CELLS_PER_BATCH // starts[-1], 1))
+
+    def pack(bucket: pa.Table) -> pa.Table:
+        (rows,) = bucket.sort_by([(name, "ascending") for name in features]).combine_chunks().to_batches()
+        cells = np.vstack([*(rows[name].to_numpy() for name in _CLASS_COUNTS), design.level_codes(rows) + starts[:-1, None]])
+        return pa.table({"bucket": rows["_bucket"][:1], "cells": [cells.tobytes()]})
+
+    packed = materialize(buckets.applyInArrow(pack, "bucket int, cells binary"))
+    fits, counts = _fit_and_score(packed, _Refits(sizes, starts, replicates, n_batches, laplace, seed))
     predicted = F.col("threshold") >= math.log(cutoff / (1 - cutoff))
     cells = {"tp": (predicted, "positives"), "fp": (predicted, "negatives")}
     cells |= {"fn": (~predicted, "positives"), "tn": (~predicted, "negatives")}
     confusion = [F.sum(side.cast("int") * F.col(kind)).alias(name) for name, (side, kind) in cells.items()]
     scores = with_rates(area_under_roc(counts, ["model"], n_patterns, also=confusion))
     return fits.join(F.broadcast(scores), "model", "left").selectExpr(
-        "kind", "replicate", "n_train", "coalesce(tp + fp + fn + tn, 0) AS n_test", "n_positive", "auc", "kappa"
+        f"CASE WHEN model = 0 THEN 'observed' WHEN model <= {replicates} THEN 'bootstrap' ELSE 'permutation' END AS kind",
+        f"int(if(model <= {replicates}, model, model - {replicates})) AS replicate",
+        f"{sizes.sum()}L AS n_train",
+        "coalesce(tp + fp + fn + tn, 0) AS n_test",
+        "n_positive",
+        "auc",
+        "kappa",
     )
 
 
@@ -97,101 +119,96 @@ def refit_summary(scores: DataFrame) -> DataFrame:
     return tests.join(F.broadcast(percentile_interval(long.where("kind = 'bootstrap'"), "score", ["metric"])), "metric")
 
 
-def draw_without_replacement(generator: np.random.Generator, sizes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Per entry of ``wanted``, how many rows of each cell fall in a uniform subset of exactly that size.
+@dataclass(frozen=True)
+class _Refits:
+    """The observed fit 0, the bootstrap fits and the permutation fits, dealt in turn to ``n_batches`` batches.
 
-    NumPy's hypergeometric draws stop at a billion rows. Beyond that, rows are taken, or given back, by
-    coin flips until the total is right; no step favours any row, so the subset is uniform.
+    ``sizes`` has each bucket's positive and negative training rows. From ``starts`` on, each feature has a slot
+    per level and a last one, without evidence, for all other values.
     """
-    if sizes.sum() < 10**9:
-        return np.array([generator.multivariate_hypergeometric(sizes, size) for size in wanted])
-    taken = np.zeros((len(wanted), len(sizes)), np.int64)
-    unfinished = np.arange(len(wanted))
-    while (unfinished := unfinished[taken[unfinished].sum(axis=1) != wanted[unfinished]]).size:
-        gap = (wanted[unfinished] - taken[unfinished].sum(axis=1))[:, None]
-        pool = np.where(gap > 0, sizes - taken[unfinished], taken[unfinished])
-        taken[unfinished] += np.sign(gap) * generator.binomial(pool, np.abs(gap) / pool.sum(axis=1, keepdims=True))
-    return taken
+
+    sizes: np.ndarray
+    starts: np.ndarray
+    replicates: int
+    n_batches: int
+    laplace: float
+    seed: int
+
+    def tables(self, work: pa.RecordBatch) -> Partials:
+        """What each bucket adds to a batch's counts by fit, class and slot."""
+        for batch, bucket, cells in zip(work["batch"].to_pylist(), work["bucket"].to_pylist(), work["cells"]):
+            counts, _, slots = self._unpack(cells)
+            resamples = (self._resample(fit, bucket, counts) for fit in self._fits(batch))
+            tables = [
+                [np.bincount(slots.ravel(), np.tile(side, len(slots)), self.starts[-1]) for side in resample]
+                for resample in resamples
+            ]
+            yield (batch,), np.array(tables)
+
+    def models(self, key: Key, tables: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """A batch's fits as one row. Its ``cells`` hold each fit's evidence per slot, followed by its prior."""
+        logs, classes = np.zeros_like(tables), tables[:, :, : self.starts[1]].sum(axis=2)
+        with np.errstate(divide="ignore"):
+            for start, stop in pairwise(self.starts):
+                smoothed = tables[:, :, start : stop - 1] + self.laplace
+                logs[:, :, start : stop - 1] = np.log(smoothed / smoothed.sum(axis=2, keepdims=True))
+            logs = np.dstack([logs, np.log(classes)])
+        n_positive = [classes[:, 0].astype(np.int64)]
+        yield pa.record_batch({"batch": np.int32(key), "n_positive": n_positive, "cells": [(logs[:, 0] - logs[:, 1]).tobytes()]})
+
+    def scores(self, work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The test rows of each class per fit and distinct score. A batch's models come before its buckets."""
+        for batch, bucket, cells in (row for rows in work for row in zip(*rows.select(["batch", "bucket", "cells"]).columns)):
+            if not bucket.is_valid:
+                models = np.frombuffer(cells.as_buffer()).reshape(-1, self.starts[-1] + 1)
+                continue
+            _, tested, slots = self._unpack(cells)
+            tested, slots = tested[:, tested.any(axis=0)], slots[:, tested.any(axis=0)]
+            for fit, log_odds in zip(self._fits(batch.as_py()), models):
+                # Adding a pattern's terms one by one keeps equal scores exactly equal.
+                scores, which = np.unique(sum(log_odds[slots], log_odds[-1]), return_inverse=True)
+                positives, negatives = (np.bincount(which, side).astype(np.int64) for side in tested)
+                counts = {"threshold": scores, "positives": positives, "negatives": negatives}
+                yield pa.record_batch({"model": np.full(len(scores), fit, np.int32), **counts})
+
+    def _fits(self, batch: int) -> range:
+        return range(batch, 2 * self.replicates + 1, self.n_batches)
+
+    def _unpack(self, cells: pa.BinaryScalar) -> list[np.ndarray]:
+        """Per pattern of a bucket, its training rows by class, its test rows by class, and its slots."""
+        return np.split(np.frombuffer(cells.as_buffer(), np.int64).reshape(len(self.starts) + 3, -1), [2, 4])
+
+    def _resample(self, fit: int, bucket: int, counts: np.ndarray) -> np.ndarray:
+        """A bucket's rows by class and pattern in one fit. Draws are shared out over the buckets, then within each."""
+        if not fit:
+            return counts
+        shared, own = (np.random.default_rng([self.seed, fit, stream]) for stream in (0, bucket + 1))
+        rows = self.sizes.sum(axis=1)
+        if fit <= self.replicates:
+            n_draws = draw_with_replacement(shared, rows, rows.sum())[bucket]
+            return draw_with_replacement(own, counts.ravel(), n_draws).reshape(counts.shape)
+        n_yes = draw_without_replacement(shared, rows, self.sizes[:, 0].sum())[bucket]
+        yes = draw_without_replacement(own, counts.sum(axis=0), n_yes)
+        return np.array([yes, counts.sum(axis=0) - yes])
+
+
+def _fit_and_score(buckets: DataFrame, refits: _Refits) -> tuple[DataFrame, DataFrame]:
+    """Each fit's ``model`` number and ``n_positive``, and its test rows per distinct score."""
+    n_lanes = math.ceil(len(refits.sizes) / BUCKETS_PER_TASK)
+    tasks, task = refits.n_batches * n_lanes, F.col("batch") * n_lanes + F.col("lane")
+    work = buckets.selectExpr("*", f"bucket % {n_lanes} AS lane", f"explode(sequence(0, {refits.n_batches - 1})) AS batch")
+    tables = partial_arrays(work.repartitionById(tasks, task), refits.tables)
+    schema = "batch int, n_positive array<bigint>, cells binary"
+    models = materialize(finish_arrays(tables, refits.models, schema, tasks=refits.n_batches, copies=n_lanes))
+
+    copies = models.selectExpr("int(NULL) AS bucket", "cells", f"explode(sequence(0, {n_lanes - 1})) AS lane", "batch")
+    met = work.unionByName(copies).repartitionById(tasks, task).sortWithinPartitions("bucket")
+    scored = met.mapInArrow(refits.scores, "model int, threshold double, positives bigint, negatives bigint")
+    fits = models.select("batch", F.posexplode("n_positive").alias("at", "n_positive"))
+    numbered = fits.selectExpr(f"batch + at * {refits.n_batches} AS model", "n_positive")
+    return numbered, scored.repartition(tasks, "model").groupBy("model", "threshold").agg(*class_sums())
 
 
 def _all_levels(training: DataFrame, features: Sequence[str]) -> Design:
-    found = sorted(collect_bounded(long_levels(training, features).dropna().distinct(), "levels", MAX_DENSE_COLUMNS))
+    found = sorted(long_levels(training, features).dropna().distinct().collect())
     return Design((), tuple((name, tuple(level for column, level in found if column == name)) for name in features))
-
-
-def _indicators(design: Design, patterns: pa.RecordBatch) -> np.ndarray:
-    """One column per level, and a last one of ones that stands for the class as a whole."""
-    return np.column_stack([design.dense(patterns), np.ones(patterns.num_rows)])
-
-
-def _resampled_tables(
-    training: DataFrame, features: Sequence[str], design: Design, n_patterns: int, replicates: int, seed: int
-) -> np.ndarray:
-    """Counts by fit, class and level. Draws are shared out over buckets of patterns, then within each."""
-    n_buckets = min(MAX_BUCKETS, n_patterns // PATTERNS_PER_BUCKET + 1)
-    buckets = training.groupBy(F.pmod(F.hash(*map(quoted, features)), F.lit(n_buckets)).alias("bucket"))
-    sizes = np.zeros((n_buckets, 2), np.int64)
-    for bucket, yes, no in buckets.sum("_yes", "_no").collect():
-        sizes[bucket] = yes, no
-    if not sizes.any():
-        return np.zeros((0, 2, len(design.names) + 1))
-    generator, rows = np.random.default_rng([seed]), sizes.sum(axis=1)
-    draws = generator.multinomial(rows.sum(), rows / rows.sum(), replicates)
-    labels = draw_without_replacement(generator, rows, np.full(replicates, sizes[:, 0].sum()))
-
-    def summarize(batch: pa.RecordBatch) -> Partials:
-        for bucket, members in zip(batch["bucket"].to_pylist(), batch["patterns"]):
-            patterns = pa.RecordBatch.from_struct_array(members.values)
-            own = np.random.default_rng([seed, bucket + 1])
-            yield (0,), _bucket_tables(own, patterns, design, draws[:, bucket], labels[:, bucket])
-
-    tasks = task_count(training.sparkSession, n_buckets, least_rows=1, most_rows=8)
-    gathered = buckets.agg(
-        F.sort_array(F.collect_list(F.struct(*map(quoted, features), "_yes", "_no"))).alias("patterns")
-    )
-    return collect_arrays(partial_arrays(gathered.repartitionById(tasks, "bucket"), summarize), copies=tasks)[(0,)]
-
-
-def _bucket_tables(
-    generator: np.random.Generator, patterns: pa.RecordBatch, design: Design, draws: np.ndarray, labels: np.ndarray
-) -> np.ndarray:
-    counts, indicators = matrix(patterns, ["_yes", "_no"]).T.astype(np.int64), _indicators(design, patterns)
-    sizes = counts.sum(axis=0)
-    chunks = min(math.ceil(len(draws) * counts.size / CHUNK_CELLS), len(draws))
-    tables = [(counts @ indicators)[None]]
-    for wanted in np.array_split(draws, chunks):
-        tables.append(
-            generator.multinomial(wanted, counts.ravel() / sizes.sum()).reshape(-1, *counts.shape) @ indicators
-        )
-    for wanted in np.array_split(labels, chunks):
-        yes = draw_without_replacement(generator, sizes, wanted)
-        tables.append(np.stack([yes, sizes - yes], axis=1) @ indicators)
-    return np.concatenate(tables)
-
-
-def _log_odds(tables: np.ndarray, design: Design, laplace: float) -> np.ndarray:
-    """Per fit, the evidence of every level, followed by the prior."""
-    *per_feature, classes = np.split(tables, np.cumsum([len(levels) for _, levels in design.dummies]), axis=2)
-    probabilities = [(counts + laplace) / (counts + laplace).sum(axis=2, keepdims=True) for counts in per_feature]
-    with np.errstate(divide="ignore"):
-        logs = np.log(np.concatenate([*probabilities, classes], axis=2))
-    return logs[:, 0] - logs[:, 1]
-
-
-def _score_counts(test: DataFrame, design: Design, log_odds: np.ndarray, n_patterns: int) -> DataFrame:
-    """The test rows of each class per fit and distinct score."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = CHUNK_CELLS // max(len(log_odds), 1) + 1
-        for patterns in (batch.slice(start, step) for batch in batches for start in range(0, batch.num_rows, step)):
-            # Adding a pattern's terms one by one keeps equal scores exactly equal, which a matrix product would not.
-            scores = np.array([log_odds[:, present].sum(axis=1) for present in _indicators(design, patterns) > 0])
-            counts = {name: np.repeat(patterns[name].to_numpy(), len(log_odds)) for name in ("positives", "negatives")}
-            models = np.tile(np.arange(len(log_odds), dtype=np.int32), patterns.num_rows)
-            yield pa.record_batch({"model": models, "threshold": scores.ravel(), **counts})
-
-    tasks = task_count(test.sparkSession, n_patterns * len(log_odds), least_rows=100_000, most_rows=10_000_000)
-    scored = test.repartition(tasks).mapInArrow(
-        score, "model int, threshold double, positives bigint, negatives bigint"
-    )
-    return scored.repartition(tasks, "model").groupBy("model", "threshold").agg(*class_sums())

@@ -30,8 +30,13 @@ CHUNK_ROWS = 2_048
 WeightedSums = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def draw_counts(entropy: Sequence[int], n_rows: int, n_draws: int, replicates: int, rows: range) -> np.ndarray:
-    """How often each replicate draws each of ``rows`` in ``n_draws`` uniform draws from all ``n_rows``."""
+def draw_counts(
+    entropy: Sequence[int], n_rows: int, n_draws: int, replicates: int, rows: range, undivided: int = UNDIVIDED_ROWS
+) -> np.ndarray:
+    """How often each replicate draws each of ``rows`` in ``n_draws`` uniform draws from all ``n_rows``.
+
+    Within a range of at most ``undivided`` rows, which may be up to 65,536, draws are made one by one.
+    """
     counts = np.empty((replicates, len(rows)))
     pending = [(0, n_rows, np.full(replicates, n_draws))]
     while pending:
@@ -40,7 +45,7 @@ def draw_counts(entropy: Sequence[int], n_rows: int, n_draws: int, replicates: i
         if start >= stop:
             continue
         generator, width = np.random.default_rng([*entropy, low, high]), high - low
-        if width > UNDIVIDED_ROWS:
+        if width > undivided:
             lower = generator.binomial(draws, width // 2 / width)
             pending += [(low, low + width // 2, lower), (low + width // 2, high, draws - lower)]
             continue
@@ -69,6 +74,26 @@ def block_draw_counts(entropy: Sequence[int], n_rows: int, length: int, replicat
     return counts
 
 
+def draw_without_replacement(generator: np.random.Generator, sizes: np.ndarray, wanted: int) -> np.ndarray:
+    """How many rows of each cell fall in a uniform subset of exactly ``wanted`` rows.
+
+    NumPy's hypergeometric draws stop at a billion rows. Beyond that, rows are taken, or given back, by
+    coin flips until the total is right; no step favours any row, so the subset is uniform.
+    """
+    if sizes.sum() < 10**9:
+        return generator.multivariate_hypergeometric(sizes, wanted)
+    taken = np.zeros(len(sizes), np.int64)
+    while gap := wanted - taken.sum():
+        pool = sizes - taken if gap > 0 else taken
+        taken += np.sign(gap) * generator.binomial(pool, abs(gap) / pool.sum())
+    return taken
+
+
+def draw_with_replacement(generator: np.random.Generator, sizes: np.ndarray, wanted: int) -> np.ndarray:
+    """How many of ``wanted`` uniform draws from all rows fall in each cell."""
+    return generator.multinomial(wanted, sizes / sizes.sum()) if wanted else np.zeros(len(sizes), np.int64)
+
+
 def bootstrap_sums(
     df: DataFrame,
     key: Sequence[str],
@@ -164,24 +189,11 @@ def block_resample(df: DataFrame, series: str, time: str, length: int, seed: int
     return slots.join(sources, [series, "source"]).drop("source", "n_rows")
 
 
-def deal_columns(
-    df: DataFrame, key: Sequence[str], columns: Sequence[str], deals: int = 1, seed: int = DEFAULT_SEED
-) -> tuple[DataFrame, int]:
-    """Put the values of each column in an independent random order, ``deals`` times over.
-
-    Returns (``deal``, ``column_no``, ``slot``, key, ``value``) rows, all numbered from 0, and the number of slots.
-    """
-    values = df.select(*key, F.posexplode(F.array(*map(finite, columns))).alias("column_no", "value"))
-    dealt = values.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(deals - 1))))
-    hashed = dealt.withColumn("_bits", random_bits(seed, "deal", "deal", "column_no", *key))
-    numbered, n_values = number_rows(hashed, ["deal", "column_no", "_bits", *key], "slot")
-    n_slots = n_values // (deals * len(columns))
-    return numbered.withColumn("slot", (F.col("slot") - 1) % max(n_slots, 1)).drop("_bits"), n_slots
-
-
 def permute_columns(df: DataFrame, key: str, columns: Sequence[str], seed: int = DEFAULT_SEED) -> DataFrame:
     """Shuffle each column independently over all rows: (key, ``column_name``, ``source_key``, ``value``)."""
-    dealt, _ = deal_columns(df, [key], columns, seed=seed)
-    seats, _ = number_rows(df.select(key), [key])
-    landed = dealt.withColumnRenamed(key, "source_key").join(seats, F.col("slot") == F.col("position") - 1)
+    values = df.select(key, F.posexplode(F.array(*map(finite, columns))).alias("column_no", "value"))
+    dealt, _ = number_rows(values, ["column_no", random_bits(seed, "deal", "column_no", key), key], "slot")
+    seats, n_rows = number_rows(df.select(key), [key])
+    seated = (F.col("slot") - 1) % max(n_rows, 1) == F.col("position") - 1
+    landed = dealt.withColumnRenamed(key, "source_key").join(seats, seated)
     return landed.select(key, F.lit(list(columns))[F.col("column_no")].alias("column_name"), "source_key", "value")

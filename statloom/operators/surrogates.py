@@ -17,12 +17,14 @@ from statloom.functions.numeric import vector
 from statloom.operators.linear import LinearModel
 from statloom.operators.moments import Moments, grouped_moments, pair_products, product_moments, table_moments
 from statloom.operators.penalized import sparse_lasso
-from statloom.plans.frames import task_count
+from statloom.plans.frames import collect_bounded, small_frame, task_count
 from statloom.plans.lineage import materialize
 from statloom.plans.partials import Partials, collect_arrays, from_lists, partial_arrays, rows_by_group, to_lists
 
 # A weight or standardised variance below this is rounding error left over from a difference of sums.
 NOISE = 1e-11
+FEW_CASES = 100
+_SUMS = "feature_no int, value double, sums array<double>"
 
 
 def matching_surrogate(
@@ -54,7 +56,32 @@ def gower_surrogates(
     """
     overall = table_moments(training, [*features, target])
     cases = materialize(cases.where(F.lit(overall.n > 0)).select(key, vector(features).alias("values")))
+    return _fit_cases(_distance_sums(training, cases, key, overall), key, cases.count(), overall, most_terms)
 
+
+def few_gower_surrogates(
+    training: DataFrame, cases: DataFrame, key: str, features: Sequence[str], target: str, most_terms: int = 5
+) -> DataFrame:
+    """:func:`gower_surrogates` for a handful of cases, whose weighted moments take one plain pass and no sort."""
+    overall = table_moments(training, [*features, target])
+    listed = collect_bounded(cases.select(key, vector(features)), "cases", FEW_CASES) if overall.n else []
+
+    def summarize(batch: pa.RecordBatch) -> Partials:
+        values, products = _products(batch, overall)
+        for number, (_, case) in enumerate(listed):
+            yield (number,), np.abs(values[:, :-1] - case).T @ products
+
+    totals = collect_arrays(partial_arrays(training.select(vector(overall.names).alias("values")), summarize))
+    rows = [
+        (case_key, feature_no, value, totals[number,][feature_no])
+        for number, (case_key, case) in enumerate(listed)
+        for feature_no, value in enumerate(case)
+    ]
+    sums = small_frame(cases.sparkSession, rows, f"{key} {dict(cases.dtypes)[key]}, {_SUMS}")
+    return _fit_cases(sums, key, len(listed), overall, most_terms)
+
+
+def _fit_cases(distance_sums: DataFrame, key: str, n_cases: int, overall: Moments, most_terms: int) -> DataFrame:
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             fits = pa.RecordBatch.from_pylist(
@@ -62,15 +89,14 @@ def gower_surrogates(
             )
             yield fits.add_column(0, key, batch[key])
 
-    tasks = task_count(cases.sparkSession, cases.count(), least_rows=10, most_rows=10_000)
+    tasks = task_count(distance_sums.sparkSession, n_cases, least_rows=10, most_rows=10_000)
     schema = (
-        f"{key} {dict(cases.dtypes)[key]}, intercept double, prediction double, lambda double, r2 double,"
+        f"{key} {dict(distance_sums.dtypes)[key]}, intercept double, prediction double, lambda double, r2 double,"
         " feature_value array<double>, coefficient array<double>"
     )
-    terms = F.inline(F.arrays_zip(F.lit(list(features)).alias("feature"), "feature_value", "coefficient"))
+    terms = F.inline(F.arrays_zip(F.lit(list(overall.names[:-1])).alias("feature"), "feature_value", "coefficient"))
     return (
-        _distance_sums(training, cases, key, overall)
-        .repartition(tasks, key)
+        distance_sums.repartition(tasks, key)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("feature_no", "value", "sums"))).alias("parts"))
         .mapInArrow(fit, schema)
@@ -145,26 +171,31 @@ def _distance_sums(training: DataFrame, cases: DataFrame, key: str, overall: Mom
             found = run.rows.select([key, "feature_no", "value"]).filter(run.is_case)
             yield found.append_column("sums", to_lists(run.values[run.is_case] * plain - by_value))
 
-    schema = f"{key} {dict(cases.dtypes)[key]}, feature_no int, value double, sums array<double>"
-    return merged.mapInArrow(read_off, schema)
+    return merged.mapInArrow(read_off, f"{key} {dict(cases.dtypes)[key]}, {_SUMS}")
+
+
+def _products(batch: pa.RecordBatch, overall: Moments) -> tuple[np.ndarray, np.ndarray]:
+    """The complete rows of a batch, and the pairwise products of their standardised values."""
+    values = from_lists(batch["values"], len(overall.names))
+    values = values[np.isfinite(values).all(axis=1)]
+    return values, pair_products((values - overall.mean) / _unit(overall))
 
 
 def _products_per_value(training: DataFrame, overall: Moments) -> DataFrame:
-    """The rows' products summed within each batch per feature and distinct value."""
+    """The rows' products summed per feature and distinct value, first within each batch."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = from_lists(batch["values"], len(overall.names))
-            values = values[np.isfinite(values).all(axis=1)]
-            products = pair_products((values - overall.mean) / _unit(overall))
+            values, products = _products(batch, overall)
             for feature_no, column in enumerate(values.T[:-1]):
                 order = column.argsort()
                 distinct, starts = np.unique(column[order], return_index=True)
                 numbers, sums = np.full(len(starts), feature_no, np.int32), np.add.reduceat(products[order], starts)
                 yield pa.record_batch({"feature_no": numbers, "value": distinct, "sums": to_lists(sums)})
 
-    rows = training.select(vector(overall.names).alias("values"))
-    return materialize(rows.mapInArrow(add_up, "feature_no int, value double, sums array<double>"))
+    partial = training.select(vector(overall.names).alias("values")).mapInArrow(add_up, _SUMS)
+    totals = ", ".join(f"sum(sums[{at}])" for at in range(math.comb(len(overall.names) + 2, 2)))
+    return partial.groupBy("feature_no", "value").agg(F.expr(f"array({totals}) AS sums"))
 
 
 class _Run(NamedTuple):

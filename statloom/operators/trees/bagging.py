@@ -1,14 +1,14 @@
 """Growing the trees of a random forest together, one level per pass.
 
 Tasks histogram their rows for every open node, the histograms are totalled per tree on the executors,
-and only the chosen splits come back. A tree's bootstrap sample is a Poisson weight per row, hashed from
-the row's key, so samples are never stored and any later job can tell which trees a row is out of bag for.
+and only the chosen splits come back. A tree's bootstrap sample is exactly n draws from the numbered rows.
+Any task can work out the draws of its own rows from the seed, so samples are never stored.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.randomness import further_bits
+from statloom.functions.randomness import random_bits
 from statloom.operators.encoding import Design
-from statloom.operators.trees.blocks import Bins, Block, pack_blocks, unpack
+from statloom.operators.resampling import draw_counts
+from statloom.operators.trees.blocks import BLOCKS, Bins, Block, copy_blocks, unpack
 from statloom.operators.trees.cuts import GAIN_TOLERANCE
-from statloom.operators.trees.ensemble import Ensemble, lowest_nodes
+from statloom.operators.trees.ensemble import NO_SPLIT, Ensemble, Nodes, Voters
 from statloom.plans.frames import task_count
 from statloom.plans.lineage import materialize
+from statloom.plans.ordering import number_rows
 from statloom.plans.partials import Key, Partials, collect_decisions
 
-# The Poisson(1) quantile of every 16-bit number.
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(12)])
-_COPIES = _POISSON_CDF.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+POSITION = "_bag_position"
+UNDIVIDED_ROWS = 8_192
 
 
 class ForestSettings(NamedTuple):
@@ -38,77 +39,99 @@ class ForestSettings(NamedTuple):
     max_depth: int
     tries: int
     bins: int
+
+
+class Bags(NamedTuple):
+    """The bootstrap samples of all trees, over ``n_rows`` rows in the random order that ``seed`` gives their ``key``."""
+
+    key: str
     seed: int
+    n_rows: int
 
+    @classmethod
+    def number(cls, training: DataFrame, key: str, seed: int) -> tuple[Bags, DataFrame]:
+        """The bags of these rows, and the rows with their ``POSITION`` from 0, consecutive in each partition."""
+        tasks = task_count(training.sparkSession, training.count(), least_rows=2_000, most_rows=1_000_000)
+        numbered, n_rows = number_rows(training, [random_bits(seed, "forest", key), key], POSITION, tasks)
+        return cls(key, seed, n_rows), numbered.withColumn(POSITION, F.col(POSITION) - 1)
 
-def bag_copies(bits: np.ndarray, tree: int) -> np.ndarray:
-    """How often each row is in a tree's bootstrap sample."""
-    return _COPIES.take((further_bits(bits, tree) >> np.uint64(48)).view(np.int64))
+    def copies(self, tree: int, positions: np.ndarray) -> np.ndarray:
+        """How often a tree's sample has each of some consecutive positions."""
+        rows = range(int(positions[0]), int(positions[-1]) + 1)
+        return draw_counts([self.seed, tree], self.n_rows, self.n_rows, 1, rows, UNDIVIDED_ROWS)[0]
 
 
 def grow_bagged_trees(
-    df: DataFrame, features: Sequence[str], actual: Column, bits: Column, settings: ForestSettings
+    numbered: DataFrame, features: Sequence[str], actual: Column, bags: Bags, settings: ForestSettings
 ) -> Ensemble:
-    """Gini trees whose leaves vote 0 or 1, each on the bootstrap sample that the rows' ``bits`` give it."""
-    spark, n_rows = df.sparkSession, df.count()
-    ensemble = Ensemble.blank(features, settings.n_trees if n_rows else 0, settings.max_depth)
-    bins = Bins.fit(df, Design(tuple(features)), n_rows, settings.bins)
+    """Gini trees whose leaves vote 0 or 1, each on its bag of the rows from :meth:`Bags.number`."""
+    spark, design = numbered.sparkSession, Design(tuple(features))
+    if not bags.n_rows:
+        return Ensemble(design, Nodes.ordered([]))
+    bins = Bins.fit(numbered, design, bags.n_rows, settings.bins)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield Block(0, bins.slots(batch), batch["_label"].to_numpy(), batch[POSITION].to_numpy()).pack()
+
     # With few rows the histograms outweigh them, so tasks then divide the trees as well as the rows.
-    shards = max(2, task_count(spark, n_rows, least_rows=50_000, most_rows=2_000_000))
+    shards = task_count(spark, bags.n_rows, least_rows=50_000, most_rows=2_000_000)
     groups = math.ceil(spark.sparkContext.defaultParallelism / shards)
-    blocks = materialize(pack_blocks(df, bins, actual, bits, F.sequence(F.lit(0), F.lit(groups - 1)), (groups, shards)))
+    packed = numbered.select(*design.inputs(), actual.cast("tinyint").alias("_label"), POSITION).mapInArrow(pack, BLOCKS)
+    blocks = materialize(copy_blocks(packed, groups, shards))
 
-    last_left_slot = np.full(ensemble.gain.shape, np.iinfo(np.uint16).max, np.uint16)
-    is_open = np.ones((len(last_left_slot), 1), bool)
-    while is_open.any() and (width := is_open.shape[1]) < 2**settings.max_depth:
-        column, slot = ensemble.voters.column[:, :width], last_left_slot[:, :width]
-        level = _Level(settings, groups, bins.starts, column, slot, is_open)
+    trees, unknown = np.arange(settings.n_trees), np.zeros(settings.n_trees)
+    lowest, is_open, above = _leaves(trees, np.ones_like(trees), unknown, unknown), np.ones(len(trees), bool), []
+    while is_open.any() and len(above) < settings.max_depth:
+        level = _Level.of(bags, settings, groups, bins, above, lowest, is_open)
         decided = collect_decisions(blocks, level.histograms, level.best_cuts, settings.n_trees, shards)
-        is_open = _record(np.hstack(list(decided.values())), ensemble, bins, last_left_slot, width)
-    return ensemble
-
-
-class _Cuts(NamedTuple):
-    """The best cut of some nodes, with the bagged rows and positives of each node and of its left side."""
-
-    tree: np.ndarray
-    node: np.ndarray
-    column: np.ndarray
-    last_left_bin: np.ndarray
-    gain: np.ndarray
-    n: np.ndarray
-    yes: np.ndarray
-    left_n: np.ndarray
-    left_yes: np.ndarray
+        above.append(lowest)
+        lowest, is_open = _split(lowest, np.flatnonzero(is_open), np.hstack([decided[key] for key in sorted(decided)]))
 
-    @classmethod
-    def unpack(cls, rows: np.ndarray) -> _Cuts:
-        return cls(*rows[:4].astype(int), *rows[4:])
+    nodes = Nodes.ordered([*above, lowest])
+    upper_edges = np.concatenate([np.append(edges, [np.inf, np.inf]) for edges in bins.edges])
+    return Ensemble(design, nodes._replace(threshold=upper_edges[nodes.threshold.astype(int)]))
 
 
 @dataclass(frozen=True)
 class _Level:
-    """What tasks need to split one level: per tree, the splits above it and which of its nodes are open."""
+    """What tasks need to split one level. The ``routes`` lead a row's slots to the number of its open node, or to -1."""
 
-    settings: ForestSettings
+    bags: Bags
+    tries: int
     groups: int
     starts: np.ndarray
-    column: np.ndarray
-    last_left_slot: np.ndarray
-    is_open: np.ndarray
+    depth: int
+    routes: Voters
+    n_open: np.ndarray
+
+    @classmethod
+    def of(
+        cls,
+        bags: Bags,
+        settings: ForestSettings,
+        groups: int,
+        bins: Bins,
+        above: Sequence[Nodes],
+        lowest: Nodes,
+        is_open: np.ndarray,
+    ) -> _Level:
+        n_open = np.bincount(lowest.tree[is_open], minlength=settings.n_trees)
+        numbers = np.where(is_open, is_open.cumsum() - 1 - (n_open.cumsum() - n_open)[lowest.tree], -1)
+        closed = (nodes._replace(value=np.full(len(nodes.tree), -1)) for nodes in above)
+        routes = Ensemble(bins.design, Nodes.ordered([*closed, lowest._replace(value=numbers)])).voters
+        return cls(bags, settings.tries, groups, bins.starts, len(above), routes, n_open)
 
     def histograms(self, batch: pa.RecordBatch) -> Partials:
         """Per tree, the bagged rows of each class in every bin that an open node tries."""
-        for block in unpack(batch):
-            by_row = block._replace(slots=np.ascontiguousarray(block.slots.T))
-            for tree in range(block.group, len(self.is_open), self.groups):
-                if self.is_open[tree].any():
-                    yield (tree,), self._histogram(by_row, tree)
+        for block in _joined(unpack(batch)):
+            for tree in range(block.group, len(self.n_open), self.groups):
+                if self.n_open[tree]:
+                    yield (tree,), self._histogram(block, tree)
 
     def best_cuts(self, key: Key, histogram: np.ndarray) -> Partials:
-        """The cut with the largest Gini gain at each open node of one tree."""
-        (tree,) = key
-        tried, edges = self._layout(tree)
+        """Per open node of one tree, the best cut's column, last left slot and Gini gain, and the counts on both sides."""
+        tried, edges = self._layout(*key)
         segment = np.repeat(np.arange(tried.size), np.diff(edges))
         passed = np.pad([histogram.sum(axis=1).cumsum(), histogram[:, 1].cumsum()], ((0, 0), (1, 0)))
         before = passed[:, edges[segment]]
@@ -118,27 +141,25 @@ class _Level:
         owner = segment // tried.shape[1]
         tops = np.flatnonzero(gain == np.maximum.reduceat(gain, edges[: -1 : tried.shape[1]])[owner])
         at = tops[np.unique(owner[tops], return_index=True)[1]]
-        nodes = np.flatnonzero(self.is_open[tree]) + self.is_open.shape[1]
-        where = (np.full(len(at), tree), nodes, tried.ravel()[segment[at]], at - edges[segment[at]])
-        yield key, np.array(_Cuts(*where, gain[at], n[at], yes[at], left_n[at], left_yes[at]))
+        column = tried.ravel()[segment[at]]
+        slot = self.starts[column] + at - edges[segment[at]]
+        yield key, np.array([column, slot, gain[at], n[at], yes[at], left_n[at], left_yes[at]])
 
     def _layout(self, tree: int) -> tuple[np.ndarray, np.ndarray]:
         """The columns that each open node tries, and where their bins start in the tree's histogram."""
-        generator = np.random.default_rng([self.settings.seed, tree, self.is_open.shape[1]])
-        shuffled = generator.random((self.is_open[tree].sum(), len(self.starts) - 1)).argsort(axis=1)
-        tried = shuffled[:, : self.settings.tries]
+        generator = np.random.default_rng([self.bags.seed, tree, self.depth])
+        tried = generator.random((self.n_open[tree], len(self.starts) - 1)).argsort(axis=1)[:, : self.tries]
         return tried, np.append(0, (np.diff(self.starts) - 1)[tried].cumsum())
 
     def _histogram(self, block: Block, tree: int) -> np.ndarray:
-        copies = bag_copies(block.bits, tree)
-        bagged = np.flatnonzero(copies)
-        reached = lowest_nodes(block.slots.take(bagged, axis=0), self.column[tree], self.last_left_slot[tree])
-        counted = self.is_open[tree].take(reached)
-        rows, node = bagged[counted], (self.is_open[tree].cumsum() - 1).take(reached[counted])
+        copies = self.bags.copies(tree, block.bits)
+        bagged = np.flatnonzero(copies > 0)
+        reached = self.routes.output(tree, block.slots.take(bagged, axis=0), has_missing=False).astype(np.intp)
+        rows, node = bagged[reached >= 0], reached[reached >= 0]
 
         tried, edges = self._layout(tree)
         shifts = edges[:-1].reshape(tried.shape) - self.starts[tried]
-        row_start, labels, weights = rows * block.slots.shape[1], block.labels[rows], copies[rows].astype(float)
+        row_start, labels, weights = rows * block.slots.shape[1], block.labels[rows], copies[rows]
         histogram = np.zeros(2 * edges[-1])
         for column, shift in zip(tried.T, shifts.T):
             bin_no = block.slots.take(row_start + column.take(node)) + shift.take(node)
@@ -146,24 +167,32 @@ class _Level:
         return histogram.reshape(-1, 2)
 
 
-def _record(decided: np.ndarray, ensemble: Ensemble, bins: Bins, last_left_slot: np.ndarray, width: int) -> np.ndarray:
-    """Enter the cuts of a level of ``width`` nodes, and return which nodes of the next hold both classes."""
-    seen = _Cuts.unpack(decided)
-    ensemble.cover[seen.tree, seen.node] = seen.n
-    ensemble.set_leaves(seen.tree, seen.node, 2 * seen.yes > seen.n)
-
-    made = _Cuts.unpack(decided[:, seen.gain > GAIN_TOLERANCE])
-    at = (made.tree, made.node)
-    upper_edges = np.concatenate([np.append(edges, [np.inf, np.inf]) for edges in bins.edges])
-    last_left_slot[at] = bins.starts[made.column] + made.last_left_bin
-    ensemble.voters.column[at], ensemble.voters.threshold[at] = made.column, upper_edges[last_left_slot[at]]
-    ensemble.gain[at] = made.gain
-
-    is_open = np.zeros((len(last_left_slot), 2 * width), bool)
-    sides = ((made.left_n, made.left_yes), (made.n - made.left_n, made.yes - made.left_yes))
-    for side, (n, yes) in enumerate(sides):
-        child = 2 * made.node + side
-        ensemble.cover[made.tree, child] = n
-        ensemble.set_leaves(made.tree, child, 2 * yes > n)
-        is_open[made.tree, child - 2 * width] = (yes > 0) & (yes < n)
-    return is_open
+def _joined(blocks: Iterator[Block]) -> Iterator[Block]:
+    """Small blocks of consecutive positions joined into larger ones, with their slots as rows by sources."""
+    runs: list[list[Block]] = []
+    for block in sorted(blocks, key=lambda block: block.bits[0]):
+        continues = runs and runs[-1][-1].bits[-1] + 1 == block.bits[0] < runs[-1][0].bits[0] + 4 * UNDIVIDED_ROWS
+        if continues:
+            runs[-1].append(block)
+        else:
+            runs.append([block])
+    for run in runs:
+        labels, positions = (np.concatenate([getattr(block, name) for block in run]) for name in ("labels", "bits"))
+        yield Block(run[0].group, np.ascontiguousarray(np.hstack([block.slots for block in run]).T), labels, positions)
+
+
+def _leaves(tree: np.ndarray, node_id: np.ndarray, n: np.ndarray, yes: np.ndarray) -> Nodes:
+    """Nodes that vote for their majority. While trees grow, a split's threshold is its last left slot."""
+    zeros = np.zeros(len(tree))
+    return Nodes(tree, node_id, np.full(len(tree), NO_SPLIT), zeros.copy(), zeros > 0, zeros, n.copy(), 1.0 * (2 * yes > n))
+
+
+def _split(level: Nodes, opened: np.ndarray, decided: np.ndarray) -> tuple[Nodes, np.ndarray]:
+    """Enter the cuts of a level's open nodes, and return their children and which of those hold both classes."""
+    _, _, gain, n, yes, _, _ = decided
+    level.cover[opened], level.value[opened] = n, 2 * yes > n
+    made, (column, slot, gain, n, yes, left_n, left_yes) = opened[gain > GAIN_TOLERANCE], decided[:, gain > GAIN_TOLERANCE]
+    level.column[made], level.threshold[made], level.gain[made] = column, slot, gain
+    n, yes = np.column_stack([left_n, n - left_n]).ravel(), np.column_stack([left_yes, yes - left_yes]).ravel()
+    children = _leaves(np.repeat(level.tree[made], 2), (2 * level.node_id[made, None] + [0, 1]).ravel(), n, yes)
+    return children, (yes > 0) & (yes < n)

@@ -11,24 +11,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.literals import quoted
 from statloom.functions.numeric import all_finite, vector
-from statloom.functions.randomness import DEFAULT_SEED, random_bits
+from statloom.functions.randomness import DEFAULT_SEED
 from statloom.operators.explain import Predict
-from statloom.operators.resampling import permute_columns
-from statloom.operators.trees.bagging import ForestSettings, bag_copies, grow_bagged_trees
-from statloom.operators.trees.ensemble import Ensemble, Voters
-from statloom.plans.frames import small_frame, spread
-from statloom.plans.partials import Partials, collect_arrays, from_lists, matrix, partial_arrays
+from statloom.operators.trees.bagging import POSITION, Bags, ForestSettings, grow_bagged_trees
+from statloom.operators.trees.ensemble import DEEPEST, Ensemble, Voters
+from statloom.plans.frames import small_frame, spread, task_count
+from statloom.plans.partials import Partials, collect_arrays, from_lists, partial_arrays
+
+HAND_ROWS = 4_096
+_LABEL = "_bag_label"
+_IMPORTANCE = (
+    "feature string, mean_decrease_gini double, mean_decrease_accuracy double, accuracy_std_error double,"
+    " gini_place int, accuracy_place int, decrease_among_negatives double, decrease_among_positives double"
+)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest whose trees each vote 0 or 1. ``key`` and ``seed`` identify its bootstrap samples."""
+    """A fitted forest whose trees each vote 0 or 1, with the numbered ``training`` rows that their ``bags`` refer to."""
 
     ensemble: Ensemble
-    key: str
-    seed: int
+    bags: Bags
+    training: DataFrame
 
     @classmethod
     def fit(
@@ -38,103 +43,108 @@ class Forest:
         features: Sequence[str],
         actual: Column,
         n_trees: int = 500,
-        max_depth: int = 10,
+        max_depth: int | None = 10,
         tries: int | None = None,
         bins: int = 32,
         seed: int = DEFAULT_SEED,
     ) -> Forest:
-        """Fit on the labelled rows with finite features, trying ``tries`` per split (default: the square root)."""
-        settings = ForestSettings(n_trees, max_depth, tries or math.isqrt(len(features)), bins, seed)
-        ensemble = grow_bagged_trees(_usable(df, features, actual), features, actual, _bag_bits(seed, key), settings)
-        return cls(ensemble, key, seed)
+        """Fit on the labelled rows with finite features, trying ``tries`` per split (default: the square root).
+
+        Without ``max_depth``, trees grow until no tried feature splits a leaf, and the model grows with the rows.
+        """
+        settings = ForestSettings(n_trees, min(max_depth or DEEPEST, DEEPEST), tries or math.isqrt(len(features)), bins)
+        usable = df.where(actual.isNotNull() & all_finite(features)).withColumn(_LABEL, actual)
+        bags, training = Bags.number(usable, key, seed)
+        return cls(grow_bagged_trees(training, features, F.col(_LABEL), bags, settings), bags, training)
 
     @property
     def predict(self) -> Predict:
         """The share of all trees that vote 1, as a function of an array of features."""
         voters = self.ensemble.voters
-        return lambda values: voters.total(values) / max(len(voters.leaves), 1)
+        return lambda values: voters.total(values) / max(voters.n_trees, 1)
 
-    def with_votes(self, df: DataFrame, trained: Column | None = None) -> DataFrame:
-        """Add ``n_votes``, ``positive_votes`` and ``vote_share``.
+    def with_votes(self, df: DataFrame) -> DataFrame:
+        """Add the ``n_votes`` of all trees, the ``positive_votes`` and their ``vote_share``. Missing values go left."""
+        voters, names = self.ensemble.voters, self.ensemble.design.measures
 
-        For rows marked as ``trained``, only the trees whose sample lacks the row vote. Missing values go left.
-        """
-        voters, p = self.ensemble.voters, len(self.ensemble.names)
+        @F.arrow_udf("int")
+        def count_votes(features: pa.Array) -> pa.Array:
+            return pa.array(voters.total(from_lists(features, len(names))).astype(np.int32))
+
+        votes = {"n_votes": F.lit(voters.n_trees), "positive_votes": count_votes(vector(names))}
+        return _with_share(spread(df, df.count()).withColumns(votes))
+
+    def out_of_bag_votes(self) -> DataFrame:
+        """The training rows as :meth:`with_votes` gives them, but with only those trees voting whose bag lacks the row."""
+        voters, names, bags = self.ensemble.voters, self.ensemble.design.measures, self.bags
 
         @F.arrow_udf("n_votes int, positive_votes int")
-        def count_votes(features: pa.Array, bits: pa.Array, fitted: pa.Array) -> pa.Array:
-            values, unseen = from_lists(features, p), ~fitted.to_numpy(zero_copy_only=False)
-            votes = np.zeros((2, len(values)), np.int32)
-            for tree in range(len(voters.leaves)):
-                rows = np.flatnonzero(unseen | (bag_copies(bits.to_numpy(), tree) == 0))
+        def count_votes(features: pa.Array, positions: pa.Array) -> pa.Array:
+            values, votes = from_lists(features, len(names)), np.zeros((2, len(features)), np.int32)
+            for tree in range(voters.n_trees):
+                rows = np.flatnonzero(bags.copies(tree, positions.to_numpy()) == 0)
                 votes[0, rows] += 1
                 votes[1, rows] += voters.output(tree, values[rows], has_missing=False) > 0
             return pa.StructArray.from_arrays(list(votes), ["n_votes", "positive_votes"])
 
-        votes = count_votes(
-            vector(self.ensemble.names), _bag_bits(self.seed, self.key), F.lit(False) if trained is None else trained
-        )
-        counted = spread(df, df.count()).withColumn("_votes", votes).select(*map(quoted, df.columns), "_votes.*")
-        return counted.withColumn("vote_share", F.try_divide("positive_votes", "n_votes"))
+        # No later filter may be moved ahead of the count, which needs consecutive positions.
+        counted = self.training.withColumn("_votes", count_votes.asNondeterministic()(vector(names), POSITION))
+        return _with_share(counted.select("*", "_votes.*").drop("_votes", POSITION, _LABEL))
 
-    def importance(self, training: DataFrame, actual: Column) -> DataFrame:
-        """Per feature, the mean decrease over the trees in Gini impurity and in out-of-bag accuracy.
+    def importance(self) -> DataFrame:
+        """Per feature, the mean decrease over the trees in Gini impurity and in out-of-bag accuracy, also by class.
 
-        The second compares each tree's accuracy before and after the feature is shuffled over all rows.
+        Every tree shuffles every feature afresh among its own out-of-bag rows, within random hands of some thousand rows.
         """
-        names = self.ensemble.names
-        out_of_bag, correct, *shuffled = self._accuracy_counts(_usable(training, names, actual), actual).T
-        judged = out_of_bag > 0
-        rows = []
-        if judged.any():
-            drops = (correct - np.array(shuffled))[:, judged] / out_of_bag[judged]
-            gini = self.ensemble.per_column(self.ensemble.gain) / len(judged)
-            places = (np.argsort(np.argsort(-figure, kind="stable")) + 1 for figure in (gini, drops.mean(axis=1)))
-            rows = zip(names, gini, drops.mean(axis=1), drops.std(axis=1) / math.sqrt(judged.sum()), *places)
-        schema = (
-            "feature string, mean_decrease_gini double, mean_decrease_accuracy double, accuracy_std_error double,"
-            " gini_place int, accuracy_place int"
-        )
-        return small_frame(training.sparkSession, rows, schema)
-
-    def _accuracy_counts(self, training: DataFrame, actual: Column) -> np.ndarray:
-        """Per tree: its out-of-bag rows, those it gets right, and the same with each feature shuffled."""
-        voters, names = self.ensemble.voters, self.ensemble.names
+        names, counts, rows = self.ensemble.design.measures, self._accuracy_counts(), []
+        if counts.any():
+            drops, *by_class = map(_accuracy_drops, (counts.sum(axis=1), counts[:, 0], counts[:, 1]))
+            gini = self.ensemble.per_column(self.ensemble.nodes.gain) / len(counts)
+            places = (np.argsort(np.argsort(-figure, kind="stable")) + 1 for figure in (gini, drops.mean(axis=0)))
+            error, class_means = drops.std(axis=0) / math.sqrt(len(drops)), (part.mean(axis=0) for part in by_class)
+            rows = zip(names, gini, drops.mean(axis=0), error, *places, *class_means)
+        return small_frame(self.training.sparkSession, rows, _IMPORTANCE)
+
+    def _accuracy_counts(self) -> np.ndarray:
+        """Per tree and class: its out-of-bag rows, those it gets right, and the same with each feature shuffled."""
+        voters, names, bags = self.ensemble.voters, self.ensemble.design.measures, self.bags
 
         def summarize(batch: pa.RecordBatch) -> Partials:
-            own, donated = from_lists(batch["_own"], len(names)), matrix(batch, names)
-            labels, bits = batch["_label"].to_numpy(), batch["_bits"].to_numpy()
-            counts = np.zeros((len(voters.leaves), len(names) + 2))
-            for tree, tally in enumerate(counts):
-                rows = np.flatnonzero(bag_copies(bits, tree) == 0)
-                tally[:] = len(rows), *_correct_votes(voters, tree, own[rows], donated[rows], labels[rows])
-            yield (0,), counts
-
-        shuffled = permute_columns(training, self.key, names, self.seed)
-        donors = shuffled.groupBy(self.key).pivot("column_name", names).max("value")
-        rows = training.select(
-            self.key,
-            vector(names).alias("_own"),
-            actual.cast("int").alias("_label"),
-            _bag_bits(self.seed, self.key).alias("_bits"),
-        )
-        totals = collect_arrays(partial_arrays(spread(rows.join(donors, self.key), training.count()), summarize))
-        return totals.get((0,), np.zeros((0, len(names) + 2)))
-
-
-def _usable(df: DataFrame, features: Sequence[str], actual: Column) -> DataFrame:
-    return df.where(actual.isNotNull() & all_finite(features))
+            for hand in batch["hand"]:
+                positions, labels, features = hand.values.flatten()
+                positions, labels, values = positions.to_numpy(), labels.to_numpy(), from_lists(features, len(names))
+                generator = np.random.default_rng([bags.seed, positions[0]])
+                counts = np.zeros((voters.n_trees, 2, len(names) + 2))
+                for tree in range(voters.n_trees):
+                    rows = np.flatnonzero(bags.copies(tree, positions) == 0)
+                    own = values[rows]
+                    counts[tree] = _correct_votes(voters, tree, own, generator.permuted(own, axis=0), labels[rows])
+                yield (0,), counts
+
+        tasks = task_count(self.training.sparkSession, math.ceil(bags.n_rows / HAND_ROWS), least_rows=1, most_rows=100)
+        member = F.struct(POSITION, F.col(_LABEL).cast("int"), vector(names))
+        members = self.training.select(F.expr(f"{POSITION} div {HAND_ROWS} AS hand_no"), member.alias("member"))
+        dealt = members.withColumn("task", (F.col("hand_no") % tasks).cast("int")).repartitionById(tasks, "task")
+        hands = dealt.groupBy("task", "hand_no").agg(F.sort_array(F.collect_list("member")).alias("hand"))
+        return collect_arrays(partial_arrays(hands, summarize), copies=tasks).get((0,), np.zeros(0))
+
+
+def _with_share(voted: DataFrame) -> DataFrame:
+    return voted.withColumn("vote_share", F.try_divide("positive_votes", "n_votes"))
 
 
 def _correct_votes(voters: Voters, tree: int, own: np.ndarray, donated: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """How many rows a tree gets right as they are, and with each feature in turn taken from ``donated``."""
-    correct = voters.output(tree, own, has_missing=False) == labels
+    """Per class: the rows, those a tree gets right, and the same with each feature in turn taken from ``donated``."""
+    correct, p = voters.output(tree, own, has_missing=False) == labels, own.shape[1]
     row, feature = np.nonzero(own != donated)
     changed = own.take(row, axis=0)
     changed[np.arange(len(row)), feature] = donated[row, feature]
     gained = (voters.output(tree, changed, has_missing=False) == labels[row]).astype(int) - correct[row]
-    return correct.sum() + np.append(0, np.bincount(feature, gained, own.shape[1]))
+    n_correct, n_gained = np.bincount(labels, correct, 2)[:, None], np.bincount(labels[row] * p + feature, gained, 2 * p)
+    return np.column_stack([np.bincount(labels, minlength=2), n_correct, n_correct + n_gained.reshape(2, p)])
 
 
-def _bag_bits(seed: int, key: str) -> Column:
-    return random_bits(seed, "forest", key)
+def _accuracy_drops(counts: np.ndarray) -> np.ndarray:
+    """Trees by features, for the trees that have out-of-bag rows; one row of NaN if none has."""
+    judged = counts[counts[:, 0] > 0]
+    return (judged[:, 1:2] - judged[:, 2:]) / judged[:, :1] if len(judged) else np.full_like(counts[:1, 2:], np.nan)

@@ -16,7 +16,7 @@ from statloom.plans.lineage import materialize
 from statloom.sources.output import Output
 from statloom.studies.commute.data import CAR, FEATURES, KEY, LABEL, PUBLIC_TRANSPORT, TRIPS, clean_trips
 
-N_TREES = 500
+N_TREES, MAX_DEPTH = 500, 10
 
 
 def complete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +34,14 @@ def by_car(column: str = LABEL) -> Column:
     return F.col(column) == CAR
 
 
-def fit_forest(training: DataFrame, n_trees: int, seed: int) -> Forest:
-    """The forest for trips of known mode."""
-    return Forest.fit(training, KEY, FEATURES, by_car(), n_trees, seed=seed)
+def fit_forest(training: DataFrame, n_trees: int, max_depth: int | None, seed: int) -> Forest:
+    """The forest for trips of known mode; fully grown if ``max_depth`` is None."""
+    return Forest.fit(training, KEY, FEATURES, by_car(), n_trees, max_depth, seed=seed)
 
 
-def with_car_votes(trips: DataFrame, forest: Forest, trained: Column | None = None) -> DataFrame:
-    """Add the votes, their share ``p_car`` and the ``predicted`` mode; out of bag for ``trained`` trips."""
-    voted = forest.with_votes(trips, trained).withColumnsRenamed({"positive_votes": "car_votes", "vote_share": "p_car"})
+def as_car_votes(voted: DataFrame) -> DataFrame:
+    """A forest's votes as ``car_votes`` and their share ``p_car``, with the ``predicted`` mode."""
+    voted = voted.withColumnsRenamed({"positive_votes": "car_votes", "vote_share": "p_car"})
     return voted.withColumn("predicted", flag(F.col("p_car") > 0.5, CAR, PUBLIC_TRANSPORT))
 
 
@@ -50,41 +50,56 @@ def mode_confusion(voted: DataFrame) -> DataFrame:
     return confusion_metrics(voted, by_car(), by_car("predicted")).withColumn("error", 1 - F.col("accuracy"))
 
 
-def local_surrogates(training: DataFrame, cases: DataFrame, forest: Forest) -> DataFrame:
-    """A five-feature linear stand-in for the forest around each case."""
-    return gower_surrogates(materialize(with_car_votes(training, forest)), cases, KEY, FEATURES, "p_car")
+def scored_training_trips(forest: Forest) -> DataFrame:
+    """The features of the training trips with the share of all trees that vote for the car."""
+    return materialize(as_car_votes(forest.with_votes(forest.training)).select(*FEATURES, "p_car"))
 
 
 def commute_forest_votes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED, n_trees: int = N_TREES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    n_trees: int = N_TREES,
+    max_depth: int | None = MAX_DEPTH,
 ) -> DataFrame:
     """The forest's vote on every complete trip: out of bag where the mode is known, by all trees elsewhere.
 
     Writes the ``trees`` and their ``out_of_bag`` error.
     """
     out, trips = Output(spark, "commute_forest_votes", out_dir), complete_trips(spark, data_dir)
-    forest = fit_forest(trips.where(has_mode()), n_trees, seed)
-    voted = with_car_votes(trips, forest, has_mode()).select(KEY, LABEL, "n_votes", "car_votes", "p_car", "predicted")
-    votes = out.write("votes", voted)
+    forest = fit_forest(trips.where(has_mode()), n_trees, max_depth, seed)
+    voted = as_car_votes(forest.out_of_bag_votes().unionByName(forest.with_votes(trips.where(~has_mode()))))
+    votes = out.write("votes", voted.select(KEY, LABEL, "n_votes", "car_votes", "p_car", "predicted"))
     out.write_all(trees=forest.ensemble.table(spark), out_of_bag=mode_confusion(votes))
     return votes
 
 
 def commute_forest_importance(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_trees: int = N_TREES
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    n_trees: int = N_TREES,
+    max_depth: int | None = MAX_DEPTH,
 ) -> DataFrame:
     """Rank the trip features by the impurity they remove and by the accuracy lost when they are shuffled."""
     training = complete_trips(spark, data_dir).where(has_mode())
-    return fit_forest(training, n_trees, seed).importance(training, by_car())
+    by_mode = {"decrease_among_negatives": "decrease_for_transit", "decrease_among_positives": "decrease_for_car"}
+    return fit_forest(training, n_trees, max_depth, seed).importance().withColumnsRenamed(by_mode)
 
 
 def commute_shapley(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = DEFAULT_SEED, n_trees: int = N_TREES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    seed: int = DEFAULT_SEED,
+    n_trees: int = N_TREES,
+    max_depth: int | None = MAX_DEPTH,
 ) -> DataFrame:
     """Sampled Shapley values of the car vote for every trip of unknown mode. Writes the ``trees``."""
     trips = complete_trips(spark, data_dir)
     training, cases = trips.where(has_mode()), trips.where(~has_mode())
-    forest = fit_forest(training, n_trees, seed)
+    forest = fit_forest(training, n_trees, max_depth, seed)
     Output(spark, "commute_shapley", out_dir).write("trees", forest.ensemble.table(spark))
     values = sampled_shapley(cases, training, KEY, FEATURES, forest.predict, seed=seed)
     return values.join(long_numbers(cases, FEATURES, [KEY], "feature"), [KEY, "feature"]).select(
@@ -100,7 +115,11 @@ def commute_shapley(
 
 
 def commute_local_surrogate(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, n_trees: int = N_TREES
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    n_trees: int = N_TREES,
+    max_depth: int | None = MAX_DEPTH,
 ) -> DataFrame:
     """Explain the car vote for every trip of unknown mode by a five-feature lasso fitted around it.
 
@@ -109,6 +128,7 @@ def commute_local_surrogate(
     """
     trips = complete_trips(spark, data_dir)
     training, cases = trips.where(has_mode()), trips.where(~has_mode())
-    forest = fit_forest(training, n_trees, seed)
-    surrogates = local_surrogates(training, cases, forest).withColumnRenamed("prediction", "local_p_car")
-    return surrogates.join(with_car_votes(cases, forest).select(KEY, "p_car"), KEY)
+    forest = fit_forest(training, n_trees, max_depth, seed)
+    surrogates = gower_surrogates(scored_training_trips(forest), cases, KEY, FEATURES, "p_car")
+    shares = as_car_votes(forest.with_votes(cases)).select(KEY, "p_car")
+    return surrogates.withColumnRenamed("prediction", "local_p_car").join(shares, KEY)

@@ -10,20 +10,21 @@ from statloom.operators.explain import pick_cases, sampled_shapley
 from statloom.operators.profile import class_balance, missing_counts
 from statloom.operators.reshape import long_numbers
 from statloom.operators.splits import exact_sample
+from statloom.operators.surrogates import few_gower_surrogates
 from statloom.plans.frames import concurrently
 from statloom.plans.lineage import materialize
 from statloom.plans.ordering import number_rows
 from statloom.sources.output import Output
 from statloom.studies.commute.data import FEATURES, KEY, LABEL, TRIPS, clean_trips
 from statloom.studies.commute.forest import (
+    MAX_DEPTH,
     N_TREES,
-    by_car,
+    as_car_votes,
     complete_trips,
     fit_forest,
     has_mode,
-    local_surrogates,
     mode_confusion,
-    with_car_votes,
+    scored_training_trips,
 )
 
 
@@ -34,6 +35,7 @@ def commute_forest_study(
     seed: int = DEFAULT_SEED,
     n_trees: int = N_TREES,
     n_cases: int = 10,
+    max_depth: int | None = MAX_DEPTH,
 ) -> DataFrame:
     """Fit the forest without a few random trips, and explain the first it gets right and the first it gets wrong.
 
@@ -44,28 +46,26 @@ def commute_forest_study(
     known = complete_trips(spark, data_dir).where(has_mode())
     is_case = exact_sample(known, [KEY], n_cases, seed)
     training = known.where(~is_case)
-    forest = fit_forest(training, n_trees, seed)
+    forest = fit_forest(training, n_trees, max_depth, seed)
 
-    cases, _ = number_rows(with_car_votes(known.where(is_case), forest), [KEY], "case_no")
+    cases, _ = number_rows(as_car_votes(forest.with_votes(known.where(is_case))), [KEY], "case_no")
     picked = materialize(pick_cases(cases, LABEL, "predicted", KEY))
-    shapley, surrogates = concurrently(
-        spark,
-        lambda: sampled_shapley(picked, training, KEY, FEATURES, forest.predict, seed=seed).drop("prediction"),
-        lambda: local_surrogates(training, picked, forest),
-    )
-    explanations = out.write(
-        "explanations", picked.select(KEY, "picked").join(shapley, KEY).join(surrogates, [KEY, "feature"])
-    )
-
     cleaned = clean_trips(TRIPS.read(spark, data_dir))
-    out.write_all(
-        importance=lambda: forest.importance(training, by_car()),
-        out_of_bag=lambda: mode_confusion(with_car_votes(training, forest, has_mode())),
-        held_out_confusion=mode_confusion(cases),
-        case_profiles=picked,
-        missing_values=missing_counts(cleaned),
-        class_balance=class_balance(cleaned, LABEL),
+    shapley, surrogates, _ = concurrently(
+        spark,
+        lambda: materialize(sampled_shapley(picked, training, KEY, FEATURES, forest.predict, seed=seed)),
+        lambda: few_gower_surrogates(scored_training_trips(forest), picked, KEY, FEATURES, "p_car"),
+        lambda: out.write_all(
+            importance=forest.importance,
+            out_of_bag=mode_confusion(as_car_votes(forest.out_of_bag_votes())),
+            held_out_confusion=mode_confusion(cases),
+            case_profiles=picked,
+            missing_values=missing_counts(cleaned),
+            class_balance=class_balance(cleaned, LABEL),
+        ),
     )
+    explained = picked.select(KEY, "picked").join(shapley.drop("prediction"), KEY).join(surrogates, [KEY, "feature"])
+    explanations = out.write("explanations", explained)
     per_feature = long_numbers(cases, FEATURES, ["case_no", KEY, LABEL, "p_car", "predicted"], "feature")
     return per_feature.join(explanations, [KEY, "feature"], "left").select(
         F.col("case_no").cast("int"),

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from statloom.operators.trees.gradients import BoostSettings
 from statloom.streaming.sinks import UpsertTable
@@ -79,3 +80,26 @@ def test_scores_are_appended_once_with_the_first_model(tables, tmp_path):
     first, _, last = runs
     assert sorted(last.session_id) == sorted(tables.read("shop_sessions").session_id)
     assert_same(last[last.session_id.isin(first.session_id)], first, "session_id", 0)
+
+
+@pytest.mark.parametrize(
+    ("job", "part", "key", "options"),
+    [
+        (weather.weather_stream_forecast, "model", "row_id", {}),
+        (churn.churn_bayes_stream_update, "charge_edges", ["feature", "level", "churn"], {}),
+        (purchase.session_stream_scoring, "model/design_columns", "session_id", {"settings": BoostSettings(2, 1)}),
+    ],
+)
+def test_a_stop_during_the_first_save_is_survived(tables, tmp_path, monkeypatch, job, part, key, options):
+    write = DataFrameWriter.parquet
+
+    def write_half(writer, path):
+        if path != str(tmp_path / part):
+            return write(writer, path)
+        (tmp_path / part / "_temporary").mkdir(parents=True)
+        raise OSError("lost the machine")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost the machine"):
+        patch.setattr(DataFrameWriter, "parquet", write_half)
+        tables.run(job, out_dir=tmp_path, **options)
+    assert_same(tables.run(job, out_dir=tmp_path, **options), tables.run(job, **options), key)
