@@ -5,48 +5,29 @@ Every function takes the complete rows on which ``components`` were fitted.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from statloom.functions.randomness import DEFAULT_SEED
 from statloom.operators.components import Components
 from statloom.operators.moments import pair_products, product_moments
-from statloom.operators.resampling import (
-    INTERVAL,
-    REPLICATES,
-    WeightedSums,
-    block_bootstrap_sums,
-    bootstrap_sums,
-    deal_columns,
-)
-from statloom.plans.frames import small_frame, task_count
-from statloom.plans.partials import Partials, collect_arrays, partial_arrays
+from statloom.operators.resampling import INTERVAL, REPLICATES, WeightedSums, block_bootstrap_sums, bootstrap_sums
+from statloom.operators.shuffling import shuffled_products
+from statloom.plans.frames import small_frame
 
 # A column whose variance in a resample is below this share of its mean square is constant there.
 CONSTANT_VARIANCE = 1e-13
-LEAST_HAND_ROWS, MOST_HAND_ROWS = 400, 4_000
 
 
 def permutation_test(
-    df: DataFrame,
-    key: Sequence[str],
-    components: Components,
-    replicates: int = REPLICATES,
-    deals: int = 2,
-    seed: int = DEFAULT_SEED,
+    df: DataFrame, key: Sequence[str], components: Components, replicates: int = REPLICATES, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Compare each eigenvalue with those of tables whose columns are shuffled independently.
 
-    This is parallel analysis with a permutation null (Buja and Eyuboglu 1992). Shuffling the table
-    across the cluster for each replicate would move it a thousand times. Instead each column is dealt
-    at random into hands of rows, and every replicate shuffles the hands anew. That makes it an exactly
-    uniform shuffle of all rows. Replicates of one deal share only the covariance between hands, at
-    most a 400th of the null variance; with ``deals`` equal to ``replicates`` they share nothing.
+    This is parallel analysis with a permutation null (Buja and Eyuboglu 1992). Every replicate is a shuffle of
+    its own over all rows, so a table too large for one task crosses the cluster once per replicate.
     """
     schema = (
         "component int, observed double, null_mean double, null_lower double, null_upper double,"
@@ -54,41 +35,13 @@ def permutation_test(
     )
     if not components.names:
         return small_frame(df.sparkSession, [], schema)
-    null = _descending_eigenvalues(
-        _shuffled_correlations(df, key, components, replicates, min(deals, replicates), seed)
-    )
+    covariances = shuffled_products(df, key, components.names, components.mean, replicates, seed)
+    null = _descending_eigenvalues(covariances / np.outer(components.sd, components.sd))
     observed, mean, (lower, upper) = components.eigenvalues, null.mean(axis=0), np.quantile(null, INTERVAL, axis=0)
     rows = zip(range(1, len(observed) + 1), observed, mean, lower, upper, observed - mean + 1, observed > upper)
     return small_frame(df.sparkSession, rows, schema)
 
 
-def _shuffled_correlations(
-    df: DataFrame, key: Sequence[str], components: Components, replicates: int, deals: int, seed: int
-) -> np.ndarray:
-    dealt, n_rows = deal_columns(df, key, components.names, deals, seed)
-    hands = max(1, min(8, n_rows // LEAST_HAND_ROWS), math.ceil(n_rows / MOST_HAND_ROWS))
-    tasks = task_count(df.sparkSession, deals * hands, least_rows=1, most_rows=50)
-    gathered = (
-        dealt.withColumn("hand", F.col("slot") % hands * deals + F.col("deal"))
-        .withColumn("task", (F.col("hand") % tasks).cast("int"))
-        .repartitionById(tasks, "task")
-        .groupBy("task", "hand")
-        .agg(F.collect_list(F.expr(f"struct(column_no, slot div {hands} AS seat, value)")).alias("cards"))
-    )
-
-    def summarize(batch: pa.RecordBatch) -> Partials:
-        for hand, cards in zip(batch["hand"].to_pylist(), batch["cards"]):
-            column, seat, value = (field.to_numpy() for field in cards.values.flatten())
-            table = np.empty((len(components.names), seat.max() + 1))
-            table[column, seat] = (value - components.mean[column]) / components.sd[column]
-            generator = np.random.default_rng([seed, hand])
-            shuffles = (generator.permuted(table, axis=1, out=table) for _ in range(hand % deals, replicates, deals))
-            yield (hand % deals,), np.array([shuffled @ shuffled.T for shuffled in shuffles])
-
-    totals = collect_arrays(partial_arrays(gathered, summarize), copies=tasks)
-    return np.concatenate([totals[deal] for deal in sorted(totals)]) / n_rows
-
-
 def bootstrap_limits(
     df: DataFrame, key: Sequence[str], components: Components, replicates: int = REPLICATES, seed: int = DEFAULT_SEED
 ) -> DataFrame:

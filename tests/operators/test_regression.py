@@ -12,7 +12,7 @@ from statloom.operators.logistic import cross_validate_ridge
 from statloom.operators.moments import Moments, fold_moments, table_moments
 from statloom.operators.penalized import PenaltySearch, elastic_net, search_elastic_net
 from statloom.operators.stability import permutation_test
-from statloom.operators.surrogates import gower_surrogates
+from statloom.operators.surrogates import few_gower_surrogates, gower_surrogates
 from tests.support import plain_models as plain
 from tests.support.tables import to_pandas, to_spark
 
@@ -101,7 +101,7 @@ def test_ridge_logistic_agrees_with_spark_ml_and_with_refitting_each_fold(df, ro
         assert deviance == pytest.approx(-2 * np.log(np.where(held.high, p, 1 - p)).mean(), abs=1e-6)
 
 
-def test_shuffling_in_several_hands_gives_the_whole_table_null(df, rows):
+def test_shuffling_gives_the_whole_table_null(df, rows):
     generator = np.random.default_rng(0)
     null = np.array(
         [np.linalg.eigvalsh(np.corrcoef(generator.permuted(rows[TERMS], axis=0).T))[::-1] for _ in range(3_000)]
@@ -112,10 +112,11 @@ def test_shuffling_in_several_hands_gives_the_whole_table_null(df, rows):
     assert (np.abs((null <= result.null_upper.to_numpy()).mean(axis=0) - 0.975) < 0.02).all()
 
 
-def test_surrogates_from_running_sums_equal_weighting_every_row(spark, df, rows, as_if_large):
+@pytest.mark.parametrize("surrogates", [gower_surrogates, few_gower_surrogates])
+def test_surrogates_equal_weighting_every_row(spark, df, rows, as_if_large, surrogates):
     features = [*TERMS, "fold", "flat"]
     cases = pd.concat([rows[:25], rows[25:26].assign(a=99.0, flat=0.0)], ignore_index=True)
-    fits = to_pandas(gower_surrogates(df, to_spark(spark, cases), "id", features, "y", most_terms=3))
+    fits = to_pandas(surrogates(df, to_spark(spark, cases), "id", features, "y", most_terms=3))
     assert len(fits) == len(cases) * len(features)
     x, y = rows[features].to_numpy(), rows.y.to_numpy()
     for case, values in zip(cases.id, cases[features].to_numpy()):
