@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from statloom.functions.categories import recode
 from statloom.functions.text import parse_number
+from statloom.plans.frames import small_frame
 from statloom.plans.joins import attach
 from statloom.plans.lineage import materialize
-from statloom.plans.ordering import with_group_position
+from statloom.plans.ordering import number_rows, with_group_position
 
 # Possessive quantifiers keep matching linear in the length of the line.
 FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -31,16 +32,25 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return spark.read.csv(path, schema, header=True, inferSchema=schema is None, nullValue="NA", escape='"')
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files of a folder as (file_id, line_no, line_text). Large files are read in splits."""
-    lines = spark.read.text(folder, pathGlobFilter="*.csv*").select(
-        F.col("_metadata.file_path").alias("file_id"),
+def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All files in and below a folder, whatever their ending, as (file_id, line_no, line_text), and the list of them.
+
+    Files are numbered from 1 in the order of their ``path``, and large ones are read in splits. Spark hides
+    names that start with a dot or an underscore; those in the folder itself are listed without a ``file_id``.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line_text"),
     )
-    numbered = with_group_position(lines, ["split_start", "serial"], ["file_id"], "line_no")
-    return numbered.select("file_id", "line_no", "line_text")
+    numbered = with_group_position(lines, ["split_start", "serial"], ["path"], "line_no")
+    files, _ = number_rows(numbered.where("line_no = 1").select("path"), ["path"], "file_id")
+
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(folder, "[._]*")
+    hidden = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or ()
+    skipped = small_frame(spark, [(status.getPath().toString(), None) for status in hidden], "path string, file_id bigint")
+    return attach(numbered, files, ["path"]).selectExpr("file_id", "int(line_no)", "line_text"), files.union(skipped)
 
 
 def ingest_lines(

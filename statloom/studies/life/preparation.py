@@ -32,13 +32,17 @@ def health_csv_ingest(
 ) -> DataFrame:
     """Read delivered CSV files, each with its own order of long headers, into one typed table.
 
-    The lines come from the stored table, or from the files in ``csv_dir``, whose paths then serve as
-    ``file_id``. Writes the table as ``indicators`` and every rejected line with its reason as ``quarantine``.
+    The lines come from the stored table, or from the files in ``csv_dir``, whose ids and paths are then written
+    as ``files``. Writes the table as ``indicators`` and every rejected line with its reason as ``quarantine``.
     """
-    lines = read_lines(spark, csv_dir) if csv_dir else CSV_LINES.read(spark, data_dir)
+    out = Output(spark, "health_csv_ingest", out_dir)
+    if csv_dir:
+        lines, files = read_lines(spark, csv_dir)
+        out.write("files", files)
+    else:
+        lines = CSV_LINES.read(spark, data_dir)
     headers = {"Country": "country", **dict(collect_bounded(CSV_HEADERS.read(spark, data_dir), "known headers"))}
     delivery = ingest_lines(lines, headers, ["country"], INDICATORS)
-    out = Output(spark, "health_csv_ingest", out_dir)
     out.write("quarantine", delivery.rejected)
     return out.write("indicators", delivery.records)
 

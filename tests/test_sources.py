@@ -1,4 +1,5 @@
 import gzip
+from itertools import cycle
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -50,17 +51,23 @@ def test_lines_keep_their_numbers_in_split_and_compressed_files(spark, tmp_path)
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content.encode()))
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    lines = to_pandas(read_lines(splitting, str(tmp_path)))
+    lines = to_pandas(read_lines(splitting, str(tmp_path))[0])
     assert len(lines) == 6_000 and (lines.line_no == lines.line_text.astype(int)).all()
 
 
 def test_a_folder_of_files_gives_the_same_table_as_stored_lines(tables, tmp_path):
     lines = tables.read("health_csv_lines").drop_duplicates().sort_values("line_no")
-    for file_id, rows in lines.groupby("file_id"):
-        (tmp_path / f"{file_id}.csv").write_text("".join(f"{line}\n" for line in rows.line_text))
+    folder = tmp_path / "delivery"
+    (folder / "late").mkdir(parents=True)
+    (folder / "_hidden.csv").write_text("never read")
+    for (file_id, rows), name in zip(lines.groupby("file_id"), cycle(["{}.CSV", "late/{}.txt", "{}.csv"])):
+        (folder / name.format(file_id)).write_text("".join(f"{line}\n" for line in rows.line_text))
     stored = tables.run(life.health_csv_ingest, out_dir=tmp_path / "out")
-    delivered = tables.run(life.health_csv_ingest, csv_dir=str(tmp_path))
-    delivered["file_id"] = delivered.file_id.str.extract(r"(\d+)\.csv$")[0].astype(int)
+    delivered = tables.run(life.health_csv_ingest, out_dir=tmp_path / "delivered", csv_dir=str(folder))
+    assert delivered.dtypes.equals(stored.dtypes)
+    files = written(tmp_path, "delivered/files").set_index("file_id").path
+    assert [path.split("/")[-1] for path in files[files.index.isna()]] == ["_hidden.csv"]
+    delivered["file_id"] = delivered.file_id.map(files).str.extract(r"(\d+)\.\w+$")[0].astype(int)
     in_order = (rows.assign(line_no=rows.groupby("file_id").line_no.rank()) for rows in (delivered, stored))
     assert_same(*in_order, ["file_id", "line_no"])
     assert len(stored) + (written(tmp_path, "out/quarantine").line_no > 1).sum() == (lines.line_no > 1).sum()
