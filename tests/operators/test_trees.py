@@ -2,21 +2,21 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from statloom.functions.randomness import DEFAULT_SEED, random_bits
 from statloom.operators.encoding import Design
-from statloom.operators.trees import cart, pruning, tuning
+from statloom.operators.trees import cart, pruning, shap, tuning
+from statloom.operators.trees.bagging import POSITION
 from statloom.operators.trees.boosted import BoostedModel, cross_validate
 from statloom.operators.trees.boosting import boost
-from statloom.operators.trees.forest import Forest, bag_copies
-from statloom.operators.trees.gradients import BoostSettings, Sampling
-from statloom.operators.trees.shap import TreeShapley
+from statloom.operators.trees.forest import Forest
+from statloom.operators.trees.gradients import BoostSettings, Sampling, derivative_grid
 from statloom.operators.trees.tree import Features, at_root
 from tests.support import plain_models as plain
 from tests.support.plain_trees import columns_of, exact_shapley, gini_tree, goes_right, stored_trees, tree_output
-from tests.support.tables import assert_same, to_pandas, to_spark
+from tests.support.tables import assert_same, to_pandas, to_spark, written
 
 MEASURES = ["a", "b", "gain"]
 FEATURES = Features(["a", "color", "twin", "b", "gain"], [*MEASURES, "twin"])
@@ -44,6 +44,10 @@ def dense(rows, design):
     return pd.DataFrame(columns).astype(float)
 
 
+def coded(rows, design):
+    return design.coded(pa.RecordBatch.from_pandas(rows[design.sources]))
+
+
 def members_of(tree, design):
     members = {1: np.ones(len(design), bool)}
     for node_id, node in sorted(tree.items()):
@@ -70,8 +74,9 @@ def test_routing_is_the_same_inlined_and_joined(spark, rows, monkeypatch):
     new = rows.assign(a=rows.a.mask(rows.id % 7 == 0), color=rows.color.mask(rows.id % 5 == 0, "unseen"))
     leaves = list(map(gini_tree(columns_of(rows[:200], FEATURES.names, rows.yes[:200])).leaf, new.to_dict("records")))
     expected = new.assign(leaf_id=[leaf.node_id for leaf in leaves], leaf_yes=[leaf.n_yes for leaf in leaves])
-    for limit in (5_000, 0):
-        monkeypatch.setattr("statloom.operators.trees.tree.INLINE_SPLITS", limit)
+    for most_splits, most_levels in ((5_000, 100), (0, 100), (5_000, 2)):
+        monkeypatch.setattr("statloom.operators.trees.tree.INLINE_SPLITS", most_splits)
+        monkeypatch.setattr("statloom.operators.trees.tree.LISTED_LEVELS", most_levels)
         assert_same(to_pandas(fitted.route(to_spark(spark, new))), expected, "id")
 
 
@@ -88,11 +93,11 @@ def test_pruning_carries_links_across_bands(spark, rows, monkeypatch):
 def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows):
     df = to_spark(spark, rows)
     forest = Forest.fit(df, "id", MEASURES, F.col("yes"), n_trees=5, max_depth=4, tries=3)
-    hashed = df.orderBy("id").select(random_bits(DEFAULT_SEED, "forest", "id").alias("bits"))
-    bits = to_pandas(hashed).bits.to_numpy()
+    positions = to_pandas(forest.training).sort_values("id")[POSITION]
     out_of_bag = np.zeros((2, len(rows)))
     for number, tree in enumerate(stored_trees(to_pandas(forest.ensemble.table(spark)))):
-        copies = bag_copies(bits, number).astype(float)
+        copies = forest.bags.copies(number, np.arange(len(rows)))[positions]
+        assert tree[1].cover == len(rows)
         out_of_bag += (copies == 0) * np.array([np.ones(len(rows)), tree_output(tree, rows)])
 
         def impurity(members):
@@ -108,10 +113,27 @@ def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows):
             sides = ((rows[name] <= value).to_numpy() for name in MEASURES for value in rows[name].unique())
             least = min(impurity(members & left) + impurity(members & ~left) for left in sides)
             assert node.gain == pytest.approx(impurity(members) - least)
-    votes = to_pandas(forest.with_votes(df, F.lit(True))).sort_values("id")
+    votes = to_pandas(forest.out_of_bag_votes()).sort_values("id")
     np.testing.assert_array_equal(votes[["n_votes", "positive_votes"]].T, out_of_bag)
-    drops = to_pandas(forest.importance(df, F.col("yes"))).set_index("feature").mean_decrease_accuracy
+    ranked = to_pandas(forest.importance()).set_index("feature")
+    drops, by_class = ranked.mean_decrease_accuracy, ranked[["decrease_among_negatives", "decrease_among_positives"]]
     assert abs(drops["gain"]) < 0.02 < drops["b"] < drops["a"]
+    np.testing.assert_allclose(by_class @ [1 - rows.yes.mean(), rows.yes.mean()], drops, atol=0.005)
+
+
+def test_each_tree_shuffles_among_its_own_out_of_bag_rows(spark):
+    # All trees make the same perfect split. Shuffling among a tree's own rows then spoils as many of either class.
+    df = spark.range(400).selectExpr("id", "id % 2 AS x")
+    counts = Forest.fit(df, "id", ["x"], F.col("x") == 1, n_trees=40)._accuracy_counts()
+    spoiled = counts[:, :, 1] - counts[:, :, 2]
+    assert (spoiled[:, 0] == spoiled[:, 1]).all() and spoiled.min() > 0
+
+
+def test_five_hundred_deep_trees_are_grown_until_their_leaves_are_pure(spark):
+    df = spark.range(240).selectExpr("id", "id % 30 AS x", "id div 30 AS y", "(id + id div 30) % 2 = 0 AS yes")
+    forest = Forest.fit(df, "id", ["x", "y"], F.col("yes"), n_trees=500, max_depth=None, tries=2)
+    assert forest.ensemble.voters.depths.max() >= 20 and len(forest.ensemble.nodes.tree) < 500 * 480
+    assert forest.with_votes(df).where("(vote_share > 0.5) != yes").isEmpty()
 
 
 @pytest.mark.parametrize("staggered", [False, True])
@@ -157,8 +179,8 @@ def test_models_fitted_together_equal_those_fitted_alone_in_any_partitioning(spa
     alone = to_spark(spark, gappy[gappy.fold == 2][::-1].reset_index(drop=True), 5)
     for number in (1, 4, 5):
         expected = BoostedModel.fit(alone, "id", design, F.col("yes"), grid[number]).ensemble
-        np.testing.assert_array_equal(together[number].voters.leaves, expected.voters.leaves)
-        np.testing.assert_array_equal(together[number].cover, expected.cover)
+        np.testing.assert_array_equal(together[number].nodes.value, expected.nodes.value)
+        np.testing.assert_array_equal(together[number].nodes.cover, expected.nodes.cover)
 
     areas = to_pandas(
         cross_validate(
@@ -166,7 +188,7 @@ def test_models_fitted_together_equal_those_fitted_alone_in_any_partitioning(spa
         )
     )
     held = gappy[gappy.fold == 1]
-    margins = together[5].voters.staged_totals(dense(held, design).to_numpy(), [2, 6])[::-1]
+    margins = together[5].voters.staged_totals(coded(held, design), [2, 6])[::-1]
     expected = [plain.auc(held.yes, margin) for margin in margins]
     assert list(areas[areas.fold == 1].sort_values("setting_no").auc) == pytest.approx(expected)
 
@@ -177,17 +199,17 @@ def test_rows_without_a_label_or_a_needed_feature_are_ignored(spark, rows):
     incomplete = df.withColumns({"id": F.col("id") + 600, "a": F.lit(float("nan"))})
 
     def boosted(frame):
-        return BoostedModel.fit(frame, "id", Design(("a", "b")), F.col("yes"), BoostSettings(2, 1)).ensemble.cover
+        return BoostedModel.fit(frame, "id", Design(("a", "b")), F.col("yes"), BoostSettings(2, 1)).ensemble.nodes.cover
 
     def forest(frame):
-        return Forest.fit(frame, "id", MEASURES, F.col("yes"), n_trees=2, max_depth=1).ensemble.cover
+        return Forest.fit(frame, "id", MEASURES, F.col("yes"), n_trees=2, max_depth=1).ensemble.nodes.cover
 
     np.testing.assert_array_equal(boosted(df.union(unlabelled)), boosted(df))
     np.testing.assert_array_equal(forest(df.union(unlabelled).union(incomplete)), forest(df))
     assert at_root(df.union(unlabelled).union(incomplete), FEATURES, F.col("yes")).count() == 300
 
 
-def test_saved_model_scores_alike_and_has_exact_shapley_values(spark, gappy, tmp_path):
+def test_saved_model_scores_alike_and_has_exact_shapley_values(spark, gappy, tmp_path, monkeypatch):
     df = to_spark(spark, gappy)
     fitted = BoostedModel.fit(
         df, "id", Design.fit(df, MEASURES, ["color"]), F.col("yes"), BoostSettings(n_trees=3, max_depth=4)
@@ -202,6 +224,31 @@ def test_saved_model_scores_alike_and_has_exact_shapley_values(spark, gappy, tmp
         used = sorted({node.feature for node in tree.values()} - {None})
         expected[used] += pd.DataFrame(exact_shapley(used, lambda known: tree_output(tree, x, known)))
         bias += tree_output(tree, x, ())[0]
-    shapley = TreeShapley(model.ensemble)
-    np.testing.assert_allclose(shapley.contributions(x.to_numpy()), expected, atol=1e-12)
-    assert shapley.bias == pytest.approx(bias)
+    for tabulated_depth in (6, 2):
+        monkeypatch.setattr(shap, "TABULATED_DEPTH", tabulated_depth)
+        shapley = shap.TreeShapley(model.ensemble)
+        found = shapley.contributions(coded(gappy[:40], model.design))
+        np.testing.assert_allclose(found, expected.iloc[:, model.ensemble.used_columns], atol=1e-12)
+        assert shapley.bias == pytest.approx(bias)
+
+
+def test_seventy_thousand_levels_are_fitted_scored_and_explained_by_their_codes(spark, tmp_path):
+    numbers = np.arange(76_000)
+    rows = pd.DataFrame({"id": numbers, "a": numbers % 7 * 1.0, "color": np.where(numbers < 70_000, numbers, "last")})
+    rows["yes"] = (rows.color == "last") ^ (rows.a == 0)
+    df = to_spark(spark, rows)
+    design = Design.fit(df, ["a"], ["color"])
+    BoostedModel.fit(df, "id", design, F.col("yes"), BoostSettings(2, 2), EVERYTHING).save(spark, str(tmp_path))
+
+    model, trees = BoostedModel.load(spark, str(tmp_path)), stored_trees(written(tmp_path, "trees"))
+    explained = shap.with_contributions(df, model)
+    expected = sum(tree_output(tree, rows.assign(**{"color=last": rows.color == "last"})) for tree in trees)
+    assert_same(to_pandas(explained.select("id", "margin")), rows[["id"]].assign(margin=expected), "id")
+    means = to_pandas(shap.mean_contributions(explained, model))
+    assert len(means) == 70_002 and set(means.feature[means.mean_abs > 0]) == {"a", "color=last"}
+    assert coded(rows, design).shape == (76_000, 2) and len(explained.first().contributions) == 2
+
+
+@pytest.mark.parametrize("total_weight", [0, 1e3, 1e9, 1e13])
+def test_derivative_sums_stay_whole_numbers_within_a_double(total_weight):
+    assert total_weight / derivative_grid(total_weight) <= 2**52

@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -129,9 +130,9 @@ def gini_tree(rows, node_id=1):
     return _split(node, list(rows)[1:], gini_tree) if can_split else node
 
 
-def conditional_tree(rows, node_id=1):
+def conditional_tree(rows, node_id=1, confidence=0.99, min_split=150, max_depth=3):
     node, tests = Node(node_id, rows, margin=0.0), []
-    if node.n_rows < 150 or node_id >= 8 or not node.errors:
+    if node.n_rows < min_split or node_id >= 2**max_depth or not node.errors:
         return node
     for number, feature in enumerate(list(rows)[1:]):
         values, n, yes = _tally(rows, feature)
@@ -143,7 +144,8 @@ def conditional_tree(rows, node_id=1):
             statistic = (node.n_rows - 1) * np.corrcoef(rows[feature], rows["yes"])[0, 1] ** 2
             tests.append((log_chi_square_tail(statistic, 1), number, feature, statistic))
     log_p, _, feature, statistic = min(tests, default=(0.0, 0, None, None))
-    if (1 - math.exp(log_p)) ** (len(rows) - 1) > 0.99 and _split(node, [feature], conditional_tree).children:
+    grow = partial(conditional_tree, confidence=confidence, min_split=min_split, max_depth=max_depth)
+    if (1 - math.exp(log_p)) ** (len(rows) - 1) > confidence and _split(node, [feature], grow).children:
         node.statistic, node.threshold = statistic, None if node.threshold is None else node.lower[-1]
     return node
 
