@@ -3,6 +3,7 @@
 A random split orders the rows by a hash of their key and cuts that order at given ranks. Only the
 hash values at the cuts are computed, so the result is a plain column expression: the rows are never
 shuffled, and any frame that has the key columns can be split the same way. Keys must be unique.
+An expression holds only so many cuts; ``split_within`` and ``folds_within`` draw the same for any number of strata.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import functions as F
 
 from statloom.functions.categories import flag
 from statloom.functions.numeric import tile
-from statloom.functions.randomness import DEFAULT_SEED, random_bits_sql
+from statloom.functions.randomness import DEFAULT_SEED, random_bits, random_bits_sql
 from statloom.operators.quantiles import column_quantiles, order_statistics
 from statloom.plans.frames import TooLargeError
-from statloom.plans.ordering import number_rows
+from statloom.plans.ordering import number_rows, with_group_position
 
 TRAIN, TEST = "train", "test"
 MAX_STRATA = 200
@@ -41,7 +42,7 @@ def random_runs(
 
     def ranks(sizes: dict[str, int]) -> dict[str, list[int]]:
         if len(sizes) > MAX_STRATA * len(purposes):
-            raise TooLargeError(f"more than {MAX_STRATA} strata in {strata}")
+            raise TooLargeError(f"more than {MAX_STRATA} strata in {strata}; use split_within or folds_within")
         return {group: [cut for cut in cuts(n, list(sizes.values())) if cut] for group, n in sizes.items()}
 
     found = order_statistics(hashed.withColumn("group", F.concat_ws(":", "draw", "stratum")), ranks)
@@ -92,6 +93,27 @@ def random_folds(
     return [run + 1 for run in random_runs(df, key, cuts, seed, purposes, strata)]
 
 
+def split_within(
+    df: DataFrame, key: Sequence[str], share: Fraction, strata: Sequence[str], seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add the ``split`` of :func:`random_split` for any number and size of strata, at the cost of one sort."""
+    trains = F.expr(f"(_place - 1) * {share.denominator} < _size * {share.numerator}")
+    placed = _in_random_order(df, key, strata, seed, f"split {share}")
+    return placed.withColumn("split", flag(trains, TRAIN, TEST)).drop("_place", "_size")
+
+
+def folds_within(
+    df: DataFrame, key: Sequence[str], folds: int, strata: Sequence[str], seed: int = DEFAULT_SEED, repeat: int = 0
+) -> DataFrame:
+    """Add one repeat's ``fold`` of :func:`random_folds` for any number and size of strata, at the cost of one sort."""
+    fold = F.expr(f"int((_place - 1) * {folds} div _size) + 1")
+    return _in_random_order(df, key, strata, seed, f"folds {repeat}").withColumn("fold", fold).drop("_place", "_size")
+
+
+def _in_random_order(df: DataFrame, key: Sequence[str], strata: Sequence[str], seed: int, purpose: str) -> DataFrame:
+    return with_group_position(df, [random_bits(seed, purpose, *key), *key], strata, "_place", "_size")
+
+
 def leave_each_fold_out(df: DataFrame, folds: int) -> DataFrame:
     """All training sets of rows that have a ``fold``: ``fit`` 0 has every row, and fit k lacks fold k."""
     return df.withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(folds)))).where("fit != fold")

@@ -15,7 +15,7 @@ from statloom.operators.bayes_refits import refit_scores, refit_summary
 from statloom.operators.curves import roc_curve
 from statloom.operators.metrics import best_cutoff, classifier_comparison, threshold_sweep
 from statloom.operators.profile import class_balance, missing_counts
-from statloom.operators.rebalancing import ClassDraws
+from statloom.operators.rebalancing import REBALANCINGS, rebalanced_counts
 from statloom.operators.resampling import REPLICATES
 from statloom.operators.splits import (
     TRAIN,
@@ -34,7 +34,7 @@ from statloom.studies.churn.preparation import churn_association_screen, churn_f
 
 TRAIN_SHARE = Fraction(4, 5)
 COMPARED_SHARES = (Fraction(7, 10), TRAIN_SHARE)
-VARIANTS = ("baseline", "upsample", "downsample", "smoothed")
+VARIANTS = ("baseline", *REBALANCINGS)
 
 
 def churn_bayes_study(
@@ -47,14 +47,23 @@ def churn_bayes_study(
     Returns every labelled customer's prediction under each variant.
     """
     out = Output(spark, "churn_bayes_study", out_dir)
-    customers = _split_customers(spark, data_dir, seed)
+    describe = partial(
+        out.write_all,
+        association_screen=lambda: churn_association_screen(spark, data_dir),
+        numeric_correlations=lambda: churn_numeric_correlations(spark, data_dir),
+        missing_values=lambda: missing_counts(read_customers(spark, data_dir)),
+    )
+    return concurrently(spark, lambda: _compare_variants(_split_customers(spark, data_dir, seed), out, seed), describe)[0]
+
+
+def _compare_variants(customers: DataFrame, out: Output, seed: int) -> DataFrame:
     training = training_rows(customers)
     training = training.withColumn("fold", random_folds(training, [KEY], FOLDS, seed, LABEL)[0])
 
-    copies = ClassDraws(leave_each_fold_out(training, FOLDS), [KEY], LABEL, ["fit"], seed).copies()
-    weights = (F.count("*"), *map(F.sum, VARIANTS[1:]))
-    patterns = copies.groupBy("fit", LABEL, *BAYES_FEATURES).agg(F.array(*weights).alias("weights"))
-    weight = F.col("weights")[F.col("variant_no")]
+    per_fold = training.groupBy("fold", LABEL, *BAYES_FEATURES).count()
+    per_fit = leave_each_fold_out(per_fold, FOLDS).groupBy("fit", LABEL, *BAYES_FEATURES)
+    patterns = rebalanced_counts(per_fit.agg(F.sum("count").alias("count")), LABEL, ["fit"], seed)
+    weight = F.array("count", *REBALANCINGS)[F.col("variant_no")]
     models = NaiveBayes.fit(_per_variant(patterns), BAYES_FEATURES, churned(), weight, _model_number(F.col("fit")))
 
     out_of_fold = models.transform(_per_variant(training), "p_yes", _model_number(F.col("fold")))
@@ -69,9 +78,6 @@ def churn_bayes_study(
     out.write_all(
         test_metrics=lambda: classifier_comparison(test, churned(), F.col("predicted") == YES, "p_yes", ["variant"]),
         test_roc_curves=lambda: roc_curve(test, churned(), "p_yes", ["variant"]),
-        association_screen=lambda: churn_association_screen(spark, data_dir),
-        numeric_correlations=lambda: churn_numeric_correlations(spark, data_dir),
-        missing_values=missing_counts(read_customers(spark, data_dir)),
         class_balance=class_balance(customers, LABEL, ["split"]),
     )
     return predictions

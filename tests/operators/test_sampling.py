@@ -6,10 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.operators import resampling
-from statloom.operators.bayes_refits import draw_without_replacement
-from statloom.operators.rebalancing import ClassDraws, repeat_rows
-from statloom.operators.splits import exact_sample, random_folds, random_split
+from statloom.operators import rebalancing, resampling, shuffling
+from statloom.operators.rebalancing import ClassDraws, rebalanced_counts, repeat_rows
+from statloom.operators.resampling import draw_without_replacement
+from statloom.operators.splits import exact_sample, folds_within, random_folds, random_split, split_within
 from tests.support.tables import assert_same, to_pandas, to_spark
 
 LABELS = ["yes"] * 536 + ["no"] * 1_464 + ["rare"] * 3
@@ -32,9 +32,38 @@ def test_splits_have_exact_sizes_in_every_class(spark):
     assert dealt.ten.sum() == 10 and dealt["all"].all()
 
 
+def test_any_number_of_strata_is_split_as_a_few_are(spark):
+    rows, share = to_spark(spark, ROWS.assign(shop=ROWS.id % 500)), Fraction(7, 10)
+    by_sorting = folds_within(split_within(rows, ["id"], share, ["label"]), ["id"], 3, ["label"])
+    drawn = {"split": random_split(rows, ["id"], share, strata="label"), "fold": random_folds(rows, ["id"], 3, strata="label")[0]}
+    assert_same(to_pandas(by_sorting), to_pandas(rows.withColumns(drawn)), "id")
+    trains = to_pandas(split_within(rows, ["id"], share, ["shop"])).query("split == 'train'").shop.value_counts()
+    assert trains.to_dict() == {shop: 4 if shop < 3 else 3 for shop in range(500)}
+
+
+@pytest.mark.parametrize("block_values", [4_000, 600])
+def test_every_replicate_is_a_fresh_shuffle_of_all_rows(spark, monkeypatch, block_values):
+    monkeypatch.setattr(shuffling, "BLOCK_VALUES", block_values)
+    monkeypatch.setattr(shuffling, "MOVED_VALUES", 600_000)
+    rows = spark.range(1_000).selectExpr("id", "double(id < 300) AS a", "double(id < 400) AS b")
+    products = 1_000 * shuffling.shuffled_products(rows, ["id"], ["a", "b"], np.zeros(2), 600, seed=1)
+    np.testing.assert_allclose(products[:, [0, 1], [0, 1]], [[300, 400]] * 600)
+    overlaps = (products[:, 0, 1] - 120) / np.sqrt(120 * 0.7 * 0.6)
+    assert [overlaps.mean(), overlaps.std()] == pytest.approx([0, 1], abs=0.12)
+    assert all(abs(np.corrcoef(overlaps[lag:], overlaps[:-lag])[0, 1]) < 0.15 for lag in (1, 2, 300))
+
+
+def test_blocks_agree_on_a_deal_that_changes_with_the_replicate():
+    sizes = np.array([300, 300, 300, 100])
+    first, second = ([shuffling._dealt_counts([1, replicate], 2, sizes, block) for block in range(4)] for replicate in (0, 1))
+    assert (np.sum(first, axis=0) == sizes).all() and (np.sum(first, axis=2).T == sizes).all()
+    assert not np.array_equal(first, second)
+
+
 DRAWS = {
     "split": (lambda df: df.withColumn("split", random_split(df, ["id"], Fraction(1, 3))), "id"),
-    "copies": (lambda df: ClassDraws(df, ["id"], "label").copies(), "id"),
+    "copies": (lambda df: ClassDraws(df, ["id"], "label").upsampled(), "id"),
+    "counts": (lambda df: rebalanced_counts(df.groupBy("label", "x").count(), "label"), ["label", "x"]),
     "smoothed": (lambda df: ClassDraws(df, ["id"], "label").smoothed(["x"]), "draw_no"),
     "bootstrap": (lambda df: resampling.bootstrap_means(df, ["id"], "x", replicates=20), "replicate"),
     "permutation": (lambda df: resampling.permute_columns(df, "id", ["x"]), "id"),
@@ -50,9 +79,12 @@ def test_draws_do_not_depend_on_row_order_or_partitioning(spark, request, name):
     assert_same(to_pandas(draw(to_spark(spark, ROWS[::-1].reset_index(drop=True), 7))), expected, key)
 
 
-def test_groups_are_rebalanced_separately_for_any_number_of_classes(spark):
+def test_groups_are_rebalanced_separately_for_any_number_of_classes(spark, monkeypatch):
+    monkeypatch.setattr(rebalancing, "CELLS_PER_BUCKET", 20)
     rows = to_spark(spark, pd.concat([ROWS.assign(fit=0), ROWS[:700].assign(fit=1)], ignore_index=True))
-    totals = to_pandas(ClassDraws(rows, ["id"], "label", ["fit"]).copies()).groupby(["fit", "label"]).sum()
+    cells = to_pandas(rebalanced_counts(rows.groupBy("fit", "label", "x").count(), "label", ["fit"]))
+    assert cells["count"].between(cells.downsample, cells.upsample).all()
+    totals = cells.groupby(["fit", "label"]).sum()
     assert totals.upsample.tolist() == [1_464] * 3 + [536] * 2 and totals.downsample.tolist() == [3] * 3 + [164] * 2
     assert totals.smoothed.groupby("fit").sum().tolist() == [2_003, 700]
     assert totals.smoothed.tolist() == pytest.approx([668] * 3 + [350] * 2, rel=0.15)
@@ -85,7 +117,8 @@ def test_block_resampling_draws_rows_evenly_and_neighbours_together():
 
 def test_draws_without_replacement_are_hypergeometric_beyond_a_billion_rows():
     sizes = np.array([4 * 10**11, 6 * 10**11, 0])
-    taken = draw_without_replacement(np.random.default_rng(0), sizes, np.full(4_000, 3 * 10**11))
+    generator = np.random.default_rng(0)
+    taken = np.array([draw_without_replacement(generator, sizes, 3 * 10**11) for _ in range(4_000)])
     assert (taken.sum(axis=1) == 3 * 10**11).all() and not taken[:, 2].any()
     standardized = (taken[:, 0] - 1.2e11) / np.sqrt(3e11 * 0.4 * 0.6 * 0.7)
     assert [standardized.mean(), standardized.std()] == pytest.approx([0, 1], abs=0.05)
