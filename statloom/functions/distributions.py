@@ -94,6 +94,27 @@ def two_sided_t_tail(t_value: float, df: float) -> float:
     return f_tail(t_value * t_value, 1, df)
 
 
+def binomial_tail(successes: int, n: int, chance: float) -> float:
+    """The chance of at least so many successes in ``n`` trials."""
+    if not successes or not chance:
+        return float(not successes)
+    failures = n - successes + 1
+    return f_tail(successes * (1 - chance) / (failures * chance), 2 * failures, 2 * successes)
+
+
+def binomial_interval(successes: int, n: int, level: float = 0.95) -> tuple[float, float]:
+    """The exact interval of Clopper and Pearson for the chance of success, found by bisection."""
+
+    def lower_limit(count: int) -> float:
+        low, high = 0.0, count / n
+        while high - low > 1e-13:
+            middle = (low + high) / 2
+            low, high = (middle, high) if binomial_tail(count, n, middle) < (1 - level) / 2 else (low, middle)
+        return low
+
+    return lower_limit(successes), 1 - lower_limit(n - successes)
+
+
 def _reported(p_value: float) -> float:
     return p_value if p_value >= SMALLEST_P_VALUE else 0.0
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.distributions import binomial_interval, binomial_tail, chi_square_tail
 from statloom.functions.numeric import tile
 from statloom.operators.curves import auc
 from statloom.operators.ranking import first_per_group
@@ -25,6 +27,7 @@ _RATES = {
         "try_divide(2 * (double(tp) * tn - double(fp) * fn), double(tp + fp) * (fp + tn) + double(tp + fn) * (fn + tn))"
     ),
 }
+_TESTS = ("accuracy_lower", "accuracy_upper", "no_information_rate", "accuracy_p_value", "mcnemar_p_value")
 
 
 def regression_metrics(df: DataFrame, actual: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
@@ -64,6 +67,31 @@ def confusion_metrics(df: DataFrame, actual: Column, predicted: Column, by: Sequ
     return with_rates(df.groupBy(*by).agg(*(F.count_if(cell).alias(name) for name, cell in zip(COUNTS, cells))))
 
 
+def with_confusion_tests(counts: DataFrame) -> DataFrame:
+    """Add the negative predictive value and the usual inference to rows of confusion counts.
+
+    That is an exact 95% interval for the accuracy, a one-sided binomial test that it beats the no-information rate
+    (the share of the larger class), and McNemar's corrected test that both kinds of error are equally common.
+    """
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in _TESTS))
+    def tests(*cells: pa.Array) -> pa.Array:
+        rows = map(_confusion_tests, *(cell.to_pylist() for cell in cells))
+        return pa.array(rows, pa.struct(dict.fromkeys(_TESTS, pa.float64())))
+
+    tested = counts.withColumn("_tests", tests(*COUNTS))
+    return tested.selectExpr("*", "try_divide(tn, tn + fn) AS negative_predictive_value", "_tests.*").drop("_tests")
+
+
+def _confusion_tests(tp: int, fp: int, fn: int, tn: int) -> tuple | None:
+    n = tp + fp + fn + tn
+    if not n:
+        return None
+    majority = max(tp + fn, fp + tn) / n
+    mcnemar = chi_square_tail(max(abs(fp - fn) - 1, 0) ** 2 / (fp + fn), 1) if fp + fn else None
+    return *binomial_interval(tp + tn, n), majority, binomial_tail(tp + tn, n, majority), mcnemar
+
+
 def classifier_comparison(df: DataFrame, actual: Column, predicted: Column, score: str, by: Sequence[str]) -> DataFrame:
     """:func:`confusion_metrics` with the ``auc`` of the score, one row per group."""
     return confusion_metrics(df, actual, predicted, by).join(auc(df, actual, score, by), list(by), "left")

@@ -36,13 +36,18 @@ def top_with_ties(df: DataFrame, by: Sequence[str], value: str, key: str, places
     return placed.withColumns(marks).drop("_n", "_first")
 
 
-def with_next(df: DataFrame, series: Sequence[str], time: str, period: Column, names: Mapping[str, str]) -> DataFrame:
+def with_next(
+    df: DataFrame, series: Sequence[str], time: str, period: Column | None, names: Mapping[str, str]
+) -> DataFrame:
     """Add columns of the next row of each series, renamed by ``names``; null on a series' last row.
 
-    Times must be unique within a series. A long series is worked on in pieces: ``period``, which
-    must not decrease with time, says which rows share a piece, and the last row of a piece takes
+    Times must be unique within a series. One that may not fit a task is worked on in pieces: ``period``,
+    which must not decrease with time, says which rows share a piece, and the last row of a piece takes
     its successor from a table of the pieces' first rows.
     """
+    if period is None:
+        in_order = Window.partitionBy(*series).orderBy(time)
+        return df.withColumns({new: F.lead(old).over(in_order) for old, new in names.items()})
     piece = [*series, "_period"]
     carried = F.struct(F.col(time).alias("_time"), *names)
     rows = df.withColumn("_period", period)

@@ -25,7 +25,8 @@ Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 PARTIALS = "key array<bigint>, shape array<bigint>, cells binary"
 FAN_IN = 256
 COLLECTED_COPIES = 16
-# How many tasks per core a scan is taken to have when planning the merge stages. It only affects speed.
+# For planning the merge stages, a scan is taken to have so many tasks per core, or as many as a shuffle if that is
+# more, as it is while executors are still starting. It only affects speed.
 TASKS_PER_CORE = 32
 BUFFER_BYTES = 128 << 20
 
@@ -73,7 +74,9 @@ def collect_arrays(partials: DataFrame, merge: Merge = np.add, copies: int | Non
     that knows from how many tasks a key can come may say so in ``copies``, which can save that stage.
     """
     if copies is None:
-        copies = max(partials.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE, COLLECTED_COPIES + 1)
+        spark = partials.sparkSession
+        by_cores = spark.sparkContext.defaultParallelism * TASKS_PER_CORE
+        copies = max(by_cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     totals: dict[Key, np.ndarray] = {}
     for key, values in _decode(_thin(partials, merge, copies, COLLECTED_COPIES).toArrow()):
         totals[key] = merge(totals[key], values) if key in totals else values

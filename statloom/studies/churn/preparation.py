@@ -10,6 +10,7 @@ from statloom.operators.association import correlations, independence_tests
 from statloom.operators.describe import histograms
 from statloom.operators.profile import level_frequencies
 from statloom.operators.rebalancing import ClassDraws, repeat_rows
+from statloom.operators.reshape import columns_of_kind
 from statloom.plans.lineage import materialize
 from statloom.sources.output import Output
 from statloom.studies.churn.data import (
@@ -37,7 +38,9 @@ def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_level_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many customers have each level of each categorical column, the label included."""
-    return level_frequencies(read_customers(spark, data_dir), CATEGORICAL).withColumnRenamed("n_rows", "n_customers")
+    customers = read_customers(spark, data_dir).withColumn("senior_citizen", F.col("senior_citizen").cast("string"))
+    frequencies = level_frequencies(customers, columns_of_kind(customers, "text", exclude=[KEY]))
+    return frequencies.withColumnRenamed("n_rows", "n_customers")
 
 
 def churn_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:

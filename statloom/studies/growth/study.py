@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.operators.describe import histograms, residual_profile
 from statloom.operators.linear import predictions, ranked_coefficients
 from statloom.operators.metrics import regression_metrics
 from statloom.operators.moments import Fold, Moments, fold_moments
@@ -20,6 +21,7 @@ from statloom.studies.growth.exploration import growth_correlation_matrix, growt
 from statloom.studies.growth.regression import Baselines, growth_lasso_cv, growth_lasso_path
 
 REPEATS = 5
+HISTOGRAM_BINS = 30
 NET_ALPHAS = np.linspace(0.0001, 1, 10)
 # Penalties in deviations of the target: from one that flattens even a ridge fit to one that hardly acts.
 RELATIVE_PENALTIES = np.geomspace(100, 1e-4, 100)
@@ -59,6 +61,8 @@ def growth_regression_study(
         correlations=lambda: growth_correlation_matrix(spark, data_dir),
         missing_values=lambda: missing_counts(stored),
         least_squares_influence=baselines.influence,
+        growth_histogram=lambda: histograms(stored, [TARGET], HISTOGRAM_BINS),
+        least_squares_residuals=lambda: _residual_quantiles(baselines),
         least_squares_tests=baselines.tests,
         refused_models=baselines.refusals,
         repeated_countries=stored.groupBy("country").agg(F.count("*").alias("n_rows")).where("n_rows > 1"),
@@ -70,6 +74,11 @@ def growth_regression_study(
     return result
 
 
+def _residual_quantiles(baselines: Baselines) -> DataFrame:
+    fits = baselines.influence().selectExpr("model", KEY, "fitted", f"fitted + residual AS {TARGET}")
+    return residual_profile(materialize(fits), TARGET, [KEY], HISTOGRAM_BINS)
+
+
 def _search(spark: SparkSession, moments: Moments, folds: list[Fold]) -> dict[str, PenaltySearch]:
     penalties = (moments.sd[-1] or 1.0) * RELATIVE_PENALTIES
     first_repeat = [fold for fold in folds if fold.repeat == 1]

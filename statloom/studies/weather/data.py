@@ -40,7 +40,8 @@ def paired_days(reports: DataFrame) -> DataFrame:
     """The latest report of each real station day, with the date and maximum of the station's next one."""
     dated = reports.withColumn(DATE, parse_date(F.col(DATE))).dropna(subset=DATE)
     days = materialize(first_per_group(dated, DAY, [F.desc("row_id")]))
-    return with_next(days, [STATION], DATE, F.year(DATE), {DATE: "target_date", "tmax": TARGET})
+    # With one row per date, even a station's whole history is a short series.
+    return with_next(days, [STATION], DATE, None, {DATE: "target_date", "tmax": TARGET})
 
 
 def usable_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

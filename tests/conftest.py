@@ -24,7 +24,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         # Thousands of tiny jobs gain nothing from optimising compilers, and lose by waiting on TCP.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
-        "spark.sql.codegen.wholeStage": "false",
         "spark.python.unix.domain.socket.enabled": "true",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }

@@ -9,8 +9,8 @@ from statloom.operators import bayes, bayes_refits
 from statloom.operators.curves import auc, precision_recall_curve
 from statloom.operators.encoding import Design
 from statloom.operators.explain import partial_dependence, sampled_shapley, sweep_with
-from statloom.operators.metrics import threshold_sweep, with_rates
-from statloom.operators.neighbors import nearby, search
+from statloom.operators.metrics import threshold_sweep, with_confusion_tests, with_rates
+from statloom.operators.neighbors import grid, nearby, search
 from statloom.operators.neighbors.classifier import NearestNeighbors
 from tests.support import plain_models as plain
 from tests.support.tables import assert_same, to_pandas, to_spark
@@ -28,6 +28,20 @@ def test_rates_of_known_counts(spark):
     assert {name: rates[name] for name in expected} == pytest.approx(expected, abs=1e-6)
 
 
+def test_inference_on_known_counts(spark):
+    counts = to_spark(spark, {"tp": [20, 5, 0], "fp": [3, 0, 0], "fn": [6, 0, 0], "tn": [11, 0, 0]})
+    usual, perfect, empty = with_confusion_tests(counts).orderBy(F.desc("tp")).collect()
+
+    def at_least(successes, chance):
+        return sum(math.comb(40, k) * chance**k * (1 - chance) ** (40 - k) for k in range(successes, 41))
+
+    assert (at_least(31, usual.accuracy_lower), at_least(32, usual.accuracy_upper)) == pytest.approx((0.025, 0.975))
+    assert (usual.negative_predictive_value, usual.no_information_rate) == (11 / 17, 0.65)
+    assert usual.accuracy_p_value == pytest.approx(at_least(31, 0.65))
+    assert usual.mcnemar_p_value == pytest.approx(math.erfc(math.sqrt(4 / 9 / 2)))
+    assert perfect[4:] == (None, pytest.approx(0.025**0.2), 1, 1, 1, None) and set(empty[4:]) == {None}
+
+
 def test_rates_do_not_overflow_on_trillions_of_rows(spark):
     counts = to_spark(spark, {"tp": [3 * 10**12], "fp": [10**12], "fn": [10**12], "tn": [3 * 10**12]})
     assert with_rates(counts).first().kappa == 0.5
@@ -69,6 +83,7 @@ def test_bayes_scores_are_the_same_inlined_and_joined(spark, categories, monkeyp
 
 def test_refits_on_patterns_are_distributed_like_refits_on_rows(spark, categories, monkeypatch):
     monkeypatch.setattr(bayes_refits, "PATTERNS_PER_BUCKET", 40)
+    monkeypatch.setattr(bayes_refits, "BUCKETS_PER_TASK", 3)
     training, test, generator = categories[:600], categories[600:], np.random.default_rng(0)
 
     def scores(rows):
@@ -90,8 +105,11 @@ def test_refits_on_patterns_are_distributed_like_refits_on_rows(spark, categorie
         assert found.auc[kind].std() == pytest.approx(expected.std(), rel=0.2)
 
 
-def test_neighbors_are_exact_with_many_cells_pieces_copies_and_ties(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(search, "USUAL_CELL_POINTS", 200)
+@pytest.mark.parametrize("region_depth", [12, 1])
+def test_neighbors_are_exact_with_many_cells_pieces_copies_and_ties(spark, monkeypatch, as_if_large, region_depth):
+    monkeypatch.setattr(grid, "USUAL_CELL_POINTS", 200)
+    monkeypatch.setattr(grid, "REGION_DEPTH", region_depth)
+    monkeypatch.setattr(grid, "ROWS_PER_LANE", 300)
     monkeypatch.setattr(search, "PIECE_ROWS", 250)
     monkeypatch.setattr(nearby, "LEAF_POINTS", 16)
     monkeypatch.setattr(nearby, "MAX_CANDIDATES", 500)
