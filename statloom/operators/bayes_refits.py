@@ -67,7 +67,8 @@ def refit_scores(
     )
     n_patterns = patterns.count()
     sizes = np.zeros((n_patterns // PATTERNS_PER_BUCKET + 1, 2), np.int64)
-    buckets = patterns.withColumn("_bucket", F.pmod(F.hash(*map(quoted, features)), F.lit(len(sizes)))).groupBy("_bucket")
+    own_bucket = F.pmod(F.hash(*map(quoted, features)), F.lit(len(sizes)))
+    buckets = patterns.withColumn("_bucket", own_bucket).groupBy("_bucket")
     for bucket, yes, no in buckets.sum("_yes", "_no").collect():
         sizes[bucket] = yes, no
     if not sizes.any():
@@ -78,7 +79,8 @@ def refit_scores(
 
     def pack(bucket: pa.Table) -> pa.Table:
         (rows,) = bucket.sort_by([(name, "ascending") for name in features]).combine_chunks().to_batches()
-        cells = np.vstack([*(rows[name].to_numpy() for name in _CLASS_COUNTS), design.level_codes(rows) + starts[:-1, None]])
+        slots = design.level_codes(rows) + starts[:-1, None]
+        cells = np.vstack([*(rows[name].to_numpy() for name in _CLASS_COUNTS), slots])
         return pa.table({"bucket": rows["_bucket"][:1], "cells": [cells.tobytes()]})
 
     packed = materialize(buckets.applyInArrow(pack, "bucket int, cells binary"))
@@ -89,7 +91,7 @@ def refit_scores(
     confusion = [F.sum(side.cast("int") * F.col(kind)).alias(name) for name, (side, kind) in cells.items()]
     scores = with_rates(area_under_roc(counts, ["model"], n_patterns, also=confusion))
     return fits.join(F.broadcast(scores), "model", "left").selectExpr(
-        f"CASE WHEN model = 0 THEN 'observed' WHEN model <= {replicates} THEN 'bootstrap' ELSE 'permutation' END AS kind",
+        f"if(model = 0, 'observed', if(model <= {replicates}, 'bootstrap', 'permutation')) AS kind",
         f"int(if(model <= {replicates}, model, model - {replicates})) AS replicate",
         f"{sizes.sum()}L AS n_train",
         "coalesce(tp + fp + fn + tn, 0) AS n_test",
@@ -154,11 +156,13 @@ class _Refits:
                 logs[:, :, start : stop - 1] = np.log(smoothed / smoothed.sum(axis=2, keepdims=True))
             logs = np.dstack([logs, np.log(classes)])
         n_positive = [classes[:, 0].astype(np.int64)]
-        yield pa.record_batch({"batch": np.int32(key), "n_positive": n_positive, "cells": [(logs[:, 0] - logs[:, 1]).tobytes()]})
+        cells = [(logs[:, 0] - logs[:, 1]).tobytes()]
+        yield pa.record_batch({"batch": np.int32(key), "n_positive": n_positive, "cells": cells})
 
     def scores(self, work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The test rows of each class per fit and distinct score. A batch's models come before its buckets."""
-        for batch, bucket, cells in (row for rows in work for row in zip(*rows.select(["batch", "bucket", "cells"]).columns)):
+        entries = (entry for rows in work for entry in zip(rows["batch"], rows["bucket"], rows["cells"]))
+        for batch, bucket, cells in entries:
             if not bucket.is_valid:
                 models = np.frombuffer(cells.as_buffer()).reshape(-1, self.starts[-1] + 1)
                 continue
@@ -196,7 +200,8 @@ def _fit_and_score(buckets: DataFrame, refits: _Refits) -> tuple[DataFrame, Data
     """Each fit's ``model`` number and ``n_positive``, and its test rows per distinct score."""
     n_lanes = math.ceil(len(refits.sizes) / BUCKETS_PER_TASK)
     tasks, task = refits.n_batches * n_lanes, F.col("batch") * n_lanes + F.col("lane")
-    work = buckets.selectExpr("*", f"bucket % {n_lanes} AS lane", f"explode(sequence(0, {refits.n_batches - 1})) AS batch")
+    every_batch = f"explode(sequence(0, {refits.n_batches - 1})) AS batch"
+    work = buckets.selectExpr("*", f"bucket % {n_lanes} AS lane", every_batch)
     tables = partial_arrays(work.repartitionById(tasks, task), refits.tables)
     schema = "batch int, n_positive array<bigint>, cells binary"
     models = materialize(finish_arrays(tables, refits.models, schema, tasks=refits.n_batches, copies=n_lanes))

@@ -46,7 +46,7 @@ def shuffled_products(
     blocks = blocks.applyInArrow(pack, "block bigint, values binary")
     if len(sizes) == 1:
         tasks = task_count(spark, replicates, least_rows=10, most_rows=1_000)
-        copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartitionById(tasks, "task")
+        copies = blocks.selectExpr("*", f"explode(sequence(0, {tasks - 1})) AS task").repartitionById(tasks, "task")
         totals = collect_arrays(partial_arrays(copies, partial(_shuffle_whole, p, replicates, tasks, seed)), copies=1)
     else:
         blocks, totals = materialize(blocks), {}
@@ -75,7 +75,10 @@ def _deal(
             counts = _dealt_counts([seed, replicate], p, sizes, block)
             shuffled = np.random.default_rng([seed, replicate, 1, block]).permuted(values, axis=1)
             parts = np.split(_regrouped(shuffled.ravel(), counts), counts.sum(axis=0).cumsum()[:-1])
-            pieces = [{"block": block, "counts": n.tobytes(), "values": part.tobytes()} for n, part in zip(counts.T, parts)]
+            pieces = [
+                {"block": block, "counts": own.tobytes(), "values": part.tobytes()}
+                for own, part in zip(counts.T, parts)
+            ]
             hands = np.arange(len(sizes))
             yield pa.record_batch({"replicate": np.full_like(hands, replicate), "hand": hands, "piece": pieces})
 
@@ -89,7 +92,7 @@ def _shuffle_hands(p: int, seed: int, batch: pa.RecordBatch) -> Partials:
 
 
 def _dealt_counts(entropy: Sequence[int], p: int, sizes: np.ndarray, block: int) -> np.ndarray:
-    """Per column, how many values a block gives each hand. The hands' seats are halved between the blocks repeatedly."""
+    """Per column, how many values a block gives each hand. Seats are shared out by halving the blocks."""
     low, high, seats = 0, len(sizes), np.tile(sizes, (p, 1))
     while high - low > 1:
         middle, generator = (low + high) // 2, np.random.default_rng([*entropy, 3, low, high])

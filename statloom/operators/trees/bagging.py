@@ -42,9 +42,8 @@ class ForestSettings(NamedTuple):
 
 
 class Bags(NamedTuple):
-    """The bootstrap samples of all trees, over ``n_rows`` rows in the random order that ``seed`` gives their ``key``."""
+    """The bootstrap samples of all trees, over ``n_rows`` rows in a random order."""
 
-    key: str
     seed: int
     n_rows: int
 
@@ -53,7 +52,7 @@ class Bags(NamedTuple):
         """The bags of these rows, and the rows with their ``POSITION`` from 0, consecutive in each partition."""
         tasks = task_count(training.sparkSession, training.count(), least_rows=2_000, most_rows=1_000_000)
         numbered, n_rows = number_rows(training, [random_bits(seed, "forest", key), key], POSITION, tasks)
-        return cls(key, seed, n_rows), numbered.withColumn(POSITION, F.col(POSITION) - 1)
+        return cls(seed, n_rows), numbered.withColumn(POSITION, F.col(POSITION) - 1)
 
     def copies(self, tree: int, positions: np.ndarray) -> np.ndarray:
         """How often a tree's sample has each of some consecutive positions."""
@@ -77,7 +76,8 @@ def grow_bagged_trees(
     # With few rows the histograms outweigh them, so tasks then divide the trees as well as the rows.
     shards = task_count(spark, bags.n_rows, least_rows=50_000, most_rows=2_000_000)
     groups = math.ceil(spark.sparkContext.defaultParallelism / shards)
-    packed = numbered.select(*design.inputs(), actual.cast("tinyint").alias("_label"), POSITION).mapInArrow(pack, BLOCKS)
+    rows = numbered.select(*design.inputs(), actual.cast("tinyint").alias("_label"), POSITION)
+    packed = rows.mapInArrow(pack, BLOCKS)
     blocks = materialize(copy_blocks(packed, groups, shards))
 
     trees, unknown = np.arange(settings.n_trees), np.zeros(settings.n_trees)
@@ -95,7 +95,7 @@ def grow_bagged_trees(
 
 @dataclass(frozen=True)
 class _Level:
-    """What tasks need to split one level. The ``routes`` lead a row's slots to the number of its open node, or to -1."""
+    """What tasks need to split one level. The ``routes`` lead a row to the number of its open node, or to -1."""
 
     bags: Bags
     tries: int
@@ -130,7 +130,7 @@ class _Level:
                     yield (tree,), self._histogram(block, tree)
 
     def best_cuts(self, key: Key, histogram: np.ndarray) -> Partials:
-        """Per open node of one tree, the best cut's column, last left slot and Gini gain, and the counts on both sides."""
+        """Per open node of a tree: the best cut's column, last left slot and gain, and the counts in all and left."""
         tried, edges = self._layout(*key)
         segment = np.repeat(np.arange(tried.size), np.diff(edges))
         passed = np.pad([histogram.sum(axis=1).cumsum(), histogram[:, 1].cumsum()], ((0, 0), (1, 0)))
@@ -184,14 +184,16 @@ def _joined(blocks: Iterator[Block]) -> Iterator[Block]:
 def _leaves(tree: np.ndarray, node_id: np.ndarray, n: np.ndarray, yes: np.ndarray) -> Nodes:
     """Nodes that vote for their majority. While trees grow, a split's threshold is its last left slot."""
     zeros = np.zeros(len(tree))
-    return Nodes(tree, node_id, np.full(len(tree), NO_SPLIT), zeros.copy(), zeros > 0, zeros, n.copy(), 1.0 * (2 * yes > n))
+    unsplit, blank, vote = np.full(len(tree), NO_SPLIT), np.zeros(len(tree)), 1.0 * (2 * yes > n)
+    return Nodes(tree, node_id, unsplit, blank.copy(), blank.astype(bool), blank.copy(), n.copy(), vote)
 
 
 def _split(level: Nodes, opened: np.ndarray, decided: np.ndarray) -> tuple[Nodes, np.ndarray]:
     """Enter the cuts of a level's open nodes, and return their children and which of those hold both classes."""
     _, _, gain, n, yes, _, _ = decided
     level.cover[opened], level.value[opened] = n, 2 * yes > n
-    made, (column, slot, gain, n, yes, left_n, left_yes) = opened[gain > GAIN_TOLERANCE], decided[:, gain > GAIN_TOLERANCE]
+    gains = gain > GAIN_TOLERANCE
+    made, (column, slot, gain, n, yes, left_n, left_yes) = opened[gains], decided[:, gains]
     level.column[made], level.threshold[made], level.gain[made] = column, slot, gain
     n, yes = np.column_stack([left_n, n - left_n]).ravel(), np.column_stack([left_yes, yes - left_yes]).ravel()
     children = _leaves(np.repeat(level.tree[made], 2), (2 * level.node_id[made, None] + [0, 1]).ravel(), n, yes)

@@ -29,7 +29,7 @@ _IMPORTANCE = (
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest whose trees each vote 0 or 1, with the numbered ``training`` rows that their ``bags`` refer to."""
+    """Fitted trees that each vote 0 or 1, with the numbered ``training`` rows that their ``bags`` refer to."""
 
     ensemble: Ensemble
     bags: Bags
@@ -75,7 +75,7 @@ class Forest:
         return _with_share(spread(df, df.count()).withColumns(votes))
 
     def out_of_bag_votes(self) -> DataFrame:
-        """The training rows as :meth:`with_votes` gives them, but with only those trees voting whose bag lacks the row."""
+        """:meth:`with_votes` for the training rows, with only those trees voting whose bag lacks the row."""
         voters, names, bags = self.ensemble.voters, self.ensemble.design.measures, self.bags
 
         @F.arrow_udf("n_votes int, positive_votes int")
@@ -94,7 +94,8 @@ class Forest:
     def importance(self) -> DataFrame:
         """Per feature, the mean decrease over the trees in Gini impurity and in out-of-bag accuracy, also by class.
 
-        Every tree shuffles every feature afresh among its own out-of-bag rows, within random hands of some thousand rows.
+        Every tree shuffles every feature afresh among its own out-of-bag rows, within random hands of
+        ``HAND_ROWS`` training rows.
         """
         names, counts, rows = self.ensemble.design.measures, self._accuracy_counts(), []
         if counts.any():
@@ -140,7 +141,8 @@ def _correct_votes(voters: Voters, tree: int, own: np.ndarray, donated: np.ndarr
     changed = own.take(row, axis=0)
     changed[np.arange(len(row)), feature] = donated[row, feature]
     gained = (voters.output(tree, changed, has_missing=False) == labels[row]).astype(int) - correct[row]
-    n_correct, n_gained = np.bincount(labels, correct, 2)[:, None], np.bincount(labels[row] * p + feature, gained, 2 * p)
+    n_correct = np.bincount(labels, correct, 2)[:, None]
+    n_gained = np.bincount(labels[row] * p + feature, gained, 2 * p)
     return np.column_stack([np.bincount(labels, minlength=2), n_correct, n_correct + n_gained.reshape(2, p)])
 
 

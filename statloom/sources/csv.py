@@ -49,7 +49,7 @@ def read_lines(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
     pattern = spark._jvm.org.apache.hadoop.fs.Path(folder, "[._]*")
     hidden = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or ()
-    skipped = small_frame(spark, [(status.getPath().toString(), None) for status in hidden], "path string, file_id bigint")
+    skipped = small_frame(spark, [(item.getPath().toString(), None) for item in hidden], "path string, file_id bigint")
     return attach(numbered, files, ["path"]).selectExpr("file_id", "int(line_no)", "line_text"), files.union(skipped)
 
 

@@ -53,7 +53,10 @@ def churn_bayes_study(
         numeric_correlations=lambda: churn_numeric_correlations(spark, data_dir),
         missing_values=lambda: missing_counts(read_customers(spark, data_dir)),
     )
-    return concurrently(spark, lambda: _compare_variants(_split_customers(spark, data_dir, seed), out, seed), describe)[0]
+    predictions, _ = concurrently(
+        spark, lambda: _compare_variants(_split_customers(spark, data_dir, seed), out, seed), describe
+    )
+    return predictions
 
 
 def _compare_variants(customers: DataFrame, out: Output, seed: int) -> DataFrame:

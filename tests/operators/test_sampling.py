@@ -35,7 +35,8 @@ def test_splits_have_exact_sizes_in_every_class(spark):
 def test_any_number_of_strata_is_split_as_a_few_are(spark):
     rows, share = to_spark(spark, ROWS.assign(shop=ROWS.id % 500)), Fraction(7, 10)
     by_sorting = folds_within(split_within(rows, ["id"], share, ["label"]), ["id"], 3, ["label"])
-    drawn = {"split": random_split(rows, ["id"], share, strata="label"), "fold": random_folds(rows, ["id"], 3, strata="label")[0]}
+    (fold,) = random_folds(rows, ["id"], 3, strata="label")
+    drawn = {"split": random_split(rows, ["id"], share, strata="label"), "fold": fold}
     assert_same(to_pandas(by_sorting), to_pandas(rows.withColumns(drawn)), "id")
     trains = to_pandas(split_within(rows, ["id"], share, ["shop"])).query("split == 'train'").shop.value_counts()
     assert trains.to_dict() == {shop: 4 if shop < 3 else 3 for shop in range(500)}
@@ -55,7 +56,7 @@ def test_every_replicate_is_a_fresh_shuffle_of_all_rows(spark, monkeypatch, bloc
 
 def test_blocks_agree_on_a_deal_that_changes_with_the_replicate():
     sizes = np.array([300, 300, 300, 100])
-    first, second = ([shuffling._dealt_counts([1, replicate], 2, sizes, block) for block in range(4)] for replicate in (0, 1))
+    first, second = ([shuffling._dealt_counts([1, number], 2, sizes, block) for block in range(4)] for number in (0, 1))
     assert (np.sum(first, axis=0) == sizes).all() and (np.sum(first, axis=2).T == sizes).all()
     assert not np.array_equal(first, second)
 
