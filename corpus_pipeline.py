@@ -24,7 +24,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each shared line to its first document. All rows stay, even emptied ones, and ``n_chars`` follows the text."""
+    """Leave each shared line to its first document. All rows stay, even emptied ones; ``n_chars`` is updated."""
     docs = over_all_cores(docs)
     cleaned = LineIndex.build(docs).clean(docs)
     if "n_chars" not in docs.columns:

@@ -53,7 +53,8 @@ class PassageRule:
         for multiplier in mix(np.arange(self.n_hashes)) | 1:
             hashes = shingles * multiplier
             text, left, centre, right = cartesian_nodes(hashes, starts, ends, self.min_shingles)
-            first, last = np.maximum(left, centre - self.min_shingles + 1), np.minimum(centre, right - self.min_shingles)
+            first = np.maximum(left, centre - self.min_shingles + 1)
+            last = np.minimum(centre, right - self.min_shingles)
             yield [mix(hashes[centre]), text, centre - starts[text], centre - first, centre - last]
 
     def verified(self, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:

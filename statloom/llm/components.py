@@ -10,7 +10,7 @@ from statloom.plans.lineage import materialize
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Of a graph given as two columns of linked ids, each ``node`` that reaches a smaller one, with the smallest, ``root``.
+    """Given two columns of linked ids, each ``node`` that reaches a smaller one, with the smallest as ``root``.
 
     Neither step ever adds to the number of links, each is checkpointed, and even a long chain takes only
     about as many rounds as the logarithm of its length.

@@ -116,7 +116,8 @@ class LineIndex:
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """All rows and columns of ``docs``, with each ``text`` rid of the shared lines that another document owns."""
-        return self._cleaned(docs).select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")
+        rewritten = F.col("row").withField("text", F.col("kept_text"))
+        return self._cleaned(docs).select(rewritten.alias("row")).select("row.*")
 
     def _cleaned(self, docs: DataFrame) -> DataFrame:
         suspects = materialize(screen(self.rule.references(docs), self.filters))
@@ -133,12 +134,9 @@ class LineIndex:
                 results.append((len(lines) - len(kept), b"\n".join(kept) if numbers else None))
             return pa.array(results, pa.struct({"n_dropped": pa.int64(), "text": pa.binary()}))
 
-        # Rows without id get a key that matches nothing and spreads them over the tasks.
-        spreader = F.when(F.isnull("doc_id"), F.xxhash64("text").bitwiseOR(1)).otherwise(0).alias("spreader")
-        rows = docs.select(F.struct(F.col("doc_id").cast("bigint"), spreader).alias("id"), F.struct("*").alias("row"))
-        unwanted = unwanted.select(F.struct("doc_id", F.lit(0).cast("bigint")).alias("id"), "keys")
+        rows = docs.select("doc_id", F.struct("*").alias("row"))
         result = drop_lines(utf8(F.when(F.isnotnull("keys"), F.col("row.text"))), "keys")
-        cleaned = rows.join(unwanted.hint("shuffle_hash"), "id", "left").select("row", result.alias("result"))
+        cleaned = rows.join(unwanted.hint("shuffle_hash"), "doc_id", "left").select("row", result.alias("result"))
         return cleaned.selectExpr("row", "result.n_dropped", "coalesce(string(result.text), row.text) AS kept_text")
 
     def _beside_counts(self, touched: DataFrame) -> DataFrame:

@@ -74,10 +74,11 @@ def screen(rows: DataFrame, filters: DataFrame) -> DataFrame:
         return probes.filter(held).drop_columns(["shard", "lane"])
 
     sharded = materialize(rows.select("*", _shard(n_shards)))
-    lanes = F.broadcast(materialize(sharded.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("lanes"))))
+    one_per_shard = sharded.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("lanes"))
+    lanes, task = F.broadcast(materialize(one_per_shard)), ["shard", "lane"]
     dealt = sharded.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64(*rows.columns), "lanes")).drop("lanes")
     copies = filters.join(lanes, "shard").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    return dealt.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane")).applyInArrow(screen_lane, rows.schema)
+    return dealt.groupBy(task).cogroup(copies.groupBy(task)).applyInArrow(screen_lane, rows.schema)
 
 
 def _shard(n_shards: int) -> Column:

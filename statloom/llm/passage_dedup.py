@@ -62,7 +62,7 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """For every row, ``doc_id``, its ``passages``, the ``n_removed`` words in them, and the ``kept_text`` without them."""
+    """Per row: ``doc_id``, its ``passages``, the ``n_removed`` words in them, and the ``kept_text`` without them."""
     listed = F.sort_array(F.collect_list(F.struct(*PLACES[:2], "source_id", *PLACES[2:], "similarity")))
     by_row = passages.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(listed.alias("passages"))
     rows = docs.select(row_identity().alias("key"), "text").join(by_row.hint("shuffle_hash"), "key", "left")
@@ -224,7 +224,7 @@ def _with_earliest(records: DataFrame, places: Sequence[str]) -> DataFrame:
 
 
 def _covered(intervals: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
-    """The longest runs from ``first`` to ``last`` over which the ``weight`` of a group's intervals adds up to ``depth``."""
+    """The maximal runs from ``first`` to ``last`` over which a group's intervals weigh at least ``depth``."""
     steps = intervals.selectExpr(*by, "stack(2, first, weight, last + 1, -weight) AS (place, step)")
     steps = steps.groupBy(*by, "place").agg(F.sum("step").alias("step")).where("step != 0")
     along = Window.partitionBy(*by).orderBy("place")

@@ -70,7 +70,7 @@ class SimHash:
         """
         spark = fingerprints.sparkSession
         flips = F.inline(F.array(*(F.struct(*map(_mask, pair, ("segment", "flip"))) for pair in self._probed_flips())))
-        probes = fingerprints.select("fingerprint", flips).withColumn("bucket", F.expr("(fingerprint ^ flip) & segment"))
+        probes = fingerprints.select("fingerprint", flips).selectExpr("*", "(fingerprint ^ flip) & segment AS bucket")
         # Of two different buckets, the higher one probes the lower.
         probes = probes.where("bucket <= (fingerprint & segment)")
         segments = F.explode(F.array(*(_mask(segment) for segment, flip in self._probed_flips() if not flip)))

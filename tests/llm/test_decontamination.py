@@ -57,14 +57,19 @@ def items(small_dir):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.integers(0, 2), max_size=40), max_size=5), st.lists(st.integers(-1, 2), min_size=1, max_size=4))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=40), max_size=5), st.lists(st.integers(-1, 2), min_size=1, max_size=4)
+)
 def test_index_locates_every_occurrence_within_a_text(texts, phrase):
     texts = [*texts, [0, 1, 2]]
     bounds = offsets_of(list(map(len, texts)))
     index = FmIndex(np.array(sum(texts, [])), bounds)
     _, first_rows, n_rows = index.search(np.array(phrase), np.array([len(phrase)]), len(phrase))
     expected = [
-        base + at for base, text in zip(bounds, texts) for at in range(len(text)) if text[at : at + len(phrase)] == phrase
+        base + at
+        for base, text in zip(bounds, texts)
+        for at in range(len(text))
+        if text[at : at + len(phrase)] == phrase
     ]
     assert sorted(index.locate(first_rows, n_rows)) == expected
 
@@ -75,7 +80,7 @@ def test_hits_equal_a_scan_for_every_window(spark, corpus, items, block_bytes):
     benchmark = spark.createDataFrame(items + ODD_ITEMS, ITEMS)
     found = find_contamination(frame(spark, rows), benchmark, block_bytes=block_bytes).collect()
     assert Counter(
-        (row.doc_id, row.n_words, row.n_hit, ",".join(row.item_ids), row.contaminated, " ".join(words_of(row.clean_text)))
+        (*row[:2], row.n_hit, ",".join(row.item_ids), row.contaminated, " ".join(words_of(row.clean_text)))
         for row in found
     ) == Counter(by_scanning(rows, items + ODD_ITEMS))
     assert "Größe : café" in [row.clean_text for row in found]
@@ -95,7 +100,7 @@ def test_empty_tables(spark):
 
 def test_query_digests_the_items(spark, small_dir, corpus, items):
     expected = Counter(
-        (doc_id, n_words, n_hit, len(listed.split(",")) * bool(listed), hashlib.sha256(listed.encode()).hexdigest(), flag)
+        (doc_id, n_words, n_hit, listed.count(",") + bool(listed), hashlib.sha256(listed.encode()).hexdigest(), flag)
         for doc_id, n_words, n_hit, listed, flag, _ in by_scanning(corpus[:200], items)
     )
     assert bag(queries.benchmark_contamination(spark, small_dir), "*") == expected

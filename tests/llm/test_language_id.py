@@ -13,7 +13,8 @@ LABELLED = "text string, lang string"
 
 
 def vector(space, ngram):
-    return space.bind(np.array([sum(ord(letter) << 21 * place for place, letter in enumerate(ngram) if letter != " ")]))[0]
+    packed = sum(ord(letter) << 21 * place for place, letter in enumerate(ngram) if letter != " ")
+    return space.bind(np.array([packed]))[0]
 
 
 def test_binding_depends_on_the_order_of_letters_and_can_be_undone():

@@ -26,7 +26,8 @@ class PlainKneserNey:
         self.discounts, self.total, self.set_aside = {}, Counter(), defaultdict(float)
         for n, counts in self.counts.items():
             t = Counter(counts.values())
-            estimates = [k - (k + 1) * t[1] / (t[1] + 2 * t[2]) * t[k + 1] / t[k] for k in (1, 2, 3) if t[k] and t[k + 1]]
+            y = t[1] / max(t[1] + 2 * t[2], 1)
+            estimates = [k - (k + 1) * y * t[k + 1] / t[k] for k in (1, 2, 3) if t[k] and t[k + 1]]
             self.discounts[n] = [0, *(estimates if len(estimates) == 3 and min(estimates) > 0 else (0.5, 1, 1.5))]
             for ngram, count in counts.items():
                 self.total[ngram[:-1]] += count

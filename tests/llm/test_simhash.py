@@ -48,7 +48,8 @@ def test_components_equal_those_of_all_pairs(spark, corpus, drifting):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(50, 1)
-    rows = [(7, text), (3, text.upper()), (3, text.upper()), (None, text), (3, "other"), (9, None), (8, " "), (None, "x")]
+    copies = [(7, text), (3, text.upper()), (3, text.upper()), (None, text)]
+    rows = [*copies, (3, "other"), (9, None), (8, " "), (None, "x")]
     docs = frame(spark, rows)
     kept = SimHash().deduplicate(docs)
     assert kept.dtypes == docs.dtypes

@@ -39,7 +39,8 @@ def test_without_labels_the_prior_weights_decide(spark):
     scored = model.score(docs).collect()
     assert len(scored) == docs.count() and all(0 < row.score < 1 for row in scored)
     assert {row.doc_id for row in scored if row.predicted} == {0, 1, 3, 4, 5, 7, 8}
-    assert bag(model.drop_toxic(docs), "*") == bag(docs.where("doc_id IS NULL OR doc_id NOT IN (0, 1, 3, 4, 5, 7, 8)"), "*")
+    clean = docs.where("doc_id IS NULL OR doc_id NOT IN (0, 1, 3, 4, 5, 7, 8)")
+    assert bag(model.drop_toxic(docs), "*") == bag(clean, "*")
     assert model.score(frame(spark, [])).collect() == []
 
 
