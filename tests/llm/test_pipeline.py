@@ -35,5 +35,6 @@ def test_stages_take_odd_rows_and_clashing_columns(spark, small_dir, tmp_path):
         assert docs.dtypes == columns
         stage(spark, docs, small_dir).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
-    expected = [3, 9001, *range(9004, 9013), 9012, -5, None]
+    # Document 4 loses its only line to 3, and then stands for all texts without words.
+    expected = [3, 4, *range(9004, 9013), 9012, -5, None]
     assert bag(docs.where("start = 0"), "doc_id") == Counter((doc_id,) for doc_id in expected)
