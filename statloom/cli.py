@@ -7,6 +7,7 @@ import ast
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,21 +20,22 @@ from statloom.studies import churn, commute, growth, life, overview, purchase, w
 STUDIES = (overview, churn, commute, growth, life, purchase, weather)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by its name."""
-    return {name: getattr(study, name) for study in STUDIES for name in study.__all__}
+def jobs(modules: Sequence[ModuleType] = STUDIES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job that the modules export, by its name."""
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = STUDIES) -> None:
     """List the jobs, or run one and write its result beside the other tables that it publishes."""
-    parser = _parser()
+    offered = jobs(modules)
+    parser = _parser(list(offered))
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, job in jobs().items():
+        for name, job in offered.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job, options = jobs()[given.job], dict(given.set)
+    job, options = offered[given.job], dict(given.set)
     accepted = list(inspect.signature(job).parameters)[2:]
     if unknown := [name for name in options if name not in accepted]:
         parser.error(f"{given.job} has no option {', '.join(unknown)}; it takes: {', '.join(accepted) or 'none'}")
@@ -53,12 +55,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     print(f"{given.job} wrote to {given.out}")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="statloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name every job and say what it does")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="JOB")
+    run.add_argument("job", choices=names, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
     run.add_argument("--out", required=True, help="the folder to write to; existing tables are never overwritten")
     run.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="such as seed=7")
