@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the one before kept, and the fo
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from statloom.llm.queries import toxicity_model, training_pieces
 from statloom.llm.scratch import releasing_shuffles
 from statloom.llm.simhash import SimHash
 from statloom.llm.tables import read_table
+from statloom.session import build_session
 from statloom.sources.output import Output
 
 
@@ -66,3 +69,17 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         for name, stage in STAGES:
             docs = out.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("--out", required=True, help="a new folder, which gets one table per stage")
+    given = parser.parse_args()
+    pieces = run(build_session("corpus_pipeline"), given.data, given.out)
+    pieces.selectExpr("count_if(start = 0) AS documents", "count_if(offset = 0) AS sequences", "sum(length)").show()
+
+
+if __name__ == "__main__":
+    main()

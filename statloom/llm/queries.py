@@ -19,6 +19,19 @@ from statloom.llm.tokenizing import load_tokenizer
 from statloom.llm.toxicity import ToxicityModel
 from statloom.llm.vector_search import VectorIndex
 
+__all__ = [
+    "benchmark_contamination",
+    "language_predictions",
+    "nearest_vectors",
+    "packed_pieces",
+    "perplexity_scores",
+    "repeated_lines",
+    "repeated_passages",
+    "simhash_components",
+    "token_counts",
+    "toxicity_scores",
+]
+
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
