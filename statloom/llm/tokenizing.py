@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 
 import numpy as np
+from pyspark import Broadcast
 from tokenizers import Encoding, Tokenizer
 
 from statloom.llm.arrays import offsets_of, ranges
@@ -19,12 +20,12 @@ from statloom.llm.words import pieces_of
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_250_000
 REMEMBERED_BYTES = 64
 CALL_BYTES = 1 << 18
 WORDS_PER_CALL = 500
 # Contractions, digits, accents and runs of white space: where a word's tokens could depend on its neighbours.
-_TRIAL_TEXT = "It's  2024, isn't it?\n\n  Café 3.14\t(x)\r\nend. \n'll    a.\nB of the  ".encode()
+_TRIAL_TEXT = "It's  2024, isn't it?\n\n  Café 3.14\t(x)\r\nend. \n'll    a.\nB of the,'s e.g..."
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -33,23 +34,37 @@ def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
 
 
 class Encoder:
-    """A tokenizer as one task uses it."""
-
-    def __init__(self, tokenizer: Tokenizer, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS):
+    """A tokenizer that encodes each distinct word once, where a trial shows that this gives the same ids.
+
+    Words are remembered for the length of a task. A worker keeps its copy of a broadcast between tasks, so
+    passing a broadcast of an empty dictionary as ``memory`` lets each worker remember them for a whole stage.
+    """
+
+    def __init__(
+        self,
+        tokenizer: Tokenizer,
+        chunk_chars: int = CHUNK_CHARS,
+        overlap_chars: int = OVERLAP_CHARS,
+        memory: Broadcast | None = None,
+    ):
         if not 0 < overlap_chars < chunk_chars:
             raise ValueError("the overlap must be positive and shorter than a chunk")
-        self.tokenizer = Tokenizer.from_str(tokenizer.to_str()) if tokenizer.truncation or tokenizer.padding else tokenizer
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
-        self._margin = 4 + max((len(token.content) for token in tokenizer.get_added_tokens_decoder().values()), default=0)
-        self._remembered: dict[bytes, bytes] = {}
-        self._words_stand_alone = self._by_words([_TRIAL_TEXT])[0].tolist() == self._encode(_TRIAL_TEXT.decode()).ids
+        if tokenizer.truncation or tokenizer.padding:
+            tokenizer = Tokenizer.from_str(tokenizer.to_str())
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self.tokenizer, self.chunk_chars, self.overlap_chars = tokenizer, chunk_chars, overlap_chars
+        specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        self._margin = 4 + max(map(len, specials), default=0)
+        self._memory, self._own_memory = None, {}
+        trial = "  ".join([_TRIAL_TEXT, *specials, "end"])
+        self._words_stand_alone = self._by_words([trial.encode()])[0].tolist() == self._encode(trial).ids
+        self._memory = memory
 
     def counts(self, texts: Sequence[bytes]) -> list[int]:
         """The number of tokens in each text. The ids of a text of several chunks are never held together."""
-        short = iter(self.ids([text for text in texts if len(text) <= self.chunk_chars]))
-        return [len(next(short)) if len(text) <= self.chunk_chars else sum(map(len, self.spliced(text))) for text in texts]
+        short = map(len, self.ids([text for text in texts if len(text) <= self.chunk_chars]))
+        return [next(short) if len(text) <= self.chunk_chars else sum(map(len, self.spliced(text))) for text in texts]
 
     def ids(self, texts: Sequence[bytes]) -> list[np.ndarray]:
         """The token ids of each text."""
@@ -112,12 +127,13 @@ class Encoder:
 
     def _recall(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of distinct words, from memory where they have been met before."""
-        if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
-        known = list(map(self._remembered.get, words))
+        remembered = self._memory.value if self._memory else self._own_memory
+        if len(remembered) > REMEMBERED_WORDS:
+            remembered.clear()
+        known = list(map(remembered.get, words))
         new = [word for word, ids in zip(words, known) if ids is None]
         encoded = [ids for some in batched(new, WORDS_PER_CALL) for ids in self._encode_words(some)]
-        self._remembered.update((word, ids) for word, ids in zip(new, encoded) if len(word) <= REMEMBERED_BYTES)
+        remembered.update((word, ids) for word, ids in zip(new, encoded) if len(word) <= REMEMBERED_BYTES)
         fresh = iter(encoded)
         return [next(fresh) if ids is None else ids for ids in known]
 
@@ -153,9 +169,10 @@ def _word_starts(encoding: Encoding, tokens: Iterator[int], low: int, high: int)
 
 
 def _word_ends(data: bytes) -> np.ndarray:
-    """For each offset, whether ASCII white space begins there after a character that is surely none."""
+    """For each offset, whether a word surely ends there: before white space, or a letter before a stop or comma."""
     codes = np.frombuffer(b"  " + data + b" ", np.uint8)
     two_before, before, at = codes[:-2], codes[1:-1], codes[2:]
     # UTF-8 lead bytes from C3 to DF open the code points from C0 to 7FF, among which there is no white space.
     solid = ((before > 0x20) & (before < 0x7F)) | ((two_before >= 0xC3) & (two_before <= 0xDF))
-    return solid & ((at == 0x20) | (at == 0x0A))
+    letter = (before | 0x20) - ord("a") < 26
+    return solid & ((at == ord(" ")) | (at == ord("\n"))) | letter & ((at == ord(".")) | (at == ord(",")))

@@ -12,7 +12,7 @@ from tests.llm.corpus import bag, frame, prose
 
 NAMES = [queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER]
 FRAGMENTS = [
-    *("a", "The", " word", "é", "é", "İ", "Σ", "漢", "😀", "1", "2024", "'", "'s", "'ll", "l", ".", "?!", "<|"),
+    *("a", "The", " word", "é", "é", "İ", "Σ", "漢", "😀", "1", "2024", "'", "'s", "'ll", "l", ".", ",", "?!", "<|"),
     *(" ", "   ", "\n", "\r\n", "\t", " ", " ", "\x85", "\x1c", "<|endoftext|>", "z" * 70, " " * 60),
 ]
 
