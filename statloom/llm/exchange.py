@@ -34,7 +34,11 @@ class Exchange:
 
     def send(self, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
         """``BLOCKS`` rows for records with these hashes. Columns are unsigned; the first is coded by differences."""
-        shards = shard_of(hashes, self.n_shards)
+        return self.send_to(shard_of(hashes, self.n_shards), columns)
+
+    def send_to(self, shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """:meth:`send` for records whose shards are given."""
+        shards = shards.astype(np.min_scalar_type(self.n_shards), copy=False)
         if self._relayed == 1:
             return _pack(shards, columns)
         return _pack(shards // self._relayed, [*columns, shards])

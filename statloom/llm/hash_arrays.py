@@ -1,6 +1,6 @@
 """A table from 64-bit hashes to a few counts, kept as sorted arrays in files that workers memory-map.
 
-Each shard is one Arrow file. The leading bits of a hash select a bucket of about eight keys, so only the
+Each shard is one Arrow file. The leading bits of a hash select a bucket of about a dozen keys, so only the
 bits after them are stored, and each distinct row of counts is stored once. That makes about six bytes a key.
 """
 
@@ -30,7 +30,7 @@ MAPPED_SHARDS = 8192
 class HashArrays:
     """``n_shards`` files in ``folder``, with ``width`` counts per key.
 
-    With 32 ``check_bits``, about one absent key in 300 million is mistaken for a present one; with 64 none is.
+    With 32 ``check_bits``, about one absent key in 300 million passes for a present one; with 64, next to none.
     """
 
     folder: str
@@ -135,5 +135,13 @@ def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
+def can_map(folder: str, most_bytes: int) -> bool:
+    """Whether a folder is mounted, and its files measure at most ``most_bytes``."""
+    files, path = file_system(folder)
+    if not isinstance(files, fs.LocalFileSystem):
+        return False
+    return sum(item.size or 0 for item in files.get_file_info(fs.FileSelector(path, recursive=True))) <= most_bytes
+
+
 def _narrow(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))

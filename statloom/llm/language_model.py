@@ -6,24 +6,38 @@ Tokens are the words between ASCII white space, with A to Z lower-cased, and the
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm.arrays import mix, offsets_of
-from statloom.llm.batches import text_function
-from statloom.llm.hash_arrays import HashArrays, file_system
-from statloom.llm.ngram_counts import CHUNK_BYTES, CONTEXT_WIDTH, count_ngrams, count_words, numbered_tokens
+from statloom.llm.batches import text_function, utf8
+from statloom.llm.fetching import Fetched, each_row, fetch
+from statloom.llm.hash_arrays import HashArrays, can_map, file_system
+from statloom.llm.ngram_counts import (
+    CHUNK_BYTES,
+    CONTEXT_WIDTH,
+    count_ngrams,
+    count_words,
+    hashed_tokens,
+    numbered_tokens,
+)
 from statloom.llm.scratch import releasing_shuffles
 from statloom.plans.frames import task_count, union_tagged
+from statloom.plans.lineage import materialize
 from statloom.sources.output import Output
 
 TEXT_BYTES_PER_SHARD = 8 << 20
+# About what the page cache of one machine can keep for all its workers.
+MAPPED_BYTES = 64 << 30
 # The discounts of counts 1, 2 and 3 or more, where a corpus is too small to estimate them.
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
-_SCORES = "struct<n_tokens bigint, n_known bigint, base_score double, score double>"
+_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -47,8 +61,7 @@ class NgramModel:
         """
         spark = docs.sparkSession
         folder = Output(spark, "ngram_model", folder).folder
-        n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        n_shards = task_count(spark, n_bytes, least_rows=shard_bytes // 8, most_rows=shard_bytes)
+        n_shards = task_count(spark, _text_bytes(docs), least_rows=shard_bytes // 8, most_rows=shard_bytes)
         vocabulary, *tables = _tables(folder, n_shards, order)
         with releasing_shuffles(spark):
             count_words(docs, vocabulary)
@@ -69,34 +82,58 @@ class NgramModel:
         with files.open_input_stream(f"{path}/model.json") as source:
             return cls(**json.loads(source.read()) | {"folder": folder})
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Score every row without a shuffle; workers map the model's files and touch only the pages they need.
+    def score(self, docs: DataFrame, mapped_bytes: int = MAPPED_BYTES) -> DataFrame:
+        """Score every row.
+
+        Every worker maps a model that is mounted and measures at most ``mapped_bytes``, and nothing is shuffled.
+        Otherwise the lookups are shuffled to the shards, each of which is opened by one task. The scores are equal.
 
         Returns ``doc_id``, ``n_tokens``, the ``n_known`` of them seen in training, the log10 probability of the
         text by add-one smoothed word counts (``base_score``) and by the model (``score``), and its ``perplexity``.
         A null or empty text is one end token. All unknown words count as one further word of the vocabulary, so
         a model of no documents gives every text the probability 1.
         """
-        scores = text_function(_Scorer(self), _SCORES, CHUNK_BYTES)
-        scored = docs.select("doc_id", scores().alias("scores")).select("doc_id", "scores.*")
+        tables = _tables(self.folder, self.n_shards, len(self.discounts))
+        if can_map(self.folder, mapped_bytes):
+            scores = text_function(partial(self._scores, tables), f"struct<{_SCORES}>", CHUNK_BYTES)
+            scored = docs.select("doc_id", scores().alias("scores")).select("doc_id", "scores.*")
+        else:
+            scored = self._score_by_fetching(docs, tables)
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
-
-class _Scorer:
-    """A model with the files that one task has mapped."""
-
-    def __init__(self, model: NgramModel):
-        self.model = model
-        self.vocabulary, *self.tables = _tables(model.folder, model.n_shards, len(model.discounts))
-
-    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
-        model = self.model
-        sequence, places, word_counts, n_tokens = numbered_tokens(texts, self.vocabulary, len(self.tables))
-        probability = np.full(len(places), 1 / (model.n_words + 1))
-        contexts, context_of = np.array(model.empty_context)[:, None], np.zeros(len(places), np.int64)
-        hashes = np.zeros(len(sequence), np.uint64)
-        for table, discounts in zip(self.tables, model.discounts):
-            hashes = mix(np.roll(hashes, 1) ^ sequence)
+    def _score_by_fetching(self, docs: DataFrame, tables: list[HashArrays]) -> DataFrame:
+        """Gather the rows into chunks, and fetch for each first its words' numbers and then its n-grams."""
+        order, n_chunks = len(self.discounts), _text_bytes(docs) // CHUNK_BYTES + 1
+
+        def words_of(chunk: dict) -> np.ndarray:
+            return hashed_tokens(chunk["texts"])[1]
+
+        def ngrams_of(n: int, chunk: dict) -> np.ndarray:
+            sequence, *_ = numbered_tokens(chunk["texts"], Fetched(chunk["entries_0"], tables[0].width), order)
+            return [*_ngram_hashes(sequence, n)][-1]
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in each_row(batches):
+                fetched = [Fetched(chunk[f"entries_{n}"], table.width) for n, table in enumerate(tables)]
+                columns = [pa.array(chunk["doc_ids"], pa.int64()), *self._scores(fetched, chunk["texts"])]
+                yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+        dealt = docs.groupBy(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).alias("chunk"))
+        gathered = dealt.agg(F.collect_list(F.struct("doc_id", utf8().alias("text"))).alias("docs"))
+        chunks = materialize(gathered.selectExpr("chunk", "docs.doc_id AS doc_ids", "docs.text AS texts"))
+        words = fetch(chunks, n_chunks, tables[0], words_of).toDF("chunk", "entries_0")
+        chunks = answered = materialize(chunks.join(words, "chunk"))
+        for n in range(1, order + 1):
+            ngrams = fetch(chunks, n_chunks, tables[n], partial(ngrams_of, n))
+            answered = answered.join(ngrams.toDF("chunk", f"entries_{n}"), "chunk")
+        return answered.mapInArrow(score, f"doc_id bigint, {_SCORES}")
+
+    def _scores(self, tables: Sequence[HashArrays | Fetched], texts: list[bytes]) -> list[np.ndarray]:
+        vocabulary, *ngrams = tables
+        sequence, places, word_counts, n_tokens = numbered_tokens(texts, vocabulary, len(ngrams))
+        probability = np.full(len(places), 1 / (self.n_words + 1))
+        contexts, context_of = np.array(self.empty_context)[:, None], np.zeros(len(places), np.int64)
+        for table, discounts, hashes in zip(ngrams, self.discounts, _ngram_hashes(sequence, len(ngrams))):
             counts, columns = table.get(hashes)
             discounted = counts[0] - np.array([0.0, *discounts])[np.minimum(counts[0], 3)]
             # An unseen context has no counts and passes the shorter context's probability on unchanged.
@@ -104,11 +141,24 @@ class _Scorer:
             probability = (discounted[columns[places]] + set_aside[context_of] * probability) / total[context_of]
             contexts, context_of = counts[1:], columns[places - 1]
 
-        base = (word_counts + 1) / (model.n_tokens + model.n_words + 1)
+        base = (word_counts + 1) / (self.n_tokens + self.n_words + 1)
         per_token = ((word_counts > 0).astype(np.int64), np.log10(base), np.log10(probability))
         return [n_tokens, *(np.add.reduceat(values, offsets_of(n_tokens)[:-1]) for values in per_token)]
 
 
+def _ngram_hashes(sequence: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each length up to ``order``, the hash of the n-gram that ends at each place."""
+    hashes = np.zeros(len(sequence), np.uint64)
+    for _ in range(order):
+        hashes = mix(np.roll(hashes, 1) ^ sequence)
+        yield hashes
+
+
+def _text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, with each one's end counted like a word."""
+    return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 8)).first()[0] or 0
+
+
 def _tables(folder: str, n_shards: int, order: int) -> list[HashArrays]:
     """The vocabulary, and then the n-grams of each length."""
     widths = [*[CONTEXT_WIDTH] * (order - 1), 1]

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from statloom.llm.arrays import hash_columns, offsets_of, opens_run, ranges
 from statloom.llm.batches import map_texts
 from statloom.llm.exchange import BLOCKS, Exchange
+from statloom.llm.fetching import Fetched
 from statloom.llm.hash_arrays import HashArrays
 from statloom.llm.words import Words, hash_strings
 
@@ -32,7 +33,7 @@ def count_words(docs: DataFrame, vocabulary: HashArrays) -> None:
 
     def count(chunks: Iterator[tuple[pa.Array, list[bytes]]]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks:
-            tokens, hashes, _ = _tokens(texts)
+            tokens, hashes, _ = hashed_tokens(texts)
             yield exchange.send(hashes, [hashes, np.bincount(tokens).view(np.uint64)])
 
     def store(shard: int, columns: list[np.ndarray]) -> list[pa.RecordBatch]:
@@ -77,13 +78,13 @@ def count_ngrams(docs: DataFrame, vocabulary: HashArrays, tables: Sequence[HashA
 
 
 def numbered_tokens(
-    texts: Sequence[bytes], vocabulary: HashArrays, order: int
+    texts: Sequence[bytes], vocabulary: HashArrays | Fetched, order: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts as one sequence of word numbers, with ``order - 1`` begin marks before each.
 
     Also returns where the tokens stand in it, their counts in the vocabulary, and each text's number of tokens.
     """
-    tokens, hashes, n_tokens = _tokens(texts)
+    tokens, hashes, n_tokens = hashed_tokens(texts)
     (counts, numbers), columns = vocabulary.get(hashes)
     starts = offsets_of(n_tokens + order - 1)
     places = ranges(starts[:-1] + order - 1, n_tokens)
@@ -92,7 +93,7 @@ def numbered_tokens(
     return sequence, places, counts[columns][tokens], n_tokens
 
 
-def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hashed_tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's words and its end as places in a list of hashes, that list, and the tokens per text."""
     words = Words.of(texts)
     numbers, distinct = words.numbered()

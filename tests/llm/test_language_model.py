@@ -5,11 +5,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from statloom.llm import exchange, queries
+from statloom.llm import exchange, language_model, queries
 from statloom.llm.arrays import mix
 from statloom.llm.hash_arrays import HashArrays
 from statloom.llm.language_model import NgramModel
-from tests.llm.corpus import frame, spaced_words
+from tests.llm.corpus import bag, frame, spaced_words
 
 END = " "
 
@@ -67,6 +67,12 @@ def test_scores_equal_the_textbook_model(spark, corpus, tmp_path, monkeypatch, o
     assert_scores(model.score(frame(spark, corpus)), PlainKneserNey([text for _, text in training], order), corpus)
 
 
+def test_a_model_too_large_to_map_gives_the_same_scores(spark, corpus, monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 100_000)
+    model, docs = NgramModel.fit(frame(spark, corpus[:40]), shard_bytes=30_000), frame(spark, corpus)
+    assert bag(model.score(docs, mapped_bytes=0), "*") == bag(model.score(docs), "*")
+
+
 def test_textbook_probabilities_add_up_to_one(corpus):
     plain = PlainKneserNey([text for _, text in corpus[:20]], 3)
     for context in [(None, None), ("of", "the"), ("never", "seen")]:
