@@ -53,7 +53,7 @@ def text_function(compute: Callable[[list[bytes]], Iterable], returns: str, chun
 
     def over_chunks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            for rows in _chunks(texts, chunk_bytes):
+            for rows in chunks_of(texts, chunk_bytes):
                 yield as_arrow(compute(texts[rows].to_pylist()))
 
     # Declaring it nondeterministic keeps the optimizer from evaluating it again for a filter on its result.
@@ -74,14 +74,15 @@ def map_texts(
         return compute(
             (batch["key"][rows], batch["text"][rows].to_pylist())
             for batch in batches
-            for rows in _chunks(batch["text"], chunk_bytes)
+            for rows in chunks_of(batch["text"], chunk_bytes)
         )
 
     keyed = docs.select(key, utf8()).toDF("key", "text")
     return keyed.withColumn("key", F.col("key").cast("bigint")).mapInArrow(over_chunks, schema)
 
 
-def _chunks(texts: pa.Array, chunk_bytes: int) -> list[slice]:
+def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
+    """Consecutive rows that hold at most ``chunk_bytes`` beyond their first text."""
     chunk = np.cumsum(pc.binary_length(texts).to_numpy()) // chunk_bytes
     cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(texts)]
     return [slice(start, end) for start, end in pairwise(cuts)]
