@@ -66,9 +66,9 @@ def map_texts(
     compute: Callable[[Iterator[tuple[pa.Array, list[bytes]]]], Iterator[pa.RecordBatch]],
     schema: str,
     chunk_bytes: int = CHUNK_BYTES,
-    key: Column | str = "doc_id",
+    key: Column | str | None = None,
 ) -> DataFrame:
-    """The rows that ``compute`` makes of a partition, which it gets as chunks of whole-number keys and whole texts."""
+    """The rows that ``compute`` makes of a partition, which it gets as chunks of ids, or ``key``, and whole texts."""
 
     def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return compute(
@@ -77,8 +77,8 @@ def map_texts(
             for rows in chunks_of(batch["text"], chunk_bytes)
         )
 
-    keyed = docs.select(key, utf8()).toDF("key", "text")
-    return keyed.withColumn("key", F.col("key").cast("bigint")).mapInArrow(over_chunks, schema)
+    keyed = docs.select(F.col("doc_id").cast("bigint") if key is None else key, utf8())
+    return keyed.toDF("key", "text").mapInArrow(over_chunks, schema)
 
 
 def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:

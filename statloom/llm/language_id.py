@@ -27,6 +27,7 @@ from statloom.plans.partials import to_lists
 UNDETERMINED = "und"
 MAX_LANGUAGES = 10_000
 CHUNK_BYTES = 1 << 20
+LETTERS_PER_COUNT = 2 << 20
 TEXTS_PER_PRODUCT = 512
 NGRAMS_PER_PRODUCT = 2048
 _CODE_BITS = 21
@@ -60,10 +61,8 @@ class Hyperspace:
         An n-gram weighs the square root of its share of the text, so that a few common words do not drown
         the rest and all profiles are about equally long. A text without letters has the zero profile.
         """
-        owners, numbers, ngrams = self._ngrams(texts)
-        cells, counts = np.unique(numbers * len(texts) + owners, return_counts=True)
-        columns, rows = np.divmod(cells, len(texts))
-        weights = np.sqrt(counts / np.bincount(owners, minlength=len(texts))[rows])
+        rows, columns, counts, ngrams = self._count(texts)
+        weights = np.sqrt(counts / np.bincount(rows, counts, len(texts))[rows])
         n_rows, rows = (len(texts), rows) if groups is None else (groups.max() + 1, groups[rows])
 
         profiles = np.zeros((n_rows, self.dimensions), np.float32)
@@ -74,31 +73,25 @@ class Hyperspace:
             profiles += dense.astype(np.float32).reshape(n_rows, -1) @ vectors
         return profiles
 
-    def _ngrams(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text and the number of each occurrence of an n-gram, and the distinct n-grams.
-
-        Texts are lower-cased, and each run of characters other than letters and marks is one space.
-        """
-        padded = [f" {text.decode(errors='replace').lower()} " for text in texts]
-        padded = [text if any(map(str.isalpha, text)) else " " for text in padded]
-        lengths = np.array(list(map(len, padded)))
-        codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-        letters = np.zeros(codes.max() + 1, np.int64)
-        for code in np.flatnonzero(np.bincount(codes)).tolist():
-            letters[code] = code * (unicodedata.category(chr(code))[0] in "LM")
-        codes = letters[codes]
-        kept = (codes != 0) | np.roll(codes != 0, 1)
-        kept[np.cumsum(lengths) - lengths] = True
-        codes, owners = codes[kept], np.repeat(np.arange(len(texts), dtype=np.int32), lengths)[kept]
-
-        size = max(len(codes) - self.n + 1, 0)
-        packed = sum(codes[place : place + size] << (place * _CODE_BITS) for place in range(self.n))
-        whole = (owners[:size] == owners[self.n - 1 :]) & (packed != 0)
-        return owners[:size][whole], *pd.factorize(packed[whole])
+    def _count(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each pair of a text and an n-gram's number with its count, ordered by that number, and the n-grams."""
+        codes, owners = _letters(texts)
+        size, ngrams, tallies = max(len(codes) - self.n + 1, 0), np.empty(0, np.int64), []
+        for start in range(0, size + 1, LETTERS_PER_COUNT):
+            places = [slice(start + place, min(start + LETTERS_PER_COUNT, size) + place) for place in range(self.n)]
+            packed = sum(codes[at].astype(np.int64) << (place * _CODE_BITS) for place, at in enumerate(places))
+            whole, n_known = (owners[places[0]] == owners[places[-1]]) & (packed != 0), len(ngrams)
+            numbers, ngrams = pd.factorize(np.concatenate([ngrams, packed[whole]]))
+            tallies.append(np.unique(numbers[n_known:] * len(texts) + owners[places[0]][whole], return_counts=True))
+        cells, counts = np.hstack(tallies)
+        if len(tallies) > 1:
+            cells, which = np.unique(cells, return_inverse=True)
+            counts = np.bincount(which, counts)
+        return cells % len(texts), cells // len(texts), counts, ngrams
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageProfiles:
     """One prototype of unit length per language, in the order of their names."""
 
     space: Hyperspace
@@ -106,7 +99,7 @@ class LanguageModel:
     prototypes: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, label: str = "lang", space: Hyperspace = Hyperspace()) -> LanguageModel:
+    def fit(cls, docs: DataFrame, label: str = "lang", space: Hyperspace = Hyperspace()) -> LanguageProfiles:
         """Learn from every row that has a label and a letter. Only sums of profiles are shuffled."""
         labelled = docs.select(F.col(label).cast("string").alias("language"), "text").where("language IS NOT NULL")
         distinct = collect_bounded(labelled.select("language").distinct(), "languages", MAX_LANGUAGES)
@@ -147,6 +140,24 @@ class LanguageModel:
         return names.tolist(), cosines.max(axis=1).clip(0, 1)
 
 
+def _letters(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The lower-cased code points of the texts, and the text of each.
+
+    A 0 stands for each run of characters other than letters and marks, and at both ends of a text.
+    """
+    padded = [f" {text.decode(errors='replace').lower()} " for text in texts]
+    padded = [text if any(map(str.isalpha, text)) else " " for text in padded]
+    lengths = np.array(list(map(len, padded)))
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+    letters = np.zeros(codes.max() + 1, np.uint32)
+    for code in pd.unique(codes).tolist():
+        letters[code] = code * (unicodedata.category(chr(code))[0] in "LM")
+    codes = letters[codes]
+    kept = (codes != 0) | np.roll(codes != 0, 1)
+    kept[np.cumsum(lengths) - lengths] = True
+    return codes[kept], np.repeat(np.arange(len(texts), dtype=np.int32), lengths)[kept]
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
     return vectors / np.where(lengths > 0, lengths, 1)

@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,9 @@ class NgramModel:
         """
         spark = docs.sparkSession
         folder = Output(spark, "ngram_model", folder).folder
+        files, path = file_system(folder)
+        if files.get_file_info(FileSelector(path, allow_not_found=True)):
+            raise FileExistsError(f"{folder} is not empty")
         n_shards = task_count(spark, _text_bytes(docs), least_rows=shard_bytes // 8, most_rows=shard_bytes)
         vocabulary, *tables = _tables(folder, n_shards, order)
         with releasing_shuffles(spark):
@@ -70,7 +74,6 @@ class NgramModel:
         n_keys, totals = _tally(spark, [vocabulary, *tables])
         empty_context = [totals[1], n_keys[1][1], n_keys[1][2], sum(n_keys[1][3:])]
         model = cls(folder, n_shards, totals[0], sum(n_keys[0]), list(map(_discounts, n_keys[1:])), empty_context)
-        files, path = file_system(folder)
         with files.open_output_stream(f"{path}/model.json") as sink:
             sink.write(json.dumps(asdict(model)).encode())
         return model

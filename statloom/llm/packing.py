@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -60,30 +59,31 @@ def pack_documents(
 
     def pack(chunks: Iterator[tuple[pa.Array, list[bytes]]]) -> Iterator[pa.RecordBatch]:
         encoded = (
-            (doc_id, ids.tobytes() + end)
-            for doc_ids, texts in chunks
-            for doc_id, ids in zip(doc_ids.to_pylist(), encoder.ids(texts))
+            (origin, ids.tobytes() + end)
+            for origins, texts in chunks
+            for origin, ids in zip(origins.to_pylist(), encoder.ids(texts))
         )
-        first_sequence = TaskContext.get().partitionId() << 32
+        n_sequences = 0
         for pool in _pools(encoded, pool_tokens):
-            lengths = np.array([len(ids) // 4 for _, ids in pool])
+            origins, packed = zip(*pool)
+            lengths = np.array([len(ids) // 4 for ids in packed])
             pieces = balanced_pieces(lengths.tolist(), capacity, attention_cost, shortest_cut)
             doc, start, length, sequence, offset = np.array(pieces).T
             yield pa.record_batch(
                 {
-                    "doc_id": pa.array([pool[piece.doc][0] for piece in pieces], pa.int64()),
+                    "doc_id": pa.array([origins[piece.doc]["doc_id"] for piece in pieces], pa.int64()),
                     "start": start,
                     "length": length,
                     "doc_tokens": lengths[doc],
-                    "sequence_id": first_sequence + sequence,
+                    "sequence_id": (origins[0]["partition"] << 32) + n_sequences + sequence,
                     "offset": offset,
                     "cost": piece_cost(length, attention_cost),
-                    "ids": [pool[piece.doc][1][4 * piece.start : 4 * (piece.start + piece.length)] for piece in pieces],
+                    "ids": [packed[piece.doc][4 * piece.start : 4 * (piece.start + piece.length)] for piece in pieces],
                 }
             )
-            first_sequence += sequence.max() + 1
+            n_sequences += sequence.max() + 1
 
-    return map_texts(docs, pack, PIECES)
+    return map_texts(docs, pack, PIECES, key=F.struct("doc_id", F.spark_partition_id().alias("partition")))
 
 
 def padded_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -144,7 +144,7 @@ def balanced_pieces(lengths: Sequence[int], capacity: int, attention_cost: float
     return pieces
 
 
-def _pools(encoded: Iterable[tuple[int, bytes]], pool_tokens: int) -> Iterator[list[tuple[int, bytes]]]:
+def _pools(encoded: Iterable[tuple[dict, bytes]], pool_tokens: int) -> Iterator[list[tuple[dict, bytes]]]:
     pool, n_tokens = [], 0
     for doc_id, ids in encoded:
         pool.append((doc_id, ids))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.llm.batches import utf8
 from statloom.llm.decontamination import find_contamination
-from statloom.llm.language_id import LanguageModel
+from statloom.llm.language_id import LanguageProfiles
 from statloom.llm.language_model import NgramModel
 from statloom.llm.line_dedup import LineIndex
 from statloom.llm.packing import pack_documents
@@ -58,7 +58,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs, held_out = documents(spark, data_dir), in_fold(0, 5)
-    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    predicted = LanguageProfiles.fit(docs.where(~held_out)).predict(docs)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 

@@ -18,12 +18,13 @@ _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each job when it ends, not whenever its plan is garbage collected."""
-    before = spark.conf.get(_CLEANUP_SETTING)
+    was_off = spark.conf.get(_CLEANUP_SETTING) == "false"
     spark.conf.set(_CLEANUP_SETTING, True)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_CLEANUP_SETTING, False)
 
 
 @contextmanager

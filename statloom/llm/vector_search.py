@@ -85,6 +85,14 @@ class VectorIndex:
             answered.append(self.within(pending, k, BITS))
         return reduce(DataFrame.union, answered)
 
+    def measured_recall(self, queries: DataFrame, found: DataFrame, k: int = 20) -> float | None:
+        """The share of these queries' true ``k`` best rows, by brute force, that ``found`` has; None without any."""
+        if not self.n_rows:
+            return None
+        exact = self.within(_one_per_id(queries, self.dimensions), k, BITS)
+        marked = exact.join(found.selectExpr("query_id", "vec_id", "1 AS found"), ["query_id", "vec_id"], "left")
+        return marked.agg(F.avg(F.nvl("found", F.lit(0)))).first()[0]
+
     def within(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
         """The ``k`` best rows among all within ``radius`` bits of each usable query. With 64, that is exact search."""
         quantizer, dimensions, block_rows = self.quantizer, self.dimensions, max(1, BLOCK_VALUES // self.dimensions)

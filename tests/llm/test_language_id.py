@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statloom.llm import queries
-from statloom.llm.language_id import Hyperspace, LanguageModel
+from statloom.llm import language_id, queries
+from statloom.llm.language_id import Hyperspace, LanguageProfiles
 from statloom.llm.tables import documents
 from tests.llm.corpus import ODD_ROWS, frame
 
@@ -23,7 +23,9 @@ def test_binding_depends_on_the_order_of_letters_and_can_be_undone():
     assert (vector(space, "abc") * vector(space, "abx") == vector(space, "yzc") * vector(space, "yzx")).all()
 
 
-def test_profile_is_the_weighted_sum_of_its_trigrams():
+@pytest.mark.parametrize("letters_per_count", [1000, 4])
+def test_profile_is_the_weighted_sum_of_its_trigrams(monkeypatch, letters_per_count):
+    monkeypatch.setattr(language_id, "LETTERS_PER_COUNT", letters_per_count)
     space, spaced = Hyperspace(256), " the thé the "
     counts = Counter(spaced[start : start + 3] for start in range(len(spaced) - 2))
     expected = sum(np.sqrt(count / counts.total()) * vector(space, ngram) for ngram, count in counts.items())
@@ -43,7 +45,7 @@ def test_held_out_documents_get_their_language(spark, larger_dir):
 def test_any_script_is_learned_and_texts_without_letters_are_undetermined(spark):
     training = [("это простой русский текст", "ru"), ("これは漢字かなの文です", "ja"), ("a row of text", "en")]
     useless = [(None, "xx"), ("123", "yy"), ("no label", None)]
-    model = LanguageModel.fit(spark.createDataFrame(training + useless, LABELLED))
+    model = LanguageProfiles.fit(spark.createDataFrame(training + useless, LABELLED))
     assert model.languages == ["en", "ja", "ru"]
 
     rows = [*ODD_ROWS, (1, "Русский"), (2, "漢字"), (3, "́")]
@@ -55,7 +57,7 @@ def test_any_script_is_learned_and_texts_without_letters_are_undetermined(spark)
 
 def test_ties_go_to_the_first_name_and_nothing_learned_is_undetermined(spark):
     docs = frame(spark, [(1, "same text")])
-    tied = LanguageModel.fit(docs.withColumn("lang", F.explode(F.array(F.lit("b"), F.lit("a")))))
+    tied = LanguageProfiles.fit(docs.withColumn("lang", F.explode(F.array(F.lit("b"), F.lit("a")))))
     assert tied.predict(docs).first()[1:] == ("a", pytest.approx(1))
-    assert LanguageModel.fit(spark.createDataFrame([], LABELLED)).predict(docs).first()[1:] == ("und", 0)
+    assert LanguageProfiles.fit(spark.createDataFrame([], LABELLED)).predict(docs).first()[1:] == ("und", 0)
     assert tied.predict(frame(spark, [])).collect() == []

@@ -92,6 +92,8 @@ def test_a_model_of_nothing_is_certain_of_everything(spark):
     model = NgramModel.fit(frame(spark, []))
     assert model.score(frame(spark, [(1, "two words")])).first() == (1, 3, 0, 0, 0, 1)
     assert model.score(frame(spark, [])).collect() == []
+    with pytest.raises(FileExistsError):
+        NgramModel.fit(frame(spark, []), folder=model.folder)
 
 
 def test_hash_arrays_return_what_was_stored_and_zeros_otherwise(tmp_path):

@@ -42,7 +42,7 @@ def test_attention_cost_changes_the_choice():
 
 def test_sequences_hold_every_token_of_every_row_once(spark, corpus):
     tokenizer = load_tokenizer(queries.PACKING_TOKENIZER)
-    pieces = pack_documents(frame(spark, corpus), tokenizer, 2, capacity=512, pool_tokens=40_000).cache()
+    pieces = pack_documents(frame(spark, corpus), tokenizer, 2, capacity=512, pool_tokens=40_000).coalesce(1).cache()
     sequences = {row.sequence_id: row for row in padded_sequences(pieces, 512, pad_id=7).collect()}
 
     unpacked, filled = Counter(), Counter()

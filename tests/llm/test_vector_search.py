@@ -44,7 +44,9 @@ def test_clusters_of_unequal_lengths_are_searched_across_blocks(spark, monkeypat
     vectors = draw.normal(size=(30, 12))[draw.integers(0, 30, 1500)] + 0.2 * draw.normal(size=(1500, 12))
     vectors = (vectors * draw.uniform(0.2, 3, (1500, 1))).astype(np.float32)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
-    assert recall(VectorIndex.build(table).search(table.where("vec_id % 20 = 0"), 10).toPandas(), vectors, 10) >= 0.93
+    index, asking = VectorIndex.build(table), table.where("vec_id % 20 = 0")
+    found = index.search(asking, 10)
+    assert 0.93 <= recall(found.toPandas(), vectors, 10) == pytest.approx(index.measured_recall(asking, found, 10))
 
 
 def test_copies_tie_by_id_and_a_lonely_query_widens_its_radius(spark):
