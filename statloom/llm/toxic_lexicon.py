@@ -37,7 +37,8 @@ CORE_LEXICON: Lexicon = {word: int(kind) for kind, words in _CORE_WORDS.items()
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 MIN_EXAMPLES = 4
-MIN_PRECISION = 0.9
+# Among a candidate's examples, clean ones must be this many times rarer than among all.
+MIN_CONTRAST = 8
 MAX_CANDIDATES = 20_000
 # Each insult found in a toxic example leaves this much of it to be explained by further ones.
 UNEXPLAINED_SHARE = 0.4
@@ -68,7 +69,8 @@ def with_learned_insults(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
     """
     counts = map_texts(examples, _count_entries, "entry string, n_toxic bigint, n_all bigint", key="toxic")
     counts = counts.groupBy("entry").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all"))
-    telling = counts.where(f"n_toxic >= {MIN_EXAMPLES} AND n_toxic >= {MIN_PRECISION} * n_all")
+    clean_share = (examples.agg(F.avg(1 - F.col("toxic"))).first()[0] or 0) / MIN_CONTRAST
+    telling = counts.where(f"n_toxic >= {MIN_EXAMPLES} AND n_all - n_toxic < {clean_share} * n_all")
     specific_first = (F.desc("n_toxic"), F.col("entry").endswith("*"), F.desc(F.length("entry")), "entry")
     found = [row.entry for row in telling.orderBy(*specific_first).limit(MAX_CANDIDATES).collect()]
     known = [entry for entry, kind in lexicon.items() if kind == Kind.INSULT]
@@ -122,12 +124,14 @@ def _entries(texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, p
 
 
 def _forms(words: pa.Array) -> Iterator[pa.Array]:
-    """The entries that words can match, the most specific first."""
+    """The entries that words can match, the most specific first. A word too short for a stem has the empty one."""
     words = words.cast(pa.large_string())
     yield words
     star, nothing = (pa.scalar(text, pa.large_string()) for text in ("*", ""))
+    n_letters = pc.utf8_length(words)
     for length in reversed(STEM_LENGTHS):
-        yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), star, nothing)
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), star, nothing)
+        yield pc.if_else(pc.greater_equal(n_letters, length), stems, nothing)
 
 
 def _words(texts: Sequence[bytes]) -> Words:
