@@ -93,15 +93,25 @@ def _cover(holdings: pa.Table, n_candidates: int, n_known: int) -> list[int]:
     """Choose greedily among the candidates, of which the first ``n_known`` are in the lexicon already."""
     holders, held = (pc.list_parent_indices(holdings["held"]).to_numpy(), pc.list_flatten(holdings["held"]).to_numpy())
     toxic, copies = holdings["toxic"].to_numpy() == 1, holdings["count"].to_numpy()
-    taken = np.arange(n_candidates) < n_known
-    while not taken.all():
-        n_hits = np.bincount(holders[taken[held]], minlength=len(toxic))
+    n_hits, eligible = np.zeros(len(toxic)), np.ones(n_candidates, bool)
+
+    def take(candidate: int) -> None:
+        """Count its hits, and rule out every candidate that has no toxic example beyond them."""
+        holds = np.bincount(holders[held == candidate], minlength=len(toxic)) > 0
+        n_hits[holds] += 1
+        eligible[np.bincount(held, (toxic & ~holds)[holders], n_candidates) == 0] = False
+
+    for candidate in range(n_known):
+        take(candidate)
+    chosen = []
+    while eligible.any():
         worth = copies * np.where(toxic, UNEXPLAINED_SHARE**n_hits, -1.0)
-        gains = np.bincount(held, worth[holders], n_candidates).round(9) * ~taken
+        gains = np.bincount(held, worth[holders], n_candidates).round(9) * eligible
         if gains.max() < MIN_GAIN:
             break
-        taken[gains.argmax()] = True
-    return np.flatnonzero(taken)[n_known:].tolist()
+        chosen.append(int(gains.argmax()))
+        take(chosen[-1])
+    return chosen
 
 
 def _count_entries(chunks: Iterator[tuple[pa.Array, list[bytes]]]) -> Iterator[pa.RecordBatch]:
