@@ -193,6 +193,16 @@ def test_models_fitted_together_equal_those_fitted_alone_in_any_partitioning(spa
     assert list(areas[areas.fold == 1].sort_values("setting_no").auc) == pytest.approx(expected)
 
 
+def test_ignoring_a_measure_equals_leaving_it_out_of_the_design(spark, rows):
+    df, settings = to_spark(spark, rows), BoostSettings(3, 2)
+    whole, narrow = (Design.fit(df, measures, ["color"]) for measures in (MEASURES, ["b", "gain"]))
+    both = [settings, replace(settings, ignored=("a",))]
+    using, ignoring = BoostedModel.fit_several(df, "id", whole, F.col("yes"), both, EVERYTHING)
+    alone = BoostedModel.fit(df, "id", narrow, F.col("yes"), settings, EVERYTHING)
+    assert 0 in using.ensemble.used_columns and ignoring.design == narrow
+    np.testing.assert_array_equal(ignoring.ensemble.nodes, alone.ensemble.nodes)
+
+
 def test_rows_without_a_label_or_a_needed_feature_are_ignored(spark, rows):
     df = to_spark(spark, rows[:300])
     unlabelled = df.withColumns({"id": F.col("id") + 300, "yes": F.lit(None)})
