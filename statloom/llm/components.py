@@ -13,7 +13,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """Given two columns of linked ids, each ``node`` that reaches a smaller one, with the smallest as ``root``.
 
     Neither step ever adds to the number of links, each is checkpointed, and even a long chain takes only
-    about as many rounds as the logarithm of its length.
+    about as many steps as the logarithm of its length.
     """
     links = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     links = materialize(links.where("node != root").distinct())

@@ -7,7 +7,7 @@ import numpy as np
 from statloom.llm.arrays import mix
 
 SLOTS = 4
-MAX_ROUNDS = 500
+MAX_STEPS = 500
 
 
 class FilterFullError(RuntimeError):
@@ -44,9 +44,9 @@ class CuckooFilter:
         return (either == marks[:, None]).any(axis=1)
 
     def add(self, keys: np.ndarray) -> None:
-        """Add keys. In each round one mark enters a bucket, and if that is full pushes another to its other bucket."""
+        """Add keys. In each step one mark enters a bucket, and if that is full pushes another to its other bucket."""
         buckets, marks = self._place(keys)
-        for attempt in range(MAX_ROUNDS):
+        for attempt in range(MAX_STEPS):
             if not len(marks):
                 return
             entered, movers = np.unique(buckets, return_index=True)

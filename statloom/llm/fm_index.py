@@ -100,7 +100,7 @@ class FmIndex:
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order. Symbols are below their count, and the last one is unique.
 
-    Each round doubles the compared prefix, and sorts only the suffixes that are still tied.
+    Each step doubles the compared prefix, and sorts only the suffixes that are still tied.
     """
     size = len(symbols)
     rank, suffixes, tied, compared = symbols.astype(np.int64), np.arange(size), np.arange(size), 1
