@@ -55,6 +55,7 @@ def text_function(compute: Callable[[list[bytes]], Iterable], returns: str, chun
         for texts in columns:
             for rows in chunks_of(texts, chunk_bytes):
                 yield as_arrow(compute(texts[rows].to_pylist()))
+        _release_memory()
 
     # Declaring it nondeterministic keeps the optimizer from evaluating it again for a filter on its result.
     function = F.arrow_udf(over_chunks, kind).asNondeterministic()
@@ -71,11 +72,12 @@ def map_texts(
     """The rows that ``compute`` makes of a partition, which it gets as chunks of ids, or ``key``, and whole texts."""
 
     def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return compute(
+        yield from compute(
             (batch["key"][rows], batch["text"][rows].to_pylist())
             for batch in batches
             for rows in chunks_of(batch["text"], chunk_bytes)
         )
+        _release_memory()
 
     keyed = docs.select(F.col("doc_id").cast("bigint") if key is None else key, utf8())
     return keyed.toDF("key", "text").mapInArrow(over_chunks, schema)
@@ -86,3 +88,9 @@ def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     chunk = np.cumsum(pc.binary_length(texts).to_numpy()) // chunk_bytes
     cuts = [*np.flatnonzero(np.diff(chunk, prepend=-1)).tolist(), len(texts)]
     return [slice(start, end) for start, end in pairwise(cuts)]
+
+
+def _release_memory() -> None:
+    """Hand freed memory back, which a worker would otherwise keep while it idles beside the executor's JVM."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import map_texts, utf8
-from statloom.llm.line_filters import build_filters, changed_filters, screen
+from statloom.llm.line_filters import Screen, broadcast_screen, build_filters, changed_filters, screen_by_shard
 from statloom.plans.frames import small_frame
 from statloom.plans.joins import attach, salted_join
 from statloom.plans.lineage import materialize
@@ -41,8 +41,8 @@ class LineRule:
             return None
         return sha256(line.lower()).digest()[:16]
 
-    def references(self, docs: DataFrame) -> DataFrame:
-        """The distinct keys of each row that has an id."""
+    def references(self, docs: DataFrame, screen: Screen = iter) -> DataFrame:
+        """The distinct keys of each row that has an id, or those of them that pass a ``screen``."""
 
         def list_keys(chunks: Iterator[tuple[pa.Array, list[bytes]]]) -> Iterator[pa.RecordBatch]:
             for doc_ids, texts in chunks:
@@ -51,7 +51,8 @@ class LineRule:
                 holders = np.repeat(doc_ids.to_numpy(), list(map(len, held)))
                 yield pa.record_batch({"high": high, "low": low, "doc_id": holders})
 
-        return map_texts(docs.where("doc_id IS NOT NULL"), list_keys, "high bigint, low bigint, doc_id bigint")
+        schema = "high bigint, low bigint, doc_id bigint"
+        return map_texts(docs.where("doc_id IS NOT NULL"), lambda chunks: screen(list_keys(chunks)), schema)
 
 
 @dataclass(frozen=True)
@@ -120,8 +121,11 @@ class LineIndex:
         return self._cleaned(docs).select(rewritten.alias("row")).select("row.*")
 
     def _cleaned(self, docs: DataFrame) -> DataFrame:
-        suspects = materialize(screen(self.rule.references(docs), self.filters))
-        surplus = salted_join(suspects, _shared(self.counts, self.rule), KEY).where("doc_id != owner")
+        if screen := broadcast_screen(self.filters):
+            suspects = self.rule.references(docs, screen)
+        else:
+            suspects = screen_by_shard(self.rule.references(docs), self.filters)
+        surplus = salted_join(materialize(suspects), _shared(self.counts, self.rule), KEY).where("doc_id != owner")
         unwanted = surplus.groupBy("doc_id").agg(F.flatten(F.collect_set(F.array(*KEY))).alias("keys"))
         key = self.rule.key
 

@@ -6,7 +6,7 @@ A key is the pair of numbers ``high`` and ``low``. The first picks the shard, an
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +22,8 @@ KEYS_PER_SHARD = 1_000_000
 PROBES_PER_TASK = 2_000_000
 BROADCAST_BYTES = 32 << 20
 
+Screen = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def build_filters(keys: DataFrame) -> DataFrame:
     """Filters that hold ``keys``, in as many shards as those need."""
@@ -51,29 +53,33 @@ def changed_filters(filters: DataFrame, changes: DataFrame) -> DataFrame | None:
     return result if result.where("slots IS NULL").isEmpty() else None
 
 
-def screen(rows: DataFrame, filters: DataFrame) -> DataFrame:
-    """The rows whose keys the filters may hold.
-
-    Filters that measure small go to the rows, which then need no shuffle. Otherwise the rows go to their
-    shards, and a shard that gets many, as that of a very common line does, is copied to several tasks.
-    """
+def broadcast_screen(filters: DataFrame) -> Screen | None:
+    """A step by which any task keeps the rows whose keys the filters may hold; None if those measure too large."""
     n_shards, n_bytes = filters.agg(F.count("*"), F.sum(F.length("slots"))).first()
-    if n_bytes <= BROADCAST_BYTES:
-        slots = rows.sparkSession.sparkContext.broadcast(dict(filters.collect()))
+    if n_bytes > BROADCAST_BYTES:
+        return None
+    slots = filters.sparkSession.sparkContext.broadcast(dict(filters.collect()))
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = {shard: CuckooFilter(data) for shard, data in slots.value.items()}
+        for batch in batches:
+            for shard, members in rows_by_group(batch["high"].to_numpy() % n_shards).items():
+                yield batch.take(members[shards[shard].may_hold(batch["low"].to_numpy()[members])])
 
-        def screen_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shards = {shard: CuckooFilter(data) for shard, data in slots.value.items()}
-            for batch in batches:
-                for shard, members in rows_by_group(batch["high"].to_numpy() % n_shards).items():
-                    yield batch.take(members[shards[shard].may_hold(batch["low"].to_numpy()[members])])
+    return screen
 
-        return rows.mapInArrow(screen_in_place, rows.schema)
+
+def screen_by_shard(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """The rows whose keys filters of any size may hold, found by sending the rows to their shards.
+
+    A shard that gets many, as that of a very common line does, is copied to several tasks.
+    """
 
     def screen_lane(probes: pa.Table, shard: pa.Table) -> pa.Table:
         held = CuckooFilter(shard["slots"][0].as_py()).may_hold(probes["low"].to_numpy())
         return probes.filter(held).drop_columns(["shard", "lane"])
 
-    sharded = materialize(rows.select("*", _shard(n_shards)))
+    sharded = materialize(rows.select("*", _shard(filters.count())))
     one_per_shard = sharded.groupBy("shard").agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("lanes"))
     lanes, task = F.broadcast(materialize(one_per_shard)), ["shard", "lane"]
     dealt = sharded.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64(*rows.columns), "lanes")).drop("lanes")

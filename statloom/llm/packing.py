@@ -54,7 +54,7 @@ def pack_documents(
     Sequence ids are unique but not consecutive. Which documents share a sequence follows from the order and
     partitioning of ``docs``, so pass a stored or sorted table, for which a retried task packs the same.
     """
-    encoder = Encoder(tokenizer, memory=docs.sparkSession.sparkContext.broadcast({}))
+    encoder = Encoder(tokenizer, memory=docs.sparkSession.sparkContext.broadcast([]))
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(chunks: Iterator[tuple[pa.Array, list[bytes]]]) -> Iterator[pa.RecordBatch]:

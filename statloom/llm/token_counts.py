@@ -18,7 +18,7 @@ def count_tokens(
     A text longer than ``chunk_chars`` is encoded in chunks that overlap by ``overlap_chars``, or by more where
     they fail to align; neither setting changes a count. A null or empty text has no bytes and no tokens.
     """
-    encoder = Encoder(tokenizer, chunk_chars, overlap_chars, docs.sparkSession.sparkContext.broadcast({}))
+    encoder = Encoder(tokenizer, chunk_chars, overlap_chars, docs.sparkSession.sparkContext.broadcast([]))
     n_tokens = text_function(encoder.counts, "bigint")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), n_tokens().alias("n_tokens"))

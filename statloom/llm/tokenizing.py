@@ -12,6 +12,8 @@ from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from tokenizers import Encoding, Tokenizer
 
@@ -20,10 +22,10 @@ from statloom.llm.words import pieces_of
 
 CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
-REMEMBERED_WORDS = 1_250_000
-REMEMBERED_BYTES = 64
+REMEMBERED_BYTES = 64 << 20
 CALL_BYTES = 1 << 18
 WORDS_PER_CALL = 500
+_REMEMBERED = pa.schema({"word": pa.large_binary(), "ids": pa.large_list(pa.uint32())})
 # Contractions, digits, accents and runs of white space: where a word's tokens could depend on its neighbours.
 _TRIAL_TEXT = "It's  2024, isn't it?\n\n  Café 3.14\t(x)\r\nend. \n'll    a.\nB of the,'s e.g..."
 
@@ -37,7 +39,7 @@ class Encoder:
     """A tokenizer that encodes each distinct word once, where a trial shows that this gives the same ids.
 
     Words are remembered for the length of a task. A worker keeps its copy of a broadcast between tasks, so
-    passing a broadcast of an empty dictionary as ``memory`` lets each worker remember them for a whole stage.
+    passing a broadcast of an empty list as ``memory`` lets each worker remember them for a whole stage.
     """
 
     def __init__(
@@ -56,7 +58,7 @@ class Encoder:
         self.tokenizer, self.chunk_chars, self.overlap_chars = tokenizer, chunk_chars, overlap_chars
         specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._margin = 4 + max(map(len, specials), default=0)
-        self._memory, self._own_memory = None, {}
+        self._memory, self._own_memory = None, []
         trial = "  ".join([_TRIAL_TEXT, *specials, "end"])
         self._words_stand_alone = self._by_words([trial.encode()])[0].tolist() == self._encode(trial).ids
         self._memory = memory
@@ -119,32 +121,37 @@ class Encoder:
         cuts[text_starts] = True
         offsets = np.flatnonzero(cuts)
         words = pieces_of(joined, offsets).dictionary_encode()
-        encoded = self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        bounds, numbers = offsets_of(list(map(len, encoded))) // 4, words.indices.to_numpy()
+        encoded = self._recall(words.dictionary)
+        bounds, numbers = encoded.offsets.to_numpy(), words.indices.to_numpy()
         lengths = np.diff(bounds)[numbers]
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(bounds[numbers], lengths)]
+        ids = encoded.values.to_numpy()[ranges(bounds[numbers], lengths)]
         return [ids[start:end] for start, end in pairwise(offsets_of(lengths)[np.searchsorted(offsets, text_starts)])]
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of distinct words, from memory where they have been met before."""
+    def _recall(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of distinct words, from memory where they have been met before."""
         remembered = self._memory.value if self._memory else self._own_memory
-        if len(remembered) > REMEMBERED_WORDS:
+        if sum(batch.nbytes for batch in remembered) > REMEMBERED_BYTES:
             remembered.clear()
-        known = list(map(remembered.get, words))
-        new = [word for word, ids in zip(words, known) if ids is None]
-        encoded = [ids for some in batched(new, WORDS_PER_CALL) for ids in self._encode_words(some)]
-        remembered.update((word, ids) for word, ids in zip(new, encoded) if len(word) <= REMEMBERED_BYTES)
-        fresh = iter(encoded)
-        return [next(fresh) if ids is None else ids for ids in known]
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+        known = pa.Table.from_batches(remembered, _REMEMBERED)
+        places = pc.index_in(known["word"], words)
+        met = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), met)
+
+        encoded = list(map(self._encode_words, batched(words.take(new).to_pylist(), WORDS_PER_CALL)))
+        ids, lengths = map(np.concatenate, zip((np.empty(0, "<u4"), np.empty(0, int)), *encoded))
+        fresh = pa.LargeListArray.from_arrays(offsets_of(lengths), ids)
+        remembered.append(pa.record_batch([words.take(new), fresh], schema=_REMEMBERED))
+        found = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, fresh])
+        return found.take(np.argsort(np.concatenate([met, new])))
+
+    def _encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one after the other, and how many each has."""
         if sum(map(len, words)) > CALL_BYTES:
-            return [self._whole(word).tobytes() for word in words]
+            each = list(map(self._whole, words))
+            return np.concatenate(each), np.array(list(map(len, each)))
         chars = [word.decode(errors="replace") for word in words]
         encoding = self.tokenizer.encode(chars, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, "<u4").tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        return np.array(encoding.ids, "<u4"), np.bincount(np.array(encoding.word_ids, int), minlength=len(words))
 
     def _whole(self, text: bytes) -> np.ndarray:
         return np.concatenate([np.array(ids, "<u4") for ids in self.spliced(text)])
