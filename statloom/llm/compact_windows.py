@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from statloom.llm.arrays import mix, shingle_hashes
+from statloom.llm.arrays import mix, opens_run, shingle_hashes
 from statloom.llm.words import Words
 
 _LOW_HALF = (1 << 32) - 1
@@ -58,12 +58,11 @@ class PassageRule:
             yield [mix(hashes[centre]), text, centre - starts[text], centre - first, centre - last]
 
     def verified(self, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
-        """The alike passages of two runs of hashed words: the span in each, and their similarity.
+        """The alike passages of two runs of hashed shingles: the span of words in each, and their similarity.
 
         Both are trimmed to the shingles that they share. If they are not alike then, ours is cut at its
         longest stretch of unshared shingles, and each part is tried again.
         """
-        ours, theirs = shingle_hashes(ours, self.shingle_words), shingle_hashes(theirs, self.shingle_words)
         pending = [np.flatnonzero(_among(ours, theirs))]
         while pending:
             shared = pending.pop()
@@ -71,8 +70,7 @@ class PassageRule:
                 continue
             own = ours[shared[0] : shared[-1] + 1]
             first, last = np.flatnonzero(_among(theirs, own))[[0, -1]]
-            own, other = set(own.tolist()), set(theirs[first : last + 1].tolist())
-            similarity = len(own & other) / len(own | other)
+            similarity = _jaccard(own, theirs[first : last + 1])
             if similarity >= self.similarity and last - first + 1 >= self.min_shingles:
                 yield shared[0], shared[-1] + self.shingle_words, first, last + self.shingle_words, similarity
             elif (gaps := np.diff(shared)).max(initial=0) > 1:
@@ -100,6 +98,13 @@ def cartesian_nodes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, mi
     return np.hstack(nodes)
 
 
+def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
+    if ours.tobytes() == theirs.tobytes():
+        return 1.0
+    n_ours, n_theirs, n_either = (opens_run(np.sort(some)).sum() for some in (ours, theirs, np.append(ours, theirs)))
+    return (n_ours + n_theirs - n_either) / n_either
+
+
 def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
     others = np.sort(others)
     return others.take(np.searchsorted(others, values), mode="clip") == values

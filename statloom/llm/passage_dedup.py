@@ -10,25 +10,26 @@ A row without id takes no part. Of several texts under one id, the least does, a
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from statloom.llm.arrays import hash_columns, merged_spans, opens_run, ranges
-from statloom.llm.batches import map_texts, row_identity, text_function, utf8
+from statloom.llm.arrays import hash_columns, merged_spans, offsets_of, ranges, shingle_hashes
+from statloom.llm.batches import chunks_of, map_texts, row_identity, text_function, utf8
 from statloom.llm.compact_windows import PassageRule
-from statloom.llm.exchange import BLOCKS, Exchange
+from statloom.llm.exchange import BLOCKS
+from statloom.llm.repeated_keys import RepeatScreen, with_earliest
 from statloom.llm.scratch import scratch_tables
 from statloom.llm.words import Words
-from statloom.plans.frames import task_count
 from statloom.plans.joins import salted_join
 from statloom.plans.lineage import materialize
 
-RECORDS_PER_SHARD = 1_500_000
+# Only the number of shards depends on this guess.
 BYTES_PER_WORD = 6
 PLACES = ("start_word", "end_word", "source_start", "source_end")
 _VERIFIED = pa.schema(
@@ -50,11 +51,15 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
     with scratch_tables(spark) as store:
         shared = store(_shared_windows(docs, rule, n_bytes // BYTES_PER_WORD))
-        involved = docs.join(shared.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+        candidates, suspects = store(_candidates(shared, rule)), store(_fully_shared(shared, rule))
+        involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id").union(suspects.select("doc_id"))
+        involved = docs.join(involved.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
         hashed = text_function(_hashed_words, "binary")().alias("words")
         words = store(involved.select("doc_id", F.xxhash64("text").alias("text_hash"), hashed))
-        alike = store(_verify(store(_candidates(shared, rule)), words, rule))
-        rest = _verbatim_runs(store(_repeated_subsequences(store(_left_open(shared, alike, rule)), words, rule)), rule)
+        alike = store(_verify(candidates, words, rule))
+
+        left_open = store(_left_open(suspects, alike, rule))
+        rest = _verbatim_runs(store(_repeated_subsequences(left_open, words, rule)), rule)
         covering = alike.selectExpr("doc_id AS id", "start_word AS first", "end_word AS last")
         rest = rest.join(covering, F.expr("doc_id = id AND first <= start_word AND end_word <= last"), "left_anti")
         passages = alike.drop("verbatim").unionByName(rest)
@@ -82,22 +87,21 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _shared_windows(docs: DataFrame, rule: PassageRule, n_words: int) -> DataFrame:
-    """The compact windows whose min-hash, the ``key``, another window has too."""
-
-    def windows(doc_ids: pa.Array, texts: list[bytes]) -> Iterator[list[np.ndarray]]:
-        for keys, text, *places in rule.windows(texts):
-            yield [keys, doc_ids.to_numpy()[text], *places]
+    """The compact windows whose min-hash, the ``key``, another document has too."""
+    n_windows = 2 * rule.n_hashes * n_words // rule.min_shingles
+    screen = RepeatScreen(docs.sparkSession, ["centre", "to_first", "to_last"], n_windows)
 
-    def blocks(send: Callable) -> DataFrame:
-        return map_texts(docs, lambda chunks: (send(some) for chunk in chunks for some in windows(*chunk)), BLOCKS)
+    def send(chunks: Iterator[tuple[pa.Array, list[bytes]]]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, texts in chunks:
+            keys, text, *places = map(np.concatenate, zip(*rule.windows(texts)))
+            yield screen.send([keys, doc_ids.to_numpy()[text], *places])
 
-    n_windows = 2 * rule.n_hashes * n_words // rule.min_shingles
-    return _repeated_keys(docs, blocks, ["key", "doc_id", "centre", "to_first", "to_last"], n_windows)
+    return screen.repeats(map_texts(docs, send, BLOCKS))
 
 
 def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
     """Pairs of word ranges around runs of aligned subsequences that agree in enough min-hashes."""
-    matches = _with_earliest(shared, ["centre", "to_first", "to_last"]).selectExpr(
+    matches = with_earliest(shared).selectExpr(
         "doc_id",
         "source.doc_id AS source_id",
         "centre - source.centre AS shift",
@@ -125,57 +129,67 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
 def _verify(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
     """The alike passages within candidate ranges, and whether each is ``verbatim``."""
 
+    def shingled(runs: pa.Array) -> list[np.ndarray]:
+        values, bounds = _joined(runs)
+        shingles = shingle_hashes(values, rule.shingle_words)
+        return [shingles[start : max(end - rule.shingle_words + 1, 0)] for start, end in pairwise(bounds.tolist())]
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc_id, source_id, start, source_start, *runs in zip(*batch.to_pydict().values()):
-                ours, theirs = (np.frombuffer(run, "<u4") for run in runs)
+        for pairs in (batch[rows] for batch in batches for rows in chunks_of(batch["ours"])):
+            found, origins = [], zip(*(column.to_pylist() for column in pairs.columns[:4]))
+            for (*ids, start, source_start), ours, theirs in zip(origins, *map(shingled, pairs.columns[4:])):
                 for a, b, c, d, similarity in rule.verified(ours, theirs):
+                    own, other = ours[a : b - rule.shingle_words + 1], theirs[c : d - rule.shingle_words + 1]
                     places = start + a, start + b, source_start + c, source_start + d
-                    found.append((doc_id, source_id, *places, similarity, np.array_equal(ours[a:b], theirs[c:d])))
+                    found.append((*ids, *places, similarity, own.tobytes() == other.tobytes()))
             yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_VERIFIED)))
 
     sourced = salted_join(candidates, words.selectExpr("doc_id AS source_id", "words"), ["source_id"])
     pairs = sourced.withColumn("theirs", _word_range("source_start", "source_end")).drop("words").join(words, "doc_id")
     ours = _word_range("start_word", "end_word").alias("ours")
-    schema = f"doc_id long, source_id long, {' long, '.join(PLACES)} long, similarity double, verbatim boolean"
     runs = pairs.select("doc_id", "source_id", "start_word", "source_start", ours, "theirs")
-    return runs.mapInArrow(verify, schema).distinct()
+    return runs.mapInArrow(verify, from_arrow_schema(_VERIFIED)).distinct()
 
 
-def _left_open(shared: DataFrame, alike: DataFrame, rule: PassageRule) -> DataFrame:
-    """Runs of subsequences that share all their min-hashes, less those that their source stands for verbatim."""
+def _fully_shared(shared: DataFrame, rule: PassageRule) -> DataFrame:
+    """Runs of subsequences whose every min-hash is in another document too, as that of a verbatim repeat must be."""
     windows = shared.selectExpr("doc_id", "centre - to_first AS first", "centre - to_last AS last", "1 AS weight")
-    settled = alike.where("verbatim").selectExpr("doc_id", "start_word", f"end_word - {rule.min_words}", "-1")
-    return _covered(windows.union(settled).repartition("doc_id"), ["doc_id"], rule.n_hashes)
+    return _covered(windows.repartition("doc_id"), ["doc_id"], rule.n_hashes)
 
 
-def _repeated_subsequences(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """Of the subsequences that start within ``runs``, those whose words come again in the same order."""
+def _left_open(suspects: DataFrame, alike: DataFrame, rule: PassageRule) -> DataFrame:
+    """The runs of suspects outside all alike passages, for which a source is ``wanted``, and others that could be one.
+
+    A verbatim passage is never the earliest source, because its own source has the same words.
+    """
+    explained = alike.selectExpr("doc_id", "start_word", f"end_word - {rule.min_words}", "verbatim")
+    weighted = suspects.selectExpr("*", "1 AS weight").union(explained.withColumn("verbatim", F.lit(-1)))
+    unexplained = _covered(weighted.repartition("doc_id"), ["doc_id"], 1)
+    return unexplained.selectExpr("*", "true AS wanted").union(explained.where("NOT verbatim"))
 
-    def subsequences(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-        hashed = batch["run"].to_pylist()
-        sizes = np.array(list(map(len, hashed))) // 4
-        values, n_starts = np.frombuffer(b"".join(hashed), "<u4"), sizes - rule.min_words + 1
-        cuts = np.flatnonzero(opens_run(np.cumsum(n_starts) // RECORDS_PER_SHARD))
-        for rows in np.split(np.arange(len(sizes)), cuts[1:]):
-            starts = ranges((np.cumsum(sizes) - sizes)[rows], n_starts[rows])
-            keys = hash_columns(values[starts + place] for place in range(rule.min_words))
-            doc_ids, firsts = batch["doc_id"].to_numpy()[rows], batch["first"].to_numpy()[rows]
-            yield [keys, np.repeat(doc_ids, n_starts[rows]), ranges(firsts, n_starts[rows])]
 
-    def blocks(send: Callable) -> DataFrame:
-        texts = runs.withColumn("end", F.col("last") + rule.min_words).join(words, "doc_id")
-        texts = texts.select("doc_id", "first", _word_range("first", "end").alias("run"))
-        return texts.mapInArrow(lambda batches: (send(some) for rows in batches for some in subsequences(rows)), BLOCKS)
+def _repeated_subsequences(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+    """Of the subsequences that start within ``runs``, the wanted ones that an earlier document has, and those."""
+    screen = RepeatScreen(runs.sparkSession, ["start"], runs.selectExpr("sum(last - first + 1)").first()[0] or 0)
+    covering_shingles = [*range(0, rule.min_shingles - 1, rule.shingle_words), rule.min_shingles - 1]
 
-    n_subsequences = runs.selectExpr("sum(last - first + 1)").first()[0] or 0
-    return _repeated_keys(runs, blocks, ["key", "doc_id", "start"], n_subsequences)
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in chunks_of(batch["run"])):
+            values, bounds = _joined(some["run"])
+            shingles, n_starts = shingle_hashes(values, rule.shingle_words), np.diff(bounds) - rule.min_words + 1
+            starts = ranges(bounds[:-1], n_starts)
+            keys = hash_columns(shingles[starts + place] for place in covering_shingles)
+            doc_ids, firsts, wanted = (column.to_numpy(zero_copy_only=False) for column in some.columns[:3])
+            yield screen.send([keys, doc_ids.repeat(n_starts), ranges(firsts, n_starts)], wanted.repeat(n_starts))
+
+    worded = runs.withColumn("end", F.col("last") + rule.min_words).join(words, "doc_id")
+    worded = worded.select("doc_id", "first", "wanted", _word_range("first", "end").alias("run"))
+    return screen.repeats(worded.mapInArrow(send, BLOCKS))
 
 
 def _verbatim_runs(repeated: DataFrame, rule: PassageRule) -> DataFrame:
     """Passages made of consecutive subsequences that follow each other in their earliest document too."""
-    matches = _with_earliest(repeated, ["start"]).selectExpr(
+    matches = with_earliest(repeated).selectExpr(
         "doc_id", "source.doc_id AS source_id", "start - source.start AS shift", "start AS first", "start AS last"
     )
     return _covered(matches.withColumn("weight", F.lit(1)).repartition("doc_id"), matches.columns[:3], 1).selectExpr(
@@ -189,40 +203,6 @@ def _verbatim_runs(repeated: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _repeated_keys(
-    source: DataFrame, blocks: Callable[[Callable], DataFrame], names: Sequence[str], n_records: int
-) -> DataFrame:
-    """The records whose first column occurs more than once. ``blocks`` sends them all through the given function.
-
-    A record that repeats a key within its own batch is known to be wanted, and goes to a random shard. So a
-    key's own shard gets one record per batch, however common the key is.
-    """
-    exchange = Exchange(task_count(source.sparkSession, n_records, RECORDS_PER_SHARD // 16, RECORDS_PER_SHARD))
-
-    def send(columns: Iterable[np.ndarray]) -> pa.RecordBatch:
-        columns = [column.view(np.uint64) for column in columns]
-        order = np.argsort(columns[0])
-        columns = [column[order] for column in columns]
-        opens, routes = opens_run(columns[0]), columns[0].copy()
-        routes[~opens] = hash_columns(column[~opens] for column in columns)
-        return exchange.send(routes, [*columns, (~(opens & np.roll(opens, -1))).view(np.uint8)])
-
-    def keep_repeated(_: int, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        *columns, repeated = columns
-        order = np.argsort(columns[0])
-        opens = opens_run(columns[0][order])
-        kept = order[(repeated[order] == 1) | ~(opens & np.roll(opens, -1))]
-        yield pa.record_batch([column[kept].astype(np.int64) for column in columns], list(names))
-
-    return exchange.receive(blocks(send), len(names) + 1, keep_repeated, ", ".join(f"{name} bigint" for name in names))
-
-
-def _with_earliest(records: DataFrame, places: Sequence[str]) -> DataFrame:
-    """The records whose key a smaller ``doc_id`` has too, each with the earliest such record as ``source``."""
-    earliest = records.groupBy("key").agg(F.min(F.struct("doc_id", *places)).alias("source"))
-    return salted_join(records, earliest, ["key"]).where("doc_id > source.doc_id")
-
-
 def _covered(intervals: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
     """The maximal runs from ``first`` to ``last`` over which a group's intervals weigh at least ``depth``."""
     steps = intervals.selectExpr(*by, "stack(2, first, weight, last + 1, -weight) AS (place, step)")
@@ -241,6 +221,12 @@ def _hashed_words(texts: list[bytes]) -> list[bytes]:
     return [hashes[start:end].tobytes() for start, end in pairwise(words.bounds.tolist())]
 
 
+def _joined(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of hashed words as one array, and where each begins in it."""
+    packed = runs.to_pylist()
+    return np.frombuffer(b"".join(packed), "<u4"), offsets_of(list(map(len, packed))) // 4
+
+
 def _word_range(start: str, end: str) -> Column:
     return F.expr(f"substring(words, 4 * {start} + 1, 4 * ({end} - {start}))")
 

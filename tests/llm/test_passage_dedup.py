@@ -5,8 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.llm import passage_dedup, queries
-from statloom.llm.arrays import offsets_of
+from statloom.llm import queries, repeated_keys
+from statloom.llm.arrays import offsets_of, shingle_hashes
 from statloom.llm.compact_windows import PassageRule, cartesian_nodes
 from statloom.llm.passage_dedup import find_passages, remove_passages
 from tests.llm.corpus import ODD_ROWS, frame, prose, spaced_words
@@ -65,12 +65,13 @@ def test_each_long_subsequence_lies_in_one_window_with_its_least_hash(texts, min
 def test_verification_cuts_out_a_stretch_that_differs():
     ours = np.arange(200)
     theirs = np.concatenate([[900], ours[10:70], np.arange(1000, 1060), ours[130:]])
-    assert sorted(PassageRule().verified(ours, theirs)) == [(10, 70, 1, 61, 1.0), (130, 200, 121, 191, 1.0)]
+    found = PassageRule().verified(shingle_hashes(ours, 5), shingle_hashes(theirs, 5))
+    assert sorted(found) == [(10, 70, 1, 61, 1.0), (130, 200, 121, 191, 1.0)]
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_planted_passages_go_from_all_but_their_first_document(spark, monkeypatch):
-    monkeypatch.setattr(passage_dedup, "RECORDS_PER_SHARD", 2000)
+    monkeypatch.setattr(repeated_keys, "RECORDS_PER_SHARD", 2000)
     rows = [*PLANTED.items(), (2, PLANTED[2]), *ODD_ROWS, (None, PASSAGE)]
     docs = frame(spark, rows)
     result = remove_passages(docs, find_passages(docs)).collect()
