@@ -30,12 +30,14 @@ FILES = {
 def test_deliveries_are_checked_against_their_own_headers(spark, tmp_path, as_if_large):
     for name, lines in FILES.items():
         (tmp_path / name).write_text("\r\n".join(lines))
-    delivery = ingest_lines(read_lines(spark, str(tmp_path)), HEADERS, ["country"], ["income"])
+    lines, files = read_lines(spark, str(tmp_path))
+    names = {file_id: path.split("/")[-1] for path, file_id in files.collect()}
+    delivery = ingest_lines(lines, HEADERS, ["country"], ["income"])
     assert sorted(map(tuple, delivery.records.drop("file_id").collect())) == [
         (2, 'Atlantis, "Old"', 12.5),
         (3, None, None),
     ]
-    assert {(row.file_id.split("/")[-1], row.line_no): row.reason for row in delivery.rejected.collect()} == {
+    assert {(names[row.file_id], row.line_no): row.reason for row in delivery.rejected.collect()} == {
         ("good.csv", 4): "empty line",
         ("good.csv", 5): "stray or unclosed quote",
         ("good.csv", 6): "stray or unclosed quote",
