@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from statloom.functions.literals import quoted
+from statloom.plans.frames import collect_if_small
 from statloom.plans.lineage import materialize
 
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 64 << 20
-ROWS_PER_SALT = 1_000_000
+LEAST_ROWS_PER_SALT, ROWS_PER_SALT = 200, 1_000_000
 PAIRS_PER_TILE = 65_536
-MAX_SHARES = 1_000_000
+MAX_SHARES = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,7 @@ class Lookup:
             return rows.join(F.broadcast(self.table), self.on, how)
         if balanced:
             return rows.join(self.table.hint("merge"), self.on, how)
-        return salted_join(materialize(rows), self.table, self.on, how)
+        return salted_join(materialize(rows), self.table.hint("merge"), self.on, how)
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -60,21 +62,20 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that deals the rows of each hot key over several tasks. ``rows`` is read twice.
+    """A shuffle join that deals the rows of each hot key over several tasks. Pass stored ``rows``.
 
-    Only the hot keys' entries of ``table`` are replicated. All other keys join as usual.
+    A key is hot if it has over half of an average task's rows, or over ``ROWS_PER_SALT``. Only the hot keys' entries
+    of ``table`` are replicated. All other keys join as usual.
     """
-    on = list(on)
-    counts = rows.groupBy(_key_hash(on)).agg(F.count("*").alias("_load"))
-    hot, share = _hot_keys(counts, ROWS_PER_SALT)
-    if hot is None:
-        return rows.join(table, on, how)
-    hot = hot.select("_key", F.ceil(F.col("_load") / share).alias("_salts"))
+    on, n_rows = list(on), rows.count()
+    share = min(max(n_rows // (2 * _shuffle_tasks(rows)), LEAST_ROWS_PER_SALT), ROWS_PER_SALT)
+    counts = rows.groupBy(F.expr(_key_hash(on))).agg(F.count("*").alias("load"))
+    hot, share = _hot_keys(counts, share) if n_rows > share else ([], share)
+    salts = _parts(on, {key: load / share for key, load in hot})
     # Equal keys must hash alike on both sides.
-    table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in on})
-    dealt = _beside(rows, hot, on).withColumn("_salt", _one_of("_salts"))
-    replicated = _beside(table, hot, on).withColumn("_salt", _each_of("_salts"))
-    return dealt.drop("_salts").join(replicated.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on})
+    dealt, replicated = rows.withColumn("_salt", _one_of(salts)), table.withColumn("_salt", _each_of(salts))
+    return dealt.join(replicated, [*on, "_salt"], how).drop("_salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -84,52 +85,58 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     this by itself, because it sees how much a task reads and not how much it will produce.
     """
     on = list(on)
-    keys = left.select(_key_hash(on), F.lit(True).alias("_left")).union(right.select(_key_hash(on), F.lit(False)))
-    counts = keys.groupBy("_key").agg(F.count_if("_left").alias("_n"), F.count_if(~F.col("_left")).alias("_m"))
-    hot, share = _hot_keys(counts.withColumn("_load", F.expr("double(_n) * _m")), PAIRS_PER_TILE)
-    if hot is None:
+    keys = left.selectExpr(f"{_key_hash(on)} AS key", "true AS is_left").union(right.selectExpr(_key_hash(on), "false"))
+    counts = keys.groupBy("key").agg(F.expr("count_if(is_left) AS n"), F.expr("count_if(NOT is_left) AS m"))
+    hot, share = _hot_keys(counts.withColumn("load", F.expr("double(n) * m")), PAIRS_PER_TILE)
+    if not hot:
         return left.join(right, on)
-    hot = hot.selectExpr(
-        "_key",
-        f"ceil(_n / greatest(sqrt({share}), {share} / _m)) AS _rows",
-        f"ceil(_m / greatest(sqrt({share}), {share} / _n)) AS _columns",
-    )
-    tile, tasks = [*on, "_row", "_column"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = _beside(left, hot, on).withColumn("_row", _one_of("_rows")).withColumn("_column", _each_of("_columns"))
-    right = _beside(right, hot, on).withColumn("_column", _one_of("_columns")).withColumn("_row", _each_of("_rows"))
+    n_rows = _parts(on, {key: n / max(math.sqrt(share), share / m) for key, n, m, _ in hot})
+    n_columns = _parts(on, {key: m / max(math.sqrt(share), share / n) for key, n, m, _ in hot})
+    left = left.withColumn("_row", _one_of(n_rows)).withColumn("_column", _each_of(n_columns))
+    right = right.withColumn("_column", _one_of(n_columns)).withColumn("_row", _each_of(n_rows))
+    tile = F.col("_row") * n_columns + F.col("_column")
     # A stated number of tasks keeps Spark from merging tiles again because their input is small.
-    left, right = (side.drop("_rows", "_columns").repartition(tasks, *tile) for side in (left, right))
-    return left.join(right.hint("merge"), tile).drop("_row", "_column")
+    left, right = (
+        side.withColumn("_tile", tile).drop("_row", "_column").repartition(_shuffle_tasks(side), *on, "_tile")
+        for side in (left, right)
+    )
+    return left.join(right.hint("merge"), [*on, "_tile"]).drop("_tile")
+
+
+def _shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _key_hash(on: Sequence[str]) -> Column:
-    return F.xxhash64(*on).alias("_key")
+def _key_hash(on: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, on))})"
 
 
-def _hot_keys(loads: DataFrame, share: int) -> tuple[DataFrame | None, int]:
-    """All keys whose ``_load`` exceeds a task's share, or None if there are none, and that share.
+def _hot_keys(loads: DataFrame, share: int) -> tuple[list[Row], int]:
+    """All keys whose ``load`` exceeds a task's share, and that share.
 
-    The share is never below a ``MAX_SHARES``-th of their total load, which bounds the number of these keys.
+    If there would be more than ``MAX_SHARES``, the share grows to that fraction of the total load.
     """
-    hot = materialize(loads.where(F.col("_load") > share))
-    total = hot.agg(F.sum("_load")).first()[0]
-    if total is None:
-        return None, share
-    share = max(share, math.ceil(total / MAX_SHARES))
-    return hot.where(F.col("_load") > share), share
+    while (hot := collect_if_small(loads.where(F.col("load") > share), MAX_SHARES)) is None:
+        share = math.ceil(loads.agg(F.sum("load")).first()[0] / MAX_SHARES)
+    return hot, share
 
 
-def _beside(rows: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    return rows.select("*", _key_hash(on)).join(F.broadcast(hot), "_key", "left").drop("_key")
+def _parts(on: Sequence[str], needed: Mapping[int, float]) -> Column:
+    """Into how many parts a row's key is cut: what its hash has ``needed``, raised to a power of two, or else 1."""
+    by_count = defaultdict(list)
+    for key, count in needed.items():
+        by_count[1 << (math.ceil(count) - 1).bit_length()].append(f"{key}L")
+    cases = "".join(f" WHEN {_key_hash(on)} IN ({', '.join(keys)}) THEN {count}" for count, keys in by_count.items())
+    return F.expr(f"CASE WHEN false THEN 1L{cases} ELSE 1 END")
 
 
-def _one_of(parts: str) -> Column:
+def _one_of(parts: Column) -> Column:
     """One of a key's parts for each row. Equal rows are told apart by the partition that they come from."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.coalesce(parts, F.lit(1)))
+    return F.when(parts > 1, F.pmod(F.xxhash64(F.spark_partition_id(), "*"), parts)).otherwise(0)
 
 
-def _each_of(parts: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.coalesce(parts, F.lit(1)) - 1))
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
 def _bytes(value: str, kind: T.DataType) -> str:

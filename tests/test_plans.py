@@ -51,10 +51,10 @@ def task_sizes(df):
     return [row["count"] for row in df.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
 
 
-def test_equal_rows_of_a_hot_key_are_spread_too(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_SHARES", 50)
-    rows = spark.range(4_000, numPartitions=40).selectExpr("int(id div 4000) AS key")
-    sizes = task_sizes(joins.salted_join(rows, spark.range(3).selectExpr("id AS key", "'x' AS fact"), ["key"]))
+def test_equal_rows_of_the_hottest_among_many_hot_keys_are_spread(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SHARES", 30)
+    rows = spark.range(4_000, numPartitions=40).selectExpr("int(least(id div 25, 40)) AS key")
+    sizes = task_sizes(joins.salted_join(rows, spark.range(50).selectExpr("id AS key", "'x' AS fact"), ["key"]))
     assert sum(sizes) == 4_000 and max(sizes) < 1_500
 
 
