@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from statloom.operators.encoding import Design
 from statloom.operators.trees import cart, pruning, shap, tuning
 from statloom.operators.trees.bagging import POSITION
+from statloom.operators.trees.blocks import Bins, Block
 from statloom.operators.trees.boosted import BoostedModel, cross_validate
 from statloom.operators.trees.boosting import boost
 from statloom.operators.trees.forest import Forest
-from statloom.operators.trees.gradients import BoostSettings, Sampling, derivative_grid
+from statloom.operators.trees.gradients import BoostSettings, Cuts, GradientPass, Progress, Sampling, derivative_grid
 from statloom.operators.trees.tree import Features, at_root
 from tests.support import plain_models as plain
 from tests.support.plain_trees import columns_of, exact_shapley, gini_tree, goes_right, stored_trees, tree_output
@@ -193,6 +194,31 @@ def test_models_fitted_together_equal_those_fitted_alone_in_any_partitioning(spa
     assert list(areas[areas.fold == 1].sort_values("setting_no").auc) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("n_rows", [1, 3_001])
+def test_histograms_of_sparse_columns_and_deep_trees_equal_plain_sums(n_rows):
+    generator = np.random.default_rng(3)
+    bins = Bins(Design(["even", "sparse", "drifting", "constant"], []), (np.arange(6.0),) * 4)
+    codes = generator.integers(0, 8, (4, n_rows)) * (generator.random((4, n_rows)) < [[1], [0.1], [1], [0]])
+    codes[2, :1_000] = 7
+    slots, cuts = (codes + bins.starts[:-1, None]).astype(bins.slot_type), Cuts.of(bins)
+    labels = generator.integers(0, 2, n_rows, np.uint8)
+    growing = {depth: generator.integers(0, len(cuts.start), (1, 1 << depth), np.int32) for depth in (9, 4, 2, 1, 0)}
+
+    work = GradientPass(cuts, [BoostSettings()], [Progress([], growing)], np.array([[0]]), [1], [0.25], {}, [], 1, 1)
+    ((_, found),) = work.histograms(Block(0, slots, labels, labels.astype(np.uint64), labels[None] < 2).pack())
+
+    expected = []
+    for depth, (chosen,) in growing.items():
+        node, sums = np.ones(n_rows, int), np.zeros((len(chosen), bins.starts[-1]), complex)
+        for _ in range(depth):
+            cut = chosen[node]
+            past_start = slots[cuts.source[cut], np.arange(n_rows)].astype(int) - cuts.start[cut]
+            node = 2 * node + ((past_start >= 0) & (past_start < cuts.length[cut]))
+        np.add.at(sums, (node - len(chosen), slots), np.tile(2.0 - 4 * labels + 1j, (len(slots), 1)))
+        expected.append(sums)
+    assert (found.view(complex) == np.vstack(expected)).all()
+
+
 def test_ignoring_a_measure_equals_leaving_it_out_of_the_design(spark, rows):
     df, settings = to_spark(spark, rows), BoostSettings(3, 2)
     whole, narrow = (Design.fit(df, measures, ["color"]) for measures in (MEASURES, ["b", "gain"]))
