@@ -15,6 +15,7 @@ from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 4 << 20
 LEAST_DOCS_PER_TASK = 500
+BATCH_ROWS = 65_536
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -90,6 +91,28 @@ def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(cuts)]
 
 
+def whole_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by ``doc_id``, cut anew so that the rows of one document stay together."""
+    pending, last_id = [], None
+    for batch in batches:
+        doc_ids = batch["doc_id"].to_numpy()
+        cut = int(np.searchsorted(doc_ids, doc_ids[-1]))
+        if cut or (pending and doc_ids[0] != last_id):
+            yield pa.concat_batches([*pending, batch[:cut]])
+            pending = []
+        pending.append(batch[cut:])
+        last_id = doc_ids[-1]
+    if pending:
+        yield pa.concat_batches(pending)
+
+
+def repeated_rows(batch: pa.RecordBatch, copies: list[int]) -> Iterator[pa.RecordBatch]:
+    """Each row as often as ``copies`` says, in batches of bounded size."""
+    ends = np.cumsum(copies)
+    for start in range(0, ends[-1], BATCH_ROWS):
+        yield batch.take(np.searchsorted(ends, np.arange(start, min(start + BATCH_ROWS, ends[-1])), side="right"))
+
+
 def _release_memory() -> None:
     """Hand freed memory back, which a worker would otherwise keep while it idles beside the executor's JVM."""
     pa.default_memory_pool().release_unused()

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from statloom.llm.arrays import mix, opens_run, shingle_hashes
+from statloom.llm.arrays import mix, offsets_of, opens_run, ranges, shingle_hashes
 from statloom.llm.words import Words
 
 _LOW_HALF = (1 << 32) - 1
@@ -57,6 +57,23 @@ class PassageRule:
             last = np.minimum(centre, right - self.min_shingles)
             yield [mix(hashes[centre]), text, centre - starts[text], centre - first, centre - last]
 
+    def supported(self, texts: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, sources: np.ndarray) -> np.ndarray:
+        """Which windows hold a subsequence that can agree with the window's source in enough min-hashes.
+
+        Windows come in order of text and first subsequence, and a source is the earliest document with a window's
+        min-hash. It may well have the min-hashes that still earlier documents had first, as those of common
+        phrases are, so they count for it too. It cannot have those that came after it.
+        """
+        origins, ages = np.cumsum(opens_run(texts)) << 32, np.unique(sources, return_inverse=True)[1]
+        # The count only rises where a window starts, so no other subsequence has to be looked at.
+        starts, low = np.unique(origins + firsts, return_inverse=True)
+        n_starts = np.searchsorted(starts, origins + lasts, side="right") - low
+        window, start = np.repeat(np.arange(len(texts)), n_starts), ranges(low, n_starts)
+        cells, bounds = start << 32 | ages[window], offsets_of(np.bincount(start))
+        deciding = np.sort(cells).take(bounds[:-1] + self.min_matches - 1, mode="clip")
+        enough = (np.diff(bounds) >= self.min_matches)[start] & (cells >= deciding[start])
+        return np.bincount(window[enough], minlength=len(texts)) > 0
+
     def verified(self, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """The alike passages of two runs of hashed shingles: the span of words in each, and their similarity.
 

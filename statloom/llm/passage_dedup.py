@@ -1,9 +1,9 @@
 """Finding and cutting out passages that repeat, or nearly repeat, a passage of a document with a smaller id.
 
 Words lie between ASCII white space, with A to Z lower-cased. A compact window is joined only to the earliest
-one with its min-hash, so the work stays linear however many documents share a passage. That can miss a
-passage whose shingles each appeared first in some other document. Every subsequence that this leaves open is
-therefore compared exactly, and no verbatim repeat of the least length is ever missed.
+one with its min-hash, so the work stays linear however many documents share a passage. A source is found if it
+was the first to have any one of the agreeing min-hashes; the others may be those of older phrases. Every
+subsequence that this leaves open is compared exactly, so no verbatim repeat of the least length is ever missed.
 
 A row without id takes no part. Of several texts under one id, the least does, and the others stay as they are.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from statloom.llm.arrays import hash_columns, merged_spans, offsets_of, ranges, shingle_hashes
-from statloom.llm.batches import chunks_of, map_texts, row_identity, text_function, utf8
+from statloom.llm.batches import chunks_of, map_texts, row_identity, text_function, utf8, whole_documents
 from statloom.llm.compact_windows import PassageRule
 from statloom.llm.exchange import BLOCKS
 from statloom.llm.repeated_keys import RepeatScreen, with_earliest
@@ -100,7 +100,13 @@ def _shared_windows(docs: DataFrame, rule: PassageRule, n_words: int) -> DataFra
 
 
 def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """Pairs of word ranges around runs of aligned subsequences that agree in enough min-hashes."""
+    """Pairs of word ranges around runs of aligned subsequences that can agree in enough min-hashes."""
+
+    def merge_supported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in whole_documents(batches):
+            columns = (windows[name].to_numpy() for name in ("doc_id", "first", "last", "source_id"))
+            yield _merged(windows.filter(rule.supported(*columns)))
+
     matches = with_earliest(shared).selectExpr(
         "doc_id",
         "source.doc_id AS source_id",
@@ -108,15 +114,16 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
         "centre - least(to_first, source.to_first) AS first",
         "centre - greatest(to_last, source.to_last) AS last",
     )
+    matches = matches.where("first <= last").repartition("doc_id").sortWithinPartitions("doc_id", "first")
+    matches = matches.mapInArrow(merge_supported, matches.schema).repartition("doc_id")
     # Inserted and deleted words move a passage a little, so shifts that lie close together form one band.
     pair, slack = ["doc_id", "source_id"], rule.min_words // 2
     by_shift = Window.partitionBy(pair).orderBy("shift")
     continues = F.col("shift") - F.lag("shift").over(by_shift) <= slack
-    matches = matches.where("first <= last").repartition("doc_id")
     matches = matches.withColumn("opening", F.when(continues, None).otherwise(F.col("shift")))
     matches = matches.withColumn("least_shift", F.max("opening").over(by_shift))
     matches = matches.withColumn("most_shift", F.max("shift").over(Window.partitionBy(*pair, "least_shift")))
-    runs = _covered(matches.withColumn("weight", F.lit(1)), [*pair, "least_shift", "most_shift"], rule.min_matches)
+    runs = _covered(matches.withColumn("weight", F.lit(1)), [*pair, "least_shift", "most_shift"], 1)
     return runs.selectExpr(
         *pair,
         f"greatest(first - {slack}, 0) AS start_word",
@@ -126,6 +133,16 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _merged(matches: pa.RecordBatch) -> pa.RecordBatch:
+    """Matches with the same documents and shift that overlap, as one from the ``first`` to the ``last``."""
+    aligned = matches.drop_columns(["first", "last"])
+    alignments = hash_columns(column.to_numpy() for column in aligned.columns)
+    _, examples, group = np.unique(alignments, return_index=True, return_inverse=True)
+    starts, ends = merged_spans(group << 32 | matches["first"].to_numpy(), group << 32 | matches["last"].to_numpy() + 1)
+    group, first = np.divmod(starts, 1 << 32)
+    return pa.record_batch([*aligned.take(examples[group]).columns, first, first + ends - starts - 1], matches.schema)
+
+
 def _verify(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
     """The alike passages within candidate ranges, and whether each is ``verbatim``."""
 

@@ -1,12 +1,14 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statloom.llm import queries, repeated_keys
 from statloom.llm.arrays import offsets_of, shingle_hashes
+from statloom.llm.batches import whole_documents
 from statloom.llm.compact_windows import PassageRule, cartesian_nodes
 from statloom.llm.passage_dedup import find_passages, remove_passages
 from tests.llm.corpus import ODD_ROWS, frame, prose, spaced_words
@@ -62,6 +64,22 @@ def test_each_long_subsequence_lies_in_one_window_with_its_least_hash(texts, min
                 assert tree[node] == text and hashes[centre[node]] == hashes[start:end].min()
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(*(st.integers(0, most) for most in (1, 12, 8, 3))), min_size=1, max_size=40).map(sorted))
+def test_a_window_is_supported_by_those_whose_source_is_no_later(windows):
+    def n_votes(text, start, source):
+        return sum(own == text and first <= start <= first + n and other <= source for own, first, n, other in windows)
+
+    expected = [any(n_votes(text, first + at, source) >= 4 for at in range(n + 1)) for text, first, n, source in windows]
+    texts, firsts, lengths, sources = np.array(windows).T
+    assert PassageRule().supported(texts, firsts, firsts + lengths, sources - 2).tolist() == expected
+
+
+def test_rows_of_one_document_stay_in_one_batch():
+    batches = (pa.record_batch({"doc_id": ids}) for ids in ([1, 1], [1, 2], [2, 2], [3], [3, 4, 5]))
+    assert [batch["doc_id"].to_pylist() for batch in whole_documents(batches)] == [[1, 1, 1], [2, 2, 2], [3, 3, 4], [5]]
+
+
 def test_verification_cuts_out_a_stretch_that_differs():
     ours = np.arange(200)
     theirs = np.concatenate([[900], ours[10:70], np.arange(1000, 1060), ours[130:]])
@@ -82,6 +100,21 @@ def test_planted_passages_go_from_all_but_their_first_document(spark, monkeypatc
     assert (kept[1], kept[2], kept[9001]) == (PLANTED[1], "Über alles: \nThe end", None)
 
 
+def test_near_repeats_are_found_where_most_phrases_are_older_than_the_source(spark):
+    rows = []
+    for number in range(20):
+        words = prose(130, 300 + number).split()
+        # Three quarters of the shingles appear first in unrelated documents, six in each.
+        phrases = {1000 * number + at: " ".join(words[at : at + 10]) for at in range(0, 128, 8)}
+        rows += [(-n, f"{prose(50, 10**6 + n)} {phrase} {prose(50, 10**7 + n)}") for n, phrase in phrases.items()]
+        edited = [*words[:43], "changed", *words[44:87], "too", *words[88:]]
+        rows += [(100 + number, " ".join(words)), (200 + number, " ".join(edited))]
+    docs = frame(spark, rows)
+    found = remove_passages(docs, find_passages(docs)).where("n_removed > 0").collect()
+    assert {row.doc_id: row.n_removed for row in found} == dict.fromkeys(range(200, 220), 130)
+    assert all(passage.source_id == row.doc_id - 100 for row in found for passage in row.passages)
+
+
 def test_query_finds_every_verbatim_repeat(spark, small_dir, corpus):
     assert_whole_and_right(queries.repeated_passages(spark, small_dir).collect(), corpus[:200])
 
