@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm.arrays import mix, offsets_of
-from statloom.llm.batches import text_function, utf8
+from statloom.llm.batches import repeated_rows, text_function, utf8
 from statloom.llm.fetching import Fetched, each_row, fetch
 from statloom.llm.hash_arrays import HashArrays, can_map, file_system
 from statloom.llm.ngram_counts import (
@@ -105,7 +105,10 @@ class NgramModel:
         return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
     def _score_by_fetching(self, docs: DataFrame, tables: list[HashArrays]) -> DataFrame:
-        """Gather the rows into chunks, and fetch for each first its words' numbers and then its n-grams."""
+        """Gather the rows into chunks, and fetch for each first its words' numbers and then its n-grams.
+
+        Equal rows would all fall into one chunk, so they are counted first and scored once.
+        """
         order, n_chunks = len(self.discounts), _text_bytes(docs) // CHUNK_BYTES + 1
 
         def words_of(chunk: dict) -> np.ndarray:
@@ -119,11 +122,14 @@ class NgramModel:
             for chunk in each_row(batches):
                 fetched = [Fetched(chunk[f"entries_{n}"], table.width) for n, table in enumerate(tables)]
                 columns = [pa.array(chunk["doc_ids"], pa.int64()), *self._scores(fetched, chunk["texts"])]
-                yield pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-        dealt = docs.groupBy(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).alias("chunk"))
-        gathered = dealt.agg(F.collect_list(F.struct("doc_id", utf8().alias("text"))).alias("docs"))
-        chunks = materialize(gathered.selectExpr("chunk", "docs.doc_id AS doc_ids", "docs.text AS texts"))
+                scores = pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+                yield from repeated_rows(scores, chunk["copies"])
+
+        counted = docs.groupBy("doc_id", utf8().alias("text")).count()
+        dealt = counted.groupBy(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).alias("chunk"))
+        gathered = dealt.agg(F.collect_list(F.struct(*counted.columns)).alias("docs"))
+        chunks = gathered.selectExpr("chunk", "docs.doc_id AS doc_ids", "docs.text AS texts", "docs.count AS copies")
+        chunks = materialize(chunks)
         words = fetch(chunks, n_chunks, tables[0], words_of).toDF("chunk", "entries_0")
         chunks = answered = materialize(chunks.join(words, "chunk"))
         for n in range(1, order + 1):

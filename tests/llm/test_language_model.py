@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from statloom.llm import exchange, language_model, queries
+from statloom.llm import batches, exchange, language_model, queries
 from statloom.llm.arrays import mix
 from statloom.llm.hash_arrays import HashArrays
 from statloom.llm.language_model import NgramModel
@@ -69,7 +69,9 @@ def test_scores_equal_the_textbook_model(spark, corpus, tmp_path, monkeypatch, o
 
 def test_a_model_too_large_to_map_gives_the_same_scores(spark, corpus, monkeypatch):
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 100_000)
-    model, docs = NgramModel.fit(frame(spark, corpus[:40]), shard_bytes=30_000), frame(spark, corpus)
+    monkeypatch.setattr(batches, "BATCH_ROWS", 70)
+    model = NgramModel.fit(frame(spark, corpus[:40]), shard_bytes=30_000)
+    docs = frame(spark, [*corpus, *[(None, "one row many times")] * 300])
     assert bag(model.score(docs, mapped_bytes=0), "*") == bag(model.score(docs), "*")
 
 
