@@ -81,7 +81,8 @@ class Hyperspace:
             places = [slice(start + place, min(start + LETTERS_PER_COUNT, size) + place) for place in range(self.n)]
             packed = sum(codes[at].astype(np.int64) << (place * _CODE_BITS) for place, at in enumerate(places))
             whole, n_known = (owners[places[0]] == owners[places[-1]]) & (packed != 0), len(ngrams)
-            numbers, ngrams = pd.factorize(np.concatenate([ngrams, packed[whole]]))
+            encoded = pa.array(np.concatenate([ngrams, packed[whole]])).dictionary_encode()
+            numbers, ngrams = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_numpy()
             tallies.append(np.unique(numbers[n_known:] * len(texts) + owners[places[0]][whole], return_counts=True))
         cells, counts = np.hstack(tallies)
         if len(tallies) > 1:
