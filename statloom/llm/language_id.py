@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm.arrays import mix
@@ -123,6 +123,19 @@ class LanguageProfiles:
         learned = np.flatnonzero(prototypes.any(axis=1))
         return cls(space, [names[number] for number in learned], _unit(prototypes[learned]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageProfiles:
+        """The model that :meth:`save` wrote to ``folder``."""
+        *settings, languages, prototypes = spark.read.parquet(folder).first()
+        space = Hyperspace(*settings)
+        return cls(space, languages, np.array(prototypes).reshape(-1, space.dimensions))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as a table of one row, into a new folder."""
+        schema = "dimensions int, n int, seed bigint, languages array<string>, prototypes array<array<double>>"
+        row = (*astuple(self.space), self.languages, self.prototypes.tolist())
+        small_frame(spark, [row], schema).write.parquet(folder)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, the nearest language ``lang_pred`` and its cosine ``score`` for every row, without a shuffle.
 

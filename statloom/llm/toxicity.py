@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm.arrays import shingle_hashes
@@ -19,6 +19,7 @@ from statloom.llm.batches import text_function
 from statloom.llm.toxic_grammar import NO_MATCH, PRIOR_WEIGHTS, Grammar, Kind, Pattern
 from statloom.llm.toxic_lexicon import CORE_LEXICON, Lexicon, kinds_of, with_learned_insults
 from statloom.llm.words import Words
+from statloom.plans.frames import small_frame
 from statloom.plans.lineage import materialize
 
 MAX_EXAMPLES = 20_000
@@ -53,6 +54,17 @@ class ToxicityModel:
         matched = examples.select("toxic", untrained.assess()["patterns"].alias("patterns"))
         return cls(untrained.lexicon, _fitted_weights(matched.groupBy("patterns", "toxic").count().collect()))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that :meth:`save` wrote to ``folder``."""
+        lexicon, weights = spark.read.parquet(folder).first()
+        return cls({entry: int(Kind[kind]) for entry, kind in lexicon.items()}, weights)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write each word's kind by name, and the weights, as a table of one row, into a new folder."""
+        row = [(entry, Kind(kind).name) for entry, kind in self.lexicon.items()], list(self.weights.items())
+        small_frame(spark, [row], "lexicon map<string, string>, weights map<string, double>").write.parquet(folder)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``score``, ``predicted`` (0 or 1), ``n_clauses`` matched and their distinct ``patterns``.
 

@@ -11,20 +11,22 @@ share an id count as one, with the greatest of their vectors.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.llm.binary_codes import BITS, MultiIndex, Quantizer
 from statloom.plans.frames import small_frame, task_count
 from statloom.plans.lineage import materialize
 from statloom.plans.partials import from_lists
+from statloom.sources.output import Output
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double, distance int"
+_QUANTIZER = "longest double, centre array<double>, projection array<array<double>>"
 TRAINING_ROWS = 10_000
 CALIBRATION_QUERIES = 256
 BLOCK_VALUES = 4_000_000
@@ -59,6 +61,22 @@ class VectorIndex:
         rows = materialize(rows.withColumn("code", code("embedding")))
         return cls(rows, rows.count(), dimensions, quantizer)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """The index that :meth:`save` wrote to ``folder``."""
+        rows, fitted = spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/quantizer").first()
+        if fitted is None:
+            return cls(rows, 0, 0, None)
+        quantizer = Quantizer(fitted.longest, np.array(fitted.centre), np.array(fitted.projection))
+        return cls(rows, rows.count(), len(rows.first().embedding), quantizer)
+
+    def save(self, folder: str) -> None:
+        """Write the coded ``rows`` and then the ``quantizer``, so that later queries need not build the index again."""
+        out = Output(self.rows.sparkSession, "vector_index", folder)
+        out.write("rows", self.rows)
+        fitted = [[np.asarray(part).tolist() for part in astuple(self.quantizer)]] if self.quantizer else []
+        out.write("quantizer", small_frame(out.spark, fitted, _QUANTIZER))
+
     def search(
         self, queries: DataFrame, k: int = 20, recall: float = 0.97, calibration_queries: int = CALIBRATION_QUERIES
     ) -> DataFrame:
