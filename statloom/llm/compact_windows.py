@@ -1,4 +1,4 @@
-"""Min-hashes of all long subsequences of a text in linear space, and the check of two that may be alike.
+"""Min-hashes of all long subsequences of a text in linear space.
 
 The least shingle of a text is the min-hash of every subsequence that contains it, and the same holds again on
 each side of it. So each node of the Cartesian tree over the shingles' hashes is a *compact window*: a left
@@ -50,9 +50,10 @@ class PassageRule:
         words = Words.of(texts)
         shingles = shingle_hashes(words.hashes(), self.shingle_words)
         starts, ends = words.bounds[:-1], words.bounds[1:] - self.shingle_words + 1
+        ties = _tie_breakers(len(shingles), starts)
         for multiplier in mix(np.arange(self.n_hashes)) | 1:
             hashes = shingles * multiplier
-            text, left, centre, right = cartesian_nodes(hashes, starts, ends, self.min_shingles)
+            text, left, centre, right = cartesian_nodes(hashes, starts, ends, self.min_shingles, ties)
             first = np.maximum(left, centre - self.min_shingles + 1)
             last = np.minimum(centre, right - self.min_shingles)
             yield [mix(hashes[centre]), text, centre - starts[text], centre - first, centre - last]
@@ -60,9 +61,9 @@ class PassageRule:
     def supported(self, texts: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """Which windows hold a subsequence that can agree with the window's source in enough min-hashes.
 
-        Windows come in order of text and first subsequence, and a source is the earliest document with a window's
-        min-hash. It may well have the min-hashes that still earlier documents had first, as those of common
-        phrases are, so they count for it too. It cannot have those that came after it.
+        Windows come text by text, and a source is the earliest document with a window's min-hash. It may well
+        have the min-hashes that still earlier documents had first, as those of common phrases are, so they count
+        for it too. It cannot have those that came after it.
         """
         origins, ages = np.cumsum(opens_run(texts)) << 32, np.unique(sources, return_inverse=True)[1]
         # The count only rises where a window starts, so no other subsequence has to be looked at.
@@ -74,36 +75,17 @@ class PassageRule:
         enough = (np.diff(bounds) >= self.min_matches)[start] & (cells >= deciding[start])
         return np.bincount(window[enough], minlength=len(texts)) > 0
 
-    def verified(self, ours: np.ndarray, theirs: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
-        """The alike passages of two runs of hashed shingles: the span of words in each, and their similarity.
 
-        Both are trimmed to the shingles that they share. If they are not alike then, ours is cut at its
-        longest stretch of unshared shingles, and each part is tried again.
-        """
-        pending = [np.flatnonzero(_among(ours, theirs))]
-        while pending:
-            shared = pending.pop()
-            if not len(shared) or shared[-1] - shared[0] + 1 < self.min_shingles:
-                continue
-            own = ours[shared[0] : shared[-1] + 1]
-            first, last = np.flatnonzero(_among(theirs, own))[[0, -1]]
-            similarity = _jaccard(own, theirs[first : last + 1])
-            if similarity >= self.similarity and last - first + 1 >= self.min_shingles:
-                yield shared[0], shared[-1] + self.shingle_words, first, last + self.shingle_words, similarity
-            elif (gaps := np.diff(shared)).max(initial=0) > 1:
-                longest = np.flatnonzero(gaps == gaps.max())
-                pending += np.split(shared, [longest[len(longest) // 2] + 1])
-
-
-def cartesian_nodes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_length: int) -> np.ndarray:
+def cartesian_nodes(
+    hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, min_length: int, ties: np.ndarray | None = None
+) -> np.ndarray:
     """The nodes that span ``min_length`` or more in the Cartesian trees of ascending, disjoint ranges of ``hashes``.
 
     Returns four rows: each node's range, its left end, its centre, and the place after its right end. All
     trees are built together, one level at a time, ordered by the high half of the hashes.
     """
-    lengths = np.diff(np.minimum(starts, len(hashes)), append=len(hashes))
-    places = (np.arange(len(hashes)) - np.repeat(starts, lengths)).astype(np.uint32)
-    ranked = np.append(hashes >> 32 << 32 | places * np.uint32(_SCATTER), np.uint64(0))
+    ranked = np.append(hashes, np.uint64(0))
+    ranked.view("<u4")[:-2:2] = _tie_breakers(len(hashes), starts) if ties is None else ties
     # Ranges are kept in descending order, for which reduceat spends no time on what lies between them.
     level, nodes = np.stack([np.arange(len(starts)), starts, ends])[:, ::-1], [np.empty((4, 0), np.int64)]
     while (level := level[:, level[2] - level[1] >= min_length]).size:
@@ -115,13 +97,7 @@ def cartesian_nodes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, mi
     return np.hstack(nodes)
 
 
-def _jaccard(ours: np.ndarray, theirs: np.ndarray) -> float:
-    if ours.tobytes() == theirs.tobytes():
-        return 1.0
-    n_ours, n_theirs, n_either = (opens_run(np.sort(some)).sum() for some in (ours, theirs, np.append(ours, theirs)))
-    return (n_ours + n_theirs - n_either) / n_either
-
-
-def _among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    others = np.sort(others)
-    return others.take(np.searchsorted(others, values), mode="clip") == values
+def _tie_breakers(size: int, starts: np.ndarray) -> np.ndarray:
+    """The low half of each place's rank, from which the place in its range can be told."""
+    lengths = np.diff(np.minimum(starts, size), append=size)
+    return (np.arange(size) - np.repeat(starts, lengths)).astype(np.uint32) * np.uint32(_SCATTER)

@@ -23,6 +23,7 @@ from statloom.llm.arrays import hash_columns, merged_spans, offsets_of, ranges,
 from statloom.llm.batches import chunks_of, map_texts, row_identity, text_function, utf8, whole_documents
 from statloom.llm.compact_windows import PassageRule
 from statloom.llm.exchange import BLOCKS
+from statloom.llm.passage_checks import alike_passages
 from statloom.llm.repeated_keys import RepeatScreen, with_earliest
 from statloom.llm.scratch import scratch_tables
 from statloom.llm.words import Words
@@ -31,6 +32,8 @@ from statloom.plans.lineage import materialize
 
 # Only the number of shards depends on this guess.
 BYTES_PER_WORD = 6
+# Candidates are compared in batches whose arrays stay in the processor's cache.
+COMPARED_BYTES = 1 << 17
 PLACES = ("start_word", "end_word", "source_start", "source_end")
 _VERIFIED = pa.schema(
     {**dict.fromkeys(("doc_id", "source_id", *PLACES), pa.int64()), "similarity": pa.float64(), "verbatim": pa.bool_()}
@@ -114,7 +117,7 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
         "centre - least(to_first, source.to_first) AS first",
         "centre - greatest(to_last, source.to_last) AS last",
     )
-    matches = matches.where("first <= last").repartition("doc_id").sortWithinPartitions("doc_id", "first")
+    matches = matches.where("first <= last").repartition("doc_id").sortWithinPartitions("doc_id")
     matches = matches.mapInArrow(merge_supported, matches.schema).repartition("doc_id")
     # Inserted and deleted words move a passage a little, so shifts that lie close together form one band.
     pair, slack = ["doc_id", "source_id"], rule.min_words // 2
@@ -124,12 +127,14 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
     matches = matches.withColumn("least_shift", F.max("opening").over(by_shift))
     matches = matches.withColumn("most_shift", F.max("shift").over(Window.partitionBy(*pair, "least_shift")))
     runs = _covered(matches.withColumn("weight", F.lit(1)), [*pair, "least_shift", "most_shift"], 1)
+    # Towards its ends, a passage may have no min-hash that its source was the first to have.
+    margin = rule.min_words
     return runs.selectExpr(
         *pair,
-        f"greatest(first - {slack}, 0) AS start_word",
-        f"last + {rule.min_words + slack} AS end_word",
-        f"greatest(first - most_shift - {slack}, 0) AS source_start",
-        f"last - least_shift + {rule.min_words + slack} AS source_end",
+        f"greatest(first - {margin}, 0) AS start_word",
+        f"last + {rule.min_words + margin} AS end_word",
+        f"greatest(first - most_shift - {margin}, 0) AS source_start",
+        f"last - least_shift + {rule.min_words + margin} AS source_end",
     )
 
 
@@ -152,14 +157,13 @@ def _verify(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataF
         return [shingles[start : max(end - rule.shingle_words + 1, 0)] for start, end in pairwise(bounds.tolist())]
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in (batch[rows] for batch in batches for rows in chunks_of(batch["ours"])):
-            found, origins = [], zip(*(column.to_pylist() for column in pairs.columns[:4]))
-            for (*ids, start, source_start), ours, theirs in zip(origins, *map(shingled, pairs.columns[4:])):
-                for a, b, c, d, similarity in rule.verified(ours, theirs):
-                    own, other = ours[a : b - rule.shingle_words + 1], theirs[c : d - rule.shingle_words + 1]
-                    places = start + a, start + b, source_start + c, source_start + d
-                    found.append((*ids, *places, similarity, own.tobytes() == other.tobytes()))
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_VERIFIED)))
+        for pairs in (batch[rows] for batch in batches for rows in chunks_of(batch["ours"], COMPARED_BYTES)):
+            origins = np.array([column.to_numpy() for column in pairs.columns[:4]])
+            for alike in alike_passages(shingled(pairs["ours"]), shingled(pairs["theirs"]), rule):
+                *ids, own, other = origins[:, alike.pair]
+                places = own + alike.start, own + alike.end, other + alike.source_start, other + alike.source_end
+                if len(alike.pair):
+                    yield pa.record_batch([*ids, *places, alike.similarity, alike.verbatim], _VERIFIED)
 
     sourced = salted_join(candidates, words.selectExpr("doc_id AS source_id", "words"), ["source_id"])
     pairs = sourced.withColumn("theirs", _word_range("source_start", "source_end")).drop("words").join(words, "doc_id")

@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from statloom.llm.arrays import offsets_of
+from statloom.llm.arrays import mix, offsets_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # Every ASCII character that is neither a letter nor a digit.
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 _LOWER_CASE = bytes(range(256)).lower()
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+_BY_LENGTH = mix(np.arange(17))
 
 
 @dataclass(frozen=True)
@@ -60,8 +62,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        numbers, distinct = self.numbered()
-        return hash_strings(distinct)[numbers]
+        return hash_strings(self.values)
 
 
 def pieces_of(data: bytes, offsets: np.ndarray) -> pa.LargeBinaryArray:
@@ -70,5 +71,20 @@ def pieces_of(data: bytes, offsets: np.ndarray) -> pa.LargeBinaryArray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """The 64-bit XXH3 hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
+    """A 64-bit hash of each string. One of up to 16 bytes is mixed as two numbers, and a longer one takes XXH3."""
+    strings = strings.cast(pa.large_binary())
+    if not len(strings):
+        return np.empty(0, np.uint64)
+    _, offsets, data = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(strings) + 1, 8 * strings.offset)
+    starts, lengths, padded = bounds[:-1], np.diff(bounds), b"".join([data or b"", bytes(8)])
+    # The eight bytes from every offset on, as overlapping numbers.
+    numbers = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+
+    hashes = mix((numbers[starts] & _FIRST_BYTES.take(lengths, mode="clip")) ^ _BY_LENGTH.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    rest = numbers[starts[longer] + 8] & _FIRST_BYTES.take(lengths[longer] - 8, mode="clip")
+    hashes[longer] = mix(hashes[longer] ^ rest)
+    longest = np.flatnonzero(lengths > 16)
+    hashes[longest] = np.fromiter(map(xxhash.xxh3_64_intdigest, strings.take(longest).to_numpy(False)), np.uint64)
+    return hashes

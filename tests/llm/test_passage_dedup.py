@@ -1,3 +1,4 @@
+import statistics
 from collections import defaultdict
 
 import numpy as np
@@ -10,6 +11,7 @@ from statloom.llm import queries, repeated_keys
 from statloom.llm.arrays import offsets_of, shingle_hashes
 from statloom.llm.batches import whole_documents
 from statloom.llm.compact_windows import PassageRule, cartesian_nodes
+from statloom.llm.passage_checks import alike_passages
 from statloom.llm.passage_dedup import find_passages, remove_passages
 from tests.llm.corpus import ODD_ROWS, frame, prose, spaced_words
 
@@ -33,6 +35,11 @@ def shingles(words):
     return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
 
 
+def verified(pairs, rule):
+    ours, theirs = ([shingle_hashes(np.array(run, int), rule.shingle_words) for run in side] for side in zip(*pairs))
+    return sorted(row for alike in alike_passages(ours, theirs, rule) for row in zip(*alike))
+
+
 def assert_whole_and_right(result, rows):
     """Every word of a verbatim repeat is listed, and every listed passage is as alike as it says."""
     words, first_holder = {doc_id: spaced_words(text) for doc_id, text in rows}, {}
@@ -70,7 +77,7 @@ def test_a_window_is_supported_by_those_whose_source_is_no_later(windows):
     def n_votes(text, start, source):
         return sum(own == text and first <= start <= first + n and other <= source for own, first, n, other in windows)
 
-    expected = [any(n_votes(text, first + at, source) >= 4 for at in range(n + 1)) for text, first, n, source in windows]
+    expected = [any(n_votes(text, low + at, source) >= 4 for at in range(n + 1)) for text, low, n, source in windows]
     texts, firsts, lengths, sources = np.array(windows).T
     assert PassageRule().supported(texts, firsts, firsts + lengths, sources - 2).tolist() == expected
 
@@ -83,8 +90,31 @@ def test_rows_of_one_document_stay_in_one_batch():
 def test_verification_cuts_out_a_stretch_that_differs():
     ours = np.arange(200)
     theirs = np.concatenate([[900], ours[10:70], np.arange(1000, 1060), ours[130:]])
-    found = PassageRule().verified(shingle_hashes(ours, 5), shingle_hashes(theirs, 5))
-    assert sorted(found) == [(10, 70, 1, 61, 1.0), (130, 200, 121, 191, 1.0)]
+    found = verified([(ours, theirs)], PassageRule())
+    assert found == [(0, 10, 70, 1, 61, 1.0, True), (0, 130, 200, 121, 191, 1.0, True)]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(*[st.lists(st.integers(0, 12), max_size=25)] * 2), min_size=1, max_size=4), st.integers(1, 4))
+def test_pairs_verified_together_equal_a_comparison_of_sets(pairs, min_words):
+    def passages(ours, theirs, shared):
+        if not shared or len(own := ours[shared[0] : shared[-1] + 1]) < min_words:
+            return []
+        there = [place for place, word in enumerate(theirs) if word in own]
+        other, gaps = theirs[there[0] : there[-1] + 1], np.diff(shared)
+        similarity = len({*own} & {*other}) / len({*own, *other})
+        if similarity >= 0.8 and len(other) >= min_words:
+            return [(shared[0], shared[-1] + 1, there[0], there[-1] + 1, similarity, own == other)]
+        if len(own) == len(shared):
+            return []
+        cut = statistics.median_high(np.flatnonzero(gaps == gaps.max())) + 1
+        return passages(ours, theirs, shared[:cut]) + passages(ours, theirs, shared[cut:])
+
+    assert verified(pairs, PassageRule(min_words, shingle_words=1)) == [
+        (number, *passage)
+        for number, (ours, theirs) in enumerate(pairs)
+        for passage in passages(ours, theirs, [place for place, word in enumerate(ours) if word in theirs])
+    ]
 
 
 @pytest.mark.usefixtures("as_if_large")
