@@ -110,14 +110,15 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
             columns = (windows[name].to_numpy() for name in ("doc_id", "first", "last", "source_id"))
             yield _merged(windows.filter(rule.supported(*columns)))
 
+    # The earliest holder of a key may be unrelated, so its window must not decide where the vote counts.
     matches = with_earliest(shared).selectExpr(
         "doc_id",
         "source.doc_id AS source_id",
         "centre - source.centre AS shift",
-        "centre - least(to_first, source.to_first) AS first",
-        "centre - greatest(to_last, source.to_last) AS last",
+        "centre - to_first AS first",
+        "centre - to_last AS last",
     )
-    matches = matches.where("first <= last").repartition("doc_id").sortWithinPartitions("doc_id")
+    matches = matches.repartition("doc_id").sortWithinPartitions("doc_id")
     matches = matches.mapInArrow(merge_supported, matches.schema).repartition("doc_id")
     # Inserted and deleted words move a passage a little, so shifts that lie close together form one band.
     pair, slack = ["doc_id", "source_id"], rule.min_words // 2

@@ -12,7 +12,7 @@ from statloom.llm.arrays import offsets_of, shingle_hashes
 from statloom.llm.batches import whole_documents
 from statloom.llm.compact_windows import PassageRule, cartesian_nodes
 from statloom.llm.passage_checks import alike_passages
-from statloom.llm.passage_dedup import find_passages, remove_passages
+from statloom.llm.passage_dedup import _candidates, find_passages, remove_passages
 from tests.llm.corpus import ODD_ROWS, frame, prose, spaced_words
 
 PASSAGE, EDITED, SCATTERED = prose(50, 100), prose(200, 101).split(), prose(60, 102).split()
@@ -145,6 +145,16 @@ def test_near_repeats_are_found_where_most_phrases_are_older_than_the_source(spa
     assert all(passage.source_id == row.doc_id - 100 for row in found for passage in row.passages)
 
 
+def test_phrases_that_open_older_documents_still_vote_for_a_later_source(spark):
+    # 10 and 11 agree in five min-hashes. Three of those are the first shingle of an unrelated document.
+    windows = [(key, doc_id, 20 + key, 15 + key, 10 + key) for key in range(5) for doc_id in (10, 11)]
+    windows += [(key, key, 0, 0, 0) for key in range(3)]
+    shared = spark.createDataFrame(windows, ["key", "doc_id", "centre", "to_first", "to_last"])
+    (found,) = _candidates(shared, PassageRule()).collect()
+    assert (found.doc_id, found.source_id) == (11, 10)
+    assert max(found.start_word, found.source_start) <= 5 and min(found.end_word, found.source_end) >= 60
+
+
 def test_query_finds_every_verbatim_repeat(spark, small_dir, corpus):
     assert_whole_and_right(queries.repeated_passages(spark, small_dir).collect(), corpus[:200])
 
