@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from statloom.llm.arrays import offsets_of, opens_run, ranges
+from statloom.llm.arrays import mix, offsets_of, opens_run, ranges
 from statloom.llm.compact_windows import PassageRule
 
+COMPARED_PAIRS = 1 << 14
+
 
 class Alike(NamedTuple):
     """Alike passages, field by field: their ``pair`` of runs, and their span of words in each of the two."""
@@ -24,17 +28,34 @@ class Alike(NamedTuple):
     verbatim: np.ndarray
 
 
+def all_alike(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray], rule: PassageRule) -> Iterator[Alike]:
+    """The :func:`alike_passages`, and further ones for the alike subsequences of the least length that those miss.
+
+    Like any passage, such a subsequence begins and ends with a shingle that both runs have.
+    """
+    bounds = offsets_of(list(map(len, ours)))
+    steps = np.zeros(bounds[-1] + 1, np.int64)
+    for alike in alike_passages(ours, theirs, rule):
+        np.add.at(steps, bounds[alike.pair] + alike.start, 1)
+        np.add.at(steps, bounds[alike.pair] + alike.end - rule.min_words + 1, -1)
+        yield alike
+    numbers, bounds, pair_of = _numbered(ours, theirs)
+    starts, source_starts = _alike_subsequences(numbers, bounds, np.cumsum(steps[:-1]) == 0, rule)
+    if len(starts):
+        merged = _merged_subsequences(numbers, starts, source_starts, rule.min_shingles - 1, rule)
+        start, source_start, length, similarity, verbatim = map(np.array, zip(*merged))
+        pair, n_words = pair_of[start], length + rule.shingle_words - 1
+        start, source_start = start - bounds[pair], source_start - bounds[len(ours) + pair]
+        yield Alike(pair, start, start + n_words, source_start, source_start + n_words, similarity, verbatim)
+
+
 def alike_passages(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray], rule: PassageRule) -> Iterator[Alike]:
-    """The alike passages within pairs of runs of hashed shingles.
+    """Long alike passages within pairs of runs of hashed shingles, found greedily.
 
     Both runs are trimmed to the shingles that they share. If they are not alike then, ours is cut at its
     longest stretch of unshared shingles, and each part is tried again.
     """
-    runs, n_pairs = [*ours, *theirs], len(ours)
-    bounds = offsets_of(list(map(len, runs)))
-    pair_of = np.repeat(np.tile(np.arange(n_pairs), 2), np.diff(bounds))
-    # Adding the pair to a hash gives the same shingle a number of its own in each pair.
-    numbers = pa.array(np.concatenate(runs).view(np.int64) + pair_of).dictionary_encode().indices.to_numpy()
+    (numbers, bounds, pair_of), n_pairs = _numbered(ours, theirs), len(ours)
     before, shared, first_there, last_there = _occurrences(numbers, bounds[n_pairs])
     gaps = np.diff(shared)
 
@@ -65,6 +86,89 @@ def alike_passages(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray], rul
         parts = np.hstack([[low, cut], [cut, high]])
 
 
+def _numbered(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of all our runs and then all theirs as numbers, where each run begins, and each place's pair."""
+    runs = [*ours, *theirs]
+    bounds = offsets_of(list(map(len, runs)))
+    pair_of = np.repeat(np.tile(np.arange(len(ours)), 2), np.diff(bounds))
+    # Adding the pair to a hash gives the same shingle a number of its own in each pair.
+    numbers = pa.array(np.concatenate(runs).view(np.int64) + pair_of).dictionary_encode().indices.to_numpy()
+    return numbers, bounds, pair_of
+
+
+def _alike_subsequences(
+    numbers: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of our ``wanted`` places, those where an alike subsequence of the least length starts, and where theirs does.
+
+    Ours is tried against each of their subsequences that has its first shingle, beginning with the aligned ones.
+    """
+    width, n_ours, places = rule.min_shingles, len(wanted), np.arange(len(numbers))
+    before, shared, _, _ = _occurrences(numbers, n_ours)
+    is_shared = (np.bincount(numbers[shared], minlength=len(numbers)) > 0)[numbers]
+    fits = places + width <= np.repeat(bounds[1:], np.diff(bounds))
+
+    def n_distinct(counted: np.ndarray) -> np.ndarray:
+        since = np.maximum(before[counted], counted - width) + 1
+        return np.cumsum(np.subtract(*(np.bincount(at, minlength=len(numbers) + 1) for at in (since, counted + 1))))
+
+    sizes, n_shared = n_distinct(places), n_distinct(places[is_shared])
+    possible = fits & (n_shared[:-1] / sizes[:-1] >= rule.similarity)
+    starts = shared[(wanted & possible[:n_ours])[shared]]
+    starts = starts[is_shared[starts + width - 1]]
+
+    # One of their subsequences stands for all with the same shingles, of which a repetitive text has many.
+    others, sums = n_ours + np.flatnonzero(possible[n_ours:]), offsets_of(mix(numbers).view(np.int64))
+    others = others[np.sort(np.unique(sums[others + width] - sums[others], return_index=True)[1])]
+    source_of = np.full(n_ours, len(numbers))
+    for lead in range(width):
+        if not len(starts):
+            break
+        asked = np.zeros(len(numbers), bool)
+        asked[numbers[starts]] = True
+        holders = others[asked[numbers[others + lead]]]
+        for own, other in _equal_pairs(numbers[starts], numbers[holders + lead]):
+            own, other = starts[own], holders[other]
+            at_most = np.minimum(n_shared[own], n_shared[other])
+            hopeful = at_most / (sizes[own] + sizes[other] - at_most) >= rule.similarity
+            own, other, subsequences = own[hopeful], other[hopeful], sliding_window_view(numbers, width)
+            n_either = 1 + np.count_nonzero(np.diff(np.sort(np.hstack([subsequences[own], subsequences[other]]))), 1)
+            alike = (sizes[own] + sizes[other] - n_either) / n_either >= rule.similarity
+            np.minimum.at(source_of, own[alike], other[alike])
+        least_union = sizes[starts] + np.maximum(sizes[others].min(initial=width) - n_shared[starts], 0)
+        starts = starts[(source_of[starts] == len(numbers)) & (n_shared[starts] / least_union >= rule.similarity)]
+    starts = np.flatnonzero(source_of < len(numbers))
+    return starts, source_of[starts]
+
+
+def _equal_pairs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of all pairs of equal values in two arrays, about ``COMPARED_PAIRS`` at a time."""
+    order = np.argsort(right)
+    low, high = (np.searchsorted(right[order], left, side) for side in ("left", "right"))
+    cuts = np.flatnonzero(opens_run(np.cumsum(high - low) // COMPARED_PAIRS))
+    for start, end in pairwise([*cuts.tolist(), len(left)]):
+        counts = high[start:end] - low[start:end]
+        yield np.repeat(np.arange(start, end), counts), order[ranges(low[start:end], counts)]
+
+
+def _merged_subsequences(
+    numbers: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, reach: int, rule: PassageRule
+) -> Iterator[tuple[int, int, int, float, bool]]:
+    """Alike subsequences with one shift, at most ``reach`` apart, as both starts, length, similarity and equality.
+
+    Where they are not alike as a whole, they are merged with a shorter reach, or in the end not at all.
+    """
+    cuts = np.flatnonzero((np.diff(starts) > reach) | (np.diff(starts - source_starts) != 0)) + 1
+    for low, high in pairwise([0, *cuts.tolist(), len(starts)]):
+        length = starts[high - 1] - starts[low] + rule.min_shingles
+        own, other = (numbers[start : start + length].tolist() for start in (starts[low], source_starts[low]))
+        similarity = len({*own} & {*other}) / len({*own, *other})
+        if similarity >= rule.similarity:
+            yield starts[low], source_starts[low], length, similarity, own == other
+        else:
+            yield from _merged_subsequences(numbers, starts[low:high], source_starts[low:high], reach // 2, rule)
+
+
 def _occurrences(numbers: np.ndarray, n_ours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Where numbers from 0 up recur, if the first ``n_ours`` places are ours and the others theirs.
 

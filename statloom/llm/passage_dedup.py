@@ -23,7 +23,7 @@ from statloom.llm.arrays import hash_columns, merged_spans, offsets_of, ranges,
 from statloom.llm.batches import chunks_of, map_texts, row_identity, text_function, utf8, whole_documents
 from statloom.llm.compact_windows import PassageRule
 from statloom.llm.exchange import BLOCKS
-from statloom.llm.passage_checks import alike_passages
+from statloom.llm.passage_checks import all_alike
 from statloom.llm.repeated_keys import RepeatScreen, with_earliest
 from statloom.llm.scratch import scratch_tables
 from statloom.llm.words import Words
@@ -160,7 +160,7 @@ def _verify(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataF
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in (batch[rows] for batch in batches for rows in chunks_of(batch["ours"], COMPARED_BYTES)):
             origins = np.array([column.to_numpy() for column in pairs.columns[:4]])
-            for alike in alike_passages(shingled(pairs["ours"]), shingled(pairs["theirs"]), rule):
+            for alike in all_alike(shingled(pairs["ours"]), shingled(pairs["theirs"]), rule):
                 *ids, own, other = origins[:, alike.pair]
                 places = own + alike.start, own + alike.end, other + alike.source_start, other + alike.source_end
                 if len(alike.pair):

@@ -11,7 +11,7 @@ from statloom.llm import queries, repeated_keys
 from statloom.llm.arrays import offsets_of, shingle_hashes
 from statloom.llm.batches import whole_documents
 from statloom.llm.compact_windows import PassageRule, cartesian_nodes
-from statloom.llm.passage_checks import alike_passages
+from statloom.llm.passage_checks import alike_passages, all_alike
 from statloom.llm.passage_dedup import _candidates, find_passages, remove_passages
 from tests.llm.corpus import ODD_ROWS, frame, prose, spaced_words
 
@@ -35,9 +35,9 @@ def shingles(words):
     return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
 
 
-def verified(pairs, rule):
+def verified(pairs, rule, compare=alike_passages):
     ours, theirs = ([shingle_hashes(np.array(run, int), rule.shingle_words) for run in side] for side in zip(*pairs))
-    return sorted(row for alike in alike_passages(ours, theirs, rule) for row in zip(*alike))
+    return sorted(row for alike in compare(ours, theirs, rule) for row in zip(*alike))
 
 
 def assert_whole_and_right(result, rows):
@@ -117,6 +117,33 @@ def test_pairs_verified_together_equal_a_comparison_of_sets(pairs, min_words):
     ]
 
 
+def test_verification_finds_a_repeat_across_the_widest_gap():
+    theirs = np.arange(90)
+    ours = np.where(np.isin(theirs, [15, 45, 75]), theirs + 1000, theirs)
+    assert verified([(ours, theirs)], PassageRule(), all_alike) == [(0, 16, 75, 16, 75, 50 / 60, False)]
+
+
+def test_verification_finds_a_repeat_whose_source_uses_a_phrase_again():
+    ours, theirs = [*range(30), 999, *range(31, 60)], [*range(80), *range(10, 15)]
+    assert verified([(ours, theirs)], PassageRule(), all_alike) == [(0, 0, 60, 0, 60, 51 / 61, False)]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(*[st.lists(st.integers(0, 7), max_size=30)] * 2), min_size=1, max_size=4), st.integers(1, 9))
+def test_verification_covers_every_alike_subsequence(pairs, width):
+    found = verified(pairs, PassageRule(width, shingle_words=1), all_alike)
+    for pair, start, end, source_start, source_end, similarity, verbatim in found:
+        own, other = pairs[pair][0][start:end], pairs[pair][1][source_start:source_end]
+        assert similarity == len({*own} & {*other}) / len({*own, *other}) >= 0.8
+        assert verbatim == (own == other) and min(len(own), len(other)) >= width
+    for pair, (ours, theirs) in enumerate(pairs):
+        others = [{*theirs[at : at + width]} for at in range(len(theirs) - width + 1)]
+        for at in range(len(ours) - width + 1):
+            own = ours[at : at + width]
+            if {own[0], own[-1]} <= {*theirs} and any(len({*own} & one) / len({*own} | one) >= 0.8 for one in others):
+                assert any(row[0] == pair and row[1] <= at <= row[2] - width for row in found)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_planted_passages_go_from_all_but_their_first_document(spark, monkeypatch):
     monkeypatch.setattr(repeated_keys, "RECORDS_PER_SHARD", 2000)
