@@ -1,16 +1,16 @@
 """Finding and cutting out passages that repeat, or nearly repeat, a passage of a document with a smaller id.
 
-Words lie between ASCII white space, with A to Z lower-cased. A compact window is joined only to the earliest
-one with its min-hash, so the work stays linear however many documents share a passage. A source is found if it
-was the first to have any one of the agreeing min-hashes; the others may be those of older phrases. Every
-subsequence that this leaves open is compared exactly, so no verbatim repeat of the least length is ever missed.
+Words lie between ASCII white space, with A to Z lower-cased. A passage begins and ends with a shingle of its source.
+A compact window is first joined to the earliest one with its min-hash, which explains most repeats in linear time.
+Subsequences that this leaves open are compared exactly, so no verbatim repeat of the least length is ever missed.
+Those that are still open, and share enough min-hashes, are then sought in all earlier documents.
 
 A row without id takes no part. Of several texts under one id, the least does, and the others stay as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -24,20 +24,25 @@ from statloom.llm.batches import chunks_of, map_texts, row_identity, text_functi
 from statloom.llm.compact_windows import PassageRule
 from statloom.llm.exchange import BLOCKS
 from statloom.llm.passage_checks import all_alike
+from statloom.llm.passage_probes import choose_probes, near_recurrence
 from statloom.llm.repeated_keys import RepeatScreen, with_earliest
 from statloom.llm.scratch import scratch_tables
 from statloom.llm.words import Words
-from statloom.plans.joins import salted_join
+from statloom.plans.joins import salted_join, tiled_join
 from statloom.plans.lineage import materialize
 
 # Only the number of shards depends on this guess.
 BYTES_PER_WORD = 6
 # Candidates are compared in batches whose arrays stay in the processor's cache.
 COMPARED_BYTES = 1 << 17
+# Each wave of a shingle's holders is about so many times as large as the one before.
+WAVE_GROWTH = 32
 PLACES = ("start_word", "end_word", "source_start", "source_end")
 _VERIFIED = pa.schema(
     {**dict.fromkeys(("doc_id", "source_id", *PLACES), pa.int64()), "similarity": pa.float64(), "verbatim": pa.bool_()}
 )
+_SHINGLES = pa.schema({**dict.fromkeys(("doc_id", "last", "place", "key"), pa.int64()), "repetitive": pa.bool_()})
+_PROBES = _SHINGLES.insert(0, pa.field("first", pa.int64()))
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -54,18 +59,17 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
     with scratch_tables(spark) as store:
         shared = store(_shared_windows(docs, rule, n_bytes // BYTES_PER_WORD))
-        candidates, suspects = store(_candidates(shared, rule)), store(_fully_shared(shared, rule))
-        involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id").union(suspects.select("doc_id"))
+        candidates, likely = store(_candidates(shared, rule)), store(_sharing(shared, rule.min_matches))
+        involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id").union(likely.select("doc_id"))
         involved = docs.join(involved.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
         hashed = text_function(_hashed_words, "binary")().alias("words")
         words = store(involved.select("doc_id", F.xxhash64("text").alias("text_hash"), hashed))
         alike = store(_verify(candidates, words, rule))
 
-        left_open = store(_left_open(suspects, alike, rule))
+        left_open = store(_left_open(_sharing(shared, rule.n_hashes), alike, rule))
         rest = _verbatim_runs(store(_repeated_subsequences(left_open, words, rule)), rule)
-        covering = alike.selectExpr("doc_id AS id", "start_word AS first", "end_word AS last")
-        rest = rest.join(covering, F.expr("doc_id = id AND first <= start_word AND end_word <= last"), "left_anti")
-        passages = alike.drop("verbatim").unionByName(rest)
+        passages = alike.unionByName(store(_not_within(rest, alike)).withColumn("verbatim", F.lit(True)))
+        passages = _with_other_sources(passages, likely, words, rule, store).drop("verbatim")
         return materialize(passages.join(words.select("doc_id", "text_hash"), "doc_id"))
 
 
@@ -119,7 +123,11 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
         "centre - to_last AS last",
     )
     matches = matches.repartition("doc_id").sortWithinPartitions("doc_id")
-    matches = matches.mapInArrow(merge_supported, matches.schema).repartition("doc_id")
+    return _ranges_around(matches.mapInArrow(merge_supported, matches.schema).repartition("doc_id"), rule)
+
+
+def _ranges_around(matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The word ranges to compare for subsequences from ``first`` to ``last`` that a source may have at a ``shift``."""
     # Inserted and deleted words move a passage a little, so shifts that lie close together form one band.
     pair, slack = ["doc_id", "source_id"], rule.min_words // 2
     by_shift = Window.partitionBy(pair).orderBy("shift")
@@ -173,10 +181,10 @@ def _verify(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataF
     return runs.mapInArrow(verify, from_arrow_schema(_VERIFIED)).distinct()
 
 
-def _fully_shared(shared: DataFrame, rule: PassageRule) -> DataFrame:
-    """Runs of subsequences whose every min-hash is in another document too, as that of a verbatim repeat must be."""
+def _sharing(shared: DataFrame, n_hashes: int) -> DataFrame:
+    """Runs of subsequences that have ``n_hashes`` min-hashes in other documents too. A verbatim repeat has all."""
     windows = shared.selectExpr("doc_id", "centre - to_first AS first", "centre - to_last AS last", "1 AS weight")
-    return _covered(windows.repartition("doc_id"), ["doc_id"], rule.n_hashes)
+    return _covered(windows.repartition("doc_id"), ["doc_id"], n_hashes)
 
 
 def _left_open(suspects: DataFrame, alike: DataFrame, rule: PassageRule) -> DataFrame:
@@ -185,9 +193,7 @@ def _left_open(suspects: DataFrame, alike: DataFrame, rule: PassageRule) -> Data
     A verbatim passage is never the earliest source, because its own source has the same words.
     """
     explained = alike.selectExpr("doc_id", "start_word", f"end_word - {rule.min_words}", "verbatim")
-    weighted = suspects.selectExpr("*", "1 AS weight").union(explained.withColumn("verbatim", F.lit(-1)))
-    unexplained = _covered(weighted.repartition("doc_id"), ["doc_id"], 1)
-    return unexplained.selectExpr("*", "true AS wanted").union(explained.where("NOT verbatim"))
+    return _outside(suspects, alike, rule).selectExpr("*", "true AS wanted").union(explained.where("NOT verbatim"))
 
 
 def _repeated_subsequences(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
@@ -225,6 +231,103 @@ def _verbatim_runs(repeated: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _with_other_sources(
+    passages: DataFrame, likely: DataFrame, words: DataFrame, rule: PassageRule, store: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``passages``, and those from any earlier document for the ``likely`` subsequences with words outside them.
+
+    The holders of a shingle are tried in growing waves from the oldest on, until all words of a subsequence are
+    in passages or no holder is left. A verbatim passage is no holder, because its own source stands for it.
+    """
+    wanted = store(_shingles(_outside(likely, _removed_spans(passages), rule), words, rule).drop("repetitive"))
+    held = store(_shingles(_outside(likely, passages.where("verbatim"), rule), words, rule).drop("last"))
+    tallies = F.count("*").alias("n"), F.min("doc_id").alias("oldest"), F.max("doc_id").alias("newest")
+    counts = store(held.groupBy("key").agg(*tallies).where("oldest < newest"))
+    probes = store(_probes(salted_join(wanted, counts, ["key"], "left"), rule))
+
+    # Ranks are guessed as if ids were evenly spread. That decides when a holder is tried, never whether it is.
+    rank = "1 + (n - 1) * (double(doc_id) - oldest) / greatest(double(newest) - oldest, 1)"
+    holders = salted_join(held, counts.join(probes.select("key").distinct(), "key"), ["key"]).selectExpr(
+        "key",
+        "explode(array_distinct(array(false, repetitive))) AS repetitive",
+        "doc_id AS source_id",
+        "place AS source_place",
+        f"floor(log({WAVE_GROWTH}, {rank})) AS wave",
+    )
+    holders = store(holders)
+    for (wave,) in sorted(holders.select("wave").distinct().collect()):
+        matches = tiled_join(probes, holders.where(F.col("wave") == wave), ["key", "repetitive"])
+        matches = matches.where("source_id < doc_id").selectExpr(
+            "doc_id", "source_id", "place - source_place AS shift", "first", "last"
+        )
+        candidates = store(_ranges_around(matches.repartition("doc_id", "source_id"), rule))
+        if candidates.isEmpty():
+            continue
+        found = _not_within(_outermost(_verify(candidates, words, rule)), _removed_spans(passages))
+        passages = passages.unionByName(store(found))
+        probes = store(_not_within(probes, _removed_spans(passages), "first", f"last + {rule.min_words}"))
+    return passages
+
+
+def _shingles(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``key`` and ``place`` of each shingle in runs of subsequences, with the ``last`` start of its run."""
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (batch[rows] for batch in batches for rows in chunks_of(batch["run"], COMPARED_BYTES)):
+            values, bounds = _joined(some["run"])
+            counts = np.diff(bounds) - rule.shingle_words + 1
+            keys = shingle_hashes(values, rule.shingle_words)[ranges(bounds[:-1], counts)].view(np.int64)
+            doc_ids, firsts, lasts = (column.to_numpy() for column in some.columns[:3])
+            places = doc_ids.repeat(counts), lasts.repeat(counts), ranges(firsts, counts)
+            yield pa.record_batch([*places, keys, near_recurrence(keys, rule.min_shingles)], _SHINGLES)
+
+    worded = runs.withColumn("end", F.col("last") + rule.min_words).join(words, "doc_id")
+    worded = worded.select("doc_id", "first", "last", _word_range("first", "end").alias("run"))
+    return worded.mapInArrow(spell_out, from_arrow_schema(_SHINGLES))
+
+
+def _probes(counted: DataFrame, rule: PassageRule) -> DataFrame:
+    """Of shingles with their counts, those to look up, each for the subsequences from ``first`` to ``last``."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shingles in whole_documents(batches):
+            doc_ids, lasts, places, keys, n_holders = (column.to_numpy() for column in shingles.columns)
+            at, repetitive, first, last = choose_probes(keys, n_holders, np.flatnonzero(places <= lasts), rule)
+            yield pa.record_batch([places[first], doc_ids[at], places[last], places[at], keys[at], repetitive], _PROBES)
+
+    counted = counted.selectExpr("doc_id", "last", "place", "key", "if(oldest < doc_id, n, 0) AS n_holders")
+    ordered = counted.repartition("doc_id", "last").sortWithinPartitions("doc_id", "last", "place")
+    return ordered.mapInArrow(choose, from_arrow_schema(_PROBES))
+
+
+def _removed_spans(passages: DataFrame) -> DataFrame:
+    """The union of each document's passages."""
+    spans = passages.selectExpr("doc_id", "start_word AS first", "end_word - 1 AS last", "1 AS weight")
+    merged = _covered(spans.repartition("doc_id"), ["doc_id"], 1)
+    return merged.selectExpr("doc_id", "first AS start_word", "last + 1 AS end_word")
+
+
+def _outside(runs: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
+    """What remains of disjoint runs of subsequences without those that lie within one of the spans of words."""
+    within = spans.selectExpr("doc_id", "start_word", f"end_word - {rule.min_words}", "-1")
+    return _covered(runs.selectExpr("*", "1 AS weight").union(within).repartition("doc_id"), ["doc_id"], 1)
+
+
+def _not_within(rows: DataFrame, spans: DataFrame, start: str = "start_word", end: str = "end_word") -> DataFrame:
+    """The rows whose words from ``start`` up to ``end`` lie within none of their document's spans."""
+    covering = spans.selectExpr("doc_id AS id", "start_word AS low", "end_word AS high")
+    return rows.join(covering, F.expr(f"doc_id = id AND low <= {start} AND {end} <= high"), "left_anti")
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other, each with the earliest of its sources."""
+    span = ["doc_id", *PLACES[:2]]
+    earliest = passages.groupBy(span).agg(F.min(F.struct(passages.drop(*span).columns)).alias("source"))
+    before = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"))
+    reach = F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1))
+    return earliest.withColumn("reach", reach).where("end_word > coalesce(reach, 0)").select(*span, "source.*")
+
+
 def _covered(intervals: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
     """The maximal runs from ``first`` to ``last`` over which a group's intervals weigh at least ``depth``."""
     steps = intervals.selectExpr(*by, "stack(2, first, weight, last + 1, -weight) AS (place, step)")

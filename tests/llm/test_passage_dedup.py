@@ -1,3 +1,4 @@
+import random
 import statistics
 from collections import defaultdict
 
@@ -13,6 +14,7 @@ from statloom.llm.batches import whole_documents
 from statloom.llm.compact_windows import PassageRule, cartesian_nodes
 from statloom.llm.passage_checks import alike_passages, all_alike
 from statloom.llm.passage_dedup import _candidates, find_passages, remove_passages
+from statloom.llm.passage_probes import choose_probes, near_recurrence
 from tests.llm.corpus import ODD_ROWS, frame, prose, spaced_words
 
 PASSAGE, EDITED, SCATTERED = prose(50, 100), prose(200, 101).split(), prose(60, 102).split()
@@ -40,6 +42,34 @@ def verified(pairs, rule, compare=alike_passages):
     return sorted(row for alike in compare(ours, theirs, rule) for row in zip(*alike))
 
 
+def edited_families(n_families=6, n_copies=45):
+    """Made-up passages in many copies, each with a few words replaced, inserted or deleted."""
+    draw, rows = random.Random(0), []
+    for doc_id in range(n_families * n_copies):
+        words = prose(90, 700 + doc_id % n_families).split()
+        for _ in range(draw.randint(2, 4)):
+            at, new = draw.randrange(len(words)), draw.choice(["the", f"new{doc_id}"])
+            words[at : at + 1] = draw.choice([[new], [new, words[at]], []])
+        rows.append((doc_id, f"{prose(draw.randrange(20), 5000 + doc_id)} {' '.join(words)}"))
+    return rows
+
+
+def nearly_repeated_words(rows):
+    """By brute force, the words of 50-word runs that are alike to an earlier run with their first and last shingle."""
+    earlier, repeated = defaultdict(set), set()
+    for doc_id, text in sorted(rows):
+        words = spaced_words(text)
+        runs = [frozenset(shingles(words[at : at + 50])) for at in range(len(words) - 49)]
+        for at, ours in enumerate(runs):
+            others = earlier[tuple(words[at : at + 5])] & earlier[tuple(words[at + 45 : at + 50])]
+            if any(len(ours & theirs) / len(ours | theirs) >= 0.8 for theirs in others):
+                repeated.update((doc_id, place) for place in range(at, at + 50))
+        for ours in runs:
+            for shingle in ours:
+                earlier[shingle].add(ours)
+    return repeated
+
+
 def assert_whole_and_right(result, rows):
     """Every word of a verbatim repeat is listed, and every listed passage is as alike as it says."""
     words, first_holder = {doc_id: spaced_words(text) for doc_id, text in rows}, {}
@@ -182,6 +212,41 @@ def test_phrases_that_open_older_documents_still_vote_for_a_later_source(spark):
     assert max(found.start_word, found.source_start) <= 5 and min(found.end_word, found.source_end) >= 60
 
 
+def test_a_source_is_found_behind_many_older_forms_of_its_passage(spark):
+    rows = []
+    for family in range(0, 1000, 100):
+        words = prose(60, 600 + family).split()
+        changes = [*((8 + form % 13, 39 + form % 12) for form in range(60)), (), (30,)]
+        for form, changed in enumerate(changes):
+            edited = (f"new{form}" if at in changed else word for at, word in enumerate(words))
+            rows.append((family + form, " ".join(edited)))
+    found = find_passages(frame(spark, rows)).where("doc_id % 100 = 61")
+    found = found.select("doc_id", "source_id", "start_word", "end_word", "similarity").collect()
+    assert sorted(found) == [(family + 61, family + 60, 0, 60, 51 / 61) for family in range(0, 1000, 100)]
+
+
+def test_families_of_edited_passages_lose_every_word_that_brute_force_finds(spark):
+    rows = edited_families()
+    docs = frame(spark, rows)
+    result = remove_passages(docs, find_passages(docs)).collect()
+    assert_whole_and_right(result, rows)
+    listed = {(row.doc_id, at) for row in result for passage in row.passages for at in range(*passage[:2])}
+    assert not nearly_repeated_words(rows) - listed
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(0, 60), min_size=20, max_size=20), st.randoms(use_true_random=True))
+def test_every_alike_source_has_one_of_the_probes(ours, draw):
+    theirs, rarity = list(ours), [draw.randint(1, 9) for _ in range(61)]
+    for at in draw.sample(range(1, 19), draw.randint(0, 4)):
+        theirs[at] = draw.choice([ours[0], 100 + at])
+    n_holders = np.array([rarity[key] if key in theirs else key % 2 for key in ours])
+    places, repetitive, _, _ = choose_probes(np.array(ours), n_holders, np.array([0]), PassageRule(20, shingle_words=1))
+    held = {*zip(theirs, near_recurrence(np.array(theirs), 20)), *((key, False) for key in theirs)}
+    if len({*ours} & {*theirs}) / len({*ours, *theirs}) >= 0.8:
+        assert held & {(ours[place], flag) for place, flag in zip(places, repetitive)}
+
+
 def test_query_finds_every_verbatim_repeat(spark, small_dir, corpus):
     assert_whole_and_right(queries.repeated_passages(spark, small_dir).collect(), corpus[:200])
 
