@@ -21,7 +21,7 @@ _BY_LENGTH = mix(np.arange(17))
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts in one sequence, with A to Z lower-cased.
+    """The words of several texts in one sequence, with A to Z lower-cased unless their case is kept.
 
     The words of text ``i`` are those from ``bounds[i]`` up to ``bounds[i + 1]``.
     """
@@ -32,13 +32,14 @@ class Words:
     text_starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: Sequence[bytes], separators: bytes = WHITE_SPACE) -> Words:
+    def of(cls, texts: Sequence[bytes], separators: bytes = WHITE_SPACE, keep_case: bool = False) -> Words:
         """Split at runs of ``separators``, which are ASCII characters and include the space."""
         joined = b" ".join([b"", *texts, b""])
         inside = np.frombuffer(joined.translate(bytes(code not in separators for code in range(256))), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
         text_starts = offsets_of([len(text) + 1 for text in texts])
-        values = pieces_of(joined.translate(_LOWER_CASE, separators), offsets_of(edges[:, 1] - edges[:, 0]))
+        letters = joined.translate(None if keep_case else _LOWER_CASE, separators)
+        values = pieces_of(letters, offsets_of(edges[:, 1] - edges[:, 0]))
         return cls(values, np.searchsorted(edges[:, 0], text_starts), edges, text_starts)
 
     @property
