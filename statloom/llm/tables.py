@@ -13,6 +13,8 @@ NEEDED_COLUMNS = {
     "benchmark": ("item_id", "text"),
     "labels": ("doc_id", "toxic"),
     "embeddings": ("vec_id", "embedding"),
+    "conversations": ("conv_id", "turn", "role", "text"),
+    "pages": ("page_id", "url", "html"),
 }
 
 

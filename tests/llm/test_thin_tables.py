@@ -15,7 +15,7 @@ from statloom.plans.frames import concurrently
 
 @pytest.mark.parametrize("ids", [[], [None, 1, 1, 20]], ids=["no rows", "only ids"])
 def test_tables_without_content(spark, small_dir, tmp_path, ids):
-    for name, (key, _) in NEEDED_COLUMNS.items():
+    for name, (key, *_) in NEEDED_COLUMNS.items():
         schema = pq.read_schema(f"{small_dir}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist([{key: value} for value in ids], schema), tmp_path / f"{name}.parquet")
 
