@@ -18,8 +18,13 @@ from statloom.llm.token_counts import count_tokens
 from statloom.llm.tokenizing import load_tokenizer
 from statloom.llm.toxicity import ToxicityModel
 from statloom.llm.vector_search import VectorIndex
+from statloom.llm.warc.captures import assemble_captures, with_originals
+from statloom.llm.warc.reading import field_value, read_records
+from statloom.llm.warc.writing import PAGE_ID_FIELD, write_archives
+from statloom.sources.output import Output
 
 __all__ = [
+    "archived_pages",
     "benchmark_contamination",
     "language_predictions",
     "nearest_vectors",
@@ -115,6 +120,26 @@ def repeated_lines(spark: SparkSession, data_dir: str, index_dir: str | None = N
     return report.select("doc_id", "n_lines", "n_dropped", F.sha2(utf8("kept_text"), 256).alias("kept_sha256"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages with each payload stored once, and say what reading the archives back gives for every page.
+
+    Writes the ``archives``, and their ``records`` and ``captures`` as tables without payloads.
+    """
+    out, pages = Output(spark, "archived_pages", out_dir), read_table(spark, data_dir, "pages")
+    write_archives(pages, out.path("archives"))
+    records = out.write("records", read_records(spark, out.path("archives")).drop("payload"))
+    captures = with_originals(out.write("captures", assemble_captures(records)))
+    stored = F.coalesce("original.response", "response")
+    return captures.select(
+        field_value("metadata.fields", PAGE_ID_FIELD).cast("bigint").alias("page_id"),
+        *(stored[name].alias(name) for name in ("payload_bytes", "payload_digest")),
+        "response.record_type",
+        field_value("original.metadata.fields", PAGE_ID_FIELD).cast("bigint").alias("refers_to"),
+        "target_uri",
+        F.expr("n_requests = 1 AND n_metadata = 1 AND response.damage IS NULL AS is_complete"),
+    )
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(0, 5))
