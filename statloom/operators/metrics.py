@@ -92,6 +92,29 @@ def _confusion_tests(tp: int, fp: int, fn: int, tn: int) -> tuple | None:
     return *binomial_interval(tp + tn, n), majority, binomial_tail(tp + tn, n, majority), mcnemar
 
 
+def confusion_report(df: DataFrame, actual: Column, predicted: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The confusion counts with :func:`with_confusion_tests`, both predictive values, and how common positives are.
+
+    ``prevalence`` is the share of rows that are positive, ``detection_prevalence`` of those that are called so, and
+    ``detection_rate`` of those that are both.
+    """
+    tested = with_confusion_tests(confusion_metrics(df, actual, predicted, by))
+    return tested.withColumn("n_test", F.expr(" + ".join(COUNTS))).selectExpr(
+        *by,
+        "n_test",
+        *COUNTS,
+        "accuracy",
+        *_TESTS[:3],
+        "accuracy_p_value AS accuracy_p",
+        "mcnemar_p_value AS mcnemar_p",
+        "precision AS positive_predictive",
+        "negative_predictive_value AS negative_predictive",
+        "try_divide(tp + fn, n_test) AS prevalence",
+        "try_divide(tp, n_test) AS detection_rate",
+        "try_divide(tp + fp, n_test) AS detection_prevalence",
+    )
+
+
 def classifier_comparison(df: DataFrame, actual: Column, predicted: Column, score: str, by: Sequence[str]) -> DataFrame:
     """:func:`confusion_metrics` with the ``auc`` of the score, one row per group."""
     return confusion_metrics(df, actual, predicted, by).join(auc(df, actual, score, by), list(by), "left")

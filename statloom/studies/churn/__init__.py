@@ -26,7 +26,7 @@ from statloom.studies.churn.tree import (
     churn_tree_scores,
     churn_tree_tuning,
 )
-from statloom.studies.churn.tree_study import churn_tree_study
+from statloom.studies.churn.tree_study import churn_confusion_report, churn_tree_study
 
 __all__ = [
     "churn_association_screen",
@@ -34,6 +34,7 @@ __all__ = [
     "churn_bayes_stream_update",
     "churn_bayes_study",
     "churn_bayes_uncertainty",
+    "churn_confusion_report",
     "churn_feature_ablation",
     "churn_features",
     "churn_histograms",

@@ -5,6 +5,7 @@ from statloom.studies.purchase.baselines import (
     session_knn_approx,
     session_knn_scores,
     session_knn_tuning,
+    session_tree_segments,
 )
 from statloom.studies.purchase.boosting import (
     session_boosted_scores,
@@ -63,6 +64,7 @@ __all__ = [
     "session_stratified_split",
     "session_stream_profile",
     "session_stream_scoring",
+    "session_tree_segments",
     "session_tree_shap",
     "session_zero_share",
     "shop_confusion_metrics",

@@ -23,6 +23,10 @@ class Node:
     margin: float = 1e-9
     children: tuple = ()
 
+    @property
+    def path(self):
+        return f"{self.node_id:b}"[1:].replace("0", "L").replace("1", "R")
+
     @property
     def n_rows(self):
         return len(self.rows["yes"])
@@ -143,7 +147,8 @@ def conditional_tree(rows, node_id=1, confidence=0.99, min_split=150, max_depth=
         elif len(values) > 1:
             statistic = (node.n_rows - 1) * np.corrcoef(rows[feature], rows["yes"])[0, 1] ** 2
             tests.append((log_chi_square_tail(statistic, 1), number, feature, statistic))
-    log_p, _, feature, statistic = min(tests, default=(0.0, 0, None, None))
+    least = min(tests, default=(0.0, 0, None, None))
+    log_p, _, feature, statistic = next((test for test in tests if test[0] <= least[0] * (1 - 1e-9)), least)
     grow = partial(conditional_tree, confidence=confidence, min_split=min_split, max_depth=max_depth)
     if (1 - math.exp(log_p)) ** (len(rows) - 1) > confidence and _split(node, [feature], grow).children:
         node.statistic, node.threshold = statistic, None if node.threshold is None else node.lower[-1]
