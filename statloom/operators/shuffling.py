@@ -1,31 +1,38 @@
 """Statistics of a table whose columns are shuffled independently over all rows, afresh for every replicate.
 
-The table is packed into blocks. For each replicate and column, a block shuffles its values and deals them to
-as many hands as there are blocks, and each hand shuffles what it gets. How many values go from a block to a
-hand is a hypergeometric draw on which all tasks agree through the seed, so every shuffle is exactly uniform.
-A table of one block is its only hand, and nothing has to move.
+Products need only two columns at a time. So the columns are divided into bands, and each pair of bands is a *tile* that
+goes to a task once. There every replicate is replayed from the seed, alike in all tiles that have the band, and what
+crosses the network does not depend on the number of replicates.
+
+Where even two columns are too long for a task, the table is packed into blocks of rows. For each replicate and column,
+a block shuffles its values and deals them to as many hands as there are blocks, and each hand shuffles what it gets.
+How many values go from a block to a hand is a hypergeometric draw on which all tasks agree through the seed.
+
+Either way, every replicate is an exactly uniform shuffle that is independent of all others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.literals import nested
 from statloom.functions.numeric import vector
 from statloom.operators.resampling import draw_without_replacement
-from statloom.plans.frames import task_count
 from statloom.plans.lineage import materialize
 from statloom.plans.ordering import number_rows
-from statloom.plans.partials import Partials, collect_arrays, from_lists, partial_arrays
+from statloom.plans.partials import Partials, collect_arrays, from_lists, partial_arrays, partition_arrays
 
-BLOCK_VALUES = 4_000_000
-# One job moves as many replicates as keep its shuffle within this many values, and at least one.
+BLOCK_VALUES, TILE_VALUES = 4_000_000, 16_000_000
+LEAST_REPLAYS = 10
+# When dealing, one job moves as many replicates as keep its shuffle within this many values, and at least one.
 MOVED_VALUES = 1_000_000_000
 _PIECES = "replicate bigint, hand bigint, piece struct<block: bigint, counts: binary, values: binary>"
 
@@ -34,36 +41,62 @@ def shuffled_products(
     df: DataFrame, key: Sequence[str], columns: Sequence[str], center: np.ndarray, replicates: int, seed: int
 ) -> np.ndarray:
     """Per replicate, the matrix of mean products of the centred columns. ``df`` must have rows, all complete."""
-    spark, p, block_rows = df.sparkSession, len(columns), max(BLOCK_VALUES // len(columns), 1)
+    p, block_rows = len(columns), max(BLOCK_VALUES // len(columns), 1)
     numbered, n_rows = number_rows(df.select(*key, vector(columns).alias("_values")), key, "_position")
-    sizes = np.diff([*range(0, n_rows, block_rows), n_rows])
+    tile_columns = TILE_VALUES // n_rows
+    bands = np.array_split(np.arange(p), math.ceil(p / (tile_columns // 2)) if 2 <= tile_columns < p else 1)
 
     def pack(rows: pa.Table) -> pa.Table:
-        values = from_lists(rows.sort_by("_position")["_values"], p) - center
-        return pa.table({"block": rows["block"][:1], "values": [values.T.tobytes()]})
+        values = (from_lists(rows.sort_by("_position")["_values"], p) - center).T
+        places = {"block": pa.repeat(rows["block"][0], len(bands)), "band": np.arange(len(bands), dtype=np.int32)}
+        return pa.table({**places, "values": [values[band].tobytes() for band in bands]})
 
     blocks = numbered.selectExpr("_position", "_values", f"(_position - 1) div {block_rows} AS block").groupBy("block")
-    blocks = blocks.applyInArrow(pack, "block bigint, values binary")
-    if len(sizes) == 1:
-        tasks = task_count(spark, replicates, least_rows=10, most_rows=1_000)
-        copies = blocks.selectExpr("*", f"explode(sequence(0, {tasks - 1})) AS task").repartitionById(tasks, "task")
-        totals = collect_arrays(partial_arrays(copies, partial(_shuffle_whole, p, replicates, tasks, seed)), copies=1)
-    else:
-        blocks, totals = materialize(blocks), {}
-        for some in batched(range(replicates), max(MOVED_VALUES // (n_rows * p), 1)):
-            pieces = blocks.mapInArrow(partial(_deal, p, sizes, some, seed), _PIECES)
-            hands = pieces.groupBy("replicate", "hand").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
-            totals |= collect_arrays(partial_arrays(hands, partial(_shuffle_hands, p, seed)), copies=len(sizes))
-    return np.array([totals[replicate,] for replicate in range(replicates)]) / n_rows
-
-
-def _shuffle_whole(p: int, replicates: int, tasks: int, seed: int, batch: pa.RecordBatch) -> Partials:
-    for task, cell in zip(batch["task"].to_pylist(), batch["values"]):
-        values = np.frombuffer(cell.as_buffer()).reshape(p, -1)
-        shuffled = np.empty_like(values)
-        for replicate in range(task, replicates, tasks):
-            np.random.default_rng([seed, replicate]).permuted(values, axis=1, out=shuffled)
-            yield (replicate,), shuffled @ shuffled.T
+    blocks = blocks.applyInArrow(pack, "block bigint, band int, values binary")
+    sizes = np.diff([*range(0, n_rows, block_rows), n_rows])
+    if tile_columns >= 2:
+        return _replayed_products(blocks, bands, sizes, replicates, seed) / n_rows
+    return _dealt_products(materialize(blocks), p, sizes, replicates, seed) / n_rows
+
+
+def _replayed_products(
+    blocks: DataFrame, bands: Sequence[np.ndarray], sizes: np.ndarray, replicates: int, seed: int
+) -> np.ndarray:
+    """Sums of products from tiles. While those are fewer than the cores, copies of them divide the replicates."""
+    tiles = list(combinations(range(len(bands)), min(len(bands), 2)))
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    n_lanes, ends = max(min(cores // len(tiles), replicates // LEAST_REPLAYS), 1), sizes.cumsum()
+    tasks = [(tile, lane) for tile in tiles for lane in range(n_lanes)]
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Partials:
+        values, lane = {}, replicates
+        for task, block, band, cell in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+            if band not in values:
+                values[band], (_, lane) = np.empty((len(bands[band]), ends[-1])), tasks[task]
+            values[band][:, ends[block] - sizes[block] : ends[block]] = np.frombuffer(cell).reshape(-1, sizes[block])
+        tile, shuffled = sorted(values), np.empty((sum(map(len, values.values())), ends[-1]))
+        for replicate in range(lane, replicates, n_lanes):
+            for band, out in zip(tile, np.split(shuffled, [len(values[tile[0]])])):
+                np.random.default_rng([seed, replicate, band]).permuted(values[band], axis=1, out=out)
+            yield (replicate, *tile), shuffled @ shuffled.T
+
+    receivers = [[number for number, (tile, _) in enumerate(tasks) if band in tile] for band in range(len(bands))]
+    copies = blocks.select(F.explode(nested(receivers, "array<array<int>>")[F.col("band")]).alias("task"), "*")
+    found = collect_arrays(partition_arrays(copies.repartitionById(len(tasks), "task"), replay), copies=1)
+    products = np.empty((replicates, *[sum(map(len, bands))] * 2))
+    for (replicate, *tile), sums in sorted(found.items()):
+        own = np.concatenate([bands[band] for band in tile])
+        products[replicate][np.ix_(own, own)] = sums
+    return products
+
+
+def _dealt_products(blocks: DataFrame, p: int, sizes: np.ndarray, replicates: int, seed: int) -> np.ndarray:
+    totals = {}
+    for some in batched(range(replicates), max(MOVED_VALUES // (sizes.sum() * p), 1)):
+        pieces = blocks.mapInArrow(partial(_deal, p, sizes, some, seed), _PIECES)
+        hands = pieces.groupBy("replicate", "hand").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+        totals |= collect_arrays(partial_arrays(hands, partial(_shuffle_hands, p, seed)), copies=len(sizes))
+    return np.array([totals[replicate,] for replicate in range(replicates)])
 
 
 def _deal(

@@ -27,7 +27,7 @@ def permutation_test(
     """Compare each eigenvalue with those of tables whose columns are shuffled independently.
 
     This is parallel analysis with a permutation null (Buja and Eyuboglu 1992). Every replicate is a shuffle of
-    its own over all rows, so a table too large for one task crosses the cluster once per replicate.
+    its own over all rows.
     """
     schema = (
         "component int, observed double, null_mean double, null_lower double, null_upper double,"

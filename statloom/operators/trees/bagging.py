@@ -1,4 +1,4 @@
-"""Growing the trees of a random forest together, one level per pass.
+"""Growing the first levels of a random forest's trees together, one level per pass.
 
 Tasks histogram their rows for every open node, the histograms are totalled per tree on the executors,
 and only the chosen splits come back. A tree's bootstrap sample is exactly n draws from the numbered rows.
@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.randomness import random_bits
-from statloom.operators.encoding import Design
 from statloom.operators.resampling import draw_counts
 from statloom.operators.trees.blocks import BLOCKS, Bins, Block, copy_blocks, unpack
 from statloom.operators.trees.cuts import GAIN_TOLERANCE
@@ -30,6 +29,8 @@ from statloom.plans.partials import Key, Partials, collect_decisions
 
 POSITION = "_bag_position"
 UNDIVIDED_ROWS = 8_192
+# So many levels of every tree are held as arrays, whose size is thus bounded whatever the number of rows.
+CROWN_DEPTH = 10
 
 
 class ForestSettings(NamedTuple):
@@ -59,15 +60,19 @@ class Bags(NamedTuple):
         rows = range(int(positions[0]), int(positions[-1]) + 1)
         return draw_counts([self.seed, tree], self.n_rows, self.n_rows, 1, rows, UNDIVIDED_ROWS)[0]
 
+    def lacking(self, tree: int, positions: np.ndarray) -> np.ndarray:
+        """The indexes of those of some consecutive positions that a tree's sample lacks."""
+        return np.flatnonzero(self.copies(tree, positions) == 0)
 
-def grow_bagged_trees(
-    numbered: DataFrame, features: Sequence[str], actual: Column, bags: Bags, settings: ForestSettings
-) -> Ensemble:
-    """Gini trees whose leaves vote 0 or 1, each on its bag of the rows from :meth:`Bags.number`."""
-    spark, design = numbered.sparkSession, Design(tuple(features))
+
+def grow_crowns(numbered: DataFrame, bins: Bins, actual: Column, bags: Bags, settings: ForestSettings) -> Ensemble:
+    """The first levels of Gini trees, each on its bag of the rows from :meth:`Bags.number`.
+
+    A leaf votes 0 or 1, or has NaN for a value if it is still to be split.
+    """
+    spark, design = numbered.sparkSession, bins.design
     if not bags.n_rows:
         return Ensemble(design, Nodes.ordered([]))
-    bins = Bins.fit(numbered, design, bags.n_rows, settings.bins)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -81,16 +86,17 @@ def grow_bagged_trees(
     blocks = materialize(copy_blocks(packed, groups, shards))
 
     trees, unknown = np.arange(settings.n_trees), np.zeros(settings.n_trees)
-    lowest, is_open, above = _leaves(trees, np.ones_like(trees), unknown, unknown), np.ones(len(trees), bool), []
-    while is_open.any() and len(above) < settings.max_depth:
+    lowest, is_open, above = leaf_nodes(trees, np.ones_like(trees), unknown, unknown), np.ones(len(trees), bool), []
+    while is_open.any() and len(above) < min(settings.max_depth, CROWN_DEPTH):
         level = _Level.of(bags, settings, groups, bins, above, lowest, is_open)
         decided = collect_decisions(blocks, level.histograms, level.best_cuts, settings.n_trees, shards)
         above.append(lowest)
-        lowest, is_open = _split(lowest, np.flatnonzero(is_open), np.hstack([decided[key] for key in sorted(decided)]))
+        cuts = np.hstack([decided[key] for key in sorted(decided)])
+        lowest, is_open = split_level(lowest, np.flatnonzero(is_open), cuts)
 
+    lowest.value[is_open & (len(above) < settings.max_depth)] = math.nan
     nodes = Nodes.ordered([*above, lowest])
-    upper_edges = np.concatenate([np.append(edges, [np.inf, np.inf]) for edges in bins.edges])
-    return Ensemble(design, nodes._replace(threshold=upper_edges[nodes.threshold.astype(int)]))
+    return Ensemble(design, nodes._replace(threshold=bins.upper_edges[nodes.threshold.astype(int)]))
 
 
 @dataclass(frozen=True)
@@ -122,28 +128,16 @@ class _Level:
         routes = Ensemble(bins.design, Nodes.ordered([*closed, lowest._replace(value=numbers)])).voters
         return cls(bags, settings.tries, groups, bins.starts, len(above), routes, n_open)
 
-    def histograms(self, batch: pa.RecordBatch) -> Partials:
+    def histograms(self, batches: Iterator[pa.RecordBatch]) -> Partials:
         """Per tree, the bagged rows of each class in every bin that an open node tries."""
-        for block in _joined(unpack(batch)):
+        for block in (block for batch in batches for block in _joined(unpack(batch))):
             for tree in range(block.group, len(self.n_open), self.groups):
                 if self.n_open[tree]:
                     yield (tree,), self._histogram(block, tree)
 
     def best_cuts(self, key: Key, histogram: np.ndarray) -> Partials:
-        """Per open node of a tree: the best cut's column, last left slot and gain, and the counts in all and left."""
-        tried, edges = self._layout(*key)
-        segment = np.repeat(np.arange(tried.size), np.diff(edges))
-        passed = np.pad([histogram.sum(axis=1).cumsum(), histogram[:, 1].cumsum()], ((0, 0), (1, 0)))
-        before = passed[:, edges[segment]]
-        (left_n, left_yes), (n, yes) = passed[:, 1:] - before, passed[:, edges[segment + 1]] - before
-        gain = 2 * (left_yes * n - yes * left_n) ** 2 / np.maximum(left_n * (n - left_n) * n, 1)
-
-        owner = segment // tried.shape[1]
-        tops = np.flatnonzero(gain == np.maximum.reduceat(gain, edges[: -1 : tried.shape[1]])[owner])
-        at = tops[np.unique(owner[tops], return_index=True)[1]]
-        column = tried.ravel()[segment[at]]
-        slot = self.starts[column] + at - edges[segment[at]]
-        yield key, np.array([column, slot, gain[at], n[at], yes[at], left_n[at], left_yes[at]])
+        """The :func:`decided_cuts` of a tree's open nodes."""
+        yield key, decided_cuts(*self._layout(*key), histogram, self.starts)
 
     def _layout(self, tree: int) -> tuple[np.ndarray, np.ndarray]:
         """The columns that each open node tries, and where their bins start in the tree's histogram."""
@@ -181,14 +175,32 @@ def _joined(blocks: Iterator[Block]) -> Iterator[Block]:
         yield Block(run[0].group, np.ascontiguousarray(np.hstack([block.slots for block in run]).T), labels, positions)
 
 
-def _leaves(tree: np.ndarray, node_id: np.ndarray, n: np.ndarray, yes: np.ndarray) -> Nodes:
+def decided_cuts(tried: np.ndarray, edges: np.ndarray, histogram: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per node: the best cut's column, last left slot and gain, and the counts in all and left.
+
+    ``histogram`` has the rows of each class in the bins of every node's ``tried`` columns, which begin at ``edges``.
+    """
+    segment = np.repeat(np.arange(tried.size), np.diff(edges))
+    passed = np.pad([histogram.sum(axis=1).cumsum(), histogram[:, 1].cumsum()], ((0, 0), (1, 0)))
+    before = passed[:, edges[segment]]
+    (left_n, left_yes), (n, yes) = passed[:, 1:] - before, passed[:, edges[segment + 1]] - before
+    gain = 2 * (left_yes * n - yes * left_n) ** 2 / np.maximum(left_n * (n - left_n) * n, 1)
+
+    owner = segment // tried.shape[1]
+    tops = np.flatnonzero(gain == np.maximum.reduceat(gain, edges[: -1 : tried.shape[1]])[owner])
+    at = tops[np.unique(owner[tops], return_index=True)[1]]
+    column = tried.ravel()[segment[at]]
+    slot = starts[column] + at - edges[segment[at]]
+    return np.array([column, slot, gain[at], n[at], yes[at], left_n[at], left_yes[at]])
+
+
+def leaf_nodes(tree: np.ndarray, node_id: np.ndarray, n: np.ndarray, yes: np.ndarray) -> Nodes:
     """Nodes that vote for their majority. While trees grow, a split's threshold is its last left slot."""
-    zeros = np.zeros(len(tree))
     unsplit, blank, vote = np.full(len(tree), NO_SPLIT), np.zeros(len(tree)), 1.0 * (2 * yes > n)
     return Nodes(tree, node_id, unsplit, blank.copy(), blank.astype(bool), blank.copy(), n.copy(), vote)
 
 
-def _split(level: Nodes, opened: np.ndarray, decided: np.ndarray) -> tuple[Nodes, np.ndarray]:
+def split_level(level: Nodes, opened: np.ndarray, decided: np.ndarray) -> tuple[Nodes, np.ndarray]:
     """Enter the cuts of a level's open nodes, and return their children and which of those hold both classes."""
     _, _, gain, n, yes, _, _ = decided
     level.cover[opened], level.value[opened] = n, 2 * yes > n
@@ -196,5 +208,5 @@ def _split(level: Nodes, opened: np.ndarray, decided: np.ndarray) -> tuple[Nodes
     made, (column, slot, gain, n, yes, left_n, left_yes) = opened[gains], decided[:, gains]
     level.column[made], level.threshold[made], level.gain[made] = column, slot, gain
     n, yes = np.column_stack([left_n, n - left_n]).ravel(), np.column_stack([left_yes, yes - left_yes]).ravel()
-    children = _leaves(np.repeat(level.tree[made], 2), (2 * level.node_id[made, None] + [0, 1]).ravel(), n, yes)
+    children = leaf_nodes(np.repeat(level.tree[made], 2), (2 * level.node_id[made, None] + [0, 1]).ravel(), n, yes)
     return children, (yes > 0) & (yes < n)

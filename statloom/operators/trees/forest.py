@@ -3,37 +3,54 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from statloom.functions.literals import number_array
 from statloom.functions.numeric import all_finite, vector
 from statloom.functions.randomness import DEFAULT_SEED
+from statloom.operators.encoding import Design
 from statloom.operators.explain import Predict
-from statloom.operators.trees.bagging import POSITION, Bags, ForestSettings, grow_bagged_trees
-from statloom.operators.trees.ensemble import DEEPEST, Ensemble, Voters
-from statloom.plans.frames import small_frame, spread, task_count
+from statloom.operators.trees.bagging import POSITION, Bags, ForestSettings, grow_crowns
+from statloom.operators.trees.blocks import Bins
+from statloom.operators.trees.branches import TRAVELLERS, Branches, travellers
+from statloom.operators.trees.donors import Donors
+from statloom.operators.trees.ensemble import DEEPEST, NO_SPLIT, Ensemble, Voters
+from statloom.plans.frames import TooLargeError, small_frame, spread
+from statloom.plans.lineage import materialize
 from statloom.plans.partials import Partials, collect_arrays, from_lists, partial_arrays
 
-HAND_ROWS = 4_096
+GATHERED_NODES = 10_000_000
 _LABEL = "_bag_label"
 _IMPORTANCE = (
     "feature string, mean_decrease_gini double, mean_decrease_accuracy double, accuracy_std_error double,"
     " gini_place int, accuracy_place int, decrease_among_negatives double, decrease_among_positives double"
 )
 
+# For a batch, each tree with the values of the rows that it is to judge, and a whole number that tags each.
+Questions = Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray, np.ndarray]]]
+
 
 @dataclass(frozen=True)
 class Forest:
-    """Fitted trees that each vote 0 or 1, with the numbered ``training`` rows that their ``bags`` refer to."""
+    """Fitted trees that each vote 0 or 1, with the numbered ``training`` rows that their ``bags`` refer to.
+
+    ``ensemble`` has the first ``CROWN_DEPTH`` levels. Where trees go deeper, a leaf has NaN for a value, and the rest
+    lies in ``branches``, on the executors.
+    """
 
     ensemble: Ensemble
+    bins: Bins
     bags: Bags
     training: DataFrame
+    branches: Branches | None = None
 
     @classmethod
     def fit(
@@ -50,100 +67,191 @@ class Forest:
     ) -> Forest:
         """Fit on the labelled rows with finite features, trying ``tries`` per split (default: the square root).
 
-        Without ``max_depth``, trees grow until no tried feature splits a leaf, and the model grows with the rows.
+        Without ``max_depth``, trees grow until no tried feature splits a leaf or a node's id would outgrow 64 bits.
         """
-        settings = ForestSettings(n_trees, min(max_depth or DEEPEST, DEEPEST), tries or math.isqrt(len(features)), bins)
+        if max_depth is not None and max_depth < 1:
+            raise ValueError("max_depth must be at least 1, or None")
+        depth = DEEPEST if max_depth is None else min(max_depth, DEEPEST)
+        settings = ForestSettings(n_trees, depth, tries or math.isqrt(len(features)), bins)
         usable = df.where(actual.isNotNull() & all_finite(features)).withColumn(_LABEL, actual)
         bags, training = Bags.number(usable, key, seed)
-        return cls(grow_bagged_trees(training, features, F.col(_LABEL), bags, settings), bags, training)
+        binned = Bins.fit(training, Design(tuple(features)), bags.n_rows, bins)
+        crowns = grow_crowns(training, binned, F.col(_LABEL), bags, settings)
+        if not np.isnan(crowns.nodes.value).any():
+            return cls(crowns, binned, bags, training)
+
+        def bagged(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            values, labels = from_lists(batch["values"], len(features)), batch[_LABEL].to_numpy(zero_copy_only=False)
+            for tree in range(n_trees):
+                copies = bags.copies(tree, batch[POSITION].to_numpy()).astype(np.int64)
+                yield tree, values[copies > 0], (2 * copies + labels)[copies > 0]
+
+        rows = _at_exits(training.select(POSITION, _LABEL, vector(features).alias("values")), crowns, binned, bagged)
+        return cls(crowns, binned, bags, training, Branches.grow(rows, binned.starts, settings, seed))
+
+    def table(self) -> DataFrame:
+        """One row per node. Splits have a ``feature``; leaves have their vote as ``value``."""
+        crowns = self.ensemble.table(self.training.sparkSession)
+        if not self.branches:
+            return crowns
+        rule = {
+            "feature": F.get(F.lit(list(self.bins.design.measures)), "column"),
+            "threshold": number_array(self.bins.upper_edges)[F.col("threshold").cast("int")],
+            "missing_right": F.col("missing_right"),
+            "gain": F.col("gain"),
+        }
+        is_split = F.col("column") != NO_SPLIT
+        fields = {name: F.when(is_split, field) for name, field in rule.items()}
+        lower = self.branches.nodes.withColumns({**fields, "value": F.when(~is_split, F.col("value"))})
+        return crowns.union(lower.select(crowns.columns)).where("NOT isnan(value)")
 
     @property
     def predict(self) -> Predict:
-        """The share of all trees that vote 1, as a function of an array of features."""
-        voters = self.ensemble.voters
+        """The share of all trees that vote 1, as a function of an array of features.
+
+        The function holds all nodes, so a forest of more than ``GATHERED_NODES`` is refused. Use :meth:`with_votes`.
+        """
+        if self.branches and self.branches.nodes.count() > GATHERED_NODES:
+            raise TooLargeError(f"more than {GATHERED_NODES:,} nodes; set a max_depth")
+        voters = (Ensemble.from_table(self.table(), self.bins.design) if self.branches else self.ensemble).voters
         return lambda values: voters.total(values) / max(voters.n_trees, 1)
 
     def with_votes(self, df: DataFrame) -> DataFrame:
         """Add the ``n_votes`` of all trees, the ``positive_votes`` and their ``vote_share``. Missing values go left."""
-        voters, names = self.ensemble.voters, self.ensemble.design.measures
+        voters, names = self._crown_voters, self.bins.design.measures
 
         @F.arrow_udf("int")
         def count_votes(features: pa.Array) -> pa.Array:
             return pa.array(voters.total(from_lists(features, len(names))).astype(np.int32))
 
         votes = {"n_votes": F.lit(voters.n_trees), "positive_votes": count_votes(vector(names))}
-        return _with_share(spread(df, df.count()).withColumns(votes))
+        voted = spread(df, df.count()).withColumns(votes)
+        if self.branches:
+            numbered = materialize(voted.withColumn("_row_no", F.monotonically_increasing_id()))
+            voted = self._with_branch_votes(numbered, "_row_no", lambda tree, numbers: slice(None)).drop("_row_no")
+        return _with_share(voted)
 
     def out_of_bag_votes(self) -> DataFrame:
         """:meth:`with_votes` for the training rows, with only those trees voting whose bag lacks the row."""
-        voters, names, bags = self.ensemble.voters, self.ensemble.design.measures, self.bags
+        voters, names, bags = self._crown_voters, self.bins.design.measures, self.bags
 
         @F.arrow_udf("n_votes int, positive_votes int")
         def count_votes(features: pa.Array, positions: pa.Array) -> pa.Array:
             values, votes = from_lists(features, len(names)), np.zeros((2, len(features)), np.int32)
             for tree in range(voters.n_trees):
-                rows = np.flatnonzero(bags.copies(tree, positions.to_numpy()) == 0)
+                rows = bags.lacking(tree, positions.to_numpy())
                 votes[0, rows] += 1
                 votes[1, rows] += voters.output(tree, values[rows], has_missing=False) > 0
             return pa.StructArray.from_arrays(list(votes), ["n_votes", "positive_votes"])
 
         # No later filter may be moved ahead of the count, which needs consecutive positions.
         counted = self.training.withColumn("_votes", count_votes.asNondeterministic()(vector(names), POSITION))
-        return _with_share(counted.select("*", "_votes.*").drop("_votes", POSITION, _LABEL))
+        voted = counted.select("*", "_votes.*")
+        if self.branches:
+            voted = self._with_branch_votes(voted, POSITION, bags.lacking)
+        return _with_share(voted.drop("_votes", POSITION, _LABEL))
 
     def importance(self) -> DataFrame:
         """Per feature, the mean decrease over the trees in Gini impurity and in out-of-bag accuracy, also by class.
 
-        Every tree shuffles every feature afresh among its own out-of-bag rows, within random hands of
-        ``HAND_ROWS`` training rows.
+        Every tree shuffles every feature afresh among all its own out-of-bag rows.
         """
-        names, counts, rows = self.ensemble.design.measures, self._accuracy_counts(), []
-        if counts.any():
+        names, rows = self.bins.design.measures, []
+        if self.bags.n_rows and (counts := self._accuracy_counts()).any():
             drops, *by_class = map(_accuracy_drops, (counts.sum(axis=1), counts[:, 0], counts[:, 1]))
-            gini = self.ensemble.per_column(self.ensemble.nodes.gain) / len(counts)
+            gini = self._gains() / len(counts)
             places = (np.argsort(np.argsort(-figure, kind="stable")) + 1 for figure in (gini, drops.mean(axis=0)))
             error, class_means = drops.std(axis=0) / math.sqrt(len(drops)), (part.mean(axis=0) for part in by_class)
             rows = zip(names, gini, drops.mean(axis=0), error, *places, *class_means)
         return small_frame(self.training.sparkSession, rows, _IMPORTANCE)
 
+    @cached_property
+    def _crown_voters(self) -> Voters:
+        """The crowns with every exit voting 0, so that only positive votes have to come back from the branches."""
+        return self.ensemble.voters._replace(value=np.nan_to_num(self.ensemble.nodes.value))
+
+    def _with_branch_votes(self, voted: DataFrame, number: str, judged: Callable) -> DataFrame:
+        """Complete the ``positive_votes`` of numbered rows. ``judged`` picks a tree's rows by their numbers."""
+        names, n_trees = self.bins.design.measures, self.ensemble.voters.n_trees
+
+        def questions(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            values, numbers = from_lists(batch["values"], len(names)), batch[number].to_numpy()
+            for tree in range(n_trees):
+                rows = judged(tree, numbers)
+                yield tree, values[rows], numbers[rows]
+
+        positives = self._branch_positives(voted.select(number, vector(names).alias("values")), questions)
+        more = positives.groupBy(F.col("tag").alias(number)).agg(F.count("*").cast("int").alias("_more"))
+        total = F.expr("positive_votes + coalesce(_more, 0)")
+        return voted.join(more, number, "left").withColumn("positive_votes", total).drop("_more")
+
+    def _branch_positives(self, df: DataFrame, questions: Questions) -> DataFrame:
+        return self.branches.positive_votes(_at_exits(df, self.ensemble, self.bins, questions))
+
+    def _gains(self) -> np.ndarray:
+        gains = self.ensemble.per_column(self.ensemble.nodes.gain)
+        if self.branches:
+            for column, gain in self.branches.nodes.where("gain > 0").groupBy("column").sum("gain").collect():
+                gains[column] += gain
+        return gains
+
     def _accuracy_counts(self) -> np.ndarray:
         """Per tree and class: its out-of-bag rows, those it gets right, and the same with each feature shuffled."""
-        voters, names, bags = self.ensemble.voters, self.ensemble.design.measures, self.bags
+        voters, p = self._crown_voters, len(self.bins.edges)
+        donors = Donors(self.bins, self.bags, voters.n_trees)
+        hands = donors.hands(self.training, F.col(_LABEL))
 
         def summarize(batch: pa.RecordBatch) -> Partials:
-            for hand in batch["hand"]:
-                positions, labels, features = hand.values.flatten()
-                positions, labels, values = positions.to_numpy(), labels.to_numpy(), from_lists(features, len(names))
-                generator = np.random.default_rng([bags.seed, positions[0]])
-                counts = np.zeros((voters.n_trees, 2, len(names) + 2))
-                for tree in range(voters.n_trees):
-                    rows = np.flatnonzero(bags.copies(tree, positions) == 0)
-                    own = values[rows]
-                    counts[tree] = _correct_votes(voters, tree, own, generator.permuted(own, axis=0), labels[rows])
-                yield (0,), counts
-
-        tasks = task_count(self.training.sparkSession, math.ceil(bags.n_rows / HAND_ROWS), least_rows=1, most_rows=100)
-        member = F.struct(POSITION, F.col(_LABEL).cast("int"), vector(names))
-        members = self.training.select(F.expr(f"{POSITION} div {HAND_ROWS} AS hand_no"), member.alias("member"))
-        dealt = members.withColumn("task", (F.col("hand_no") % tasks).cast("int")).repartitionById(tasks, "task")
-        hands = dealt.groupBy("task", "hand_no").agg(F.sort_array(F.collect_list("member")).alias("hand"))
-        return collect_arrays(partial_arrays(hands, summarize), copies=tasks).get((0,), np.zeros(0))
+            return (((tree,), _vote_counts(voters, tree, *rows)) for tree, *rows in donors.shuffles(batch))
+
+        def questions(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            """A tag is the place among a tree's counts that a positive vote adds to or, if negative, takes from."""
+            for tree, labels, own, donated in donors.shuffles(batch):
+                (row, feature, changed), places = _changes(own, donated), labels.astype(np.int64) * (p + 2) + 1
+                gains = places[row] + feature + 1
+                yield tree, np.vstack([own, changed, own[row]]), np.concatenate([places, gains, -gains])
+
+        by_tree = collect_arrays(partial_arrays(hands, summarize))
+        counts = np.array([by_tree[tree,] for tree in range(voters.n_trees)])
+        if self.branches:
+            for tree, tag, n_votes in self._branch_positives(hands, questions).groupBy("tree", "tag").count().collect():
+                counts[tree].flat[abs(tag)] += np.sign(tag) * n_votes
+        counts[:, :, 2:] += counts[:, :, 1:2]
+        counts[:, 0, 1:] = counts[:, 0, :1] - counts[:, 0, 1:]
+        return counts
+
+
+def _at_exits(df: DataFrame, crowns: Ensemble, bins: Bins, questions: Questions) -> DataFrame:
+    """``TRAVELLERS`` for the questions that the crowns leave open."""
+    voters, node_ids = crowns.voters, crowns.nodes.node_id
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree, values, tags in (question for batch in batches for question in questions(batch)):
+            leaves = voters.leaves(tree, values, has_missing=False)
+            if len(rows := np.flatnonzero(np.isnan(voters.value[leaves]))):
+                yield travellers(tree, node_ids[leaves[rows]], tags[rows], bins.measure_slots(values[rows]))
+
+    return df.mapInArrow(route, from_arrow_schema(TRAVELLERS))
 
 
 def _with_share(voted: DataFrame) -> DataFrame:
     return voted.withColumn("vote_share", F.try_divide("positive_votes", "n_votes"))
 
 
-def _correct_votes(voters: Voters, tree: int, own: np.ndarray, donated: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Per class: the rows, those a tree gets right, and the same with each feature in turn taken from ``donated``."""
-    correct, p = voters.output(tree, own, has_missing=False) == labels, own.shape[1]
+def _changes(own: np.ndarray, donated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row and feature whose donated value differs from its own, and the row with that value."""
     row, feature = np.nonzero(own != donated)
     changed = own.take(row, axis=0)
     changed[np.arange(len(row)), feature] = donated[row, feature]
-    gained = (voters.output(tree, changed, has_missing=False) == labels[row]).astype(int) - correct[row]
-    n_correct = np.bincount(labels, correct, 2)[:, None]
-    n_gained = np.bincount(labels[row] * p + feature, gained, 2 * p)
-    return np.column_stack([np.bincount(labels, minlength=2), n_correct, n_correct + n_gained.reshape(2, p)])
+    return row, feature, changed
+
+
+def _vote_counts(voters: Voters, tree: int, labels: np.ndarray, own: np.ndarray, donated: np.ndarray) -> np.ndarray:
+    """Per class: the rows, a tree's positive votes, and how many it gains with each feature taken from ``donated``."""
+    (row, feature, changed), p = _changes(own, donated), own.shape[1]
+    votes = voters.output(tree, own, has_missing=False)
+    gained = np.bincount(labels[row] * p + feature, voters.output(tree, changed, has_missing=False) - votes[row], 2 * p)
+    return np.column_stack([np.bincount(labels, minlength=2), np.bincount(labels, votes, 2), gained.reshape(2, p)])
 
 
 def _accuracy_drops(counts: np.ndarray) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 Key = tuple[int, ...]
 Partials = Iterable[tuple[Key, np.ndarray]]
 Summarize = Callable[[pa.RecordBatch], Partials]
+SummarizePartition = Callable[[Iterator[pa.RecordBatch]], Partials]
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 PARTIALS = "key array<bigint>, shape array<bigint>, cells binary"
@@ -60,11 +61,12 @@ def rows_by_group(groups: np.ndarray, rows: np.ndarray | None = None) -> dict[in
 
 def partial_arrays(df: DataFrame, summarize: Summarize, merge: Merge = np.add) -> DataFrame:
     """The map side of an aggregate: what ``summarize`` yields for each batch, merged per task and key."""
+    return partition_arrays(df, lambda batches: chain.from_iterable(map(summarize, batches)), merge)
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode(_merged(chain.from_iterable(map(summarize, batches)), merge, BUFFER_BYTES))
 
-    return df.mapInArrow(fold, PARTIALS)
+def partition_arrays(df: DataFrame, summarize: SummarizePartition, merge: Merge = np.add) -> DataFrame:
+    """:func:`partial_arrays` for a function that goes through all batches of a partition."""
+    return df.mapInArrow(lambda batches: _encode(_merged(summarize(batches), merge, BUFFER_BYTES)), PARTIALS)
 
 
 def collect_arrays(partials: DataFrame, merge: Merge = np.add, copies: int | None = None) -> dict[Key, np.ndarray]:
@@ -103,7 +105,12 @@ def finish_arrays(
 
 
 def collect_decisions(
-    df: DataFrame, summarize: Summarize, decide: Callable[[Key, np.ndarray], Partials], n_keys: int, copies: int
+    df: DataFrame,
+    summarize: SummarizePartition,
+    decide: Callable[[Key, np.ndarray], Partials],
+    n_keys: int,
+    copies: int,
+    merge: Merge = np.add,
 ) -> dict[Key, np.ndarray]:
     """Sum large arrays per key, such as histograms, and collect only what ``decide`` makes of each sum.
 
@@ -115,17 +122,17 @@ def collect_decisions(
         return dict(decision for total in totals.items() for decision in decide(*total))
 
     def decide_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode(map(decide_all, _merged(chain.from_iterable(map(summarize, batches)), np.add, math.inf)))
+        return _encode(map(decide_all, _merged(summarize(batches), merge, math.inf)))
 
     def decide_shuffled(key: Key, total: np.ndarray) -> Iterator[pa.RecordBatch]:
         return _encode([decide_all({key: total})])
 
     if n_keys * copies <= COLLECTED_COPIES:
-        return decide_all(collect_arrays(partial_arrays(df, summarize), copies=copies))
+        return decide_all(collect_arrays(partition_arrays(df, summarize, merge), merge, copies))
     if copies == 1:
         return collect_arrays(df.mapInArrow(decide_in_place, PARTIALS), copies=1)
     tasks = min(n_keys, df.sparkSession.sparkContext.defaultParallelism)
-    decisions = finish_arrays(partial_arrays(df, summarize), decide_shuffled, PARTIALS, np.add, tasks, copies)
+    decisions = finish_arrays(partition_arrays(df, summarize, merge), decide_shuffled, PARTIALS, merge, tasks, copies)
     return collect_arrays(decisions, copies=1)
 
 

@@ -71,7 +71,7 @@ def commute_forest_votes(
     forest = fit_forest(trips.where(has_mode()), n_trees, max_depth, seed)
     voted = as_car_votes(forest.out_of_bag_votes().unionByName(forest.with_votes(trips.where(~has_mode()))))
     votes = out.write("votes", voted.select(KEY, LABEL, "n_votes", "car_votes", "p_car", "predicted"))
-    out.write_all(trees=forest.ensemble.table(spark), out_of_bag=mode_confusion(votes))
+    out.write_all(trees=forest.table(), out_of_bag=mode_confusion(votes))
     return votes
 
 
@@ -100,7 +100,7 @@ def commute_shapley(
     trips = complete_trips(spark, data_dir)
     training, cases = trips.where(has_mode()), trips.where(~has_mode())
     forest = fit_forest(training, n_trees, max_depth, seed)
-    Output(spark, "commute_shapley", out_dir).write("trees", forest.ensemble.table(spark))
+    Output(spark, "commute_shapley", out_dir).write("trees", forest.table())
     values = sampled_shapley(cases, training, KEY, FEATURES, forest.predict, seed=seed)
     return values.join(long_numbers(cases, FEATURES, [KEY], "feature"), [KEY, "feature"]).select(
         KEY,

@@ -42,8 +42,9 @@ def test_any_number_of_strata_is_split_as_a_few_are(spark):
     assert trains.to_dict() == {shop: 4 if shop < 3 else 3 for shop in range(500)}
 
 
-@pytest.mark.parametrize("block_values", [4_000, 600])
-def test_every_replicate_is_a_fresh_shuffle_of_all_rows(spark, monkeypatch, block_values):
+@pytest.mark.parametrize(("block_values", "tile_values"), [(4_000, 4_000), (600, 2_000), (600, 1_999)])
+def test_every_replicate_is_a_fresh_shuffle_of_all_rows(spark, monkeypatch, block_values, tile_values):
+    monkeypatch.setattr(shuffling, "TILE_VALUES", tile_values)
     monkeypatch.setattr(shuffling, "BLOCK_VALUES", block_values)
     monkeypatch.setattr(shuffling, "MOVED_VALUES", 600_000)
     rows = spark.range(1_000).selectExpr("id", "double(id < 300) AS a", "double(id < 400) AS b")
@@ -54,6 +55,22 @@ def test_every_replicate_is_a_fresh_shuffle_of_all_rows(spark, monkeypatch, bloc
     assert all(abs(np.corrcoef(overlaps[lag:], overlaps[:-lag])[0, 1]) < 0.15 for lag in (1, 2, 300))
 
 
+def test_tiles_replay_one_and_the_same_shuffle_and_are_sent_once(spark, monkeypatch):
+    monkeypatch.setattr(shuffling, "BLOCK_VALUES", 700)
+    monkeypatch.setattr(shuffling, "TILE_VALUES", 2_000)
+    sent, fold = [], shuffling.partition_arrays
+    monkeypatch.setattr(shuffling, "partition_arrays", lambda df, replay: sent.append(df.count()) or fold(df, replay))
+    values = np.random.default_rng(2).normal(size=(5, 500))
+    df = to_spark(spark, {"id": range(500), **dict(zip("abcde", values))})
+    for replicates in (20, 200):
+        found = shuffling.shuffled_products(df, ["id"], "abcde", np.zeros(5), replicates, seed=1)
+        for replicate, products in enumerate(found):
+            bands = zip(np.array_split(values, 3), (np.random.default_rng([1, replicate, at]) for at in range(3)))
+            shuffled = np.vstack([generator.permuted(band, axis=1) for band, generator in bands])
+            np.testing.assert_allclose(products, shuffled @ shuffled.T / 500)
+    assert sent[0] == sent[1]
+
+
 def test_blocks_agree_on_a_deal_that_changes_with_the_replicate():
     sizes = np.array([300, 300, 300, 100])
     first, second = ([shuffling._dealt_counts([1, number], 2, sizes, block) for block in range(4)] for number in (0, 1))

@@ -7,13 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators.encoding import Design
-from statloom.operators.trees import cart, pruning, shap, tuning
+from statloom.operators.trees import bagging, binned_rows, boosting, branches, cart, donors, pruning, shap, tuning
 from statloom.operators.trees.bagging import POSITION
+from statloom.operators.trees.binned_rows import BinnedRows, Cuts, add_sums, cells_of
 from statloom.operators.trees.blocks import Bins, Block
 from statloom.operators.trees.boosted import BoostedModel, cross_validate
 from statloom.operators.trees.boosting import boost
+from statloom.operators.trees.ensemble import Ensemble
 from statloom.operators.trees.forest import Forest
-from statloom.operators.trees.gradients import BoostSettings, Cuts, GradientPass, Progress, Sampling, derivative_grid
+from statloom.operators.trees.gradients import BoostSettings, Sampling, derivative_grid
 from statloom.operators.trees.tree import Features, at_root
 from tests.support import plain_models as plain
 from tests.support.plain_trees import columns_of, exact_shapley, gini_tree, goes_right, stored_trees, tree_output
@@ -60,7 +62,7 @@ def members_of(tree, design):
 
 def test_large_nodes_are_split_exactly_like_small_ones(spark, rows, monkeypatch, request):
     dealt = tuning.with_fold_trees(to_spark(spark, rows), [F.col("fold")], 2)
-    start = at_root(dealt, FEATURES, F.col("yes"), F.col("tree"), F.col("held"))
+    start = at_root(dealt, FEATURES, F.col("yes"), F.col("trees"), F.col("held"))
     within_tasks = to_pandas(cart.grow_trees(start, FEATURES).nodes().drop("right_levels"))
     monkeypatch.setattr(cart, "MOST_TASK_ROWS", 500)
     request.getfixturevalue("as_if_large")
@@ -91,12 +93,16 @@ def test_pruning_carries_links_across_bands(spark, rows, monkeypatch):
         assert set(kept) == {node.node_id for node in tree.at(cp).walk() if node.children}
 
 
-def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows):
+@pytest.mark.parametrize("crown_depth", [10, 1])
+def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows, monkeypatch, crown_depth):
+    monkeypatch.setattr(bagging, "CROWN_DEPTH", crown_depth)
+    monkeypatch.setattr(branches, "BRANCH_ROWS", 420)
+    monkeypatch.setattr(branches, "ROUTED_ROWS", 2_000)
     df = to_spark(spark, rows)
     forest = Forest.fit(df, "id", MEASURES, F.col("yes"), n_trees=5, max_depth=4, tries=3)
     positions = to_pandas(forest.training).sort_values("id")[POSITION]
     out_of_bag = np.zeros((2, len(rows)))
-    for number, tree in enumerate(stored_trees(to_pandas(forest.ensemble.table(spark)))):
+    for number, tree in enumerate(stored_trees(to_pandas(forest.table()))):
         copies = forest.bags.copies(number, np.arange(len(rows)))[positions]
         assert tree[1].cover == len(rows)
         out_of_bag += (copies == 0) * np.array([np.ones(len(rows)), tree_output(tree, rows)])
@@ -122,18 +128,37 @@ def test_forest_nodes_hold_their_bootstrap_rows_and_best_cuts(spark, rows):
     np.testing.assert_allclose(by_class @ [1 - rows.yes.mean(), rows.yes.mean()], drops, atol=0.005)
 
 
-def test_each_tree_shuffles_among_its_own_out_of_bag_rows(spark):
+@pytest.mark.parametrize("hand_rows", [4_096, 1])
+def test_each_tree_shuffles_among_all_its_own_out_of_bag_rows(spark, monkeypatch, hand_rows):
+    monkeypatch.setattr(donors, "LEAST_HAND_ROWS", hand_rows)
     # All trees make the same perfect split. Shuffling among a tree's own rows then spoils as many of either class.
     df = spark.range(400).selectExpr("id", "id % 2 AS x")
     counts = Forest.fit(df, "id", ["x"], F.col("x") == 1, n_trees=40)._accuracy_counts()
     spoiled = counts[:, :, 1] - counts[:, :, 2]
     assert (spoiled[:, 0] == spoiled[:, 1]).all() and spoiled.min() > 0
+    # In hands of a single row, every change is a value that came from another hand.
+    assert spoiled.sum() / counts[:, :, 0].sum() == pytest.approx(0.5, abs=0.03)
+
+
+def test_branches_vote_like_the_same_trees_held_as_arrays(spark, rows, monkeypatch):
+    monkeypatch.setattr(bagging, "CROWN_DEPTH", 2)
+    forest = Forest.fit(to_spark(spark, rows), "id", MEASURES, F.col("yes"), n_trees=6, max_depth=None)
+    gathered = replace(forest, ensemble=Ensemble.from_table(forest.table(), forest.bins.design), branches=None)
+    assert len(forest.ensemble.nodes.tree) <= 6 * 7 and len(gathered.ensemble.nodes.tree) > 1_000
+    new = to_spark(spark, rows.assign(a=rows.a.mask(rows.id % 7 == 0) + 0.04))
+    assert_same(to_pandas(forest.with_votes(new)), to_pandas(gathered.with_votes(new)), "id")
+    np.testing.assert_array_equal(forest._accuracy_counts(), gathered._accuracy_counts())
+    np.testing.assert_allclose(forest._gains(), gathered._gains())
+    np.testing.assert_array_equal(*(model.predict(rows[MEASURES].to_numpy()) for model in (forest, gathered)))
+    with pytest.raises(ValueError):
+        Forest.fit(new, "id", MEASURES, F.col("yes"), max_depth=0)
 
 
 def test_five_hundred_deep_trees_are_grown_until_their_leaves_are_pure(spark):
     df = spark.range(240).selectExpr("id", "id % 30 AS x", "id div 30 AS y", "(id + id div 30) % 2 = 0 AS yes")
     forest = Forest.fit(df, "id", ["x", "y"], F.col("yes"), n_trees=500, max_depth=None, tries=2)
-    assert forest.ensemble.voters.depths.max() >= 20 and len(forest.ensemble.nodes.tree) < 500 * 480
+    deepest_id, n_nodes = forest.table().agg(F.max("node_id"), F.count("*")).first()
+    assert deepest_id >= 2**20 and n_nodes < 500 * 480 and forest.ensemble.voters.depths.max() == bagging.CROWN_DEPTH
     assert forest.with_votes(df).where("(vote_share > 0.5) != yes").isEmpty()
 
 
@@ -194,8 +219,21 @@ def test_models_fitted_together_equal_those_fitted_alone_in_any_partitioning(spa
     assert list(areas[areas.fold == 1].sort_values("setting_no").auc) == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("n_rows", [1, 3_001])
-def test_histograms_of_sparse_columns_and_deep_trees_equal_plain_sums(n_rows):
+def test_sums_from_many_blocks_and_shards_give_the_same_models(spark, gappy, monkeypatch):
+    df = to_spark(spark, gappy)
+    design, sets = Design.fit(df, MEASURES, ["color"]), [F.col("fold") == 1, F.lit(False), F.lit(True)]
+    grid = [BoostSettings(6, 3, 0.3, min_gain) for min_gain in (0, 3, 30)]
+    expected = boost(df, "id", design, F.col("yes"), grid, sets)
+    monkeypatch.setattr(boosting, "ROWS_PER_SHARD", 400)
+    monkeypatch.setattr(boosting, "TREES_PER_REFRESH", 1)
+    sharded = boost(df, "id", design, F.col("yes"), grid, sets)
+    for found, wanted in zip(sum(sharded, []), sum(expected, []), strict=True):
+        np.testing.assert_array_equal(found.nodes, wanted.nodes)
+
+
+@pytest.mark.parametrize(("n_rows", "table_slots"), [(1, 128), (7_001, 128), (3_001, 4)])
+def test_histograms_of_sparse_columns_and_deep_trees_equal_plain_sums(monkeypatch, n_rows, table_slots):
+    monkeypatch.setattr(binned_rows, "TABLE_SLOTS", table_slots)
     generator = np.random.default_rng(3)
     bins = Bins(Design(["even", "sparse", "drifting", "constant"], []), (np.arange(6.0),) * 4)
     codes = generator.integers(0, 8, (4, n_rows)) * (generator.random((4, n_rows)) < [[1], [0.1], [1], [0]])
@@ -204,19 +242,22 @@ def test_histograms_of_sparse_columns_and_deep_trees_equal_plain_sums(n_rows):
     labels = generator.integers(0, 2, n_rows, np.uint8)
     growing = {depth: generator.integers(0, len(cuts.start), (1, 1 << depth), np.int32) for depth in (9, 4, 2, 1, 0)}
 
-    work = GradientPass(cuts, [BoostSettings()], [Progress([], growing)], np.array([[0]]), [1], [0.25], {}, [], 1, 1)
-    ((_, found),) = work.histograms(Block(0, slots, labels, labels.astype(np.uint64), labels[None] < 2).pack())
+    block = BinnedRows(Block(0, slots, labels, labels.astype(np.uint64)), cuts, row_share=1)
+    halfway = {depth: block.descend([], chosen[: 1 << depth // 2]) for depth, (chosen,) in growing.items()}
+    positions = {depth: block.descend(halfway[depth], chosen) for depth, (chosen,) in growing.items()}
+    cells, found = cells_of(add_sums(*(block.sums(positions, part) for part in (2 + 0j - 4 * labels, 0 * labels + 1j))))
 
     expected = []
     for depth, (chosen,) in growing.items():
         node, sums = np.ones(n_rows, int), np.zeros((len(chosen), bins.starts[-1]), complex)
         for _ in range(depth):
             cut = chosen[node]
-            past_start = slots[cuts.source[cut], np.arange(n_rows)].astype(int) - cuts.start[cut]
+            past_start = slots[cuts.column[cut], np.arange(n_rows)].astype(int) - cuts.start[cut]
             node = 2 * node + ((past_start >= 0) & (past_start < cuts.length[cut]))
         np.add.at(sums, (node - len(chosen), slots), np.tile(2.0 - 4 * labels + 1j, (len(slots), 1)))
         expected.append(sums)
-    assert (found.view(complex) == np.vstack(expected)).all()
+    assert cells.tolist() == np.flatnonzero(np.vstack(expected)).tolist()
+    assert (found == np.vstack(expected).take(cells)).all()
 
 
 def test_ignoring_a_measure_equals_leaving_it_out_of_the_design(spark, rows):
