@@ -3,16 +3,16 @@
 Rows with the same features are interchangeable for this model, so they are first counted per pattern.
 Drawing rows with replacement is then a multinomial draw over the patterns, and shuffling labels a
 hypergeometric one. Both are exact, and after the one pass that counts patterns their cost does not
-depend on the number of rows. Tasks work on a bucket of patterns and a batch of fits at a time, and the
-fitted tables stay on the executors, so neither many patterns nor many levels fill any one place.
+depend on the number of rows. Tasks work on a bucket of patterns and a batch of fits at a time. Levels are
+numbered and counted on the executors, in shards, and a bucket gets back only the counts of its own levels.
+So neither many patterns nor many levels fill any one place.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from statloom.functions.literals import quoted
 from statloom.functions.randomness import DEFAULT_SEED
 from statloom.operators.curves import area_under_roc, class_sums
-from statloom.operators.encoding import Design
 from statloom.operators.metrics import with_rates
 from statloom.operators.resampling import (
     REPLICATES,
@@ -32,13 +31,16 @@ from statloom.operators.resampling import (
 )
 from statloom.operators.reshape import long_levels
 from statloom.plans.frames import small_frame, task_count
+from statloom.plans.joins import Lookup, tiled_join
 from statloom.plans.lineage import materialize
-from statloom.plans.partials import Key, Partials, finish_arrays, partial_arrays
+from statloom.plans.ordering import number_rows
+from statloom.plans.partials import Key, Partials, finish_arrays, from_lists, partial_arrays, rows_by_group, to_lists
 
 PATTERNS_PER_BUCKET, BUCKETS_PER_TASK = 20_000, 16
-CELLS_PER_BATCH = 1_000_000
+SLOTS_PER_SHARD, CELLS_PER_BATCH = 16_384, 1_000_000
 
 _CLASS_COUNTS = ("_yes", "_no", "positives", "negatives")
+_BUCKETS = "bucket int, slots array<bigint>, cells binary"
 _SCORES = "kind string, replicate int, n_train bigint, n_test bigint, n_positive bigint, auc double, kappa double"
 
 
@@ -68,23 +70,24 @@ def refit_scores(
     n_patterns = patterns.count()
     sizes = np.zeros((n_patterns // PATTERNS_PER_BUCKET + 1, 2), np.int64)
     own_bucket = F.pmod(F.hash(*map(quoted, features)), F.lit(len(sizes)))
-    buckets = patterns.withColumn("_bucket", own_bucket).groupBy("_bucket")
-    for bucket, yes, no in buckets.sum("_yes", "_no").collect():
+    for bucket, yes, no in patterns.groupBy(own_bucket).sum("_yes", "_no").collect():
         sizes[bucket] = yes, no
     if not sizes.any():
         return small_frame(spark, [], _SCORES)
-    design = _all_levels(patterns.where("_yes + _no > 0"), features)
-    starts, n_fits = np.cumsum([0, *(len(levels) + 1 for _, levels in design.dummies)]), 2 * replicates + 1
-    n_batches = task_count(spark, n_fits, least_rows=20, most_rows=max(CELLS_PER_BATCH // starts[-1], 1))
+    coded, starts = _with_slots(patterns, features)
+    most_slots, n_fits = min(starts[-1], PATTERNS_PER_BUCKET * len(features)), 2 * replicates + 1
+    n_batches = task_count(spark, n_fits, least_rows=20, most_rows=max(CELLS_PER_BATCH // most_slots, 1))
+    refits = _Refits(sizes, starts, replicates, n_batches, laplace, seed)
 
     def pack(bucket: pa.Table) -> pa.Table:
-        (rows,) = bucket.sort_by([(name, "ascending") for name in features]).combine_chunks().to_batches()
-        slots = design.level_codes(rows) + starts[:-1, None]
-        cells = np.vstack([*(rows[name].to_numpy() for name in _CLASS_COUNTS), slots])
-        return pa.table({"bucket": rows["_bucket"][:1], "cells": [cells.tobytes()]})
-
-    packed = materialize(buckets.applyInArrow(pack, "bucket int, cells binary"))
-    fits, counts = _fit_and_score(packed, _Refits(sizes, starts, replicates, n_batches, laplace, seed))
+        rows = bucket.sort_by([(name, "ascending") for name in features])
+        own = from_lists(rows["_slots"], len(features)).T
+        slots = np.union1d(own, [*(starts[1:] - 1), starts[-1]])
+        cells = np.vstack([*(rows[name].to_numpy() for name in _CLASS_COUNTS), slots.searchsorted(own)])
+        return pa.table({"bucket": rows["_bucket"][:1], "slots": [slots], "cells": [cells.tobytes()]})
+
+    packed = coded.withColumn("_bucket", own_bucket).groupBy("_bucket").applyInArrow(pack, _BUCKETS)
+    fits, counts = _fit_and_score(materialize(packed), refits)
     predicted = F.col("threshold") >= math.log(cutoff / (1 - cutoff))
     cells = {"tp": (predicted, "positives"), "fp": (predicted, "negatives")}
     cells |= {"fn": (~predicted, "positives"), "tn": (~predicted, "negatives")}
@@ -126,7 +129,7 @@ class _Refits:
     """The observed fit 0, the bootstrap fits and the permutation fits, dealt in turn to ``n_batches`` batches.
 
     ``sizes`` has each bucket's positive and negative training rows. From ``starts`` on, each feature has a slot
-    per level and a last one, without evidence, for all other values.
+    per level and a last one, without evidence, for all other values. One more slot, after those, counts all rows.
     """
 
     sizes: np.ndarray
@@ -137,49 +140,44 @@ class _Refits:
     seed: int
 
     def tables(self, work: pa.RecordBatch) -> Partials:
-        """What each bucket adds to a batch's counts by fit, class and slot."""
-        for batch, bucket, cells in zip(work["batch"].to_pylist(), work["bucket"].to_pylist(), work["cells"]):
-            counts, _, slots = self._unpack(cells)
-            resamples = (self._resample(fit, bucket, counts) for fit in self._fits(batch))
-            tables = [
-                [np.bincount(slots.ravel(), np.tile(side, len(slots)), self.starts[-1]) for side in resample]
-                for resample in resamples
-            ]
-            yield (batch,), np.array(tables)
-
-    def models(self, key: Key, tables: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """A batch's fits as one row. Its ``cells`` hold each fit's evidence per slot, followed by its prior."""
-        logs, classes = np.zeros_like(tables), tables[:, :, : self.starts[1]].sum(axis=2)
-        with np.errstate(divide="ignore"):
-            for start, stop in pairwise(self.starts):
-                smoothed = tables[:, :, start : stop - 1] + self.laplace
-                logs[:, :, start : stop - 1] = np.log(smoothed / smoothed.sum(axis=2, keepdims=True))
-            logs = np.dstack([logs, np.log(classes)])
-        n_positive = [classes[:, 0].astype(np.int64)]
-        cells = [(logs[:, 0] - logs[:, 1]).tobytes()]
-        yield pa.record_batch({"batch": np.int32(key), "n_positive": n_positive, "cells": cells})
+        """What each bucket adds to a batch's shards: a row per slot, of its number and its counts by fit and class."""
+        for row in work.to_struct_array():
+            (counts, _, places), slots = self._unpack(row["cells"]), row["slots"].values.to_numpy()
+            batch, bucket = row["batch"].as_py(), row["bucket"].as_py()
+            places = np.vstack([places, np.full(counts.shape[1], len(slots) - 1)])
+            sides = (side for fit in self._fits(batch) for side in self._resample(fit, bucket, counts))
+            table = np.column_stack([slots, *(np.bincount(places.ravel(), np.tile(own, len(places))) for own in sides)])
+            for shard, rows in rows_by_group(slots // SLOTS_PER_SHARD).items():
+                yield (batch, shard), table[rows]
 
     def scores(self, work: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The test rows of each class per fit and distinct score. A batch's models come before its buckets."""
-        entries = (entry for rows in work for entry in zip(rows["batch"], rows["bucket"], rows["cells"]))
-        for batch, bucket, cells in entries:
-            if not bucket.is_valid:
-                models = np.frombuffer(cells.as_buffer()).reshape(-1, self.starts[-1] + 1)
-                continue
-            _, tested, slots = self._unpack(cells)
-            tested, slots = tested[:, tested.any(axis=0)], slots[:, tested.any(axis=0)]
-            for fit, log_odds in zip(self._fits(batch.as_py()), models):
+        """The test rows of each class per fit and distinct score, from buckets with the ``totals`` of their slots."""
+        for row in (row for rows in work for row in rows.to_struct_array()):
+            (_, tested, places), slots = self._unpack(row["cells"]), row["slots"].values.to_numpy()
+            tested, places = tested[:, tested.any(axis=0)], places[:, tested.any(axis=0)]
+            totals = row["totals"].values.flatten().to_numpy().reshape(len(slots), -1, 2)
+            for fit, log_odds in zip(self._fits(row["batch"].as_py()), self._log_odds(slots, totals)):
                 # Adding a pattern's terms one by one keeps equal scores exactly equal.
-                scores, which = np.unique(sum(log_odds[slots], log_odds[-1]), return_inverse=True)
+                scores, which = np.unique(sum(log_odds[places], log_odds[-1]), return_inverse=True)
                 positives, negatives = (np.bincount(which, side).astype(np.int64) for side in tested)
                 counts = {"threshold": scores, "positives": positives, "negatives": negatives}
                 yield pa.record_batch({"model": np.full(len(scores), fit, np.int32), **counts})
 
+    def _log_odds(self, slots: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Per fit, the evidence of each slot and last the prior, from counts by slot, fit and class."""
+        feature = self.starts.searchsorted(slots[:-1], "right") - 1
+        other, n_levels = slots.searchsorted(self.starts[1:] - 1), np.diff(self.starts) - 1
+        known = totals[-1] - totals[other] + self.laplace * n_levels[:, None, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            logs = np.log(np.concatenate([(totals[:-1] + self.laplace) / known[feature], totals[-1:]]))
+        logs[other] = 0
+        return (logs[..., 0] - logs[..., 1]).T
+
     def _fits(self, batch: int) -> range:
         return range(batch, 2 * self.replicates + 1, self.n_batches)
 
     def _unpack(self, cells: pa.BinaryScalar) -> list[np.ndarray]:
-        """Per pattern of a bucket, its training rows by class, its test rows by class, and its slots."""
+        """Per pattern of a bucket, its training rows by class, its test rows by class, and its slots' places."""
         return np.split(np.frombuffer(cells.as_buffer(), np.int64).reshape(len(self.starts) + 3, -1), [2, 4])
 
     def _resample(self, fit: int, bucket: int, counts: np.ndarray) -> np.ndarray:
@@ -199,21 +197,49 @@ class _Refits:
 def _fit_and_score(buckets: DataFrame, refits: _Refits) -> tuple[DataFrame, DataFrame]:
     """Each fit's ``model`` number and ``n_positive``, and its test rows per distinct score."""
     n_lanes = math.ceil(len(refits.sizes) / BUCKETS_PER_TASK)
-    tasks, task = refits.n_batches * n_lanes, F.col("batch") * n_lanes + F.col("lane")
-    every_batch = f"explode(sequence(0, {refits.n_batches - 1})) AS batch"
-    work = buckets.selectExpr("*", f"bucket % {n_lanes} AS lane", every_batch)
-    tables = partial_arrays(work.repartitionById(tasks, task), refits.tables)
-    schema = "batch int, n_positive array<bigint>, cells binary"
-    models = materialize(finish_arrays(tables, refits.models, schema, tasks=refits.n_batches, copies=n_lanes))
-
-    copies = models.selectExpr("int(NULL) AS bucket", "cells", f"explode(sequence(0, {n_lanes - 1})) AS lane", "batch")
-    met = work.unionByName(copies).repartitionById(tasks, task).sortWithinPartitions("bucket")
+    tasks, task = refits.n_batches * n_lanes, F.col("batch") * n_lanes + F.col("bucket") % n_lanes
+    work = buckets.selectExpr("*", f"explode(sequence(0, {refits.n_batches - 1})) AS batch")
+    tables = partial_arrays(work.repartitionById(tasks, task), refits.tables, _add_by_slot)
+    schema = "batch int, slot bigint, counts array<double>"
+    totals = materialize(finish_arrays(tables, _slot_rows, schema, _add_by_slot, tasks, n_lanes))
+
+    fetched = tiled_join(buckets.select("bucket", F.explode("slots").alias("slot")), totals, ["slot"])
+    fetched = fetched.groupBy("bucket", "batch").agg(F.expr("sort_array(collect_list((slot, counts))).counts totals"))
+    met = work.join(fetched, ["bucket", "batch"]).repartitionById(tasks, task)
     scored = met.mapInArrow(refits.scores, "model int, threshold double, positives bigint, negatives bigint")
-    fits = models.select("batch", F.posexplode("n_positive").alias("at", "n_positive"))
-    numbered = fits.selectExpr(f"batch + at * {refits.n_batches} AS model", "n_positive")
+    classes = totals.where(f"slot = {refits.starts[-1]}").select("batch", F.posexplode("counts")).where("pos % 2 = 0")
+    numbered = classes.selectExpr(f"int(batch + pos div 2 * {refits.n_batches}) AS model", "bigint(col) AS n_positive")
     return numbered, scored.repartition(tasks, "model").groupBy("model", "threshold").agg(*class_sums())
 
 
-def _all_levels(training: DataFrame, features: Sequence[str]) -> Design:
-    found = sorted(long_levels(training, features).dropna().distinct().collect())
-    return Design((), tuple((name, tuple(level for column, level in found if column == name)) for name in features))
+def _add_by_slot(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    both = np.vstack([one, other])
+    slots, which = np.unique(both[:, 0], return_inverse=True)
+    total = np.zeros((len(slots), both.shape[1]))
+    total[which[: len(one)]] = one
+    total[which[len(one) :]] += other
+    total[:, 0] = slots
+    return total
+
+
+def _slot_rows(key: Key, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    places = {"batch": np.full(len(table), key[0], np.int32), "slot": table[:, 0].astype(np.int64)}
+    yield pa.record_batch({**places, "counts": to_lists(table[:, 1:])})
+
+
+def _with_slots(patterns: DataFrame, features: Sequence[str]) -> tuple[DataFrame, np.ndarray]:
+    """Stored patterns with the ``_slots`` of their levels, and the first slot of each feature and after the last."""
+    levels = long_levels(patterns.where("_yes + _no > 0"), features).dropna().distinct()
+    levels = levels.select((F.array_position(F.lit(list(features)), F.col("column_name")) - 1).alias("no"), "level")
+    numbered, _ = number_rows(levels, ["no", "level"])
+    n_levels = dict(numbered.groupBy("no").count().collect())
+    starts = np.cumsum([0, *(n_levels.get(number, 0) + 1 for number in range(len(features)))])
+
+    dictionary, coded = Lookup.of(numbered, ["level"]), patterns.withColumn("_slots", F.array().cast("array<bigint>"))
+    for number, name in enumerate(features):
+        own = dictionary.table.where(F.col("no") == number).selectExpr("level AS _level", "position - 1 + no AS _slot")
+        keyed = coded.withColumn("_level", F.col(quoted(name)))
+        joined = replace(dictionary, table=own, on=["_level"]).join(keyed, "left")
+        slot = F.coalesce("_slot", F.lit(int(starts[number + 1]) - 1))
+        coded = joined.withColumn("_slots", F.array_append("_slots", slot)).drop("_level", "_slot")
+    return coded, starts

@@ -44,16 +44,16 @@ class Lookup:
         """The same lookup with only the key and the given SQL expressions."""
         return replace(self, table=self.table.selectExpr(*self.on, *expressions))
 
-    def join(self, rows: DataFrame, how: str = "inner", balanced: bool = False) -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "inner", balanced: bool = False, stored: bool = False) -> DataFrame:
         """``rows`` with the columns of their key; ``how`` is 'inner' or one of the left joins.
 
-        Keys that are ``balanced`` by construction need no search for hot ones.
+        Keys that are ``balanced`` by construction need no search for hot ones, and ``stored`` rows no checkpoint.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.on, how)
         if balanced:
             return rows.join(self.table.hint("merge"), self.on, how)
-        return salted_join(materialize(rows), self.table.hint("merge"), self.on, how)
+        return salted_join(rows if stored else materialize(rows), self.table.hint("merge"), self.on, how)
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -61,16 +61,21 @@ def attach(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     return Lookup.of(table, on).join(rows, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that deals the rows of each hot key over several tasks. Pass stored ``rows``.
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", keys: DataFrame | None = None
+) -> DataFrame:
+    """A shuffle join that deals the rows of each hot key over several tasks. Pass stored ``rows``, or their ``keys``.
 
     A key is hot if it has over half of an average task's rows, or over ``ROWS_PER_SALT``. Only the hot keys' entries
     of ``table`` are replicated. All other keys join as usual.
     """
-    on, n_rows = list(on), rows.count()
+    on, keys = list(on), rows if keys is None else keys
+    n_rows = keys.count()
     share = min(max(n_rows // (2 * _shuffle_tasks(rows)), LEAST_ROWS_PER_SALT), ROWS_PER_SALT)
-    counts = rows.groupBy(F.expr(_key_hash(on))).agg(F.count("*").alias("load"))
+    counts = keys.groupBy(F.expr(_key_hash(on))).agg(F.count("*").alias("load"))
     hot, share = _hot_keys(counts, share) if n_rows > share else ([], share)
+    if not hot:
+        return rows.join(table, on, how)
     salts = _parts(on, {key: load / share for key, load in hot})
     # Equal keys must hash alike on both sides.
     table = table.withColumns({name: F.col(name).cast(rows.schema[name].dataType.simpleString()) for name in on})

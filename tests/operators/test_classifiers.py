@@ -9,7 +9,7 @@ from statloom.operators import bayes, bayes_refits
 from statloom.operators.curves import auc, precision_recall_curve
 from statloom.operators.encoding import Design
 from statloom.operators.explain import partial_dependence, sampled_shapley, sweep_with
-from statloom.operators.metrics import threshold_sweep, with_confusion_tests, with_rates
+from statloom.operators.metrics import confusion_report, threshold_sweep, with_confusion_tests, with_rates
 from statloom.operators.neighbors import grid, nearby, search
 from statloom.operators.neighbors.classifier import NearestNeighbors
 from tests.support import plain_models as plain
@@ -28,6 +28,21 @@ def test_rates_of_known_counts(spark):
     assert {name: rates[name] for name in expected} == pytest.approx(expected, abs=1e-6)
 
 
+def test_report_of_known_counts(spark):
+    outcomes = [(True, True)] * 20 + [(False, True)] * 3 + [(True, False)] * 6 + [(False, False)] * 11
+    df = spark.createDataFrame(outcomes, "actual boolean, predicted boolean")
+    report = confusion_report(df, F.col("actual"), F.col("predicted")).first().asDict()
+    expected = {
+        **dict(n_test=40, tp=20, fp=3, fn=6, tn=11, accuracy=31 / 40, accuracy_lower=0.615488, accuracy_upper=0.891603),
+        "no_information_rate": 26 / 40,
+        "accuracy_p": sum(math.comb(40, k) * 0.65**k * 0.35 ** (40 - k) for k in range(31, 41)),
+        "mcnemar_p": math.erfc(math.sqrt(4 / 9 / 2)),
+        **dict(positive_predictive=20 / 23, negative_predictive=11 / 17),
+        **dict(prevalence=26 / 40, detection_rate=20 / 40, detection_prevalence=23 / 40),
+    }
+    assert list(report) == list(expected) and report == pytest.approx(expected, abs=1e-6)
+
+
 def test_inference_on_known_counts(spark):
     counts = to_spark(spark, {"tp": [20, 5, 0], "fp": [3, 0, 0], "fn": [6, 0, 0], "tn": [11, 0, 0]})
     usual, perfect, empty = with_confusion_tests(counts).orderBy(F.desc("tp")).collect()
@@ -105,6 +120,22 @@ def test_refits_on_patterns_are_distributed_like_refits_on_rows(spark, categorie
         assert found.auc[kind].std() == pytest.approx(expected.std(), rel=0.2)
 
 
+def test_refits_do_not_depend_on_how_levels_are_sharded(spark, categories, monkeypatch, request):
+    rows = categories.assign(many=(categories.id % 150).astype(str), blank=pd.Series(dtype="string"))
+    monkeypatch.setattr(bayes_refits, "PATTERNS_PER_BUCKET", 200)
+
+    def refits():
+        df = to_spark(spark, rows)
+        return to_pandas(bayes_refits.refit_scores(df, ["many", "p", "blank"], F.col("yes"), F.col("id") < 600, 10))
+
+    whole = refits()
+    p = plain.bayes_probability(rows[:600], rows[600:], ["many", "p"], "yes", True, False)
+    assert whole.auc[whole.kind == "observed"].item() == pytest.approx(plain.auc(rows.yes[600:], p.round(12)), abs=1e-3)
+    monkeypatch.setattr(bayes_refits, "SLOTS_PER_SHARD", 16)
+    request.getfixturevalue("as_if_large")
+    assert_same(refits(), whole, ["kind", "replicate"], tolerance=1e-15)
+
+
 @pytest.mark.parametrize("region_depth", [12, 1])
 def test_neighbors_are_exact_with_many_cells_pieces_copies_and_ties(spark, monkeypatch, as_if_large, region_depth):
     monkeypatch.setattr(grid, "USUAL_CELL_POINTS", 200)
