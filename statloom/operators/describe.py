@@ -5,16 +5,18 @@ Every operator uses the finite values of a column and ignores the rest.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType
 
 from statloom.functions.distributions import normal_quantile
 from statloom.functions.numeric import all_finite, equal_width_bin, rescale
 from statloom.operators.quantiles import column_quantiles
-from statloom.operators.reshape import long_numbers
+from statloom.operators.reshape import columns_of_kind, long_levels, long_numbers
 from statloom.plans.frames import small_frame
 from statloom.plans.lineage import materialize
 from statloom.plans.ordering import number_rows, with_group_position
@@ -22,6 +24,10 @@ from statloom.plans.ordering import number_rows, with_group_position
 QUARTILES = (0.25, 0.5, 0.75)
 FENCE_WIDTHS = 1.5
 EDGE_SLACK = 1e-9
+_TYPED_SUMMARY = (
+    "column_name string, kind string, n_values bigint, minimum double, p25 double, median double, mean double,"
+    " p75 double, maximum double, top_level string, top_count bigint"
+)
 
 
 def column_statistics(df: DataFrame, columns: Sequence[str], *more: str) -> DataFrame:
@@ -39,6 +45,32 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summary.select("column_name", "n_values", "minimum", "p25", "median", "mean", "p75", "maximum", "sd")
 
 
+def typed_summary(df: DataFrame) -> DataFrame:
+    """A row for each 'numeric' and each 'categorical' (text or boolean) column of any table; other types have none.
+
+    The first ``kind`` gets its :func:`numeric_summary`. The second gets its number of non-null values and the most
+    frequent one, the first in code-point order on ties, as ``top_level`` and ``top_count``.
+    """
+    categorical = [field.name for field in df.schema if isinstance(field.dataType, StringType | BooleanType)]
+    summary = small_frame(df.sparkSession, [], _TYPED_SUMMARY)
+    for kind, columns, summarize in (
+        ("numeric", columns_of_kind(df, "numeric"), numeric_summary),
+        ("categorical", categorical, top_levels),
+    ):
+        if columns:
+            part = summarize(df, columns).withColumn("kind", F.lit(kind))
+            summary = summary.unionByName(part, allowMissingColumns=True).select(summary.columns)
+    return summary
+
+
+def top_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column, its ``n_values`` that are not null, and the most frequent one as text. There may be any number."""
+    anchors = small_frame(df.sparkSession, [(name, None) for name in columns], "column_name string, level string")
+    counts = long_levels(df, columns).union(anchors).groupBy("column_name", "level").agg(F.count("level").alias("n"))
+    top = ("sum(n) AS n_values", "min(struct(-n, level)).level AS top_level", "nullif(max(n), 0) AS top_count")
+    return counts.groupBy("column_name").agg(*map(F.expr, top))
+
+
 def shape_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`column_statistics` with skew and excess kurtosis, both relative to the sample deviation."""
     summary = column_statistics(df, columns, "skewness(value) AS skew", "kurtosis(value) AS kurtosis")
@@ -68,6 +100,11 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
     return bin_counts(with_bins(long, "column_name", "value", bins, EDGE_SLACK), "column_name", bins)
 
 
+def sturges_bins(n_values: int) -> int:
+    """The customary number of histogram bins for so many values (Sturges 1926)."""
+    return math.ceil(math.log2(max(n_values, 1)) + 1)
+
+
 def with_bins(long: DataFrame, by: str, value: str, bins: int, slack: float = 0.0) -> DataFrame:
     """Add each value's ``bin`` between the ``low`` and ``high`` of its column or model."""
     ranged = long.join(value_ranges(long, by, value), by)

@@ -14,6 +14,7 @@ from statloom.studies.growth.regression import (
     growth_lasso_path,
     growth_ols_influence,
     growth_ols_models,
+    growth_residual_normality,
     growth_vif,
 )
 from statloom.studies.growth.study import growth_regression_study
@@ -31,6 +32,7 @@ __all__ = [
     "growth_ols_models",
     "growth_outliers",
     "growth_regression_study",
+    "growth_residual_normality",
     "growth_sample_split",
     "growth_vif",
 ]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.numeric import all_finite
+from statloom.operators.describe import histograms, normal_qq, sturges_bins
 from statloom.operators.linear import (
     INTERCEPT,
     LeastSquares,
@@ -30,6 +31,7 @@ from statloom.operators.penalized import (
 )
 from statloom.operators.splits import random_folds
 from statloom.plans.frames import concurrently, small_frame, union_tagged
+from statloom.plans.lineage import materialize
 from statloom.sources.output import Output
 from statloom.studies.growth.data import ECONOMIES, FOLDS, KEY, SEED, TARGET
 
@@ -104,6 +106,20 @@ def growth_ols_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return Baselines.fit(spark, data_dir, DIAGNOSED).influence()
 
 
+def growth_residual_normality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the normality that the regressions assume: every standardised residual against its normal quantile.
+
+    Normal errors lie on the ``line_value`` through the quartiles. Writes the ``growth_histogram`` of the target too.
+    """
+    out, baselines = Output(spark, "growth_residual_normality", out_dir), Baselines.fit(spark, data_dir, DIAGNOSED)
+    known = baselines.economies.where(all_finite([TARGET]))
+    out.write("growth_histogram", histograms(known, [TARGET], sturges_bins(known.count())))
+    residuals = materialize(baselines.influence().select("model", KEY, "std_residual"))
+    plots = (partial(normal_qq, residuals.where(F.col("model") == name), "std_residual", [KEY]) for name in DIAGNOSED)
+    points = union_tagged(dict(zip(DIAGNOSED, concurrently(spark, *plots))), "model")
+    return points.select("model", "position", KEY, "std_residual", "normal_quantile", "line_value")
+
+
 def growth_vif(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far collinearity inflates the variance of each coefficient."""
     tests = Baselines.fit(spark, data_dir, DIAGNOSED).tests()

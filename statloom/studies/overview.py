@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.operators.describe import typed_summary
 from statloom.operators.profile import column_profile, rank_by_missing
 from statloom.plans.frames import concurrently, union_tagged
+from statloom.sources.tables import Table
 from statloom.studies.churn.data import CUSTOMERS
 from statloom.studies.commute.data import TRIPS
 from statloom.studies.growth.data import ECONOMIES
 from statloom.studies.life.data import HEALTH, LABELS
 from statloom.studies.purchase.data import SESSIONS
+from statloom.studies.sql_parts import levels, numbers
 from statloom.studies.weather.data import REPORTS
 
-__all__ = ["table_profile"]
+__all__ = ["table_profile", "table_typed_summary"]
 
 PROFILED = (SESSIONS, CUSTOMERS, TRIPS, REPORTS, ECONOMIES, HEALTH, LABELS)
+KEY_ENDING = "_id"
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +32,23 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_by_missing(profiles, "table_name")
 
 
+def table_typed_summary(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] | str = tuple(table.name for table in PROFILED)
+) -> DataFrame:
+    """Quartiles, mean and range of each numeric column, and the most frequent level of each categorical one.
+
+    ``tables`` may name any tables in the folder. They are taken as stored, without the columns that end in '_id'.
+    """
+
+    def summarize(name: str) -> DataFrame:
+        stored = Table(name, {}).stored(spark, data_dir)
+        return typed_summary(stored.drop(*(column for column in stored.columns if column.endswith(KEY_ENDING))))
+
+    names = tables.split(",") if isinstance(tables, str) else tables
+    summaries = concurrently(spark, *(partial(summarize, name) for name in names))
+    return union_tagged(dict(zip(names, summaries)), "table_name")
+
+
 def _counts_sql(table: str, column: str, sql_type: str) -> str:
     kind = {"string": "text", "boolean": "boolean", "timestamp_ntz": "timestamp"}.get(sql_type, "numeric")
     value = f"CASE WHEN NOT isnan({column}) THEN {column} END" if sql_type == "double" else column
@@ -39,3 +61,21 @@ TABLE_PROFILE_SQL = f"""
 SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY n_missing DESC, column_name)::INTEGER AS missing_rank
 FROM ({" UNION ALL ".join(_counts_sql(table.name, *column) for table in PROFILED for column in table.columns.items())})
 """
+
+
+def _typed_sql(table: Table) -> str:
+    types = {name: sql_type for name, sql_type in table.columns.items() if not name.endswith(KEY_ENDING)}
+    numeric = [name for name, sql_type in types.items() if sql_type in ("int", "bigint", "double")]
+    categorical = [name for name, sql_type in types.items() if sql_type in ("string", "boolean")]
+    return f"""
+    SELECT '{table.name}' AS table_name, name AS column_name, 'numeric' AS kind, count(value) AS n_values,
+        min(value) AS minimum, quantile_cont(value, 0.25) AS p25, median(value) AS median, avg(value) AS mean,
+        quantile_cont(value, 0.75) AS p75, max(value) AS maximum, NULL AS top_level, NULL AS top_count
+    FROM {numbers(table.name, numeric)} GROUP BY name
+    UNION ALL
+    SELECT '{table.name}', name, 'categorical', sum(n)::BIGINT, NULL, NULL, NULL, NULL, NULL, NULL,
+        first(value ORDER BY n DESC, value), nullif(max(n), 0)
+    FROM (SELECT name, value, count(value) AS n FROM {levels(table.name, categorical)} GROUP BY ALL) GROUP BY name"""
+
+
+TABLE_TYPED_SUMMARY_SQL = " UNION ALL ".join(map(_typed_sql, PROFILED))

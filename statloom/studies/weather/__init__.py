@@ -18,6 +18,7 @@ from statloom.studies.weather.forecast import (
     weather_station_models,
     weather_stream_forecast,
 )
+from statloom.studies.weather.heat import weather_heat_backtest
 
 __all__ = [
     "weather_block_resample",
@@ -25,6 +26,7 @@ __all__ = [
     "weather_error_by_decile",
     "weather_feature_trends",
     "weather_forecast_study",
+    "weather_heat_backtest",
     "weather_pairs",
     "weather_parallel_analysis",
     "weather_pca_block_bootstrap",

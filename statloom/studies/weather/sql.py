@@ -47,3 +47,15 @@ SELECT name AS measure, count(value) AS n_values, min(value) AS minimum, quantil
 FROM {numbers("weather_days", MEASURES)}
 GROUP BY name
 """
+
+# The part of the heat backtest that does not depend on a model.
+WEATHER_HEAT_LIMITS = f"""{_PAIRS}
+SELECT station_id, target_date, next_tmax, count(*) OVER earlier AS n_history,
+    quantile_cont(next_tmax, 0.9) OVER earlier AS heat_limit, next_tmax - heat_limit > 1e-9 AS hot
+FROM pairs
+WINDOW earlier AS (
+    PARTITION BY station_id ORDER BY 12 * year(target_date) + month(target_date)
+    RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+)
+QUALIFY n_history >= 30
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statloom.operators import profile, quantiles
 from statloom.operators.association import correlations, independence_tests
-from statloom.operators.describe import histograms, numeric_summary, shape_summary
+from statloom.operators.describe import histograms, numeric_summary, shape_summary, typed_summary
 from statloom.operators.encoding import Design, design_columns
 from statloom.operators.preparation import Preparation
 from statloom.operators.ranking import top_with_ties, with_next
@@ -134,3 +134,22 @@ def test_a_models_design_has_the_columns_of_the_design_table(spark):
 def test_columns_are_chosen_by_kind(spark):
     rows = to_spark(spark, {"id": [1], "x": [0.5], "name": ["a"], "flag": [True]})
     assert columns_of_kind(rows, "numeric", exclude=["id"]) == ["x"] and columns_of_kind(rows, "text") == ["name"]
+
+
+def test_any_table_is_summarised_by_the_types_of_its_columns(spark):
+    columns = {
+        "n": [1, 2, 3, 10, None],
+        "a.b": [float("nan"), float("inf"), None, None, None],
+        "level": ["b", "B", "", "b", "B"],
+        "flag": [True, False, None, None, None],
+        "skipped": [[1]] * 5,
+    }
+    df = to_spark(spark, columns).selectExpr("*", "string(NULL) AS blank", "current_date() AS day")
+    assert sorted(typed_summary(df).collect()) == [
+        ("a.b", "numeric", 0, *[None] * 8),
+        ("blank", "categorical", 0, *[None] * 8),
+        ("flag", "categorical", 2, *[None] * 6, "false", 1),
+        ("level", "categorical", 5, *[None] * 6, "B", 2),
+        ("n", "numeric", 4, 1.0, 1.75, 2.5, 4.0, 4.75, 10.0, None, None),
+    ]
+    assert typed_summary(df.select("day")).collect() == []

@@ -177,3 +177,19 @@ def test_stream_forecasts_the_latest_report_of_every_day(tables, training, tmp_p
     expected = latest[[*DAY, "row_id", "forecast_date"]].assign(forecast=forecast(training, latest, 4))
     assert_same(tables.run(weather.weather_stream_forecast, out_dir=tmp_path), expected, DAY, 1e-8)
     assert sorted(written(tmp_path, "quarantine").row_id) == sorted(reports.row_id[dates.isna()])
+
+
+def test_heat_warnings_use_only_earlier_months(tables, pairs, tmp_path):
+    result, limits = tables.run(weather.weather_heat_backtest, out_dir=tmp_path), tables.sql(sql.WEATHER_HEAT_LIMITS)
+    dated, expected = pairs.assign(month=pd.to_datetime(pairs.target_date).dt.to_period("M")), []
+    for month, rows in dated.merge(limits).groupby("month"):
+        for model, n_components in (("pcr_4", 4), ("ols", len(COLUMNS))):
+            predicted = forecast(dated[dated.month < month], rows, n_components)
+            expected.append(rows[list(limits)].assign(model=model, forecast=predicted))
+    expected = pd.concat(expected, ignore_index=True).eval("warned = forecast - heat_limit > 1e-9")
+    assert_same(result, expected, ["model", "station_id", "target_date"], tolerance=1e-6)
+    assert 0 < len(written(tmp_path, "warnings")) == expected.warned.sum()
+    outcomes = expected.eval("hits = hot & warned\nmisses = hot & ~warned\nfalse_alarms = ~hot & warned")
+    for name, by in (("skill", ["model"]), ("station_skill", ["model", "station_id"])):
+        counts = outcomes.groupby(by)[["hits", "misses", "false_alarms"]].sum().reset_index()
+        assert_same(written(tmp_path, name), counts, by)
