@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
 from statloom.llm.arrays import hamming_ball, offsets_of, ranges
 
-BITS = 64
+BITS, SUBSTRING_BITS = 64, 16
+N_TABLES = BITS // SUBSTRING_BITS
 ROTATION_STEPS = 30
 
 
@@ -49,43 +50,46 @@ class Quantizer:
         return np.packbits((lifted - self.centre) @ self.projection > 0).view(np.uint64)
 
 
-class MultiIndex:
-    """One table per substring of the codes, for searches within a fixed radius.
+def substring_radii(radius: int) -> list[int]:
+    """How many bits of each substring to flip when probing, as far as substrings are needed.
 
     Two codes within the radius r differ in at most (r - i) // m bits of some substring i of m, or else they
     would differ in more than r altogether. Probing that ball in each table therefore misses nothing.
     """
+    if radius >= BITS:
+        return [SUBSTRING_BITS]
+    return [(radius - table) // N_TABLES for table in range(min(N_TABLES, radius + 1))]
 
-    def __init__(self, codes: np.ndarray, radius: int):
-        self._codes, self._radius = codes, radius
-        # Substrings are as long as leaves about 16 codes in a bucket.
-        n_tables = -(-BITS // np.clip(len(codes).bit_length() - 4, 4, 16))
-        cuts = np.linspace(0, BITS, n_tables + 1).astype(np.uint64)
-        self._shifts, self._masks = cuts[:-1], (np.uint64(1) << np.diff(cuts)) - np.uint64(1)
-        self._first_buckets = offsets_of(self._masks + 1)
-
-        buckets = (self._substrings(codes[:, None]) + self._first_buckets[:-1]).ravel()
-        self._rows = np.argsort(buckets, kind="stable") // n_tables
-        self._starts = offsets_of(np.bincount(buckets, minlength=self._first_buckets[-1]))
-        balls = [
-            hamming_ball(range(end - start), (radius - table) // n_tables)
-            for table, (start, end) in enumerate(pairwise(cuts.tolist()))
-        ]
-        self._flips = np.concatenate(balls).view(np.int64)
-        self._flipped_table = np.repeat(np.arange(n_tables), list(map(len, balls)))
+
+class SubstringTable:
+    """Codes in the buckets of one substring, for searches within a fixed radius.
+
+    A pair belongs to the first table that can find it, so tables can be searched apart and report no pair twice.
+    """
+
+    def __init__(self, codes: np.ndarray, table: int, radius: int):
+        self._codes, self._radius, self._shift = codes, radius, table * SUBSTRING_BITS
+        *self._earlier_radii, self._own_radius = substring_radii(radius)[: table + 1]
+        buckets = (codes >> self._shift).astype(np.uint16)
+        self._rows, self._occupied = np.argsort(buckets, kind="stable"), np.unique(buckets)
+        self._starts = offsets_of(np.bincount(buckets, minlength=1 << SUBSTRING_BITS))
+        # A ball with more buckets than are occupied is probed from the other side.
+        n_flips = sum(math.comb(SUBSTRING_BITS, n) for n in range(self._own_radius + 1))
+        self._flips = hamming_ball(range(SUBSTRING_BITS), self._own_radius) if n_flips < len(self._occupied) else None
 
     def within(self, code: np.uint64) -> np.ndarray:
-        """The rows whose codes lie within the radius of ``code``, in ascending order."""
-        if self._radius >= BITS:
-            return np.arange(len(self._codes))
-        buckets = (self._substrings(code)[self._flipped_table] ^ self._flips) + self._first_buckets[self._flipped_table]
-        met = np.zeros(len(self._codes), bool)
-        met[self._rows[ranges(self._starts[buckets], self._starts[buckets + 1] - self._starts[buckets])]] = True
-        rows = np.flatnonzero(met)
-        return rows[np.bitwise_count(self._codes[rows] ^ code) <= self._radius]
-
-    def _substrings(self, codes: np.ndarray) -> np.ndarray:
-        return (codes >> self._shifts & self._masks).view(np.int64)
+        """This table's share of the rows whose codes lie within the radius of ``code``, in ascending order."""
+        own = (code >> self._shift).astype(np.uint16)
+        if self._flips is None:
+            buckets = self._occupied[np.bitwise_count(self._occupied ^ own) <= self._own_radius].astype(np.intp)
+        else:
+            buckets = (self._flips ^ own).astype(np.intp)
+        rows = self._rows[ranges(self._starts[buckets], self._starts[buckets + 1] - self._starts[buckets])]
+        differences = self._codes[rows] ^ code
+        found = np.bitwise_count(differences) <= self._radius
+        for table, radius in enumerate(self._earlier_radii):
+            found &= np.bitwise_count((differences >> table * SUBSTRING_BITS).astype(np.uint16)) > radius
+        return np.sort(rows[found])
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:

@@ -1,16 +1,20 @@
 """Approximate search for the largest inner products, by multi-index hashing of binary codes.
 
-Rows and queries are dealt into blocks by a hash of their ids, so copies of one vector load no task more
-than others. Each block of queries probes each block of rows, and only the best few of a block are shuffled.
-
-Both are frames of a whole number ``vec_id`` and an ``embedding``. A row takes no part if either is null, or if
-its vector is zero, has a null or non-finite component, or has another length than most rows have. Rows that
-share an id count as one, with the greatest of their vectors.
+Each substring of the codes has a table, which is cut into *cells* by the substring's leading bits. A row goes to one
+cell of each table, and a query only to the cells with a bucket that it probes. A crowded cell is divided further, by a
+hash of the ids on either side, so copies of one vector load no task more than others. Floats are reranked where they
+lie, and only the best few of a task are shuffled again.
+
+Rows and queries are frames of a whole number ``vec_id`` and an ``embedding``; other columns are ignored, whatever their
+names. A row takes no part if either is null, or if its vector is zero or has a null or non-finite component. Rows that
+share an id count as one, with the greatest of their vectors. Vectors are compared only with those of their own length.
+Codes are learned for the commonest length, and each other length is searched exactly. Empty tables give an empty one.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from functools import reduce
 
@@ -18,9 +22,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from statloom.llm.binary_codes import BITS, MultiIndex, Quantizer
+from statloom.functions.literals import nested
+from statloom.llm.arrays import hamming_ball
+from statloom.llm.binary_codes import BITS, SUBSTRING_BITS, Quantizer, SubstringTable, substring_radii
 from statloom.plans.frames import small_frame, task_count
+from statloom.plans.joins import Lookup
 from statloom.plans.lineage import materialize
 from statloom.plans.partials import from_lists
 from statloom.sources.output import Output
@@ -30,6 +38,8 @@ _QUANTIZER = "longest double, centre array<double>, projection array<array<doubl
 TRAINING_ROWS = 10_000
 CALIBRATION_QUERIES = 256
 BLOCK_VALUES = 4_000_000
+_CELL = ("dimensions", "table", "cell")
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "distance": pa.int32()})
 
 
 @dataclass(frozen=True)
@@ -50,15 +60,11 @@ class VectorIndex:
         if usual is None:
             return cls(vectors.limit(0), 0, 0, None)
 
-        rows, dimensions = _one_per_id(vectors, usual.dimensions), usual.dimensions
-        sample = rows.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(training_rows).toArrow()
-        quantizer = Quantizer.fit(_matrix(sample["embedding"], dimensions), usual.longest, seed)
-
-        @F.arrow_udf("bigint")
-        def code(embeddings: pa.Array) -> pa.Array:
-            return pa.array(quantizer.row_codes(_matrix(embeddings, dimensions)).view(np.int64))
-
-        rows = materialize(rows.withColumn("code", code("embedding")))
+        rows, dimensions = _one_per_id(vectors), usual.dimensions
+        by_chance = rows.where(F.size("embedding") == dimensions).orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id")
+        sample = _matrix(by_chance.limit(training_rows).toArrow()["embedding"], dimensions)
+        quantizer = Quantizer.fit(sample, usual.longest, seed)
+        rows = materialize(_with_codes(rows, quantizer.row_codes, dimensions))
         return cls(rows, rows.count(), dimensions, quantizer)
 
     @classmethod
@@ -68,7 +74,7 @@ class VectorIndex:
         if fitted is None:
             return cls(rows, 0, 0, None)
         quantizer = Quantizer(fitted.longest, np.array(fitted.centre), np.array(fitted.projection))
-        return cls(rows, rows.count(), len(rows.first().embedding), quantizer)
+        return cls(rows, rows.count(), len(quantizer.centre) - 1, quantizer)
 
     def save(self, folder: str) -> None:
         """Write the coded ``rows`` and then the ``quantizer``, so that later queries need not build the index again."""
@@ -88,7 +94,7 @@ class VectorIndex:
         """
         if not self.n_rows:
             return small_frame(queries.sparkSession, [], NEIGHBOURS)
-        pending = materialize(_one_per_id(queries, self.dimensions))
+        pending = self.coded(queries)
         sample = pending.orderBy(F.xxhash64("vec_id"), "vec_id").limit(calibration_queries)
         radius = self._radius_for(sample, k, recall) if self.n_rows > k else BITS
 
@@ -107,37 +113,51 @@ class VectorIndex:
         """The share of these queries' true ``k`` best rows, by brute force, that ``found`` has; None without any."""
         if not self.n_rows:
             return None
-        exact = self.within(_one_per_id(queries, self.dimensions), k, BITS)
+        exact = self.within(self.coded(queries), k, BITS)
         marked = exact.join(found.selectExpr("query_id", "vec_id", "1 AS found"), ["query_id", "vec_id"], "left")
         return marked.agg(F.avg(F.nvl("found", F.lit(0)))).first()[0]
 
     def within(self, queries: DataFrame, k: int, radius: int) -> DataFrame:
-        """The ``k`` best rows among all within ``radius`` bits of each usable query. With 64, that is exact search."""
-        quantizer, dimensions, block_rows = self.quantizer, self.dimensions, max(1, BLOCK_VALUES // self.dimensions)
-        n_blocks = task_count(queries.sparkSession, self.n_rows, least_rows=2000, most_rows=block_rows)
-        n_batches = max(1, math.ceil(queries.count() / block_rows))
+        """The ``k`` best rows among all within ``radius`` bits of each :meth:`coded` query. 64 gives exact search."""
+        asking, indexed = (side.groupBy(*_CELL, "block", "batch") for side in self._meetings(queries, radius))
 
-        def search_block(asking: pa.Table, indexed: pa.Table) -> pa.Table:
-            return _best_in_block(asking, indexed.sort_by("vec_id"), quantizer, dimensions, k, radius)
+        def search_block(asked: pa.Table, held: pa.Table) -> pa.Table:
+            if not len(asked) or not len(held):
+                return _FOUND.empty_table()
+            return _best_in_block(asked, held.sort_by("vec_id"), k, radius)
 
-        asking = _dealt(queries, "batch", n_batches, "block", n_blocks).groupBy("block", "batch")
-        indexed = _dealt(self.rows, "block", n_blocks, "batch", n_batches).groupBy("block", "batch")
-        found = asking.cogroup(indexed).applyInArrow(search_block, NEIGHBOURS.replace("rank int, ", ""))
+        found = asking.cogroup(indexed).applyInArrow(search_block, from_arrow_schema(_FOUND))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score", "distance").where(F.col("rank") <= k)
 
+    def coded(self, queries: DataFrame) -> DataFrame:
+        """The usable queries with their codes, stored."""
+        return materialize(_with_codes(_one_per_id(queries), self.quantizer.query_codes, self.dimensions))
+
+    def _meetings(self, queries: DataFrame, radius: int) -> tuple[DataFrame, DataFrame]:
+        """The queries and the rows, each once for every task that needs it."""
+        block_rows, radii = max(1, BLOCK_VALUES // self.dimensions), substring_radii(radius)
+        n_tasks = task_count(queries.sparkSession, len(radii) * self.n_rows, least_rows=2000, most_rows=block_rows)
+        cell_bits = min((math.ceil(n_tasks / len(radii)) - 1).bit_length(), SUBSTRING_BITS)
+        asking, indexed = _in_cells(queries, cell_bits, radii), _in_cells(self.rows, cell_bits, [0] * len(radii))
+        n_parts = F.ceil(F.count("*") * F.col("dimensions") / BLOCK_VALUES)
+        batches, blocks = (side.groupBy(*_CELL).agg(n_parts) for side in (asking, indexed))
+        sizes = Lookup.of(batches.toDF(*_CELL, "n_batch").join(blocks.toDF(*_CELL, "n_block"), list(_CELL)), _CELL)
+        asking, indexed = sizes.join(asking, stored=True), sizes.join(indexed, stored=True)
+        return _dealt(asking, "batch", "block"), _dealt(indexed, "block", "batch")
+
     def _radius_for(self, sample: DataFrame, k: int, recall: float) -> int:
         distances = self.within(sample, k, BITS).toArrow()["distance"].to_numpy()
         return int(np.quantile(distances, recall, method="higher")) if len(distances) else BITS
 
 
-def _best_in_block(
-    asking: pa.Table, indexed: pa.Table, quantizer: Quantizer, dimensions: int, k: int, radius: int
-) -> pa.Table:
-    ids, codes = indexed["vec_id"].to_numpy(), indexed["code"].to_numpy().view(np.uint64)
-    vectors, queries = _matrix(indexed["embedding"], dimensions), _matrix(asking["embedding"], dimensions)
-    query_ids, query_codes = asking["vec_id"].to_numpy(), quantizer.query_codes(queries)
-    index = MultiIndex(codes, radius)
+def _best_in_block(asking: pa.Table, indexed: pa.Table, k: int, radius: int) -> pa.Table:
+    dimensions, table = indexed["dimensions"][0].as_py(), indexed["table"][0].as_py()
+    (ids, codes, vectors), (query_ids, query_codes, queries) = (
+        (side["vec_id"].to_numpy(), side["code"].to_numpy().view(np.uint64), _matrix(side["embedding"], dimensions))
+        for side in (indexed, asking)
+    )
+    index = SubstringTable(codes, table, radius)
     best, best_scores = np.full((len(queries), k), -1), np.zeros((len(queries), k))
     for query, (query_id, code, vector) in enumerate(zip(query_ids, query_codes, queries)):
         rows = index.within(code)
@@ -152,15 +172,34 @@ def _best_in_block(
     query, place = np.nonzero(best >= 0)
     rows = best[query, place]
     distances = np.bitwise_count(codes[rows] ^ query_codes[query]).astype(np.int32)
-    return pa.table(
-        {"query_id": query_ids[query], "vec_id": ids[rows], "score": best_scores[query, place], "distance": distances}
-    )
+    return pa.table([query_ids[query], ids[rows], best_scores[query, place], distances], _FOUND)
+
+
+def _with_codes(vectors: DataFrame, encode: Callable[[np.ndarray], np.ndarray], dimensions: int) -> DataFrame:
+    """Add the ``code``. Vectors of another length all get the same, so that any radius holds all of them."""
+
+    @F.arrow_udf("bigint")
+    def code(embeddings: pa.Array) -> pa.Array:
+        codes, fits = np.zeros(len(embeddings), np.int64), embeddings.value_lengths().to_numpy() == dimensions
+        codes[fits] = encode(_matrix(embeddings.filter(fits), dimensions)).view(np.int64)
+        return pa.array(codes)
+
+    return vectors.withColumn("code", code("embedding"))
+
+
+def _in_cells(vectors: DataFrame, cell_bits: int, radii: Sequence[int]) -> DataFrame:
+    """Each vector once for every ``cell`` that lies within a ``table``'s radius of its own."""
+    balls = (hamming_ball(range(cell_bits), radius).tolist() for radius in radii)
+    probes = [{"table": table, "flips": flips} for table, ball in enumerate(balls) for flips in ball]
+    own = f"shiftrightunsigned(code, (table + 1) * {SUBSTRING_BITS} - {cell_bits}) & {(1 << cell_bits) - 1}"
+    probed = vectors.select("*", F.inline(nested(probes, "array<struct<table int, flips int>>")))
+    return probed.withColumns({"dimensions": F.size("embedding"), "cell": F.expr(f"({own}) ^ flips")}).drop("flips")
 
 
-def _dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Put each vector in one of its own side's blocks, and send it to all of the other side's."""
-    placed = vectors.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+def _dealt(vectors: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each vector in one of its own side's parts of a cell, and send it to all of the other side's."""
+    placed = vectors.withColumn(own, F.pmod(F.xxhash64("vec_id"), f"n_{own}"))
+    return placed.withColumn(other, F.expr(f"explode(sequence(0L, n_{other} - 1))")).drop(f"n_{own}", f"n_{other}")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -168,9 +207,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(_squared_length().between(math.ulp(0), np.finfo(float).max.item()))
 
 
-def _one_per_id(vectors: DataFrame, dimensions: int) -> DataFrame:
-    fitting = _usable(vectors).where(F.size("embedding") == dimensions)
-    return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return _usable(vectors).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _squared_length() -> Column:

@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from statloom.llm import queries, vector_search
 from statloom.llm.arrays import mix
-from statloom.llm.binary_codes import MultiIndex
+from statloom.llm.binary_codes import SubstringTable, substring_radii
 from statloom.llm.vector_search import VectorIndex
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -28,9 +29,10 @@ def recall(found, vectors, k):
 def test_probing_finds_exactly_the_codes_within_the_radius(n_codes, radius):
     numbers = np.arange(n_codes)
     codes = mix(numbers) & mix(numbers + 10_000) & mix(numbers % 50)
-    index = MultiIndex(codes, radius)
+    tables = [SubstringTable(codes, table, radius) for table, _ in enumerate(substring_radii(radius))]
     for code in [np.uint64(0), *codes[:20]]:
-        assert index.within(code).tolist() == np.flatnonzero(np.bitwise_count(codes ^ code) <= radius).tolist()
+        found = np.sort(np.concatenate([table.within(code) for table in tables]))
+        assert found.tolist() == np.flatnonzero(np.bitwise_count(codes ^ code) <= radius).tolist()
 
 
 def test_query_reaches_its_recall(spark, larger_dir):
@@ -49,6 +51,28 @@ def test_clusters_of_unequal_lengths_are_searched_across_blocks(spark, monkeypat
     assert 0.93 <= recall(found.toPandas(), vectors, 10) == pytest.approx(index.measured_recall(asking, found, 10))
 
 
+def test_twice_the_clusters_move_little_more_than_twice_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VALUES", 32 * 250)
+    draw, moved = np.random.default_rng(1), []
+    for n_rows in (4_000, 8_000):
+        centres = draw.normal(size=(n_rows // 40, 32)).repeat(40, axis=0)
+        vectors = centres / np.linalg.norm(centres, axis=1, keepdims=True) + 0.02 * draw.normal(size=centres.shape)
+        table = spark.createDataFrame(pa.table({"vec_id": range(n_rows), "embedding": vectors.tolist()}))
+        index = VectorIndex.build(table)
+        asking = index.coded(table.where("vec_id % 20 = 0"))
+        radius = index._radius_for(asking, 20, 0.97)
+        assert recall(index.within(asking, 20, radius + 2).toPandas(), vectors, 20) >= 0.93
+        moved.append(sum(side.count() for side in index._meetings(asking, radius)))
+    assert moved[1] <= 2.5 * moved[0]
+
+
+def test_vectors_of_each_length_are_searched_among_themselves(spark):
+    rows = [*((number, [1.0, number / 2]) for number in range(6)), (7, [2.0]), (8, [-1.0]), (9, [3.0]), (10, [1.0] * 3)]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = VectorIndex.build(table).search(table.where("vec_id >= 5"), 1).select("query_id", "vec_id", "score")
+    assert sorted(found.collect()) == [(5, 4, 6.0), (7, 9, 6.0), (8, 7, -2.0), (9, 7, 6.0)]
+
+
 def test_copies_tie_by_id_and_a_lonely_query_widens_its_radius(spark):
     rows = [*((number, [1.0, 2.0, 0.5]) for number in range(1, 200)), (0, [-1.0, -2.0, -0.5])]
     table = spark.createDataFrame(rows, VECTORS)
