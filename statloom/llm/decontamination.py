@@ -10,21 +10,25 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.arrays import merged_spans, ranges
-from statloom.llm.batches import row_identity, text_function, utf8
+from statloom.llm.arrays import merged_spans, offsets_of, ranges
+from statloom.llm.batches import text_function, utf8
 from statloom.llm.fm_index import FmIndex
-from statloom.llm.spans import SPANS, merge_spans, span_words, without_spans
+from statloom.llm.hash_arrays import file_system
+from statloom.llm.spans import SPANS, span_words, without_spans
 from statloom.llm.words import NOT_ALPHANUMERIC, Words
-from statloom.plans.lineage import materialize
+from statloom.sources.output import Output
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one in so many of its words lies in a window.
@@ -43,7 +47,11 @@ def find_contamination(
     the sorted ``item_ids`` as strings, whether the row is ``contaminated``, and its ``clean_text`` without the
     spans. Null and empty texts have no words on either side. An item without id marks words but is not listed.
 
-    The benchmark goes to the tasks in blocks of about ``block_bytes``, with one pass over ``docs`` for each.
+    Every row is judged alone, also if it is repeated. A task holds a text whole. Other columns are ignored, whatever
+    their names, and an empty table of documents gives an empty one.
+
+    A benchmark of up to ``block_bytes`` travels with the tasks. A larger one is written to the shared folder in blocks
+    of that size, which stream past each shard's index, so ``docs`` are read and indexed once in any case.
     """
     return _with_overlap(docs.select("doc_id", "text"), benchmark, window_words, block_bytes).select(
         "row.doc_id",
@@ -82,31 +90,36 @@ class _Windows:
             by_length[length] = ranges(words.bounds[chosen] + length, n_windows), np.repeat(chosen, n_windows)
         return cls(*words.numbered(), by_length, items["item_id"].to_pylist())
 
-    def overlap(self, texts: list[bytes]) -> tuple[np.ndarray, list[list], list[list]]:
-        """Index one shard, and return the number of words, the spans and the items of each of its texts."""
-        words = Words.of(texts, NOT_ALPHANUMERIC)
-        numbers, vocabulary = words.numbered()
-        index = FmIndex(numbers, words.bounds)
+    def occurrences(self, index: FmIndex, vocabulary: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, dict]]:
+        """Per length: the start and the kind of each occurrence in a shard, and the items that have each kind."""
         renumbered = pc.index_in(self.vocabulary, vocabulary).fill_null(-1).to_numpy()[self.words]
-
-        occurrences, item_ids = [np.empty((2, 0), np.int64)], [set() for _ in texts]
+        n_unknown = offsets_of(renumbered < 0)
         for length, (ends, items) in self.by_length.items():
-            found, first_rows, n_rows = index.search(renumbered, ends, length)
+            possible = np.flatnonzero(n_unknown[ends] == n_unknown[ends - length])
+            found, first_rows, n_rows = index.search(renumbered, ends[possible], length)
             # Equal windows end up with the same rows, and are located once.
             holders = defaultdict(set)
-            for row, item in zip(first_rows.tolist(), items[found].tolist()):
+            for row, item in zip(first_rows.tolist(), items[possible[found]].tolist()):
                 holders[row].add(self.item_ids[item])
             first_rows, distinct = np.unique(first_rows, return_index=True)
-            starts = index.locate(first_rows, n_rows[distinct])
-            occurrences.append(np.stack([starts, starts + length]))
-            for text, row in set(zip(words.text_of(starts).tolist(), np.repeat(first_rows, n_rows[distinct]).tolist())):
-                item_ids[text] |= holders[row]
+            yield length, index.locate(first_rows, n_rows[distinct]), first_rows.repeat(n_rows[distinct]), holders
+
+
+def _overlap(blocks: Callable[[], Iterator[_Windows]], texts: list[bytes]) -> tuple[np.ndarray, list[list], list[list]]:
+    """Index one shard, search it for all blocks, and return the number of words, spans and items of each text."""
+    words = Words.of(texts, NOT_ALPHANUMERIC)
+    numbers, vocabulary = words.numbered()
+    index, hit, item_ids = FmIndex(numbers, words.bounds), np.empty((2, 0), np.int64), [set() for _ in texts]
+    for block in blocks():
+        for length, starts, kinds, holders in block.occurrences(index, vocabulary):
+            hit = np.stack(merged_spans(*np.hstack([hit, [starts, starts + length]])))
+            for text, kind in set(zip(words.text_of(starts).tolist(), kinds.tolist())):
+                item_ids[text] |= holders[kind]
 
-        starts, ends = merged_spans(*np.hstack(occurrences))
-        spans = [[] for _ in texts]
-        for text, *span in np.stack([words.text_of(starts), starts, ends, *words.byte_range(starts, ends)], 1).tolist():
-            spans[text].append(tuple(span))
-        return words.counts, spans, [sorted(ids - {None}) for ids in item_ids]
+    spans, owners = [[] for _ in texts], words.text_of(hit[0])
+    for text, *span in np.stack([owners, *hit - words.bounds[owners], *words.byte_range(*hit)], 1).tolist():
+        spans[text].append(tuple(span))
+    return words.counts, spans, [sorted(ids - {None}) for ids in item_ids]
 
 
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
@@ -114,28 +127,20 @@ def _with_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, bloc
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     n_bytes = items.agg(F.sum(F.length("text") + 16)).first()[0] or 1
     n_blocks = math.ceil(n_bytes / block_bytes)
-
-    def overlap_with(block: int) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        return text_function(_Windows.of(chosen.toArrow(), window_words).overlap, _OVERLAP, SHARD_BYTES)()
-
-    def hits_of(block: int) -> DataFrame:
-        overlaps = docs.select(row_identity().alias("key"), overlap_with(block).alias("overlap"))
-        return materialize(overlaps.where("size(overlap.spans) > 0").dropDuplicates(["key"]))
-
-    rows = docs.select(F.struct("*").alias("row"), row_identity().alias("key"), overlap_with(0).alias("overlap"))
     if n_blocks == 1:
-        return rows.select("row", "overlap.*")
-
-    hits = reduce(DataFrame.union, map(hits_of, range(1, n_blocks)))
-    others = hits.groupBy("key").agg(F.collect_list("overlap").alias("others"))
-    overlaps = F.array_append(F.coalesce("others", F.array()), F.col("overlap"))
-    return rows.join(others, "key", "left").select(
-        "row",
-        "overlap.n_words",
-        merge_spans(F.flatten(overlaps["spans"])).alias("spans"),
-        F.array_sort(F.array_distinct(F.flatten(overlaps["item_ids"]))).alias("item_ids"),
-    )
+        overlap = partial(_overlap, partial(iter, [_Windows.of(items.toArrow(), window_words)]))
+    else:
+        blocks = items.repartitionById(n_blocks, F.pmod(F.hash("item_id", "text"), F.lit(n_blocks)))
+        files = Output(docs.sparkSession, "benchmark").write("blocks", blocks).inputFiles()
+        overlap = partial(_overlap, partial(_stored_windows, files, window_words))
+    rows = docs.select(F.struct("*").alias("row"), text_function(overlap, _OVERLAP, SHARD_BYTES)().alias("overlap"))
+    return rows.select("row", "overlap.*")
+
+
+def _stored_windows(files: Sequence[str], window_words: int) -> Iterator[_Windows]:
+    for file_store, path in map(file_system, map(unquote, files)):
+        with file_store.open_input_file(path) as source:
+            yield _Windows.of(pq.read_table(source), window_words)
 
 
 def _contaminated() -> Column:

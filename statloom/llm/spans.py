@@ -14,19 +14,6 @@ def span_words(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end_word - span.start_word)
 
 
-def merge_spans(spans: Column) -> Column:
-    """The union of the spans in ascending order. Spans that merely touch stay apart."""
-
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = last.withField("end_word", F.greatest(last.end_word, span.end_word))
-        longer = longer.withField("end_byte", F.greatest(last.end_byte, span.end_byte))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.start_word < last.end_word, extended).otherwise(F.array_append(merged, span))
-
-    return F.aggregate(F.sort_array(spans), F.array().cast(SPANS), add)
-
-
 def without_spans(text: Column, spans: Column) -> Column:
     """The text with its merged spans cut out. Null stays null."""
     starts = F.array_prepend(spans["end_byte"], F.lit(0).cast("bigint"))

@@ -86,6 +86,14 @@ def test_hits_equal_a_scan_for_every_window(spark, corpus, items, block_bytes):
     assert "Größe : café" in [row.clean_text for row in found]
 
 
+def test_any_benchmark_takes_one_pass_and_spans_count_within_their_own_text(spark, items):
+    docs = frame(spark, [(1, prose(30, 1)), (2, f"a b {QUESTION}")], partitions=1)
+    found = find_contamination(docs, spark.createDataFrame(items + ODD_ITEMS, ITEMS), block_bytes=4000)
+    assert [row.spans for row in found.collect()] == [[], [(2, 22, 4, 4 + len(QUESTION))]]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_one_hit_in_twenty_words_is_the_threshold(spark):
     window = " ".join(QUESTION.split()[:13])
     docs = frame(spark, [(1, f"{window} {prose(247, 1)}"), (2, f"{window} {prose(248, 1)}"), (3, None)])
