@@ -127,6 +127,12 @@ class HashArrays:
         return arrays
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The URI that Spark takes a path for. One without a scheme is on the default file system, not a local disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and the path of a folder that is given as a path or a URI."""
     location = urlparse(folder)

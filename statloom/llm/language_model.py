@@ -1,6 +1,7 @@
 """An interpolated modified Kneser-Ney language model, for scoring documents by perplexity.
 
-Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end per text.
+Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end per text. A task holds a text
+whole, and columns other than ``doc_id`` and ``text`` are ignored, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from statloom.llm.arrays import mix, offsets_of
 from statloom.llm.batches import repeated_rows, text_function, utf8
 from statloom.llm.fetching import Fetched, each_row, fetch
-from statloom.llm.hash_arrays import HashArrays, can_map, file_system
+from statloom.llm.hash_arrays import HashArrays, can_map, file_system, qualified
 from statloom.llm.ngram_counts import (
     CHUNK_BYTES,
     CONTEXT_WIDTH,
@@ -61,7 +62,7 @@ class NgramModel:
         There is one shard for every ``shard_bytes`` of text, so tasks do not grow with the corpus.
         """
         spark = docs.sparkSession
-        folder = Output(spark, "ngram_model", folder).folder
+        folder = qualified(spark, Output(spark, "ngram_model", folder).folder)
         files, path = file_system(folder)
         if files.get_file_info(FileSelector(path, allow_not_found=True)):
             raise FileExistsError(f"{folder} is not empty")
@@ -81,6 +82,7 @@ class NgramModel:
     @classmethod
     def load(cls, folder: str) -> NgramModel:
         """The model that :meth:`fit` left in ``folder``."""
+        folder = qualified(SparkSession.active(), folder)
         files, path = file_system(folder)
         with files.open_input_stream(f"{path}/model.json") as source:
             return cls(**json.loads(source.read()) | {"folder": folder})

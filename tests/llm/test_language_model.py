@@ -7,7 +7,7 @@ import pytest
 
 from statloom.llm import batches, exchange, language_model, queries
 from statloom.llm.arrays import mix
-from statloom.llm.hash_arrays import HashArrays
+from statloom.llm.hash_arrays import HashArrays, qualified
 from statloom.llm.language_model import NgramModel
 from tests.llm.corpus import bag, frame, spaced_words
 
@@ -98,6 +98,17 @@ def test_a_model_of_nothing_is_certain_of_everything(spark):
         NgramModel.fit(frame(spark, []), folder=model.folder)
 
 
+def test_a_folder_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    settings = spark._jsc.hadoopConfiguration()
+    usual = settings.get("fs.defaultFS")
+    settings.set("fs.viewfs.mounttable.shared.link./scratch", tmp_path.as_uri())
+    settings.set("fs.defaultFS", "viewfs://shared")
+    try:
+        assert qualified(spark, "/scratch/model") == "viewfs://shared/scratch/model"
+    finally:
+        settings.set("fs.defaultFS", usual)
+
+
 def test_hash_arrays_return_what_was_stored_and_zeros_otherwise(tmp_path):
     table, hashes = HashArrays(str(tmp_path), 3, 2), np.sort(mix(np.arange(50_000)))
     counts = [hashes % 7, hashes >> 20]
