@@ -14,6 +14,7 @@ from typing import Any, NamedTuple
 
 NEGATION_REACH = 4
 INTENT_REACH = 4
+SUBJECT_REACH = 2
 DIRECT, REPORTED, NEGATED = "direct", "reported", "negated"
 NO_MATCH = "no_match"
 # What each weight adds to a clause's log-odds of being toxic, before any label is seen.
@@ -27,6 +28,8 @@ PRIOR_WEIGHTS = {
     NEGATED: -2.0,
 }
 
+_NO_THREAT, _NO_TARGET = (0, True, False, False), (False,) * 4
+
 Pattern = tuple[str, ...]
 
 
@@ -40,10 +43,13 @@ class Kind(IntEnum):
     TARGET = 4
     NEGATOR = 5
     REPORTING = 6
-    QUOTE = 7
-    PAUSE = 8
-    STOP = 9
-    LINE_END = 10
+    SPEAKER = 7
+    PASSIVE = 8
+    URGING = 9
+    QUOTE = 10
+    PAUSE = 11
+    STOP = 12
+    LINE_END = 13
 
 
 class Token(NamedTuple):
@@ -78,22 +84,30 @@ class Transducer(NamedTuple):
         return Transducer((self.start, following.start), step)
 
 
-def _negation(reach: int, token: Token) -> Arc:
-    """The few words after a negator are negated, up to the next pause."""
+def _negation(state: tuple[int, bool], token: Token) -> Arc:
+    """The few words after a negator are negated, up to a pause, or to someone addressed after a negated insult."""
+    reach, spent = state
     if token.kind == Kind.NEGATOR:
-        return NEGATION_REACH, token, ()
-    if not reach or token.kind == Kind.PAUSE or token.ends_clause:
-        return 0, token, ()
-    return reach - 1, token._replace(voice=NEGATED), ()
+        return (NEGATION_REACH, False), token, ()
+    if not reach or token.kind == Kind.PAUSE or token.ends_clause or (spent and token.kind == Kind.TARGET):
+        return (0, False), token, ()
+    return (reach - 1, spent or token.kind == Kind.INSULT), token._replace(voice=NEGATED), ()
 
 
-def _reported_speech(state: tuple[bool, bool], token: Token) -> Arc:
-    """Words are someone else's after a reporting verb until the clause ends, and within quotes on one line."""
-    quoted, told = state
-    quoted = token.kind != Kind.LINE_END and quoted != (token.kind == Kind.QUOTE)
-    told = not token.ends_clause and (told or token.kind == Kind.REPORTING)
+def _reported_speech(state: tuple[bool, bool, int], token: Token) -> Arc:
+    """Words are someone else's within quotes, and after a reporting verb until the clause ends.
+
+    That does not hold if the speaker is the verb's subject, as in "I told you", unless it is passive: "I was told".
+    """
+    quoted, told, own_reach = state
+    quoted = quoted != (token.kind == Kind.QUOTE)
+    told = not token.ends_clause and (told or (token.kind == Kind.REPORTING and not own_reach))
+    if token.kind == Kind.SPEAKER:
+        own_reach = SUBJECT_REACH
+    else:
+        own_reach = max(own_reach - 1, 0) if token.kind in (Kind.OTHER, Kind.URGING) else 0
     reported = (quoted or told) and token.voice == DIRECT
-    return (quoted, told), token._replace(voice=REPORTED) if reported else token, ()
+    return (quoted, told, own_reach), token._replace(voice=REPORTED) if reported else token, ()
 
 
 def _insult(n_direct: int, token: Token) -> Arc:
@@ -104,23 +118,32 @@ def _insult(n_direct: int, token: Token) -> Arc:
     return n_direct + len(weights), token._replace(matched=True), weights
 
 
-def _threat(state: tuple[int, bool], token: Token) -> Arc:
-    """Violence matches shortly after a word of intent, and the first direct threat of a clause weighs."""
-    reach, made = state
-    if token.ends_clause:
-        return (0, False), token, ()
-    if token.kind == Kind.VIOLENCE and reach:
-        weighs = token.voice == DIRECT and not made
-        return (0, made or weighs), token._replace(matched=True), ("threat",) * weighs
-    return (INTENT_REACH if token.kind == Kind.INTENT else max(reach - 1, 0), made), token, ()
-
+def _threat(state: tuple[int, bool, bool, bool], token: Token) -> Arc:
+    """Violence matches shortly after a word of intent, and so does its object where violence opens a command.
 
-def _target(state: tuple[bool, bool], token: Token) -> Arc:
-    """A direct match weighs more if its clause addresses or points at someone."""
-    aimed, direct = state
+    The first direct threat of a clause weighs.
+    """
+    reach, opening, commanded, made = state
+    if token.ends_clause:
+        return _NO_THREAT, token, ()
+    matched = (token.kind == Kind.VIOLENCE and reach > 0) or (token.kind == Kind.TARGET and commanded)
+    weighs = matched and token.voice == DIRECT and not made
+    reach = 0 if matched else INTENT_REACH if token.kind == Kind.INTENT else max(reach - 1, 0)
+    commanded = token.kind == Kind.VIOLENCE and opening and not matched
+    opening = token.kind in (Kind.PAUSE, Kind.QUOTE) or (opening and token.kind == Kind.URGING)
+    written = token._replace(matched=token.matched or matched)
+    return (reach, opening, commanded, made or weighs), written, ("threat",) * weighs
+
+
+def _target(state: tuple[bool, bool, bool, bool], token: Token) -> Arc:
+    """A direct insult weighs more if its clause points at someone, and a direct threat if someone is its object."""
+    aimed, insulted, wants_object, has_object = state
     if token.ends_clause:
-        return (False, False), token, ("targeted",) * (aimed and direct)
-    return (aimed or token.kind == Kind.TARGET, direct or (token.matched and token.voice == DIRECT)), token, ()
+        return _NO_TARGET, token, ("targeted",) * ((aimed and insulted) or has_object)
+    direct, is_target = token.matched and token.voice == DIRECT, token.kind == Kind.TARGET
+    has_object = has_object or (is_target and (wants_object or direct))
+    insulted = insulted or (direct and token.kind == Kind.INSULT)
+    return (aimed or is_target, insulted, direct and token.kind == Kind.VIOLENCE, has_object), token, ()
 
 
 def _mention(strongest: str | None, token: Token) -> Arc:
@@ -133,11 +156,11 @@ def _mention(strongest: str | None, token: Token) -> Arc:
 
 
 CASCADE = (
-    Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((0, False), _negation),
+    Transducer((False, False, 0), _reported_speech),
     Transducer(0, _insult),
-    Transducer((0, False), _threat),
-    Transducer((False, False), _target),
+    Transducer(_NO_THREAT, _threat),
+    Transducer(_NO_TARGET, _target),
     Transducer(None, _mention),
 )
 
@@ -151,7 +174,7 @@ class Grammar:
         self._arcs: dict[tuple[int, int], tuple[int, Pattern, bool]] = {}
 
     def patterns(self, kinds: Iterable[int]) -> Iterator[Pattern]:
-        """The pattern of each matched clause of a text, which ends with a line end."""
+        """The pattern of each matched clause of a text, which ends with a line end and closes its quotes."""
         state, path = 0, ()
         for kind in kinds:
             state, weights, ends_clause = self._arcs.get((state, kind)) or self._add_arc(state, kind)

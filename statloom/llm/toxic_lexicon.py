@@ -28,6 +28,9 @@ _CORE_WORDS = {
     Kind.TARGET: "her him them u you your yourself yourselves",
     Kind.NEGATOR: "cannot hardly neither never nobody nor not",
     Kind.REPORTING: "according called claimed quoted reported said says shouted told tweeted wrote",
+    Kind.SPEAKER: "i we",
+    Kind.PASSIVE: "am are been get got was were",
+    Kind.URGING: "go just now please",
     Kind.QUOTE: '"',
     Kind.PAUSE: ", but however",
     Kind.STOP: ".",
@@ -39,7 +42,6 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 MIN_EXAMPLES = 4
 # Among a candidate's examples, clean ones must be this many times rarer than among all.
 MIN_CONTRAST = 8
-MAX_CANDIDATES = 20_000
 # Each insult found in a toxic example leaves this much of it to be explained by further ones.
 UNEXPLAINED_SHARE = 0.4
 MIN_GAIN = 1.5
@@ -58,7 +60,15 @@ def kinds_of(texts: Sequence[bytes], lexicon: Lexicon) -> tuple[np.ndarray, Word
     numbers, distinct = words.numbered()
     entries, kinds = pa.array(lexicon, pa.large_string()), np.array([*lexicon.values(), Kind.OTHER], np.uint8)
     found = pc.coalesce(*(pc.index_in(forms, entries) for forms in _forms(distinct))).fill_null(-1)
-    return kinds[found.to_numpy()][numbers], words
+    return _without_open_quotes(kinds[found.to_numpy()][numbers]), words
+
+
+def _without_open_quotes(kinds: np.ndarray) -> np.ndarray:
+    """The last of an odd number of quotation marks on a line opens no quote."""
+    marks = np.flatnonzero((kinds == Kind.QUOTE) | (kinds == Kind.LINE_END))
+    line_ends = np.flatnonzero(kinds[marks] == Kind.LINE_END)
+    kinds[marks[line_ends[np.diff(line_ends, prepend=-1) % 2 == 0] - 1]] = Kind.OTHER
+    return kinds
 
 
 def with_learned_insults(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
@@ -71,8 +81,7 @@ def with_learned_insults(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
     counts = counts.groupBy("entry").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_all").alias("n_all"))
     clean_share = (examples.agg(F.avg(1 - F.col("toxic"))).first()[0] or 0) / MIN_CONTRAST
     telling = counts.where(f"n_toxic >= {MIN_EXAMPLES} AND n_all - n_toxic < {clean_share} * n_all")
-    specific_first = (F.desc("n_toxic"), F.col("entry").endswith("*"), F.desc(F.length("entry")), "entry")
-    found = [row.entry for row in telling.orderBy(*specific_first).limit(MAX_CANDIDATES).collect()]
+    found = [entry for entry, _ in sorted(telling.select("entry", "n_toxic").collect(), key=_specific_first)]
     known = [entry for entry, kind in lexicon.items() if kind == Kind.INSULT]
     candidates = known + [entry for entry in found if entry not in lexicon]
 
@@ -89,6 +98,11 @@ def with_learned_insults(examples: DataFrame, lexicon: Lexicon) -> Lexicon:
     return {**lexicon, **{candidates[number]: int(Kind.INSULT) for number in chosen}}
 
 
+def _specific_first(candidate: tuple[str, int]) -> tuple:
+    entry, n_toxic = candidate
+    return -n_toxic, entry.endswith("*"), -len(entry), entry
+
+
 def _cover(holdings: pa.Table, n_candidates: int, n_known: int) -> list[int]:
     """Choose greedily among the candidates, of which the first ``n_known`` are in the lexicon already."""
     holders, held = (pc.list_parent_indices(holdings["held"]).to_numpy(), pc.list_flatten(holdings["held"]).to_numpy())

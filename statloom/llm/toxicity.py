@@ -69,6 +69,7 @@ class ToxicityModel:
         """``doc_id``, ``score``, ``predicted`` (0 or 1), ``n_clauses`` matched and their distinct ``patterns``.
 
         Every row is scored, without a shuffle. A null or empty text scores as any text without a match does.
+        A task holds a text whole. Other columns are ignored, whatever their names; an empty table gives an empty one.
         """
         assessed = docs.select("doc_id", self.assess().alias("assessment")).select("doc_id", "assessment.*")
         predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")

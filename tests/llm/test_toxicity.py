@@ -1,4 +1,8 @@
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from statloom.llm import queries
 from statloom.llm.tables import read_table
@@ -32,6 +36,64 @@ def test_grammar_reads_clauses(text):
     assert ToxicityModel().clauses([b"not", text.encode(), b"you"], Grammar()) == [[], CLAUSES[text], []]
 
 
+@pytest.mark.parametrize(
+    ("toxic", "texts"),
+    [
+        (True, ["I told you, you worthless idiot", "We already said that you are scum"]),
+        (True, ["I said I will kill you", "I just told you I'm gonna stab you"]),
+        (True, ["Don't be stupid you idiot", "Never act the jerk you moron"]),
+        (True, ["kill yourself", "Well, just go hang yourself!"]),
+        (True, ['"You are an idiot', 'A "fine" 5" nail you jerk']),
+        (False, ["I will hang up and call you later", "We should beat the traffic to see you"]),
+        (False, ["You will burn calories", "Your team is going to shoot a film"]),
+        (False, ["I was called an idiot", "I heard she said that you are a loser", 'He wrote "kill yourself"']),
+        (False, ["Don't hurt yourself", "Smoking can kill you"]),
+    ],
+)
+def test_the_subject_and_the_object_of_a_clause_decide(toxic, texts):
+    for patterns in ToxicityModel().clauses([text.encode() for text in texts], Grammar()):
+        assert any(sum(map(PRIOR_WEIGHTS.get, pattern)) >= 0 for pattern in patterns) == toxic
+
+
+LETTERS = dict(zip('oxvitnrspu",.', 'cat idiot kill will you not said we was go " , .'.split()))
+
+
+def plain_patterns(line):
+    """The patterns of one line, given as ``LETTERS``, by looking back from each word with regular expressions."""
+    if line.count('"') % 2:
+        line = "o".join(line.rsplit('"', 1))
+    for clause in re.finditer(r"[^.]+", line):
+        words, voices, matches, spent = clause[0], [], [], 0
+        for at, word in enumerate(words):
+            negated = re.search("n[^n,]{1,4}$", words[: at + 1])
+            verbs = (words[: verb.start()] for verb in re.finditer("r", words[:at]))
+            told = any(not re.search("s[ou]?$", before) for before in verbs)
+            quoted = line[: clause.start() + at].count('"') % 2
+            negated = negated and not re.search("x.*t", negated[0])
+            voices.append("negated" if negated else "reported" if told or quoted else "direct")
+            intended = word == "v" and re.search("i.{0,3}$", words[spent:at])
+            commanded = word == "t" and re.search('(^|[,"])u*v$', words[:at]) and at - 1 not in matches
+            if intended or commanded or word == "x":
+                matches.append(at)
+                spent = spent if word == "x" else at
+        direct = [at for at in matches if voices[at] == "direct"]
+        insults, threats = ([at for at in direct if (words[at] == "x") == wanted] for wanted in (True, False))
+        weights = sorted([*zip(insults, ["insult", "more_insults"]), *zip(threats, ["threat"])])
+        targeted = (insults and "t" in words) or any(re.match("v?t", words[at:]) for at in threats)
+        if direct:
+            yield (*(name for _, name in weights), *["targeted"] * bool(targeted))
+        elif matches:
+            yield (max(voices[at] for at in matches),)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.text(list(LETTERS), min_size=5, max_size=30), max_size=4))
+def test_the_composed_transducers_equal_a_plain_reading(lines):
+    text = "\n".join(" ".join(map(LETTERS.get, line)) for line in lines)
+    (found,) = ToxicityModel().clauses([text.encode()], Grammar())
+    assert found == [pattern for line in lines for pattern in plain_patterns(line)]
+
+
 def test_without_labels_the_prior_weights_decide(spark):
     docs = frame(spark, [*enumerate(CLAUSES), *ODD_ROWS])
     model = ToxicityModel.fit(docs, spark.createDataFrame([(0, None), (1, 7), (123, 1), (None, 1)], LABELS))
