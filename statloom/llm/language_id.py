@@ -4,6 +4,8 @@ Every letter has a fixed random vector of plus and minus ones. An n-gram's vecto
 letters' vectors, each rotated according to its place; a text's profile is the weighted sum of its n-grams'
 vectors; a language's prototype is the sum of its texts' profiles. Vectors are derived from the code point
 when needed, so the model has the same size for any corpus and any script.
+
+A task holds a text whole. Other columns are ignored, whatever their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -101,7 +103,10 @@ class LanguageProfiles:
 
     @classmethod
     def fit(cls, docs: DataFrame, label: str = "lang", space: Hyperspace = Hyperspace()) -> LanguageProfiles:
-        """Learn from every row that has a label and a letter. Only sums of profiles are shuffled."""
+        """Learn from every row that has a label and a letter. Only sums of profiles are shuffled.
+
+        A label with more than ``MAX_LANGUAGES`` values is refused, since every task holds all prototypes.
+        """
         labelled = docs.select(F.col(label).cast("string").alias("language"), "text").where("language IS NOT NULL")
         distinct = collect_bounded(labelled.select("language").distinct(), "languages", MAX_LANGUAGES)
         names = sorted(row.language for row in distinct)

@@ -4,6 +4,8 @@ Lines end at a line feed. A line's key is the line without ASCII white space at
 lower-cased, kept as 128 bits of its SHA-256. A key that enough documents hold is *shared*: its lines stay in
 the document with the smallest id, the *owner*, and go from all others. The index never changes a text, so when
 an owner is deleted, cleaning the stored texts again gives its lines back to the next holder.
+
+A task holds a text whole. Other columns are left alone, whatever their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

@@ -53,6 +53,8 @@ def pack_documents(
     alone. ``start`` counts the document's ids before the piece, and ``offset`` those of the sequence.
     Sequence ids are unique but not consecutive. Which documents share a sequence follows from the order and
     partitioning of ``docs``, so pass a stored or sorted table, for which a retried task packs the same.
+    Of equally long documents the earlier goes first, and of equally cheap sequences the earlier takes it.
+    Other columns are ignored, whatever their names, and an empty table gives an empty one.
     """
     encoder = Encoder(tokenizer, memory=docs.sparkSession.sparkContext.broadcast([]))
     end = np.array([end_id], "<u4").tobytes()

@@ -3,6 +3,8 @@
 Words lie between ASCII white space, with A to Z lower-cased. A bit of a text's fingerprint is set if it is set
 in over half the XXH64 hashes of its shingles. A text shorter than a shingle is one shingle, and one without
 words, null included, has the fingerprint zero, which links like any other.
+
+A task holds a text whole. Other columns are left alone, whatever their names, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

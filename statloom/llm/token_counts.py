@@ -17,6 +17,7 @@ def count_tokens(
 
     A text longer than ``chunk_chars`` is encoded in chunks that overlap by ``overlap_chars``, or by more where
     they fail to align; neither setting changes a count. A null or empty text has no bytes and no tokens.
+    Other columns are ignored, whatever their names, and an empty table gives an empty one.
     """
     encoder = Encoder(tokenizer, chunk_chars, overlap_chars, docs.sparkSession.sparkContext.broadcast([]))
     n_tokens = text_function(encoder.counts, "bigint")

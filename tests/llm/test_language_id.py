@@ -1,6 +1,9 @@
+import re
 from collections import Counter
+from functools import cache
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +37,43 @@ def test_profile_is_the_weighted_sum_of_its_trigrams(monkeypatch, letters_per_co
     assert not profiles[2:].any()
 
 
+@cache
+def plain_letter(letter):
+    """256 signs from the SplitMix64 generator, in plain integers."""
+
+    def scrambled(number):
+        number = (number + 0x9E3779B97F4A7C15) % 2**64
+        number = (number ^ number >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        number = (number ^ number >> 27) * 0x94D049BB133111EB % 2**64
+        return number ^ number >> 31
+
+    lanes = (scrambled(scrambled(ord(letter) * (letter != " ")) ^ scrambled(lane)) for lane in range(4))
+    bits = "".join(f"{byte:08b}" for lane in lanes for byte in lane.to_bytes(8, "little"))
+    return np.array([1 - 2 * int(bit) for bit in bits])
+
+
+@cache
+def plain_trigram(trigram):
+    return np.prod([np.roll(plain_letter(letter), 8 * place) for place, letter in enumerate(trigram)], axis=0)
+
+
+def plain_profile(text):
+    spaced = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ")
+    counts = Counter(spaced[start : start + 3] for start in range(len(spaced) - 2))
+    return sum((np.sqrt(n / counts.total()) * plain_trigram(trigram) for trigram, n in counts.items()), np.zeros(256))
+
+
+def test_predictions_equal_a_plain_version(spark, small_dir):
+    rows = pq.read_table(f"{small_dir}/documents.parquet").to_pandas()
+    profiles, names = np.array(list(map(plain_profile, rows.text))), np.unique(rows.lang)
+    prototypes = np.array([profiles[rows.lang == name].sum(axis=0) for name in names])
+    lengths = np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(prototypes, axis=1))
+    cosines, docs = profiles @ prototypes.T / np.maximum(lengths, 1e-9), documents(spark, small_dir)
+    found = rows.merge(LanguageProfiles.fit(docs, space=Hyperspace(256)).predict(docs).toPandas())
+    assert list(found.lang_pred) == list(np.where(profiles.any(axis=1), names[cosines.argmax(axis=1)], "und"))
+    assert found.score.to_numpy() == pytest.approx(cosines.max(axis=1).clip(0), abs=1e-5)
+
+
 def test_held_out_documents_get_their_language(spark, larger_dir):
     scored = queries.language_predictions(spark, larger_dir).join(documents(spark, larger_dir), "doc_id").toPandas()
     held_out = scored[scored.held_out]

@@ -1,9 +1,10 @@
+import hashlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from statloom.llm import line_filters
+from statloom.llm import line_filters, queries
 from statloom.llm.arrays import mix
 from statloom.llm.cuckoo import CuckooFilter, FilterFullError
 from statloom.llm.line_dedup import LineIndex
@@ -55,6 +56,11 @@ def test_filter_never_loses_a_key_while_others_come_and_go():
         CuckooFilter.of(keys[:1]).add(keys[1:100])
 
 
+def test_query_digests_the_kept_lines(spark, small_dir, corpus):
+    expected = ((*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in plain_report(corpus[:200]))
+    assert bag(queries.repeated_lines(spark, small_dir), "*") == Counter(expected)
+
+
 def test_shared_lines_stay_in_their_first_document(spark, corpus):
     docs = frame(spark, corpus + LINED)
     index = LineIndex.build(docs)
