@@ -1,5 +1,5 @@
-"""Preparing text corpora for training language models: counting, filtering, deduplicating and packing.
+"""Preparing text corpora for training language models: archiving, counting, filtering, deduplicating and packing.
 
-Operators take documents as a DataFrame with a whole number ``doc_id`` and a string ``text``. A null text
+Most operators take documents as a DataFrame with a whole number ``doc_id`` and a string ``text``. A null text
 is an empty one, and any other column is either ignored or passed through untouched, whatever its name.
 """

@@ -127,7 +127,7 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out, pages = Output(spark, "archived_pages", out_dir), read_table(spark, data_dir, "pages")
     write_archives(pages, out.path("archives"))
-    records = out.write("records", read_records(spark, out.path("archives")).drop("payload"))
+    records = out.write("records", read_records(spark, out.path("archives"), payloads=False))
     captures = with_originals(out.write("captures", assemble_captures(records)))
     stored = F.coalesce("original.response", "response")
     return captures.select(
@@ -135,7 +135,6 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         *(stored[name].alias(name) for name in ("payload_bytes", "payload_digest")),
         "response.record_type",
         field_value("original.metadata.fields", PAGE_ID_FIELD).cast("bigint").alias("refers_to"),
-        "target_uri",
         F.expr("n_requests = 1 AND n_metadata = 1 AND response.damage IS NULL AS is_complete"),
     )
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states two results without any index, as an independent check of the operators."""
+"""DuckDB SQL that states three results in a plain way, as an independent check of the operators."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -43,3 +43,21 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
     sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY row_no, doc_id
 """
+
+# Five hexadecimal digits make four of base 32, whose alphabet is given here.
+ARCHIVED_PAGES = """
+WITH payloads AS (SELECT page_id, url, coalesce(html, '') AS payload, sha1(payload) AS digits FROM pages),
+firsts AS (
+    SELECT *, first((page_id, url)) OVER (PARTITION BY payload ORDER BY page_id, url NULLS FIRST) AS original,
+        (page_id, url) IS DISTINCT FROM original AS revisits
+    FROM payloads
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        alphabet[(('0x' || substr(digits, n // 4 * 5 + 1, 5))::INTEGER >> (15 - n % 4 * 5)) % 32 + 1]
+        FOR n IN range(32)
+    ], '') AS payload_digest,
+    if(revisits, 'revisit', 'response') AS record_type, if(revisits, original[1], NULL) AS refers_to,
+    true AS is_complete
+FROM (SELECT *, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567' AS alphabet FROM firsts)
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.literals import quoted
 from statloom.operators.ranking import first_per_group
-from statloom.plans.joins import attach, salted_join
+from statloom.plans.joins import Lookup, salted_join
 from statloom.plans.lineage import materialize
 
 ANSWERS = ("response", "revisit", "resource")
@@ -29,7 +29,8 @@ def capture_members(records: DataFrame) -> DataFrame:
     linkable = records.where(F.col("record_type").isin(*ANSWERS, *COMPANIONS) & F.isnotnull("record_id"))
     ends = linkable.select(F.struct(kind, "record_id").alias("end"), "concurrent_to")
     naming = ends.selectExpr("end AS one", "explode(concurrent_to) AS named")
-    joined = salted_join(naming, ends.selectExpr("end.record_id AS named", "end AS other").distinct(), ["named"])
+    known = ends.groupBy(F.col("end.record_id").alias("named")).agg(F.min("end").alias("other"))
+    joined = salted_join(naming, known, ["named"])
     # This puts the ends of a link in the alphabetical order of their kinds: answer, metadata, request.
     links = materialize(joined.selectExpr("least(one, other) AS first", "greatest(one, other) AS second").distinct())
 
@@ -46,7 +47,7 @@ def capture_members(records: DataFrame) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id``, ``target_uri``, ``date``, and ``request``, ``response`` and ``metadata``.
 
-    The last three are whole rows of ``records``, so drop the payload first if it is not needed. One that is absent is
+    The last three are whole rows of ``records``, so read those without payloads if possible. One that is absent is
     null. If a capture has several requests or metadata records, the earliest is nested, by date and then id;
     ``n_requests`` and ``n_metadata`` count them all, and :func:`capture_members` lists them. An answer that is stored
     twice gives two rows, and a companion that is stored twice counts once. An empty table gives an empty one.
@@ -82,7 +83,10 @@ def with_originals(captures: DataFrame) -> DataFrame:
     originals = captures.where(~is_revisit).select(
         F.col("capture_id").alias("_original_id"), F.struct("response", "metadata").alias("original")
     )
-    needed = originals.join(revisits.select("_original_id").distinct(), "_original_id", "left_semi")
+    referred = Lookup.of(revisits.select("_original_id").distinct(), ["_original_id"])
+    if referred.is_empty:
+        return captures.withColumn("original", F.lit(None).cast(originals.schema["original"].dataType))
+    needed = referred.join(originals, "left_semi", stored=True)
     once = first_per_group(needed, ["_original_id"], ["original.response.file", "original.response.record_no"])
-    resolved = attach(revisits, once, ["_original_id"], "left").drop("_original_id")
+    resolved = Lookup.of(once, ["_original_id"]).join(revisits, "left", stored=True).drop("_original_id")
     return resolved.unionByName(captures.where(~is_revisit), allowMissingColumns=True)

@@ -12,27 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from statloom.llm.batches import CHUNK_BYTES
 from statloom.llm.warc.framing import BOUNDARY, EMPTY_LINE, Framed, framed_records, named_fields
-from statloom.llm.warc.writing import payload_digest
+from statloom.llm.warc.writing import CHUNK_BYTES, payload_digest
 
 RECORDS = (
     "file string, record_no bigint, record_type string, record_id string, concurrent_to array<string>,"
     " refers_to string, target_uri string, date string, content_type string, http_head string,"
     " fields array<struct<name string, value string>>, payload_bytes bigint, payload_digest string,"
-    " stated_digest string, damage string, payload binary"
+    " stated_digest string, damage string"
 )
 WITH_PAYLOAD = ("response", "resource", "conversion")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per record of all ``.warc.gz`` and ``.warc`` files below ``path``, numbered from 0 in each ``file``.
 
     An HTTP message is divided into its ``http_head`` and its ``payload``, which stays as it was sent. A block of named
     fields is given as ``fields``, with names in lower case. A response, resource or conversion has the
     ``payload_digest`` of the bytes that were read, beside the ``stated_digest``. Ids come without their brackets, and a
     field that a record lacks is null. Bytes that are no sound record are not skipped, but come as a row that names
-    their ``damage``.
+    their ``damage``. Without ``payloads``, those are measured and digested but not returned.
 
     Each file is read by one task. A compressed file is streamed, and only single records are held whole. A plain file
     is held whole, so it has to be smaller than 2 GB.
@@ -42,18 +41,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         read = spark.read.text(path, pathGlobFilter=pattern, recursiveFileLookup=True, **options)
         return read.select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary"))
 
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+    fields = StructType.fromDDL(f"{RECORDS}, payload binary" if payloads else RECORDS)
+    schema = to_arrow_schema(fields)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stretches = (pair for batch in batches for pair in zip(batch["file"].to_pylist(), batch["value"]))
         for file, own in groupby(stretches, itemgetter(0)):
+            # A plain file comes uncut, and the line reader can miss a mark that lies across two of its buffers.
             records = framed_records(piece for _, stretch in own for piece in stretch.as_py().split(BOUNDARY))
             for some in _in_chunks(enumerate(records)):
-                rows = ((file, number, *_columns(record)) for number, record in some)
-                yield pa.record_batch(list(map(list, zip(*rows))), schema)
+                columns = zip(*((file, number, *_columns(record)) for number, record in some))
+                yield pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema)
 
     stored = pieces("*.warc.gz", lineSep=BOUNDARY.decode()).union(pieces("*.warc", wholetext=True))
-    return stored.mapInArrow(parse, RECORDS).withColumn("date", F.try_to_timestamp("date"))
+    return stored.mapInArrow(parse, fields).withColumn("date", F.try_to_timestamp("date"))
 
 
 def field_value(fields: str, name: str) -> Column:
@@ -74,7 +75,7 @@ def _in_chunks(numbered: Iterable[tuple[int, Framed]]) -> Iterator[list[tuple[in
 
 
 def _columns(record: Framed) -> tuple:
-    """The values of ``RECORDS`` from the record's type on."""
+    """The values of ``RECORDS`` from the record's type on, and the payload."""
     listed = named_fields(record.header)
     header, payload, damage = dict(listed), record.block, record.damage
     kind, content_type, stated = (header.get(name) for name in ("warc-type", "content-type", "warc-payload-digest"))

@@ -11,12 +11,12 @@ from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.llm.batches import chunks_of, utf8
 from statloom.llm.warc.framing import record_bytes
-from statloom.plans.joins import attach
+from statloom.plans.joins import Lookup
 
 PAGE_ID_FIELD = "page-id"
 # The name by which the format knows a revisit of an unchanged payload.
@@ -24,9 +24,13 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 NO_ADDRESS = "about:blank"
 # A gzip member ends with its length, lowest byte first, so up to this length it ends with a zero byte.
 MEMBER_BYTES = (1 << 24) - 1
-_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+CHUNK_BYTES = 1 << 20
+_GZIP_FORMAT, _LEAST_WINDOW_BITS = 16, 10
 _ADDRESS = re.compile(r"(?:[^/?#]*//(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)")
 
+# A page's id as text, and its url.
+Page = tuple[str | None, str | None]
+
 
 def write_archives(
     pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = 0, level: int = 1
@@ -46,23 +50,24 @@ def write_archives(
     rows = pages.select("page_id", F.col("url").cast("string"), utf8("html").alias("payload"))
     # Different payloads with the same SHA-1 can be made, so the digest that records state does not decide equality.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    first = F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("first")
-    copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content").agg(first, F.count("*").alias("n"))
-    joined = attach(rows, copies.where("n > 1").drop("n"), ["content"], "left")
-
-    own, original = _capture_name("page_id", "url", date), _capture_name("first.page_id", "first.url", date)
-    revisited = F.when(F.isnotnull("first"), F.nullif(original, own))
-    captures = joined.select("payload", F.col("page_id").cast("string"), "url", own, revisited, "first.url")
+    own = F.struct(F.isnull("page_id").alias("lacks_id"), "page_id", "url")
+    copies = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
+    copies = copies.agg(F.min(own).alias("first"), F.count("*").alias("n"))
+    repeated = Lookup.of(copies.where("n > 1").drop("n"), ["content"])
+    if repeated.is_empty:
+        rows = rows.withColumn("first", own)
+    else:
+        rows = repeated.join(rows, "left").withColumn("first", F.coalesce("first", own))
+    captures = rows.selectExpr("payload", "string(page_id)", "url", "string(first.page_id) AS id", "first.url AS at")
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[rows] for batch in batches for rows in chunks_of(batch["payload"])):
-            each = zip(*(column.to_pylist() for column in some.columns))
-            members = [b"".join(_gzipped(record, level) for record in _records(date, *row))[:-1] for row in each]
+        for some in (batch[rows] for batch in batches for rows in chunks_of(batch["payload"], CHUNK_BYTES)):
+            each = (_records(date, row[0], row[1:3], row[3:]) for row in zip(*some.to_pydict().values()))
+            members = [b"".join([_gzipped(record, level) for record in records])[:-1] for records in each]
             yield pa.record_batch({"members": pa.array(members, pa.binary())})
 
     # The text writer puts a separator after each row, so rows come without the zero byte that they would end with.
-    named = captures.toDF("payload", "page_id", "url", "name", "original", "original_url")
-    named.mapInArrow(serialize, "members binary").selectExpr("string(members)").write.text(folder, "none", "\0")
+    captures.mapInArrow(serialize, "members binary").selectExpr("string(members)").write.text(folder, "none", "\0")
     _name_as_archives(pages.sparkSession, folder)
 
 
@@ -71,24 +76,20 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
 
 
-def _capture_name(page_id: str, url: str, date: str) -> Column:
-    """Hexadecimal digits from which the ids of a capture's records follow, the same in every attempt of a task."""
-    return F.sha2(F.format_string("%s %s %s %s", F.lit(date), F.hex("content"), page_id, F.hex(url)), 256)
-
-
-def _record_id(name: str, number: int) -> str:
-    return f"<urn:uuid:{name[:8]}-{name[8:12]}-8{name[12:15]}-8{name[15:18]}-{name[18:29]}{number}>"
+def _id_stem(date: str, digest: str, page: Page) -> str:
+    """The ids of a capture's records without their last digit. Every attempt of a task derives the same."""
+    digits = hashlib.sha256(repr((date, digest, page)).encode()).hexdigest()
+    return f"urn:uuid:{digits[:8]}-{digits[8:12]}-8{digits[12:15]}-8{digits[15:18]}-{digits[18:29]}"
 
 
-def _records(
-    date: str, payload: bytes, page_id: str | None, url: str | None, name: str, original: str | None, original_url: str
-) -> Iterator[bytes]:
-    address = _address(url)
+def _records(date: str, payload: bytes, page: Page, original: Page) -> Iterator[bytes]:
+    (page_id, url), digest = page, payload_digest(payload)
+    address, stem = _address(url), _id_stem(date, digest, page)
 
     def record(number: int, kind: str, content_type: str, block: bytes, further: dict[str, str]) -> bytes:
-        fields = {"WARC-Type": kind, "WARC-Record-ID": _record_id(name, number), "WARC-Date": date}
+        fields = {"WARC-Type": kind, "WARC-Record-ID": f"<{stem}{number}>", "WARC-Date": date}
         if number:
-            fields["WARC-Concurrent-To"] = _record_id(name, number - 1)
+            fields["WARC-Concurrent-To"] = f"<{stem}{number - 1}>"
         return record_bytes({**fields, "WARC-Target-URI": address, **further, "Content-Type": content_type}, block)
 
     host, path = _ADDRESS.match(address).groups("")
@@ -96,13 +97,13 @@ def _records(
     yield record(0, "request", "application/http;msgtype=request", asked.encode(), {})
 
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-    kind, stated = "response", {"WARC-Payload-Digest": f"sha1:{payload_digest(payload)}"}
-    if original:
+    kind, stated = "response", {"WARC-Payload-Digest": f"sha1:{digest}"}
+    if original != page:
         kind, payload = "revisit", b""
         stated |= {
             "WARC-Profile": IDENTICAL_PAYLOAD,
-            "WARC-Refers-To": _record_id(original, 1),
-            "WARC-Refers-To-Target-URI": _address(original_url),
+            "WARC-Refers-To": f"<{_id_stem(date, digest, original)}1>",
+            "WARC-Refers-To-Target-URI": _address(original[1]),
             "WARC-Refers-To-Date": date,
         }
     yield record(1, kind, "application/http;msgtype=response", head.encode() + payload, stated)
@@ -116,8 +117,12 @@ def _address(url: str | None) -> str:
 
 
 def _gzipped(record: bytes, level: int) -> bytes:
-    starts = range(0, len(record), MEMBER_BYTES)
-    return b"".join([zlib.compress(record[start : start + MEMBER_BYTES], level, _GZIP_FORMAT) for start in starts])
+    """One gzip member, or several for a huge record. A window larger than the record would only cost time."""
+    bits, members = min(max(len(record).bit_length(), _LEAST_WINDOW_BITS), zlib.MAX_WBITS), []
+    for start in range(0, len(record), MEMBER_BYTES):
+        member = zlib.compressobj(level, wbits=_GZIP_FORMAT + bits, memLevel=bits - 7)
+        members += [member.compress(record[start : start + MEMBER_BYTES]), member.flush()]
+    return b"".join(members)
 
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:

@@ -8,12 +8,13 @@ import zlib
 from collections import Counter
 from datetime import UTC, datetime
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.llm import queries
+from statloom.llm import queries, sql
 from statloom.llm.warc.captures import assemble_captures, capture_members, with_originals
 from statloom.llm.warc.framing import BOUNDARY, framed_records, named_fields, record_bytes
 from statloom.llm.warc.reading import read_records
@@ -81,7 +82,10 @@ def test_pages_come_back_with_each_payload_stored_once(spark, small_dir, tmp_pat
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         kind = ("response", None) if page_id == first else ("revisit", first)
         expected[page_id, len(payload), digest, *kind, True] += 1
-    assert bag(queries.archived_pages(spark, str(tmp_path)).drop("target_uri"), "*") == expected
+    assert bag(queries.archived_pages(spark, str(tmp_path)), "*") == expected
+    with duckdb.connect() as connection:
+        connection.execute(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet/*.parquet'")
+        assert Counter(connection.sql(sql.ARCHIVED_PAGES).fetchall()) == expected
 
 
 def test_files_hold_one_well_formed_record_per_gzip_member(spark, tmp_path):
