@@ -1,6 +1,7 @@
 """Tree models for a two-class label.
 
 Single trees (``cart``, ``conditional``) try every distinct value and are themselves DataFrames, since
-a maximal tree grows with the data. Ensembles (``forest``, ``boosting``) split on binned values and
-have a fixed depth, so their size is known beforehand and they are held as arrays.
+a maximal tree grows with the data. Ensembles (``forest``, ``boosting``) split on binned values. As far
+as their depth is fixed, their size is known beforehand and they are held as arrays; the deeper levels
+of a forest are a table too (``branches``).
 """

@@ -168,7 +168,8 @@ def _shard(n_shards: int) -> Column:
 
 
 def _slots(rows: pa.Table | pa.RecordBatch, slot_type: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(rows["slots"].to_numpy(zero_copy_only=False)), slot_type).reshape(len(rows), -1)
+    cells = np.frombuffer(b"".join(rows["slots"].to_numpy(zero_copy_only=False)), slot_type)
+    return cells.reshape(len(rows), len(cells) // max(len(rows), 1))
 
 
 def _roots(rows: pa.Table | pa.RecordBatch) -> tuple[Nodes, np.ndarray]:
