@@ -120,13 +120,13 @@ def repeated_lines(spark: SparkSession, data_dir: str, index_dir: str | None = N
     return report.select("doc_id", "n_lines", "n_dropped", F.sha2(utf8("kept_text"), 256).alias("kept_sha256"))
 
 
-def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, zstd: bool = True) -> DataFrame:
     """Archive all pages with each payload stored once, and say what reading the archives back gives for every page.
 
     Writes the ``archives``, and their ``records`` and ``captures`` as tables without payloads.
     """
     out, pages = Output(spark, "archived_pages", out_dir), read_table(spark, data_dir, "pages")
-    write_archives(pages, out.path("archives"))
+    write_archives(pages, out.path("archives"), zstd=zstd)
     records = out.write("records", read_records(spark, out.path("archives"), payloads=False))
     captures = with_originals(out.write("captures", assemble_captures(records)))
     stored = F.coalesce("original.response", "response")

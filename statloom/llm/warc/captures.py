@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.categories import recode
 from statloom.functions.literals import quoted
 from statloom.operators.ranking import first_per_group
 from statloom.plans.joins import Lookup, salted_join
@@ -17,6 +18,7 @@ from statloom.plans.lineage import materialize
 
 ANSWERS = ("response", "revisit", "resource")
 COMPANIONS = ("request", "metadata")
+_ANSWER, _METADATA, _REQUEST = range(3)
 
 
 def capture_members(records: DataFrame) -> DataFrame:
@@ -25,18 +27,16 @@ def capture_members(records: DataFrame) -> DataFrame:
     Metadata of a request that has several answers belongs to the one with the least id, so there are never more rows
     than links. Links to absent records lead nowhere.
     """
-    kind = F.when(F.col("record_type").isin(*ANSWERS), "answer").otherwise(F.col("record_type")).alias("kind")
-    linkable = records.where(F.col("record_type").isin(*ANSWERS, *COMPANIONS) & F.isnotnull("record_id"))
-    ends = linkable.select(F.struct(kind, "record_id").alias("end"), "concurrent_to")
-    naming = ends.selectExpr("end AS one", "explode(concurrent_to) AS named")
-    known = ends.groupBy(F.col("end.record_id").alias("named")).agg(F.min("end").alias("other"))
-    joined = salted_join(naming, known, ["named"])
-    # This puts the ends of a link in the alphabetical order of their kinds: answer, metadata, request.
-    links = materialize(joined.selectExpr("least(one, other) AS first", "greatest(one, other) AS second").distinct())
-
-    direct = links.where("first.kind = 'answer' AND second.kind != 'answer'")
+    kinds = {**dict.fromkeys(ANSWERS, _ANSWER), "metadata": _METADATA, "request": _REQUEST}
+    ends = records.select(recode(F.col("record_type"), kinds).alias("kind"), "record_id", "concurrent_to").dropna()
+    naming = ends.selectExpr("struct(kind, record_id) AS one", "explode(concurrent_to) AS record_id")
+    joined = salted_join(naming, ends.groupBy("record_id").agg(F.min("kind").alias("kind")), ["record_id"])
+    in_order = ("least(one, struct(kind, record_id)) AS first", "greatest(one, struct(kind, record_id)) AS second")
+    links = materialize(joined.selectExpr(*in_order).distinct())
+
+    direct = links.where(f"first.kind = {_ANSWER} AND second.kind != {_ANSWER}")
     direct = direct.selectExpr("first.record_id AS capture_id", "second.record_id")
-    on_requests = links.where("first.kind = 'metadata' AND second.kind = 'request'")
+    on_requests = links.where(f"first.kind = {_METADATA} AND second.kind = {_REQUEST}")
     if on_requests.isEmpty():
         return direct
     answered = direct.groupBy(F.col("record_id").alias("request")).agg(F.min("capture_id").alias("capture_id"))

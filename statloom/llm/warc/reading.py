@@ -25,7 +25,7 @@ WITH_PAYLOAD = ("response", "resource", "conversion")
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """One row per record of all ``.warc.gz`` and ``.warc`` files below ``path``, numbered from 0 in each ``file``.
+    """One row per record of all .warc, .warc.gz and .warc.zst files below ``path``, numbered from 0 in each file.
 
     An HTTP message is divided into its ``http_head`` and its ``payload``, which stays as it was sent. A block of named
     fields is given as ``fields``, with names in lower case. A response, resource or conversion has the
@@ -53,7 +53,7 @@ def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataF
                 columns = zip(*((file, number, *_columns(record)) for number, record in some))
                 yield pa.record_batch([pa.array(values, field.type) for values, field in zip(columns, schema)], schema)
 
-    stored = pieces("*.warc.gz", lineSep=BOUNDARY.decode()).union(pieces("*.warc", wholetext=True))
+    stored = pieces("*.warc.{gz,zst}", lineSep=BOUNDARY.decode()).union(pieces("*.warc", wholetext=True))
     return stored.mapInArrow(parse, fields).withColumn("date", F.try_to_timestamp("date"))
 
 

@@ -8,9 +8,11 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ NO_ADDRESS = "about:blank"
 # A gzip member ends with its length, lowest byte first, so up to this length it ends with a zero byte.
 MEMBER_BYTES = (1 << 24) - 1
 CHUNK_BYTES = 1 << 20
+LEVEL = 1
 _GZIP_FORMAT, _LEAST_WINDOW_BITS = 16, 10
 _ADDRESS = re.compile(r"(?:[^/?#]*//(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)")
 
@@ -33,7 +36,7 @@ Page = tuple[str | None, str | None]
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = 0, level: int = 1
+    pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = 0, zstd: bool = False
 ) -> None:
     """Write pages (``page_id``, ``url``, ``html``) to a new ``folder``, as one ``.warc.gz`` file per partition.
 
@@ -43,6 +46,9 @@ def write_archives(
     has to be, or ``about:blank`` for null. Other columns are ignored, and an empty table gives an archive without
     records. A task holds a page whole. Records are dated ``captured_at``, by default now.
 
+    Each record is compressed on its own. With ``zstd`` the files are ``.warc.zst``, which fewer tools read, but which
+    take about a third of the time to write and to read.
+
     Only digests are shuffled, unless the repeated ones are too many to broadcast. Spark's own writer commits the files,
     so a retried task leaves no second copy, on any file system.
     """
@@ -61,14 +67,15 @@ def write_archives(
     captures = rows.selectExpr("payload", "string(page_id)", "url", "string(first.page_id) AS id", "first.url AS at")
 
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = partial(_zstd_framed, zstandard.ZstdCompressor(LEVEL)) if zstd else _gzipped
         for some in (batch[rows] for batch in batches for rows in chunks_of(batch["payload"], CHUNK_BYTES)):
             each = (_records(date, row[0], row[1:3], row[3:]) for row in zip(*some.to_pydict().values()))
-            members = [b"".join([_gzipped(record, level) for record in records])[:-1] for records in each]
+            members = [b"".join(map(compress, records))[:-1] for records in each]
             yield pa.record_batch({"members": pa.array(members, pa.binary())})
 
     # The text writer puts a separator after each row, so rows come without the zero byte that they would end with.
     captures.mapInArrow(serialize, "members binary").selectExpr("string(members)").write.text(folder, "none", "\0")
-    _name_as_archives(pages.sparkSession, folder)
+    _name_as_archives(pages.sparkSession, folder, ".warc.zst" if zstd else ".warc.gz")
 
 
 def payload_digest(payload: bytes) -> str:
@@ -116,21 +123,27 @@ def _address(url: str | None) -> str:
     return quote(url or NO_ADDRESS, safe="%:/?#[]@!$&'()*+,;=")
 
 
-def _gzipped(record: bytes, level: int) -> bytes:
+def _gzipped(record: bytes) -> bytes:
     """One gzip member, or several for a huge record. A window larger than the record would only cost time."""
     bits, members = min(max(len(record).bit_length(), _LEAST_WINDOW_BITS), zlib.MAX_WBITS), []
     for start in range(0, len(record), MEMBER_BYTES):
-        member = zlib.compressobj(level, wbits=_GZIP_FORMAT + bits, memLevel=bits - 7)
+        member = zlib.compressobj(LEVEL, wbits=_GZIP_FORMAT + bits, memLevel=bits - 7)
         members += [member.compress(record[start : start + MEMBER_BYTES]), member.flush()]
     return b"".join(members)
 
 
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
+def _zstd_framed(compressor: zstandard.ZstdCompressor, record: bytes) -> bytes:
+    """One frame. It closes with an empty block, and so ends with a zero byte."""
+    frame = compressor.compressobj(len(record))
+    return b"".join([frame.compress(record), frame.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK), frame.flush()])
+
+
+def _name_as_archives(spark: SparkSession, folder: str, ending: str) -> None:
     """Give the files that were just written the ending by which readers know them."""
     path_of = spark._jvm.org.apache.hadoop.fs.Path
     files = path_of(folder).getFileSystem(spark._jsc.hadoopConfiguration())
     for status in files.listStatus(path_of(folder)):
         written = status.getPath()
         if (name := written.getName()).endswith(".txt"):
-            if not files.rename(written, path_of(written.getParent(), f"{name.removesuffix('.txt')}.warc.gz")):
+            if not files.rename(written, path_of(written.getParent(), name.removesuffix(".txt") + ending)):
                 raise OSError(f"cannot rename {written}")

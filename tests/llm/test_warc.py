@@ -11,10 +11,12 @@ from datetime import UTC, datetime
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from statloom.llm import queries, sql
+from statloom.llm.warc import writing
 from statloom.llm.warc.captures import assemble_captures, capture_members, with_originals
 from statloom.llm.warc.framing import BOUNDARY, framed_records, named_fields, record_bytes
 from statloom.llm.warc.reading import read_records
@@ -101,9 +103,15 @@ def test_files_hold_one_well_formed_record_per_gzip_member(spark, tmp_path):
     assert kinds == {"request": 98, "metadata": 98, "response": 9, "revisit": 89}
 
 
-def test_payloads_of_any_size_come_back_byte_for_byte(spark, tmp_path):
+@pytest.mark.parametrize("size", [1, 2**17 - 1, 2**17, 2**18, MEMBER_BYTES, MEMBER_BYTES + 1])
+def test_every_compressed_record_ends_with_the_row_separator(size):
+    assert writing._gzipped(b"x" * size)[-1] == writing._zstd_framed(zstandard.ZstdCompressor(1), b"x" * size)[-1] == 0
+
+
+@pytest.mark.parametrize("zstd", [False, True])
+def test_payloads_of_any_size_come_back_byte_for_byte(spark, tmp_path, zstd):
     rows = [*ODD_PAGES[:6], (7, "https://example.org/huge", "long " * (MEMBER_BYTES // 5 + 9))]
-    write_archives(page_frame(spark, rows), f"{tmp_path}/crawl", min_revisit_bytes=1)
+    write_archives(page_frame(spark, rows), f"{tmp_path}/crawl", min_revisit_bytes=1, zstd=zstd)
     responses = read_records(spark, f"{tmp_path}/crawl").where("record_type = 'response'")
     assert bag(responses, "payload", "damage") == Counter(((html or "").encode(), None) for _, _, html in rows)
 
@@ -145,6 +153,7 @@ def test_transactions_are_assembled_across_files_in_either_direction(spark, tmp_
     assert capture_members(records).count() == 405
 
 
-def test_empty_table(spark, tmp_path):
-    write_archives(page_frame(spark, []), f"{tmp_path}/crawl")
+@pytest.mark.parametrize("zstd", [False, True])
+def test_empty_table(spark, tmp_path, zstd):
+    write_archives(page_frame(spark, []), f"{tmp_path}/crawl", zstd=zstd)
     assert assemble_captures(read_records(spark, f"{tmp_path}/crawl")).collect() == []
