@@ -29,6 +29,9 @@ class PassageRule:
 
     A pair is examined if ``min_matches`` of ``n_hashes`` min-hashes agree. By default that holds for 99% of the
     shortest pairs at the least similarity, more often for longer or closer ones, and always for equal ones.
+
+    Where many documents have the same phrases, a pair must also agree in all ``band_hashes`` further min-hashes of one
+    of ``n_bands`` bands. By default that holds for 99.9% of those pairs, and for 1% of pairs that are half as alike.
     """
 
     min_words: int = 50
@@ -36,6 +39,8 @@ class PassageRule:
     similarity: float = 0.8
     n_hashes: int = 8
     min_matches: int = 4
+    n_bands: int = 64
+    band_hashes: int = 10
 
     @property
     def min_shingles(self) -> int:
@@ -58,6 +63,19 @@ class PassageRule:
             last = np.minimum(centre, right - self.min_shingles)
             yield [mix(hashes[centre]), text, centre - starts[text], centre - first, centre - last]
 
+    def band_windows(self, shingles: np.ndarray, starts: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For each band, the intersections of its hashes' compact windows, over subsequences at ascending ``starts``.
+
+        Such a window is a signature of all the min-hashes, and the indexes of the first and the last start with it.
+        """
+        follows_gap = np.diff(starts, prepend=-2) > 1
+        numbers = self.n_hashes + np.arange(self.n_bands * self.band_hashes)
+        for multipliers in mix(numbers).reshape(self.n_bands, -1) | 1:
+            hashes = (multipliers[:, None] * shingles >> 32).astype(np.uint32)
+            signatures = (multipliers[:, None] * sliding_minima(hashes, self.min_shingles)).sum(axis=0)[starts]
+            first = np.flatnonzero(opens_run(signatures) | follows_gap)
+            yield [signatures[first], first, np.append(first[1:], len(starts)) - 1]
+
     def supported(self, texts: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """Which windows hold a subsequence that can agree with the window's source in enough min-hashes.
 
@@ -97,6 +115,14 @@ def cartesian_nodes(
     return np.hstack(nodes)
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Along each row, the least of every ``width`` consecutive values."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:, :-step], values[:, step:]), covered + step
+    return values
+
+
 def _tie_breakers(size: int, starts: np.ndarray) -> np.ndarray:
     """The low half of each place's rank, from which the place in its range can be told."""
     lengths = np.diff(np.minimum(starts, size), append=size)

@@ -3,46 +3,47 @@
 Words lie between ASCII white space, with A to Z lower-cased. A passage begins and ends with a shingle of its source.
 A compact window is first joined to the earliest one with its min-hash, which explains most repeats in linear time.
 Subsequences that this leaves open are compared exactly, so no verbatim repeat of the least length is ever missed.
-Those that are still open, and share enough min-hashes, are then sought in all earlier documents.
+Those that are still open are then sought in all earlier subsequences that have enough of their min-hashes: by a rare
+shingle if they have one, and otherwise, as in form letters, by joining on many min-hashes at once.
 
-A row without id takes no part. Of several texts under one id, the least does, and the others stay as they are.
+A row without id takes no part. Of several texts under one id, the least does, and the others stay as they are. Other
+columns are ignored, whatever their names, and an empty table gives an empty one. A task holds a text whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from statloom.llm.arrays import hash_columns, merged_spans, offsets_of, ranges, shingle_hashes
+from statloom.llm.arrays import hash_columns, merged_spans, ranges, shingle_hashes
 from statloom.llm.batches import chunks_of, map_texts, row_identity, text_function, utf8, whole_documents
 from statloom.llm.compact_windows import PassageRule
 from statloom.llm.exchange import BLOCKS
-from statloom.llm.passage_checks import all_alike
-from statloom.llm.passage_probes import choose_probes, near_recurrence
+from statloom.llm.intervals import at_least, covered, depth_steps, intersection
+from statloom.llm.passage_ranges import (
+    PLACES,
+    joined_words,
+    not_within,
+    outside,
+    ranges_around,
+    removed_spans,
+    verify_ranges,
+    with_words,
+)
+from statloom.llm.passage_sources import with_other_sources
 from statloom.llm.repeated_keys import RepeatScreen, with_earliest
 from statloom.llm.scratch import scratch_tables
 from statloom.llm.words import Words
-from statloom.plans.joins import salted_join, tiled_join
+from statloom.plans.joins import Lookup
 from statloom.plans.lineage import materialize
 
 # Only the number of shards depends on this guess.
 BYTES_PER_WORD = 6
-# Candidates are compared in batches whose arrays stay in the processor's cache.
-COMPARED_BYTES = 1 << 17
-# Each wave of a shingle's holders is about so many times as large as the one before.
-WAVE_GROWTH = 32
-PLACES = ("start_word", "end_word", "source_start", "source_end")
-_VERIFIED = pa.schema(
-    {**dict.fromkeys(("doc_id", "source_id", *PLACES), pa.int64()), "similarity": pa.float64(), "verbatim": pa.bool_()}
-)
-_SHINGLES = pa.schema({**dict.fromkeys(("doc_id", "last", "place", "key"), pa.int64()), "repetitive": pa.bool_()})
-_PROBES = _SHINGLES.insert(0, pa.field("first", pa.int64()))
 
 
 def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -59,18 +60,25 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
 
     with scratch_tables(spark) as store:
         shared = store(_shared_windows(docs, rule, n_bytes // BYTES_PER_WORD))
-        candidates, likely = store(_candidates(shared, rule)), store(_sharing(shared, rule.min_matches))
+        candidates, depths = store(_candidates(shared, rule)), store(depth_steps(_extents(shared), ["doc_id"]))
+        likely = store(at_least(depths, ["doc_id"], rule.min_matches))
         involved = candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id").union(likely.select("doc_id"))
-        involved = docs.join(involved.distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+        involved = Lookup.of(involved.distinct(), ["doc_id"]).join(docs, "left_semi", balanced=True)
         hashed = text_function(_hashed_words, "binary")().alias("words")
         words = store(involved.select("doc_id", F.xxhash64("text").alias("text_hash"), hashed))
-        alike = store(_verify(candidates, words, rule))
+        alike = store(verify_ranges(candidates, words, rule))
 
-        left_open = store(_left_open(_sharing(shared, rule.n_hashes), alike, rule))
+        # A verbatim repeat has all its min-hashes in another document.
+        left_open = store(_left_open(at_least(depths, ["doc_id"], rule.n_hashes), alike, rule))
         rest = _verbatim_runs(store(_repeated_subsequences(left_open, words, rule)), rule)
-        passages = alike.unionByName(store(_not_within(rest, alike)).withColumn("verbatim", F.lit(True)))
-        passages = _with_other_sources(passages, likely, words, rule, store).drop("verbatim")
-        return materialize(passages.join(words.select("doc_id", "text_hash"), "doc_id"))
+        passages = alike.unionByName(store(not_within(rest, alike)).withColumn("verbatim", F.lit(True)))
+
+        wanted = store(outside(_following(likely, candidates, rule), removed_spans(passages), rule))
+        if not wanted.isEmpty():
+            # A verbatim passage is no source, because its own source stands for it.
+            sources = store(outside(_possible_sources(wanted, shared, rule), passages.where("verbatim"), rule))
+            passages = with_other_sources(passages, wanted, sources, words, rule, store)
+        return materialize(passages.drop("verbatim").join(words.select("doc_id", "text_hash"), "doc_id"))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -123,28 +131,7 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
         "centre - to_last AS last",
     )
     matches = matches.repartition("doc_id").sortWithinPartitions("doc_id")
-    return _ranges_around(matches.mapInArrow(merge_supported, matches.schema).repartition("doc_id"), rule)
-
-
-def _ranges_around(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The word ranges to compare for subsequences from ``first`` to ``last`` that a source may have at a ``shift``."""
-    # Inserted and deleted words move a passage a little, so shifts that lie close together form one band.
-    pair, slack = ["doc_id", "source_id"], rule.min_words // 2
-    by_shift = Window.partitionBy(pair).orderBy("shift")
-    continues = F.col("shift") - F.lag("shift").over(by_shift) <= slack
-    matches = matches.withColumn("opening", F.when(continues, None).otherwise(F.col("shift")))
-    matches = matches.withColumn("least_shift", F.max("opening").over(by_shift))
-    matches = matches.withColumn("most_shift", F.max("shift").over(Window.partitionBy(*pair, "least_shift")))
-    runs = _covered(matches.withColumn("weight", F.lit(1)), [*pair, "least_shift", "most_shift"], 1)
-    # Towards its ends, a passage may have no min-hash that its source was the first to have.
-    margin = rule.min_words
-    return runs.selectExpr(
-        *pair,
-        f"greatest(first - {margin}, 0) AS start_word",
-        f"last + {rule.min_words + margin} AS end_word",
-        f"greatest(first - most_shift - {margin}, 0) AS source_start",
-        f"last - least_shift + {rule.min_words + margin} AS source_end",
-    )
+    return ranges_around(matches.mapInArrow(merge_supported, matches.schema).repartition("doc_id"), rule)
 
 
 def _merged(matches: pa.RecordBatch) -> pa.RecordBatch:
@@ -157,34 +144,26 @@ def _merged(matches: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([*aligned.take(examples[group]).columns, first, first + ends - starts - 1], matches.schema)
 
 
-def _verify(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """The alike passages within candidate ranges, and whether each is ``verbatim``."""
-
-    def shingled(runs: pa.Array) -> list[np.ndarray]:
-        values, bounds = _joined(runs)
-        shingles = shingle_hashes(values, rule.shingle_words)
-        return [shingles[start : max(end - rule.shingle_words + 1, 0)] for start, end in pairwise(bounds.tolist())]
+def _extents(windows: DataFrame) -> DataFrame:
+    """Compact windows as the runs of subsequences that they stand for."""
+    runs = windows.selectExpr("doc_id", "centre - to_first AS first", "centre - to_last AS last", "1 AS weight")
+    return runs.repartition("doc_id")
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs in (batch[rows] for batch in batches for rows in chunks_of(batch["ours"], COMPARED_BYTES)):
-            origins = np.array([column.to_numpy() for column in pairs.columns[:4]])
-            for alike in all_alike(shingled(pairs["ours"]), shingled(pairs["theirs"]), rule):
-                *ids, own, other = origins[:, alike.pair]
-                places = own + alike.start, own + alike.end, other + alike.source_start, other + alike.source_end
-                if len(alike.pair):
-                    yield pa.record_batch([*ids, *places, alike.similarity, alike.verbatim], _VERIFIED)
 
-    sourced = salted_join(candidates, words.selectExpr("doc_id AS source_id", "words"), ["source_id"])
-    pairs = sourced.withColumn("theirs", _word_range("source_start", "source_end")).drop("words").join(words, "doc_id")
-    ours = _word_range("start_word", "end_word").alias("ours")
-    runs = pairs.select("doc_id", "source_id", "start_word", "source_start", ours, "theirs")
-    return runs.mapInArrow(verify, from_arrow_schema(_VERIFIED)).distinct()
+def _following(likely: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    """The parts of ``likely`` runs whose min-hashes are in earlier documents, and not only in later ones."""
+    margin = rule.min_words
+    cores = (f"if(start_word > 0, start_word + {margin}, 0) AS first", f"end_word - {rule.min_words + margin} AS last")
+    cores = covered(candidates.selectExpr("doc_id", *cores, "1 AS weight").repartition("doc_id"), ["doc_id"], 1)
+    return intersection(likely, cores)
 
 
-def _sharing(shared: DataFrame, n_hashes: int) -> DataFrame:
-    """Runs of subsequences that have ``n_hashes`` min-hashes in other documents too. A verbatim repeat has all."""
-    windows = shared.selectExpr("doc_id", "centre - to_first AS first", "centre - to_last AS last", "1 AS weight")
-    return _covered(windows.repartition("doc_id"), ["doc_id"], n_hashes)
+def _possible_sources(wanted: DataFrame, shared: DataFrame, rule: PassageRule) -> DataFrame:
+    """The runs of subsequences that have enough of the min-hashes of ``wanted`` ones."""
+    near = Lookup.of(wanted, ["doc_id"]).join(shared, stored=True)
+    keys = near.where("centre - to_first <= last AND first <= centre - to_last").select("key").distinct()
+    holding = Lookup.of(keys, ["key"]).join(shared, "left_semi", stored=True)
+    return covered(_extents(holding), ["doc_id"], rule.min_matches)
 
 
 def _left_open(suspects: DataFrame, alike: DataFrame, rule: PassageRule) -> DataFrame:
@@ -193,7 +172,7 @@ def _left_open(suspects: DataFrame, alike: DataFrame, rule: PassageRule) -> Data
     A verbatim passage is never the earliest source, because its own source has the same words.
     """
     explained = alike.selectExpr("doc_id", "start_word", f"end_word - {rule.min_words}", "verbatim")
-    return _outside(suspects, alike, rule).selectExpr("*", "true AS wanted").union(explained.where("NOT verbatim"))
+    return outside(suspects, alike, rule).selectExpr("*", "true AS wanted").union(explained.where("NOT verbatim"))
 
 
 def _repeated_subsequences(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
@@ -203,15 +182,14 @@ def _repeated_subsequences(runs: DataFrame, words: DataFrame, rule: PassageRule)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in chunks_of(batch["run"])):
-            values, bounds = _joined(some["run"])
+            values, bounds = joined_words(some["run"])
             shingles, n_starts = shingle_hashes(values, rule.shingle_words), np.diff(bounds) - rule.min_words + 1
             starts = ranges(bounds[:-1], n_starts)
             keys = hash_columns(shingles[starts + place] for place in covering_shingles)
             doc_ids, firsts, wanted = (column.to_numpy(zero_copy_only=False) for column in some.columns[:3])
             yield screen.send([keys, doc_ids.repeat(n_starts), ranges(firsts, n_starts)], wanted.repeat(n_starts))
 
-    worded = runs.withColumn("end", F.col("last") + rule.min_words).join(words, "doc_id")
-    worded = worded.select("doc_id", "first", "wanted", _word_range("first", "end").alias("run"))
+    worded = with_words(runs, words, rule).select("doc_id", "first", "wanted", "run")
     return screen.repeats(worded.mapInArrow(send, BLOCKS))
 
 
@@ -220,7 +198,7 @@ def _verbatim_runs(repeated: DataFrame, rule: PassageRule) -> DataFrame:
     matches = with_earliest(repeated).selectExpr(
         "doc_id", "source.doc_id AS source_id", "start - source.start AS shift", "start AS first", "start AS last"
     )
-    return _covered(matches.withColumn("weight", F.lit(1)).repartition("doc_id"), matches.columns[:3], 1).selectExpr(
+    return covered(matches.withColumn("weight", F.lit(1)).repartition("doc_id"), matches.columns[:3], 1).selectExpr(
         "doc_id",
         "source_id",
         "first AS start_word",
@@ -231,114 +209,6 @@ def _verbatim_runs(repeated: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _with_other_sources(
-    passages: DataFrame, likely: DataFrame, words: DataFrame, rule: PassageRule, store: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """``passages``, and those from any earlier document for the ``likely`` subsequences with words outside them.
-
-    The holders of a shingle are tried in growing waves from the oldest on, until all words of a subsequence are
-    in passages or no holder is left. A verbatim passage is no holder, because its own source stands for it.
-    """
-    wanted = store(_shingles(_outside(likely, _removed_spans(passages), rule), words, rule).drop("repetitive"))
-    held = store(_shingles(_outside(likely, passages.where("verbatim"), rule), words, rule).drop("last"))
-    tallies = F.count("*").alias("n"), F.min("doc_id").alias("oldest"), F.max("doc_id").alias("newest")
-    counts = store(held.groupBy("key").agg(*tallies).where("oldest < newest"))
-    probes = store(_probes(salted_join(wanted, counts, ["key"], "left"), rule))
-
-    # Ranks are guessed as if ids were evenly spread. That decides when a holder is tried, never whether it is.
-    rank = "1 + (n - 1) * (double(doc_id) - oldest) / greatest(double(newest) - oldest, 1)"
-    holders = salted_join(held, counts.join(probes.select("key").distinct(), "key"), ["key"]).selectExpr(
-        "key",
-        "explode(array_distinct(array(false, repetitive))) AS repetitive",
-        "doc_id AS source_id",
-        "place AS source_place",
-        f"floor(log({WAVE_GROWTH}, {rank})) AS wave",
-    )
-    holders = store(holders)
-    for (wave,) in sorted(holders.select("wave").distinct().collect()):
-        matches = tiled_join(probes, holders.where(F.col("wave") == wave), ["key", "repetitive"])
-        matches = matches.where("source_id < doc_id").selectExpr(
-            "doc_id", "source_id", "place - source_place AS shift", "first", "last"
-        )
-        candidates = store(_ranges_around(matches.repartition("doc_id", "source_id"), rule))
-        if candidates.isEmpty():
-            continue
-        found = _not_within(_outermost(_verify(candidates, words, rule)), _removed_spans(passages))
-        passages = passages.unionByName(store(found))
-        probes = store(_not_within(probes, _removed_spans(passages), "first", f"last + {rule.min_words}"))
-    return passages
-
-
-def _shingles(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``key`` and ``place`` of each shingle in runs of subsequences, with the ``last`` start of its run."""
-
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[rows] for batch in batches for rows in chunks_of(batch["run"], COMPARED_BYTES)):
-            values, bounds = _joined(some["run"])
-            counts = np.diff(bounds) - rule.shingle_words + 1
-            keys = shingle_hashes(values, rule.shingle_words)[ranges(bounds[:-1], counts)].view(np.int64)
-            doc_ids, firsts, lasts = (column.to_numpy() for column in some.columns[:3])
-            places = doc_ids.repeat(counts), lasts.repeat(counts), ranges(firsts, counts)
-            yield pa.record_batch([*places, keys, near_recurrence(keys, rule.min_shingles)], _SHINGLES)
-
-    worded = runs.withColumn("end", F.col("last") + rule.min_words).join(words, "doc_id")
-    worded = worded.select("doc_id", "first", "last", _word_range("first", "end").alias("run"))
-    return worded.mapInArrow(spell_out, from_arrow_schema(_SHINGLES))
-
-
-def _probes(counted: DataFrame, rule: PassageRule) -> DataFrame:
-    """Of shingles with their counts, those to look up, each for the subsequences from ``first`` to ``last``."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shingles in whole_documents(batches):
-            doc_ids, lasts, places, keys, n_holders = (column.to_numpy() for column in shingles.columns)
-            at, repetitive, first, last = choose_probes(keys, n_holders, np.flatnonzero(places <= lasts), rule)
-            yield pa.record_batch([places[first], doc_ids[at], places[last], places[at], keys[at], repetitive], _PROBES)
-
-    counted = counted.selectExpr("doc_id", "last", "place", "key", "if(oldest < doc_id, n, 0) AS n_holders")
-    ordered = counted.repartition("doc_id", "last").sortWithinPartitions("doc_id", "last", "place")
-    return ordered.mapInArrow(choose, from_arrow_schema(_PROBES))
-
-
-def _removed_spans(passages: DataFrame) -> DataFrame:
-    """The union of each document's passages."""
-    spans = passages.selectExpr("doc_id", "start_word AS first", "end_word - 1 AS last", "1 AS weight")
-    merged = _covered(spans.repartition("doc_id"), ["doc_id"], 1)
-    return merged.selectExpr("doc_id", "first AS start_word", "last + 1 AS end_word")
-
-
-def _outside(runs: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
-    """What remains of disjoint runs of subsequences without those that lie within one of the spans of words."""
-    within = spans.selectExpr("doc_id", "start_word", f"end_word - {rule.min_words}", "-1")
-    return _covered(runs.selectExpr("*", "1 AS weight").union(within).repartition("doc_id"), ["doc_id"], 1)
-
-
-def _not_within(rows: DataFrame, spans: DataFrame, start: str = "start_word", end: str = "end_word") -> DataFrame:
-    """The rows whose words from ``start`` up to ``end`` lie within none of their document's spans."""
-    covering = spans.selectExpr("doc_id AS id", "start_word AS low", "end_word AS high")
-    return rows.join(covering, F.expr(f"doc_id = id AND low <= {start} AND {end} <= high"), "left_anti")
-
-
-def _outermost(passages: DataFrame) -> DataFrame:
-    """The passages that lie within no other, each with the earliest of its sources."""
-    span = ["doc_id", *PLACES[:2]]
-    earliest = passages.groupBy(span).agg(F.min(F.struct(passages.drop(*span).columns)).alias("source"))
-    before = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"))
-    reach = F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    return earliest.withColumn("reach", reach).where("end_word > coalesce(reach, 0)").select(*span, "source.*")
-
-
-def _covered(intervals: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
-    """The maximal runs from ``first`` to ``last`` over which a group's intervals weigh at least ``depth``."""
-    steps = intervals.selectExpr(*by, "stack(2, first, weight, last + 1, -weight) AS (place, step)")
-    steps = steps.groupBy(*by, "place").agg(F.sum("step").alias("step")).where("step != 0")
-    along = Window.partitionBy(*by).orderBy("place")
-    swept = steps.withColumn("cover", F.sum("step").over(along))
-    edges = swept.where(f"(cover >= {depth}) != (cover - step >= {depth})")
-    runs = edges.withColumn("last", F.lead("place").over(along) - 1).where(F.col("cover") >= depth)
-    return runs.select(*by, F.col("place").alias("first"), "last")
-
-
 def _hashed_words(texts: list[bytes]) -> list[bytes]:
     """Each text as four bytes per word."""
     words = Words.of(texts)
@@ -346,16 +216,6 @@ def _hashed_words(texts: list[bytes]) -> list[bytes]:
     return [hashes[start:end].tobytes() for start, end in pairwise(words.bounds.tolist())]
 
 
-def _joined(runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Runs of hashed words as one array, and where each begins in it."""
-    packed = runs.to_pylist()
-    return np.frombuffer(b"".join(packed), "<u4"), offsets_of(list(map(len, packed))) // 4
-
-
-def _word_range(start: str, end: str) -> Column:
-    return F.expr(f"substring(words, 4 * {start} + 1, 4 * ({end} - {start}))")
-
-
 def _cut(text: bytes, starts: list[int] | None, ends: list[int] | None) -> tuple[int, bytes | None]:
     if not starts:
         return 0, None

@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.llm import queries, repeated_keys
-from statloom.llm.arrays import offsets_of, shingle_hashes
+from statloom.llm import passage_dedup, passage_sources, queries, repeated_keys
+from statloom.llm.arrays import mix, offsets_of, shingle_hashes
 from statloom.llm.batches import whole_documents
 from statloom.llm.compact_windows import PassageRule, cartesian_nodes
 from statloom.llm.passage_checks import alike_passages, all_alike
@@ -234,6 +234,34 @@ def test_families_of_edited_passages_lose_every_word_that_brute_force_finds(spar
     assert not nearly_repeated_words(rows) - listed
 
 
+def test_form_letters_lose_every_word_that_brute_force_finds_and_few_pairs_are_compared(spark, monkeypatch):
+    # A made-up letter in which every seventh word is one of eight.
+    draw, template = random.Random(5), list(enumerate(prose(120, 900).split()))
+    letters = ([word if at % 7 else f"{word}{draw.randrange(8)}" for at, word in template] for _ in range(600))
+    rows, compared, verify = list(enumerate(map(" ".join, letters))), [], passage_dedup.verify_ranges
+    for module in (passage_dedup, passage_sources):
+        monkeypatch.setattr(module, "verify_ranges", lambda *args: compared.append(args[0].count()) or verify(*args))
+    found = find_passages(frame(spark, rows)).collect()
+    listed = {(row.doc_id, at) for row in found for at in range(row.start_word, row.end_word)}
+    assert set() < nearly_repeated_words(rows) <= listed
+    for row in found:
+        ours = shingles(rows[row.doc_id][1].split()[row.start_word : row.end_word])
+        theirs = shingles(rows[row.source_id][1].split()[row.source_start : row.source_end])
+        assert row.similarity == len(ours & theirs) / len(ours | theirs) >= 0.8
+    # The first two comparisons are with the oldest holders of a document's keys, and so grow with the documents only.
+    assert sum(compared[:2]) < 20 * len(rows) and sum(compared[2:]) < 0.05 * len(rows) * (len(rows) - 1) / 2
+
+
+def test_a_band_window_is_a_run_of_subsequences_with_the_same_min_hashes():
+    rule, hashes = PassageRule(min_words=9, n_bands=3, band_hashes=2), mix(np.arange(90) % 40)
+    starts = np.array([*range(30), *range(31, 86)])
+    for band, (keys, first, last) in enumerate(rule.band_windows(hashes, starts)):
+        multipliers = mix(rule.n_hashes + 2 * band + np.arange(2)) | 1
+        least = [tuple((hashes[start : start + 5, None] * multipliers).min(axis=0)) for start in starts]
+        pairs = set(zip(least, keys.repeat(last - first + 1), strict=True))
+        assert len(pairs) == len(set(least)) == len(set(keys)) and (starts[last] - starts[first] == last - first).all()
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(0, 60), min_size=20, max_size=20), st.randoms(use_true_random=True))
 def test_every_alike_source_has_one_of_the_probes(ours, draw):
