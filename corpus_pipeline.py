@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the one before kept, and the folder of the tables.
+Each stage takes the session, the documents that the one before kept, and the folder of the tables. All but the last
+pass any further columns on, whatever their names. A task holds a text whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
