@@ -66,7 +66,7 @@ def find_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFra
         involved = Lookup.of(involved.distinct(), ["doc_id"]).join(docs, "left_semi", balanced=True)
         hashed = text_function(_hashed_words, "binary")().alias("words")
         words = store(involved.select("doc_id", F.xxhash64("text").alias("text_hash"), hashed))
-        alike = store(verify_ranges(candidates, words, rule))
+        alike = store(verify_ranges(candidates, words, rule).distinct())
 
         # A verbatim repeat has all its min-hashes in another document.
         left_open = store(_left_open(at_least(depths, ["doc_id"], rule.n_hashes), alike, rule))

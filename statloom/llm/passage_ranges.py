@@ -20,6 +20,7 @@ from statloom.llm.batches import chunks_of
 from statloom.llm.compact_windows import PassageRule
 from statloom.llm.intervals import covered
 from statloom.llm.passage_checks import all_alike
+from statloom.plans import joins
 from statloom.plans.joins import Lookup, salted_join
 
 # Candidates are compared in batches whose arrays stay in the processor's cache.
@@ -52,7 +53,7 @@ def ranges_around(matches: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def verify_ranges(candidates: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """The alike passages within candidate ranges, and whether each is ``verbatim``."""
+    """The alike passages within stored candidate ranges, and whether each is ``verbatim``. Some may come twice."""
 
     def shingled(runs: pa.Array) -> list[np.ndarray]:
         values, bounds = joined_words(runs)
@@ -68,12 +69,17 @@ def verify_ranges(candidates: DataFrame, words: DataFrame, rule: PassageRule) ->
                 if len(alike.pair):
                     yield pa.record_batch([*ids, *places, alike.similarity, alike.verbatim], _VERIFIED)
 
-    sourced = salted_join(candidates, words.selectExpr("doc_id AS source_id", "words"), ["source_id"])
-    sourced = sourced.withColumn("theirs", _word_range("source_start", "source_end")).drop("words")
-    pairs = salted_join(sourced, words, ["doc_id"], keys=candidates)
-    ours = _word_range("start_word", "end_word").alias("ours")
-    runs = pairs.select("doc_id", "source_id", "start_word", "source_start", ours, "theirs")
-    return runs.mapInArrow(verify, from_arrow_schema(_VERIFIED)).distinct()
+    def side(doc_id: str, start: str, end: str, name: str) -> DataFrame:
+        own = words.select(F.col("doc_id").alias(doc_id), "words")
+        joined = own.join(F.broadcast(candidates), doc_id) if are_few else salted_join(candidates, own, [doc_id])
+        return joined.select(*candidates.columns, _word_range(start, end).alias(name))
+
+    # The two sides meet by the whole candidate, so the many candidates of one document go to many tasks.
+    are_few = candidates.count() <= joins.BROADCAST_ROWS
+    ours, theirs = side("doc_id", *PLACES[:2], "ours"), side("source_id", *PLACES[2:], "theirs")
+    pairs = ours.join(theirs.hint("merge"), candidates.columns)
+    runs = pairs.select("doc_id", "source_id", "start_word", "source_start", "ours", "theirs")
+    return runs.mapInArrow(verify, from_arrow_schema(_VERIFIED))
 
 
 def removed_spans(passages: DataFrame) -> DataFrame:

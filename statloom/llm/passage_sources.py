@@ -64,14 +64,13 @@ def with_other_sources(
         candidates = store(ranges_around(matches.repartition("doc_id", "source_id"), rule))
         if candidates.isEmpty():
             return passages, probes
-        involved = _words_of(candidates.selectExpr("explode(array(doc_id, source_id)) AS doc_id"), words)
-        found = not_within(_outermost(verify_ranges(candidates, involved, rule)), removed_spans(passages))
+        found = not_within(_outermost(verify_ranges(candidates, words, rule)), removed_spans(passages))
         known = passages.unionByName(store(found))
-        return known, store(not_within(probes, removed_spans(known), "first", f"last + {rule.min_words}"))
+        return known, not_within(probes, removed_spans(known), "first", f"last + {rule.min_words}")
 
     if not probes.isEmpty():
         passages, probes = try_holders(holders.where("doc_id = oldest"))
-    if probes.isEmpty():
+    if (probes := store(probes)).isEmpty():
         return passages
     demand = probes.groupBy("key").agg(F.count("*").alias("n_probes")).where(f"n_probes > {FEW_PROBES}")
     common = Lookup.of(demand.join(counts, "key").where(f"n > {FEW_PAIRS} / n_probes").select("key"), ["key"])
@@ -82,15 +81,14 @@ def with_other_sources(
         crowded = store(covered(crowded.withColumn("weight", F.lit(1)).repartition("doc_id"), ["doc_id"], 1))
         alike = intersection(sources, _having(crowding, 1, rule), _made_of(_shingles(crowded, words, rule), held, rule))
         asked, held = (store(_band_windows(runs, words, rule)) for runs in (crowded, alike))
-        banded = store(_probed(held, _holder_counts(held.union(asked)), asked))
-        probes = store(probes.unionByName(salted_join(asked, banded.select("key").distinct(), ["key"])))
-        holders = holders.unionByName(banded.select(holders.columns))
+        banded = _probed(held, _holder_counts(held.union(asked)), asked)
+        probes, holders = probes.unionByName(asked), holders.unionByName(banded.select(holders.columns))
 
     # Ranks are guessed as if ids were evenly spread. That decides when a holder is tried, never whether it is.
     rank = "1 + (n - 1) * (double(doc_id) - oldest) / greatest(double(newest) - oldest, 1)"
-    holders = Lookup.of(probes.select("key").distinct(), ["key"]).join(holders, "left_semi", stored=True)
     holders = store(holders.withColumn("wave", F.expr(f"floor(log({WAVE_GROWTH}, {rank}))")))
-    for (wave,) in sorted(holders.select("wave").distinct().collect()):
+    for wave in sorted(holders.agg(F.collect_set("wave")).first()[0]):
+        probes = store(probes)
         passages, probes = try_holders(holders.where(F.col("wave") == wave))
     return passages
 
@@ -163,14 +161,8 @@ def _band_windows(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataF
     return with_words(runs, words, rule).mapInArrow(sign, from_arrow_schema(_PROBES))
 
 
-def _words_of(docs: DataFrame, words: DataFrame) -> DataFrame:
-    return Lookup.of(docs.distinct(), ["doc_id"]).join(words, "left_semi", balanced=True)
-
-
 def _outermost(passages: DataFrame) -> DataFrame:
     """The passages that lie within no other, each with the earliest of its sources."""
-    span = ["doc_id", *PLACES[:2]]
-    earliest = passages.groupBy(span).agg(F.min(F.struct(passages.drop(*span).columns)).alias("source"))
-    before = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"))
+    before = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"), "source_id", *PLACES[2:])
     reach = F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    return earliest.withColumn("reach", reach).where("end_word > coalesce(reach, 0)").select(*span, "source.*")
+    return passages.withColumn("reach", reach).where("end_word > coalesce(reach, 0)").drop("reach")

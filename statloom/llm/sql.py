@@ -45,19 +45,21 @@ FROM judged GROUP BY row_no, doc_id
 """
 
 # Five hexadecimal digits make four of base 32, whose alphabet is given here.
-ARCHIVED_PAGES = """
+_BASE32 = " || ".join(
+    f"'{ascii_uppercase}234567'[(('0x' || substr(digits, {first}, 5))::INTEGER >> {shift}) % 32 + 1]"
+    for first in range(1, 40, 5)
+    for shift in (15, 10, 5, 0)
+)
+
+ARCHIVED_PAGES = f"""
 WITH payloads AS (SELECT page_id, url, coalesce(html, '') AS payload, sha1(payload) AS digits FROM pages),
 firsts AS (
     SELECT *, first((page_id, url)) OVER (PARTITION BY payload ORDER BY page_id, url NULLS FIRST) AS original,
         (page_id, url) IS DISTINCT FROM original AS revisits
     FROM payloads
 )
-SELECT page_id, strlen(payload) AS payload_bytes,
-    array_to_string([
-        alphabet[(('0x' || substr(digits, n // 4 * 5 + 1, 5))::INTEGER >> (15 - n % 4 * 5)) % 32 + 1]
-        FOR n IN range(32)
-    ], '') AS payload_digest,
+SELECT page_id, strlen(payload) AS payload_bytes, {_BASE32} AS payload_digest,
     if(revisits, 'revisit', 'response') AS record_type, if(revisits, original[1], NULL) AS refers_to,
     true AS is_complete
-FROM (SELECT *, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567' AS alphabet FROM firsts)
+FROM firsts
 """

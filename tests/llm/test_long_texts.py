@@ -42,7 +42,8 @@ def test_models_see_every_word(docs, rows):
     assert set(bag(NgramModel.fit(docs).score(docs), "n_known")) == {(61,), (N_WORDS + 61,)}
     predicted = LanguageProfiles.fit(docs, "doc_id").predict(docs).collect()
     assert sorted(predicted) == [(1, "1", pytest.approx(1)), (2, "2", pytest.approx(1))]
-    assert sorted(bag(SimHash().components(docs), "*")) == list(plain_components(rows))
+    found = sorted((doc_id, bits % 2**64, first) for doc_id, bits, first in SimHash().components(docs).collect())
+    assert found == plain_components(rows)
 
 
 def test_every_stage_passes_it_on(spark, docs, rows, small_dir, tmp_path):
