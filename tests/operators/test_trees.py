@@ -89,8 +89,8 @@ def test_pruning_carries_links_across_bands(spark, rows, monkeypatch):
     splits, tree = to_pandas(trees.splits), gini_tree(columns_of(rows, FEATURES.names, rows.yes))
     assert splits.depth.max() >= 8
     for _, cp, _ in tree.subtrees():
-        kept = splits.node_id[splits.cp > cp * pruning.TIE_FACTOR]
-        assert set(kept) == {node.node_id for node in tree.at(cp).walk() if node.children}
+        kept = splits.path[splits.cp > cp * pruning.TIE_FACTOR]
+        assert set(kept) == {node.path for node in tree.at(cp).walk() if node.children}
 
 
 @pytest.mark.parametrize("crown_depth", [10, 1])

@@ -87,8 +87,8 @@ def test_partial_arrays_total_the_same_through_full_buffers_and_many_tasks(spark
 
 @pytest.mark.parametrize(("n_keys", "copies"), [(2, 3), (20, 1), (6, 4)])
 def test_decisions_see_whole_totals_on_every_route(spark, n_keys, copies):
-    def summarize(batch):
-        return (((number // (10 * copies),), np.ones(3)) for number in batch["id"].to_pylist())
+    def summarize(batches):
+        return (((number // (10 * copies),), np.ones(3)) for batch in batches for number in batch["id"].to_pylist())
 
     rows = spark.range(10 * n_keys * copies, numPartitions=n_keys * copies)
     found = partials.collect_decisions(rows, summarize, lambda key, total: [(key, total[:1] ** 2)], n_keys, copies)
