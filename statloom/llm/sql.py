@@ -52,7 +52,7 @@ _BASE32 = " || ".join(
 )
 
 ARCHIVED_PAGES = f"""
-WITH payloads AS (SELECT page_id, url, coalesce(html, '') AS payload, sha1(payload) AS digits FROM pages),
+WITH payloads AS (SELECT page_id, url, coalesce(html, '') AS payload, sha1(coalesce(html, '')) AS digits FROM pages),
 firsts AS (
     SELECT *, first((page_id, url)) OVER (PARTITION BY payload ORDER BY page_id, url NULLS FIRST) AS original,
         (page_id, url) IS DISTINCT FROM original AS revisits
