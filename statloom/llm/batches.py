@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 CHUNK_BYTES = 4 << 20
 LEAST_DOCS_PER_TASK = 500
-BATCH_ROWS = 65_536
+BATCH_ROWS, WIDE_BATCH_ROWS = 65_536, 64
+_BATCH_SETTINGS = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 def utf8(text: Column | str = "text") -> Column:
@@ -37,6 +39,19 @@ def over_all_cores(docs: DataFrame) -> DataFrame:
     return docs.repartition(tasks).sortWithinPartitions("doc_id") if tasks > 1 else docs
 
 
+@contextmanager
+def small_batches(spark: SparkSession, most_rows: int = WIDE_BATCH_ROWS) -> Iterator[None]:
+    """Have Spark scan and hand over few rows at a time. Its usual thousands of whole pages take hundreds of MB."""
+    larger = {name: value for name in _BATCH_SETTINGS if int(value := spark.conf.get(name)) > most_rows}
+    for name in larger:
+        spark.conf.set(name, most_rows)
+    try:
+        yield
+    finally:
+        for name, value in larger.items():
+            spark.conf.set(name, value)
+
+
 def text_function(compute: Callable[[list[bytes]], Iterable], returns: str, chunk_bytes: int = CHUNK_BYTES) -> Callable:
     """A column function from ``compute``, which gets about ``chunk_bytes`` of whole texts at a time.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.llm.batches import utf8
+from statloom.llm.batches import small_batches, utf8
 from statloom.llm.decontamination import find_contamination
 from statloom.llm.language_id import LanguageProfiles
 from statloom.llm.language_model import NgramModel
@@ -126,8 +126,9 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Writes the ``archives``, and their ``records`` and ``captures`` as tables without payloads.
     """
     out, pages = Output(spark, "archived_pages", out_dir), read_table(spark, data_dir, "pages")
-    write_archives(pages, out.path("archives"), zstd=zstd)
-    records = out.write("records", read_records(spark, out.path("archives"), payloads=False))
+    with small_batches(spark):
+        write_archives(pages, out.path("archives"), zstd=zstd)
+        records = out.write("records", read_records(spark, out.path("archives"), payloads=False))
     captures = with_originals(out.write("captures", assemble_captures(records)))
     stored = F.coalesce("original.response", "response")
     return captures.select(
