@@ -131,7 +131,9 @@ def _candidates(shared: DataFrame, rule: PassageRule) -> DataFrame:
         "centre - to_last AS last",
     )
     matches = matches.repartition("doc_id").sortWithinPartitions("doc_id")
-    return ranges_around(matches.mapInArrow(merge_supported, matches.schema).repartition("doc_id"), rule)
+    supported = matches.mapInArrow(merge_supported, matches.schema).repartition("doc_id")
+    # Towards its ends, a passage may have no min-hash that its source was the first to have.
+    return ranges_around(supported, rule, own_margin=rule.min_words)
 
 
 def _merged(matches: pa.RecordBatch) -> pa.RecordBatch:

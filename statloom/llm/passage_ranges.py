@@ -31,8 +31,11 @@ _VERIFIED = pa.schema(
 )
 
 
-def ranges_around(matches: DataFrame, rule: PassageRule) -> DataFrame:
-    """The word ranges to compare for subsequences from ``first`` to ``last`` that a source may have at a ``shift``."""
+def ranges_around(matches: DataFrame, rule: PassageRule, own_margin: int) -> DataFrame:
+    """The word ranges to compare for subsequences from ``first`` to ``last`` that a source may have at a ``shift``.
+
+    Ours reaches ``own_margin`` words beyond them. The source's reaches a subsequence's length, as a shift may be rough.
+    """
     # Inserted and deleted words move a passage a little, so shifts that lie close together form one band.
     pair, slack = ["doc_id", "source_id"], rule.min_words // 2
     by_shift = Window.partitionBy(pair).orderBy("shift")
@@ -41,12 +44,11 @@ def ranges_around(matches: DataFrame, rule: PassageRule) -> DataFrame:
     matches = matches.withColumn("least_shift", F.max("opening").over(by_shift))
     matches = matches.withColumn("most_shift", F.max("shift").over(Window.partitionBy(*pair, "least_shift")))
     runs = covered(matches.withColumn("weight", F.lit(1)), [*pair, "least_shift", "most_shift"], 1)
-    # Towards its ends, a passage may have no min-hash that its source was the first to have.
     margin = rule.min_words
     return runs.selectExpr(
         *pair,
-        f"greatest(first - {margin}, 0) AS start_word",
-        f"last + {rule.min_words + margin} AS end_word",
+        f"greatest(first - {own_margin}, 0) AS start_word",
+        f"last + {rule.min_words + own_margin} AS end_word",
         f"greatest(first - most_shift - {margin}, 0) AS source_start",
         f"last - least_shift + {rule.min_words + margin} AS source_end",
     )

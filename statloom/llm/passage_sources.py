@@ -61,7 +61,7 @@ def with_other_sources(
         tried = tried.selectExpr("key", kinds, "doc_id AS source_id", "place AS source_place")
         matches = tiled_join(probes, tried, ["key", "repetitive"]).where("source_id < doc_id")
         matches = matches.selectExpr("doc_id", "source_id", "place - source_place AS shift", "first", "last")
-        candidates = store(ranges_around(matches.repartition("doc_id", "source_id"), rule))
+        candidates = store(ranges_around(matches.repartition("doc_id", "source_id"), rule, 2 * rule.shingle_words))
         if candidates.isEmpty():
             return passages, probes
         found = not_within(_outermost(verify_ranges(candidates, words, rule)), removed_spans(passages))
