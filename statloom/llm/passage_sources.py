@@ -99,8 +99,9 @@ def _holder_counts(held: DataFrame) -> DataFrame:
 
 
 def _probed(held: DataFrame, counts: DataFrame, probes: DataFrame) -> DataFrame:
-    """The places that hold a key of the ``probes``, with that key's ``counts``."""
-    return Lookup.of(counts.join(probes.select("key").distinct(), "key"), ["key"]).join(held, stored=True)
+    """The places that hold a key of a later document's ``probes``, with that key's ``counts``."""
+    wanted = counts.join(probes.groupBy("key").agg(F.max("doc_id").alias("asker")), "key")
+    return Lookup.of(wanted, ["key"]).join(held, stored=True).where("doc_id < asker").drop("asker")
 
 
 def _having(shingles: DataFrame, count: int, rule: PassageRule) -> DataFrame:
