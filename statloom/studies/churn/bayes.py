@@ -103,7 +103,8 @@ def churn_shapley(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     levels = long_levels(
         model.transform(customers.where(unlabelled), "p_yes"), BAYES_FEATURES, [KEY, "p_yes"], "feature"
     )
-    return levels.join(values, [KEY, "feature"], "left").select(KEY, "feature", "level", "p_yes", "shapley", "baseline")
+    explained = levels.join(values.hint("merge"), [KEY, "feature"], "left")
+    return explained.select(KEY, "feature", "level", "p_yes", "shapley", "baseline")
 
 
 def churn_local_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
