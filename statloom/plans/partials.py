@@ -30,6 +30,7 @@ COLLECTED_COPIES = 16
 # more, as it is while executors are still starting. It only affects speed.
 TASKS_PER_CORE = 32
 BUFFER_BYTES = 128 << 20
+BATCH_BYTES = 4 << 20
 
 
 def matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
@@ -169,7 +170,7 @@ def _merged(partials: Partials, merge: Merge, buffer_bytes: float) -> Iterator[d
 
 def _encode(gathered: Iterable[dict[Key, np.ndarray]]) -> Iterator[pa.RecordBatch]:
     longs = pa.list_(pa.int64())
-    for held in gathered:
+    for held in chain.from_iterable(map(_drained, gathered)):
         yield pa.record_batch(
             {
                 "key": pa.array(list(held), longs),
@@ -177,3 +178,8 @@ def _encode(gathered: Iterable[dict[Key, np.ndarray]]) -> Iterator[pa.RecordBatc
                 "cells": pa.array([values.astype(float, copy=False).tobytes() for values in held.values()]),
             }
         )
+
+
+def _drained(held: dict[Key, np.ndarray]) -> Iterator[dict[Key, np.ndarray]]:
+    """Empty a buffer in small portions, because encoding copies whatever it is given several times."""
+    return _merged(((key, held.pop(key)) for key in list(held)), np.add, BATCH_BYTES)

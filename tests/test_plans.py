@@ -115,3 +115,12 @@ def test_iteration_state_survives_the_loss_of_its_cache(spark):
             state.current.count()
         spark.catalog.clearCache()
         assert sorted(row.id for row in state.current.collect()) == list(range(5, 15))
+
+
+def test_a_full_buffer_of_arrays_is_freed_as_it_is_encoded_in_small_batches():
+    held = {(number,): np.full(1 << 17, float(number)) for number in range(40)}
+    batches = partials._encode([held])
+    first = next(batches)
+    assert first.nbytes < 6 << 20 and len(held) == 40 - first.num_rows
+    found = {key: values[-1] for batch in (first, *batches) for key, values in partials._decode(batch)}
+    assert found == {(number,): number for number in range(40)}
