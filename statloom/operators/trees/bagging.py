@@ -8,6 +8,7 @@ Any task can work out the draws of its own rows from the seed, so samples are ne
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,7 +26,7 @@ from statloom.operators.trees.ensemble import NO_SPLIT, Ensemble, Nodes, Voters
 from statloom.plans.frames import task_count
 from statloom.plans.lineage import materialize
 from statloom.plans.ordering import number_rows
-from statloom.plans.partials import Key, Partials, collect_decisions
+from statloom.plans.partials import Key, Partials, collect_decisions, small_batches
 
 POSITION = "_bag_position"
 UNDIVIDED_ROWS = 8_192
@@ -89,7 +90,10 @@ def grow_crowns(numbered: DataFrame, bins: Bins, actual: Column, bags: Bags, set
     lowest, is_open, above = leaf_nodes(trees, np.ones_like(trees), unknown, unknown), np.ones(len(trees), bool), []
     while is_open.any() and len(above) < min(settings.max_depth, CROWN_DEPTH):
         level = _Level.of(bags, settings, groups, bins, above, lowest, is_open)
-        decided = collect_decisions(blocks, level.histograms, level.best_cuts, settings.n_trees, shards)
+        with small_batches(spark):
+            decided = collect_decisions(
+                blocks, level.histograms, level.best_cuts, settings.n_trees, shards, keys_repeat=False
+            )
         above.append(lowest)
         cuts = np.hstack([decided[key] for key in sorted(decided)])
         lowest, is_open = split_level(lowest, np.flatnonzero(is_open), cuts)
@@ -130,10 +134,14 @@ class _Level:
 
     def histograms(self, batches: Iterator[pa.RecordBatch]) -> Partials:
         """Per tree, the bagged rows of each class in every bin that an open node tries."""
+        # A shard's rows take far less room than the histograms of all its trees, so each tree is finished in turn.
+        by_group = defaultdict(list)
         for block in (block for batch in batches for block in _joined(unpack(batch))):
-            for tree in range(block.group, len(self.n_open), self.groups):
+            by_group[block.group].append(block)
+        for group, blocks in by_group.items():
+            for tree in range(group, len(self.n_open), self.groups):
                 if self.n_open[tree]:
-                    yield (tree,), self._histogram(block, tree)
+                    yield (tree,), self._histogram(blocks, tree)
 
     def best_cuts(self, key: Key, histogram: np.ndarray) -> Partials:
         """The :func:`decided_cuts` of a tree's open nodes."""
@@ -145,19 +153,19 @@ class _Level:
         tried = generator.random((self.n_open[tree], len(self.starts) - 1)).argsort(axis=1)[:, : self.tries]
         return tried, np.append(0, (np.diff(self.starts) - 1)[tried].cumsum())
 
-    def _histogram(self, block: Block, tree: int) -> np.ndarray:
-        copies = self.bags.copies(tree, block.bits)
-        bagged = np.flatnonzero(copies > 0)
-        reached = self.routes.output(tree, block.slots.take(bagged, axis=0), has_missing=False).astype(np.intp)
-        rows, node = bagged[reached >= 0], reached[reached >= 0]
-
+    def _histogram(self, blocks: Sequence[Block], tree: int) -> np.ndarray:
         tried, edges = self._layout(tree)
-        shifts = edges[:-1].reshape(tried.shape) - self.starts[tried]
-        row_start, labels, weights = rows * block.slots.shape[1], block.labels[rows], copies[rows]
-        histogram = np.zeros(2 * edges[-1])
-        for column, shift in zip(tried.T, shifts.T):
-            bin_no = block.slots.take(row_start + column.take(node)) + shift.take(node)
-            np.add.at(histogram, 2 * bin_no + labels, weights)
+        shifts, histogram = edges[:-1].reshape(tried.shape) - self.starts[tried], np.zeros(2 * edges[-1])
+        for block in blocks:
+            copies = self.bags.copies(tree, block.bits)
+            bagged = np.flatnonzero(copies > 0)
+            reached = self.routes.output(tree, block.slots.take(bagged, axis=0), has_missing=False).astype(np.intp)
+            rows, node = bagged[reached >= 0], reached[reached >= 0]
+
+            row_start, labels, weights = rows * block.slots.shape[1], block.labels[rows], copies[rows]
+            for column, shift in zip(tried.T, shifts.T):
+                bin_no = block.slots.take(row_start + column.take(node)) + shift.take(node)
+                np.add.at(histogram, 2 * bin_no + labels, weights)
         return histogram.reshape(-1, 2)
 
 

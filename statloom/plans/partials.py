@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Key = tuple[int, ...]
@@ -31,6 +32,19 @@ COLLECTED_COPIES = 16
 TASKS_PER_CORE = 32
 BUFFER_BYTES = 128 << 20
 BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have rows that are whole arrays reach Python a few at a time, and not a large part of a partition at once."""
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        yield
+    finally:
+        if before != str(BATCH_BYTES):
+            spark.conf.set(BATCH_SETTING, before)
 
 
 def matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
@@ -65,9 +79,15 @@ def partial_arrays(df: DataFrame, summarize: Summarize, merge: Merge = np.add) -
     return partition_arrays(df, lambda batches: chain.from_iterable(map(summarize, batches)), merge)
 
 
-def partition_arrays(df: DataFrame, summarize: SummarizePartition, merge: Merge = np.add) -> DataFrame:
-    """:func:`partial_arrays` for a function that goes through all batches of a partition."""
-    return df.mapInArrow(lambda batches: _encode(_merged(summarize(batches), merge, BUFFER_BYTES)), PARTIALS)
+def partition_arrays(
+    df: DataFrame, summarize: SummarizePartition, merge: Merge = np.add, keys_repeat: bool = True
+) -> DataFrame:
+    """:func:`partial_arrays` for a function that goes through all batches of a partition.
+
+    Unless its ``keys_repeat`` within a task, arrays are passed on as they come and need no buffer.
+    """
+    buffer_bytes = BUFFER_BYTES if keys_repeat else BATCH_BYTES
+    return df.mapInArrow(lambda batches: _encode(_merged(summarize(batches), merge, buffer_bytes)), PARTIALS)
 
 
 def collect_arrays(partials: DataFrame, merge: Merge = np.add, copies: int | None = None) -> dict[Key, np.ndarray]:
@@ -112,6 +132,7 @@ def collect_decisions(
     n_keys: int,
     copies: int,
     merge: Merge = np.add,
+    keys_repeat: bool = True,
 ) -> dict[Key, np.ndarray]:
     """Sum large arrays per key, such as histograms, and collect only what ``decide`` makes of each sum.
 
@@ -123,17 +144,18 @@ def collect_decisions(
         return dict(decision for total in totals.items() for decision in decide(*total))
 
     def decide_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _encode(map(decide_all, _merged(summarize(batches), merge, math.inf)))
+        return _encode(map(decide_all, _merged(summarize(batches), merge, math.inf if keys_repeat else BATCH_BYTES)))
 
     def decide_shuffled(key: Key, total: np.ndarray) -> Iterator[pa.RecordBatch]:
         return _encode([decide_all({key: total})])
 
-    if n_keys * copies <= COLLECTED_COPIES:
-        return decide_all(collect_arrays(partition_arrays(df, summarize, merge), merge, copies))
-    if copies == 1:
+    if copies == 1 and n_keys > COLLECTED_COPIES:
         return collect_arrays(df.mapInArrow(decide_in_place, PARTIALS), copies=1)
+    partials = partition_arrays(df, summarize, merge, keys_repeat)
+    if n_keys * copies <= COLLECTED_COPIES:
+        return decide_all(collect_arrays(partials, merge, copies))
     tasks = min(n_keys, df.sparkSession.sparkContext.defaultParallelism)
-    decisions = finish_arrays(partition_arrays(df, summarize, merge), decide_shuffled, PARTIALS, merge, tasks, copies)
+    decisions = finish_arrays(partials, decide_shuffled, PARTIALS, merge, tasks, copies)
     return collect_arrays(decisions, copies=1)
 
 
