@@ -102,7 +102,8 @@ def commute_shapley(
     forest = fit_forest(training, n_trees, max_depth, seed)
     Output(spark, "commute_shapley", out_dir).write("trees", forest.table())
     values = sampled_shapley(cases, training, KEY, FEATURES, forest.predict, seed=seed)
-    return values.join(long_numbers(cases, FEATURES, [KEY], "feature"), [KEY, "feature"]).select(
+    # Spark does not see that the long form has a row per feature, and would broadcast it however large it is.
+    return values.join(long_numbers(cases, FEATURES, [KEY], "feature").hint("merge"), [KEY, "feature"]).select(
         KEY,
         "feature",
         F.col("value").alias("feature_value"),
