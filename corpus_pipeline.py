@@ -15,9 +15,9 @@ from statloom.llm.batches import over_all_cores
 from statloom.llm.decontamination import drop_contaminated
 from statloom.llm.line_dedup import LineIndex
 from statloom.llm.queries import toxicity_model, training_pieces
-from statloom.llm.scratch import releasing_shuffles
 from statloom.llm.simhash import SimHash
 from statloom.llm.tables import read_table
+from statloom.plans.scratch import releasing_shuffles
 from statloom.session import build_session
 from statloom.sources.output import Output
 

@@ -29,9 +29,9 @@ from statloom.llm.ngram_counts import (
     hashed_tokens,
     numbered_tokens,
 )
-from statloom.llm.scratch import releasing_shuffles
 from statloom.plans.frames import task_count, union_tagged
 from statloom.plans.lineage import materialize
+from statloom.plans.scratch import releasing_shuffles
 from statloom.sources.output import Output
 
 TEXT_BYTES_PER_SHARD = 8 << 20

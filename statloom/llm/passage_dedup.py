@@ -37,10 +37,10 @@ from statloom.llm.passage_ranges import (
 )
 from statloom.llm.passage_sources import with_other_sources
 from statloom.llm.repeated_keys import RepeatScreen, with_earliest
-from statloom.llm.scratch import scratch_tables
 from statloom.llm.words import Words
 from statloom.plans.joins import Lookup
 from statloom.plans.lineage import materialize
+from statloom.plans.scratch import scratch_tables
 
 # Only the number of shards depends on this guess.
 BYTES_PER_WORD = 6

@@ -1,5 +1,8 @@
 import math
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -185,3 +188,25 @@ def test_any_function_can_be_explained(spark):
     assert {row.feature: row.shapley for row in values.collect()} == pytest.approx(exact, abs=0.25)
     curve = partial_dependence(background.union(case), Design(("a", "b", "c")), ["c"], sweep_with(predict))
     assert [(row.grid_value, row.mean_score) for row in curve.collect()] == [(1, 3.5), (5, 11.5)]
+
+
+def test_many_queries_are_searched_in_waves_that_leave_no_files(spark, monkeypatch):
+    generator = np.random.default_rng(4)
+    rows = pd.DataFrame(generator.normal(size=(2_400, 2)).round(2), columns=[*"xy"])
+    rows = to_spark(spark, rows.assign(id=rows.index, yes=generator.random(2_400) < 0.3))
+    pool, fold = NearestNeighbors(rows, "id", [*"xy"], F.col("yes")), F.expr("int(id % 3)")
+    at_once = to_pandas(pool.cross_validate(fold, [3, 9]))
+
+    waves, files, match = [], [], search._matches
+
+    def watched(cells, visits, k):
+        assert not any(file.exists() for file in files)
+        files.extend(Path(urlparse(name).path) for name in visits.inputFiles())
+        waves.append(visits.select("query_id").distinct().count())
+        return match(cells, visits, k)
+
+    monkeypatch.setattr(search, "WAVE_QUERIES", 800)
+    monkeypatch.setattr(search, "_matches", watched)
+    assert_same(to_pandas(pool.cross_validate(fold, [3, 9])), at_once, ["k", "id"])
+    assert len(waves) == 3 and max(waves) < 1_000
+    assert files and not any(file.exists() for file in files)
