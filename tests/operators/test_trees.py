@@ -329,3 +329,14 @@ def test_seventy_thousand_levels_are_fitted_scored_and_explained_by_their_codes(
 @pytest.mark.parametrize("total_weight", [0, 1e3, 1e9, 1e13])
 def test_derivative_sums_stay_whole_numbers_within_a_double(total_weight):
     assert total_weight / derivative_grid(total_weight) <= 2**52
+
+
+def test_leaves_that_share_a_table_contribute_as_they_do_alone(spark, gappy, monkeypatch):
+    df = to_spark(spark, gappy)
+    model = BoostedModel.fit(df, "id", Design.fit(df, MEASURES, ["color"]), F.col("yes"), BoostSettings(n_trees=2))
+    shared, values = shap.TreeShapley(model.ensemble), coded(gappy, model.design)
+    assert len(shared.twigs) <= 8 and len(shared.leaves) > 24
+    monkeypatch.setattr(shap, "TABULATED_DEPTH", -1)
+    alone = shap.TreeShapley(model.ensemble)
+    assert not alone.twigs
+    np.testing.assert_allclose(shared.contributions(values), alone.contributions(values), atol=1e-12)
