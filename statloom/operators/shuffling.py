@@ -1,6 +1,7 @@
 """Statistics of a table whose columns are shuffled independently over all rows, afresh for every replicate.
 
-Products need only two columns at a time. So the columns are divided into bands, and each pair of bands is a *tile* that
+A table that is too long for a task is shuffled from its value counts if those fit one (see ``urns``). For any other,
+products need only two columns at a time. So the columns are divided into bands, and each pair of bands is a *tile* that
 goes to a task once. There every replicate is replayed from the seed, alike in all tiles that have the band, and what
 crosses the network does not depend on the number of replicates.
 
@@ -8,7 +9,7 @@ Where even two columns are too long for a task, the table is packed into blocks
 a block shuffles its values and deals them to as many hands as there are blocks, and each hand shuffles what it gets.
 How many values go from a block to a hand is a hypergeometric draw on which all tasks agree through the seed.
 
-Either way, every replicate is an exactly uniform shuffle that is independent of all others.
+In all three ways, every replicate is an exactly uniform shuffle that is independent of all others.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from statloom.functions.literals import nested
 from statloom.functions.numeric import vector
 from statloom.operators.resampling import draw_without_replacement
+from statloom.operators.urns import distinct_values, drawn_products
 from statloom.plans.lineage import materialize
 from statloom.plans.ordering import number_rows
 from statloom.plans.partials import Partials, collect_arrays, from_lists, partial_arrays, partition_arrays
@@ -42,8 +44,11 @@ def shuffled_products(
 ) -> np.ndarray:
     """Per replicate, the matrix of mean products of the centred columns. ``df`` must have rows, all complete."""
     p, block_rows = len(columns), max(BLOCK_VALUES // len(columns), 1)
-    numbered, n_rows = number_rows(df.select(*key, vector(columns).alias("_values")), key, "_position")
+    n_rows = df.count()
     tile_columns = TILE_VALUES // n_rows
+    if tile_columns < p and 2 * distinct_values(df, columns) <= TILE_VALUES:
+        return drawn_products(df, columns, center, replicates, seed) / n_rows
+    numbered, _ = number_rows(df.select(*key, vector(columns).alias("_values")), key, "_position")
     bands = np.array_split(np.arange(p), math.ceil(p / (tile_columns // 2)) if 2 <= tile_columns < p else 1)
 
     def pack(rows: pa.Table) -> pa.Table:

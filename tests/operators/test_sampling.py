@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.operators import rebalancing, resampling, shuffling
+from statloom.operators import rebalancing, resampling, shuffling, urns
 from statloom.operators.rebalancing import ClassDraws, rebalanced_counts, repeat_rows
 from statloom.operators.resampling import draw_without_replacement
 from statloom.operators.splits import exact_sample, folds_within, random_folds, random_split, split_within
@@ -140,3 +140,36 @@ def test_draws_without_replacement_are_hypergeometric_beyond_a_billion_rows():
     assert (taken.sum(axis=1) == 3 * 10**11).all() and not taken[:, 2].any()
     standardized = (taken[:, 0] - 1.2e11) / np.sqrt(3e11 * 0.4 * 0.6 * 0.7)
     assert [standardized.mean(), standardized.std()] == pytest.approx([0, 1], abs=0.05)
+
+
+def assert_uniform_overlaps(products):
+    """Two columns with 300 and 400 ones among 1,000 rows overlap as independent shuffles make them."""
+    np.testing.assert_allclose(products[:, [0, 1], [0, 1]], [[300, 400]] * len(products))
+    overlaps = (products[:, 0, 1] - 120) / np.sqrt(120 * 0.7 * 0.6)
+    assert [overlaps.mean(), overlaps.std()] == pytest.approx([0, 1], abs=0.12)
+    assert all(abs(np.corrcoef(overlaps[lag:], overlaps[:-lag])[0, 1]) < 0.15 for lag in (1, 2, 300))
+
+
+def test_long_columns_move_only_their_value_counts(spark, monkeypatch):
+    monkeypatch.setattr(shuffling, "TILE_VALUES", 100)
+    sent, fold = [], urns.partition_arrays
+    monkeypatch.setattr(urns, "partition_arrays", lambda df, replay: sent.append(df.count()) or fold(df, replay))
+    rows = spark.range(1_000).selectExpr("id", "double(id < 300) + 5 AS a", "double(id < 400) AS b")
+    assert_uniform_overlaps(1_000 * shuffling.shuffled_products(rows, ["id"], "ab", np.array([5, 0]), 600, seed=1))
+    assert sent == [4 * spark.sparkContext.defaultParallelism]
+
+
+@pytest.mark.parametrize("rows_per_value", [1, 100, 1_000])
+def test_hands_from_urns_add_up_to_a_shuffle_of_all_rows(monkeypatch, rows_per_value):
+    monkeypatch.setattr(urns, "STRETCH_ROWS", 70)
+    monkeypatch.setattr(urns, "ROWS_PER_VALUE", rows_per_value)
+    columns = [(np.array([0.0, 1.0]), np.array([1_000 - ones, ones])) for ones in (300, 400)]
+    assert_uniform_overlaps(np.array([urns._products(np.random.default_rng(seed), columns) for seed in range(900)]))
+
+
+def test_columns_with_too_many_values_for_urns_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(shuffling, "TILE_VALUES", 4)
+    monkeypatch.setattr(shuffling, "BLOCK_VALUES", 600)
+    monkeypatch.setattr(shuffling, "MOVED_VALUES", 600_000)
+    rows = spark.range(1_000).selectExpr("id", "double(id < 300) AS a", "double(id < 400) AS b")
+    assert_uniform_overlaps(1_000 * shuffling.shuffled_products(rows, ["id"], "ab", np.zeros(2), 600, seed=1))
