@@ -33,14 +33,13 @@ def all_alike(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray], rule: Pa
 
     Like any passage, such a subsequence begins and ends with a shingle that both runs have.
     """
-    bounds = offsets_of(list(map(len, ours)))
-    steps = np.zeros(bounds[-1] + 1, np.int64)
-    for alike in alike_passages(ours, theirs, rule):
+    numbers, bounds, pair_of = _numbered(ours, theirs)
+    occurrences, steps = _occurrences(numbers, bounds[len(ours)]), np.zeros(bounds[len(ours)] + 1, np.int64)
+    for alike in _greedy_passages(numbers, bounds, pair_of, occurrences, rule):
         np.add.at(steps, bounds[alike.pair] + alike.start, 1)
         np.add.at(steps, bounds[alike.pair] + alike.end - rule.min_words + 1, -1)
         yield alike
-    numbers, bounds, pair_of = _numbered(ours, theirs)
-    starts, source_starts = _alike_subsequences(numbers, bounds, np.cumsum(steps[:-1]) == 0, rule)
+    starts, source_starts = _alike_subsequences(numbers, bounds, occurrences, np.cumsum(steps[:-1]) == 0, rule)
     if len(starts):
         merged = _merged_subsequences(numbers, starts, source_starts, rule.min_shingles - 1, rule)
         start, source_start, length, similarity, verbatim = map(np.array, zip(*merged))
@@ -55,8 +54,14 @@ def alike_passages(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray], rul
     Both runs are trimmed to the shingles that they share. If they are not alike then, ours is cut at its
     longest stretch of unshared shingles, and each part is tried again.
     """
-    (numbers, bounds, pair_of), n_pairs = _numbered(ours, theirs), len(ours)
-    before, shared, first_there, last_there = _occurrences(numbers, bounds[n_pairs])
+    numbers, bounds, pair_of = _numbered(ours, theirs)
+    return _greedy_passages(numbers, bounds, pair_of, _occurrences(numbers, bounds[len(ours)]), rule)
+
+
+def _greedy_passages(
+    numbers: np.ndarray, bounds: np.ndarray, pair_of: np.ndarray, occurrences: Sequence[np.ndarray], rule: PassageRule
+) -> Iterator[Alike]:
+    (before, shared, first_there, last_there), n_pairs = occurrences, len(bounds) // 2
     gaps = np.diff(shared)
 
     def n_distinct(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -97,14 +102,14 @@ def _numbered(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray]) -> tuple
 
 
 def _alike_subsequences(
-    numbers: np.ndarray, bounds: np.ndarray, wanted: np.ndarray, rule: PassageRule
+    numbers: np.ndarray, bounds: np.ndarray, occurrences: Sequence[np.ndarray], wanted: np.ndarray, rule: PassageRule
 ) -> tuple[np.ndarray, np.ndarray]:
     """Of our ``wanted`` places, those where an alike subsequence of the least length starts, and where theirs does.
 
     Ours is tried against each of their subsequences that has its first shingle, beginning with the aligned ones.
     """
     width, n_ours, places = rule.min_shingles, len(wanted), np.arange(len(numbers))
-    before, shared, _, _ = _occurrences(numbers, n_ours)
+    before, shared, _, _ = occurrences
     is_shared = (np.bincount(numbers[shared], minlength=len(numbers)) > 0)[numbers]
     fits = places + width <= np.repeat(bounds[1:], np.diff(bounds))
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from statloom.llm import passage_dedup, passage_sources, queries, repeated_keys
+from statloom.llm import passage_checks, passage_dedup, passage_sources, queries, repeated_keys
 from statloom.llm.arrays import mix, offsets_of, shingle_hashes
 from statloom.llm.batches import whole_documents
 from statloom.llm.compact_windows import PassageRule, cartesian_nodes
@@ -281,3 +281,11 @@ def test_query_finds_every_verbatim_repeat(spark, small_dir, corpus):
 
 def test_empty_table(spark):
     assert remove_passages(frame(spark, []), find_passages(frame(spark, []))).collect() == []
+
+
+def test_a_batch_of_pairs_is_indexed_once_for_both_comparisons(monkeypatch):
+    calls, index = [], passage_checks._occurrences
+    monkeypatch.setattr(passage_checks, "_occurrences", lambda *args: calls.append(args) or index(*args))
+    shingles = mix(np.arange(80))
+    (alike,) = all_alike([shingles], [shingles[10:]], PassageRule())
+    assert (alike.start.tolist(), alike.end.tolist(), len(calls)) == ([10], [84], 1)
