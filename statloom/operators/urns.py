@@ -78,6 +78,16 @@ def _stretches(
     """One shuffle of an urn, cut from hands that are each drawn from what the earlier ones have left."""
     while n_left := counts.sum():
         taken = draw_without_replacement(generator, counts, hand_rows) if n_left > hand_rows else counts
-        counts, hand = counts - taken, values.repeat(taken)
-        generator.shuffle(hand)
-        yield from np.split(hand, range(STRETCH_ROWS, len(hand), STRETCH_ROWS))
+        counts = counts - taken
+        yield from np.split(_shuffled(generator, values, taken), range(STRETCH_ROWS, taken.sum(), STRETCH_ROWS))
+
+
+def _shuffled(generator: np.random.Generator, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A short hand in a uniform order. If one value fills most of it, only the others need places drawn."""
+    usual, n_rows = counts.argmax(), counts.sum()
+    if 2 * counts[usual] <= n_rows:
+        generator.shuffle(hand := values.repeat(counts))
+        return hand
+    hand, others = np.full(n_rows, values[usual]), np.delete(values, usual).repeat(np.delete(counts, usual))
+    hand[generator.choice(n_rows, len(others), replace=False)] = others
+    return hand
