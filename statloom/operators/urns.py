@@ -23,6 +23,8 @@ STRETCH_ROWS = 65_536
 # Drawing a hand takes time for every distinct value, so a hand has so many rows for each, in whole stretches, as far as
 # the hands of all columns together stay within about this many values.
 ROWS_PER_VALUE, HAND_VALUES = 12, 16_000_000
+# A hand of more stretches than this is too long to be shuffled as a whole within the cache.
+SHORT_HAND_STRETCHES = 4
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> int:
@@ -79,7 +81,10 @@ def _stretches(
     while n_left := counts.sum():
         taken = draw_without_replacement(generator, counts, hand_rows) if n_left > hand_rows else counts
         counts = counts - taken
-        yield from np.split(_shuffled(generator, values, taken), range(STRETCH_ROWS, taken.sum(), STRETCH_ROWS))
+        if (n_taken := min(n_left, hand_rows)) > SHORT_HAND_STRETCHES * STRETCH_ROWS:
+            yield from _piled_stretches(generator, values.repeat(taken))
+        else:
+            yield from np.split(_shuffled(generator, values, taken), range(STRETCH_ROWS, n_taken, STRETCH_ROWS))
 
 
 def _shuffled(generator: np.random.Generator, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -91,3 +96,20 @@ def _shuffled(generator: np.random.Generator, values: np.ndarray, counts: np.nda
     hand, others = np.full(n_rows, values[usual]), np.delete(values, usual).repeat(np.delete(counts, usual))
     hand[generator.choice(n_rows, len(others), replace=False)] = others
     return hand
+
+
+def _piled_stretches(generator: np.random.Generator, hand: np.ndarray) -> Iterator[np.ndarray]:
+    """A long hand in a uniform order, from two shuffles within the cache, which cost less than one outside it.
+
+    The hand is cut into piles that are shuffled. A stretch draws how many it takes off each, and shuffles those.
+    """
+    tops = np.arange(0, len(hand), STRETCH_ROWS)
+    ends = np.append(tops[1:], len(hand))
+    for pile in np.split(hand, tops[1:]):
+        generator.shuffle(pile)
+    while n_left := (ends - tops).sum():
+        cuts = tops + draw_without_replacement(generator, ends - tops, min(n_left, STRETCH_ROWS))
+        stretch = np.concatenate([hand[top:cut] for top, cut in zip(tops.tolist(), cuts.tolist())])
+        generator.shuffle(stretch)
+        yield stretch
+        tops = cuts

@@ -31,3 +31,10 @@ def test_a_value_that_fills_most_of_a_hand_is_not_shuffled():
     generator = Watched(1)
     assert_uniform_overlaps(overlaps(generator))
     assert not generator.lengths
+
+
+def test_a_long_hand_is_shuffled_a_stretch_at_a_time(monkeypatch):
+    monkeypatch.setattr(urns, "STRETCH_ROWS", 70)
+    generator = Watched(1)
+    assert_uniform_overlaps(overlaps(generator))
+    assert max(generator.lengths) == 70
