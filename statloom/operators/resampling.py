@@ -38,7 +38,8 @@ def draw_counts(
     Within a range of at most ``undivided`` rows, which may be up to 65,536, draws are made one by one.
     """
     counts = np.empty((replicates, len(rows)))
-    pending = [(0, n_rows, np.full(replicates, n_draws))]
+    # For a single replicate, a plain number gives the same draws at a fraction of the cost.
+    pending = [(0, n_rows, n_draws if replicates == 1 else np.full(replicates, n_draws))]
     while pending:
         low, high, draws = pending.pop()
         start, stop = max(low, rows.start), min(high, rows.stop)
@@ -49,8 +50,9 @@ def draw_counts(
             lower = generator.binomial(draws, width // 2 / width)
             pending += [(low, low + width // 2, lower), (low + width // 2, high, draws - lower)]
             continue
-        drawn = generator.integers(width, size=draws.sum(), dtype=np.uint16)
-        cells = np.repeat(np.arange(replicates) * width, draws) + drawn
+        cells = generator.integers(width, size=draws if replicates == 1 else draws.sum(), dtype=np.uint16)
+        if replicates > 1:
+            cells = np.repeat(np.arange(replicates) * width, draws) + cells
         tally = np.bincount(cells, minlength=replicates * width).reshape(replicates, width)
         counts[:, start - rows.start : stop - rows.start] = tally[:, start - low : stop - low]
     return counts

@@ -23,6 +23,7 @@ from statloom.operators.resampling import draw_counts
 from statloom.operators.trees.blocks import BLOCKS, Bins, Block, copy_blocks, unpack
 from statloom.operators.trees.cuts import GAIN_TOLERANCE
 from statloom.operators.trees.ensemble import NO_SPLIT, Ensemble, Nodes, Voters
+from statloom.operators.trees.tops import places
 from statloom.plans.frames import task_count
 from statloom.plans.lineage import materialize
 from statloom.plans.ordering import number_rows
@@ -30,6 +31,8 @@ from statloom.plans.partials import Key, Partials, collect_decisions, small_batc
 
 POSITION = "_bag_position"
 UNDIVIDED_ROWS = 8_192
+# Rows are counted in chunks that stay in the processor's cache, and that fill whole bytes of a bit vector.
+COUNTED_ROWS = 32_768
 # So many levels of every tree are held as arrays, whose size is thus bounded whatever the number of rows.
 CROWN_DEPTH = 10
 
@@ -130,6 +133,7 @@ class _Level:
         numbers = np.where(is_open, is_open.cumsum() - 1 - (n_open.cumsum() - n_open)[lowest.tree], -1)
         closed = (nodes._replace(value=np.full(len(nodes.tree), -1)) for nodes in above)
         routes = Ensemble(bins.design, Nodes.ordered([*closed, lowest._replace(value=numbers)])).voters
+        routes = routes._replace(value=routes.value.astype(np.intp))
         return cls(bags, settings.tries, groups, bins.starts, len(above), routes, n_open)
 
     def histograms(self, batches: Iterator[pa.RecordBatch]) -> Partials:
@@ -137,7 +141,7 @@ class _Level:
         # A shard's rows take far less room than the histograms of all its trees, so each tree is finished in turn.
         by_group = defaultdict(list)
         for block in (block for batch in batches for block in _joined(unpack(batch))):
-            by_group[block.group].append(block)
+            by_group[block.group].append((block, self.routes.answers(block.slots, has_missing=False)))
         for group, blocks in by_group.items():
             for tree in range(group, len(self.n_open), self.groups):
                 if self.n_open[tree]:
@@ -153,28 +157,32 @@ class _Level:
         tried = generator.random((self.n_open[tree], len(self.starts) - 1)).argsort(axis=1)[:, : self.tries]
         return tried, np.append(0, (np.diff(self.starts) - 1)[tried].cumsum())
 
-    def _histogram(self, blocks: Sequence[Block], tree: int) -> np.ndarray:
+    def _histogram(self, blocks: Sequence[tuple[Block, np.ndarray]], tree: int) -> np.ndarray:
         tried, edges = self._layout(tree)
-        shifts, histogram = edges[:-1].reshape(tried.shape) - self.starts[tried], np.zeros(2 * edges[-1])
-        for block in blocks:
+        # Rows outside the open nodes are counted behind the histogram, which is cheaper than sorting them out.
+        shifts = [np.append(own, edges[-1]) for own in (edges[:-1].reshape(tried.shape) - self.starts[tried]).T]
+        columns = [np.append(own, 0) for own in tried.T]
+        histogram = np.zeros(edges[-1] + self.starts[1], complex)
+        for block, answers in blocks:
             copies = self.bags.copies(tree, block.bits)
-            bagged = np.flatnonzero(copies > 0)
-            reached = self.routes.output(tree, block.slots.take(bagged, axis=0), has_missing=False).astype(np.intp)
-            rows, node = bagged[reached >= 0], reached[reached >= 0]
-
-            row_start, labels, weights = rows * block.slots.shape[1], block.labels[rows], copies[rows]
-            for column, shift in zip(tried.T, shifts.T):
-                bin_no = block.slots.take(row_start + column.take(node)) + shift.take(node)
-                np.add.at(histogram, 2 * bin_no + labels, weights)
-        return histogram.reshape(-1, 2)
+            for start in range(0, len(copies), COUNTED_ROWS):
+                own, bits = copies[start : start + COUNTED_ROWS], answers[:, start // 8 : (start + COUNTED_ROWS) // 8]
+                (place,) = places(self.routes.tops.asked[tree, None], bits, len(own))
+                bagged = np.flatnonzero(own > 0)
+                row_start = (start + bagged) * block.slots.shape[1]
+                node = self.routes.output_from(tree, place.take(bagged), block.slots, row_start, has_missing=False)
+                # The two classes are counted as the real and the imaginary part.
+                weights = np.array([1, 1j]).take(block.labels[start:].take(bagged)) * own.take(bagged)
+                for column, shift in zip(columns, shifts):
+                    np.add.at(histogram, block.slots.take(column.take(node) + row_start) + shift.take(node), weights)
+        return histogram[: edges[-1]].view(float).reshape(-1, 2)
 
 
 def _joined(blocks: Iterator[Block]) -> Iterator[Block]:
     """Small blocks of consecutive positions joined into larger ones, with their slots as rows by sources."""
     runs: list[list[Block]] = []
     for block in sorted(blocks, key=lambda block: block.bits[0]):
-        continues = runs and runs[-1][-1].bits[-1] + 1 == block.bits[0] < runs[-1][0].bits[0] + 4 * UNDIVIDED_ROWS
-        if continues:
+        if runs and runs[-1][-1].bits[-1] + 1 == block.bits[0]:
             runs[-1].append(block)
         else:
             runs.append([block])

@@ -138,10 +138,10 @@ class Forest:
         @F.arrow_udf("n_votes int, positive_votes int")
         def count_votes(features: pa.Array, positions: pa.Array) -> pa.Array:
             values, votes = from_lists(features, len(names)), np.zeros((2, len(features)), np.int32)
-            for tree in range(voters.n_trees):
-                rows = bags.lacking(tree, positions.to_numpy())
-                votes[0, rows] += 1
-                votes[1, rows] += voters.output(tree, values[rows], has_missing=False) > 0
+            for tree, output in enumerate(voters.outputs(values)):
+                is_lacking = bags.copies(tree, positions.to_numpy()) == 0
+                votes[0] += is_lacking
+                votes[1] += is_lacking & (output > 0)
             return pa.StructArray.from_arrays(list(votes), ["n_votes", "positive_votes"])
 
         # No later filter may be moved ahead of the count, which needs consecutive positions.
@@ -248,12 +248,32 @@ def _changes(own: np.ndarray, donated: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _vote_counts(voters: Voters, tree: int, labels: np.ndarray, own: np.ndarray, donated: np.ndarray) -> np.ndarray:
     """Per class: the rows, a tree's positive votes, and how many it gains with each feature taken from ``donated``."""
-    (row, feature, changed), p = _changes(own, donated), own.shape[1]
-    votes = voters.output(tree, own, has_missing=False)
-    gained = np.bincount(labels[row] * p + feature, voters.output(tree, changed, has_missing=False) - votes[row], 2 * p)
+    (leaves, cells, other_leaves), p = _detours(voters, tree, own, donated), own.shape[1]
+    votes, (row, feature) = voters.value.take(leaves), np.divmod(cells, p)
+    gained = np.bincount(labels[row] * p + feature, voters.value.take(other_leaves) - votes[row], 2 * p)
     return np.column_stack([np.bincount(labels, minlength=2), np.bincount(labels, votes, 2), gained.reshape(2, p)])
 
 
+def _detours(voters: Voters, tree: int, own: np.ndarray, donated: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row's leaf, the cells whose donated value turns their row off its path, and the leaves that those lead to.
+
+    A changed row is followed only from the node at which it first turns the other way.
+    """
+    starts, values = np.arange(len(own)) * own.shape[1], np.concatenate([own, donated], axis=None)
+    node, on_path = np.full(len(own), voters.roots[tree]), np.ones(own.size, bool)
+    cells = row_starts = others = np.empty(0, np.intp)
+    for _ in range(voters.depths[tree]):
+        at = voters.source.take(others) + row_starts
+        others = voters.left.take(others) + voters.goes_right(others, values.take(at + (at == cells) * own.size), False)
+        at, left = voters.source.take(node) + starts, voters.left.take(node)
+        right, other_right = voters.goes_right(node, values.reshape(2, -1).take(at, axis=1), False)
+        turning = np.flatnonzero((right != other_right) & on_path.take(at))
+        node, on_path[at[turning]] = left + right, False
+        cells, row_starts = np.concatenate([cells, at[turning]]), np.concatenate([row_starts, starts[turning]])
+        others = np.concatenate([others, left[turning] + other_right[turning]])
+    return node, cells, others
+
+
 def _accuracy_drops(counts: np.ndarray) -> np.ndarray:
     """Trees by features, for the trees that have out-of-bag rows; one row of NaN if none has."""
     judged = counts[counts[:, 0] > 0]
