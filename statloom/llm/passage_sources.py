@@ -78,7 +78,8 @@ def with_other_sources(
     if not common.is_empty:
         crowded, crowding = (common.join(side, "left_semi", stored=True) for side in (probes, holders))
         probes, holders = (common.join(side, "left_anti", stored=True) for side in (probes, holders))
-        crowded = store(covered(crowded.withColumn("weight", F.lit(1)).repartition("doc_id"), ["doc_id"], 1))
+        crowded = _answerable(crowded, crowding).withColumn("weight", F.lit(1))
+        crowded = store(covered(crowded.repartition("doc_id"), ["doc_id"], 1))
         alike = intersection(sources, _having(crowding, 1, rule), _made_of(_shingles(crowded, words, rule), held, rule))
         asked, held = (store(_band_windows(runs, words, rule)) for runs in (crowded, alike))
         banded = _probed(held, _holder_counts(held.union(asked)), asked)
@@ -86,10 +87,12 @@ def with_other_sources(
 
     # Ranks are guessed as if ids were evenly spread. That decides when a holder is tried, never whether it is.
     rank = "1 + (n - 1) * (double(doc_id) - oldest) / greatest(double(newest) - oldest, 1)"
-    holders = store(holders.withColumn("wave", F.expr(f"floor(log({WAVE_GROWTH}, {rank}))")))
+    holders = store(holders.withColumn("wave", F.expr(f"if(doc_id = oldest, -1, floor(log({WAVE_GROWTH}, {rank})))")))
     for wave in sorted(holders.agg(F.collect_set("wave")).first()[0]):
-        probes = store(probes)
-        passages, probes = try_holders(holders.where(F.col("wave") == wave))
+        if (probes := store(probes)).isEmpty():
+            break
+        sought = Lookup.of(probes.select("key").distinct(), ["key"])
+        passages, probes = try_holders(sought.join(holders.where(F.col("wave") == wave), "left_semi", stored=True))
     return passages
 
 
@@ -99,9 +102,18 @@ def _holder_counts(held: DataFrame) -> DataFrame:
 
 
 def _probed(held: DataFrame, counts: DataFrame, probes: DataFrame) -> DataFrame:
-    """The places that hold a key of a later document's ``probes``, with that key's ``counts``."""
-    wanted = counts.join(probes.groupBy("key").agg(F.max("doc_id").alias("asker")), "key")
-    return Lookup.of(wanted, ["key"]).join(held, stored=True).where("doc_id < asker").drop("asker")
+    """The places that a later document's ``probes`` can match, with their key's ``counts``."""
+    askers = "max(doc_id) AS asker", "max(doc_id) FILTER (WHERE NOT repetitive) AS plain_asker"
+    wanted = counts.join(probes.groupBy("key").agg(*map(F.expr, askers)), "key")
+    probed = Lookup.of(wanted, ["key"]).join(held, stored=True)
+    return probed.where("doc_id < if(repetitive, asker, plain_asker)").drop("asker", "plain_asker")
+
+
+def _answerable(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """The probes that some earlier holder matches. A subsequence without any has no source among the ``holders``."""
+    earliest = "min(doc_id) AS holder", "min(doc_id) FILTER (WHERE repetitive) AS repetitive_holder"
+    offered = Lookup.of(holders.groupBy("key").agg(*map(F.expr, earliest)), ["key"]).join(probes, stored=True)
+    return offered.where("doc_id > if(repetitive, repetitive_holder, holder)").select(probes.columns)
 
 
 def _having(shingles: DataFrame, count: int, rule: PassageRule) -> DataFrame:
