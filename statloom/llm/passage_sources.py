@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from statloom.llm.arrays import ranges, shingle_hashes
 from statloom.llm.batches import chunks_of, whole_documents
 from statloom.llm.compact_windows import PassageRule
+from statloom.llm.exchange import BLOCKS
 from statloom.llm.intervals import covered, intersection
 from statloom.llm.passage_probes import choose_probes, near_recurrence
 from statloom.llm.passage_ranges import (
@@ -30,12 +31,15 @@ from statloom.llm.passage_ranges import (
     verify_ranges,
     with_words,
 )
+from statloom.llm.repeated_keys import DemandScreen
 from statloom.plans.joins import Lookup, salted_join, tiled_join
 
 # Each wave of a key's holders is about so many times as large as the one before.
 WAVE_GROWTH = 64
 # A shingle is too common to join on if more than a few probes would make more than a few pairs with its holders.
 FEW_PROBES, FEW_PAIRS = 7, 64
+# Only the number of shards depends on this guess at how many subsequences share a band's window.
+STARTS_PER_WINDOW = 2
 _SHINGLES = pa.schema({**dict.fromkeys(("doc_id", "last", "place", "key"), pa.int64()), "repetitive": pa.bool_()})
 _PROBES = _SHINGLES.insert(0, pa.field("first", pa.int64()))
 
@@ -81,8 +85,9 @@ def with_other_sources(
         crowded = _answerable(crowded, crowding).withColumn("weight", F.lit(1))
         crowded = store(covered(crowded.repartition("doc_id"), ["doc_id"], 1))
         alike = intersection(sources, _having(crowding, 1, rule), _made_of(_shingles(crowded, words, rule), held, rule))
-        asked, held = (store(_band_windows(runs, words, rule)) for runs in (crowded, alike))
-        banded = _probed(held, _holder_counts(held.union(asked)), asked)
+        windows = store(_band_windows(crowded, store(alike), words, rule))
+        asked, held = (windows.where(side).drop("asks") for side in ("asks", "NOT asks"))
+        banded = _probed(held, _holder_counts(windows), asked)
         probes, holders = probes.unionByName(asked), holders.unionByName(banded.select(holders.columns))
 
     # Ranks are guessed as if ids were evenly spread. That decides when a holder is tried, never whether it is.
@@ -158,20 +163,27 @@ def _probes(counted: DataFrame, rule: PassageRule) -> DataFrame:
     return ordered.mapInArrow(choose, from_arrow_schema(_PROBES))
 
 
-def _band_windows(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``key`` of every band for runs of subsequences, with the ``first`` and the ``last`` start that has it."""
+def _band_windows(asking: DataFrame, holding: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
+    """The ``key`` of each band in stored runs of subsequences, with the ``first`` and the ``last`` start that has it.
+
+    Nearly all keys join no run that ``asks`` to an earlier holding one. Those never become rows.
+    """
+    runs = asking.withColumn("asks", F.lit(1)).unionByName(holding.withColumn("asks", F.lit(0)))
+    n_starts = runs.selectExpr("sum(last - first + 1)").first()[0] or 0
+    screen = DemandScreen(runs.sparkSession, ["first", "last"], rule.n_bands * n_starts // STARTS_PER_WINDOW)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in chunks_of(batch["run"], COMPARED_BYTES)):
             values, bounds = joined_words(some["run"])
-            n_starts = np.diff(bounds) - rule.min_words + 1
-            doc_ids, places = some["doc_id"].to_numpy().repeat(n_starts), ranges(some["first"].to_numpy(), n_starts)
-            windows = rule.band_windows(shingle_hashes(values, rule.shingle_words), ranges(bounds[:-1], n_starts))
-            for keys, first, last in windows:
-                located = places[first], doc_ids[first], places[last], places[first]
-                yield pa.record_batch([*located, keys.view(np.int64), np.zeros(len(keys), bool)], _PROBES)
-
-    return with_words(runs, words, rule).mapInArrow(sign, from_arrow_schema(_PROBES))
+            counts = np.diff(bounds) - rule.min_words + 1
+            doc_ids, asks = (some[name].to_numpy().astype(np.int64).repeat(counts) for name in ("doc_id", "asks"))
+            windows = rule.band_windows(shingle_hashes(values, rule.shingle_words), ranges(bounds[:-1], counts))
+            (keys, first, last), places = map(np.concatenate, zip(*windows)), ranges(some["first"].to_numpy(), counts)
+            yield screen.send([keys, doc_ids[first], asks[first], places[first], places[last]])
+
+    windows = screen.demanded(with_words(runs, words, rule).mapInArrow(sign, BLOCKS))
+    located = "first", "doc_id", "last", "first AS place"
+    return windows.selectExpr(*located, "key", "false AS repetitive", "asks = 1 AS asks")
 
 
 def _outermost(passages: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from statloom.plans.frames import task_count
 from statloom.plans.joins import salted_join
 
 RECORDS_PER_SHARD = 1_500_000
+# A key with more records than this in one batch is too common to be gathered in one shard.
+FEW_RECORDS = 8
 
 
 class RepeatScreen:
@@ -52,6 +54,43 @@ class RepeatScreen:
         return self._exchange.receive(blocks, len(names) + 2, keep, ", ".join(f"{name} bigint" for name in names))
 
 
+class DemandScreen:
+    """A packed shuffle of records that ask for a ``key`` or hold it, from which only the keys in demand emerge.
+
+    A key is in demand if a holder has a smaller ``doc_id`` than an asker, and then all its records come out. So do
+    those of a key that is common within a batch, of which all but one go to random shards.
+    """
+
+    def __init__(self, spark: SparkSession, places: Sequence[str], n_records: int):
+        self._names = ["key", "doc_id", "asks", *places]
+        self._exchange = Exchange(task_count(spark, n_records, RECORDS_PER_SHARD // 16, RECORDS_PER_SHARD))
+
+    def send(self, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Blocks for one batch of 64-bit columns: the key, the id, 1 for an asker or 0 for a holder, and the places."""
+        columns = [column.view(np.uint64) for column in columns]
+        _, first, run, sizes = np.unique(columns[0], return_index=True, return_inverse=True, return_counts=True)
+        common, routes = (sizes > FEW_RECORDS)[run], columns[0].copy()
+        routes[common] = hash_columns(column[common] for column in columns)
+        routes[first] = columns[0][first]
+        return self._exchange.send(routes, [*columns, common.view(np.uint8)])
+
+    def demanded(self, blocks: DataFrame) -> DataFrame:
+        """Of all records that were sent, those whose key is in demand or common."""
+        names = self._names
+
+        def keep(_: int, columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            *columns, common = columns
+            order, ids = np.argsort(columns[0]), np.iinfo(np.int64)
+            opens, doc_ids, asks = opens_run(columns[0][order]), columns[1][order].astype(np.int64), columns[2][order]
+            starts = np.flatnonzero(opens)
+            holder = np.minimum.reduceat(np.where(asks, ids.max, doc_ids), starts)
+            asker = np.maximum.reduceat(np.where(asks, doc_ids, ids.min), starts)
+            kept = order[((holder < asker) | np.logical_or.reduceat(common[order], starts))[np.cumsum(opens) - 1]]
+            yield pa.record_batch([column[kept].astype(np.int64) for column in columns], names)
+
+        return self._exchange.receive(blocks, len(names) + 1, keep, ", ".join(f"{name} bigint" for name in names))
+
+
 def with_earliest(repeats: DataFrame) -> DataFrame:
     """Of stored :meth:`RepeatScreen.repeats`, the followers, each with the earliest record as ``source``."""
     earliest = repeats.groupBy("key").agg(F.min(F.struct(repeats.columns[1:])).alias("source"))

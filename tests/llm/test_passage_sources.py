@@ -1,7 +1,12 @@
 """How many holders and matches the search for further sources makes."""
 
-from statloom.llm import passage_sources
-from statloom.llm.passage_dedup import find_passages
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from statloom.llm import passage_sources, repeated_keys
+from statloom.llm.compact_windows import PassageRule
+from statloom.llm.passage_dedup import _hashed_words, find_passages
 from tests.llm.corpus import frame, prose
 
 
@@ -36,3 +41,25 @@ def test_near_copies_are_not_matched_with_each_other_once_an_old_one_explains_th
     found = find_passages(frame(spark, rows)).select("doc_id", "start_word", "end_word").collect()
     assert {(doc_id, 0, 56) for doc_id in range(2, len(rows))} <= set(found)
     assert sum(pairs) < 10 * len(rows)
+
+
+def test_only_band_windows_that_an_earlier_holder_shares_with_an_asker_become_rows(spark):
+    texts = {doc_id: prose(60, 500 + doc_id).encode() for doc_id in range(-2, 30)}
+    # 20 asks for what -2 holds, 5 for what only a later document holds, and nobody for what 7 and 8 share.
+    texts |= {20: texts[-2], 25: texts[5], 8: texts[7]}
+    words = spark.createDataFrame(zip(texts, _hashed_words(list(texts.values()))), "doc_id long, words binary")
+    runs = words.selectExpr("doc_id", "0L AS first", "10L AS last")
+    asking, holding = runs.where("doc_id IN (5, 20, 21)"), runs.where("doc_id NOT IN (20, 21)")
+    windows = passage_sources._band_windows(asking, holding, words, PassageRule())
+    starts = windows.groupBy("doc_id", "asks").agg(F.expr("sum(last - first + 1)"))
+    assert sorted(starts.collect()) == [(-2, False, 11 * PassageRule().n_bands), (20, True, 11 * PassageRule().n_bands)]
+
+
+def test_a_common_key_keeps_all_its_records_and_spreads_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(repeated_keys, "RECORDS_PER_SHARD", 100)
+    screen = repeated_keys.DemandScreen(spark, [], 1000)
+    held, asked = [np.full(1000, 7), np.arange(1000), np.zeros(1000, int)], list(np.array([[7, 8], [500, 500], [1, 1]]))
+    blocks = pa.Table.from_batches([screen.send(held), screen.send(asked)])
+    assert max(blocks["size"].to_pylist()) < 200
+    found = screen.demanded(spark.createDataFrame(blocks)).collect()
+    assert sorted(found) == sorted([(7, 500, 1), *((7, doc_id, 0) for doc_id in range(1000))])
