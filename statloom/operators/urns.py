@@ -3,10 +3,15 @@
 Columns that are shuffled independently keep nothing of their rows, so each is just an *urn* of values. A replicate
 draws hand after hand from every urn without replacement and shuffles each hand, which is exactly a uniform shuffle of
 all rows. Tasks divide the replicates, every column is shuffled once for each, and only the counts cross the network.
+
+Where values repeat often, most rows need no shuffling: each spins a *wheel* that shows a value or a blank, and the
+blanks get a shuffle of what the spins have left in the urn. No row is treated differently from another and every value
+is used exactly as often as the urn has it, so all orders are again equally likely.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -25,6 +30,9 @@ STRETCH_ROWS = 65_536
 ROWS_PER_VALUE, HAND_VALUES = 12, 16_000_000
 # A hand of more stretches than this is too long to be shuffled as a whole within the cache.
 SHORT_HAND_STRETCHES = 4
+# A wheel has about so many pockets for each distinct value. A spin costs about this share of shuffling a row.
+POCKETS_PER_VALUE, SPIN_COST = 16, 0.35
+TILE_ROWS = 256
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> int:
@@ -64,14 +72,58 @@ def _products(generator: np.random.Generator, urns: Sequence[tuple[np.ndarray, n
     n_rows = urns[0][1].sum()
     wanted = np.minimum([ROWS_PER_VALUE * len(values) for values, _ in urns], n_rows)
     hand_rows = STRETCH_ROWS * np.ceil(wanted * min(HAND_VALUES / wanted.sum(), 1) / STRETCH_ROWS).astype(int)
-    dealers = [_stretches(generator, *urn, size) for urn, size in zip(urns, hand_rows)]
-    sums, table = np.zeros((len(urns), len(urns))), np.empty((len(urns), min(STRETCH_ROWS, n_rows)))
+    table = np.zeros((len(urns), math.ceil(min(STRETCH_ROWS, n_rows) / TILE_ROWS) * TILE_ROWS))
+    dealers = [_deal_into(column, generator, *urn, size) for column, urn, size in zip(table, urns, hand_rows)]
+    sums, tiles = np.zeros((len(urns), len(urns))), table.reshape(len(urns), -1, TILE_ROWS).transpose(1, 0, 2)
+    for n_dealt, *_ in zip(*dealers):
+        table[:, n_dealt:] = 0
+        # No shuffle changes the diagonal, and without it BLAS takes a routine that is twice as fast for few columns.
+        sums[1:, :-1] += (tiles[:, 1:] @ tiles[:, :-1].mT).sum(axis=0)
+    return np.tril(sums, -1) + np.tril(sums, -1).T + np.diag([counts @ np.square(values) for values, counts in urns])
+
+
+def _deal_into(
+    column: np.ndarray, generator: np.random.Generator, values: np.ndarray, counts: np.ndarray, hand_rows: int
+) -> Iterator[int]:
+    """Write one shuffle of an urn into ``column``, stretch after stretch, and yield the length of each.
+
+    A wheel is used if that saves time. Its spins are made twice from one seed, so that they need no memory.
+    """
+    n_rows, (n_pockets, pockets) = counts.sum(), _wheel(counts)
+    n_filled, moved = int(pockets.sum()), 1 - counts.max() / n_rows if 2 * counts.max() > n_rows else 1
+    if SPIN_COST + 1 - n_filled / n_pockets >= moved:
+        for stretch in _stretches(generator, values, counts, hand_rows):
+            column[: len(stretch)] = stretch
+            yield len(stretch)
+        return
+    owners, left = np.arange(len(values)).repeat(pockets), None
+    while left is None or left.min() < 0:
+        seed, hits = generator.integers(1 << 62, size=2), np.zeros(n_pockets, np.int64)
+        for spins in _spins(seed, n_pockets, n_rows):
+            hits += np.bincount(spins, minlength=n_pockets)
+        left = counts - np.bincount(owners, hits[:n_filled], len(values)).astype(np.int64)
+    wheel, rest, spare = values[owners], _stretches(generator, values, left, hand_rows), values[:0]
+    for spins in _spins(seed, n_pockets, n_rows):
+        wheel.take(spins, out=column[: len(spins)], mode="clip")
+        if len(blanks := np.flatnonzero(spins >= n_filled)) > len(spare):
+            spare = np.concatenate([spare, next(rest)])
+        column[blanks], spare = spare[: len(blanks)], spare[len(blanks) :]
+        yield len(spins)
+
+
+def _wheel(counts: np.ndarray) -> tuple[int, np.ndarray]:
+    """The pockets of a wheel in all and for each value. By Chernoff's bound, most rounds of spins overdraw no value."""
+    n_pockets = 1 << min((POCKETS_PER_VALUE * len(counts)).bit_length(), 16)
+    safe = np.maximum(counts - np.sqrt(2 * (math.log(len(counts)) + 1) * counts), 0)
+    return n_pockets, (safe * n_pockets / counts.sum()).astype(np.int64)
+
+
+def _spins(seed: np.ndarray, n_pockets: int, n_rows: int) -> Iterator[np.ndarray]:
+    """A uniform pocket for every row, a stretch at a time. Each 64 random bits give four."""
+    bits = np.random.SFC64(seed)
     for start in range(0, n_rows, STRETCH_ROWS):
-        stretch = table[:, : n_rows - start]
-        for column, dealer in zip(stretch, dealers):
-            column[:] = next(dealer)
-        sums += stretch @ stretch.T
-    return sums
+        size = min(STRETCH_ROWS, n_rows - start)
+        yield bits.random_raw(math.ceil(size / 4)).view(np.uint16)[:size] & (n_pockets - 1)
 
 
 def _stretches(

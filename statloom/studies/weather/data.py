@@ -62,10 +62,11 @@ def rows_left_out(reports: DataFrame) -> DataFrame:
     )
     outcome = (
         F.when(F.col("target_date").isNull(), "last day of its station")
-        .when(all_finite([*MEASURES, TARGET]), "used")
+        .when(F.col("complete") & all_finite([TARGET]), "used")
         .otherwise("missing measure or target")
     )
-    outcomes = paired_days(reports).select(outcome.alias("outcome"), F.lit(1).alias("n")).union(dropped)
+    narrow = reports.select("row_id", *DAY, "tmax", all_finite(MEASURES).alias("complete"))
+    outcomes = paired_days(narrow).select(outcome.alias("outcome"), F.lit(1).alias("n")).union(dropped)
     return outcomes.groupBy("outcome").agg(F.sum("n").alias("n_rows"))
 
 

@@ -1,5 +1,7 @@
 """How much a shuffle from value counts has to move."""
 
+from collections import Counter
+
 import numpy as np
 
 from statloom.operators import urns
@@ -38,3 +40,29 @@ def test_a_long_hand_is_shuffled_a_stretch_at_a_time(monkeypatch):
     generator = Watched(1)
     assert_uniform_overlaps(overlaps(generator))
     assert max(generator.lengths) == 70
+
+
+def test_most_rows_of_a_long_column_with_repeated_values_are_not_shuffled():
+    generator, values, counts = Watched(1), np.arange(200.0) - 99.5, np.full(200, 5_000)
+    products = urns._products(generator, [(values, counts), (values, counts), (np.ones(1), counts.sum(keepdims=True))])
+    assert sum(generator.lengths) < 0.15 * 2 * counts.sum()
+    assert (products == products.T).all() and products[2].tolist() == [0, 0, counts.sum()]
+    assert products[0, 0] == counts @ values**2 and 0 < abs(products[0, 1]) < 0.005 * products[0, 0]
+
+
+def test_a_wheel_gives_the_overlaps_of_a_uniform_shuffle(monkeypatch):
+    monkeypatch.setattr(urns, "STRETCH_ROWS", 70)
+    monkeypatch.setattr(urns, "SPIN_COST", -1)
+    generator, pair = np.random.default_rng(1), [(np.arange(2.0), np.array([1_000 - n, n])) for n in (300, 400)]
+    assert_uniform_overlaps(np.array([urns._products(generator, pair) for _ in range(900)]))
+
+
+def test_every_order_is_equally_likely_even_if_the_wheel_often_overdraws(monkeypatch):
+    monkeypatch.setattr(urns, "STRETCH_ROWS", 3)
+    monkeypatch.setattr(urns, "_wheel", lambda _: (8, np.array([1, 4, 2])))
+    generator, urn, column = np.random.default_rng(2), (np.arange(3.0), np.array([2, 2, 1])), np.empty(3)
+    shuffles = (urns._deal_into(column, generator, *urn, 3) for _ in range(6_000))
+    orders = Counter(tuple(value for n in shuffle for value in column[:n]) for shuffle in shuffles)
+    assert len(orders) == 30 and all(sorted(order) == [0, 0, 1, 1, 2] for order in orders)
+    # 58.3 is the 99.9% point of chi-square with 29 degrees of freedom.
+    assert sum((n - 200) ** 2 / 200 for n in orders.values()) < 58.3
