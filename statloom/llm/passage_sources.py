@@ -1,7 +1,8 @@
 """Seeking the subsequences that no earliest holder of a min-hash explains in all earlier documents.
 
 Only subsequences with enough of their min-hashes can be sources. Among those, one is looked up by a rare shingle if it
-has any. If all are common, as in form letters, it is joined on many min-hashes at once. No holder is ever left out.
+has any. If all are common, as in form letters, it is joined on many min-hashes at once. A holder is left out only if it
+cannot be alike, or if an earlier one is just as alike.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from statloom.llm.batches import chunks_of, whole_documents
 from statloom.llm.compact_windows import PassageRule
 from statloom.llm.exchange import BLOCKS
 from statloom.llm.intervals import covered, intersection
+from statloom.llm.passage_contenders import hopeful_askers, least_sizes, needed_holders
 from statloom.llm.passage_probes import choose_probes, near_recurrence
 from statloom.llm.passage_ranges import (
     COMPARED_BYTES,
@@ -40,8 +42,9 @@ WAVE_GROWTH = 64
 FEW_PROBES, FEW_PAIRS = 7, 64
 # Only the number of shards depends on this guess at how many subsequences share a band's window.
 STARTS_PER_WINDOW = 2
-_SHINGLES = pa.schema({**dict.fromkeys(("doc_id", "last", "place", "key"), pa.int64()), "repetitive": pa.bool_()})
-_PROBES = _SHINGLES.insert(0, pa.field("first", pa.int64()))
+_PLACED = pa.schema({**dict.fromkeys(("doc_id", "last", "place", "key"), pa.int64()), "repetitive": pa.bool_()})
+_SHINGLES = _PLACED.append(pa.field("size", pa.int32()))
+_PROBES = _PLACED.insert(0, pa.field("first", pa.int64()))
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -55,9 +58,9 @@ def with_other_sources(
     are in passages or no holder is left.
     """
     held = store(_shingles(sources, words, rule).drop("last"))
-    counts, asked = store(_holder_counts(held)), store(_shingles(wanted, words, rule).drop("repetitive"))
+    counts, asked = store(_holder_counts(held)), store(_shingles(wanted, words, rule).drop("repetitive", "size"))
     probes = store(_probes(salted_join(asked, counts, ["key"], "left"), rule))
-    holders = store(_probed(held, counts, probes))
+    holders = store(_probed(held.drop("size"), counts, probes))
 
     def try_holders(tried: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The passages with those found in these holders, and the probes that are still open."""
@@ -84,8 +87,11 @@ def with_other_sources(
         probes, holders = (common.join(side, "left_anti", stored=True) for side in (probes, holders))
         crowded = _answerable(crowded, crowding).withColumn("weight", F.lit(1))
         crowded = store(covered(crowded.repartition("doc_id"), ["doc_id"], 1))
-        alike = intersection(sources, _having(crowding, 1, rule), _made_of(_shingles(crowded, words, rule), held, rule))
-        windows = store(_band_windows(crowded, store(alike), words, rule))
+        asking = store(hopeful_askers(store(_shingles(crowded, words, rule)), held, rule))
+        asked = store(_shingles(asking, words, rule))
+        alike = intersection(sources, _having(crowding, 1, rule), _made_of(asked, held, rule))
+        holding = store(needed_holders(store(_shingles(alike, words, rule)), asked, rule))
+        windows = store(_band_windows(asking, holding, words, rule))
         asked, held = (windows.where(side).drop("asks") for side in ("asks", "NOT asks"))
         banded = _probed(held, _holder_counts(windows), asked)
         probes, holders = probes.unionByName(asked), holders.unionByName(banded.select(holders.columns))
@@ -135,7 +141,10 @@ def _made_of(shingles: DataFrame, held: DataFrame, rule: PassageRule) -> DataFra
 
 
 def _shingles(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame:
-    """The ``key`` and ``place`` of each shingle in runs of subsequences, with the ``last`` start of its run."""
+    """The ``key`` and ``place`` of each shingle in runs of subsequences, with the ``last`` start of its run.
+
+    Its ``size`` is the least number of distinct shingles in a subsequence that contains it.
+    """
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch[rows] for batch in batches for rows in chunks_of(batch["run"], COMPARED_BYTES)):
@@ -143,8 +152,9 @@ def _shingles(runs: DataFrame, words: DataFrame, rule: PassageRule) -> DataFrame
             counts = np.diff(bounds) - rule.shingle_words + 1
             keys = shingle_hashes(values, rule.shingle_words)[ranges(bounds[:-1], counts)].view(np.int64)
             doc_ids, firsts, lasts = (column.to_numpy() for column in some.columns[:3])
-            places = doc_ids.repeat(counts), lasts.repeat(counts), ranges(firsts, counts)
-            yield pa.record_batch([*places, keys, near_recurrence(keys, rule.min_shingles)], _SHINGLES)
+            doc_ids, lasts, places = doc_ids.repeat(counts), lasts.repeat(counts), ranges(firsts, counts)
+            recurrence = near_recurrence(keys, rule.min_shingles), least_sizes(keys, places <= lasts, rule.min_shingles)
+            yield pa.record_batch([doc_ids, lasts, places, keys, *recurrence], _SHINGLES)
 
     return with_words(runs, words, rule).mapInArrow(spell_out, from_arrow_schema(_SHINGLES))
 
